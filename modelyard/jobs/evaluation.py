@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.flags import threshold_label
 from modelyard.jobs import inputs
 from modelyard.operators import metrics
-from modelyard.operators.labels import LabelledPredictions, judged_predictions
+from modelyard.operators.labels import LabelledPredictions, distinct_requests, has_valid_score, judged_predictions
 from modelyard.plans.workspace import output_folder
 
 
@@ -16,6 +16,17 @@ def _judged(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return judged_predictions(inputs.captured(spark, data_dir), inputs.truth(spark, data_dir), *columns)
 
 
+def threshold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each request's valid score into a 0/1 prediction; exactly 0.5 predicts 1."""
+    requests = distinct_requests(inputs.captured(spark, data_dir).where(has_valid_score()), "score")
+    return requests.withColumn("predicted", threshold_label(F.col("score")))
+
+
+def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pair each valid score with the request's actual outcome, matching by key and never by position."""
+    return _judged(spark, data_dir).select("request_id", "score", "label")
+
+
 def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_increments: int = 2) -> DataFrame:
     """Load requests and labels into a stored table, in increments by arrival time, and return its current state.
 

@@ -4,12 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from modelyard.functions.numbers import finite_or_null, is_finite
+from modelyard.functions.text import csv_number
 from modelyard.jobs import inputs
 from modelyard.models.features import FeatureSpace
+from modelyard.operators.splits import TRAIN_VALIDATION_TEST, weighted_split
 from modelyard.plans.sizing import spread
 from modelyard.plans.workspace import as_table, output_folder
 from modelyard.sources.archives import ARCHIVE_SUFFIXES, read_archives
-from modelyard.sources.channels import read_channels
+from modelyard.sources.channels import (
+    read_channel,
+    read_channels,
+    read_label_first,
+    write_channels,
+    write_label_first,
+)
 from modelyard.sources.corpus import token_sequences
 from modelyard.sources.delimited import infer_columns, read_delimited
 from modelyard.sources.json_records import read_json_dataset, write_json_lines
@@ -27,11 +36,14 @@ SPARSE_FEATURES = 1000
 ROWS_PER_REQUEST = 100
 
 
+def _uploaded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    lines = inputs.stored_files(spark, data_dir).lines("marketing/", [".csv"])
+    return read_delimited(lines, StructType.fromDDL(CALL_SCHEMA), CALL_HEADER_MARKER, CALL_ALIASES)
+
+
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read uploaded call files of any dialect into one typed table, stored with the raw text of malformed lines."""
-    lines = inputs.stored_files(spark, data_dir).lines("marketing/", [".csv"])
-    calls = read_delimited(lines, StructType.fromDDL(CALL_SCHEMA), CALL_HEADER_MARKER, CALL_ALIASES)
-    return output_folder(spark, output_dir, "calls").write_table("calls", calls).drop("raw_line")
+    return output_folder(spark, output_dir, "calls").write_table("calls", _uploaded_calls(spark, data_dir)).drop("raw_line")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,6 +51,31 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     return infer_columns(inputs.stored_files(spark, data_dir).lines("marketing/", [".csv"]), CALL_HEADER_MARKER)
 
 
+def all_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stack the contacts table and the well-formed lines of the uploaded call files, keeping duplicates."""
+    columns = StructType.fromDDL(CALL_SCHEMA).names
+    uploaded = _uploaded_calls(spark, data_dir).where(~F.col("malformed"))
+    return inputs.contacts(spark, data_dir).select(*columns).union(uploaded.select(*columns))
+
+
+def channel_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write each split of the contacts to its own CSV folder in one pass, and read them back unchanged."""
+    output = output_folder(spark, output_dir, "contact-channels")
+    rows = weighted_split(spread(inputs.contacts(spark, data_dir), "contact_id"), "contact_id", TRAIN_VALIDATION_TEST)
+    write_channels(rows, output, "channels")
+    return read_channel(output, "channels", rows.schema)
+
+
+def label_first_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the plants as a headerless channel with sepal length first, and read it as training would."""
+    output = output_folder(spark, output_dir, "label-first")
+    line = F.concat_ws(",", *[csv_number(finite_or_null(F.col(name))) for name in inputs.MEASUREMENTS])
+    plants = inputs.plants(spark, data_dir).where(is_finite(F.col(inputs.PLANT_TARGET)))
+    write_label_first(plants.select(F.lit("train").alias("split"), line.alias("line")), output, ["train"], inputs.PLANT_NUMBERS)
+    features = [F.col("features")[place].alias(name) for place, name in enumerate(output.read_json("features.json"))]
+    return read_label_first(output, "train").select("label", *features)
+
+
 def channel_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stack the plant files of every channel by position."""
     scan = read_channels(inputs.stored_files(spark, data_dir), "flowers/", StructType.fromDDL(PLANT_SCHEMA))
@@ -95,6 +132,17 @@ def libsvm_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return exported
 
 
+def libsvm_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Rewrite the valid lines of the sparse files as one clean dataset, and read it with Spark's own strict reader."""
+    output = output_folder(spark, output_dir, "sparse-dataset")
+    entries = F.zip_with("indices", "entries", lambda index, value: F.concat_ws(":", index, value))
+    output.write_lines("lines", libsvm_scan(spark, data_dir, output.path).select(libsvm_line(F.col("label"), entries)))
+    dataset = spark.read.format("libsvm").load(output.path_of("lines"), numFeatures=SPARSE_FEATURES)
+    vector = F.unwrap_udt("features")
+    indices = F.transform(vector["indices"], lambda index: index + 1)
+    return dataset.select("label", indices.alias("indices"), vector["values"].alias("entries"))
+
+
 def tensor_shard_io(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the word vectors as ``.npy`` shards and import them again."""
     output = output_folder(spark, output_dir, "tensor-shards")

@@ -1,12 +1,13 @@
 """Regression, classification and anomaly detection on plant measurements."""
 
+from collections.abc import Sequence
 from dataclasses import asdict
 
 from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.numbers import is_finite
+from modelyard.functions.numbers import is_finite, squared_error
 from modelyard.jobs import inputs
 from modelyard.jobs.inputs import MEASUREMENTS, PLANT_FEATURES, PLANT_NUMBERS, PLANT_TARGET
 from modelyard.models.base import NoRowsError, saved_and_reloaded
@@ -20,13 +21,14 @@ from modelyard.models.logistic import fit_logistic
 from modelyard.models.neighbors import predict_by_neighbors
 from modelyard.operators import metrics
 from modelyard.operators.splits import TRAIN_TEST, TRAIN_VALIDATION_TEST, in_split, weighted_split
-from modelyard.plans.sizing import spread
+from modelyard.plans.sizing import small_table, spread
 from modelyard.plans.workspace import output_folder
 
 KEY = "specimen_id"
 BOOSTING = BoostingSettings("squared", num_round=100, max_depth=5, eta=0.2, subsample=0.8)
 SPECIES_PENALTY = 0.0001
 CHAIN_PENALTY = 0.01
+GCV_SCHEMA = "n_rows bigint, mse double, gcv double"
 
 
 def _identified_plants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,14 +44,39 @@ def linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None
     return model.coefficient_table(spark)
 
 
-@inputs.empty_without_rows(
-    "species string, n_rows bigint, mae double, mse double, rmse double, r2 double, slope double, intercept double"
-)
+@inputs.empty_without_rows("specimen_id bigint, species string, actual double, prediction double, squared_error double")
+def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit sepal length on the other measurements and give each holdout specimen's squared error."""
+    rows, actual, prediction = _identified_plants(spark, data_dir), F.col(PLANT_TARGET), F.col("prediction")
+    scored = fit_linear(rows.where(in_split("train")), PLANT_TARGET, PLANT_NUMBERS).transform(rows.where(in_split("test")))
+    return scored.select(KEY, "species", actual.alias("actual"), prediction, squared_error(actual, prediction).alias("squared_error"))
+
+
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report, per species, a linear model's holdout errors and its trend line of predicted on actual."""
-    rows = _identified_plants(spark, data_dir)
-    scored = fit_linear(rows.where(in_split("train")), PLANT_TARGET, PLANT_NUMBERS).transform(rows.where(in_split("test")))
-    return metrics.regression_report(scored, F.col(PLANT_TARGET), F.col("prediction"), by=["species"]).drop("n_judged")
+    return _holdout_report(spark, data_dir, by=["species"]).drop("n_judged")
+
+
+def holdout_mse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the linear model's mean squared error over the whole holdout."""
+    return _holdout_report(spark, data_dir).select("n_rows", "mse")
+
+
+def trend_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the least-squares line of predicted on actual over the whole holdout; a perfect model has slope 1."""
+    return _holdout_report(spark, data_dir).select("n_rows", "slope", "intercept")
+
+
+def _holdout_report(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> DataFrame:
+    return metrics.regression_report(holdout_errors(spark, data_dir), F.col("actual"), F.col("prediction"), by)
+
+
+@inputs.empty_without_rows(GCV_SCHEMA)
+def model_gcv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the linear model's error on new rows from its training rows alone, by generalised cross-validation."""
+    model = fit_linear(_identified_plants(spark, data_dir).where(in_split("train")), PLANT_TARGET, PLANT_NUMBERS)
+    gcv = metrics.generalized_cross_validation(model.mse, model.n_rows, len(PLANT_NUMBERS) + 1)
+    return small_table(spark, [(model.n_rows, model.mse, gcv)], GCV_SCHEMA)
 
 
 def multiclass_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

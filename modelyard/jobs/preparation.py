@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from modelyard.jobs import inputs
 from modelyard.models.base import saved_and_reloaded
-from modelyard.models.features import fit_dummy_coder
+from modelyard.models.features import FeatureSpace, fit_dummy_coder
 from modelyard.operators import splits
 from modelyard.operators.labels import distinct_requests
 from modelyard.operators.profile import approximate_profile, level_frequencies, profile
 from modelyard.plans.workspace import output_folder
 
 N_SHARDS = 16
+UNKNOWN_BEFORE_CALL = ("duration", "emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
 
 
 def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +33,27 @@ def distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return level_frequencies(inputs.contacts(spark, data_dir), [*inputs.CONTACT_TEXTS, "y"])
 
 
+def flag_never_contacted(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the contacts whose ``pdays`` holds the code for "never called before"."""
+    return inputs.with_contact_flags(inputs.contacts(spark, data_dir)).select("contact_id", "pdays", "no_previous_contact")
+
+
+def flag_not_working(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flag the contacts who are students, retired or unemployed."""
+    return inputs.with_contact_flags(inputs.contacts(spark, data_dir)).select("contact_id", "job", "not_working")
+
+
+def drop_leaking_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the contacts without the columns that are not known before a call is made."""
+    return inputs.contacts(spark, data_dir).drop(*UNKNOWN_BEFORE_CALL)
+
+
+def label_and_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each labelled contact as a label and one dummy-coded feature array, the form that learners take."""
+    space = FeatureSpace.of(inputs.contacts(spark, data_dir), inputs.CONTACT_FEATURES)
+    return inputs.labelled_contacts(spark, data_dir).select("contact_id", "label", space.dense().alias("features"))
+
+
 def dummy_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit dummy coding on the contacts and apply the stored coder to live traffic, counting unseen values."""
     fitted = fit_dummy_coder(inputs.contacts(spark, data_dir), inputs.CONTACT_TEXTS)
@@ -40,11 +62,22 @@ def dummy_columns(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return distinct_requests(requests, coder.flag_text().alias("flags"), coder.unseen_count().alias("n_unseen"))
 
 
+def weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assign each contact by itself to train, validation or test, in the proportions 70, 20 and 10."""
+    return splits.weighted_split(inputs.contacts(spark, data_dir).select("contact_id"), "contact_id", splits.TRAIN_VALIDATION_TEST)
+
+
 def exact_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Draw exactly 70% of the contacts for training."""
     return splits.exact_split(inputs.contacts(spark, data_dir).select("contact_id"), "contact_id", 0.7, seed="exact")
 
 
+def holdout_complement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the full rows of the contacts that the exact split did not draw for training."""
+    chosen = exact_split(spark, data_dir).where(splits.in_split("train"))
+    return splits.holdout_complement(inputs.contacts(spark, data_dir), chosen, "contact_id")
+
+
 def shuffle_shards(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Shuffle the contacts reproducibly and write them as 16 shards, one folder each."""
     shuffled = splits.shuffle_into_shards(inputs.contacts(spark, data_dir), "contact_id", N_SHARDS, seed="shuffle")

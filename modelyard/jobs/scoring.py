@@ -22,6 +22,12 @@ from modelyard.plans.workspace import output_folder
 from modelyard.sources.json_records import json_lines, parse_json_records
 
 
+def score_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every contact with the live model inside the table scan, without a shuffle or a Python worker."""
+    model, contacts = inputs.live_model(spark, data_dir, inputs.contacts(spark, data_dir))
+    return model.transform(contacts).select("contact_id", "y", "probability", "predicted")
+
+
 def batch_transform_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score every JSON Lines file of contact records with the live model, writing one output per input."""
     model, records = inputs.live_model(spark, data_dir, json_lines(inputs.stored_files(spark, data_dir), "records/"))

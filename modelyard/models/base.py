@@ -2,9 +2,11 @@
 
 import dataclasses
 import importlib
+import io
 import itertools
 from typing import Any
 
+import numpy as np
 from pyspark.ml import Model
 from pyspark.ml.util import MLReadable, MLReader, MLWritable, MLWriter
 from pyspark.sql import DataFrame
@@ -24,7 +26,7 @@ class NoRowsError(ValueError):
 class FittedModel(Model, MLWritable, MLReadable):
     """Subclasses declare their state as fields and implement ``_transform``.
 
-    A field may hold JSON values, dataclasses of those, a DataFrame (for state that grows with the data) or
+    A field may hold JSON values, arrays, dataclasses, a DataFrame (for state that grows with the data) or
     another savable model. All of them are stored by ``save`` and restored by ``load``, also inside a
     ``PipelineModel``.
     """
@@ -73,6 +75,11 @@ class _Writer(MLWriter):
             if isinstance(value, DataFrame):
                 name = f"table-{next(parts)}"
                 return {"table": name, "schema": folder.write_table(name, value).schema.jsonValue()}
+            if isinstance(value, np.ndarray):
+                name, content = f"array-{next(parts)}.npy", io.BytesIO()
+                np.save(content, value, allow_pickle=False)
+                folder.write_bytes(name, content.getvalue())
+                return {"array": name}
             if dataclasses.is_dataclass(value):
                 return {"class": import_name(type(value)), "fields": fields_of(value)}
             if isinstance(value, MLWritable):
@@ -96,6 +103,8 @@ class _Reader(MLReader):
             match value:
                 case {"table": name, "schema": schema}:
                     return folder.read_table(name, StructType.fromJson(schema))
+                case {"array": name}:
+                    return np.load(io.BytesIO(folder.read_bytes(name)), allow_pickle=False)
                 case {"class": name, "fields": fields}:
                     return imported(name)(**{key: decode(item) for key, item in fields.items()})
                 case {"class": name, "model": child}:

@@ -57,10 +57,11 @@ class LinearForm:
 
 @dataclass(eq=False)
 class LinearModel(FittedModel):
-    """Adds ``prediction``. ``powers`` names derived features as ``name: (column, exponent)``."""
+    """Adds ``prediction``. ``mse`` is the training error; ``powers`` names derived features as ``name: (column, exponent)``."""
 
     form: LinearForm
     n_rows: int
+    mse: float
     powers: dict[str, tuple[str, int]] = field(default_factory=dict)
 
     def _transform(self, frame: DataFrame) -> DataFrame:
@@ -88,7 +89,8 @@ def fit_linear(frame: DataFrame, target: str, features: Sequence[str], penalty:
     space = FeatureSpace(numeric, levels)
     moments = Moments.of(complete, space.coded(), space.width, space.expand)
     solution = moments.least_squares(0, range(1, space.width), penalty)
-    return LinearModel(LinearForm.of(space.parts[1:], *solution), moments.n_rows)
+    mse = moments.squared_error(0, range(1, space.width), *solution)
+    return LinearModel(LinearForm.of(space.parts[1:], *solution), moments.n_rows, mse)
 
 
 class PolynomialRidge:
@@ -112,5 +114,6 @@ class PolynomialRidge:
         parts = self._space.parts
         used = [index for index, (name, level) in enumerate(parts) if name in powers or (use_text and level is not None)]
         solution = self._train.least_squares(0, used, penalty)
-        model = LinearModel(LinearForm.of([parts[index] for index in used], *solution), self._train.n_rows, powers)
-        return model, self._validation.squared_error(0, used, *solution)
+        train_mse, validation_mse = (rows.squared_error(0, used, *solution) for rows in (self._train, self._validation))
+        form = LinearForm.of([parts[index] for index in used], *solution)
+        return LinearModel(form, self._train.n_rows, train_mse, powers), validation_mse

@@ -65,13 +65,16 @@ class Folder:
     def write_text(self, name: str, text: str) -> None:
         self.write_bytes(name, text.encode())
 
-    def read_text(self, name: str) -> str:
+    def read_bytes(self, name: str) -> bytes:
         stream = self._file_system.open(self._hadoop_path(self.path_of(name)))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
+    def read_text(self, name: str) -> str:
+        return self.read_bytes(name).decode()
+
     def write_json(self, name: str, document: Any, indent: int | None = 2) -> None:
         self.write_text(name, json.dumps(document, indent=indent, ensure_ascii=False) + "\n")
 

@@ -46,10 +46,12 @@ def monitor_stream(
     flags = [any_of(check[rule] for check in checks if rule in check).alias(name) for name, rule in BREACHES.items()]
     checked = requests.select(REQUEST_KEY, "logged_at", "endpoint", utc_hour(F.col("ts")).alias("window_start"), *flags)
     timely = checked.where(F.unix_micros("logged_at") < closes_at)
+    # Spark's watermark starts in 1970 and would take any earlier row for a late one.
     distinct = (
         map_batches(timely, _without_copies, timely.schema)
-        .withWatermark("logged_at", f"{disorder.total_seconds():.0f} seconds")
-        .dropDuplicates([REQUEST_KEY, "logged_at"])
+        .withColumn("arrival", F.greatest("logged_at", F.timestamp_seconds(F.lit(1))))
+        .withWatermark("arrival", f"{disorder.total_seconds():.0f} seconds")
+        .dropDuplicates([REQUEST_KEY, "arrival"])
     )
 
     schema = StructType.fromDDL("endpoint string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in COUNTS))

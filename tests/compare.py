@@ -1,9 +1,14 @@
-"""Comparing a Spark result with DuckDB's answer to the same question."""
+"""Comparing Spark results with independent answers from DuckDB and pandas."""
 
+import importlib
+import importlib.util
 import math
+from collections.abc import Sequence
 from pathlib import Path
 
 import duckdb
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -18,7 +23,7 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
                 connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance: float = 1e-9) -> None:
@@ -32,10 +37,9 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: pa.Table, tolerance
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Exact columns decide the order first, so that rounding differences cannot pair the wrong rows."""
-    flat = [field for field in table.schema if not pa.types.is_nested(field.type)]
-    order = sorted(flat, key=lambda field: pa.types.is_floating(field.type))
-    ordered = table.sort_by([(field.name, "ascending") for field in order])
-    return list(zip(*(column.to_pylist() for column in ordered.columns)))
+    order = sorted(range(table.num_columns), key=lambda place: pa.types.is_floating(table.schema.types[place]))
+    rows = zip(*(column.to_pylist() for column in table.columns))
+    return sorted(rows, key=lambda row: [str(row[place]) for place in order])
 
 
 def _close(left: object, right: object, tolerance: float) -> bool:
@@ -45,3 +49,23 @@ def _close(left: object, right: object, tolerance: float) -> bool:
         both_nan = math.isnan(left) and math.isnan(right)
         return both_nan or math.isclose(left, right, rel_tol=tolerance, abs_tol=tolerance)
     return left == right
+
+
+def sql_of(job_name: str) -> str | None:
+    """The statement that stands beside a job, if it has one."""
+    module, _, function = job_name.partition(".")
+    name = f"modelyard.jobs.{module}_sql"
+    return getattr(importlib.import_module(name), function.upper(), None) if importlib.util.find_spec(name) else None
+
+
+def read_pandas(data_dir: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{data_dir}/{name}.parquet")
+
+
+def rank_auc(labels: Sequence, scores: Sequence) -> float:
+    positive, ranks = np.asarray(labels, bool), pd.Series(scores).rank().to_numpy()
+    return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def rows_of(frame: DataFrame) -> list[tuple]:
+    return sorted(map(tuple, frame.collect()), key=str)
