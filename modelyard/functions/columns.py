@@ -2,13 +2,16 @@
 
 import json
 import operator
-from collections.abc import Callable, Iterable, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+ENTRIES_PER_BUCKET = 8
+
 
 def col(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
@@ -20,6 +23,20 @@ def constant(value: list | dict, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def mapped(text: Column, entries: Mapping[str, object], value_type: str) -> Column:
+    """The entry for each text value, or null.
+
+    Spark searches a map literal from end to end, so a large one is cut into small buckets by checksum.
+    """
+    if len(entries) <= 4 * ENTRIES_PER_BUCKET:
+        return F.try_element_at(constant(dict(entries), f"map<string,{value_type}>"), text)
+    buckets = [{} for _ in range(len(entries) // ENTRIES_PER_BUCKET)]
+    for key, value in entries.items():
+        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+    place = (F.crc32(text.cast("binary")) % len(buckets)).cast("int")
+    return F.try_element_at(constant(buckets, f"array<map<string,{value_type}>>")[place], text)
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with a costly ``value`` evaluated once however often the body mentions it."""
     return F.transform(F.array(value), body)[0]

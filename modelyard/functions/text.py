@@ -49,8 +49,9 @@ def split_quoted(line: Column, separator: str) -> Column:
 
 
 def _unquote(field: Column) -> Column:
-    content = F.regexp_replace(field, rf'\A"({_QUOTED_CONTENT})"', "$1")
-    return F.when(field.startswith('"'), F.replace(content, F.lit('""'), F.lit('"'))).otherwise(field)
+    content = F.regexp_extract(field, rf'\A"({_QUOTED_CONTENT})"', 1)
+    unquoted = F.concat(F.replace(content, F.lit('""'), F.lit('"')), F.substr(field, F.length(content) + 3))
+    return F.when(field.startswith('"'), unquoted).otherwise(field)
 
 
 def csv_number(value: Column) -> Column:

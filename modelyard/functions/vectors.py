@@ -21,14 +21,17 @@ def has_direction(vector: Column, dimensions: int) -> Column:
     return is_complete(vector, dimensions) & ((F.array_min(vector) != 0) | (F.array_max(vector) != 0))
 
 
-def dot(left: Column, right: Column) -> Column:
-    """The dot product in double precision."""
-    products = F.zip_with(left, right, lambda a, b: a.cast("double") * b.cast("double"))
-    return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+def dot(left: str, right: str, places: range) -> Column:
+    """The dot product of two named array columns over the given places, in double precision.
 
+    The terms are written out because Spark compiles those, whereas it interprets ``zip_with`` and ``aggregate``.
+    """
+    return F.expr(" + ".join(f"double(`{left}`[{place}]) * `{right}`[{place}]" for place in places))
 
-def norm(vector: Column) -> Column:
-    return F.sqrt(dot(vector, vector))
+
+def fingerprint(vector: Column) -> Column:
+    """A 128-bit hash, which is far cheaper to sort and to join on than the vector itself."""
+    return F.struct(F.xxhash64(vector), F.xxhash64(F.lit(1), vector))
 
 
 def sparse_vector(size: int, indices: Column, values: Column) -> Column:

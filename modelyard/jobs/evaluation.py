@@ -33,14 +33,14 @@ def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = N
     Each increment is committed by itself, so readers see progress and a stop loses at most one of them.
     """
     table = LabelledPredictions(output_folder(spark, output_dir, "labelled-predictions"))
-    arrived = F.col("arrived")
-    captured = inputs.captured(spark, data_dir).withColumn("arrived", F.unix_micros("logged_at"))
-    truth = inputs.truth(spark, data_dir).withColumn("arrived", F.unix_micros("label_ts"))
-    first, last = captured.select(arrived).union(truth.select(arrived)).agg(F.min(arrived), F.max(arrived)).first()
+    captured = inputs.captured(spark, data_dir).withColumn("arrived", F.col("logged_at"))
+    truth = inputs.truth(spark, data_dir).withColumn("arrived", F.col("label_ts"))
+    arrivals = captured.select("arrived").union(truth.select("arrived"))
+    first, last = arrivals.agg(F.unix_micros(F.min("arrived")), F.unix_micros(F.max("arrived"))).first()
     if first is not None:
         cuts = [first + (last + 1 - first) * number // n_increments for number in range(n_increments + 1)]
         for start, end in pairwise(cuts):
-            within = arrived.between(start, end - 1)
+            within = F.col("arrived").between(F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end - 1)))
             table.load(captured.where(within), truth.where(within))
     return table.read()
 

@@ -13,6 +13,7 @@ from modelyard.functions.vectors import is_complete
 from modelyard.models.base import NoRowsError
 from modelyard.models.linear import LinearForm
 from modelyard.models.variants import Scorecard, VariantModels
+from modelyard.plans.copies import drop_copies
 from modelyard.plans.sizing import small_table
 from modelyard.sources.files import TableStore
 from modelyard.sources.tables import read_table
@@ -117,7 +118,7 @@ def raw_requests(spark: SparkSession, data_dir: str, endpoint: str, content_type
     calls = read_table(spark, data_dir, "scoring_requests").where(F.col("endpoint") == endpoint)
     if content_type is not None:
         calls = calls.where(F.col("content_type") == content_type)
-    return calls.drop("endpoint").dropDuplicates(["invocation_id"])
+    return drop_copies(calls.drop("endpoint"), ["invocation_id"])
 
 
 def stored_files(spark: SparkSession, data_dir: str) -> TableStore:

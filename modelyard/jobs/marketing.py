@@ -12,7 +12,7 @@ from modelyard.jobs.preparation import profile_table
 from modelyard.models.base import NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostedTrees, BoostingData, BoostingSettings
 from modelyard.models.custom import CustomEstimator
-from modelyard.models.features import fit_dummy_coder
+from modelyard.models.features import DummyCoder, fit_dummy_coder
 from modelyard.models.group_rates import predict_group_rates, train_group_rates
 from modelyard.models.logistic import fit_logistic
 from modelyard.operators.metrics import area_under_roc, binary_quality, confusion_matrix, roc_curve
@@ -48,12 +48,15 @@ def prepare_channels(spark: SparkSession, data_dir: str, output_dir: str | None
     The call's duration gives the outcome away and the economic columns are not known in advance, so both stay
     out. The table ``rows`` keeps every split, the test rows among them, with their ids.
     """
-    output = output_folder(spark, output_dir, "marketing-channels")
     coder = fit_dummy_coder(inputs.contacts(spark, data_dir), inputs.CONTACT_TEXTS)
+    return _write_channels(_split_contacts(spark, data_dir), coder, output_folder(spark, output_dir, "channels"))
+
+
+def _write_channels(contacts: DataFrame, coder: DummyCoder, output: Folder) -> DataFrame:
     numbers = [*inputs.CONTACT_NUMBERS, *inputs.CONTACT_FLAGS]
     flags = [coder.flag_text(",")] if coder.flag_names else []
     line = F.concat_ws(",", *[csv_number(F.col(name)) for name in ["label", *numbers]], *flags)
-    lines = _split_contacts(spark, data_dir).select("contact_id", "split", "label", line.alias("line"))
+    lines = contacts.select("contact_id", "split", "label", line.alias("line"))
     rows = output.write_table("rows", lines, partition_by=["split"])
     write_label_first(rows, output, CHANNELS, [*numbers, *coder.flag_names])
     output.save_model("coder", coder)
@@ -93,7 +96,9 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
 def tune_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS) -> DataFrame:
     """Search boosted-tree settings for the best validation AUC, three trials at a time on one cached input."""
     output = output_folder(spark, output_dir, "marketing-tuning")
-    prepare_channels(spark, data_dir, output.path_of("channels"))
+    contacts = _split_contacts(spark, data_dir).where(~in_split("test"))
+    coder = fit_dummy_coder(contacts.where(in_split("train")), inputs.CONTACT_TEXTS)
+    _write_channels(contacts, coder, output / "channels")
     validation = materialize(read_label_first(output / "channels", "validation").drop("line"))
     tuner = Tuner(output / "search", minimize=False)
     with _boosting_data(output / "channels") as data:

@@ -1,9 +1,13 @@
 """Baselines from the training data, and scheduled checks of live traffic against them.
 
-The monitors store one report per day or week. Running one again recomputes the periods in its input and
-replaces their reports, which is how late requests and corrected labels are taken in.
+The monitors store one report per day or week. Running one again replaces the reports of the periods that it
+covers, which is how late requests and corrected labels are taken in. A scheduled run passes ``since`` to read
+only the traffic from that date's week onwards; older reports then stay as they are. A baseline is made from
+the contacts on the first run and reused from the output folder after that.
 """
 
+from datetime import UTC, date, datetime, time, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -31,6 +35,13 @@ MIN_NDCG = 0.9
 WATCHED_MARITAL_STATUS = "single"
 
 
+def _traffic(spark: SparkSession, data_dir: str, since: date | None) -> DataFrame:
+    requests = inputs.captured(spark, data_dir)
+    if since is None:
+        return requests
+    return requests.where(F.col("ts") >= datetime.combine(since - timedelta(since.weekday()), time(), UTC))
+
+
 def baseline_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the counts, moments and bins of every training feature for later comparison."""
     statistics = monitoring.baseline_statistics(inputs.contacts(spark, data_dir), CONTACT_FEATURES)
@@ -44,12 +55,14 @@ def suggest_constraints(spark: SparkSession, data_dir: str, output_dir: str | No
     return monitoring.load_constraints(output)
 
 
-def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def constraint_violations(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """List the rules that each endpoint's traffic violated on each day. The stored reports also show the kept rules."""
     output = output_folder(spark, output_dir, "data-quality")
     constraints = monitoring.stored_or_suggested_constraints(output, inputs.contacts(spark, data_dir), CONTACT_FEATURES)
     day = utc_date(F.col("ts")).alias("report_date")
-    requests = distinct_requests(inputs.captured(spark, data_dir), "endpoint", day, "features.*").drop("request_id")
+    requests = distinct_requests(_traffic(spark, data_dir, since), "endpoint", day, "features.*").drop("request_id")
     checks = monitoring.check_constraints(requests, constraints, by=["endpoint", "report_date"])
     reports = write_period_reports(checks.withColumnRenamed("n_rows", "n_requests"), output, "reports", "report_date")
     return reports.where("violated").drop("violated")
@@ -65,23 +78,27 @@ def payload_schema_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def distribution_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def distribution_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Measure each week how far every feature's live values are from the stored baseline, which is made if absent."""
     output = output_folder(spark, output_dir, "data-drift")
-    if not output.has("statistics/_SUCCESS"):
+    if not output.has_table("statistics"):
         baseline_statistics(spark, data_dir, output.path)
     week = utc_week(F.col("ts")).alias("week_start")
-    requests = distinct_requests(inputs.captured(spark, data_dir), "endpoint", week, "features.*")
+    requests = distinct_requests(_traffic(spark, data_dir, since), "endpoint", week, "features.*")
     drift = monitoring.distribution_drift(
         requests, CONTACT_FEATURES, output.read_table("statistics"), ["endpoint", "week_start"], MAX_DRIFT_DISTANCE
     )
     return write_period_reports(drift, output, "reports", "week_start")
 
 
-def model_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def model_quality(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Judge each endpoint's predictions of each day by the labels known so far, and flag a low AUC."""
     day, score = utc_date(F.col("ts")).alias("report_date"), F.when(has_valid_score(), F.col("score")).alias("score")
-    requests = attach_labels(distinct_requests(inputs.captured(spark, data_dir), "endpoint", day, score), inputs.truth(spark, data_dir))
+    requests = attach_labels(distinct_requests(_traffic(spark, data_dir, since), "endpoint", day, score), inputs.truth(spark, data_dir))
     report = binary_quality(requests, F.col("label"), F.col("score"), by=["endpoint", "report_date"]).select(
         "endpoint",
         "report_date",
@@ -97,30 +114,39 @@ def model_quality(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return write_period_reports(report, output_folder(spark, output_dir, "model-quality"), "reports", "report_date")
 
 
-def bias_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def bias_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Flag the weeks in which an endpoint's treatment of single people moves away from that in its first week."""
     output = output_folder(spark, output_dir, "bias-drift")
     week = utc_week(F.col("ts")).alias("week_start")
     watched = (F.col("features.marital") == WATCHED_MARITAL_STATUS).alias("watched")
-    requests = distinct_requests(inputs.captured(spark, data_dir).where(has_valid_score()), "endpoint", week, watched, "score")
+    requests = distinct_requests(_traffic(spark, data_dir, since).where(has_valid_score()), "endpoint", week, watched, "score")
     labelled = attach_labels(requests, inputs.truth(spark, data_dir))
     weekly = materialize(
         group_gaps(labelled, F.col("watched"), F.col("label"), threshold_label(F.col("score")), by=["endpoint", "week_start"])
     )
 
-    first_weeks = weekly.groupBy("endpoint").agg(F.min_by("prediction_gap", "week_start").alias("baseline_gap"))
+    known = weekly
+    if since is not None and output.has("reports"):
+        earlier = output.read_table("reports", weekly.schema).join(weekly, ["endpoint", "week_start"], "left_anti")
+        known = weekly.unionByName(earlier)
+    first_weeks = known.groupBy("endpoint").agg(F.min_by("prediction_gap", "week_start").alias("baseline_gap"))
     ranges = output.write_table("baseline_ranges", first_weeks.withColumn("allowed_change", F.lit(MAX_GAP_CHANGE)))
     change = comparable(F.abs(F.col("prediction_gap") - F.col("baseline_gap")))
     report = weekly.join(ranges, "endpoint").withColumn("violated", (change > F.col("allowed_change")).eqNullSafe(True))
     return write_period_reports(report.drop("allowed_change"), output, "reports", "week_start")
 
 
-def attribution_drift(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def attribution_drift(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
+) -> DataFrame:
     """Flag the weeks in which a variant relies on other features than it did on the training data."""
     output = output_folder(spark, output_dir, "attribution-drift")
-    baseline = global_importance(spark, data_dir, output.path)
+    stored = output.has_table("importances")
+    baseline = output.read_table("importances") if stored else global_importance(spark, data_dir, output.path)
     week = utc_week(F.col("ts")).alias("week_start")
-    requests = distinct_requests(inputs.captured(spark, data_dir), "variant", week, "features.*")
+    requests = distinct_requests(_traffic(spark, data_dir, since), "variant", week, "features.*")
     attributions = inputs.variant_models(spark, data_dir).attributions(requests, "request_id", inputs.TYPICAL_CONTACT)
     live = shapley.global_importance(attributions, CONTACT_FEATURES, by=["variant", "week_start"])
     report = monitoring.attribution_drift(live, baseline, "variant", ["week_start", "n_rows"], MIN_NDCG)

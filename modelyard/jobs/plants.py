@@ -2,8 +2,8 @@
 
 from collections.abc import Sequence
 from dataclasses import asdict
+from functools import partial
 
-from pyspark.ml import Pipeline
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,8 +12,8 @@ from modelyard.jobs import inputs
 from modelyard.jobs.inputs import MEASUREMENTS, PLANT_FEATURES, PLANT_NUMBERS, PLANT_TARGET
 from modelyard.models.base import NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostingSettings, fit_boosted_trees
+from modelyard.models.chain import fit_chain
 from modelyard.models.components import fit_principal_axes
-from modelyard.models.custom import CustomEstimator
 from modelyard.models.cut_forest import fit_cut_forest
 from modelyard.models.features import fit_imputer, fit_standardizer
 from modelyard.models.linear import fit_linear
@@ -143,12 +143,12 @@ def chained_model_score(spark: SparkSession, data_dir: str, output_dir: str | No
     """Score raw specimens with one stored chain of imputation, scaling and a ridge model with dummy-coded species."""
     rows = weighted_split(inputs.plants(spark, data_dir), KEY, TRAIN_TEST)
     stages = [
-        CustomEstimator(fit_imputer, columns=PLANT_NUMBERS),
-        CustomEstimator(fit_standardizer, columns=PLANT_NUMBERS),
-        CustomEstimator(fit_linear, target=PLANT_TARGET, features=PLANT_FEATURES, penalty=CHAIN_PENALTY),
+        partial(fit_imputer, columns=PLANT_NUMBERS),
+        partial(fit_standardizer, columns=PLANT_NUMBERS),
+        partial(fit_linear, target=PLANT_TARGET, features=PLANT_FEATURES, penalty=CHAIN_PENALTY),
     ]
     try:
-        chain = Pipeline(stages=stages).fit(rows.where(in_split("train") & is_finite(F.col(PLANT_TARGET))))
+        chain = fit_chain(rows.where(in_split("train") & is_finite(F.col(PLANT_TARGET))), *stages)
         scored = saved_and_reloaded(chain, output_folder(spark, output_dir, "plant-chain")).transform(rows)
     except NoRowsError:
         scored = rows.withColumn("prediction", F.lit(None).cast("double"))

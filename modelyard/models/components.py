@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant
-from modelyard.functions.vectors import dot
 from modelyard.models.base import FittedModel, NoRowsError
 from modelyard.models.moments import Moments
 from modelyard.plans.passes import fold_batches, list_matrix
@@ -62,8 +61,11 @@ class PrincipalAxes(FittedModel):
         return sum(self.variances) / self.total_variance if self.total_variance else None
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        centred = _centred(F.col("vector"), self.means)
-        return frame.withColumn("components", F.array(*[dot(centred, constant(axis, "array<double>")) for axis in self.axes]))
+        def projection(axis: Column) -> Column:
+            products = F.zip_with(_centred(F.col("vector"), self.means), axis, lambda value, weight: value * weight)
+            return F.aggregate(products, F.lit(0.0), lambda so_far, product: so_far + product)
+
+        return frame.withColumn("components", F.transform(constant(self.axes, "array<array<double>>"), projection))
 
 
 def fit_principal_axes(frame: DataFrame, dimensions: int, n_axes: int) -> PrincipalAxes:

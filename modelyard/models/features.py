@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, constant, numeric_and_text, total
+from modelyard.functions.columns import col, mapped, numeric_and_text, total
 from modelyard.functions.numbers import finite_or_null
 from modelyard.functions.vectors import sparse_vector
 from modelyard.models.base import FittedModel
@@ -33,8 +33,8 @@ def find_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]
 
 def level_number(name: str, levels: Sequence[str]) -> Column:
     """The place of the column's value among the levels, from 1; 0 for null and unseen values."""
-    place = F.array_position(constant(list(levels), "array<string>"), col(name).cast("string"))
-    return F.coalesce(place.cast("int"), F.lit(0))
+    places = {level: place for place, level in enumerate(levels, start=1)}
+    return F.coalesce(mapped(col(name).cast("string"), places, "int"), F.lit(0))
 
 
 def level_flag(name: str, level: str) -> Column:
@@ -68,7 +68,8 @@ class DummyCoder(FittedModel):
 
         def flags_of(name: str, levels: list[str]) -> Column:
             place = level_number(name, levels)
-            return F.concat(F.repeat(off, place - 1), F.when(place > 0, on).otherwise(""), F.repeat(off, len(levels) - place))
+            own = F.when(place > 0, on).otherwise("")
+            return F.concat(F.repeat(off, place - 1), own, F.repeat(off, len(levels) - place))
 
         joined = F.concat(F.lit(""), *[flags_of(name, levels) for name, levels in self.levels.items()])
         return F.substr(joined, F.lit(len(separator) + 1))

@@ -9,7 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, constant, numeric_and_text, total
+from modelyard.functions.columns import col, mapped, numeric_and_text, total
 from modelyard.functions.numbers import all_finite, finite_or_null
 from modelyard.models.base import FittedModel
 from modelyard.models.features import FeatureSpace, find_levels
@@ -42,8 +42,7 @@ class LinearForm:
         """What the feature adds when it has this value."""
         if name in self.slopes:
             return F.coalesce(finite_or_null(value.cast("double")) * self.slopes[name], F.lit(0.0))
-        offsets = constant(self.offsets.get(name, {}), "map<string,double>")
-        return F.coalesce(F.try_element_at(offsets, value.cast("string")), F.lit(0.0))
+        return F.coalesce(mapped(value.cast("string"), self.offsets.get(name, {}), "double"), F.lit(0.0))
 
     def contribution_of(self, name: str, value: object) -> float:
         """The same for one plain value."""

@@ -24,6 +24,7 @@ from modelyard.plans.workspace import as_table, materialize
 MAX_SAMPLE_SIZE = 200_000
 POINTS_PER_SAMPLE_POINT = 16
 POINTS_PER_LEAF = 64
+POINTS_PER_BLOCK = 1_000_000
 QUERIES_PER_COMPARISON = 256
 # Squared distances are rounded, so that ties are broken by key and not by floating-point noise.
 DISTANCE_DECIMALS = 6
@@ -68,6 +69,7 @@ def nearest_neighbors(
         map_batches(spread(queries.select(point).distinct(), "point"), to_cells_in_reach, "point array<double>, cell bigint"),
         search,
         f"point array<double>, distance double, row {row_type}",
+        POINTS_PER_BLOCK,
     )
     best = F.slice(F.sort_array(F.collect_list(F.struct("distance", "row.*"))), 1, k)
     answers = as_table(candidates.groupBy("point").agg(best.alias("neighbors")))

@@ -8,15 +8,16 @@ formed in the tasks before the shuffle, so a name that occurs in most pairs is n
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from itertools import combinations_with_replacement
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col
+from modelyard.functions.columns import col, total
 from modelyard.functions.numbers import logistic
-from modelyard.functions.vectors import dot, norm
+from modelyard.functions.vectors import dot
 from modelyard.models.base import FittedModel
 from modelyard.plans.passes import list_matrix, matrix_lists
 from modelyard.plans.sizing import lookup
@@ -32,6 +33,7 @@ class _PairModel(FittedModel):
 
     columns: dict[str, str]
     vectors: dict[str, DataFrame]
+    rank: int
 
     def _with_score(self, frame: DataFrame, name: str, score: Column) -> DataFrame:
         """Add a score made from ``vector_a`` and ``vector_b``, either of which is null for an unseen name."""
@@ -47,7 +49,7 @@ class PairEmbeddings(_PairModel):
     """Adds ``prediction``, the dot product of the two names' vectors; null if either is unseen."""
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return self._with_score(frame, "prediction", dot(F.col("vector_a"), F.col("vector_b")))
+        return self._with_score(frame, "prediction", dot("vector_a", "vector_b", range(self.rank)))
 
 
 @dataclass(eq=False)
@@ -57,7 +59,7 @@ class PairFactorizationMachine(_PairModel):
     intercept: float
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return self._with_score(frame, "score", _factorized_probability(self.intercept))
+        return self._with_score(frame, "score", _factorized_probability(self.intercept, _interaction(self.rank)))
 
 
 @dataclass(eq=False)
@@ -65,7 +67,7 @@ class PairAnomalyModel(_PairModel):
     """Adds ``anomaly_score``, from 0 for names that keep the same company to 2. An unseen name gives 1."""
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        cosine = F.coalesce(dot(F.col("vector_a"), F.col("vector_b")), F.lit(0.0))
+        cosine = F.coalesce(dot("vector_a", "vector_b", range(self.rank)), F.lit(0.0))
         return self._with_score(frame, "anomaly_score", 1 - cosine)
 
 
@@ -79,10 +81,10 @@ def fit_pair_embeddings(
     vectors = {"b": _initial_vectors(pairs, "b", [math.sqrt(abs(mean))], rank - 1, 1 / math.sqrt(rank), seed)}
     for side in "ab" * sweeps:
         other = OTHER_SIDE[side]
+        rows = _with_vectors(pairs, vectors, other).withColumns({"weight": F.col("n_rows"), "pull": F.col("total")})
         inputs = [f"vector_{other}[{place}]" for place in range(rank)]
-        sums = _normal_equations(_with_vectors(pairs, vectors, other), side, inputs, "n_rows", "total")
-        vectors[side] = _solved(sums, penalty * F.col("n_rows"))
-    return PairEmbeddings({"a": left, "b": right}, vectors)
+        vectors[side] = _ridge_per_name(rows, side, inputs, penalty * F.col("n_rows"))
+    return PairEmbeddings({"a": left, "b": right}, vectors, rank)
 
 
 def fit_factorization_machine(
@@ -97,19 +99,15 @@ def fit_factorization_machine(
     share = min(max(mean, 1e-4), 1 - 1e-4)
     intercept = math.log(share / (1 - share))
     vectors = {side: _initial_vectors(pairs, side, [0.0], factors, scale, seed) for side, scale in (("a", 0), ("b", 0.5))}
+    chance = _factorized_probability(intercept, F.col("interaction"))
+    curvature, surprise = F.col("n_rows") * chance * (1 - chance), F.col("total") - F.col("n_rows") * chance
     for side in "ab" * sweeps:
-        own, other = F.col(f"vector_{side}"), F.col(f"vector_{OTHER_SIDE[side]}")
-        chance, n_rows = F.col("chance"), F.col("n_rows")
-        curvature = n_rows * chance * (1 - chance)
-        own_log_odds = dot(own, other) + own[0] * (1 - other[0])
-        working = (
-            _with_vectors(pairs, vectors, "ab")
-            .withColumn("chance", _factorized_probability(intercept))
-            .withColumns({"weight": curvature, "pull": curvature * own_log_odds + F.col("total") - n_rows * chance})
-        )
+        rows = _with_vectors(pairs, vectors, "ab").withColumn("interaction", _interaction(factors))
+        pull = curvature * (F.col(f"vector_{side}")[0] + F.col("interaction")) + surprise
+        rows = rows.withColumns({"weight": curvature, "pull": pull})
         inputs = ["1", *(f"vector_{OTHER_SIDE[side]}[{place}]" for place in range(1, factors + 1))]
-        vectors[side] = _solved(_normal_equations(working, side, inputs, "weight", "pull"), F.lit(penalty))
-    return PairFactorizationMachine({"a": left, "b": right}, vectors, intercept)
+        vectors[side] = _ridge_per_name(rows, side, inputs, F.lit(penalty))
+    return PairFactorizationMachine({"a": left, "b": right}, vectors, factors, intercept)
 
 
 def fit_pair_anomaly(
@@ -125,21 +123,25 @@ def fit_pair_anomaly(
     vectors = {"b": _initial_vectors(pairs, "b", [], dimensions, 1.0, seed)}
     # Damping the counts on one side keeps a very busy name from pulling all of its partners over to itself.
     weights = {"a": F.col("n_rows"), "b": F.log1p("n_rows")}
-    summed = _array_of_sums(f"weight * partner[{place}]" for place in range(dimensions))
+    summed = F.array(*[F.expr(f"sum(weight * partner[{place}])") for place in range(dimensions)])
+    length = F.sqrt(dot("vector", "vector", range(dimensions)))
+    unit = F.transform("vector", lambda value: F.when(F.col("length") > 0, value / F.col("length")).otherwise(0.0))
     for side in "ab" * sweeps:
         other = OTHER_SIDE[side]
         partners = _with_vectors(pairs, vectors, other).withColumnRenamed(f"vector_{other}", "partner")
         sums = partners.withColumn("weight", weights[side]).groupBy(F.col(side).alias("name"))
-        directions = sums.agg(F.sum("n_rows").alias("n_rows"), summed.alias("vector")).withColumn("length", norm(F.col("vector")))
-        unit = F.transform("vector", lambda value: F.when(F.col("length") > 0, value / F.col("length")).otherwise(0.0))
+        directions = sums.agg(F.sum("n_rows").alias("n_rows"), summed.alias("vector")).withColumn("length", length)
         vectors[side] = as_table(directions.select("name", "n_rows", unit.alias("vector")))
-    return PairAnomalyModel({"a": left, "b": right}, vectors)
+    return PairAnomalyModel({"a": left, "b": right}, vectors, dimensions)
 
 
-def _factorized_probability(intercept: float) -> Column:
-    a, b = F.col("vector_a"), F.col("vector_b")
-    both = a[0] + b[0] + dot(a, b) - a[0] * b[0]
-    return logistic(intercept + F.coalesce(both, a[0], b[0], F.lit(0.0)))
+def _interaction(factors: int) -> Column:
+    return dot("vector_a", "vector_b", range(1, factors + 1))
+
+
+def _factorized_probability(intercept: float, interaction: Column) -> Column:
+    parts = F.col("vector_a")[0], F.col("vector_b")[0], interaction
+    return logistic(intercept + total(F.coalesce(part, F.lit(0.0)) for part in parts))
 
 
 def _distinct_pairs(frame: DataFrame, left: str, right: str, value: Column) -> DataFrame:
@@ -171,22 +173,22 @@ def _with_vectors(pairs: DataFrame, vectors: dict[str, DataFrame], sides: str) -
     return pairs
 
 
-def _array_of_sums(terms: Iterable[str]) -> Column:
-    return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")").cast("array<double>")
+def _ridge_per_name(rows: DataFrame, side: str, inputs: Sequence[str], penalty: Column) -> DataFrame:
+    """``name, n_rows, vector``, where a name's vector v solves (sum(weight * x x') + penalty) v = sum(pull * x).
+
+    ``rows`` has the columns ``weight`` and ``pull``, and ``inputs`` holds the SQL expression of each entry of x.
+    """
 
+    def sums(terms: Iterable[str]) -> Column:
+        return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")")
 
-def _normal_equations(rows: DataFrame, side: str, inputs: Sequence[str], weight: str, pull: str) -> DataFrame:
-    """Per name, the upper triangle of the weighted products of the inputs, and the inputs' sums times ``pull``."""
-    triangle = (f"{weight} * {inputs[row]} * {inputs[column]}" for row, column in zip(*np.triu_indices(len(inputs))))
-    return rows.groupBy(F.col(side).alias("name")).agg(
+    products = (f"weight * {left} * {right}" for left, right in combinations_with_replacement(inputs, 2))
+    equations = rows.groupBy(F.col(side).alias("name")).agg(
         F.sum("n_rows").alias("n_rows"),
-        _array_of_sums(triangle).alias("triangle"),
-        _array_of_sums(f"{pull} * {value}" for value in inputs).alias("right_side"),
+        sums(products).alias("triangle"),
+        sums(f"pull * {value}" for value in inputs).alias("right_side"),
     )
-
-
-def _solved(equations: DataFrame, penalty: Column) -> DataFrame:
-    ship_package(equations.sparkSession)
+    ship_package(rows.sparkSession)
     vector = F.arrow_udf(_solve_all, "array<double>")("triangle", "right_side", penalty)
     return as_table(equations.select("name", "n_rows", vector.alias("vector")))
 

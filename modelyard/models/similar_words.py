@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.vectors import has_direction
+from modelyard.functions.vectors import fingerprint, has_direction
 from modelyard.plans.cells import search_cells
 from modelyard.plans.passes import fold_batches, list_matrix, sketch_rows
 from modelyard.plans.sizing import lookup, small_table
@@ -29,9 +29,10 @@ NEIGHBOR_SCHEMA = "word string, neighbor_rank int, neighbor string, cosine doubl
 
 def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: float = 0.95) -> DataFrame:
     """Up to ``k`` rows of ``NEIGHBOR_SCHEMA`` per word with a usable vector. The cosines are exact."""
-    words = vectors.where(has_direction(F.col("vector"), dimensions)).select("word", F.col("vector").cast("array<float>"))
+    words = vectors.where(has_direction(F.col("vector"), dimensions))
+    words = words.select("word", F.col("vector").cast("array<float>"), fingerprint(F.col("vector")).alias("copies"))
     # Words with equal vectors are searched for once, and only the first k + 1 of them can be anyone's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("word"))
+    copy_no = F.row_number().over(Window.partitionBy("copies").orderBy("word"))
     points = materialize(words.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
     sketch = sketch_rows(points, F.col("vector"), F.col("word"), MAX_CENTRES + SAMPLE_QUERIES)
     if sketch is None:
@@ -52,17 +53,18 @@ def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: floa
         asked = cell_queries["word"].take(np.repeat(np.arange(len(places)), places.shape[1]))
         return pa.table({"first_copy": asked, "neighbor": cell_words["word"].take(places.ravel()), "cosine": cosines.ravel()})
 
-    firsts = points.where(F.col("copy_no") == 1).select("word", "vector")
+    firsts = points.where(F.col("copy_no") == 1)
     located = "word string, vector array<float>, cell bigint"
     candidates = search_cells(
         map_batches(points.select("word", "vector"), partial(to_cells, 1), located),
-        map_batches(firsts, partial(to_cells, n_probes), located),
+        map_batches(firsts.select("word", "vector"), partial(to_cells, n_probes), located),
         search,
         "first_copy string, neighbor string, cosine double",
     )
     best = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("cosine"), "neighbor", "cosine"))), 1, k + 1)
     shortlists = candidates.groupBy(F.col("first_copy").alias("word")).agg(best.alias("shortlist"))
-    answered = lookup(words, as_table(shortlists.join(firsts, "word").drop("word")), ["vector"], ["word"], "inner")
+    answers = as_table(shortlists.join(firsts, "word").select("copies", "shortlist"))
+    answered = lookup(words, answers, ["copies"], ["word"], "inner")
     others = F.slice(F.filter("shortlist", lambda entry: entry["neighbor"] != F.col("word")), 1, k)
     ranked = answered.select("word", F.posexplode(others).alias("place", "entry"))
     return ranked.select("word", (F.col("place") + 1).alias("neighbor_rank"), "entry.neighbor", "entry.cosine")

@@ -10,6 +10,8 @@ from modelyard.plans.folders import Folder
 from modelyard.plans.sizing import core_count, small_table
 
 FILES_PER_WAVE = 100_000
+# Every wave scans the input for its own files, so beyond this many the waves grow instead.
+MAX_WAVES = 8
 
 
 def transform_files(
@@ -39,7 +41,7 @@ def transform_files(
 
     n_finished = len((folder / "finished").names())
     pending = records.join(finished_results().select("file_id").distinct(), "file_id", "left_anti")
-    n_waves = math.ceil(pending.agg(F.count_distinct("file_id")).first()[0] / files_per_wave)
+    n_waves = min(MAX_WAVES, math.ceil(pending.agg(F.count_distinct("file_id")).first()[0] / files_per_wave))
     for number in range(n_waves):
         wave = f"wave-{n_finished + number:06d}"
         in_wave = F.pmod(F.xxhash64("file_id"), F.lit(n_waves)) == number

@@ -7,6 +7,7 @@ A request may be delivered many times, and its outcome may be repeated or correc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from modelyard.plans.copies import drop_copies
 from modelyard.plans.folders import Folder
 from modelyard.sources.incremental import UpsertTable
 
@@ -22,8 +23,8 @@ def has_valid_label() -> Column:
 
 
 def distinct_requests(captured: DataFrame, *columns: Column | str) -> DataFrame:
-    """The given columns once per request. Copies are dropped within each task before anything is shuffled."""
-    return captured.select(REQUEST_KEY, *columns).dropDuplicates([REQUEST_KEY])
+    """The given columns once per request. Only those columns are shuffled."""
+    return drop_copies(captured.select(REQUEST_KEY, *columns), [REQUEST_KEY])
 
 
 def _outcome() -> Column:

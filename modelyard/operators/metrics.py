@@ -9,7 +9,7 @@ from modelyard.functions.columns import sum_where, total
 from modelyard.functions.numbers import ratio, squared_error
 from modelyard.plans.ordering import running_sum
 from modelyard.plans.sizing import lookup
-from modelyard.plans.workspace import materialize
+from modelyard.plans.workspace import as_table, materialize
 
 # The cells of a binary confusion matrix as (actual, predicted).
 CELLS = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
@@ -156,15 +156,18 @@ def generalized_cross_validation(mse: float, n_rows: int, n_parameters: float) -
 
 def rank_correlation(frame: DataFrame, x: Column, y: Column) -> DataFrame:
     """One row ``n_used, n_skipped, spearman``, with average ranks for ties. Rows with a null are skipped."""
+    x, y = x.cast("double"), y.cast("double")
     used = x.isNotNull() & y.isNotNull()
     pairs = materialize(frame.groupBy(F.when(used, x).alias("x"), F.when(used, y).alias("y")).count())
     n_used, n_skipped = pairs.agg(*[sum_where(test("x"), "count") for test in (F.isnotnull, F.isnull)]).first()
 
-    ranked = pairs = pairs.where(F.col("x").isNotNull())
-    for value, other in (("x", "y"), ("y", "x")):
-        ties = running_sum(pairs.groupBy(value).agg(F.sum("count").alias("ties")), [value], {"up_to": "ties"})
-        centred_rank = F.col("up_to") - (F.col("ties") + n_used) / 2
-        ranked = lookup(ranked, materialize(ties.select(value, centred_rank.alias(f"rank_{value}"))), [value], [other])
+    ranked = pairs.where(F.col("x").isNotNull())
+    ties = ranked.unpivot("count", ["x", "y"], "side", "value").groupBy("side", "value").agg(F.sum("count").alias("ties"))
+    centred_rank = (F.col("up_to") - (F.col("ties") + n_used) / 2).alias("rank")
+    ranks = as_table(running_sum(ties, ["value"], {"up_to": "ties"}, by=["side"]).select("side", "value", centred_rank))
+    for side, other in ("xy", "yx"):
+        own_ranks = ranks.where(F.col("side") == side).select("value", "rank").toDF(side, f"rank_{side}")
+        ranked = lookup(ranked, own_ranks, [side], [other])
 
     def moment(left: str, right: str) -> Column:
         return F.sum(F.col("count") * F.col(f"rank_{left}") * F.col(f"rank_{right}"))

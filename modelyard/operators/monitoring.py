@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, numeric_and_text, sum_where
+from modelyard.functions.columns import col, mapped, numeric_and_text, sum_where
 from modelyard.functions.numbers import comparable, finite_or_null, ratio
 from modelyard.operators.profile import is_present, sample_sd, value_counts, with_column_totals
 from modelyard.plans.folders import Folder
@@ -146,7 +146,7 @@ def row_checks(frame: DataFrame, rule: Row) -> dict[str, Column]:
     if numeric and (rule.non_negative or unknown):
         checks["non_negative"] = value < 0
     if not numeric and (rule.allowed is not None or unknown):
-        checks["allowed"] = value.isNotNull() & ~value.isin(rule.allowed or [])
+        checks["allowed"] = value.isNotNull() & mapped(value, dict.fromkeys(rule.allowed or [], 1), "int").isNull()
     if rule.dtype in (("string",) if numeric else ("integral", "fractional")):
         checks["data_type"] = value.isNotNull()
     elif rule.dtype == "integral":

@@ -83,9 +83,14 @@ class Folder:
 
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the stored table, so that later steps do not compute it again."""
-        frame.write.parquet(self.path_of(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        writer = frame.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self.path_of(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.read_table(name, frame.schema)
 
+    def has_table(self, name: str) -> bool:
+        """Whether a ``write_table`` of this name has run to its end."""
+        return self.has(f"{name}/_SUCCESS")
+
     def read_table(self, name: str, schema: StructType | None = None) -> DataFrame:
         if schema is None:
             return self.spark.read.parquet(self.path_of(name))

@@ -16,17 +16,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from modelyard.plans.tasks import map_batches, ship_package
 from modelyard.plans.workspace import materialize
 
 # The most summaries that one task, or the application itself, has to merge.
 FAN_IN = 32
-
-
-def as_matrix(columns: Sequence[pa.Array]) -> np.ndarray:
-    """Numeric Arrow columns side by side, with NaN for null."""
-    return np.column_stack([column.to_numpy(zero_copy_only=False) for column in columns]).astype(np.float64, copy=False)
+PACKED = StructType([StructField("packed", BinaryType())])
 
 
 def list_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -65,11 +62,11 @@ def _fold(frame: DataFrame, summaries_of: Callable[[Iterator[pa.RecordBatch]], I
         return run
 
     ship_package(frame.sparkSession)
-    partial = frame.mapInArrow(merged(summaries_of), "packed binary")
+    partial = frame.mapInArrow(merged(summaries_of), PACKED)
     tasks = partial._jdf.queryExecution().toRdd().getNumPartitions()
     while tasks > FAN_IN:
         tasks = math.ceil(tasks / FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(merged(_unpacked), "packed binary")
+        partial = partial.repartition(tasks).mapInArrow(merged(_unpacked), PACKED)
     summaries = [pickle.loads(row.packed) for row in partial.collect()]
     return reduce(merge, summaries) if summaries else None
 
@@ -91,13 +88,13 @@ class Blocks:
 
     @classmethod
     def of(cls, frame: DataFrame, to_block: Callable[[pa.RecordBatch], Any]) -> Blocks:
-        return cls(materialize(map_batches(frame, lambda batch: [_packed(to_block(batch))], "packed binary")))
+        return cls(materialize(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED)))
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
         def repack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
             return (_packed(change(block)) for block in _unpacked([batch]))
 
-        return Blocks(map_batches(self._packed, repack, "packed binary"))
+        return Blocks(map_batches(self._packed, repack, PACKED))
 
     def fold(self, summarize: Callable[[Any], Any], merge: Callable = add_up) -> Any:
         """One pass: summarise every block and merge all summaries. None if there are no rows."""

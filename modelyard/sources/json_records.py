@@ -1,15 +1,17 @@
 """JSON and JSON Lines datasets, read with a fixed schema and without coercing one JSON type into another."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructType, VariantType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
-from modelyard.functions.json_values import is_json_string, json_as, parse_json, parse_object
+from modelyard.functions.json_values import json_as, json_items, parse_json, parse_object
 from modelyard.functions.text import is_blank
 from modelyard.plans.folders import Folder
 from modelyard.plans.sizing import spread
 from modelyard.sources.files import FileStore
 
+STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+
 
 def json_lines(store: FileStore, prefix: str) -> DataFrame:
     """``file_id, path, record_no, text`` for each non-blank line of the ``.jsonl`` files, numbered by line."""
@@ -23,20 +25,18 @@ def json_array_elements(store: FileStore, prefix: str) -> DataFrame:
     A file that is no valid array counts as one malformed record that holds its whole text.
     """
     content = F.col("content").cast("string")
+    # A string element comes back without its quotes and could pass for an object, but not once it is emptied.
+    outline = F.regexp_replace(content, STRING_LITERAL, '""')
     files = spread(store.files(prefix, [".json"]), "file_id").withColumns(
-        {
-            "texts": parse_json(content, ArrayType(StringType())),
-            "values": parse_json(content, ArrayType(VariantType())),
-        }
-    )
-    # A string element comes back without its quotes and could otherwise pass for an object.
-    elements = F.transform(
-        "texts",
-        lambda text, place: F.struct(
-            F.coalesce(text, F.lit("null")).alias("text"),
-            is_json_string(F.get("values", place)).eqNullSafe(True).alias("malformed"),
-        ),
+        {"texts": parse_json(content, ArrayType(StringType())), "outlines": parse_json(outline, ArrayType(StringType()))}
     )
+
+    def element(text: Column, place: Column) -> Column:
+        is_string = F.get("outlines", place).eqNullSafe("")
+        as_written = F.when(is_string | text.isNull(), json_items(text)).otherwise(text)
+        return F.struct(as_written.alias("text"), is_string.alias("malformed"))
+
+    elements = F.transform("texts", element)
     whole_file = F.array(F.struct(content.alias("text"), F.lit(True).alias("malformed")))
     numbered = files.select("file_id", "path", F.posexplode(F.coalesce(elements, whole_file)).alias("place", "element"))
     return numbered.select("file_id", "path", (F.col("place") + 1).alias("record_no"), "element.*")

@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Transformer
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col, constant, numeric_and_text
 from modelyard.functions.numbers import is_finite
-from modelyard.models.base import FittedModel
+from modelyard.models.chain import Chain
 from modelyard.models.features import FeatureSpace, Vectorizer, find_levels, fit_imputer, level_number
 from modelyard.models.linear import fit_linear
 from modelyard.models.logistic import fit_logistic
@@ -38,19 +37,16 @@ RANKING_SCHEMA = """
 
 
 @dataclass(eq=False)
-class AutoModel(FittedModel):
+class AutoModel(Chain):
     """Preprocessing and a learner as one unit that scores raw rows.
 
     Adds ``prediction``: a number, or else the likeliest of ``classes``, beside their ``probabilities``.
     """
 
-    stages: list[Transformer]
     classes: list[str]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        scored = frame
-        for stage in self.stages:
-            scored = stage.transform(scored)
+        scored = super()._transform(frame)
         if not self.classes:
             return scored.select(*map(col, frame.columns), "prediction")
         if "probabilities" not in scored.columns:
