@@ -1,18 +1,18 @@
 """Expressions over arrays of numbers."""
 
+import math
+
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from modelyard.functions.numbers import is_finite
-
 
 def is_complete(vector: Column, dimensions: int) -> Column:
     """Whether the vector holds exactly that many finite numbers; never null."""
     # Looking for a number that is absent gives null instead of false if the array holds a null.
-    no_gaps = ~F.array_contains(vector, F.lit(float("nan")).cast("float"))
-    finite = is_finite(F.array_min(vector)) & is_finite(F.array_max(vector))
+    no_gaps = ~F.array_contains(vector, F.lit(math.nan).cast("float"))
+    finite = (F.array_min(vector) > -math.inf) & (F.array_max(vector) < math.inf)
     return F.coalesce((F.size(vector) == dimensions) & no_gaps & finite, F.lit(False))
 
 

@@ -27,7 +27,9 @@ def attach_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return _judged(spark, data_dir).select("request_id", "score", "label")
 
 
-def attach_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_increments: int = 2) -> DataFrame:
+def attach_labels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_increments: int = 2
+) -> DataFrame:
     """Load requests and labels into a stored table, in increments by arrival time, and return its current state.
 
     Each increment is committed by itself, so readers see progress and a stop loses at most one of them.

@@ -6,14 +6,16 @@ from modelyard.jobs.inputs_sql import JUDGED, REQUESTS
 def area_under_curve(group: str, score: str) -> str:
     """``group, area`` over ``judged``, as the Mann-Whitney statistic from average ranks."""
     return f"""
-    SELECT {group}, (sum(place * label) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0) AS area
+    SELECT {group}, (sum(place * label) - sum(label) * (sum(label) + 1) / 2) / nullif(sum(label) * sum(1 - label), 0)
+           AS area
     FROM (SELECT *, (rank() OVER own + count(*) OVER own) / 2 AS place
           FROM judged WINDOW own AS (PARTITION BY {group} ORDER BY {score}))
     GROUP BY ALL"""
 
 
 THRESHOLD_SCORES = """
-SELECT DISTINCT request_id, score, (score >= 0.5)::INT AS predicted FROM captured_predictions WHERE score BETWEEN 0 AND 1
+SELECT DISTINCT request_id, score, (score >= 0.5)::INT AS predicted FROM captured_predictions
+WHERE score BETWEEN 0 AND 1
 """
 
 ATTACH_PREDICTIONS = f"WITH {JUDGED} SELECT request_id, score, label FROM judged"
@@ -38,7 +40,8 @@ FROM judged WINDOW falling AS (ORDER BY score DESC)
 AUC = f"""
 WITH {JUDGED}
 SELECT variant, n_positive, n_negative, on_scores.area AS auc_score, on_predictions.area AS auc_predicted
-FROM (SELECT variant, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative FROM judged GROUP BY ALL)
+FROM (SELECT variant, count(*) FILTER (label = 1) AS n_positive, count(*) FILTER (label = 0) AS n_negative FROM judged
+      GROUP BY ALL)
 JOIN ({area_under_curve("variant", "score")}) AS on_scores USING (variant)
 JOIN ({area_under_curve("variant", "predicted")}) AS on_predictions USING (variant)
 """

@@ -40,13 +40,15 @@ def typed_hyperparameters(spark: SparkSession, data_dir: str) -> DataFrame:
     schema = StructType.fromDDL(TRAINING_SETTINGS)
     lacks_target = (F.col("algorithm") == "spline") & F.col("target").isNull()
     problem = F.when(~F.col("readable"), "bad_json").when(lacks_target, "missing_target")
-    return experiments.typed_settings(_jobs(spark, data_dir), schema).select("job_id", *schema.names, problem.alias("problem"))
+    typed = experiments.typed_settings(_jobs(spark, data_dir), schema)
+    return typed.select("job_id", *schema.names, problem.alias("problem"))
 
 
 def tuning_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tabulate every trial with its settings, its objective and the best result of its run so far."""
     schema = StructType.fromDDL(TUNED_SETTINGS)
-    trials = experiments.typed_settings(experiments.tuning_progress(_jobs(spark, data_dir), _logs(spark, data_dir)), schema)
+    progress = experiments.tuning_progress(_jobs(spark, data_dir), _logs(spark, data_dir))
+    trials = experiments.typed_settings(progress, schema)
     return trials.select("job_id", "tuning_id", "status", *schema.names, "objective", "elapsed_seconds", "best_so_far")
 
 
@@ -69,4 +71,5 @@ def experiment_analytics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warm_start_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Combine each warm-started run with its parents' trials and mark the settings that it tried again."""
-    return experiments.warm_start_history(_jobs(spark, data_dir), StructType.fromDDL(f"degree double, {TUNED_SETTINGS}"))
+    compared = StructType.fromDDL(f"degree double, {TUNED_SETTINGS}")
+    return experiments.warm_start_history(_jobs(spark, data_dir), compared)

@@ -28,7 +28,8 @@ trials AS (
     WHERE tuning_id IS NOT NULL)"""
 
 EXTRACT_LOG_METRICS = r"""
-SELECT job_id, line_no, metric, generate_subscripts(found, 1)::INT AS match_no, ts, try_cast(unnest(found) AS DOUBLE) AS metric_value
+SELECT job_id, line_no, metric, generate_subscripts(found, 1)::INT AS match_no, ts,
+       try_cast(unnest(found) AS DOUBLE) AS metric_value
 FROM (SELECT DISTINCT job_id, line_no, metric, ts, regexp_extract_all(message, pattern, 1) AS found
       FROM training_logs, (VALUES ('mse', 'mse: ([0-9\.]+)'), ('gcv', 'gcv: ([0-9\.]+)'),
                                   ('validation-auc', 'validation-auc:([0-9\.]+)')) AS patterns(metric, pattern))
@@ -46,7 +47,8 @@ FROM jobs
 
 TUNING_ANALYTICS = f"""
 WITH {_TRIALS}
-SELECT job_id, tuning_id, status, {_TUNED}, objective, (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS elapsed_seconds,
+SELECT job_id, tuning_id, status, {_TUNED}, objective,
+       (epoch_us(ended_at) - epoch_us(started_at)) / 1e6 AS elapsed_seconds,
        (SELECT earlier.objective FROM trials AS earlier
         WHERE earlier.tuning_id = trials.tuning_id AND earlier.status = 'Completed' AND earlier.objective IS NOT NULL
           AND (earlier.started_at, earlier.job_id) <= (trials.started_at, trials.job_id)
@@ -56,7 +58,8 @@ FROM trials
 
 BEST_TRIALS = f"""
 WITH {_TRIALS}
-SELECT tuning_id, row_number() OVER (PARTITION BY tuning_id ORDER BY merit DESC, job_id)::INT AS trial_rank, job_id, objective
+SELECT tuning_id, row_number() OVER (PARTITION BY tuning_id ORDER BY merit DESC, job_id)::INT AS trial_rank, job_id,
+       objective
 FROM trials WHERE status = 'Completed' AND objective IS NOT NULL QUALIFY trial_rank <= 3
 """
 
@@ -83,9 +86,11 @@ links AS (SELECT DISTINCT tuning_id, parent_tuning_id FROM trials WHERE tuning_i
 inherited AS (
     SELECT links.tuning_id, job_id, settings
     FROM links JOIN trials ON links.parent_tuning_id = trials.tuning_id WHERE status = 'Completed')
-SELECT own.tuning_id, own.job_id, if(count(inherited.job_id) > 0, 'repeat', 'new') AS origin, min(inherited.job_id) AS repeats_job_id
+SELECT own.tuning_id, own.job_id, if(count(inherited.job_id) > 0, 'repeat', 'new') AS origin,
+       min(inherited.job_id) AS repeats_job_id
 FROM trials AS own LEFT JOIN inherited
-  ON own.tuning_id = inherited.tuning_id AND own.settings IS NOT DISTINCT FROM inherited.settings AND list_count(own.settings) > 0
+  ON own.tuning_id = inherited.tuning_id AND own.settings IS NOT DISTINCT FROM inherited.settings
+      AND list_count(own.settings) > 0
 WHERE own.tuning_id IN (SELECT tuning_id FROM links) GROUP BY own.tuning_id, own.job_id
 UNION ALL SELECT tuning_id, job_id, 'parent', NULL FROM inherited
 """

@@ -1,5 +1,7 @@
 """Explaining predictions by Shapley values."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,12 +22,13 @@ BOOSTING = BoostingSettings("squared", num_round=100, max_depth=5, eta=0.2)
 
 
 def _explain_contacts(
-    spark: SparkSession, data_dir: str, output_dir: str | None, features: tuple[str, ...], coalitions: shapley.Coalitions
+    spark: SparkSession, data_dir: str, output_dir: str | None, features: Sequence[str], coalitions: shapley.Coalitions
 ) -> DataFrame:
     model, contacts = inputs.live_model(spark, data_dir, spread(inputs.contacts(spark, data_dir), "contact_id"))
-    values = model.explain(contacts, "contact_id", {name: TYPICAL_CONTACT[name] for name in features}, coalitions)
-    attributions = shapley.attribution_rows(values, "contact_id", features)
-    return output_folder(spark, output_dir, "attributions").write_table("attributions", attributions)
+    baseline = {name: TYPICAL_CONTACT[name] for name in features}
+    values = shapley.explain(contacts, "contact_id", baseline, model, "probability", coalitions)
+    stored = output_folder(spark, output_dir, "attributions").write_table("attributions", values)
+    return shapley.attribution_rows(stored, "contact_id", features)
 
 
 def exact_attributions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -43,7 +46,8 @@ def global_importance(spark: SparkSession, data_dir: str, output_dir: str | None
     """Rank each variant's features by their mean absolute attribution over the contacts."""
     counts = value_counts(inputs.contacts(spark, data_dir), CONTACT_FEATURES)
     importances = inputs.variant_models(spark, data_dir).importances(counts, TYPICAL_CONTACT)
-    return output_folder(spark, output_dir, "importances").write_table("importances", rank_features(importances, ["variant"]))
+    output = output_folder(spark, output_dir, "importances")
+    return output.write_table("importances", rank_features(importances, ["variant"]))
 
 
 @inputs.empty_without_rows(
@@ -58,6 +62,6 @@ def explain_boosted_model(spark: SparkSession, data_dir: str, output_dir: str |
     output.write_json("baseline.json", baseline)
 
     rows = spread(plants.select("specimen_id", *PLANT_FEATURES), "specimen_id")
-    values = output.write_table("attributions", shapley.shapley_values(rows, "specimen_id", baseline, model.transform, "prediction"))
+    values = output.write_table("attributions", shapley.explain(rows, "specimen_id", baseline, model, "prediction"))
     output.write_table("importances", shapley.global_importance(values, PLANT_FEATURES))
     return values.withColumnsRenamed({name: f"shap_{name}" for name in PLANT_FEATURES})

@@ -12,7 +12,8 @@ added AS (
     FROM ({cells("campaign_contacts", "contact_id, 'deposit-web-a' AS variant")})
     JOIN model_variants USING (variant) LEFT JOIN terms USING (variant, feature) GROUP BY contact_id, feature),
 worths AS (
-    SELECT contact_id, coalition, 1 / (1 + exp(-any_value(intercept) - sum(if(coalition & flag = 0, at_baseline, own)))) AS worth
+    SELECT contact_id, coalition,
+           1 / (1 + exp(-any_value(intercept) - sum(if(coalition & flag = 0, at_baseline, own)))) AS worth
     FROM added, range(32) AS coalitions(coalition) GROUP BY ALL)
 SELECT added.contact_id, feature,
        sum((joined.worth - alone.worth) * factorial(bit_count(alone.coalition)) * factorial(4 - bit_count(alone.coalition)) / 120)

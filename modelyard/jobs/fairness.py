@@ -20,11 +20,13 @@ def pretraining_bias(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def posttraining_bias(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Measure how differently each endpoint's predictions treat each marital status."""
-    judged = judged_predictions(inputs.captured(spark, data_dir), inputs.truth(spark, data_dir), "endpoint", "features.marital")
+    captured, truth = inputs.captured(spark, data_dir), inputs.truth(spark, data_dir)
+    judged = judged_predictions(captured, truth, "endpoint", "features.marital")
     report = bias.prediction_bias(judged, F.col("label"), threshold_label(F.col("score")), "marital", by=["endpoint"])
     return output_folder(spark, output_dir, "prediction-bias").write_table("report", report)
 
 
 def conditional_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether a marital status is still at a disadvantage among people of equal education."""
-    return bias.conditional_disparity(inputs.labelled_contacts(spark, data_dir), "label", "marital", stratum="education")
+    contacts = inputs.labelled_contacts(spark, data_dir)
+    return bias.conditional_disparity(contacts, "label", "marital", stratum="education")

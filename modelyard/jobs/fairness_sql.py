@@ -6,16 +6,19 @@ from modelyard.jobs.inputs_sql import JUDGED, LABELLED, cells
 
 def _divergence(p: str, q: str) -> str:
     """Between two 0/1 distributions that are given by their shares of ones."""
-    return " + ".join(f"if({a} = 0, 0, ({a}) * ln(nullif({a}, 0) / nullif({b}, 0)))" for a, b in ((p, q), (f"1 - {p}", f"1 - {q}")))
+    outcomes = (p, q), (f"1 - {p}", f"1 - {q}")
+    return " + ".join(f"if({a} = 0, 0, ({a}) * ln(nullif({a}, 0) / nullif({b}, 0)))" for a, b in outcomes)
 
 
 PRETRAINING_BIAS = f"""
 WITH {LABELLED}, cells AS ({cells("labelled", "label", (), SENSITIVE_COLUMNS)}),
 sides AS (
     SELECT feature AS facet, facet_value, count(*) FILTER (category IS DISTINCT FROM facet_value) AS n_a,
-           count(*) FILTER (category = facet_value) AS n_d, avg(label) FILTER (category IS DISTINCT FROM facet_value) AS qa,
+           count(*) FILTER (category = facet_value) AS n_d,
+           avg(label) FILTER (category IS DISTINCT FROM facet_value) AS qa,
            avg(label) FILTER (category = facet_value) AS qd, (qa + qd) / 2 AS middle
-    FROM cells JOIN (SELECT DISTINCT feature, category AS facet_value FROM cells WHERE category IS NOT NULL) USING (feature)
+    FROM cells JOIN (SELECT DISTINCT feature, category AS facet_value FROM cells WHERE category IS NOT NULL)
+        USING (feature)
     GROUP BY feature, facet_value)
 SELECT facet, facet_value, n_a, n_d, (n_a - n_d) / (n_a + n_d) AS class_imbalance, qa - qd AS label_gap,
        {_divergence("qa", "qd")} AS kl, ({_divergence("qa", "middle")} + {_divergence("qd", "middle")}) / 2 AS js,
@@ -26,11 +29,13 @@ FROM sides
 POSTTRAINING_BIAS = f"""
 WITH {JUDGED},
 sides AS (
-    SELECT endpoint, facet_value, marital IS NOT DISTINCT FROM facet_value AS chosen, count(*) AS n, avg(predicted) AS accepted,
+    SELECT endpoint, facet_value, marital IS NOT DISTINCT FROM facet_value AS chosen, count(*) AS n,
+           avg(predicted) AS accepted,
            avg((label = predicted)::INT) AS accuracy, avg(predicted) FILTER (label = 1) AS recall,
            avg(1 - predicted) FILTER (label = 0) AS specificity, avg(label) FILTER (predicted = 1) AS exactness,
            count(*) FILTER (label > predicted) / nullif(count(*) FILTER (label < predicted), 0) AS error_ratio
-    FROM judged JOIN (SELECT DISTINCT endpoint, marital AS facet_value FROM judged WHERE marital IS NOT NULL) USING (endpoint)
+    FROM judged JOIN (SELECT DISTINCT endpoint, marital AS facet_value FROM judged WHERE marital IS NOT NULL)
+        USING (endpoint)
     GROUP BY ALL)
 SELECT endpoint, facet_value, coalesce(a.n, 0) AS n_a, d.n AS n_d, a.accepted - d.accepted AS prediction_gap,
        d.accepted / nullif(a.accepted, 0) AS disparate_impact, a.accuracy - d.accuracy AS accuracy_gap,

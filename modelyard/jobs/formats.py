@@ -43,7 +43,8 @@ def _uploaded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read uploaded call files of any dialect into one typed table, stored with the raw text of malformed lines."""
-    return output_folder(spark, output_dir, "calls").write_table("calls", _uploaded_calls(spark, data_dir)).drop("raw_line")
+    output = output_folder(spark, output_dir, "calls")
+    return output.write_table("calls", _uploaded_calls(spark, data_dir)).drop("raw_line")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,7 +72,8 @@ def label_first_round_trip(spark: SparkSession, data_dir: str, output_dir: str |
     output = output_folder(spark, output_dir, "label-first")
     line = F.concat_ws(",", *[csv_number(finite_or_null(F.col(name))) for name in inputs.MEASUREMENTS])
     plants = inputs.plants(spark, data_dir).where(is_finite(F.col(inputs.PLANT_TARGET)))
-    write_label_first(plants.select(F.lit("train").alias("split"), line.alias("line")), output, ["train"], inputs.PLANT_NUMBERS)
+    lines = plants.select(F.lit("train").alias("split"), line.alias("line"))
+    write_label_first(lines, output, ["train"], inputs.PLANT_NUMBERS)
     features = [F.col("features")[place].alias(name) for place, name in enumerate(output.read_json("features.json"))]
     return read_label_first(output, "train").select("label", *features)
 
@@ -105,10 +107,11 @@ def word_vectors_scan(spark: SparkSession, data_dir: str, output_dir: str | None
 def json_dataset_io(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge JSON and JSON Lines contact records into one JSON Lines dataset, and return it with the malformed ones."""
     output = output_folder(spark, output_dir, "json-records")
-    parsed = read_json_dataset(inputs.stored_files(spark, data_dir), "records/", StructType.fromDDL(CONTACT_FEATURE_SCHEMA))
+    schema = StructType.fromDDL(CONTACT_FEATURE_SCHEMA)
+    parsed = read_json_dataset(inputs.stored_files(spark, data_dir), "records/", schema)
     records = as_table(parsed.withColumn("text", F.when(F.col("malformed"), F.col("text"))))
     place = ["file_id", "record_no", "malformed"]
-    dataset = write_json_lines(records.where(~F.col("malformed")).select(*place, *inputs.CONTACT_FEATURES), output, "dataset")
+    dataset = write_json_lines(records.where(~F.col("malformed")).select(*place, *schema.names), output, "dataset")
     rejected = output.write_table("rejected", records.where("malformed").select(*place, "path", "text"))
     return dataset.unionByName(rejected.select(*place), allowMissingColumns=True)
 
@@ -126,7 +129,8 @@ def libsvm_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
     entries = libsvm_entries((index + 1, value) for index, value in space.sparse_pairs())
     rows = spread(inputs.labelled_contacts(spark, data_dir), "contact_id").withColumn("entries", entries)
     line = libsvm_line(F.col("label"), F.col("entries"))
-    exported = output.write_table("contacts", rows.select("contact_id", F.size("entries").alias("n_entries"), line.alias("line")))
+    lines = rows.select("contact_id", F.size("entries").alias("n_entries"), line.alias("line"))
+    exported = output.write_table("contacts", lines)
     output.write_lines("lines", exported.select("line"))
     output.write_json("features.json", dict(enumerate(space.names, start=1)))
     return exported
@@ -147,7 +151,8 @@ def tensor_shard_io(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Export the word vectors as ``.npy`` shards and import them again."""
     output = output_folder(spark, output_dir, "tensor-shards")
     vectors = read_table(spark, data_dir, "word_vectors")
-    output.write_table("rejected", write_tensor_shards(vectors, "word_id", "vector", inputs.DIMENSIONS, output / "shards"))
+    left_out = write_tensor_shards(vectors, "word_id", "vector", inputs.DIMENSIONS, output / "shards")
+    output.write_table("rejected", left_out)
     return read_tensor_shards(output / "shards", "word_id")
 
 
@@ -156,7 +161,8 @@ def record_dataset_io(spark: SparkSession, data_dir: str, output_dir: str | None
     output = output_folder(spark, output_dir, "record-files")
     space = FeatureSpace.of(inputs.contacts(spark, data_dir), inputs.CONTACT_FEATURES)
     rows = spread(inputs.labelled_contacts(spark, data_dir), "contact_id")
-    write_records(rows.select(F.col("contact_id").alias("uid"), "label", space.dense().alias("features")), output / "records")
+    records = rows.select(F.col("contact_id").alias("uid"), "label", space.dense().alias("features"))
+    write_records(records, output / "records")
     output.write_json("features.json", space.names)
     return read_records(output / "records").select(
         F.col("uid").cast("bigint").alias("contact_id"), F.col("label").cast("int"), "features"

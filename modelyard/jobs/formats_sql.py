@@ -33,7 +33,8 @@ fielded AS (
     SELECT file_id, line_no, separator, CASE WHEN list_reduce(raw, lambda a, b: a || separator || b) = line THEN
         [if(x[1] = '"', replace(regexp_replace(x, '^"((?:[^"]|"")*)"', '\1'), '""', '"'), x) FOR x IN raw] END AS fields
     FROM pieces),
-firsts AS (SELECT file_id, fields AS first_fields, list_contains(fields, 'age') AS has_header FROM fielded WHERE line_no = 1),
+firsts AS (SELECT file_id, fields AS first_fields, list_contains(fields, 'age') AS has_header FROM fielded
+    WHERE line_no = 1),
 data_lines AS (FROM fielded LEFT JOIN firsts USING (file_id) WHERE line_no > 1 OR has_header IS NOT TRUE)"""
 
 
@@ -46,11 +47,13 @@ CSV_SCAN = f"""
 WITH {_CALL_FIELDS},
 named AS (
     SELECT *, if(has_header,
-                 [CASE x WHEN 'default' THEN 'credit_default' WHEN 'month' THEN 'contact_month' ELSE replace(x, '.', '_') END
+                 [CASE x WHEN 'default' THEN 'credit_default' WHEN 'month' THEN 'contact_month' ELSE replace(x, '.',
+                     '_') END
                   FOR x IN first_fields], {list(_CALL_TYPES)}) AS names,
            len(fields) IS DISTINCT FROM len(names) AS malformed
     FROM data_lines)
-SELECT file_id, line_no, malformed, {", ".join(f"{_call_value(name, kind)} AS {name}" for name, kind in _CALL_TYPES.items())}
+SELECT file_id, line_no, malformed,
+       {", ".join(f"{_call_value(name, kind)} AS {name}" for name, kind in _CALL_TYPES.items())}
 FROM named
 """
 
@@ -115,7 +118,8 @@ JSON_DATASET_IO = rf"""
 WITH {file_lines("records/", ".jsonl")},
 arrays AS (
     SELECT file_id, if(json_type(document) = 'ARRAY', json_extract(document, '$[*]'), [NULL]) AS items
-    FROM (SELECT file_id, try_cast(decode(content) AS JSON) AS document FROM stored_files WHERE path LIKE 'records/%.json')),
+    FROM (SELECT file_id, try_cast(decode(content) AS JSON) AS document FROM stored_files
+          WHERE path LIKE 'records/%.json')),
 records AS (
     SELECT file_id, line_no AS record_no, try_cast(line AS JSON) AS record FROM lines WHERE regexp_matches(line, '\S')
     UNION ALL SELECT file_id, generate_subscripts(items, 1)::INT, unnest(items) FROM arrays)
@@ -131,7 +135,8 @@ parsed AS (
            [{integer("split_part(x, ':', 1)")} FOR x IN fields[2:]] AS places,
            [{decimal("regexp_extract(x, ':(.*)', 1)")} FOR x IN fields[2:]] AS numbers
     FROM (SELECT *, regexp_extract_all(line, '[^ ]+') AS fields FROM lines))
-SELECT file_id, line_no, label, list_where(places, [x <> 0 FOR x IN numbers]) AS indices, [x FOR x IN numbers IF x <> 0] AS entries
+SELECT file_id, line_no, label, list_where(places, [x <> 0 FOR x IN numbers]) AS indices,
+       [x FOR x IN numbers IF x <> 0] AS entries
 FROM parsed
 WHERE label IS NOT NULL AND list_count(numbers) = n AND len([x FOR x IN places IF x BETWEEN 1 AND 1000]) = n
   AND places = list_sort(list_distinct(places))
@@ -145,7 +150,8 @@ coded AS (SELECT contact_id, label, [{", ".join(CONTACT_NUMBERS)}] || {FLAGS} AS
 LIBSVM_EXPORT = f"""
 WITH {_CODED}
 SELECT contact_id, len(entries)::INT AS n_entries, array_to_string([label::VARCHAR] || entries, ' ') AS line
-FROM (SELECT *, [i || ':' || features[i] FOR i IN range(1, len(features) + 1) IF features[i] <> 0] AS entries FROM coded)
+FROM (SELECT *, [i || ':' || features[i] FOR i IN range(1, len(features) + 1) IF features[i] <> 0] AS entries
+      FROM coded)
 """
 
 RECORD_DATASET_IO = f"WITH {_CODED} SELECT contact_id, label, features::FLOAT[] AS features FROM coded"
@@ -154,7 +160,8 @@ DECODE_PAYLOADS = rf"""
 WITH {JSON_TABLES},
 csv_tables AS (
     SELECT invocation_id,
-           [string_split(x, ',') FOR x IN regexp_split_to_array(body, '\r?\n')[1 + starts_with(body, 'sepal_width')::INT:]
+           [string_split(x, ',') FOR x
+               IN regexp_split_to_array(body, '\r?\n')[1 + starts_with(body, 'sepal_width')::INT:]
             IF x <> ''] AS records
     FROM spline_calls WHERE content_type IS DISTINCT FROM 'application/json')
 SELECT invocation_id, row_no,
@@ -176,7 +183,8 @@ def _csv_field(name: str) -> str:
 ENCODE_PAYLOADS = f"""
 WITH batches AS (
     SELECT batch_no, count(*)::INT AS n_rows, min(contact_id) AS first_id, max(contact_id) AS last_id,
-           string_agg(concat_ws(',', {", ".join(map(_csv_field, CONTACT_FEATURES))}), chr(10) ORDER BY contact_id) AS as_csv,
+           string_agg(concat_ws(',', {", ".join(map(_csv_field, CONTACT_FEATURES))}), chr(10) ORDER BY contact_id)
+               AS as_csv,
            '{{"instances":[' || string_agg(json_array({FEATURES}), ',' ORDER BY contact_id) || ']}}' AS as_json
     FROM (SELECT *, (row_number() OVER (ORDER BY contact_id) - 1) // 100 + 1 AS batch_no FROM campaign_contacts)
     GROUP BY batch_no)

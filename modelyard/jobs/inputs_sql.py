@@ -8,7 +8,8 @@ def draw(seed: str, key: str) -> str:
 
 
 def three_way_split(key: str) -> str:
-    return f"CASE WHEN {draw('42', key)} < 0.7 THEN 'train' WHEN {draw('42', key)} < 0.9 THEN 'validation' ELSE 'test' END"
+    u = draw("42", key)
+    return f"CASE WHEN {u} < 0.7 THEN 'train' WHEN {u} < 0.9 THEN 'validation' ELSE 'test' END"
 
 
 def decimal(text: str) -> str:
@@ -31,7 +32,10 @@ def json_number(value: str) -> str:
 
 def cells(source: str, keys: str, numbers: tuple = CONTACT_NUMBERS, texts: tuple = CONTACT_TEXTS) -> str:
     """One row ``keys, feature, number, category`` per row and column of the source."""
-    numeric = [f"SELECT {keys}, '{name}' AS feature, {name}::DOUBLE AS number, NULL AS category FROM {source}" for name in numbers]
+    numeric = [
+        f"SELECT {keys}, '{name}' AS feature, {name}::DOUBLE AS number, NULL AS category FROM {source}"
+        for name in numbers
+    ]
     text = [f"SELECT {keys}, '{name}' AS feature, NULL AS number, {name} AS category FROM {source}" for name in texts]
     return "\n    UNION ALL ".join(numeric + text)
 
@@ -63,7 +67,8 @@ FLAGS = " || ".join(f"[(level IS NOT DISTINCT FROM {name})::INT FOR level IN {na
 MEASURED = """measured AS (
     FROM flower_measurements
     WHERE isfinite(sepal_length) AND isfinite(sepal_width) AND isfinite(petal_length) AND isfinite(petal_width))"""
-COMPLETE_VECTORS = "complete AS (FROM word_vectors WHERE len([x FOR x IN vector IF isfinite(x)]) = 100 AND len(vector) = 100)"
+COMPLETE_VECTORS = """complete AS (
+    FROM word_vectors WHERE len([x FOR x IN vector IF isfinite(x)]) = 100 AND len(vector) = 100)"""
 TOKENS = r"""tokens AS (
     SELECT line_id, generate_subscripts(words, 1) AS place, unnest(words) AS word
     FROM (SELECT line_id, regexp_extract_all(text, '[^ \t\r\n]+') AS words FROM corpus_lines))"""
@@ -76,7 +81,8 @@ REQUESTS = """requests AS (
                QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY label_ts DESC, label DESC) = 1)
     USING (request_id))"""
 JUDGED = f"""{REQUESTS},
-judged AS (SELECT *, (score >= 0.5)::INT AS predicted FROM requests WHERE label IS NOT NULL AND score BETWEEN 0 AND 1)"""
+judged AS (SELECT *, (score >= 0.5)::INT AS predicted FROM requests
+    WHERE label IS NOT NULL AND score BETWEEN 0 AND 1)"""
 
 TERMS = """terms AS (
     SELECT variant, term.feature, term.category AS term_category, term.weight
@@ -103,7 +109,8 @@ json_tables AS (
     SELECT invocation_id, ts, CASE
         WHEN kind = 'ARRAY' AND len([x FOR x IN items IF json_type(x) <> 'OBJECT']) = 0 THEN items
         WHEN kind = 'OBJECT' AND len([x FOR x IN members
-                                      IF json_type(x) <> 'ARRAY' OR json_array_length(x) <> json_array_length(members[1])]) = 0
+                                      IF json_type(x) <> 'ARRAY'
+                                          OR json_array_length(x) <> json_array_length(members[1])]) = 0
         THEN [to_json(map(names, [json_extract(x, i) FOR x IN members]))
               FOR i IN range(coalesce(json_array_length(members[1]), 0)::INT)]
         END AS records

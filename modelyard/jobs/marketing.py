@@ -33,6 +33,7 @@ SEARCH_SPACE = {
     "alpha": Continuous(0, 2),
     "max_depth": Integer(1, 10),
 }
+TUNED_SETTINGS = "eta double, min_child_weight double, alpha double, max_depth int"
 N_TRIALS = 20
 LOGISTIC_PENALTY = 0.0005
 
@@ -68,6 +69,7 @@ def _boosting_data(channels: Folder) -> BoostingData:
     return BoostingData(train, validation, F.col("label"), key=F.col("line"))
 
 
+@inputs.empty_without_rows("contact_id bigint, split string, label int, score double, predicted int")
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the contacts, fit boosted trees from the channels, score everyone and report on the test split."""
     output = output_folder(spark, output_dir, "marketing-model")
@@ -82,7 +84,10 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
         columns = "contact_id", "split", "label", score.alias("score"), threshold_label(score).alias("predicted")
         return output.write_table("scores", scored.withColumn("label", F.col("label").cast("int")).select(*columns))
 
-    scores, _ = side_by_side(spark, fit_and_score, lambda: output.write_table("profile", profile_table(spark, data_dir)))
+    def write_profile() -> None:
+        output.write_table("profile", profile_table(spark, data_dir))
+
+    scores, _ = side_by_side(spark, fit_and_score, write_profile)
     test, label, score = scores.where(in_split("test")), F.col("label"), F.col("score")
     side_by_side(
         spark,
@@ -93,7 +98,12 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
     return scores
 
 
-def tune_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS) -> DataFrame:
+@inputs.empty_without_rows(
+    f"trial int, {TUNED_SETTINGS}, n_train bigint, n_validation bigint, validation_auc double, is_best boolean"
+)
+def tune_boosting(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
+) -> DataFrame:
     """Search boosted-tree settings for the best validation AUC, three trials at a time on one cached input."""
     output = output_folder(spark, output_dir, "marketing-tuning")
     contacts = _split_contacts(spark, data_dir).where(~in_split("test"))
@@ -108,7 +118,7 @@ def tune_boosting(spark: SparkSession, data_dir: str, output_dir: str | None = N
             return model, area_under_roc(model.transform(validation), F.col("label"), F.col("prediction"))
 
         tuner.run(random_search(SEARCH_SPACE, n_trials), fit)
-    return tuner.write_table("eta double, min_child_weight double, alpha double, max_depth int").select(
+    return tuner.write_table(TUNED_SETTINGS).select(
         "trial",
         *SEARCH_SPACE,
         F.lit(data.n_train).cast("bigint").alias("n_train"),
@@ -138,6 +148,7 @@ def custom_estimator(spark: SparkSession, data_dir: str, output_dir: str | None
     contacts = _split_contacts(spark, data_dir)
     groups = [*inputs.CONTACT_FLAGS, "poutcome"]
     estimator = CustomEstimator(train_group_rates, predict_group_rates, key="contact_id", label="label", groups=groups)
-    model = saved_and_reloaded(estimator.fit(contacts.where(in_split("train"))), output_folder(spark, output_dir, "group-rates"))
+    fitted = estimator.fit(contacts.where(in_split("train")))
+    model = saved_and_reloaded(fitted, output_folder(spark, output_dir, "group-rates"))
     predicted = threshold_label(F.col("score")).alias("predicted")
     return model.transform(contacts).select("contact_id", "split", "label", "score", predicted)

@@ -45,12 +45,14 @@ def _traffic(spark: SparkSession, data_dir: str, since: date | None) -> DataFram
 def baseline_statistics(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the counts, moments and bins of every training feature for later comparison."""
     statistics = monitoring.baseline_statistics(inputs.contacts(spark, data_dir), CONTACT_FEATURES)
-    return output_folder(spark, output_dir, "baseline").write_table("statistics", statistics).drop("lower_edge", "upper_edge")
+    stored = output_folder(spark, output_dir, "baseline").write_table("statistics", statistics)
+    return stored.drop("lower_edge", "upper_edge")
 
 
 def suggest_constraints(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Derive type, completeness, sign and allowed-value rules from the contacts and store them for editing."""
-    output, columns = output_folder(spark, output_dir, "constraints"), inputs.contacts(spark, data_dir).drop("contact_id", "y")
+    output = output_folder(spark, output_dir, "constraints")
+    columns = inputs.contacts(spark, data_dir).drop("contact_id", "y")
     monitoring.save_constraints(monitoring.suggest_constraints(columns, columns.columns), output)
     return monitoring.load_constraints(output)
 
@@ -98,7 +100,8 @@ def model_quality(
 ) -> DataFrame:
     """Judge each endpoint's predictions of each day by the labels known so far, and flag a low AUC."""
     day, score = utc_date(F.col("ts")).alias("report_date"), F.when(has_valid_score(), F.col("score")).alias("score")
-    requests = attach_labels(distinct_requests(_traffic(spark, data_dir, since), "endpoint", day, score), inputs.truth(spark, data_dir))
+    predictions = distinct_requests(_traffic(spark, data_dir, since), "endpoint", day, score)
+    requests = attach_labels(predictions, inputs.truth(spark, data_dir))
     report = binary_quality(requests, F.col("label"), F.col("score"), by=["endpoint", "report_date"]).select(
         "endpoint",
         "report_date",
@@ -121,10 +124,11 @@ def bias_drift(
     output = output_folder(spark, output_dir, "bias-drift")
     week = utc_week(F.col("ts")).alias("week_start")
     watched = (F.col("features.marital") == WATCHED_MARITAL_STATUS).alias("watched")
-    requests = distinct_requests(_traffic(spark, data_dir, since).where(has_valid_score()), "endpoint", week, watched, "score")
+    scored = _traffic(spark, data_dir, since).where(has_valid_score())
+    requests = distinct_requests(scored, "endpoint", week, watched, threshold_label(F.col("score")).alias("predicted"))
     labelled = attach_labels(requests, inputs.truth(spark, data_dir))
     weekly = materialize(
-        group_gaps(labelled, F.col("watched"), F.col("label"), threshold_label(F.col("score")), by=["endpoint", "week_start"])
+        group_gaps(labelled, F.col("watched"), F.col("label"), F.col("predicted"), by=["endpoint", "week_start"])
     )
 
     known = weekly

@@ -22,11 +22,13 @@ checked AS (
 BASELINE_STATISTICS = f"""
 WITH {TRAINING_CELLS},
 figures AS (
-    SELECT feature, count(number) + count(category) AS n_present, count(*) - n_present AS n_missing, avg(number) AS mean,
+    SELECT feature, count(number) + count(category) AS n_present, count(*) - n_present AS n_missing,
+           avg(number) AS mean,
            stddev_samp(number) AS sd, min(number) AS min_value, max(number) AS max_value
     FROM training GROUP BY feature)
 SELECT feature,
-       coalesce(category, least(9, 10 * (number - min_value)::BIGINT // greatest(1, max_value - min_value)::BIGINT)::VARCHAR) AS bucket,
+       coalesce(category, least(9,
+           10 * (number - min_value)::BIGINT // greatest(1, max_value - min_value)::BIGINT)::VARCHAR) AS bucket,
        count(*) AS bucket_count, n_present, n_missing, mean, sd, min_value, max_value
 FROM training JOIN figures USING (feature) WHERE number IS NOT NULL OR category IS NOT NULL GROUP BY ALL
 """
@@ -49,7 +51,8 @@ counts AS (
            [if(avg(incomplete::INT) > any_value(null_share), count(*) FILTER (incomplete), 0),
             count(*) FILTER (negative), count(*) FILTER (unseen)] AS broken
     FROM checked GROUP BY endpoint, report_date, feature)
-FROM (SELECT endpoint, report_date, feature, unnest(['completeness', 'non_negative', 'allowed']) AS rule_name, n_requests,
+FROM (SELECT endpoint, report_date, feature, unnest(['completeness', 'non_negative', 'allowed']) AS rule_name,
+      n_requests,
              unnest(broken) AS n_broken
       FROM counts)
 WHERE n_broken > 0
@@ -64,7 +67,8 @@ breaches AS (
     SELECT invocation_id, ts, column_name, CASE
         WHEN column_name NOT IN {PLANT_FEATURES} THEN 'extra_column'
         WHEN NOT list_contains(json_keys(record), column_name) THEN 'missing_column'
-        WHEN NOT list_contains(if(column_name = 'species', ['NULL', 'VARCHAR'], ['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE']),
+        WHEN NOT list_contains(if(column_name = 'species', ['NULL', 'VARCHAR'],
+            ['NULL', 'BIGINT', 'UBIGINT', 'DOUBLE']),
                                json_type(record, '$.' || column_name)) THEN 'wrong_type' END AS rule_name
     FROM fields
     UNION ALL SELECT invocation_id, ts, '', 'unreadable' FROM json_tables WHERE records IS NULL)
@@ -81,12 +85,14 @@ ranges AS (SELECT feature, min(number) AS low, max(number) AS high FROM training
 tallies AS (
     SELECT endpoint, week_start, feature, low, count(bucket) AS n, histogram(bucket) AS tally
     FROM (SELECT *, if(number IS NULL, category, {_BIN}) AS bucket
-          FROM (({cells("requests", "endpoint, week_start")}) UNION ALL BY NAME FROM training) LEFT JOIN ranges USING (feature))
+          FROM (({cells("requests", "endpoint, week_start")}) UNION ALL BY NAME FROM training)
+          LEFT JOIN ranges USING (feature))
     GROUP BY ALL),
 gaps AS (
     SELECT live.*, [coalesce(live.tally[bucket], 0) / live.n - coalesce(base.tally[bucket], 0) / base.n
                     FOR bucket IN list_sort(list_distinct(map_keys(live.tally) || map_keys(base.tally)))] AS gap
-    FROM (FROM tallies WHERE endpoint IS NOT NULL) AS live LEFT JOIN (FROM tallies WHERE endpoint IS NULL) AS base USING (feature))
+    FROM (FROM tallies WHERE endpoint IS NOT NULL) AS live
+    LEFT JOIN (FROM tallies WHERE endpoint IS NULL) AS base USING (feature))
 SELECT endpoint, week_start, feature, n AS n_values,
        list_max([abs(if(low IS NULL, gap[i], list_sum(gap[:i]))) FOR i IN range(1, len(gap) + 1)]) AS distance,
        round(distance, 9) > 0.1 AS drifted
@@ -99,7 +105,8 @@ SELECT endpoint, report_date, n_requests, coalesce(n, 0) AS n_labelled, accuracy
        area AS auc, coalesce(round(area, 9) < 0.8, false) AS violated
 FROM (SELECT endpoint, report_date, count(*) AS n_requests FROM requests GROUP BY ALL)
 LEFT JOIN (SELECT endpoint, report_date, count(*) AS n, avg((label = predicted)::INT) AS accuracy,
-                  avg(label) FILTER (predicted = 1) AS precision_score, avg(predicted) FILTER (label = 1) AS recall_score,
+                  avg(label) FILTER (predicted = 1) AS precision_score,
+                  avg(predicted) FILTER (label = 1) AS recall_score,
                   2 * sum(label * predicted) / nullif(sum(label + predicted), 0) AS f1
            FROM judged GROUP BY ALL) USING (endpoint, report_date)
 LEFT JOIN ({area_under_curve("endpoint, report_date", "score")}) USING (endpoint, report_date)
@@ -124,10 +131,12 @@ ATTRIBUTION_DRIFT = f"""
 WITH {TERMS}, {REQUESTS},
 attributions AS (
     SELECT variant, week_start, feature, request_id, sum({ADDED} - {ADDED_AT_BASELINE}) AS attribution
-    FROM ({cells("requests", "request_id, variant, week_start")}) LEFT JOIN terms USING (variant, feature) GROUP BY ALL),
+    FROM ({cells("requests", "request_id, variant, week_start")}) LEFT JOIN terms USING (variant, feature)
+    GROUP BY ALL),
 live AS (
     SELECT variant, week_start, feature, count(*) AS n_requests,
-           row_number() OVER (PARTITION BY variant, week_start ORDER BY round(avg(abs(attribution)), 9) DESC, feature) AS live_rank
+           row_number() OVER (PARTITION BY variant, week_start ORDER BY round(avg(abs(attribution)), 9) DESC, feature)
+               AS live_rank
     FROM attributions GROUP BY variant, week_start, feature)
 SELECT variant, week_start, n_requests,
        sum(importance / log2(live_rank + 1)) / nullif(sum(importance / log2(feature_rank + 1)), 0) AS ndcg,

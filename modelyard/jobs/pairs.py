@@ -19,7 +19,8 @@ ALIKE_RATING = 5
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    usable = read_table(spark, data_dir, "rated_pairs").dropna(subset=["word_a", "word_b"]).where(is_finite(F.col("rating")))
+    rated = read_table(spark, data_dir, "rated_pairs")
+    usable = rated.dropna(subset=["word_a", "word_b"]).where(is_finite(F.col("rating")))
     return weighted_split(usable, "rating_id", TRAIN_TEST)
 
 
@@ -45,7 +46,8 @@ def pair_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def entity_address_anomaly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score how badly each observed pair of caller and source address fits the company that both keep."""
-    requests = as_table(distinct_requests(inputs.captured(spark, data_dir), "caller_id", "source_ip").dropna().drop("request_id"))
+    calls = distinct_requests(inputs.captured(spark, data_dir), "caller_id", "source_ip")
+    requests = as_table(calls.dropna().drop("request_id"))
     fitted = fit_pair_anomaly(requests, "caller_id", "source_ip")
     model = saved_and_reloaded(fitted, output_folder(spark, output_dir, "address-anomalies"))
     return model.transform(requests.groupBy("caller_id", "source_ip").agg(F.count("*").alias("n_requests")))

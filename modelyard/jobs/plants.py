@@ -48,8 +48,10 @@ def linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None
 def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit sepal length on the other measurements and give each holdout specimen's squared error."""
     rows, actual, prediction = _identified_plants(spark, data_dir), F.col(PLANT_TARGET), F.col("prediction")
-    scored = fit_linear(rows.where(in_split("train")), PLANT_TARGET, PLANT_NUMBERS).transform(rows.where(in_split("test")))
-    return scored.select(KEY, "species", actual.alias("actual"), prediction, squared_error(actual, prediction).alias("squared_error"))
+    model = fit_linear(rows.where(in_split("train")), PLANT_TARGET, PLANT_NUMBERS)
+    return model.transform(rows.where(in_split("test"))).select(
+        KEY, "species", actual.alias("actual"), prediction, squared_error(actual, prediction).alias("squared_error")
+    )
 
 
 def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +96,8 @@ def multiclass_logistic(spark: SparkSession, data_dir: str, output_dir: str | No
 def boosted_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict sepal length with boosted trees, letting the validation split decide how many to keep."""
     output = output_folder(spark, output_dir, "plant-boosting")
-    rows = weighted_split(inputs.plants(spark, data_dir).where(is_finite(F.col(PLANT_TARGET))), KEY, TRAIN_VALIDATION_TEST)
+    with_target = inputs.plants(spark, data_dir).where(is_finite(F.col(PLANT_TARGET)))
+    rows = weighted_split(with_target, KEY, TRAIN_VALIDATION_TEST)
     train, validation = rows.where(in_split("train")), rows.where(in_split("validation"))
     model = fit_boosted_trees(train, validation, F.col(PLANT_TARGET), PLANT_FEATURES, F.col(KEY), BOOSTING)
     output.write_json("progress.json", [asdict(progress) for progress in model.history])
@@ -122,7 +125,8 @@ def knn_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def principal_components(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Project every measured specimen on the two leading principal axes."""
     rows = inputs.measured_plants(spark, data_dir).withColumn("vector", F.array(*MEASUREMENTS))
-    model = saved_and_reloaded(fit_principal_axes(rows, len(MEASUREMENTS), 2), output_folder(spark, output_dir, "plant-axes"))
+    fitted = fit_principal_axes(rows, len(MEASUREMENTS), n_axes=2)
+    model = saved_and_reloaded(fitted, output_folder(spark, output_dir, "plant-axes"))
     return model.transform(rows).select(
         KEY,
         F.col("components")[0].alias("pc1"),
@@ -135,7 +139,8 @@ def principal_components(spark: SparkSession, data_dir: str, output_dir: str | N
 def random_cut_anomaly(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Score how unusual each measured specimen is with a forest of 100 random cut trees."""
     rows = inputs.measured_plants(spark, data_dir)
-    forest = saved_and_reloaded(fit_cut_forest(rows, KEY, list(MEASUREMENTS)), output_folder(spark, output_dir, "cut-forest"))
+    fitted = fit_cut_forest(rows, KEY, list(MEASUREMENTS))
+    forest = saved_and_reloaded(fitted, output_folder(spark, output_dir, "cut-forest"))
     return forest.transform(spread(rows, KEY)).select(KEY, "anomaly_score")
 
 

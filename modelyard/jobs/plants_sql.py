@@ -8,11 +8,15 @@ identified AS (
            {draw("42", "specimen_id")} < 0.7 AS trains
     FROM measured WHERE species IS NOT NULL)"""
 
+_COVARIANCES = ", ".join(
+    f"array_value(covar_pop({x}, a), covar_pop({x}, b), covar_pop({x}, c)) AS with_{x}" for x in "abcy"
+)
+
 # Least squares on three features, by Cramer's rule on their covariances.
 _SCORED = f"""{_IDENTIFIED},
 moments AS (
     SELECT avg(y) AS mean_y, avg(a) AS mean_a, avg(b) AS mean_b, avg(c) AS mean_c,
-           {", ".join(f"array_value(covar_pop({x}, a), covar_pop({x}, b), covar_pop({x}, c)) AS with_{x}" for x in "abcy")}
+           {_COVARIANCES}
     FROM identified WHERE trains HAVING count(*) > 0),
 scored AS (
     SELECT specimen_id, species, trains, y AS actual,

@@ -1,7 +1,6 @@
 """Looking at raw tables and preparing them for training."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from modelyard.jobs import inputs
 from modelyard.models.base import saved_and_reloaded
@@ -23,7 +22,8 @@ def profile_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def profile_table_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile each endpoint's captured traffic with sketches."""
-    requests = distinct_requests(inputs.captured(spark, data_dir), "endpoint", "score", "caller_id", "source_ip", "features.*")
+    captured = inputs.captured(spark, data_dir)
+    requests = distinct_requests(captured, "endpoint", "score", "caller_id", "source_ip", "features.*")
     columns = ["score", "caller_id", "source_ip", *inputs.CONTACT_FEATURES]
     return approximate_profile(requests, columns, ["score", *inputs.CONTACT_NUMBERS], by=["endpoint"])
 
@@ -35,7 +35,8 @@ def distinct_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_never_contacted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the contacts whose ``pdays`` holds the code for "never called before"."""
-    return inputs.with_contact_flags(inputs.contacts(spark, data_dir)).select("contact_id", "pdays", "no_previous_contact")
+    flagged = inputs.with_contact_flags(inputs.contacts(spark, data_dir))
+    return flagged.select("contact_id", "pdays", "no_previous_contact")
 
 
 def flag_not_working(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +65,8 @@ def dummy_columns(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def weighted_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each contact by itself to train, validation or test, in the proportions 70, 20 and 10."""
-    return splits.weighted_split(inputs.contacts(spark, data_dir).select("contact_id"), "contact_id", splits.TRAIN_VALIDATION_TEST)
+    keys = inputs.contacts(spark, data_dir).select("contact_id")
+    return splits.weighted_split(keys, "contact_id", splits.TRAIN_VALIDATION_TEST)
 
 
 def exact_split(spark: SparkSession, data_dir: str) -> DataFrame:

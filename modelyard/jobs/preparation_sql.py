@@ -1,7 +1,17 @@
 """The results of the preparation jobs in DuckDB SQL."""
 
 from modelyard.jobs.inputs import CONTACT_NUMBERS, CONTACT_TEXTS
-from modelyard.jobs.inputs_sql import FEATURES, FLAGS, LABELLED, LEVELS, NOT_WORKING, REQUESTS, cells, draw, three_way_split
+from modelyard.jobs.inputs_sql import (
+    FEATURES,
+    FLAGS,
+    LABELLED,
+    LEVELS,
+    NOT_WORKING,
+    REQUESTS,
+    cells,
+    draw,
+    three_way_split,
+)
 from modelyard.jobs.preparation import UNKNOWN_BEFORE_CALL
 
 PROFILE_TABLE = f"""
@@ -10,13 +20,15 @@ WITH cells AS (
     FROM ({cells("campaign_contacts", "contact_id", CONTACT_NUMBERS + UNKNOWN_BEFORE_CALL, (*CONTACT_TEXTS, "y"))})),
 binned AS (
     SELECT *, CASE WHEN number IS NOT NULL THEN least(4, floor(round(
-        coalesce(5 * (number - min(number) OVER own) / nullif(max(number) OVER own - min(number) OVER own, 0), 0), 9))) END AS bin
+        coalesce(5 * (number - min(number) OVER own) / nullif(max(number) OVER own - min(number) OVER own, 0), 0),
+        9))) END AS bin
     FROM cells WINDOW own AS (PARTITION BY feature))
 SELECT feature AS column_name, count(*) - count(number) - count(category) AS n_missing,
        (count(number) + count(category)) / count(*) AS complete_rate, avg(number) AS mean, stddev_samp(number) AS sd,
        min(number) AS min_value, quantile_cont(number, 0.25) AS p25, quantile_cont(number, 0.5) AS p50,
        quantile_cont(number, 0.75) AS p75, max(number) AS max_value,
-       if(count(number) > 0, concat_ws(',', {", ".join(f"count(*) FILTER (bin = {place})" for place in range(5))}), NULL) AS histogram,
+       if(count(number) > 0, concat_ws(',', {", ".join(f"count(*) FILTER (bin = {place})" for place in range(5))}),
+           NULL) AS histogram,
        min(length(category))::INT AS min_length, max(length(category))::INT AS max_length,
        sum((category = '')::INT)::BIGINT AS n_empty, nullif(count(DISTINCT category), 0) AS n_distinct
 FROM binned GROUP BY feature
@@ -50,14 +62,18 @@ FROM (SELECT *, {FLAGS} AS coded FROM requests, levels)
 WEIGHTED_SPLIT = f"SELECT contact_id, {three_way_split('contact_id')} AS split FROM campaign_contacts"
 
 EXACT_SPLIT = f"""
-SELECT contact_id, if(row_number() OVER (ORDER BY {draw("exact", "contact_id")}, contact_id) <= 7 * count(*) OVER () // 10,
+SELECT contact_id, if(row_number() OVER (ORDER BY {draw("exact", "contact_id")},
+       contact_id) <= 7 * count(*) OVER () // 10,
                       'train', 'test') AS split
 FROM campaign_contacts
 """
 
-HOLDOUT_COMPLEMENT = f"SELECT * EXCLUDE (split) FROM campaign_contacts JOIN ({EXACT_SPLIT}) USING (contact_id) WHERE split = 'test'"
+HOLDOUT_COMPLEMENT = f"""
+SELECT * EXCLUDE (split) FROM campaign_contacts JOIN ({EXACT_SPLIT}) USING (contact_id) WHERE split = 'test'
+"""
 
 SHUFFLE_SHARDS = f"""
-SELECT contact_id, floor(16 * u)::INT AS shard, row_number() OVER (PARTITION BY floor(16 * u) ORDER BY u, contact_id) AS row_no
+SELECT contact_id, floor(16 * u)::INT AS shard,
+       row_number() OVER (PARTITION BY floor(16 * u) ORDER BY u, contact_id) AS row_no
 FROM (SELECT contact_id, {draw("shuffle", "contact_id")} AS u FROM campaign_contacts)
 """

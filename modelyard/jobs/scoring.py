@@ -34,7 +34,8 @@ def batch_transform_files(spark: SparkSession, data_dir: str, output_dir: str |
     fields = [StructField(name, DoubleType() if name in CONTACT_NUMBERS else StringType()) for name in CONTACT_FEATURES]
 
     def score(rows: DataFrame) -> DataFrame:
-        return model.transform(parse_json_records(rows, StructType(fields))).withColumnRenamed("probability", "prediction")
+        scored = model.transform(parse_json_records(rows, StructType(fields)))
+        return scored.withColumnRenamed("probability", "prediction")
 
     return transform_files(records, score, output_folder(spark, output_dir, "transformed-files")).select(
         "file_id",
@@ -68,7 +69,9 @@ def external_model_score(spark: SparkSession, data_dir: str, output_dir: str | N
 def multi_model_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each captured request with the next release of the variant that answered it."""
     requests = inputs.captured(spark, data_dir).select("request_id", "variant", "features.*")
-    scores = distinct_requests(inputs.variant_models(spark, data_dir).score(requests, "request_id"), "variant", "probability")
+    # Scoring comes before dropping copies, so that one number is shuffled instead of all features.
+    scored = inputs.variant_models(spark, data_dir).score(requests, "request_id")
+    scores = distinct_requests(scored, "variant", "probability")
     status = F.when(F.col("probability").isNull(), "no_model").otherwise("scored")
     return scores.select("request_id", "variant", status.alias("status"), "probability")
 

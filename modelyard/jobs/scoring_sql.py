@@ -42,7 +42,8 @@ routed AS (
     SELECT requests.* REPLACE (live.variant AS variant) FROM requests JOIN live USING (endpoint)
     WHERE up_to > {draw("variant", "request_id")} * total
     QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY live.variant) = 1)
-SELECT variant, endpoint, count(request_id) AS n_requests, count(label) AS n_labelled, avg(abs(probability - label)) AS mae,
+SELECT variant, endpoint, count(request_id) AS n_requests, count(label) AS n_labelled,
+       avg(abs(probability - label)) AS mae,
        avg((probability - label) ** 2) AS mse, sqrt(mse) AS rmse
 FROM live LEFT JOIN ({probabilities("routed", "request_id, label")}) USING (variant) GROUP BY variant, endpoint
 """

@@ -42,7 +42,10 @@ def ridge_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None
     """Run a random search over a ridge model's penalty, degree and use of the species."""
     fit = _ridge_trials(spark, data_dir)
     tuner = Tuner(output_folder(spark, output_dir, "ridge-search"), minimize=True)
-    tuner.run(random_search(RIDGE_SPACE, N_RIDGE_TRIALS), lambda s: fit(s["penalty"], s["degree"], use_text=s["species"]))
+    tuner.run(
+        random_search(RIDGE_SPACE, N_RIDGE_TRIALS),
+        lambda settings: fit(settings["penalty"], settings["degree"], use_text=settings["species"]),
+    )
     trials = tuner.write_table("penalty double, degree int, species boolean")
     renamed = trials.withColumnsRenamed({"species": "use_species", "objective": "validation_mse"})
     return renamed.select("trial", "penalty", "degree", "use_species", "validation_mse", "is_best")

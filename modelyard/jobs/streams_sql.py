@@ -21,19 +21,22 @@ MONITOR_REQUESTS = f"""
 WITH {CHECKED_CELLS}
 SELECT endpoint, {_HOUR} AS window_start, count(DISTINCT request_id) AS n_requests,
        count(DISTINCT request_id) FILTER (incomplete) AS n_incomplete,
-       count(DISTINCT request_id) FILTER (negative) AS n_negative, count(DISTINCT request_id) FILTER (unseen) AS n_unseen
+       count(DISTINCT request_id) FILTER (negative) AS n_negative,
+       count(DISTINCT request_id) FILTER (unseen) AS n_unseen
 FROM checked WHERE logged_at < {_HOUR} + INTERVAL 3 HOUR GROUP BY ALL
 """
 
 MATCH_LABELS = """
-SELECT DISTINCT request_id, label_ts, label, endpoint, ts, score, (epoch_us(label_ts) - epoch_us(ts)) / 1e6 AS delay_seconds
+SELECT DISTINCT request_id, label_ts, label, endpoint, ts, score,
+       (epoch_us(label_ts) - epoch_us(ts)) / 1e6 AS delay_seconds
 FROM ground_truth JOIN (SELECT DISTINCT request_id, endpoint, ts, score FROM captured_predictions) USING (request_id)
 WHERE label IN (0, 1) AND label_ts BETWEEN ts AND ts + INTERVAL 24 HOUR
 """
 
 TRACK_MODEL_QUALITY = f"""
 WITH {JUDGED}
-SELECT endpoint, report_date, count(*) FILTER (label = 1 AND predicted = 1) AS tp, count(*) FILTER (label < predicted) AS fp,
+SELECT endpoint, report_date, count(*) FILTER (label = 1 AND predicted = 1) AS tp,
+       count(*) FILTER (label < predicted) AS fp,
        count(*) FILTER (label = 0 AND predicted = 0) AS tn, count(*) FILTER (label > predicted) AS fn,
        avg((label = predicted)::INT) AS accuracy
 FROM judged GROUP BY ALL

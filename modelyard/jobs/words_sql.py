@@ -12,7 +12,8 @@ VOCABULARY = f"WITH {_VOCABULARY} FROM vocabulary"
 
 TOKEN_SUBSAMPLE = f"""
 WITH {_VOCABULARY},
-drawn AS (SELECT *, {draw("keep", "line_id || ':' || place")} < keep_probability AS kept FROM tokens LEFT JOIN vocabulary USING (word))
+drawn AS (SELECT *, {draw("keep", "line_id || ':' || place")} < keep_probability AS kept FROM tokens
+    LEFT JOIN vocabulary USING (word))
 SELECT line_id, count(word)::INT AS n_tokens, (count(*) FILTER (kept))::INT AS n_kept,
        coalesce(string_agg(word, ' ' ORDER BY place) FILTER (kept), '') AS kept_text
 FROM corpus_lines LEFT JOIN drawn USING (line_id) GROUP BY line_id

@@ -39,9 +39,11 @@ class Clusters(FittedModel):
 
 def fit_clusters(frame: DataFrame, k: int, restarts: int = 3, max_passes: int = 300, seed: int = 0) -> Clusters:
     """Cluster complete vectors. Each run goes on until its centres stop moving, and the tightest result wins."""
-    n_rows = frame.count()
+    n_rows, about_n_distinct = frame.agg(F.count("*"), F.approx_count_distinct("vector")).first()
     if n_rows == 0:
         raise NoRowsError("no vectors to cluster")
+    if about_n_distinct <= 2 * k and len(distinct := frame.select("vector").distinct().take(k + 1)) <= k:
+        return Clusters(sorted(row.vector for row in distinct))
     vectors = right_sized(frame.select("vector"), n_rows, rows_per_task=VECTORS_PER_TASK)
     rows = materialize(vectors.select(array_to_vector("vector").alias("features")))
 

@@ -85,9 +85,16 @@ def _grow_tree(tree: int, pool: np.ndarray, sample_size: int, seed: int) -> pa.R
 
     def column(values: tuple) -> pa.Array:
         array = np.array(values)
-        return matrix_lists(array) if array.ndim == 2 else pa.array(array, pa.int32() if array.dtype.kind == "i" else None)
+        if array.ndim == 2:
+            return matrix_lists(array)
+        return pa.array(array, pa.int32() if array.dtype.kind == "i" else pa.float64())
 
-    return pa.record_batch(list(map(column, zip(*nodes))), ["tree", "node", "size", "low", "high", "axis", "cut", "child"])
+    names = ["tree", "node", "size", "low", "high", "axis", "cut", "child"]
+    return pa.record_batch(list(map(column, zip(*nodes))), names)
+
+
+def _distance_outside(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    return np.abs(values - np.clip(values, low, high))
 
 
 def _forest_scores(
@@ -108,7 +115,7 @@ def _forest_scores(
         uncut = np.full(len(points), np.log2(size[root] + 1))
         while len(rows):
             depth += 1
-            outside = sum(np.maximum(0, np.maximum(lows[at] - values[rows], values[rows] - highs[at])) for values, lows, highs in sides)
+            outside = sum(_distance_outside(values[rows], lows[at], highs[at]) for values, lows, highs in sides)
             cut_here = uncut * outside / np.maximum(extent[at] + outside, np.finfo(float).tiny)
             uncut, at_leaf = uncut - cut_here, child[at] == 0
             # A row that equals a leaf's points is as deep as if those had been split further.

@@ -91,7 +91,8 @@ class MeanImputer(FittedModel):
     means: dict[str, float]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        return frame.withColumns({name: F.coalesce(finite_or_null(col(name)), F.lit(mean)) for name, mean in self.means.items()})
+        filled = {name: F.coalesce(finite_or_null(col(name)), F.lit(mean)) for name, mean in self.means.items()}
+        return frame.withColumns(filled)
 
 
 def fit_imputer(frame: DataFrame, columns: Sequence[str]) -> MeanImputer:
@@ -113,12 +114,16 @@ class Standardizer(FittedModel):
     deviations: dict[str, float]
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        scaled = {name: (col(name) - self.means[name]) / sd if sd else F.lit(0.0) for name, sd in self.deviations.items()}
+        scaled = {
+            name: (col(name) - self.means[name]) / deviation if deviation else F.lit(0.0)
+            for name, deviation in self.deviations.items()
+        }
         return frame.withColumns(scaled)
 
 
 def fit_standardizer(frame: DataFrame, columns: Sequence[str]) -> Standardizer:
-    figures = frame.agg(F.count("*"), *[F.struct(F.avg(col(name)), F.stddev_pop(col(name))) for name in columns]).first()[1:]
+    moments = [F.struct(F.avg(col(name)), F.stddev_pop(col(name))) for name in columns]
+    figures = frame.agg(F.count("*"), *moments).first()[1:]
     return Standardizer(
         {name: mean or 0.0 for name, (mean, _) in zip(columns, figures)},
         {name: deviation or 0.0 for name, (_, deviation) in zip(columns, figures)},
@@ -196,6 +201,10 @@ class Vectorizer(FittedModel):
     space: FeatureSpace
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        pairs = [F.struct(index.alias("index"), value.cast("double").alias("value")) for index, value in self.space.sparse_pairs()]
+        pairs = [
+            F.struct(index.alias("index"), value.cast("double").alias("value"))
+            for index, value in self.space.sparse_pairs()
+        ]
         listed = frame.withColumn("features", F.filter(F.array(*pairs), lambda pair: pair["value"] != 0))
-        return listed.withColumn("features", sparse_vector(self.space.width, F.col("features.index"), F.col("features.value")))
+        vector = sparse_vector(self.space.width, F.col("features.index"), F.col("features.value"))
+        return listed.withColumn("features", vector)

@@ -1,4 +1,4 @@
-"""A baseline that scores a row by the mean label of its group, written as a pair of functions for ``CustomEstimator``."""
+"""A baseline that scores a row by the mean label of its group, as a pair of functions for ``CustomEstimator``."""
 
 from collections.abc import Sequence
 
@@ -11,7 +11,8 @@ from modelyard.plans.workspace import as_table
 
 def train_group_rates(frame: DataFrame, label: str, groups: Sequence[str], **_) -> dict:
     """Null is a group value like any other."""
-    totals = frame.groupBy(F.struct(*groups).alias("_group")).agg(F.sum(label).alias("total"), F.count(label).alias("size"))
+    by_group = frame.groupBy(F.struct(*groups).alias("_group"))
+    totals = by_group.agg(F.sum(label).alias("total"), F.count(label).alias("size"))
     rates = as_table(totals.where(F.col("size") > 0))
     return {"rates": rates, "overall": rates.agg(F.sum("total") / F.sum("size")).first()[0]}
 

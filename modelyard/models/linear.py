@@ -56,7 +56,7 @@ class LinearForm:
 
 @dataclass(eq=False)
 class LinearModel(FittedModel):
-    """Adds ``prediction``. ``mse`` is the training error; ``powers`` names derived features as ``name: (column, exponent)``."""
+    """Adds ``prediction``. ``mse`` is the training error; ``powers`` maps derived features to (column, exponent)."""
 
     form: LinearForm
     n_rows: int
@@ -70,7 +70,8 @@ class LinearModel(FittedModel):
         terms = [("intercept", self.form.intercept), *self.form.slopes.items()]
         for name, offsets in self.form.offsets.items():
             terms += [(f"{name}_{level}", offset) for level, offset in offsets.items()]
-        return small_table(spark, [(*term, self.n_rows) for term in terms], "term string, coefficient double, n_rows bigint")
+        rows = [(*term, self.n_rows) for term in terms]
+        return small_table(spark, rows, "term string, coefficient double, n_rows bigint")
 
 
 def _with_powers(frame: DataFrame, powers: dict[str, tuple[str, int]]) -> DataFrame:
@@ -111,7 +112,7 @@ class PolynomialRidge:
         """The model and its mean squared error on the validation set."""
         powers = {name: power for name, power in self._powers.items() if power[1] <= degree}
         parts = self._space.parts
-        used = [index for index, (name, level) in enumerate(parts) if name in powers or (use_text and level is not None)]
+        used = [index for index, (name, level) in enumerate(parts) if (name in powers if level is None else use_text)]
         solution = self._train.least_squares(0, used, penalty)
         train_mse, validation_mse = (rows.squared_error(0, used, *solution) for rows in (self._train, self._validation))
         form = LinearForm.of([parts[index] for index in used], *solution)

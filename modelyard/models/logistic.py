@@ -113,7 +113,10 @@ def _log_loss_terms(space: FeatureSpace, weights: np.ndarray, block: tuple[np.nd
     chances = np.exp(log_chances[:, 1:]).T
     observed = classes == np.arange(1, len(weights) + 1)[:, None]
     hessian = np.block(
-        [[(inputs.T * (p * ((row == column) - q))) @ inputs for column, q in enumerate(chances)] for row, p in enumerate(chances)]
+        [
+            [(inputs.T * (p * ((row == column) - q))) @ inputs for column, q in enumerate(chances)]
+            for row, p in enumerate(chances)
+        ]
     )
     return [len(coded), -log_chances[np.arange(len(coded)), classes].sum(), (chances - observed) @ inputs, hessian]
 

@@ -42,7 +42,7 @@ def nearest_neighbors(
     # Of equal points only the k lowest keys can be anyone's neighbour. Spark applies the limit before the shuffle.
     place = F.row_number().over(Window.partitionBy("point").orderBy("row"))
     rows = train.select(point, F.struct(key, *map(col, carried)).alias("row"))
-    points = materialize(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"))
+    points = materialize(spread(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"), "row"))
     row_type = points.schema["row"].dataType.simpleString()
 
     sketch = sketch_rows(points, F.col("point"), F.col("row"), MAX_SAMPLE_SIZE)
@@ -66,7 +66,7 @@ def nearest_neighbors(
 
     candidates = search_cells(
         map_batches(points, to_home, f"point array<double>, row {row_type}, cell bigint"),
-        map_batches(spread(queries.select(point).distinct(), "point"), to_cells_in_reach, "point array<double>, cell bigint"),
+        map_batches(spread(queries.select(point).distinct()), to_cells_in_reach, "point array<double>, cell bigint"),
         search,
         f"point array<double>, distance double, row {row_type}",
         POINTS_PER_BLOCK,

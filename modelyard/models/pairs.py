@@ -98,7 +98,10 @@ def fit_factorization_machine(
     mean, sweeps = _overview(pairs)
     share = min(max(mean, 1e-4), 1 - 1e-4)
     intercept = math.log(share / (1 - share))
-    vectors = {side: _initial_vectors(pairs, side, [0.0], factors, scale, seed) for side, scale in (("a", 0), ("b", 0.5))}
+    vectors = {
+        "a": _initial_vectors(pairs, "a", [0.0], factors, 0.0, seed),
+        "b": _initial_vectors(pairs, "b", [0.0], factors, 0.5, seed),
+    }
     chance = _factorized_probability(intercept, F.col("interaction"))
     curvature, surprise = F.col("n_rows") * chance * (1 - chance), F.col("total") - F.col("n_rows") * chance
     for side in "ab" * sweeps:
@@ -156,7 +159,9 @@ def _overview(pairs: DataFrame) -> tuple[float, int]:
     return mean or 0.0, max(5, 1 + math.ceil(math.log(n_names + 1, 5)))
 
 
-def _initial_vectors(pairs: DataFrame, side: str, head: Sequence[float], n_random: int, scale: float, seed: int) -> DataFrame:
+def _initial_vectors(
+    pairs: DataFrame, side: str, head: Sequence[float], n_random: int, scale: float, seed: int
+) -> DataFrame:
     """``name, vector``: the fixed head, then random signs of the given size drawn from the name."""
     signs = F.transform(
         F.array_repeat(F.lit(float(scale)), n_random),

@@ -51,7 +51,8 @@ def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: floa
     def search(cell_words: pa.Table, cell_queries: pa.Table) -> pa.Table:
         cosines, places = _closest(*(_unit(list_matrix(side["vector"])) for side in (cell_queries, cell_words)), k + 1)
         asked = cell_queries["word"].take(np.repeat(np.arange(len(places)), places.shape[1]))
-        return pa.table({"first_copy": asked, "neighbor": cell_words["word"].take(places.ravel()), "cosine": cosines.ravel()})
+        found = cell_words["word"].take(places.ravel())
+        return pa.table({"first_copy": asked, "neighbor": found, "cosine": cosines.ravel()})
 
     firsts = points.where(F.col("copy_no") == 1)
     located = "word string, vector array<float>, cell bigint"

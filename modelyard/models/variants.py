@@ -17,7 +17,6 @@ from modelyard.functions.flags import threshold_label
 from modelyard.functions.numbers import comparable, logistic
 from modelyard.models.base import FittedModel
 from modelyard.models.linear import LinearForm
-from modelyard.operators.shapley import Coalitions, shapley_values
 from modelyard.plans.sizing import lookup
 
 
@@ -31,23 +30,13 @@ class Scorecard(FittedModel):
         scored = frame.withColumn("probability", logistic(self.form.value()))
         return scored.withColumn("predicted", threshold_label(comparable(F.col("probability"))))
 
-    def explain(
-        self, frame: DataFrame, key: str, baseline: Mapping[str, object], coalitions: Coalitions | None = None
-    ) -> DataFrame:
-        """``shapley_values`` of the probability.
-
-        The game is played on what each feature adds to the log-odds instead of on its raw value. That gives the
-        same attributions, but looks each category up once per row instead of once per coalition.
-        """
+    def log_odds_parts(self, baseline: Mapping[str, object]) -> tuple[Column, list[Column]]:
+        """What ``shapley.explain`` needs to work out every coalition's score from one lookup per feature."""
         form = self.form
-        others = [name for name in [*form.slopes, *form.offsets] if name not in baseline]
-        rest = total(form.contribution(name, col(name)) for name in others) + form.intercept
-        added = frame.select(key, rest.alias("_rest"), *[form.contribution(name, col(name)).alias(name) for name in baseline])
-        added_at_baseline = {name: form.contribution_of(name, value) for name, value in baseline.items()}
-        probability = logistic(total(map(col, [*baseline, "_rest"])))
-        return shapley_values(
-            added, key, added_at_baseline, lambda rows: rows.withColumn("_worth", probability), "_worth", coalitions
-        )
+        shifts = [form.contribution(name, col(name)) - form.contribution_of(name, baseline[name]) for name in baseline]
+        others = [form.contribution(name, col(name)) for name in [*form.slopes, *form.offsets] if name not in baseline]
+        at_baseline = form.intercept + sum(form.contribution_of(*item) for item in baseline.items())
+        return total(others) + at_baseline, shifts
 
 
 class VariantModels:
@@ -139,7 +128,8 @@ class VariantModels:
         drawn = rows.drop("variant").withColumn("_draw", keyed_uniform(seed, F.col(key)))
         ticket = F.col("_draw") * F.col("_total")
         chosen = (F.col("_up_to") - F.col("_weight") <= ticket) & (ticket < F.col("_up_to"))
-        return lookup(drawn, shares, ["endpoint"], [key], "inner").where(chosen).drop("_draw", "_weight", "_up_to", "_total")
+        offers = lookup(drawn, shares, ["endpoint"], [key], "inner")
+        return offers.where(chosen).drop("_draw", "_weight", "_up_to", "_total")
 
 
 def _summed_weights(terms: Column) -> Column:
@@ -148,7 +138,9 @@ def _summed_weights(terms: Column) -> Column:
 
 def _weights_by_category(terms: Column) -> Column:
     categories = F.array_distinct(F.array_compact(terms["category"]))
-    weights = F.transform(categories, lambda name: _summed_weights(F.filter(terms, lambda term: term["category"] == name)))
+    weights = F.transform(
+        categories, lambda name: _summed_weights(F.filter(terms, lambda term: term["category"] == name))
+    )
     return F.map_from_arrays(categories, weights)
 
 

@@ -57,6 +57,7 @@ def _write_wave(results: DataFrame, wave: Folder) -> None:
     answer = F.to_json(F.struct("record_no", "prediction"), {"ignoreNullFields": "false"})
     line = F.concat(F.lit('{"record":'), "text", F.lit(","), F.substr(answer, F.lit(2)))
     order = ["file_id", "record_no"]
-    ordered = results.where(~F.col("malformed")).repartitionByRange(core_count(results), *order).sortWithinPartitions(*order)
+    accepted = results.where(~F.col("malformed"))
+    ordered = accepted.repartitionByRange(core_count(results), *order).sortWithinPartitions(*order)
     writer = ordered.select("file_id", line.alias("line")).write.mode("overwrite").partitionBy("file_id")
     writer.text(wave.path_of("outputs"))

@@ -22,7 +22,8 @@ def label_bias(frame: DataFrame, label: str, facets: Sequence[str]) -> DataFrame
     require_columns(frame, [label, *facets])
     values = [col(name).cast("string").alias(name) for name in facets]
     cells = frame.where(col(label).isin(0, 1)).unpivot([col(label)], values, "facet", "facet_value")
-    counts = materialize(cells.groupBy("facet", "facet_value").agg(F.count("*").alias("n_d"), F.sum(col(label)).alias("ones")))
+    by_value = cells.groupBy("facet", "facet_value")
+    counts = materialize(by_value.agg(F.count("*").alias("n_d"), F.sum(col(label)).alias("ones")))
     totals = counts.groupBy("facet").agg(F.sum("n_d").alias("n"), F.sum("ones").alias("all_ones"))
 
     n_d, n_a = F.col("n_d"), F.col("n") - F.col("n_d")
@@ -52,7 +53,9 @@ def _divergence(shares: Sequence[Column], others: Sequence[Column]) -> Column:
     return total(F.when(p == 0, 0.0).otherwise(p * F.ln(ratio(p, q))) for p, q in zip(shares, others))
 
 
-def prediction_bias(frame: DataFrame, actual: Column, predicted: Column, facet: str, by: Sequence[str] = ()) -> DataFrame:
+def prediction_bias(
+    frame: DataFrame, actual: Column, predicted: Column, facet: str, by: Sequence[str] = ()
+) -> DataFrame:
     """For each facet value within each group of ``by``: how differently 0/1 predictions treat it."""
     require_columns(frame, [facet])
     cells = [F.count_if(flag).alias(name) for name, flag in cell_flags(actual, predicted).items()]

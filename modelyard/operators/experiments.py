@@ -35,7 +35,8 @@ def extract_metrics(logs: DataFrame, patterns: Mapping[str, str]) -> DataFrame:
             ),
         )
 
-    found = logs.select("job_id", "line_no", "ts", F.inline(F.concat(*[matches_of(*item) for item in patterns.items()])))
+    all_matches = F.concat(*[matches_of(metric, pattern) for metric, pattern in patterns.items()])
+    found = logs.select("job_id", "line_no", "ts", F.inline(all_matches))
     return found.select("job_id", "line_no", "metric", "match_no", "ts", "metric_value").distinct()
 
 
@@ -76,7 +77,8 @@ def metric_series(jobs: DataFrame, logs: DataFrame, metrics: Sequence[str]) -> D
     starts = jobs.select("job_id", "started_at")
     timed = lookup(readings(logs, metrics).distinct(), starts, ["job_id"], ["line_no"], "inner")
     minute = whole_minutes_between(F.col("started_at"), F.col("ts")).alias("elapsed_minute")
-    return timed.groupBy("job_id", "metric", minute).agg(F.count("*").alias("n_readings"), F.avg("value").alias("mean_value"))
+    by_minute = timed.groupBy("job_id", "metric", minute)
+    return by_minute.agg(F.count("*").alias("n_readings"), F.avg("value").alias("mean_value"))
 
 
 def typed_settings(jobs: DataFrame, schema: StructType) -> DataFrame:
@@ -153,7 +155,8 @@ def warm_start_history(jobs: DataFrame, settings: StructType) -> DataFrame:
     typed = typed_settings(jobs.where(_is_trial()), settings)
     trials = materialize(typed.select("tuning_id", "parent_tuning_id", "job_id", "status", values.alias("settings")))
 
-    links = trials.where(F.col("parent_tuning_id") != F.col("tuning_id")).select("tuning_id", "parent_tuning_id").distinct()
+    warm_started = trials.where(F.col("parent_tuning_id") != F.col("tuning_id"))
+    links = warm_started.select("tuning_id", "parent_tuning_id").distinct()
     completed = trials.where(_is_completed()).select(F.col("tuning_id").alias("parent_tuning_id"), "job_id", "settings")
     inherited = lookup(completed, links, ["parent_tuning_id"], ["job_id"], "inner")
     tried = inherited.groupBy("tuning_id", "settings").agg(F.min("job_id").alias("repeats_job_id"))

@@ -47,7 +47,7 @@ def latest_labels(truth: DataFrame) -> DataFrame:
 
 
 def attach_labels(requests: DataFrame, truth: DataFrame, how: str = "left") -> DataFrame:
-    """Add the label to distinct requests. Both sides are already partitioned by request, so the join adds no shuffle."""
+    """Add the label to distinct requests. Both sides are partitioned by request, so the join adds no shuffle."""
     return requests.join(latest_labels(truth), REQUEST_KEY, how)
 
 

@@ -87,7 +87,8 @@ def roc_curve(frame: DataFrame, label: Column, score: Column) -> DataFrame:
     """``threshold, true_positives, false_positives, tpr, fpr`` at every distinct score, without binning."""
     counts = materialize(_score_counts(frame, label, score, []).where(F.col("threshold").isNotNull()))
     positives, negatives = counts.agg(F.sum("positives"), F.sum("negatives")).first()
-    reached = running_sum(counts, [F.desc("threshold")], {"true_positives": "positives", "false_positives": "negatives"})
+    totals = {"true_positives": "positives", "false_positives": "negatives"}
+    reached = running_sum(counts, [F.desc("threshold")], totals)
     return reached.select(
         "threshold",
         "true_positives",
@@ -162,7 +163,8 @@ def rank_correlation(frame: DataFrame, x: Column, y: Column) -> DataFrame:
     n_used, n_skipped = pairs.agg(*[sum_where(test("x"), "count") for test in (F.isnotnull, F.isnull)]).first()
 
     ranked = pairs.where(F.col("x").isNotNull())
-    ties = ranked.unpivot("count", ["x", "y"], "side", "value").groupBy("side", "value").agg(F.sum("count").alias("ties"))
+    values = ranked.unpivot("count", ["x", "y"], "side", "value")
+    ties = values.groupBy("side", "value").agg(F.sum("count").alias("ties"))
     centred_rank = (F.col("up_to") - (F.col("ties") + n_used) / 2).alias("rank")
     ranks = as_table(running_sum(ties, ["value"], {"up_to": "ties"}, by=["side"]).select("side", "value", centred_rank))
     for side, other in ("xy", "yx"):

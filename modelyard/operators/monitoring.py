@@ -68,7 +68,7 @@ def distribution_drift(
     keys = [*by, "feature"]
     counts = materialize(value_counts(live, features, by).withColumnRenamed("column_name", "feature"))
     # One row per feature.
-    ranges = F.broadcast(baseline.groupBy("feature").agg(*[F.max(end).alias(end) for end in ("min_value", "max_value")]))
+    ranges = F.broadcast(baseline.select("feature", "min_value", "max_value").dropDuplicates(["feature"]))
     sizes = counts.groupBy(*keys).agg(sum_where(is_present(), "n_rows").alias("n_values"))
 
     def reached_buckets(bin_no: Column, category: Column) -> Column:
@@ -80,7 +80,8 @@ def distribution_drift(
     observed = observed.select(*keys, reached_buckets(_bin_no(bins), F.col("text")), "n_rows")
     baseline_bin = F.when(F.col("min_value").isNotNull(), F.col("bucket").try_cast("int"))
     share = (F.col("bucket_count") / F.col("n_present")).alias("share")
-    expected = sizes.join(baseline.select("feature", reached_buckets(baseline_bin, F.col("bucket")), share), "feature", "left")
+    baseline_shares = baseline.select("feature", reached_buckets(baseline_bin, F.col("bucket")), share)
+    expected = sizes.join(baseline_shares, "feature", "left")
 
     # A category that the baseline lacks has no n_values in its row, so its share is worked out per group.
     buckets = expected.unionByName(observed, allowMissingColumns=True).groupBy(*keys, "bucket")
@@ -88,7 +89,8 @@ def distribution_drift(
     n_values = F.max("n_values")
     known_gap = F.max(F.abs(ratio(F.coalesce("n", F.lit(0)), F.col("n_values")) - F.col("share")))
     unseen_gap = ratio(F.max(F.when(F.col("share").isNull(), F.col("n"))), n_values)
-    distances = paired.groupBy(*keys).agg(n_values.alias("n_values"), F.greatest(known_gap, unseen_gap).alias("distance"))
+    distance = F.greatest(known_gap, unseen_gap)
+    distances = paired.groupBy(*keys).agg(n_values.alias("n_values"), distance.alias("distance"))
     return distances.withColumn("drifted", comparable(F.col("distance")) > limit)
 
 
@@ -175,7 +177,8 @@ def check_constraints(frame: DataFrame, constraints: DataFrame, by: Sequence[str
         for rule_name, broken in row_checks(frame, rules[feature]).items():
             n_broken = F.count_if(broken)
             incomplete = ratio(n_rows - n_broken, n_rows) < F.lit(rules[feature].min_completeness)
-            verdicts.append(verdict(feature, rule_name, n_broken, incomplete if rule_name == "completeness" else n_broken > 0))
+            violated = incomplete if rule_name == "completeness" else n_broken > 0
+            verdicts.append(verdict(feature, rule_name, n_broken, violated))
 
     checked = frame.groupBy(*by).agg(n_rows.alias("n_rows"), F.array(*verdicts).alias("verdicts"))
     listed = checked.select(*by, "n_rows", F.inline_outer("verdicts"))
@@ -202,5 +205,6 @@ def attribution_drift(live: DataFrame, baseline: DataFrame, model: str, by: Sequ
         return F.sum(F.col("gain") / F.log2(F.col(rank) + 1))
 
     paired = rank_features(live, [model, *by]).join(ideal, [model, "feature"])
-    scores = paired.groupBy(model, *by).agg(ratio(discounted_gain("feature_rank"), discounted_gain("ideal_rank")).alias("ndcg"))
+    ndcg = ratio(discounted_gain("feature_rank"), discounted_gain("ideal_rank"))
+    scores = paired.groupBy(model, *by).agg(ndcg.alias("ndcg"))
     return scores.withColumn("drifted", (F.col("ndcg") < limit).eqNullSafe(True))

@@ -9,17 +9,31 @@ row per input row is ever shuffled.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Protocol, runtime_checkable
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.ml import Transformer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col, constant, numeric_and_text
 from modelyard.functions.numbers import finite_or_null
+from modelyard.plans.passes import list_matrix, matrix_lists
+from modelyard.plans.tasks import ship_package
 
 MAX_EXACT_FEATURES = 16
+SCORES_PER_PRODUCT = 100_000
+
+
+@runtime_checkable
+class AdditiveLogOdds(Protocol):
+    """A model whose ``probability`` is the logistic of a sum with one term per feature."""
+
+    def log_odds_parts(self, baseline: Mapping[str, object]) -> tuple[Column, list[Column]]:
+        """The log-odds with the baseline's features at their baseline values, and what each one's own value adds."""
 
 
 @dataclass(frozen=True)
@@ -67,20 +81,51 @@ def average_row(frame: DataFrame, features: Sequence[str]) -> dict[str, object]:
     return {name: row[name] for name in features}
 
 
-def shapley_values(
+def explain(
     frame: DataFrame,
     key: str,
     baseline: Mapping[str, object],
-    transform: Callable[[DataFrame], DataFrame],
+    model: Transformer,
     output: str,
     coalitions: Coalitions | None = None,
 ) -> DataFrame:
     """``key, prediction, baseline_prediction`` and one attribution column per feature named in ``baseline``.
 
-    ``transform`` adds the model's ``output`` column, such as a fitted model's ``transform`` method. Columns
-    that the baseline does not name always keep the row's own values. Values are exact by default.
+    The model can be anything whose ``transform`` adds the numeric column ``output``. Columns that the baseline
+    does not name always keep the row's own values. Values are exact unless sampled coalitions are given.
     """
     coalitions = coalitions or Coalitions.all(len(baseline))
+    if isinstance(model, AdditiveLogOdds) and output == "probability":
+        return _explain_additive(frame, key, baseline, model, coalitions)
+    return _explain_by_scoring(frame, key, baseline, model, output, coalitions)
+
+
+def _explain_additive(
+    frame: DataFrame, key: str, baseline: Mapping[str, object], model: AdditiveLogOdds, coalitions: Coalitions
+) -> DataFrame:
+    """The same values from two matrix products per batch, at about a tenth of the cost."""
+    sizes = coalitions.members.sum(axis=1)
+    to_log_odds = np.vstack([np.ones(len(sizes)), coalitions.members.T])
+    to_results = np.column_stack([sizes == len(baseline), sizes == 0, coalitions.weights])
+
+    @F.arrow_udf("array<double>")
+    def results(parts: pa.Array) -> pa.Array:
+        rows = list_matrix(parts)
+        chunks = np.array_split(rows, math.ceil(len(rows) * len(sizes) / SCORES_PER_PRODUCT))
+        values = np.vstack([(1 + np.tanh(chunk @ to_log_odds / 2)) @ to_results / 2 for chunk in chunks])
+        values[:, 2:][rows[:, 1:] == 0] = 0
+        return matrix_lists(values)
+
+    ship_package(frame.sparkSession)
+    at_baseline, shifts = model.log_odds_parts(baseline)
+    explained = frame.select(key, results(F.array(at_baseline, *shifts)).alias("_results"))
+    names = ["prediction", "baseline_prediction", *baseline]
+    return explained.select(key, *[F.col("_results")[place].alias(name) for place, name in enumerate(names)])
+
+
+def _explain_by_scoring(
+    frame: DataFrame, key: str, baseline: Mapping[str, object], model: Transformer, output: str, coalitions: Coalitions
+) -> DataFrame:
     number = F.col("_coalition")
     defaults = {name: F.lit(value).cast(frame.schema[name].dataType) for name, value in baseline.items()}
 
@@ -92,7 +137,7 @@ def shapley_values(
         name: F.when(constant(is_member.tolist(), "array<boolean>")[number], col(name)).otherwise(defaults[name])
         for name, is_member in zip(baseline, coalitions.members.T)
     }
-    scored = transform(expanded.withColumns(variants))
+    scored = model.transform(expanded.withColumns(variants))
 
     score, sizes = col(output).cast("double"), coalitions.members.sum(axis=1)
     # A feature at its baseline changes no score. Saying so gives an exact 0 instead of a rounding residue.

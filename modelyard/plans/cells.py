@@ -32,7 +32,7 @@ def search_cells(
     tagged = [frame.select("cell", F.struct(*frame.drop("cell").columns).alias(name)) for name, frame in sides.items()]
     rows = as_table(tagged[0].unionByName(tagged[1], allowMissingColumns=True))
     block_counts = [F.ceil(F.count(name) / rows_per_block).cast("int").alias(f"n_{name}_blocks") for name in sides]
-    busy = rows.groupBy("cell").agg(*block_counts).where((F.col("n_points_blocks") > 0) & (F.col("n_probes_blocks") > 0))
+    busy = rows.groupBy("cell").agg(*block_counts).where("n_points_blocks > 0 AND n_probes_blocks > 0")
     sized = lookup(rows, as_table(busy), ["cell"], list(sides), "inner")
 
     keys = ["cell", "points_block", "probes_block"]
@@ -47,7 +47,9 @@ def search_cells(
         )
         return blocks.toDF(*blocks.columns).repartition(tasks, *keys).groupBy(*keys)
 
-    return grouped("points", "probes").cogroup(grouped("probes", "points")).applyInArrow(lambda a, b: search(a, b), schema)
+    # Spark inspects a function's type hints to choose how to call it, so it is given one without any.
+    meetings = grouped("points", "probes").cogroup(grouped("probes", "points"))
+    return meetings.applyInArrow(lambda cell_points, cell_probes: search(cell_points, cell_probes), schema)
 
 
 @dataclass(frozen=True)

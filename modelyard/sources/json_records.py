@@ -10,6 +10,7 @@ from modelyard.plans.folders import Folder
 from modelyard.plans.sizing import spread
 from modelyard.sources.files import FileStore
 
+RAW_ELEMENTS = ArrayType(StringType())
 STRING_LITERAL = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 
 
@@ -28,7 +29,7 @@ def json_array_elements(store: FileStore, prefix: str) -> DataFrame:
     # A string element comes back without its quotes and could pass for an object, but not once it is emptied.
     outline = F.regexp_replace(content, STRING_LITERAL, '""')
     files = spread(store.files(prefix, [".json"]), "file_id").withColumns(
-        {"texts": parse_json(content, ArrayType(StringType())), "outlines": parse_json(outline, ArrayType(StringType()))}
+        {"texts": parse_json(content, RAW_ELEMENTS), "outlines": parse_json(outline, RAW_ELEMENTS)}
     )
 
     def element(text: Column, place: Column) -> Column:

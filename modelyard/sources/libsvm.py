@@ -49,7 +49,7 @@ def _parse_pair(field: Column) -> Column:
 
 def libsvm_entries(pairs: Iterable[tuple[Column, Column]]) -> Column:
     """The ``index:value`` texts of (index, value) pairs in rising index order. Zeros and nulls have no entry."""
-    entries = [F.when(value != 0, F.concat(index.cast("string"), F.lit(":"), value.cast("string"))) for index, value in pairs]
+    entries = [F.when(value != 0, F.concat_ws(":", index, value)) for index, value in pairs]
     return F.array_compact(F.array(*entries))
 
 

@@ -23,7 +23,9 @@ WINDOW = ("endpoint", "window_start")
 # The report's column for each rule.
 BREACHES = {"n_incomplete": "completeness", "n_negative": "non_negative", "n_unseen": "allowed"}
 COUNTS = ("n_requests", *BREACHES)
+WINDOW_SCHEMA = "endpoint string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in COUNTS)
 PROGRESS_FILE = "progress.json"
+NO_PROGRESS = {"batch": -1, "clock": None, "open": None}
 
 
 def monitor_stream(
@@ -54,11 +56,11 @@ def monitor_stream(
         .dropDuplicates([REQUEST_KEY, "arrival"])
     )
 
-    schema = StructType.fromDDL("endpoint string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in COUNTS))
+    schema = StructType.fromDDL(WINDOW_SCHEMA)
     closed_windows = EventLog(folder / "windows", schema, WINDOW, "window_start")
 
     def progress() -> dict:
-        return folder.read_json(PROGRESS_FILE) if folder.has(PROGRESS_FILE) else {"batch": -1, "clock": None, "open": None}
+        return folder.read_json(PROGRESS_FILE) if folder.has(PROGRESS_FILE) else NO_PROGRESS
 
     def open_windows(last: dict) -> DataFrame:
         return folder.read_table(last["open"], schema) if last["open"] else small_table(folder.spark, [], schema)

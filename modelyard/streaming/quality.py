@@ -77,8 +77,10 @@ def track_quality(captured: DataFrame, truth: DataFrame, folder: Folder, thresho
         changes = materialize(predictions.table.merged(batch))
         before = materialize(predictions.table.read(only=changes))
         after = predictions.table.merged(before.unionByName(changes))
-        old, new = (predictions.visible(rows).withColumn("sign", F.lit(sign)) for rows, sign in ((before, -1), (after, 1)))
-        days = old.unionByName(new).where(has_valid_score()).groupBy("endpoint", utc_date(F.col("ts")).alias("report_date"))
+        old = predictions.visible(before).withColumn("sign", F.lit(-1))
+        new = predictions.visible(after).withColumn("sign", F.lit(1))
+        moves = old.unionByName(new).where(has_valid_score())
+        days = moves.groupBy("endpoint", utc_date(F.col("ts")).alias("report_date"))
         differences = days.agg(*[sum_where(flag, "sign").alias(cell) for cell, flag in flags.items()])
         # The report goes first: repeating its step needs the predictions as they were before this batch.
         report.upsert(differences.where(any_of(F.col(cell) != 0 for cell in CELLS)), f"batch-{batch_no}")

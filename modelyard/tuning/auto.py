@@ -28,11 +28,12 @@ LINEAR = "linear model, L2 penalty 0.0001"
 LINEAR_PENALTY = 0.0001
 # Tree candidates as (regressor, classifier, settings).
 TREES = {
-    "decision tree, depth 8": (DecisionTreeRegressor, DecisionTreeClassifier, {"maxDepth": 8, "minInstancesPerNode": 5}),
-    "random forest, 20 trees of depth 7": (RandomForestRegressor, RandomForestClassifier, {"maxDepth": 7, "numTrees": 20}),
+    "decision tree, depth 8": (DecisionTreeRegressor, DecisionTreeClassifier, dict(maxDepth=8, minInstancesPerNode=5)),
+    "random forest, 20 trees, depth 7": (RandomForestRegressor, RandomForestClassifier, dict(maxDepth=7, numTrees=20)),
 }
 RANKING_SCHEMA = """
-    target string, candidate_rank int, task string, metric string, n_validation bigint, candidate string, objective double
+    target string, candidate_rank int, task string, metric string, n_validation bigint,
+    candidate string, objective double
 """
 
 
@@ -67,7 +68,8 @@ def auto_ml(frame: DataFrame, key: str, target: str, features: Sequence[str], fo
     usable = frame.where(is_finite(col(target)) if is_regression else col(target).isNotNull())
     rows = weighted_split(usable.select(key, *map(col, [target, *features])), key, TRAIN_TEST)
     n_classes = F.lit(0) if is_regression else F.count_distinct(col(target))
-    n_train, n_validation, n_classes = rows.agg(F.count_if(in_split("train")), F.count_if(in_split("test")), n_classes).first()
+    sizes = [F.count_if(in_split(name)) for name in TRAIN_TEST]
+    n_train, n_validation, n_classes = rows.agg(*sizes, n_classes).first()
     task = "regression" if is_regression else "binary" if n_classes == 2 else "multiclass"
 
     rows = materialize(right_sized(rows, n_train, key).sortWithinPartitions(key))
@@ -78,7 +80,8 @@ def auto_ml(frame: DataFrame, key: str, target: str, features: Sequence[str], fo
     vectorizer, filled = Vectorizer(FeatureSpace(numeric, levels)), imputer.transform(train)
     label = col(target) if is_regression else level_number(target, classes) - 1
     label_kind = {} if is_regression else {"ml_attr": {"type": "nominal", "num_vals": max(len(classes), 2)}}
-    vectors = materialize(vectorizer.transform(filled).select("features", label.cast("double").alias("label", metadata=label_kind)))
+    label = label.cast("double").alias("label", metadata=label_kind)
+    vectors = materialize(vectorizer.transform(filled).select("features", label))
 
     def fit(settings: Settings) -> tuple[AutoModel | None, float | None]:
         if n_train == 0:

@@ -58,7 +58,13 @@ SPLINE_BODIES = {
         f"[{{{PLANT}",
         *["[{}]", "[]", "{}", "7", "null", "", None],
     ],
-    "text/csv": ["sepal_width,b,c,d\r\n3,1.5,0.2,p\r\n\r\n3,1.5,0.2,NA\r\n", "1,2,3,\n1,NA,x,q", "1,2,3,p\n1,2", "", None],
+    "text/csv": [
+        "sepal_width,b,c,d\r\n3,1.5,0.2,p\r\n\r\n3,1.5,0.2,NA\r\n",
+        "1,2,3,\n1,NA,x,q",
+        "1,2,3,p\n1,2",
+        "",
+        None,
+    ],
     "application/JSON": ["1,2,3,p", f"[{{{PLANT}}}]"],
     None: ["1,2,3,p", "\nsepal_width,b,c,d"],
 }
@@ -98,10 +104,16 @@ def _ids(count: int) -> list[int]:
 
 
 def _features(rng: random.Random, live: bool = False) -> dict:
-    values = {name: rng.choice([0, 1, 2, 40, 999, None] if name in CONTACT_NUMBERS else TEXTS) for name in CONTACT_FEATURES}
+    values = {
+        name: rng.choice([0, 1, 2, 40, 999, None] if name in CONTACT_NUMBERS else TEXTS) for name in CONTACT_FEATURES
+    }
     values["job"] = rng.choice(TEXTS + ODD_TEXTS)
     if live:
-        return values | {"age": rng.choice([-5, 30, 2000, None]), "housing": rng.choice(["a", "new"]), "pdays": -rng.randrange(2)}
+        return values | {
+            "age": rng.choice([-5, 30, 2000, None]),
+            "housing": rng.choice(["a", "new"]),
+            "pdays": -rng.randrange(2),
+        }
     return values | {"loan": None, "contact": "mobile", "previous": 7, "pdays": rng.choice([-1, 3, 999, None])}
 
 
@@ -109,7 +121,12 @@ def _contacts(rng: random.Random) -> pa.Table:
     economy = ("emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
     rows = [
         _features(rng)
-        | dict(zip(economy, [rng.choice([nan, inf, -inf, None, 0.1, -0.0, 0.0, -2.5]), None, 0.1, rng.random(), 5.0 * (key % 3)]))
+        | dict(
+            zip(
+                economy,
+                [rng.choice([nan, inf, -inf, None, 0.1, -0.0, 0.0, -2.5]), None, 0.1, rng.random(), 5.0 * (key % 3)],
+            )
+        )
         | {"contact_id": key, "duration": 1 if key == 0 else None, "y": rng.choice(["yes", "no", "no", "YES", None])}
         for key in _ids(230)
     ]
@@ -123,7 +140,12 @@ def _plants(rng: random.Random) -> pa.Table:
         return rng.choice([nan, inf, None, 90.0]) if rng.random() < 0.03 else rng.randrange(8) / 10 + 1
 
     rows = [
-        (key, measurement(), *([1.0] * 3 if key % 3 == 0 else [measurement() for _ in range(3)]), rng.choice(["p", "P", "q.r", "", None]))
+        (
+            key,
+            measurement(),
+            *([1.0] * 3 if key % 3 == 0 else [measurement() for _ in range(3)]),
+            rng.choice(["p", "P", "q.r", "", None]),
+        )
         for key in _ids(400)
     ]
     numbers = dict.fromkeys(["sepal_length", "sepal_width", "petal_length", "petal_width"], pa.float64())
@@ -147,7 +169,9 @@ def _vectors(rng: random.Random) -> pa.Table:
 
 def _ratings(rng: random.Random) -> pa.Table:
     words = [f"w{number}" for number in range(36)] + ["w1"] * 20 + ["W1", " w1", None]
-    rows = [(key, rng.choice(words), rng.choice(words), rng.choice([0, 2.5, 5, 5, 10, nan, inf, None])) for key in _ids(300)]
+    rows = [
+        (key, rng.choice(words), rng.choice(words), rng.choice([0, 2.5, 5, 5, 10, nan, inf, None])) for key in _ids(300)
+    ]
     return _table(rows, rating_id=pa.int64(), word_a=pa.string(), word_b=pa.string(), rating=pa.float64())
 
 
@@ -176,7 +200,12 @@ def _captured(rng: random.Random) -> pa.Table:
     rows += [rows[7]] * 150 + rng.sample(rows, 30)
     rng.shuffle(rows)
     texts = dict.fromkeys(["endpoint", "variant"], pa.string())
-    rest = {"caller_id": pa.int64(), "source_ip": pa.string(), "features": pa.struct(FEATURE_TYPES), "score": pa.float64()}
+    rest = {
+        "caller_id": pa.int64(),
+        "source_ip": pa.string(),
+        "features": pa.struct(FEATURE_TYPES),
+        "score": pa.float64(),
+    }
     return _table(rows, request_id=pa.int64(), ts=TIME, logged_at=TIME, **texts, **rest)
 
 
@@ -211,7 +240,9 @@ def _raw_requests(rng: random.Random) -> pa.Table:
     calls += [("word-vectors", rng.choice(["application/json", None]), body) for body in VECTOR_BODIES]
     rows = [(key, _request_time(key), *call) for key, call in enumerate(calls)] * 2
     rng.shuffle(rows)
-    return _table(rows, invocation_id=pa.int64(), ts=TIME, **dict.fromkeys(["endpoint", "content_type", "body"], pa.string()))
+    return _table(
+        rows, invocation_id=pa.int64(), ts=TIME, **dict.fromkeys(["endpoint", "content_type", "body"], pa.string())
+    )
 
 
 def _jobs(rng: random.Random) -> pa.Table:

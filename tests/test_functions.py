@@ -18,7 +18,9 @@ from modelyard.functions.text import csv_text, split_quoted, tokens
 from modelyard.functions.vectors import has_direction, is_complete, sparse_vector
 from modelyard.plans.sizing import small_table
 
-few_examples = settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck)
+few_examples = settings(
+    max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=HealthCheck
+)
 
 
 @pytest.fixture
@@ -28,7 +30,10 @@ def x(spark):
 
 
 def evaluate(spark, expression, values, data_type="string"):
-    return [row[0] for row in small_table(spark, [(value,) for value in values], f"x {data_type}").select(expression).collect()]
+    return [
+        row[0]
+        for row in small_table(spark, [(value,) for value in values], f"x {data_type}").select(expression).collect()
+    ]
 
 
 def test_draws_are_the_same_in_spark_and_in_python(spark, x):
@@ -49,9 +54,21 @@ def test_numbers_are_parsed_strictly(spark, x):
 
 
 def test_periods_are_in_utc_also_before_1970(spark, x):
-    times = [datetime(2025, 3, 9, 23, 59, 59, 999999, UTC), datetime(2025, 3, 10, tzinfo=UTC), datetime(1969, 12, 31, 5, 30, tzinfo=UTC)]
-    assert evaluate(spark, periods.utc_week(x), times, "timestamp") == [date(2025, 3, 3), date(2025, 3, 10), date(1969, 12, 29)]
-    assert evaluate(spark, periods.hour_name(x), times, "timestamp") == ["2025-03-09-23", "2025-03-10-00", "1969-12-31-05"]
+    times = [
+        datetime(2025, 3, 9, 23, 59, 59, 999999, UTC),
+        datetime(2025, 3, 10, tzinfo=UTC),
+        datetime(1969, 12, 31, 5, 30, tzinfo=UTC),
+    ]
+    assert evaluate(spark, periods.utc_week(x), times, "timestamp") == [
+        date(2025, 3, 3),
+        date(2025, 3, 10),
+        date(1969, 12, 29),
+    ]
+    assert evaluate(spark, periods.hour_name(x), times, "timestamp") == [
+        "2025-03-09-23",
+        "2025-03-10-00",
+        "1969-12-31-05",
+    ]
 
 
 def test_a_large_mapping_finds_every_key(spark, x):
@@ -94,7 +111,18 @@ def test_json_values_keep_their_types(spark, x):
 
 def test_only_one_whole_json_object_is_accepted(spark, x):
     # The broken documents are made up for the test.
-    broken = ['{"a":1} x', '{"a":1}]', '{"a":1},{"a":2}]', '{"a":1},null]', "{'a':1}", '{"a":NaN}', '[{"a":1}]', "null", "", None]
+    broken = [
+        '{"a":1} x',
+        '{"a":1}]',
+        '{"a":1},{"a":2}]',
+        '{"a":1},null]',
+        "{'a':1}",
+        '{"a":NaN}',
+        '[{"a":1}]',
+        "null",
+        "",
+        None,
+    ]
     assert evaluate(spark, parse_object(x, ["a"]).isNull(), broken) == [True] * len(broken)
 
 

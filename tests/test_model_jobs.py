@@ -48,7 +48,9 @@ def complete_vectors(data_dir):
 
 
 def corpus_tokens(data_dir):
-    tokens = read_pandas(data_dir, "corpus_lines").set_index("line_id").text.str.findall(r"[^ \t\r\n]+").explode().dropna()
+    tokens = (
+        read_pandas(data_dir, "corpus_lines").set_index("line_id").text.str.findall(r"[^ \t\r\n]+").explode().dropna()
+    )
     return tokens[tokens.map(tokens.value_counts()) >= 5]
 
 
@@ -90,7 +92,9 @@ def test_boosted_trees_predict_acceptance(spark, data, tmp_path):
 
     test = scores[scores.split == "test"]
     assert rank_auc(test.label, test.score) > 0.78
-    assert json.loads((tmp_path / "test_quality.json").read_text())["auc"] == pytest.approx(rank_auc(test.label, test.score))
+    assert json.loads((tmp_path / "test_quality.json").read_text())["auc"] == pytest.approx(
+        rank_auc(test.label, test.score)
+    )
     assert pd.read_parquet(tmp_path / "test_confusion").n_rows.sum() == len(test)
     written = [line for part in (tmp_path / "channels/train").glob("part-*") for line in part.read_text().splitlines()]
     assert sorted(written) == sorted(expected.line[expected.split == "train"])
@@ -135,9 +139,13 @@ def test_chain_imputes_scales_and_predicts(spark, any_data):
     rows = read_pandas(any_data, "flower_measurements").sort_values("specimen_id").replace([np.inf, -np.inf], np.nan)
     train = trains(rows.specimen_id) & rows.sepal_length.notna()
     filled = rows[NUMBERS].fillna(rows[NUMBERS][train].mean())
-    inputs = np.hstack([(filled - filled[train].mean()) / filled[train].std(ddof=0), flags(rows.species, rows.species[train])])
+    inputs = np.hstack(
+        [(filled - filled[train].mean()) / filled[train].std(ddof=0), flags(rows.species, rows.species[train])]
+    )
     expected = ridge(inputs[train], rows.sepal_length[train].to_numpy(), plants.CHAIN_PENALTY)(inputs)
-    np.testing.assert_allclose(by_key(plants.chained_model_score(spark, any_data), "specimen_id").prediction, expected, atol=1e-9)
+    np.testing.assert_allclose(
+        by_key(plants.chained_model_score(spark, any_data), "specimen_id").prediction, expected, atol=1e-9
+    )
 
 
 def test_ridge_search(spark, any_data):
@@ -158,7 +166,9 @@ def test_warm_started_search(spark, any_data, tmp_path):
     assert len(trials) == 15 and list(trials.index[trials.is_best]) == [trials.validation_mse.idxmin()]
     for (degree, log_penalty), trial in trials.iterrows():
         assert trial.origin == ("parent" if degree < 3 and log_penalty % 2 else "new")
-        assert trial.validation_mse == pytest.approx(validation_mse(measured(any_data), 10.0**log_penalty, degree, False), rel=1e-7)
+        assert trial.validation_mse == pytest.approx(
+            validation_mse(measured(any_data), 10.0**log_penalty, degree, False), rel=1e-7
+        )
 
 
 def test_automatic_selection_infers_each_task(spark, data, tmp_path):
@@ -204,7 +214,9 @@ def test_cut_forest_finds_extreme_plants(spark, any_data):
 
 def test_spline_terms_are_least_squares(spark, data, tmp_path):
     terms = by_key(splines.train_from_files(spark, data, str(tmp_path)), "term_no")
-    rows = run_sql(sql_of("formats.channel_scan"), data).to_pandas().query("channel == 'train'").dropna(subset=list(MEASUREMENTS))
+    rows = run_sql(
+        sql_of("formats.channel_scan"), data
+    ).to_pandas().query("channel == 'train'").dropna(subset=list(MEASUREMENTS))
     features = pd.get_dummies(rows, columns=["species"], dtype=float)
 
     def factor(feature, knot, sign):
@@ -213,7 +225,9 @@ def test_spline_terms_are_least_squares(spark, data, tmp_path):
     basis = np.column_stack([factor(*term[2:5]) * factor(*term[5:8]) for term in terms.itertuples()])
     mse = np.mean((basis @ terms.coefficient - rows.sepal_length) ** 2)
     np.testing.assert_allclose(terms.coefficient, np.linalg.lstsq(basis, rows.sepal_length)[0], atol=1e-7)
-    np.testing.assert_allclose(terms[["n_rows", "mse", "gcv"]].iloc[0], [len(rows), mse, mse / (1 - (2 * len(terms) - 1) / len(rows)) ** 2])
+    np.testing.assert_allclose(
+        terms[["n_rows", "mse", "gcv"]].iloc[0], [len(rows), mse, mse / (1 - (2 * len(terms) - 1) / len(rows)) ** 2]
+    )
     assert mse < 0.08 and f"mse: {terms.mse[0]}" in (tmp_path / "training.log").read_text()
 
 
@@ -229,7 +243,9 @@ def test_served_predictions_are_near_the_truth(spark, data):
     replies, rows = by_key(splines.serve_requests(spark, data), "invocation_id", "row_no"), measured(data)
     decoded = run_sql(sql_of("formats.decode_payloads"), data).to_pandas()
     answerable = decoded[~decoded.invocation_id.isin(decoded.invocation_id[decoded[NUMBERS].isna().any(axis=1)])]
-    pd.testing.assert_frame_equal(replies[NUMBERS], answerable.set_index(["invocation_id", "row_no"]).sort_index()[NUMBERS])
+    pd.testing.assert_frame_equal(
+        replies[NUMBERS], answerable.set_index(["invocation_id", "row_no"]).sort_index()[NUMBERS]
+    )
     known = rows[NUMBERS].to_numpy()
     nearest = [((known - point) ** 2).sum(axis=1).argmin() for point in replies[NUMBERS].to_numpy()]
     assert np.abs(replies.prediction.to_numpy() - rows.sepal_length.to_numpy()[nearest]).mean() < 0.3
@@ -245,8 +261,13 @@ def test_word_vectors_cover_the_vocabulary_and_are_published(spark, data, tmp_pa
     assert learned.spearman.iloc[0] == pytest.approx(np.corrcoef(cosines.rank(), rated.rating.rank())[0, 1], abs=1e-6)
     assert learned.spearman.iloc[0] > 0.3
 
-    lines = [line.split(" ") for part in sorted((tmp_path / "vectors").glob("part-*")) for line in part.read_text().split("\n")[:-1]]
-    assert {len(line) for line in lines} == {101} and learned.occurrences[[line[0] for line in lines]].is_monotonic_decreasing
+    lines = [
+        line.split(" ")
+        for part in sorted((tmp_path / "vectors").glob("part-*"))
+        for line in part.read_text().split("\n")[:-1]
+    ]
+    assert {len(line) for line in lines} == {101}
+    assert learned.occurrences[[line[0] for line in lines]].is_monotonic_decreasing
 
 
 def test_word_map(spark, any_data):
@@ -273,10 +294,13 @@ def test_most_true_neighbours_are_found(spark, any_data):
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = unit @ unit.T - 3 * np.eye(len(unit))
 
-    found = words.word_neighbors(spark, any_data).toPandas().sort_values(["word", "cosine", "neighbor"], ascending=[True, False, True])
+    found = words.word_neighbors(spark, any_data).toPandas().sort_values(
+        ["word", "cosine", "neighbor"], ascending=[True, False, True]
+    )
     asked, answers = names.get_indexer(found.word), names.get_indexer(found.neighbor)
     np.testing.assert_allclose(found.cosine, cosines[asked, answers], atol=1e-9)
-    assert (found.neighbor_rank == found.groupby("word").cumcount() + 1).all() and not found.duplicated(["word", "neighbor"]).any()
+    assert (found.neighbor_rank == found.groupby("word").cumcount() + 1).all()
+    assert not found.duplicated(["word", "neighbor"]).any()
     assert (found.cosine >= np.sort(cosines)[asked, -10] - 1e-12).sum() >= 0.9 * 10 * len(names)
 
 
@@ -313,12 +337,16 @@ def test_pair_embeddings_predict_ratings(spark, data):
 def test_foreign_addresses_stand_out(spark, data):
     scored = pairs.entity_address_anomaly(spark, data).toPandas()
     network = scored.source_ip.str.rsplit(".", n=1).str[0]
-    share = scored.groupby(["caller_id", network]).n_requests.transform("sum") / scored.groupby("caller_id").n_requests.transform("sum")
+    share = scored.groupby(
+        ["caller_id", network]
+    ).n_requests.transform("sum") / scored.groupby("caller_id").n_requests.transform("sum")
     assert rank_auc(share < 0.2, scored.anomaly_score) > 0.9
 
 
 def test_sampled_attributions_are_near_the_exact_ones(spark, small_data):
-    estimated = by_key(explanations.sampled_attributions(spark, small_data), "contact_id", "feature").attribution.unstack()
+    estimated = by_key(
+        explanations.sampled_attributions(spark, small_data), "contact_id", "feature"
+    ).attribution.unstack()
     rows = read_pandas(small_data, "campaign_contacts").set_index("contact_id").sort_index()
     model = read_pandas(small_data, "model_variants").set_index("variant").loc["deposit-web-a"]
     shifts, at_baseline = pd.DataFrame(0.0, rows.index, estimated.columns), model.intercept
@@ -353,7 +381,8 @@ def test_approximate_profile_stays_within_its_error(spark, any_data):
     assert len(profile) == 17 * requests.endpoint.nunique()
     for (endpoint, name), figures in profile.iterrows():
         values = requests[name][requests.endpoint == endpoint].dropna()
-        assert figures.n_values == len(values) and figures.n_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2)
+        assert figures.n_values == len(values)
+        assert figures.n_distinct == pytest.approx(values.nunique(), rel=0.05, abs=2)
         for share, quartile in zip((0.25, 0.5, 0.75), figures[["p25", "p50", "p75"]]):
             if name in ("score", *CONTACT_NUMBERS) and len(values):
                 assert (values < quartile).mean() <= share + 0.01 and (values <= quartile).mean() >= share - 0.01
@@ -366,4 +395,6 @@ def test_tensor_shards_give_the_same_bits_back(spark, any_data):
     imported = by_key(formats.tensor_shard_io(spark, any_data), "word_id")
     assert list(imported.index) == list(rows.word_id)
     assert np.stack(imported.vector).tobytes() == np.stack(rows.vector).tobytes()
-    assert all(sorted(numbers) == list(range(min(len(numbers), 1000))) for _, numbers in imported.groupby("shard").row_no)
+    assert all(
+        sorted(numbers) == list(range(min(len(numbers), 1000))) for _, numbers in imported.groupby("shard").row_no
+    )

@@ -56,7 +56,9 @@ def test_stages_work_in_a_spark_pipeline(numbers, folder):
 
 
 def test_a_model_with_a_nameless_function_cannot_be_saved(spark, folder):
-    model = CustomEstimator(lambda rows: {"n": rows.count()}, lambda rows, state: rows.limit(state["n"])).fit(spark.range(2))
+    model = CustomEstimator(
+        lambda rows: {"n": rows.count()}, lambda rows, state: rows.limit(state["n"])
+    ).fit(spark.range(2))
     assert model.transform(spark.range(5)).count() == 2
     with pytest.raises(ValueError, match="top level of a module"):
         folder.save_model("model", model)
@@ -64,7 +66,14 @@ def test_a_model_with_a_nameless_function_cannot_be_saved(spark, folder):
 
 def test_any_stored_model_can_score(numbers, folder):
     folder.write_json("model.json", {"factor": 3})
-    scored = score_with_stored_model(numbers(x=[1, 2]), (folder / "model.json").uri, json.loads, lambda model, batch: model["factor"] * batch.x, ["x"], "y")
+    scored = score_with_stored_model(
+        numbers(x=[1, 2]),
+        (folder / "model.json").uri,
+        json.loads,
+        lambda model, batch: model["factor"] * batch.x,
+        ["x"],
+        "y",
+    )
     assert rows_of(scored.select("y")) == [(3.0,), (6.0,)]
 
 
@@ -88,12 +97,17 @@ def test_equal_vectors_have_no_spread(table):
 def test_both_logistic_solvers_find_the_same_optimum(table, monkeypatch):
     generator = np.random.default_rng(2)
     values = generator.normal(size=200).tolist()
-    rows = table("id int, x double, kind string, label int", *[(n, x, "ab"[n % 2], int(x + n % 2 > generator.normal())) for n, x in enumerate(values)])
+    rows = table(
+        "id int, x double, kind string, label int",
+        *[(n, x, "ab"[n % 2], int(x + n % 2 > generator.normal())) for n, x in enumerate(values)],
+    )
     exact = logistic.fit_logistic(rows, "label", ["x", "kind"], 0.01)
     monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", 0)
     wide = logistic.fit_logistic(rows, "label", ["x", "kind"], 0.01)
     assert exact.converged and exact.passes < 10
-    np.testing.assert_allclose(predictions(exact, rows, "probabilities"), predictions(wide, rows, "probabilities"), atol=1e-5)
+    np.testing.assert_allclose(
+        predictions(exact, rows, "probabilities"), predictions(wide, rows, "probabilities"), atol=1e-5
+    )
 
 
 def exhaustive_tree(features, gradient, hessian, settings, depth):
@@ -105,7 +119,12 @@ def exhaustive_tree(features, gradient, hessian, settings, depth):
 
     merit, value = merit_and_value(slice(None))
     values = np.full(len(gradient), settings.eta * value)
-    lefts = [(x <= cut) | (np.isnan(x) & missing_left) for x in features.T for cut in np.unique(x) for missing_left in (True, False)]
+    lefts = [
+        (x <= cut) | (np.isnan(x) & missing_left)
+        for x in features.T
+        for cut in np.unique(x)
+        for missing_left in (True, False)
+    ]
     lefts = [left for left in lefts if min(hessian[left].sum(), hessian[~left].sum()) >= settings.min_child_weight]
     gains = [merit_and_value(left)[0] + merit_and_value(~left)[0] - merit for left in lefts]
     if depth and max(gains, default=0) > settings.gamma:
@@ -125,7 +144,9 @@ def boosting_rows(numbers):
 @pytest.mark.parametrize("objective", ["logistic", "squared"])
 def test_boosting_without_overlap_equals_an_exhaustive_search(boosting_rows, objective):
     features, labels, rows = boosting_rows
-    settings = BoostingSettings(objective, num_round=3, max_depth=3, gamma=0.3, min_child_weight=4, alpha=0.5, overlap=False)
+    settings = BoostingSettings(
+        objective, num_round=3, max_depth=3, gamma=0.3, min_child_weight=4, alpha=0.5, overlap=False
+    )
     margins = np.full(len(labels), np.log(labels.sum() / (~labels).sum()) if objective == "logistic" else labels.mean())
     for _ in range(settings.num_round + 1):
         expected = 1 / (1 + np.exp(-margins)) if objective == "logistic" else margins
@@ -139,7 +160,9 @@ def test_overlapping_trees_lower_the_loss_and_ignore_row_order(boosting_rows, fo
     _, labels, rows = boosting_rows
     settings = BoostingSettings("logistic", num_round=20, max_depth=3, eta=0.1, subsample=0.8)
     model, shuffled = (
-        fit_boosted_trees(frame, None, F.col("label"), ["a", "b"], F.col("id"), settings) for frame in (rows, rows.repartition(5, "a"))
+        fit_boosted_trees(frame, None, F.col("label"), ["a", "b"], F.col("id"), settings) for frame in (
+            rows, rows.repartition(5, "a")
+        )
     )
     chances = predictions(saved_and_reloaded(model, folder), rows)
     assert model.trees == shuffled.trees and len(model.trees) == 20
@@ -150,7 +173,9 @@ def test_overlapping_trees_lower_the_loss_and_ignore_row_order(boosting_rows, fo
 def test_boosting_stops_when_validation_no_longer_improves(boosting_rows):
     *_, rows = boosting_rows
     opposite = rows.withColumn("label", 1 - F.col("label"))
-    model = fit_boosted_trees(rows, opposite, F.col("label"), ["a", "b"], F.col("id"), BoostingSettings("logistic", max_depth=2, patience=2))
+    model = fit_boosted_trees(
+        rows, opposite, F.col("label"), ["a", "b"], F.col("id"), BoostingSettings("logistic", max_depth=2, patience=2)
+    )
     assert (len(model.trees), len(model.history)) == (0, 3)
     with pytest.raises(ValueError, match="eta"):
         replace(BoostingSettings("logistic"), eta=0)
@@ -183,7 +208,9 @@ def test_the_spline_program_trains_and_then_serves(spark, awkward_data, folder):
     spline_service.main(["train", folder.path])
     spline_service.main(["serve", folder.path])
     assert [line.split()[0] for line in folder.read_text("training.log").splitlines()] == ["gcv:", "mse:"]
-    assert [row.prediction for row in folder.read_table("serving/replies").collect()] == pytest.approx([0] * 7, abs=1e-9)
+    assert (
+        [row.prediction for row in folder.read_table("serving/replies").collect()] == pytest.approx([0] * 7, abs=1e-9)
+    )
     reasons = {row.reason for row in folder.read_table("serving/rejected").collect()}
     assert reasons == {"no_body", "not_a_json_table", "not_a_number", "wrong_field_count"}
 
@@ -200,8 +227,14 @@ def test_nearest_neighbours_equal_a_full_comparison(numbers, n_train):
 
 def test_pairs_never_seen_together_can_be_scored(table, folder):
     visits = [(caller, f"net{caller % 3}-{host}") for caller in range(30) for host in range(5) if (caller + host) % 4]
-    model = saved_and_reloaded(fit_pair_anomaly(table("caller int, address string", *visits), "caller", "address"), folder)
-    scores = dict(model.transform(table("caller int, address string", (0, "net0-0"), (0, "net1-0"), (0, "new"))).drop("caller").collect())
+    model = saved_and_reloaded(
+        fit_pair_anomaly(table("caller int, address string", *visits), "caller", "address"), folder
+    )
+    scores = dict(
+        model.transform(
+            table("caller int, address string", (0, "net0-0"), (0, "net1-0"), (0, "new"))
+        ).drop("caller").collect()
+    )
     assert scores["net0-0"] < 0.1 and scores["net1-0"] > 0.4 and scores["new"] == 1
 
 

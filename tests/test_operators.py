@@ -7,6 +7,7 @@ from pathlib import Path
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import functions as F
 
 from modelyard.jobs import inputs
@@ -15,16 +16,21 @@ from modelyard.jobs.preparation import shuffle_shards
 from modelyard.operators import batch_transform, bias, metrics, monitoring, splits, words
 from modelyard.operators.labels import LabelledPredictions
 from modelyard.operators.profile import profile
-from modelyard.operators.shapley import Coalitions, shapley_values
+from modelyard.operators.shapley import Coalitions, explain
 from tests.compare import assert_same_rows, rank_auc, rows_of, run_sql, sql_of
 
 
 def test_splits_do_not_depend_on_partitioning(spark):
-    for split in (lambda rows: splits.weighted_split(rows, "id", {"a": 1, "b": 0, "c": 3}), lambda rows: splits.exact_split(rows, "id", 0.29, "s")):
+    for split in (
+        lambda rows: splits.weighted_split(rows, "id", {"a": 1, "b": 0, "c": 3}),
+        lambda rows: splits.exact_split(rows, "id", 0.29, "s"),
+    ):
         assert rows_of(split(spark.range(100))) == rows_of(split(spark.range(100).repartition(7)))
 
 
-@pytest.mark.parametrize("n_rows, share, n_train", [(100, 0.29, 29), (10_001, 0.7, 7000), (1, 0.7, 0), (5, 1, 5), (0, 0.7, 0)])
+@pytest.mark.parametrize(
+    "n_rows, share, n_train", [(100, 0.29, 29), (10_001, 0.7, 7000), (1, 0.7, 0), (5, 1, 5), (0, 0.7, 0)]
+)
 def test_an_exact_split_has_the_exact_size(spark, n_rows, share, n_train):
     assert splits.exact_split(spark.range(n_rows), "id", share, "s").where(splits.in_split("train")).count() == n_train
 
@@ -52,14 +58,17 @@ def test_auc_counts_ties_half_and_is_not_flipped(table, many_partitions):
     scores = (generator.random(500) - 0.3 * labels).round(1)
     rows = table("label int, score double", *zip(labels.tolist(), scores.tolist()), (None, 0.5), (1, None))
     label, score = F.col("label"), F.col("score")
-    assert metrics.area_under_roc(rows, label, score) == pytest.approx(rank_auc(labels, scores)) and rank_auc(labels, scores) < 0.5
+    assert metrics.area_under_roc(rows, label, score) == pytest.approx(rank_auc(labels, scores))
+    assert rank_auc(labels, scores) < 0.5
     assert metrics.area_under_roc(rows.where("label = 1"), label, score) is None
     assert {row.fpr for row in metrics.roc_curve(rows.where("label = 1"), label, score).collect()} == {None}
 
 
 def test_a_report_on_three_classes(table):
     rows = table("actual string, guess string", *zip("aabbc", "abbba"))
-    report = metrics.classification_report(rows, F.col("actual"), F.col("guess"), "abc").select("class_name", "precision_score", "recall_score")
+    report = metrics.classification_report(rows, F.col("actual"), F.col("guess"), "abc").select(
+        "class_name", "precision_score", "recall_score"
+    )
     assert rows_of(report) == [("a", 0.5, 0.5), ("b", 2 / 3, 1.0), ("c", None, 0.0), ("macro", None, 0.5)]
 
 
@@ -85,7 +94,9 @@ def test_edited_constraints_are_obeyed(table, folder):
     document.write_text(document.read_text().replace('"b"', '"c"'))
 
     live = table("n double, kind string, new int", (-1.5, "c", 1), (nan, "b", 1), (3.0, "a", 1))
-    checks = monitoring.check_constraints(live, monitoring.stored_or_suggested_constraints(folder, training, training.columns))
+    checks = monitoring.check_constraints(
+        live, monitoring.stored_or_suggested_constraints(folder, training, training.columns)
+    )
     assert rows_of(checks.where("violated").select("feature", "rule_name", "n_broken")) == [
         ("gone", "missing_column", 3),
         ("kind", "allowed", 1),
@@ -107,7 +118,9 @@ def test_a_monitor_run_over_recent_traffic_keeps_the_older_reports(spark, awkwar
 
 
 def test_increments_of_labels_may_come_in_any_order_and_twice(spark, awkward_data, folder):
-    captured, truth, stored = inputs.captured(spark, awkward_data), inputs.truth(spark, awkward_data), LabelledPredictions(folder)
+    captured, truth, stored = (
+        inputs.captured(spark, awkward_data), inputs.truth(spark, awkward_data), LabelledPredictions(folder)
+    )
     stored.load(captured.limit(0), truth.where("label = 1"))
     assert stored.read().isEmpty()
     for _ in range(2):
@@ -122,13 +135,14 @@ def test_shapley_values_are_the_mean_gain_over_all_orders(table):
         values = baseline | {name: row[name] for name in members}
         return values["a"] * values["b.c"] * (5 if values["kind"] else 1) + values["a"]
 
-    def model(rows):
-        return rows.withColumn("worth", F.expr("a * `b.c` * if(kind IS NULL, 1, 5) + a"))
-
-    gains = [[worth(order[: order.index(name) + 1]) - worth(order[: order.index(name)]) for name in row] for order in permutations(row)]
+    model = SQLTransformer(statement="SELECT *, a * `b.c` * if(kind IS NULL, 1, 5) + a AS worth FROM __THIS__")
+    gains = [
+        [worth(order[: order.index(name) + 1]) - worth(order[: order.index(name)]) for name in row]
+        for order in permutations(row)
+    ]
     rows = table("id int, a double, `b.c` double, kind string", (1, *row.values()))
-    exact = shapley_values(rows, "id", baseline, model, "worth").first()
-    sampled = shapley_values(rows, "id", baseline, model, "worth", Coalitions.sampled(3, 1)).first()
+    exact = explain(rows, "id", baseline, model, "worth").first()
+    sampled = explain(rows, "id", baseline, model, "worth", Coalitions.sampled(3, 1)).first()
     assert exact == pytest.approx([1, worth(row), worth([]), *np.mean(gains, axis=0)])
     assert sum(sampled[3:]) == pytest.approx(worth(row) - worth([]))
 
@@ -146,7 +160,9 @@ def test_a_stopped_batch_transform_finishes_without_redoing_files(table, folder,
 
     def transform():
         outcome = {"malformed": F.col("record_no") == 5, "prediction": F.col("record_no") / 2}
-        return batch_transform.transform_files(records, lambda frame: frame.withColumns(outcome), folder, files_per_wave=3)
+        return batch_transform.transform_files(
+            records, lambda frame: frame.withColumns(outcome), folder, files_per_wave=3
+        )
 
     def stop_before_second_marker(results, wave, write=batch_transform._write_wave):
         write(results, wave)
@@ -161,6 +177,8 @@ def test_a_stopped_batch_transform_finishes_without_redoing_files(table, folder,
     assert transform().count() == transform().count() == len(rows)
     assert finished and all(path.exists() for path in finished)
     for file in range(6):
-        text = "".join(part.read_text() for part in sorted(Path(folder.path).glob(f"wave-*/outputs/file_id={file}/part-*")))
+        text = "".join(
+            part.read_text() for part in sorted(Path(folder.path).glob(f"wave-*/outputs/file_id={file}/part-*"))
+        )
         expected = [{"record": {"n": n}, "record_no": n, "prediction": n / 2} for n in range(1, 10) if n != 5]
         assert list(map(json.loads, text.splitlines())) == expected

@@ -46,7 +46,11 @@ def store_of(request, table, folder):
     def build(files):
         files = {path: content.encode() if isinstance(content, str) else content for path, content in files.items()}
         if request.param == "table":
-            return TableStore(table("file_id long, path string, content binary", *[(n, *file) for n, file in enumerate(files.items())]))
+            return TableStore(
+                table(
+                    "file_id long, path string, content binary", *[(n, *file) for n, file in enumerate(files.items())]
+                )
+            )
         write_files(folder / "a root+50%", files)
         return FolderStore(folder / "a root+50%")
 
@@ -76,14 +80,23 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(store_of, setting)
     lines = ["" if number % 5 == 0 else f"line\r{number} é" for number in range(1, 1001)]
     store = store_of({"in/a b+c%20.txt": "\r\n".join(lines), "in/other.csv": "x", "out/b.txt": "y"})
     found = store.lines("in/", [".txt"]).select("path", "line_no", "line")
-    assert sorted(found.collect()) == [("in/a b+c%20.txt", number, line) for number, line in enumerate(lines, 1) if line]
+    assert sorted(found.collect()) == [
+        ("in/a b+c%20.txt", number, line) for number, line in enumerate(lines, 1) if line
+    ]
     assert store.lines("absent/", [".txt"]).count() == 0
 
 
 def test_malformed_delimited_lines_keep_their_text(store_of):
     store = store_of({"a.csv": '﻿name;size\n"x;y";1\n"open;2\nz\n', "b.csv": "7,w\n"})
-    rows = read_delimited(store.lines("", [".csv"]), StructType.fromDDL("size int, name string"), "size").drop("file_id")
-    assert rows_of(rows) == [(1, False, None, 7, "w"), (2, False, None, 1, "x;y"), (3, True, '"open;2', None, None), (4, True, "z", None, None)]
+    rows = (
+        read_delimited(store.lines("", [".csv"]), StructType.fromDDL("size int, name string"), "size").drop("file_id")
+    )
+    assert rows_of(rows) == [
+        (1, False, None, 7, "w"),
+        (2, False, None, 1, "x;y"),
+        (3, True, '"open;2', None, None),
+        (4, True, "z", None, None),
+    ]
 
 
 def test_channels_set_ragged_lines_aside(store_of):
@@ -107,17 +120,29 @@ def test_sparse_lines_are_rejected_with_a_reason(store_of):
 
 def test_exported_sparse_lines_read_back(spark, awkward_data, folder):
     exported = formats.libsvm_export(spark, awkward_data, folder.path)
-    rows, rejected = read_libsvm(FolderStore(folder / "lines").lines("", [".txt"]), len(folder.read_json("features.json")))
+    rows, rejected = read_libsvm(
+        FolderStore(folder / "lines").lines("", [".txt"]), len(folder.read_json("features.json"))
+    )
     assert rejected.isEmpty()
-    lines = [" ".join([f"{row.label:.0f}", *map("{}:{:.0f}".format, row.indices, row.entries)]) for row in rows.collect()]
+    lines = [
+        " ".join([f"{row.label:.0f}", *map("{}:{:.0f}".format, row.indices, row.entries)]) for row in rows.collect()
+    ]
     assert sorted(lines) == sorted(row.line for row in exported.collect())
 
 
 def test_malformed_json_records_keep_their_text(store_of):
     store = store_of({"a.jsonl": '{"n":1}\n\n{"n":', "b.json": '[{"n":1,"n":2},[3],"{}"]', "c.json": "[{"})
     records = read_json_dataset(store, "", StructType.fromDDL("n int"))
-    assert rows_of(records.where("NOT malformed").select("path", "record_no", "n")) == [("a.jsonl", 1, 1), ("b.json", 1, 2)]
-    assert rows_of(records.where("malformed").select("record_no", "text")) == [(1, "[{"), (2, "[3]"), (3, '"{}"'), (3, '{"n":')]
+    assert rows_of(records.where("NOT malformed").select("path", "record_no", "n")) == [
+        ("a.jsonl", 1, 1),
+        ("b.json", 1, 2),
+    ]
+    assert rows_of(records.where("malformed").select("record_no", "text")) == [
+        (1, "[{"),
+        (2, "[3]"),
+        (3, '"{}"'),
+        (3, '{"n":'),
+    ]
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
@@ -126,7 +151,9 @@ def test_archives(store_of):
     whole = {"a.zip": zipped(*members, ("d/", b"")), "a.tar.gz": tarred(*members, ("link", None))}
     cut = {"cut.zip": whole["a.zip"][:-30], "cut.tar.gz": whole["a.tar.gz"][:-4], "text.zip": b"no archive"}
     rows, rejected = read_archives(store_of(whole | cut).files("", ARCHIVE_SUFFIXES))
-    assert rows_of(rows.drop("file_id")) == sorted([("d/a.txt", 1, " x"), ("d/a.txt", 2, ""), ("d/a.txt", 3, "y\rz")] * 2)
+    assert rows_of(rows.drop("file_id")) == sorted(
+        [("d/a.txt", 1, " x"), ("d/a.txt", 2, ""), ("d/a.txt", 3, "y\rz")] * 2
+    )
     reasons = {"not_a_regular_file": 2, "not_utf8": 2, "replaced_by_later_entry": 2, "unreadable_archive": 3}
     assert dict(rejected.groupBy("reason").count().collect()) == reasons
 
@@ -179,7 +206,9 @@ def test_records_read_back(table, folder, sparse):
 
 
 def test_records_are_valid_protocol_buffers_and_damage_is_noticed(table, folder):
-    write_records(table("uid string, label float, features array<float>", ("7", 1.0, [0.0] * 299 + [2.5])), folder, sparse=True)
+    write_records(
+        table("uid string, label float, features array<float>", ("7", 1.0, [0.0] * 299 + [2.5])), folder, sparse=True
+    )
     (file,) = Path(folder.path).glob("files/*.rec")
     magic, size = struct.unpack_from("<II", file.read_bytes())
     record = record_class().FromString(file.read_bytes()[8 : 8 + size])
@@ -194,19 +223,29 @@ def test_records_are_valid_protocol_buffers_and_damage_is_noticed(table, folder)
 
 def test_request_bodies_decode_to_the_original_values(table, many_partitions):
     rows = [(key, key or None, ['a,"b"\n', "", " c ", "\x01\\é"][key % 4]) for key in range(25)]
-    bodies = encode_requests(table("id int, n int, text string", *reversed(rows)), "id", ["n", "text"], 10).sort("batch_no").toPandas()
+    bodies = encode_requests(
+        table("id int, n int, text string", *reversed(rows)), "id", ["n", "text"], 10
+    ).sort("batch_no").toPandas()
     as_json, as_csv = (bodies[bodies.content_type == kind] for kind in ("application/json", "text/csv"))
     assert list(as_csv.n_rows) == [10, 10, 5]
     assert [tuple(row) for body in as_json.body for row in json.loads(body)["instances"]] == [row[1:] for row in rows]
-    assert [row for body in as_csv.body for row in csv.reader(io.StringIO(body))] == [[str(n or ""), text] for _, n, text in rows]
+    assert [row for body in as_csv.body for row in csv.reader(io.StringIO(body))] == [
+        [str(n or ""), text] for _, n, text in rows
+    ]
 
 
 def test_rejected_requests_keep_their_body_and_reason(table):
     calls = [(1, "text/csv", "1,2"), (2, "text/csv", "1"), (3, "application/json", "[1]"), (4, None, None)]
-    parsed = parse_table_requests(table("id int, content_type string, body string", *calls), StructType.fromDDL("a double, b string"))
+    parsed = parse_table_requests(
+        table("id int, content_type string, body string", *calls), StructType.fromDDL("a double, b string")
+    )
     rows, rejected = expand_requests(parsed, ["id"])
     assert rows_of(rows) == [(1, 1, 1.0, "2")]
-    assert rows_of(rejected.drop("content_type")) == [(2, "1", "wrong_field_count"), (3, "[1]", "not_a_json_table"), (4, None, "no_body")]
+    assert rows_of(rejected.drop("content_type")) == [
+        (2, "1", "wrong_field_count"),
+        (3, "[1]", "not_a_json_table"),
+        (4, None, "no_body"),
+    ]
 
 
 def test_a_rerun_replaces_only_its_own_periods(table, folder):

@@ -13,7 +13,9 @@ from modelyard.sources.incremental import EventLog, UpsertTable
 from tests.compare import assert_same_rows, run_sql, sql_of
 
 STREAMED = ("captured_predictions", "ground_truth", "scoring_requests", "training_logs")
-JOBS = {name: job for name, job in all_jobs().items() if name.startswith("streams.") or name == "splines.serve_requests"}
+JOBS = {
+    name: job for name, job in all_jobs().items() if name.startswith("streams.") or name == "splines.serve_requests"
+}
 
 
 def deliver(source: str, target: Path, part: int, in_logged_order: bool) -> None:
@@ -23,7 +25,9 @@ def deliver(source: str, target: Path, part: int, in_logged_order: bool) -> None
         if in_logged_order and "logged_at" in rows.column_names:
             rows = rows.sort_by("logged_at")
         (target / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(rows.take(np.array_split(np.arange(len(rows)), 3)[part]), target / f"{name}.parquet/{part}.parquet")
+        pq.write_table(
+            rows.take(np.array_split(np.arange(len(rows)), 3)[part]), target / f"{name}.parquet/{part}.parquet"
+        )
 
 
 def failing_after(write):
@@ -36,7 +40,9 @@ def failing_after(write):
 
 @pytest.mark.parametrize("name", JOBS)
 def test_three_deliveries_and_a_crash(spark, awkward_data, tmp_path, monkeypatch, name):
-    data = Path(shutil.copytree(awkward_data, tmp_path / "data", ignore=lambda *_: [f"{table}.parquet" for table in STREAMED]))
+    data = Path(
+        shutil.copytree(awkward_data, tmp_path / "data", ignore=lambda *_: [f"{table}.parquet" for table in STREAMED])
+    )
 
     def run_after_delivery(part):
         deliver(awkward_data, data, part, in_logged_order=name == "streams.monitor_requests")

@@ -25,7 +25,11 @@ class Parabola:
 
 
 def test_random_settings_stay_in_range_and_do_not_move():
-    ranges = {"rate": Continuous(1e-4, 1, logarithmic=True), "depth": Integer(1, 3), "prune": Categorical([True, False])}
+    ranges = {
+        "rate": Continuous(1e-4, 1, logarithmic=True),
+        "depth": Integer(1, 3),
+        "prune": Categorical([True, False]),
+    }
     drawn = random_search(ranges, 200)
     assert {settings["depth"] for settings in drawn} == {1, 2, 3}
     assert 70 < sum(1e-4 <= settings["rate"] < 1e-2 for settings in drawn) < 130
