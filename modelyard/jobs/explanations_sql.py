@@ -16,8 +16,8 @@ worths AS (
            1 / (1 + exp(-any_value(intercept) - sum(if(coalition & flag = 0, at_baseline, own)))) AS worth
     FROM added, range(32) AS coalitions(coalition) GROUP BY ALL)
 SELECT added.contact_id, feature,
-       sum((joined.worth - alone.worth) * factorial(bit_count(alone.coalition)) * factorial(4 - bit_count(alone.coalition)) / 120)
-           AS attribution
+       sum((joined.worth - alone.worth)
+           * factorial(bit_count(alone.coalition)) * factorial(4 - bit_count(alone.coalition)) / 120) AS attribution
 FROM added JOIN worths AS alone USING (contact_id)
 JOIN worths AS joined ON joined.contact_id = added.contact_id AND joined.coalition = alone.coalition + flag
 WHERE alone.coalition & flag = 0 GROUP BY ALL

@@ -14,8 +14,9 @@ from modelyard.models.base import NoRowsError
 from modelyard.models.linear import LinearForm
 from modelyard.models.variants import Scorecard, VariantModels
 from modelyard.plans.copies import drop_copies
+from modelyard.plans.folders import Folder
 from modelyard.plans.sizing import small_table
-from modelyard.sources.files import TableStore
+from modelyard.sources.files import FileStore, FolderStore, TableStore
 from modelyard.sources.tables import read_table
 
 type Job = Callable[..., DataFrame]
@@ -121,7 +122,10 @@ def raw_requests(spark: SparkSession, data_dir: str, endpoint: str, content_type
     return drop_copies(calls.drop("endpoint"), ["invocation_id"])
 
 
-def stored_files(spark: SparkSession, data_dir: str) -> TableStore:
+def stored_files(spark: SparkSession, data_dir: str) -> FileStore:
+    """The real files below the folder ``stored_files`` if there is one, and else the table of that name."""
+    if Folder(spark, data_dir).has("stored_files"):
+        return FolderStore(Folder(spark, data_dir) / "stored_files")
     return TableStore(read_table(spark, data_dir, "stored_files"))
 
 

@@ -3,7 +3,8 @@
 import dataclasses
 import importlib
 import io
-import itertools
+import re
+from collections.abc import Iterable
 from typing import Any
 
 import numpy as np
@@ -22,6 +23,14 @@ class NoRowsError(ValueError):
     """There are no usable rows to fit a model on."""
 
 
+def count_rows(frame: DataFrame, what: str) -> int:
+    """The number of rows to fit on, which must not be 0."""
+    n_rows = frame.count()
+    if n_rows == 0:
+        raise NoRowsError(f"no {what}")
+    return n_rows
+
+
 @dataclasses.dataclass(eq=False)
 class FittedModel(Model, MLWritable, MLReadable):
     """Subclasses declare their state as fields and implement ``_transform``.
@@ -66,33 +75,37 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         folder = Folder(self.sparkSession, path)
-        parts = itertools.count()
 
-        def fields_of(value: Any) -> dict:
-            return {field.name: encode(getattr(value, field.name)) for field in dataclasses.fields(value)}
+        def encode_all(items: Iterable[tuple[object, Any]], parent: str) -> dict:
+            return {key: encode(item, f"{parent}-{key}" if parent else key) for key, item in items}
 
-        def encode(value: Any) -> Any:
+        def encode(value: Any, place: str) -> Any:
+            """The value as JSON. What does not fit into JSON goes to a file that is named after its place."""
             if isinstance(value, DataFrame):
-                name = f"table-{next(parts)}"
+                name = _file_name(place)
                 return {"table": name, "schema": folder.write_table(name, value).schema.jsonValue()}
             if isinstance(value, np.ndarray):
-                name, content = f"array-{next(parts)}.npy", io.BytesIO()
+                name, content = f"{_file_name(place)}.npy", io.BytesIO()
                 np.save(content, value, allow_pickle=False)
                 folder.write_bytes(name, content.getvalue())
                 return {"array": name}
             if dataclasses.is_dataclass(value):
-                return {"class": import_name(type(value)), "fields": fields_of(value)}
+                fields = ((field.name, getattr(value, field.name)) for field in dataclasses.fields(value))
+                return {"class": import_name(type(value)), "fields": encode_all(fields, place)}
             if isinstance(value, MLWritable):
-                name = f"model-{next(parts)}"
-                folder.save_model(name, value)
-                return {"class": import_name(type(value)), "model": name}
+                folder.save_model(_file_name(place), value)
+                return {"class": import_name(type(value)), "model": _file_name(place)}
             if isinstance(value, dict):
-                return {"entries": {key: encode(item) for key, item in value.items()}}
-            if callable(value):
-                return {"function": import_name(value)}
-            return list(map(encode, value)) if isinstance(value, list | tuple) else value
+                return {"entries": encode_all(value.items(), place)}
+            if isinstance(value, list | tuple):
+                return list(encode_all(enumerate(value), place).values())
+            return {"function": import_name(value)} if callable(value) else value
+
+        folder.write_json(METADATA, encode(self.model, ""), indent=None)
+
 
-        folder.write_json(METADATA, encode(self.model), indent=None)
+def _file_name(place: str) -> str:
+    return re.sub(r"[^A-Za-z0-9_-]", lambda match: f".{ord(match[0])}.", place)
 
 
 class _Reader(MLReader):

@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col
-from modelyard.models.base import FittedModel, NoRowsError
-from modelyard.plans.passes import list_matrix, matrix_lists, sketch_rows
+from modelyard.models.base import FittedModel, count_rows
+from modelyard.plans.passes import list_matrix, matrix_lists
+from modelyard.plans.sampling import sample_rows
 from modelyard.plans.sizing import TooLargeError
 from modelyard.plans.tasks import map_batches, ship_package
 from modelyard.plans.workspace import materialize
@@ -52,10 +53,8 @@ def fit_cut_forest(
     """Grow each tree, in a task, from its own uniform sample of rows with finite features."""
     if n_trees * sample_size * len(features) > MAX_SAMPLED_VALUES:
         raise TooLargeError(f"a forest may sample at most {MAX_SAMPLED_VALUES:,} values")
-    sketch = sketch_rows(frame, _point(features), F.xxhash64(F.lit(seed), key), n_trees * sample_size)
-    if sketch is None:
-        raise NoRowsError("no rows to grow a forest from")
-    pool = sketch.sample
+    n_rows = count_rows(frame, "rows to grow a forest from")
+    pool = sample_rows(frame, n_rows, _point(features), F.xxhash64(F.lit(seed), key), n_trees * sample_size)
 
     def grow(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         return [_grow_tree(tree, pool, sample_size, seed) for tree in batch["id"].to_pylist()]

@@ -14,14 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col
-from modelyard.models.base import NoRowsError
+from modelyard.models.base import count_rows
 from modelyard.plans.cells import CellTree, search_cells
-from modelyard.plans.passes import list_matrix, sketch_rows
+from modelyard.plans.passes import list_matrix
+from modelyard.plans.sampling import sample_rows
 from modelyard.plans.sizing import lookup, spread
 from modelyard.plans.tasks import map_batches
 from modelyard.plans.workspace import as_table, materialize
 
-MAX_SAMPLE_SIZE = 200_000
+MAX_SAMPLE_SIZE = 1_000_000
 POINTS_PER_SAMPLE_POINT = 16
 POINTS_PER_LEAF = 64
 POINTS_PER_BLOCK = 1_000_000
@@ -45,10 +46,9 @@ def nearest_neighbors(
     points = materialize(spread(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"), "row"))
     row_type = points.schema["row"].dataType.simpleString()
 
-    sketch = sketch_rows(points, F.col("point"), F.col("row"), MAX_SAMPLE_SIZE)
-    if sketch is None:
-        raise NoRowsError("no training rows")
-    guide = _Index(sketch.sample[: max(k, sketch.n_rows // POINTS_PER_SAMPLE_POINT)])
+    n_points = count_rows(points, "training rows")
+    sample_size = max(k, min(MAX_SAMPLE_SIZE, n_points // POINTS_PER_SAMPLE_POINT))
+    guide = _Index(sample_rows(points, n_points, F.col("point"), F.col("row"), sample_size))
 
     def to_home(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("cell", pa.array(guide.tree.home(list_matrix(batch["point"]))))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import fingerprint, has_direction
 from modelyard.plans.cells import search_cells
-from modelyard.plans.passes import fold_batches, list_matrix, sketch_rows
+from modelyard.plans.passes import fold_batches, list_matrix
+from modelyard.plans.sampling import sample_rows
 from modelyard.plans.sizing import lookup, small_table
 from modelyard.plans.tasks import map_batches
 from modelyard.plans.workspace import as_table, materialize
@@ -34,12 +35,13 @@ def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: floa
     # Words with equal vectors are searched for once, and only the first k + 1 of them can be anyone's neighbour.
     copy_no = F.row_number().over(Window.partitionBy("copies").orderBy("word"))
     points = materialize(words.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    sketch = sketch_rows(points, F.col("vector"), F.col("word"), MAX_CENTRES + SAMPLE_QUERIES)
-    if sketch is None:
+    n_points = points.count()
+    if n_points == 0:
         return small_table(vectors.sparkSession, [], NEIGHBOR_SCHEMA)
 
-    sample = _unit(sketch.sample)
-    seeds = sample[: min(MAX_CENTRES, math.ceil(math.sqrt(sketch.n_rows)))]
+    n_centres = min(MAX_CENTRES, math.ceil(math.sqrt(n_points)))
+    sample = _unit(sample_rows(points, n_points, F.col("vector"), F.col("word"), n_centres + SAMPLE_QUERIES))
+    seeds = sample[:n_centres]
     (sums,) = fold_batches(points.select("vector"), partial(_sums_by_centre, seeds))
     centres = _unit(np.where(sums.any(axis=1, keepdims=True), sums, seeds))
     n_probes = _probes_for_recall(points, centres, sample[-SAMPLE_QUERIES:], k, recall)

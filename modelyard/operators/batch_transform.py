@@ -60,4 +60,4 @@ def _write_wave(results: DataFrame, wave: Folder) -> None:
     accepted = results.where(~F.col("malformed"))
     ordered = accepted.repartitionByRange(core_count(results), *order).sortWithinPartitions(*order)
     writer = ordered.select("file_id", line.alias("line")).write.mode("overwrite").partitionBy("file_id")
-    writer.text(wave.path_of("outputs"))
+    writer.option("partitionOverwriteMode", "static").text(wave.claim("outputs"))

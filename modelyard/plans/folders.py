@@ -20,7 +20,8 @@ from modelyard.functions.columns import col
 class Folder:
     """Reads and writes the named children of one folder.
 
-    Writing a child again replaces that child. The folder itself and its other children are never touched.
+    Writing a child again replaces that child, but a dataset is replaced only if it was written through this
+    class. The folder itself and its other children are never touched.
     """
 
     spark: SparkSession
@@ -34,6 +35,15 @@ class Folder:
             raise ValueError(f"{name!r} does not name a child of {self.path}")
         return f"{self.path.rstrip('/')}/{name}"
 
+    def claim(self, name: str) -> str:
+        """The path of a dataset that is about to be written. It is refused if somebody else's data lies there."""
+        path, mark = self.path_of(name), f"_output-{name.replace('/', '-')}"
+        if not self.has(mark):
+            if self.has(name):
+                raise FileExistsError(f"{path} exists and was not written by this library; choose another folder")
+            self.write_text(mark, "")
+        return path
+
     @property
     def uri(self) -> str:
         """The absolute path, with its scheme."""
@@ -84,7 +94,7 @@ class Folder:
     def write_table(self, name: str, frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write Parquet and return the stored table, so that later steps do not compute it again."""
         writer = frame.write.option("partitionOverwriteMode", "static")
-        writer.parquet(self.path_of(name), mode="overwrite", partitionBy=list(partition_by) or None)
+        writer.parquet(self.claim(name), mode="overwrite", partitionBy=list(partition_by) or None)
         return self.read_table(name, frame.schema)
 
     def has_table(self, name: str) -> bool:
@@ -98,11 +108,11 @@ class Folder:
 
     def write_lines(self, name: str, lines: DataFrame) -> None:
         """Write a table of one text column as plain text files."""
-        lines.write.mode("overwrite").text(self.path_of(name))
+        lines.write.mode("overwrite").text(self.claim(name))
 
     def save_model(self, name: str, model: MLWritable) -> str:
         """Save a model and return the path to load it from."""
-        model.write().overwrite().save(self.path_of(name))
+        model.write().overwrite().save(self.claim(name))
         return self.path_of(name)
 
     @cached_property

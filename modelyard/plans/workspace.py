@@ -40,4 +40,6 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def as_table(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers can skip columns, and joins know the true size."""
-    return new_folder(frame.sparkSession, "table").write_table("rows", frame)
+    path = new_folder(frame.sparkSession, "table").path
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)

@@ -62,5 +62,5 @@ def read_json_dataset(store: FileStore, prefix: str, schema: StructType) -> Data
 
 def write_json_lines(frame: DataFrame, folder: Folder, name: str) -> DataFrame:
     """Write a table as JSON Lines and return it as read back with the same schema."""
-    frame.write.json(folder.path_of(name), mode="overwrite")
+    frame.write.json(folder.claim(name), mode="overwrite")
     return folder.spark.read.schema(frame.schema).json(folder.path_of(name), mode="FAILFAST")

@@ -43,7 +43,8 @@ FILES = {
     "records/object.json": '{"age":5}',
     "records/none.json": "[]",
     "records/empty.json": "",
-    "sparse/a.libsvm": "1 1:2 1000:-1e-2\n -0.5  3:0 4:1 \r\n1\n\n1 0:1\n1 1001:1\n1 2:1 2:1\n1 3:1 2:1\n1 2:\nx 1:1\n1 1:nan\n1 1:1:1",
+    "sparse/a.libsvm": "1 1:2 1000:-1e-2\n -0.5  3:0 4:1 \r\n1\n\n"
+    "1 0:1\n1 1001:1\n1 2:1 2:1\n1 3:1 2:1\n1 2:\nx 1:1\n1 1:nan\n1 1:1:1",
 }
 PLANT = '"sepal_width":3,"petal_length":1.5,"petal_width":2e-1'
 SPLINE_BODIES = {

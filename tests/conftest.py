@@ -1,4 +1,5 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from modelyard.plans.folders import Folder
 from modelyard.plans.sizing import small_table
 from modelyard.session import build_session
 from tests.awkward import write_awkward_tables
+from tests.settings import MANY_PARTITIONS, changed_settings
 
 
 def pytest_addoption(parser):
@@ -19,10 +21,13 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.default.parallelism": "4",
+        # The tests are many short jobs, for which the JVM's optimising compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # No result may depend on the session's zone, so the tests use one that is far from UTC.
         "spark.sql.session.timeZone": "Asia/Kathmandu",
     }
-    session = build_session("local[4]", settings)
+    session = build_session("local[8]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -57,19 +62,11 @@ def table(spark):
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(name, value):
-        before.setdefault(name, spark.conf.get(name))
-        spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
 @pytest.fixture
-def many_partitions(setting):
-    """Keep Spark from merging small partitions, so that small inputs take the paths that large ones do."""
-    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    setting("spark.sql.shuffle.partitions", "7")
+def many_partitions(spark):
+    with changed_settings(spark, MANY_PARTITIONS):
+        yield

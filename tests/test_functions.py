@@ -30,10 +30,9 @@ def x(spark):
 
 
 def evaluate(spark, expression, values, data_type="string"):
-    return [
-        row[0]
-        for row in small_table(spark, [(value,) for value in values], f"x {data_type}").select(expression).collect()
-    ]
+    """The expression's result for each value. Coalescing makes Spark run it in a task instead of the optimizer."""
+    rows = small_table(spark, [(value,) for value in values], f"x {data_type}").coalesce(1)
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def test_draws_are_the_same_in_spark_and_in_python(spark, x):

@@ -1,21 +1,42 @@
 """Every job that has a statement in SQL gives the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from modelyard.jobs.catalog import all_jobs
 from modelyard.plans import sizing
 from tests.compare import assert_same_rows, run_sql, sql_of
+from tests.settings import MANY_PARTITIONS, changed_settings
 
 JOBS = {name: job for name, job in all_jobs().items() if sql_of(name)}
 
 
+def run_selected_jobs(request, spark, data_dir):
+    """Run the jobs of the selected tests side by side, which is much faster. Each test gets its own job's outcome."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(lambda job: job(spark, data_dir).toArrow(), JOBS[name]) for name in names}
+
+
+@pytest.fixture(scope="module")
+def sample_results(request, spark, small_data):
+    return run_selected_jobs(request, spark, small_data)
+
+
+@pytest.fixture(scope="module")
+def awkward_results(request, spark, awkward_data):
+    with pytest.MonkeyPatch.context() as patch, changed_settings(spark, MANY_PARTITIONS):
+        patch.setattr(sizing, "BROADCAST_BYTES", -1)
+        patch.setattr(sizing, "BYTES_PER_TASK", 0)
+        return run_selected_jobs(request, spark, awkward_data)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_on_sample_tables(spark, small_data, name):
-    assert_same_rows(JOBS[name](spark, small_data), run_sql(sql_of(name), small_data))
+def test_on_sample_tables(sample_results, small_data, name):
+    assert_same_rows(sample_results[name].result(), run_sql(sql_of(name), small_data))
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_on_awkward_tables_with_the_plans_for_large_ones(spark, awkward_data, many_partitions, monkeypatch, name):
-    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(sizing, "BYTES_PER_TASK", 0)
-    assert_same_rows(JOBS[name](spark, awkward_data), run_sql(sql_of(name), awkward_data))
+def test_on_awkward_tables_with_the_plans_for_large_ones(awkward_results, awkward_data, name):
+    assert_same_rows(awkward_results[name].result(), run_sql(sql_of(name), awkward_data))

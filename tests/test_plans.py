@@ -9,6 +9,7 @@ from modelyard.plans import ordering, passes, sizing
 from modelyard.plans.cells import CellTree, search_cells
 from modelyard.plans.copies import drop_copies
 from modelyard.plans.parallel import in_parallel
+from modelyard.plans.sampling import sample_rows
 from modelyard.plans.workspace import as_table, shared_folder
 from tests.compare import rows_of
 
@@ -70,10 +71,11 @@ def test_blocks_outlive_their_cache(spark):
             assert doubled.fold(lambda block: [block.sum()]) == [9900]
 
 
-def test_a_sketch_does_not_depend_on_partitioning(spark):
-    a, b = (passes.sketch_rows(spark.range(0, 500, 1, parts), F.array("id"), F.col("id"), 20) for parts in (1, 6))
-    assert (a.n_rows, a.low[0], a.high[0], len(a.sample)) == (500, 0, 499, 20)
-    np.testing.assert_array_equal(a.sample, b.sample)
+def test_a_sample_ignores_partitioning_and_a_flood_of_copies(spark):
+    plain = sample_rows(spark.range(0, 500, 1, 1), 500, F.array("id"), F.col("id"), 20)
+    flooded = spark.range(0, 50_000, 1, 6).withColumn("id", F.least("id", F.lit(499)))
+    assert len(np.unique(plain)) == 20
+    np.testing.assert_array_equal(sample_rows(flooded, 50_000, F.array("id"), F.col("id"), 20), plain)
 
 
 def test_a_crowded_cell_is_searched_in_blocks(spark):
@@ -128,3 +130,13 @@ def test_a_folder_replaces_only_its_named_children(folder):
     for name in ("", "..", "a/../..", "/root"):
         with pytest.raises(ValueError, match="does not name a child"):
             folder.path_of(name)
+
+
+def test_a_dataset_is_replaced_only_if_this_library_wrote_it(spark, folder):
+    folder.write_table("own", spark.range(5))
+    assert folder.write_table("own", spark.range(2)).count() == 2
+
+    folder.write_text("train/precious.csv", "1,2")
+    with pytest.raises(FileExistsError, match="not written by"):
+        folder.write_table("train", spark.range(2))
+    assert folder.read_text("train/precious.csv") == "1,2"

@@ -31,7 +31,7 @@ from modelyard.sources.tables import PLANT_SCHEMA
 from modelyard.sources.tensors import read_tensor_shards, write_tensor_shards
 from modelyard.sources.vector_text import read_vector_text
 from tests.awkward import FILES
-from tests.compare import rows_of
+from tests.compare import assert_same_rows, rows_of, run_sql, sql_of
 
 
 def write_files(folder, files):
@@ -99,6 +99,12 @@ def test_malformed_delimited_lines_keep_their_text(store_of):
     ]
 
 
+def test_a_job_reads_real_files_like_the_table_of_files(spark, awkward_data, folder):
+    write_files(folder / "stored_files", {path: text.encode() for path, text in FILES.items()})
+    expected = run_sql(sql_of("formats.csv_scan"), awkward_data).drop_columns("file_id")
+    assert_same_rows(formats.csv_scan(spark, folder.path).drop("file_id"), expected)
+
+
 def test_channels_set_ragged_lines_aside(store_of):
     rows, rejected = read_channels(store_of(FILES), "flowers/", StructType.fromDDL(PLANT_SCHEMA))
     assert rows_of(rows.groupBy("channel").count()) == [("extra", 1), ("train", 4)]
