@@ -17,8 +17,13 @@ def _whole_units(micros: Column, unit: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(unit)), F.lit(unit))
 
 
+def window_start(timestamp: Column, length: int) -> Column:
+    """The start of the timestamp's window, for windows of ``length`` microseconds that follow on from 1970."""
+    return F.timestamp_micros(_whole_units(F.unix_micros(timestamp), length) * length)
+
+
 def utc_hour(timestamp: Column) -> Column:
-    return F.timestamp_micros(_whole_units(F.unix_micros(timestamp), HOUR) * HOUR)
+    return window_start(timestamp, HOUR)
 
 
 def utc_date(timestamp: Column) -> Column:

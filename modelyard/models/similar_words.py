@@ -25,6 +25,8 @@ from modelyard.plans.workspace import as_table, materialize
 MAX_CENTRES = 16_384
 SAMPLE_QUERIES = 256
 QUERIES_PER_PRODUCT = 256
+# Rounding keeps floating-point noise from breaking ties between equal vectors.
+COSINE_DECIMALS = 13
 NEIGHBOR_SCHEMA = "word string, neighbor_rank int, neighbor string, cosine double"
 
 
@@ -54,7 +56,7 @@ def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: floa
         cosines, places = _closest(*(_unit(list_matrix(side["vector"])) for side in (cell_queries, cell_words)), k + 1)
         asked = cell_queries["word"].take(np.repeat(np.arange(len(places)), places.shape[1]))
         found = cell_words["word"].take(places.ravel())
-        return pa.table({"first_copy": asked, "neighbor": found, "cosine": cosines.ravel()})
+        return pa.table({"first_copy": asked, "neighbor": found, "cosine": cosines.ravel().round(COSINE_DECIMALS)})
 
     firsts = points.where(F.col("copy_no") == 1)
     located = "word string, vector array<float>, cell bigint"

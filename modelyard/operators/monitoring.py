@@ -13,12 +13,12 @@ from modelyard.functions.columns import col, mapped, numeric_and_text, sum_where
 from modelyard.functions.numbers import comparable, finite_or_null, ratio
 from modelyard.operators.profile import is_present, sample_sd, value_counts, with_column_totals
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import small_table
+from modelyard.plans.sizing import TooLargeError, small_table
 from modelyard.plans.workspace import materialize
 
 BINS = 10
-# A text column with more values than this is free text rather than a category and gets no list of allowed values.
-MAX_ALLOWED_VALUES = 100_000
+# The allowed values go into one editable document, so their number is checked before they are gathered.
+MAX_ALLOWED_VALUES = 1_000_000
 CONSTRAINTS_FILE = "constraints.json"
 CONSTRAINT_SCHEMA = "feature string, dtype string, min_completeness double, non_negative boolean, allowed array<string>"
 
@@ -111,8 +111,9 @@ def suggest_constraints(frame: DataFrame, features: Sequence[str]) -> DataFrame:
     rows = [(name, *found.get(name, ("unknown", None, None))[:3], None) for name in features]
     rules = small_table(frame.sparkSession, rows, CONSTRAINT_SCHEMA).drop("allowed")
 
-    categories = [name for name, (*_, n_texts) in found.items() if 0 < n_texts <= MAX_ALLOWED_VALUES]
-    values = counts.where(F.col("column_name").isin(categories)).groupBy(F.col("column_name").alias("feature"))
+    if sum(n_texts for *_, n_texts in found.values()) > MAX_ALLOWED_VALUES:
+        raise TooLargeError(f"more than {MAX_ALLOWED_VALUES:,} allowed values; leave out the free-text columns")
+    values = counts.where(F.col("text").isNotNull()).groupBy(F.col("column_name").alias("feature"))
     return rules.join(values.agg(F.sort_array(F.collect_list("text")).alias("allowed")), "feature", "left")
 
 

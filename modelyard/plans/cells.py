@@ -7,13 +7,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from modelyard.plans.sizing import core_count, lookup
+from modelyard.plans.sizing import core_count, estimated_bytes, lookup
 from modelyard.plans.workspace import as_table
 
 ROWS_PER_BLOCK = 100_000
+BYTES_PER_SEARCH_TASK = 32 * 2**20
 
 
 def search_cells(
@@ -36,15 +37,16 @@ def search_cells(
     sized = lookup(rows, as_table(busy), ["cell"], list(sides), "inner")
 
     keys = ["cell", "points_block", "probes_block"]
-    tasks = max(core_count(rows), int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    tasks = max(core_count(rows), estimated_bytes(rows) // BYTES_PER_SEARCH_TASK)
 
-    def grouped(own: str, other: str):
+    def grouped(own: str, other: str) -> GroupedData:
         blocks = sized.where(F.col(own).isNotNull()).select(
             "cell",
             F.pmod(F.hash(own), F.col(f"n_{own}_blocks")).alias(f"{own}_block"),
             F.explode(F.sequence(F.lit(0), F.col(f"n_{other}_blocks") - 1)).alias(f"{other}_block"),
             f"{own}.*",
         )
+        # Both sides come from one table, and Spark cannot tell their columns apart until they are renamed.
         return blocks.toDF(*blocks.columns).repartition(tasks, *keys).groupBy(*keys)
 
     # Spark inspects a function's type hints to choose how to call it, so it is given one without any.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-BROADCAST_BYTES = 32 * 2**20
+# Sizes are those of compressed files; in memory a table takes several times as much.
+BROADCAST_BYTES = 10 * 2**20
 BYTES_PER_TASK = 64 * 2**20
 ROWS_PER_TASK = 25_000
 HOT_KEY_SHARE = 0.001

@@ -1,4 +1,4 @@
-"""Checking live traffic against constraints in hourly windows."""
+"""Checking live traffic against constraints in tumbling windows."""
 
 from collections.abc import Iterator
 from datetime import timedelta
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from modelyard.functions.columns import any_of
-from modelyard.functions.periods import HOUR, utc_hour
+from modelyard.functions.periods import window_start
 from modelyard.operators.labels import REQUEST_KEY
 from modelyard.operators.monitoring import row_checks
 from modelyard.plans.folders import Folder
@@ -32,10 +32,11 @@ def monitor_stream(
     requests: DataFrame,
     constraints: DataFrame,
     folder: Folder,
+    window: timedelta = timedelta(hours=1),
     lateness: timedelta = timedelta(hours=2),
     disorder: timedelta = timedelta(hours=1),
 ) -> StreamJob:
-    """Count per endpoint and UTC hour of ``ts`` the requests, and those that break each kind of rule.
+    """Count per endpoint and window of ``ts`` the requests, and those that break each kind of rule.
 
     ``requests`` has one column per feature and arrives in ``logged_at`` order, give or take ``disorder``. A
     window closes ``lateness`` after its end, and a request logged from then on is dropped. That depends on the
@@ -43,10 +44,11 @@ def monitor_stream(
     a closed window is written once to ``windows`` and forgotten. The result also shows the open windows.
     """
     microsecond = timedelta(microseconds=1)
-    closes_at = F.unix_micros("window_start") + HOUR + lateness // microsecond
+    closes_at = F.unix_micros("window_start") + (window + lateness) // microsecond
     checks = [row_checks(requests, rule) for rule in constraints.collect()]
     flags = [any_of(check[rule] for check in checks if rule in check).alias(name) for name, rule in BREACHES.items()]
-    checked = requests.select(REQUEST_KEY, "logged_at", "endpoint", utc_hour(F.col("ts")).alias("window_start"), *flags)
+    start = window_start(F.col("ts"), window // microsecond).alias("window_start")
+    checked = requests.select(REQUEST_KEY, "logged_at", "endpoint", start, *flags)
     timely = checked.where(F.unix_micros("logged_at") < closes_at)
     # Spark's watermark starts in 1970 and would take any earlier row for a late one.
     distinct = (

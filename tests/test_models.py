@@ -16,6 +16,7 @@ from modelyard.models.clustering import fit_clusters
 from modelyard.models.components import fit_matrix_scaler, fit_principal_axes
 from modelyard.models.custom import CustomEstimator, score_with_stored_model
 from modelyard.models.features import fit_dummy_coder, fit_imputer, fit_standardizer
+from modelyard.models.interactions import fit_interactions
 from modelyard.models.linear import fit_linear
 from modelyard.models.neighbors import nearest_neighbors
 from modelyard.models.pairs import fit_pair_anomaly
@@ -225,6 +226,12 @@ def test_nearest_neighbours_equal_a_full_comparison(numbers, n_train):
     assert [row[0] for row in found.sort("id").select("neighbors.id").collect()] == expected.tolist()
 
 
+def test_a_factorization_machine_learns_what_no_linear_model_can(table, folder):
+    rows = table("id int, a string, b string, label int", *zip(range(4), "pqpq", "rrss", [0, 1, 1, 0]))
+    model = saved_and_reloaded(fit_interactions(rows, "label", ["a", "b"], "logistic", passes=12), folder)
+    assert list(predictions(model, rows)) == [0, 1, 1, 0]
+
+
 def test_pairs_never_seen_together_can_be_scored(table, folder):
     visits = [(caller, f"net{caller % 3}-{host}") for caller in range(30) for host in range(5) if (caller + host) % 4]
     model = saved_and_reloaded(

@@ -21,7 +21,7 @@ from modelyard.sources import incremental
 from modelyard.sources.archives import ARCHIVE_SUFFIXES, read_archives
 from modelyard.sources.channels import read_channels
 from modelyard.sources.corpus import read_corpus
-from modelyard.sources.delimited import read_delimited
+from modelyard.sources.delimited import infer_schema, read_delimited
 from modelyard.sources.files import FolderStore, TableStore
 from modelyard.sources.json_records import read_json_dataset
 from modelyard.sources.libsvm import read_libsvm
@@ -99,6 +99,15 @@ def test_malformed_delimited_lines_keep_their_text(store_of):
     ]
 
 
+def test_delimited_files_can_be_read_without_a_schema(store_of):
+    lines = store_of(
+        {"a.csv": "id|unit.price|note\n1|2|NA\n", "b.csv": "unit.price;id\n0.5;9000000000\n"}
+    ).lines("", [".csv"])
+    schema = infer_schema(lines)
+    assert schema.simpleString() == "struct<id:bigint,unit_price:double,note:string>"
+    assert rows_of(read_delimited(lines, schema).select(*schema.names)) == [(1, 2.0, None), (9000000000, 0.5, None)]
+
+
 def test_a_job_reads_real_files_like_the_table_of_files(spark, awkward_data, folder):
     write_files(folder / "stored_files", {path: text.encode() for path, text in FILES.items()})
     expected = run_sql(sql_of("formats.csv_scan"), awkward_data).drop_columns("file_id")
@@ -277,7 +286,7 @@ def test_an_upsert_table_merges_compacts_and_hides_unfinished_increments(table,
     counts = incremental.UpsertTable(folder, "key int, n long", ["key"], [F.sum("n").alias("n")])
     for number in (0, 1, 1, 2, 3):
         counts.upsert(table("key int, n long", (0, 1), (number, 10)), f"batch-{number}")
-    assert len(folder.read_json("commits/0000000004.json")["segments"]) == 1
+    assert len(folder.read_json(incremental.COMMIT_FILE)["segments"]) == 1
 
     monkeypatch.setattr(type(folder), "write_json", lambda *_: 1 / 0)
     with pytest.raises(ZeroDivisionError):
