@@ -117,7 +117,7 @@ def tune_boosting(
             model = data.fit(BoostingSettings("logistic", num_round=100, **settings))
             return model, area_under_roc(model.transform(validation), F.col("label"), F.col("prediction"))
 
-        tuner.run(random_search(SEARCH_SPACE, n_trials), fit)
+        tuner.run(random_search(SEARCH_SPACE, n_trials), fit, cost=lambda trial: trial["max_depth"] / trial["eta"])
     return tuner.write_table(TUNED_SETTINGS).select(
         "trial",
         *SEARCH_SPACE,

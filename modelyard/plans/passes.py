@@ -85,8 +85,8 @@ class Blocks:
         self._packed = packed.persist()
 
     @classmethod
-    def of(cls, frame: DataFrame, to_block: Callable[[pa.RecordBatch], Any]) -> Blocks:
-        return cls(materialize(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED)))
+    def of(cls, frame: DataFrame, to_block: Callable[[pa.RecordBatch], Any], min_rows: int = 1) -> Blocks:
+        return cls(materialize(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED, min_rows)))
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
         def repack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

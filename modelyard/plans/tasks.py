@@ -35,13 +35,25 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def map_batches(
-    frame: DataFrame, change: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: StructType | str
+    frame: DataFrame,
+    change: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],
+    schema: StructType | str,
+    min_rows: int = 1,
 ) -> DataFrame:
-    """Replace every non-empty Arrow batch of rows by the batches that ``change`` yields for it."""
+    """Replace every non-empty Arrow batch of rows by the batches that ``change`` yields for it.
+
+    Batches are first joined until they have ``min_rows`` rows or their partition ends.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []
         for batch in filter(len, batches):
-            yield from change(batch)
+            waiting.append(batch)
+            if sum(map(len, waiting)) >= min_rows:
+                yield from change(pa.concat_batches(waiting) if len(waiting) > 1 else batch)
+                waiting = []
+        if waiting:
+            yield from change(pa.concat_batches(waiting))
 
     ship_package(frame.sparkSession)
     return frame.mapInArrow(run, schema)

@@ -16,6 +16,7 @@ from modelyard.functions.periods import seconds_between, utc_date
 from modelyard.operators.labels import REQUEST_KEY, LabelledPredictions, has_valid_label, has_valid_score
 from modelyard.operators.metrics import CELLS, cell_flags, cell_rates
 from modelyard.plans.folders import Folder
+from modelyard.plans.parallel import side_by_side
 from modelyard.plans.sizing import lookup
 from modelyard.plans.workspace import materialize
 from modelyard.sources.incremental import EventLog, UpsertTable
@@ -41,19 +42,22 @@ def join_labels(captured: DataFrame, truth: DataFrame, max_delay: timedelta, fol
     match_log = EventLog(folder / "matches", match_schema, labels.columns, "ts")
     reach = range(math.ceil(max_delay / timedelta(days=1)) + 1)
 
-    def days_from(days: set[str], direction: int) -> set[str]:
-        return {str(date.fromisoformat(day) + timedelta(direction * step)) for day in days for step in reach}
+    def stored_near(log: EventLog, days: set[str], direction: int) -> DataFrame:
+        return log.read({str(date.fromisoformat(day) + timedelta(direction * step)) for day in days for step in reach})
 
     def store(batch: DataFrame, _: int) -> None:
         batch = materialize(batch.distinct())
         new_requests = batch.where(F.col("ts").isNotNull()).select(*requests.columns)
         new_labels = batch.where(F.col("label_ts").isNotNull()).select(*labels.columns)
-        earlier_requests = request_log.read(days_from(label_log.periods_of(new_labels), -1))
-        earlier_labels = label_log.read(days_from(request_log.periods_of(new_requests), 1))
+        earlier_requests = stored_near(request_log, label_log.periods_of(new_labels), direction=-1)
+        earlier_labels = stored_near(label_log, request_log.periods_of(new_requests), direction=1)
         found = matches_of(new_labels, new_requests.unionByName(earlier_requests))
-        match_log.append(found.unionByName(matches_of(earlier_labels, new_requests)))
-        request_log.append(new_requests)
-        label_log.append(new_labels)
+        side_by_side(
+            folder.spark,
+            lambda: match_log.append(found.unionByName(matches_of(earlier_labels, new_requests))),
+            lambda: request_log.append(new_requests),
+            lambda: label_log.append(new_labels),
+        )
 
     return StreamJob(requests.unionByName(labels, allowMissingColumns=True), folder, store, match_log.read)
 

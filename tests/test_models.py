@@ -157,13 +157,12 @@ def test_boosting_without_overlap_equals_an_exhaustive_search(boosting_rows, obj
     np.testing.assert_allclose(predictions(model, rows), expected, atol=1e-6)
 
 
-def test_overlapping_trees_lower_the_loss_and_ignore_row_order(boosting_rows, folder):
+def test_overlapping_trees_lower_the_loss_and_ignore_order_and_unlabelled_rows(boosting_rows, folder):
     _, labels, rows = boosting_rows
     settings = BoostingSettings("logistic", num_round=20, max_depth=3, eta=0.1, subsample=0.8)
     model, shuffled = (
-        fit_boosted_trees(frame, None, F.col("label"), ["a", "b"], F.col("id"), settings) for frame in (
-            rows, rows.repartition(5, "a")
-        )
+        fit_boosted_trees(frame, None, F.col("label"), ["a", "b"], F.col("id"), settings)
+        for frame in (rows, rows.unionByName(rows.drop("label"), allowMissingColumns=True).repartition(5, "a"))
     )
     chances = predictions(saved_and_reloaded(model, folder), rows)
     assert model.trees == shuffled.trees and len(model.trees) == 20
