@@ -6,7 +6,7 @@ formed in the tasks before the shuffle, so a name that occurs in most pairs is n
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from itertools import combinations_with_replacement
 
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col, total
-from modelyard.functions.numbers import logistic
+from modelyard.functions.numbers import logistic, squared_error
 from modelyard.functions.vectors import dot
 from modelyard.models.base import FittedModel
 from modelyard.plans.passes import list_matrix, matrix_lists
@@ -25,6 +25,10 @@ from modelyard.plans.tasks import ship_package
 from modelyard.plans.workspace import as_table
 
 OTHER_SIDE = {"a": "b", "b": "a"}
+# The error hardly moves while the factors grow out of their random start, so it is not watched before this sweep.
+WARM_UP_SWEEPS = 4
+MAX_SWEEPS = 40
+MIN_IMPROVEMENT = 0.03
 
 
 @dataclass(eq=False)
@@ -72,18 +76,22 @@ class PairAnomalyModel(_PairModel):
 
 
 def fit_pair_embeddings(
-    frame: DataFrame, left: str, right: str, rating: str, rank: int = 8, penalty: float = 0.1, seed: int = 0
+    frame: DataFrame, left: str, right: str, rating: str, rank: int = 8, penalty: float = 0.08, seed: int = 0
 ) -> PairEmbeddings:
-    """Alternating least squares, with each name's penalty weighted by its number of ratings (Zhou et al., 2008)."""
+    """Alternating least squares (Zhou et al., 2008). The penalty counts per rating, in units of their spread."""
     pairs = _distinct_pairs(frame, left, right, col(rating))
-    mean, sweeps = _overview(pairs)
-    # The first coordinates start out explaining the mean rating, which saves two or three sweeps.
-    vectors = {"b": _initial_vectors(pairs, "b", [math.sqrt(abs(mean))], rank - 1, 1 / math.sqrt(rank), seed)}
-    for side in "ab" * sweeps:
+    mean, spread = _mean_and_spread(pairs)
+    # The first coordinates start out explaining the mean. The others start tiny, so that the strongest patterns
+    # outgrow the noise before anything is fitted to it.
+    vectors = {"b": _initial_vectors(pairs, "b", [math.sqrt(abs(mean))], rank - 1, 0.002 * math.sqrt(spread), seed)}
+
+    def solve(side: str) -> DataFrame:
         other = OTHER_SIDE[side]
         rows = _with_vectors(pairs, vectors, other).withColumns({"weight": F.col("n_rows"), "pull": F.col("total")})
         inputs = [f"vector_{other}[{place}]" for place in range(rank)]
-        vectors[side] = _ridge_per_name(rows, side, inputs, penalty * F.col("n_rows"))
+        return _ridge_per_name(rows, side, inputs, penalty * spread * F.col("n_rows"))
+
+    _alternate(pairs, vectors, solve, prediction=dot("vector_a", "vector_b", range(rank)))
     return PairEmbeddings({"a": left, "b": right}, vectors, rank)
 
 
@@ -95,8 +103,7 @@ def fit_factorization_machine(
     With one side fixed, the loss is a small logistic regression per name, which takes one Newton step per sweep.
     """
     pairs = _distinct_pairs(frame, left, right, col(label))
-    mean, sweeps = _overview(pairs)
-    share = min(max(mean, 1e-4), 1 - 1e-4)
+    share = min(max(_mean_and_spread(pairs)[0], 1e-4), 1 - 1e-4)
     intercept = math.log(share / (1 - share))
     vectors = {
         "a": _initial_vectors(pairs, "a", [0.0], factors, 0.0, seed),
@@ -104,12 +111,14 @@ def fit_factorization_machine(
     }
     chance = _factorized_probability(intercept, F.col("interaction"))
     curvature, surprise = F.col("n_rows") * chance * (1 - chance), F.col("total") - F.col("n_rows") * chance
-    for side in "ab" * sweeps:
+
+    def solve(side: str) -> DataFrame:
         rows = _with_vectors(pairs, vectors, "ab").withColumn("interaction", _interaction(factors))
         pull = curvature * (F.col(f"vector_{side}")[0] + F.col("interaction")) + surprise
-        rows = rows.withColumns({"weight": curvature, "pull": pull})
         inputs = ["1", *(f"vector_{OTHER_SIDE[side]}[{place}]" for place in range(1, factors + 1))]
-        vectors[side] = _ridge_per_name(rows, side, inputs, F.lit(penalty))
+        return _ridge_per_name(rows.withColumns({"weight": curvature, "pull": pull}), side, inputs, F.lit(penalty))
+
+    _alternate(pairs, vectors, solve, prediction=_factorized_probability(intercept, _interaction(factors)))
     return PairFactorizationMachine({"a": left, "b": right}, vectors, factors, intercept)
 
 
@@ -153,10 +162,25 @@ def _distinct_pairs(frame: DataFrame, left: str, right: str, value: Column) -> D
     return as_table(rows.groupBy("a", "b").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total")))
 
 
-def _overview(pairs: DataFrame) -> tuple[float, int]:
-    """The mean value, and the number of sweeps: as in power iteration, a random start needs log(names) of them."""
-    mean, n_names = pairs.agg(F.sum("total") / F.sum("n_rows"), F.approx_count_distinct("b")).first()
-    return mean or 0.0, max(5, 1 + math.ceil(math.log(n_names + 1, 5)))
+def _mean_and_spread(pairs: DataFrame) -> tuple[float, float]:
+    mean, spread = pairs.agg(F.sum("total") / F.sum("n_rows"), F.stddev_pop(F.col("total") / F.col("n_rows"))).first()
+    return mean or 0.0, spread or 1.0
+
+
+def _alternate(
+    pairs: DataFrame, vectors: dict[str, DataFrame], solve: Callable[[str], DataFrame], prediction: Column
+) -> None:
+    """Replace each side's vectors in turn until the training error settles. More names take more sweeps."""
+    error = F.sum(F.col("n_rows") * squared_error(F.col("total") / F.col("n_rows"), prediction))
+    previous = math.inf
+    for sweep in range(1, MAX_SWEEPS + 1):
+        for side in "ab":
+            vectors[side] = solve(side)
+        if sweep >= WARM_UP_SWEEPS:
+            current = _with_vectors(pairs, vectors, "ab").agg(error).first()[0] or 0.0
+            if current >= (1 - MIN_IMPROVEMENT) * previous:
+                return
+            previous = current
 
 
 def _initial_vectors(

@@ -15,13 +15,13 @@ START = datetime(2025, 3, 9, 22, tzinfo=UTC)
 TIME = pa.timestamp("us", "UTC")
 FEATURE_TYPES = {name: pa.int32() if name in CONTACT_NUMBERS else pa.string() for name in CONTACT_FEATURES}
 TEXTS = ["a", "a", "b", "single", "student", "Student", "retired ", "", None]
-ODD_TEXTS = ['say "hi"', "x,y", "two\nlines", "tab\t\\", "café", "café", "\U0001f600", "～", "NA", "c\rr"]
+ODD_TEXTS = ['say "hi"', "x,y", "two\nlines", "tab\t\\", "café", "cafe\u0301", "\U0001f600", "\uff5e", "NA", "c\rr"]
 
 CALL_LINE = "30,a,single,b,no,no,no,mobile,may,mon,10,1,999,0,none,1.5,2,-3e1,.5,5.,yes"
 VECTOR_TEXT = " ".join(["0.5"] * 99)
 FILES = {
     "marketing/plain.csv": f"{CALL_LINE}\n\n{CALL_LINE}\r\n1,2\n{CALL_LINE.replace('30', '3.0').replace('1.5', 'nan')}",
-    "marketing/deep/quoted.csv": '﻿"y";"age";"emp.var.rate";"month";other\r\nno;"7";NA;"a;""b""";x\n'
+    "marketing/deep/quoted.csv": '\ufeff"y";"age";"emp.var.rate";"month";other\r\nno;"7";NA;"a;""b""";x\n'
     '"";-1; 2;"NA";\n"open;1;2;3;4\nyes;99999999999;1e2;mid"quote;x\n;;;;\n',
     "marketing/tabs.csv": "job\tage\tdefault\na,b,c,d\t1\tno\n",
     "marketing/tie.csv": "age|job,x\n1|a,2\n",
@@ -120,17 +120,14 @@ def _features(rng: random.Random, live: bool = False) -> dict:
 
 def _contacts(rng: random.Random) -> pa.Table:
     economy = ("emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
-    rows = [
-        _features(rng)
-        | dict(
-            zip(
-                economy,
-                [rng.choice([nan, inf, -inf, None, 0.1, -0.0, 0.0, -2.5]), None, 0.1, rng.random(), 5.0 * (key % 3)],
-            )
-        )
-        | {"contact_id": key, "duration": 1 if key == 0 else None, "y": rng.choice(["yes", "no", "no", "YES", None])}
-        for key in _ids(230)
-    ]
+
+    def contact(key: int) -> dict:
+        features = _features(rng)
+        figures = rng.choice([nan, inf, -inf, None, 0.1, -0.0, 0.0, -2.5]), None, 0.1, rng.random(), 5.0 * (key % 3)
+        call = {"duration": 1 if key == 0 else None, "y": rng.choice(["yes", "no", "no", "YES", None])}
+        return {"contact_id": key, **features, **dict(zip(economy, figures)), **call}
+
+    rows = list(map(contact, _ids(230)))
     names = ["contact_id", *CONTACT_FEATURES[:10], "duration", *CONTACT_FEATURES[10:], *economy, "y"]
     types = FEATURE_TYPES | {"contact_id": pa.int64(), "duration": pa.int32(), "y": pa.string()}
     return pa.Table.from_pylist(rows, pa.schema({name: types.get(name, pa.float64()) for name in names}))
@@ -154,7 +151,9 @@ def _plants(rng: random.Random) -> pa.Table:
 
 
 def _corpus(rng: random.Random) -> pa.Table:
-    words = [f"w{number}" for number in range(30)] + ["no break", "\U0001f600", "～", "W1", "w1."] + ["w1"] * 20
+    words = (
+        [f"w{number}" for number in range(30)] + ["no\u00a0break", "\U0001f600", "\uff5e", "W1", "w1."] + ["w1"] * 20
+    )
     texts = [None, "", " \t\r\n", "once", *[" a  a\ta\r\na "] * 2]
     texts += [" ".join(rng.choices(words, k=length)) for length in (3, 40, 1000, 1001, 2500)]
     return _table(list(zip(_ids(len(texts)), texts)), line_id=pa.int64(), text=pa.string())

@@ -48,7 +48,9 @@ def test_flags_and_their_nulls(spark, x):
 
 def test_numbers_are_parsed_strictly(spark, x):
     assert evaluate(spark, parse_decimal(x), ["+1.", "-.5", "3E-2"]) == [1.0, -0.5, 0.03]
-    assert not any(evaluate(spark, parse_decimal(x), [" 1", "1\n", "1d", "NaN", "inf", "1e999", "0x1", ".", "", "١"]))
+    assert not any(
+        evaluate(spark, parse_decimal(x), [" 1", "1\n", "1d", "NaN", "inf", "1e999", "0x1", ".", "", "\u0661"])
+    )
     assert evaluate(spark, parse_integer(x), ["-07", "2147483648", "2.0", "+1"]) == [-7, None, None, None]
 
 
@@ -76,7 +78,7 @@ def test_a_large_mapping_finds_every_key(spark, x):
 
 
 def test_tokens_keep_no_break_spaces(spark, x):
-    assert evaluate(spark, tokens(x), [" a b\tC.\r\n", None]) == [["a b", "C."], []]
+    assert evaluate(spark, tokens(x), [" a\u00a0b\tC.\r\n", None]) == [["a\u00a0b", "C."], []]
 
 
 @few_examples

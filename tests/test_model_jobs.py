@@ -48,9 +48,8 @@ def complete_vectors(data_dir):
 
 
 def corpus_tokens(data_dir):
-    tokens = (
-        read_pandas(data_dir, "corpus_lines").set_index("line_id").text.str.findall(r"[^ \t\r\n]+").explode().dropna()
-    )
+    texts = read_pandas(data_dir, "corpus_lines").set_index("line_id").text
+    tokens = texts.str.findall(r"[^ \t\r\n]+").explode().dropna()
     return tokens[tokens.map(tokens.value_counts()) >= 5]
 
 
@@ -214,9 +213,8 @@ def test_cut_forest_finds_extreme_plants(spark, any_data):
 
 def test_spline_terms_are_least_squares(spark, data, tmp_path):
     terms = by_key(splines.train_from_files(spark, data, str(tmp_path)), "term_no")
-    rows = run_sql(
-        sql_of("formats.channel_scan"), data
-    ).to_pandas().query("channel == 'train'").dropna(subset=list(MEASUREMENTS))
+    channels = run_sql(sql_of("formats.channel_scan"), data).to_pandas()
+    rows = channels.query("channel == 'train'").dropna(subset=list(MEASUREMENTS))
     features = pd.get_dummies(rows, columns=["species"], dtype=float)
 
     def factor(feature, knot, sign):
@@ -337,16 +335,14 @@ def test_pair_embeddings_predict_ratings(spark, data):
 def test_foreign_addresses_stand_out(spark, data):
     scored = pairs.entity_address_anomaly(spark, data).toPandas()
     network = scored.source_ip.str.rsplit(".", n=1).str[0]
-    share = scored.groupby(
-        ["caller_id", network]
-    ).n_requests.transform("sum") / scored.groupby("caller_id").n_requests.transform("sum")
+    from_network = scored.groupby(["caller_id", network]).n_requests.transform("sum")
+    share = from_network / scored.groupby("caller_id").n_requests.transform("sum")
     assert rank_auc(share < 0.2, scored.anomaly_score) > 0.9
 
 
 def test_sampled_attributions_are_near_the_exact_ones(spark, small_data):
-    estimated = by_key(
-        explanations.sampled_attributions(spark, small_data), "contact_id", "feature"
-    ).attribution.unstack()
+    attributions = explanations.sampled_attributions(spark, small_data)
+    estimated = by_key(attributions, "contact_id", "feature").attribution.unstack()
     rows = read_pandas(small_data, "campaign_contacts").set_index("contact_id").sort_index()
     model = read_pandas(small_data, "model_variants").set_index("variant").loc["deposit-web-a"]
     shifts, at_baseline = pd.DataFrame(0.0, rows.index, estimated.columns), model.intercept

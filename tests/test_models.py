@@ -57,9 +57,8 @@ def test_stages_work_in_a_spark_pipeline(numbers, folder):
 
 
 def test_a_model_with_a_nameless_function_cannot_be_saved(spark, folder):
-    model = CustomEstimator(
-        lambda rows: {"n": rows.count()}, lambda rows, state: rows.limit(state["n"])
-    ).fit(spark.range(2))
+    estimator = CustomEstimator(lambda rows: {"n": rows.count()}, lambda rows, state: rows.limit(state["n"]))
+    model = estimator.fit(spark.range(2))
     assert model.transform(spark.range(5)).count() == 2
     with pytest.raises(ValueError, match="top level of a module"):
         folder.save_model("model", model)
@@ -208,9 +207,8 @@ def test_the_spline_program_trains_and_then_serves(spark, awkward_data, folder):
     spline_service.main(["train", folder.path])
     spline_service.main(["serve", folder.path])
     assert [line.split()[0] for line in folder.read_text("training.log").splitlines()] == ["gcv:", "mse:"]
-    assert (
-        [row.prediction for row in folder.read_table("serving/replies").collect()] == pytest.approx([0] * 7, abs=1e-9)
-    )
+    replies = folder.read_table("serving/replies").collect()
+    assert [row.prediction for row in replies] == pytest.approx([0] * 7, abs=1e-9)
     reasons = {row.reason for row in folder.read_table("serving/rejected").collect()}
     assert reasons == {"no_body", "not_a_json_table", "not_a_number", "wrong_field_count"}
 
@@ -236,11 +234,8 @@ def test_pairs_never_seen_together_can_be_scored(table, folder):
     model = saved_and_reloaded(
         fit_pair_anomaly(table("caller int, address string", *visits), "caller", "address"), folder
     )
-    scores = dict(
-        model.transform(
-            table("caller int, address string", (0, "net0-0"), (0, "net1-0"), (0, "new"))
-        ).drop("caller").collect()
-    )
+    new_pairs = table("caller int, address string", (0, "net0-0"), (0, "net1-0"), (0, "new"))
+    scores = dict(model.transform(new_pairs).drop("caller").collect())
     assert scores["net0-0"] < 0.1 and scores["net1-0"] > 0.4 and scores["new"] == 1
 
 

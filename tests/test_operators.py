@@ -118,9 +118,8 @@ def test_a_monitor_run_over_recent_traffic_keeps_the_older_reports(spark, awkwar
 
 
 def test_increments_of_labels_may_come_in_any_order_and_twice(spark, awkward_data, folder):
-    captured, truth, stored = (
-        inputs.captured(spark, awkward_data), inputs.truth(spark, awkward_data), LabelledPredictions(folder)
-    )
+    captured, truth = inputs.captured(spark, awkward_data), inputs.truth(spark, awkward_data)
+    stored = LabelledPredictions(folder)
     stored.load(captured.limit(0), truth.where("label = 1"))
     assert stored.read().isEmpty()
     for _ in range(2):

@@ -87,11 +87,9 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(store_of, setting)
 
 
 def test_malformed_delimited_lines_keep_their_text(store_of):
-    store = store_of({"a.csv": '﻿name;size\n"x;y";1\n"open;2\nz\n', "b.csv": "7,w\n"})
-    rows = (
-        read_delimited(store.lines("", [".csv"]), StructType.fromDDL("size int, name string"), "size").drop("file_id")
-    )
-    assert rows_of(rows) == [
+    store = store_of({"a.csv": '\ufeffname;size\n"x;y";1\n"open;2\nz\n', "b.csv": "7,w\n"})
+    rows = read_delimited(store.lines("", [".csv"]), StructType.fromDDL("size int, name string"), "size")
+    assert rows_of(rows.drop("file_id")) == [
         (1, False, None, 7, "w"),
         (2, False, None, 1, "x;y"),
         (3, True, '"open;2', None, None),
@@ -100,9 +98,8 @@ def test_malformed_delimited_lines_keep_their_text(store_of):
 
 
 def test_delimited_files_can_be_read_without_a_schema(store_of):
-    lines = store_of(
-        {"a.csv": "id|unit.price|note\n1|2|NA\n", "b.csv": "unit.price;id\n0.5;9000000000\n"}
-    ).lines("", [".csv"])
+    store = store_of({"a.csv": "id|unit.price|note\n1|2|NA\n", "b.csv": "unit.price;id\n0.5;9000000000\n"})
+    lines = store.lines("", [".csv"])
     schema = infer_schema(lines)
     assert schema.simpleString() == "struct<id:bigint,unit_price:double,note:string>"
     assert rows_of(read_delimited(lines, schema).select(*schema.names)) == [(1, 2.0, None), (9000000000, 0.5, None)]
@@ -238,9 +235,8 @@ def test_records_are_valid_protocol_buffers_and_damage_is_noticed(table, folder)
 
 def test_request_bodies_decode_to_the_original_values(table, many_partitions):
     rows = [(key, key or None, ['a,"b"\n', "", " c ", "\x01\\é"][key % 4]) for key in range(25)]
-    bodies = encode_requests(
-        table("id int, n int, text string", *reversed(rows)), "id", ["n", "text"], 10
-    ).sort("batch_no").toPandas()
+    frame = table("id int, n int, text string", *reversed(rows))
+    bodies = encode_requests(frame, "id", ["n", "text"], 10).sort("batch_no").toPandas()
     as_json, as_csv = (bodies[bodies.content_type == kind] for kind in ("application/json", "text/csv"))
     assert list(as_csv.n_rows) == [10, 10, 5]
     assert [tuple(row) for body in as_json.body for row in json.loads(body)["instances"]] == [row[1:] for row in rows]
