@@ -26,6 +26,7 @@ from modelyard.tuning.ranges import Continuous, Integer, Settings, random_search
 from modelyard.tuning.tuner import Tuner
 
 CHANNELS = ("train", "validation")
+# The settings of the acceptance model, and the ranges in which the search looks for better ones.
 BOOSTING = BoostingSettings("logistic", num_round=100, max_depth=5, eta=0.2, gamma=4, min_child_weight=6, subsample=0.8)
 SEARCH_SPACE = {
     "eta": Continuous(0, 1),

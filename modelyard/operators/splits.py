@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import constant
 from modelyard.functions.draws import keyed_integer, keyed_uniform
 from modelyard.plans.ordering import nth_smallest, row_numbers
+from modelyard.plans.workspace import materialize
 
 TRAIN_TEST = {"train": 7, "test": 3}
 TRAIN_VALIDATION_TEST = {"train": 7, "validation": 2, "test": 1}
@@ -51,7 +52,8 @@ def holdout_complement(frame: DataFrame, chosen: DataFrame, key: str) -> DataFra
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first rows in an explicit order. Each task passes on only its own first ``count``."""
-    return frame.orderBy(*order).limit(count)
+    # Left lazy, later projections would slip between sort and limit, and Spark would then sort the whole table.
+    return materialize(frame.orderBy(*order).limit(count))
 
 
 def shuffle_into_shards(frame: DataFrame, key: str, n_shards: int, seed: str | int) -> DataFrame:

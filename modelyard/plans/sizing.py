@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 # Sizes are those of compressed files; in memory a table takes several times as much.
 BROADCAST_BYTES = 10 * 2**20
 BYTES_PER_TASK = 64 * 2**20
+LARGEST_CELL_BYTES = 2**31
 ROWS_PER_TASK = 25_000
 HOT_KEY_SHARE = 0.001
 MAX_SALTS = 512
@@ -51,6 +52,17 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * BYTES_PER_TASK else frame
 
 
+def spread_pieces(pieces: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal out the pieces of exploded cells, such as a file's lines, in case one cell held much of the table.
+
+    A table so large that even the largest possible cell is less than one core's share is not moved.
+    """
+    cores, size = core_count(pieces), estimated_bytes(pieces)
+    if size > cores * LARGEST_CELL_BYTES:
+        return pieces
+    return pieces.repartition(max(cores, size // BYTES_PER_TASK), *keys)
+
+
 def right_sized(frame: DataFrame, n_rows: int, *keys: Column | str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Partition a table for repeated passes, where tasks with very few rows would be all overhead."""
     tasks = max(2, math.ceil(n_rows / rows_per_task))

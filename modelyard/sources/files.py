@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import any_of, col
 from modelyard.functions.text import split_lines
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import lookup, spread
+from modelyard.plans.sizing import lookup, spread_pieces
 from modelyard.plans.tasks import map_batches
 from modelyard.plans.workspace import as_table, materialize
 
@@ -68,7 +68,7 @@ class TableStore:
         pieces = F.posexplode(split_lines(F.col("content").cast("string"))).alias("place", "line")
         lines = self.files(prefix, suffixes).select("file_id", "path", pieces).where(F.col("line") != "")
         numbered = lines.select("file_id", "path", (F.col("place") + 1).alias("line_no"), "line")
-        return spread(numbered, "file_id", "line_no")
+        return spread_pieces(numbered, "file_id", "line_no")
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,7 @@ from pyspark.sql.types import ArrayType, StringType, StructType
 from modelyard.functions.json_values import json_as, json_items, parse_json, parse_object
 from modelyard.functions.text import is_blank
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import spread
+from modelyard.plans.sizing import spread_pieces
 from modelyard.sources.files import FileStore
 
 RAW_ELEMENTS = ArrayType(StringType())
@@ -28,7 +28,7 @@ def json_array_elements(store: FileStore, prefix: str) -> DataFrame:
     content = F.col("content").cast("string")
     # A string element comes back without its quotes and could pass for an object, but not once it is emptied.
     outline = F.regexp_replace(content, STRING_LITERAL, '""')
-    files = spread(store.files(prefix, [".json"]), "file_id").withColumns(
+    files = store.files(prefix, [".json"]).withColumns(
         {"texts": parse_json(content, RAW_ELEMENTS), "outlines": parse_json(outline, RAW_ELEMENTS)}
     )
 
@@ -40,7 +40,8 @@ def json_array_elements(store: FileStore, prefix: str) -> DataFrame:
     elements = F.transform("texts", element)
     whole_file = F.array(F.struct(content.alias("text"), F.lit(True).alias("malformed")))
     numbered = files.select("file_id", "path", F.posexplode(F.coalesce(elements, whole_file)).alias("place", "element"))
-    return numbered.select("file_id", "path", (F.col("place") + 1).alias("record_no"), "element.*")
+    records = numbered.select("file_id", "path", (F.col("place") + 1).alias("record_no"), "element.*")
+    return spread_pieces(records, "file_id", "record_no")
 
 
 def parse_json_records(records: DataFrame, schema: StructType) -> DataFrame:

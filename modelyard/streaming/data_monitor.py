@@ -1,10 +1,8 @@
 """Checking live traffic against constraints in tumbling windows."""
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +11,9 @@ from modelyard.functions.periods import window_start
 from modelyard.operators.labels import REQUEST_KEY
 from modelyard.operators.monitoring import row_checks
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import small_table
-from modelyard.plans.tasks import map_batches
+from modelyard.plans.parallel import side_by_side
 from modelyard.plans.workspace import materialize
-from modelyard.sources.incremental import EventLog
+from modelyard.sources.incremental import EventLog, UpsertTable
 from modelyard.streaming.runner import StreamJob
 
 WINDOW = ("endpoint", "window_start")
@@ -24,8 +21,13 @@ WINDOW = ("endpoint", "window_start")
 BREACHES = {"n_incomplete": "completeness", "n_negative": "non_negative", "n_unseen": "allowed"}
 COUNTS = ("n_requests", *BREACHES)
 WINDOW_SCHEMA = "endpoint string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in COUNTS)
-PROGRESS_FILE = "progress.json"
-NO_PROGRESS = {"batch": -1, "clock": None, "open": None}
+
+
+def request_counts(requests: DataFrame, constraints: DataFrame) -> list[Column]:
+    """What one request, with a column per feature, adds to each of ``COUNTS``. It counts once under each rule."""
+    checks = [row_checks(requests, rule) for rule in constraints.collect()]
+    breaks = [any_of(check[rule] for check in checks if rule in check) for rule in BREACHES.values()]
+    return [flag.cast("bigint").alias(name) for flag, name in zip([F.lit(True), *breaks], COUNTS)]
 
 
 def monitor_stream(
@@ -34,63 +36,30 @@ def monitor_stream(
     folder: Folder,
     window: timedelta = timedelta(hours=1),
     lateness: timedelta = timedelta(hours=2),
-    disorder: timedelta = timedelta(hours=1),
 ) -> StreamJob:
     """Count per endpoint and window of ``ts`` the requests, and those that break each kind of rule.
 
-    ``requests`` has one column per feature and arrives in ``logged_at`` order, give or take ``disorder``. A
-    window closes ``lateness`` after its end, and a request logged from then on is dropped. That depends on the
-    row alone and not on batching. State is bounded: a watermark on ``logged_at`` expires the request ids, and
-    a closed window is written once to ``windows`` and forgotten. The result also shows the open windows.
+    A window closes ``lateness`` after its end, and a request whose ``logged_at`` is that late is dropped. This
+    depends on the row alone, so the result, which includes the open windows, is the same for any batching.
+    Once the stream's ``logged_at`` has passed a window's close, the window is written once to ``windows``.
     """
     microsecond = timedelta(microseconds=1)
-    closes_at = F.unix_micros("window_start") + (window + lateness) // microsecond
-    checks = [row_checks(requests, rule) for rule in constraints.collect()]
-    flags = [any_of(check[rule] for check in checks if rule in check).alias(name) for name, rule in BREACHES.items()]
     start = window_start(F.col("ts"), window // microsecond).alias("window_start")
-    checked = requests.select(REQUEST_KEY, "logged_at", "endpoint", start, *flags)
-    timely = checked.where(F.unix_micros("logged_at") < closes_at)
-    # Spark's watermark starts in 1970 and would take any earlier row for a late one.
-    distinct = (
-        map_batches(timely, _without_copies, timely.schema)
-        .withColumn("arrival", F.greatest("logged_at", F.timestamp_seconds(F.lit(1))))
-        .withWatermark("arrival", f"{disorder.total_seconds():.0f} seconds")
-        .dropDuplicates([REQUEST_KEY, "arrival"])
-    )
+    logged, closes = F.unix_micros("logged_at"), F.unix_micros("window_start") + (window + lateness) // microsecond
+    checked = requests.select(REQUEST_KEY, "logged_at", "endpoint", start, *request_counts(requests, constraints))
 
-    schema = StructType.fromDDL(WINDOW_SCHEMA)
-    closed_windows = EventLog(folder / "windows", schema, WINDOW, "window_start")
+    seen = EventLog(folder / "requests", checked.drop("logged_at").schema, [REQUEST_KEY], "window_start")
+    counts = UpsertTable(folder / "counts", WINDOW_SCHEMA, WINDOW, [F.sum(name).alias(name) for name in COUNTS])
+    closed_windows = EventLog(folder / "windows", StructType.fromDDL(WINDOW_SCHEMA), WINDOW, "window_start")
 
-    def progress() -> dict:
-        return folder.read_json(PROGRESS_FILE) if folder.has(PROGRESS_FILE) else NO_PROGRESS
-
-    def open_windows(last: dict) -> DataFrame:
-        return folder.read_table(last["open"], schema) if last["open"] else small_table(folder.spark, [], schema)
+    def publish_closed(batch: DataFrame) -> None:
+        clock = batch.agg(F.max(logged)).first()[0]
+        closed_windows.append(counts.read().where(closes <= F.lit(clock)))
 
     def store(batch: DataFrame, batch_no: int) -> None:
-        breaches = [F.count_if(name).alias(name) for name in BREACHES]
-        newest = F.max(F.unix_micros("logged_at")).alias("newest")
-        counts = materialize(batch.groupBy(*WINDOW).agg(F.count("*").alias("n_requests"), *breaches, newest))
-        last, clock = progress(), counts.agg(F.max("newest")).first()[0]
-        if clock is None or batch_no <= last["batch"]:
-            return
-        clock = max(clock, last["clock"] or clock)
-        pooled = counts.drop("newest").unionByName(open_windows(last))
-        totals = pooled.groupBy(*WINDOW).agg(*[F.sum(name).alias(name) for name in COUNTS])
-        is_closed = closes_at <= clock - disorder // microsecond
-        closed_windows.append(totals.where(is_closed))
-        # Two tables take turns, so the previous one is intact if this batch has to be repeated.
-        table = "open-b" if last["open"] == "open-a" else "open-a"
-        folder.write_table(table, totals.where(~is_closed))
-        folder.write_json(PROGRESS_FILE, {"batch": batch_no, "clock": clock, "open": table})
-
-    def result() -> DataFrame:
-        closed = closed_windows.read()
-        return closed.unionByName(open_windows(progress()).join(closed, list(WINDOW), "left_anti"))
-
-    return StreamJob(distinct, folder, store, result)
-
+        fresh = materialize(seen.missing(batch.where(logged < closes)))
+        # The counts go first: repeating their step needs these requests to be still unseen.
+        counts.upsert(fresh.drop(REQUEST_KEY), f"batch-{batch_no}")
+        side_by_side(folder.spark, lambda: seen.append_missing(fresh), lambda: publish_closed(batch))
 
-def _without_copies(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Spark's streaming deduplication shuffles every row, so a flood of copies is thinned out before it."""
-    yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+    return StreamJob(checked, folder, store, counts.read)

@@ -55,4 +55,5 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 def test_a_top_k_is_cut_before_its_shuffle(plan_of):
+    assert "rangepartitioning" not in plan_of("words.word_map")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("experiments.best_trials"))

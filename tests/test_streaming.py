@@ -1,6 +1,7 @@
 """Every stream ends with the result of the batch computation, however its input is cut and wherever it stops."""
 
 import shutil
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -9,7 +10,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from modelyard.jobs.catalog import all_jobs
+from modelyard.operators.monitoring import CONSTRAINT_SCHEMA
 from modelyard.sources.incremental import EventLog, UpsertTable
+from modelyard.sources.tables import stream_table
+from modelyard.streaming import watermarked
+from modelyard.streaming.data_monitor import WINDOW_SCHEMA
 from tests.compare import assert_same_rows, run_sql, sql_of
 
 STREAMED = ("captured_predictions", "ground_truth", "scoring_requests", "training_logs")
@@ -18,7 +23,7 @@ JOBS = {
 }
 
 
-def deliver(source: str, target: Path, part: int, in_logged_order: bool) -> None:
+def deliver(source: str, target: Path, part: int, in_logged_order: bool = False) -> None:
     """Let one of three parts of every streamed table arrive."""
     for name in STREAMED:
         rows = pq.read_table(f"{source}/{name}.parquet")
@@ -38,15 +43,18 @@ def failing_after(write):
     return write_and_fail
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_three_deliveries_and_a_crash(spark, awkward_data, tmp_path, monkeypatch, name):
-    data = Path(
-        shutil.copytree(awkward_data, tmp_path / "data", ignore=lambda *_: [f"{table}.parquet" for table in STREAMED])
-    )
+@pytest.fixture
+def arriving_data(awkward_data, tmp_path):
+    """A data folder in which the streamed tables are still to come."""
+    streamed = [f"{table}.parquet" for table in STREAMED]
+    return Path(shutil.copytree(awkward_data, tmp_path / "data", ignore=shutil.ignore_patterns(*streamed)))
+
 
+@pytest.mark.parametrize("name", JOBS)
+def test_three_unordered_deliveries_and_a_crash(spark, awkward_data, arriving_data, tmp_path, monkeypatch, name):
     def run_after_delivery(part):
-        deliver(awkward_data, data, part, in_logged_order=name == "streams.monitor_requests")
-        return JOBS[name](spark, str(data), str(tmp_path / "output"))
+        deliver(awkward_data, arriving_data, part)
+        return JOBS[name](spark, str(arriving_data), str(tmp_path / "output"))
 
     run_after_delivery(0)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped half way"):
@@ -55,3 +63,37 @@ def test_three_deliveries_and_a_crash(spark, awkward_data, tmp_path, monkeypatch
         run_after_delivery(1)
     expected = run_sql(sql_of(name), awkward_data) if sql_of(name) else JOBS[name](spark, awkward_data).toArrow()
     assert_same_rows(run_after_delivery(2), expected)
+
+
+def test_each_closed_window_is_published_once_and_complete(spark, awkward_data, arriving_data, folder):
+    for part in range(3):
+        deliver(awkward_data, arriving_data, part, in_logged_order=True)
+        JOBS["streams.monitor_requests"](spark, str(arriving_data), folder.path_of("output"))
+    closed = f"""FROM ({sql_of("streams.monitor_requests")})
+        WHERE window_start + INTERVAL 3 HOUR <= (SELECT max(logged_at) FROM captured_predictions)"""
+    assert_same_rows(folder.read_table("output/windows").drop("period"), run_sql(closed, awkward_data))
+
+
+def drain(stream, folder):
+    writer = stream.writeStream.option("checkpointLocation", folder.path_of("checkpoint"))
+    writer.trigger(availableNow=True).start(folder.path_of("rows")).awaitTermination()
+    return folder.read_table("rows")
+
+
+def test_a_watermarked_join_finds_the_same_matches(spark, small_data, folder):
+    requests, truth = (stream_table(spark, small_data, name) for name in ("captured_predictions", "ground_truth"))
+    expected = run_sql(sql_of("streams.match_labels"), small_data).drop_columns("delay_seconds")
+    matches = watermarked.labelled_within(requests, truth, max_delay=timedelta(hours=24), lateness=timedelta(days=3))
+    assert_same_rows(drain(matches.select(*expected.column_names), folder), expected)
+
+
+def test_watermarked_windows_come_out_when_they_close(spark, table, folder):
+    def at(hour):
+        return datetime(2025, 3, 3, hour, tzinfo=UTC)
+
+    rows = [(1, at(0), "web", -1), (1, at(0), "web", -1), (2, at(0), "web", None), (3, at(5), "web", 1)]
+    requests = folder.write_table("requests", table("request_id long, ts timestamp, endpoint string, age int", *rows))
+    stream = spark.readStream.schema(requests.schema).parquet(folder.path_of("requests"))
+    constraints = table(CONSTRAINT_SCHEMA, ("age", "integral", 1.0, True, None))
+    windows = watermarked.breaches_by_window(stream, constraints, timedelta(hours=1), timedelta(hours=2))
+    assert_same_rows(drain(windows, folder), table(WINDOW_SCHEMA, ("web", at(0), 2, 1, 1, 0)).toArrow())
