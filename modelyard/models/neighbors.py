@@ -12,11 +12,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from modelyard.functions.columns import col
 from modelyard.models.base import count_rows
-from modelyard.plans.cells import CellTree, search_cells
-from modelyard.plans.passes import list_matrix
+from modelyard.plans.cells import CELL, CellTree, search_cells
+from modelyard.plans.passes import equal_lists
 from modelyard.plans.sampling import sample_rows
 from modelyard.plans.sizing import lookup, spread
 from modelyard.plans.tasks import map_batches
@@ -39,40 +40,45 @@ def nearest_neighbors(
 
     ``distance`` is the squared Euclidean distance; ties go to the lower key. All features must be finite.
     """
-    point = F.array(*map(col, features)).cast("array<double>").alias("point")
+    point = F.struct(*[col(name).cast("double").alias(f"x{axis}") for axis, name in enumerate(features)]).alias("point")
+    # Spark sorts by a leading integer much faster than by a struct.
+    equal_points = F.xxhash64("point"), "point"
+
     # Of equal points only the k lowest keys can be anyone's neighbour. Spark applies the limit before the shuffle.
-    place = F.row_number().over(Window.partitionBy("point").orderBy("row"))
+    place = F.row_number().over(Window.partitionBy(*equal_points).orderBy(F.col("row")[key]))
     rows = train.select(point, F.struct(key, *map(col, carried)).alias("row"))
-    points = materialize(spread(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"), "row"))
-    row_type = points.schema["row"].dataType.simpleString()
+    points = materialize(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"))
+    point_type, row_type = (field.dataType for field in points.schema)
 
     n_points = count_rows(points, "training rows")
     sample_size = max(k, min(MAX_SAMPLE_SIZE, n_points // POINTS_PER_SAMPLE_POINT))
-    guide = _Index(sample_rows(points, n_points, F.col("point"), F.col("row"), sample_size))
+    guide = _Index(sample_rows(points, n_points, F.array("point.*"), F.col("row"), sample_size))
 
     def to_home(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        yield batch.append_column("cell", pa.array(guide.tree.home(list_matrix(batch["point"]))))
+        yield batch.append_column("cell", pa.array(guide.tree.home(_coordinates(batch))))
 
     def to_cells_in_reach(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        targets = list_matrix(batch["point"])
-        rows, cells = guide.tree.within_reach(targets, guide.nearest(targets, k)[0][:, -1] + SLACK)
-        yield batch.take(rows).append_column("cell", pa.array(cells))
+        targets = _coordinates(batch)
+        places, cells = guide.tree.within_reach(targets, guide.nearest(targets, k)[0][:, -1] + SLACK)
+        yield batch.take(places).append_column("cell", pa.array(cells))
 
     def search(cell_points: pa.Table, cell_queries: pa.Table) -> pa.Table:
         by_key = cell_points.take(pc.sort_indices(pc.struct_field(cell_points["row"], 0)))
-        distances, places = _Index(list_matrix(by_key["point"])).nearest(list_matrix(cell_queries["point"]), k)
-        asked = cell_queries["point"].take(np.repeat(np.arange(len(places)), places.shape[1]))
-        return pa.table({"point": asked, "distance": distances.ravel(), "row": by_key["row"].take(places.ravel())})
+        distances, places = _Index(_coordinates(by_key)).nearest(_coordinates(cell_queries), k)
+        found = by_key["row"].take(places.ravel()).combine_chunks()
+        entries = pa.StructArray.from_arrays([distances.ravel(), *found.flatten()], ["distance", *row_type.names])
+        return pa.table({"point": cell_queries["point"], "found": equal_lists(entries, len(places))})
 
+    targets = spread(queries.select(point).distinct(), F.xxhash64("point"))
+    neighbor_type = StructType([StructField("distance", DoubleType()), *row_type])
     candidates = search_cells(
-        map_batches(points, to_home, f"point array<double>, row {row_type}, cell bigint"),
-        map_batches(spread(queries.select(point).distinct()), to_cells_in_reach, "point array<double>, cell bigint"),
+        map_batches(points, to_home, StructType([*points.schema, CELL])),
+        map_batches(targets, to_cells_in_reach, StructType([*targets.schema, CELL])),
         search,
-        f"point array<double>, distance double, row {row_type}",
-        POINTS_PER_BLOCK,
+        StructType().add("point", point_type).add("found", ArrayType(neighbor_type)),
     )
-    best = F.slice(F.sort_array(F.collect_list(F.struct("distance", "row.*"))), 1, k)
-    answers = as_table(candidates.groupBy("point").agg(best.alias("neighbors")))
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
+    answers = as_table(candidates.groupBy(*equal_points).agg(best.alias("neighbors")).select("point", "neighbors"))
     return lookup(queries.select("*", point), answers, ["point"], queries.columns, "inner").drop("point")
 
 
@@ -112,10 +118,16 @@ class _Index:
     def _among(self, queries: np.ndarray, candidates: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         squares = sum((asked[:, None] - known) ** 2 for asked, known in zip(queries.T, self.points[candidates].T))
         rounded = squares.round(DISTANCE_DECIMALS)
+        # Only a stable sort honours the ties, and it is quick once everything beyond the k-th distance is equal.
+        rounded[rounded > np.partition(rounded, k - 1, axis=1)[:, [k - 1]]] = np.inf
         order = np.argsort(rounded, axis=1, kind="stable")[:, :k]
         return np.take_along_axis(rounded, order, axis=1), candidates[order]
 
 
+def _coordinates(rows: pa.RecordBatch | pa.Table) -> np.ndarray:
+    return np.column_stack([axis.to_numpy() for axis in rows["point"].flatten()])
+
+
 def _rows_by_value(values: np.ndarray) -> dict[int, np.ndarray]:
     order = np.argsort(values, kind="stable")
     distinct, starts = np.unique(values[order], return_index=True)

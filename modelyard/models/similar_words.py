@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import fingerprint, has_direction
 from modelyard.plans.cells import search_cells
-from modelyard.plans.passes import fold_batches, list_matrix
+from modelyard.plans.passes import equal_lists, fold_batches, list_matrix
 from modelyard.plans.sampling import sample_rows
 from modelyard.plans.sizing import lookup, small_table
 from modelyard.plans.tasks import map_batches
@@ -54,9 +54,9 @@ def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: floa
 
     def search(cell_words: pa.Table, cell_queries: pa.Table) -> pa.Table:
         cosines, places = _closest(*(_unit(list_matrix(side["vector"])) for side in (cell_queries, cell_words)), k + 1)
-        asked = cell_queries["word"].take(np.repeat(np.arange(len(places)), places.shape[1]))
-        found = cell_words["word"].take(places.ravel())
-        return pa.table({"first_copy": asked, "neighbor": found, "cosine": cosines.ravel().round(COSINE_DECIMALS)})
+        found = cell_words["word"].take(places.ravel()).combine_chunks()
+        entries = pa.StructArray.from_arrays([-cosines.ravel().round(COSINE_DECIMALS), found], ["negated", "neighbor"])
+        return pa.table({"word": cell_queries["word"], "found": equal_lists(entries, len(places))})
 
     firsts = points.where(F.col("copy_no") == 1)
     located = "word string, vector array<float>, cell bigint"
@@ -64,15 +64,17 @@ def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: floa
         map_batches(points.select("word", "vector"), partial(to_cells, 1), located),
         map_batches(firsts.select("word", "vector"), partial(to_cells, n_probes), located),
         search,
-        "first_copy string, neighbor string, cosine double",
+        "word string, found array<struct<negated double, neighbor string>>",
     )
-    best = F.slice(F.sort_array(F.collect_list(F.struct(-F.col("cosine"), "neighbor", "cosine"))), 1, k + 1)
-    shortlists = candidates.groupBy(F.col("first_copy").alias("word")).agg(best.alias("shortlist"))
+    # With the cosine negated, rising order puts the most similar first and breaks ties by word.
+    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k + 1)
+    shortlists = candidates.groupBy("word").agg(best.alias("shortlist"))
     answers = as_table(shortlists.join(firsts, "word").select("copies", "shortlist"))
     answered = lookup(words, answers, ["copies"], ["word"], "inner")
     others = F.slice(F.filter("shortlist", lambda entry: entry["neighbor"] != F.col("word")), 1, k)
     ranked = answered.select("word", F.posexplode(others).alias("place", "entry"))
-    return ranked.select("word", (F.col("place") + 1).alias("neighbor_rank"), "entry.neighbor", "entry.cosine")
+    rank, cosine = F.col("place") + 1, -F.col("entry.negated")
+    return ranked.select("word", rank.alias("neighbor_rank"), "entry.neighbor", cosine.alias("cosine"))
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

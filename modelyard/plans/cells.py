@@ -9,10 +9,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from modelyard.plans.sizing import core_count, estimated_bytes, lookup
 from modelyard.plans.workspace import as_table
 
+CELL = StructField("cell", LongType())
 ROWS_PER_BLOCK = 100_000
 BYTES_PER_SEARCH_TASK = 32 * 2**20
 
@@ -21,7 +23,7 @@ def search_cells(
     points: DataFrame,
     probes: DataFrame,
     search: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
+    schema: StructType | str,
     rows_per_block: int = ROWS_PER_BLOCK,
 ) -> DataFrame:
     """Call ``search(points, probes)`` in a task for each ``cell`` that has both, and stack the results.

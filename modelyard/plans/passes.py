@@ -32,8 +32,13 @@ def list_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def matrix_lists(matrix: np.ndarray) -> pa.Array:
     """The reverse of ``list_matrix``."""
-    offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
-    return pa.ListArray.from_arrays(offsets, matrix.ravel())
+    return equal_lists(matrix.ravel(), len(matrix))
+
+
+def equal_lists(values: np.ndarray | pa.Array, n_lists: int) -> pa.Array:
+    """The values in order, cut into equally long lists."""
+    offsets = np.arange(n_lists + 1, dtype=np.int32) * (len(values) // max(n_lists, 1))
+    return pa.ListArray.from_arrays(offsets, values)
 
 
 def add_up(left: Sequence, right: Sequence) -> list:

@@ -15,7 +15,7 @@ BYTES_PER_TASK = 64 * 2**20
 LARGEST_CELL_BYTES = 2**31
 ROWS_PER_TASK = 25_000
 HOT_KEY_SHARE = 0.001
-MAX_SALTS = 512
+MAX_SALTS = 4096
 
 
 class TooLargeError(ValueError):

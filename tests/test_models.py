@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from modelyard import spline_service
 from modelyard.jobs.words import train_vectors
-from modelyard.models import logistic, neural_topics
+from modelyard.models import logistic, neural_topics, word_vectors
 from modelyard.models.base import NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostingSettings, fit_boosted_trees
 from modelyard.models.clustering import fit_clusters
@@ -21,6 +21,7 @@ from modelyard.models.linear import fit_linear
 from modelyard.models.neighbors import nearest_neighbors
 from modelyard.models.pairs import fit_pair_anomaly
 from modelyard.models.splines import fit_splines
+from modelyard.sources.tables import read_table
 from tests.compare import rows_of
 
 
@@ -239,11 +240,19 @@ def test_pairs_never_seen_together_can_be_scored(table, folder):
     assert scores["net0-0"] < 0.1 and scores["net1-0"] > 0.4 and scores["new"] == 1
 
 
-def test_word_vectors_are_the_same_on_every_run(spark, awkward_data):
-    first, second = (rows_of(train_vectors(spark, awkward_data)) for _ in range(2))
+def test_word_vectors_do_not_depend_on_row_order(spark, awkward_data, folder):
+    folder.write_table("corpus_lines.parquet", read_table(spark, awkward_data, "corpus_lines").repartition(3))
+    folder.write_table("rated_pairs.parquet", read_table(spark, awkward_data, "rated_pairs"))
+    first, second = (rows_of(train_vectors(spark, data_dir)) for data_dir in (awkward_data, folder.path))
     assert first == second and len(first) == 36 and np.isfinite([row[2] for row in first]).all()
 
 
+def test_the_copies_of_a_hot_sequence_are_dealt_over_all_shards(table):
+    dealt = word_vectors._deal(table("tokens array<string>", *[(["hot"],)] * 10, (["rare"],)), n_shards=4)
+    assert rows_of(dealt.select(F.col("tokens")[0], "copies")) == [*[("hot", 2)] * 2, *[("hot", 3)] * 2, ("rare", 1)]
+    assert {row.shard for row in dealt.where("copies > 1").collect()} == {0, 1, 2, 3}
+
+
 def test_the_topic_network_has_the_right_gradients():
     generator = np.random.default_rng(6)
     bags = neural_topics._Bags(np.array([2, 3]), np.array([0, 3, 1, 2, 3]), np.array([1.0, 4, 2, 1, 1]))

@@ -16,7 +16,8 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from modelyard.jobs import formats
+from modelyard.jobs import formats, splines
+from modelyard.jobs.inputs import MEASUREMENTS
 from modelyard.sources import incremental
 from modelyard.sources.archives import ARCHIVE_SUFFIXES, read_archives
 from modelyard.sources.channels import read_channels
@@ -117,6 +118,19 @@ def test_channels_set_ragged_lines_aside(store_of):
     assert rows_of(rejected.select("channel", "line_no", "line")) == [("extra", 3, "1,2,3,4,5,6"), ("train", 6, "1,2")]
 
 
+def test_a_written_channel_has_a_header_and_is_replaced_by_a_rerun(spark, awkward_data, tmp_path):
+    for _ in range(2):
+        rows = splines.prepare_channel(spark, awkward_data, str(tmp_path))
+    written = [row for part in tmp_path.glob("train/*.csv") for row in csv.DictReader(part.read_text().splitlines())]
+    assert list(written[0]) == [*MEASUREMENTS, "species_", "species_P", "species_p~2", "species_q.r"]
+
+    def values_of(row):
+        return *(float(row[name]) if row[name] else None for name in MEASUREMENTS), ",".join(list(row.values())[4:])
+
+    train = rows.where("split = 'train'").drop("specimen_id", "split")
+    assert sorted(map(values_of, written), key=str) == rows_of(train)
+
+
 def test_vector_files_set_bad_lines_aside_but_not_the_header(store_of):
     rows, rejected = read_vector_text(store_of(FILES).lines("vectors/", [".txt"]), 100)
     assert rows_of(rows.select("word", F.col("vector")[99])) == [("w", -0.001), ("w", 1.0), ("y", 2.0)]
