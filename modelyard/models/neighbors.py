@@ -76,6 +76,7 @@ def nearest_neighbors(
         map_batches(targets, to_cells_in_reach, StructType([*targets.schema, CELL])),
         search,
         StructType().add("point", point_type).add("found", ArrayType(neighbor_type)),
+        POINTS_PER_BLOCK,
     )
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k)
     answers = as_table(candidates.groupBy(*equal_points).agg(best.alias("neighbors")).select("point", "neighbors"))

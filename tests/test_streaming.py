@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from modelyard.jobs.catalog import all_jobs
+from modelyard.jobs.inputs import LOGGED_METRICS
 from modelyard.operators.monitoring import CONSTRAINT_SCHEMA
 from modelyard.sources.incremental import EventLog, UpsertTable
 from modelyard.sources.tables import stream_table
 from modelyard.streaming import watermarked
 from modelyard.streaming.data_monitor import WINDOW_SCHEMA
+from modelyard.streaming.training_logs import track_metrics
 from tests.compare import assert_same_rows, run_sql, sql_of
 
 STREAMED = ("captured_predictions", "ground_truth", "scoring_requests", "training_logs")
@@ -29,10 +31,10 @@ def deliver(source: str, target: Path, part: int, in_logged_order: bool = False)
         rows = pq.read_table(f"{source}/{name}.parquet")
         if in_logged_order and "logged_at" in rows.column_names:
             rows = rows.sort_by("logged_at")
-        (target / f"{name}.parquet").mkdir(exist_ok=True)
-        pq.write_table(
-            rows.take(np.array_split(np.arange(len(rows)), 3)[part]), target / f"{name}.parquet/{part}.parquet"
-        )
+        draft = target / f"{name}.parquet/.draft"
+        draft.parent.mkdir(exist_ok=True)
+        pq.write_table(rows.take(np.array_split(np.arange(len(rows)), 3)[part]), draft)
+        draft.rename(draft.with_name(f"{part}.parquet"))
 
 
 def failing_after(write):
@@ -74,6 +76,21 @@ def test_each_closed_window_is_published_once_and_complete(spark, awkward_data,
     assert_same_rows(folder.read_table("output/windows").drop("period"), run_sql(closed, awkward_data))
 
 
+def test_a_running_stream_takes_files_as_they_arrive(spark, awkward_data, arriving_data, folder):
+    deliver(awkward_data, arriving_data, 0)
+    job = track_metrics(stream_table(spark, str(arriving_data), "training_logs", 1), LOGGED_METRICS, folder / "output")
+    query = job.start(processingTime="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        assert not job.result().isEmpty()
+        for part in (1, 2):
+            deliver(awkward_data, arriving_data, part)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert_same_rows(job.catch_up(), run_sql(sql_of("streams.track_training_metrics"), awkward_data))
+
+
 def drain(stream, folder):
     writer = stream.writeStream.option("checkpointLocation", folder.path_of("checkpoint"))
     writer.trigger(availableNow=True).start(folder.path_of("rows")).awaitTermination()
