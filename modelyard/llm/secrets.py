@@ -1,0 +1,142 @@
+"""Finding and masking credentials. Every text is handled inside its own row by Spark SQL, with no shuffle.
+
+Patterns find secrets of known shapes. Beside them, every long token is tested for randomness in its own encoding,
+and those that the tests cannot tell from random data are reported with the kind ``random``.
+"""
+
+import operator
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from modelyard.functions.columns import bind, col
+from modelyard.llm.documents import id_and_text, text_or_empty
+from modelyard.llm.randomness import discovery_cutoff, inferred_alphabet, randomness_p_value
+
+# Assignments to a credential's name, cloud access key ids and long hexadecimal strings.
+PATTERNS = {
+    "assign": r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+    "access": r"AKIA[A-Z0-9]{12,}+",
+    "hex": r"[0-9a-f]{32,}+",
+}
+MIN_ASSIGNED_CHARS = 8
+RANDOM = "random"
+KINDS = (*PATTERNS, RANDOM)
+
+
+@dataclass(frozen=True)
+class RandomnessRules:
+    """Tokens of ``min_chars`` or more are secrets unless the tests show that they are not random.
+
+    Among the tokens of a text that are cleared in this way, the expected share of random ones is at most
+    ``false_discovery_rate``. The procedure is weighted by length (Genovese, Roeder and Wasserman, 2006): the tests
+    have power to spare on a long token, so one that is twice as long needs a p-value four times as small.
+    """
+
+    min_chars: int = 20
+    false_discovery_rate: float = 0.05
+
+    def __post_init__(self):
+        if self.min_chars < 2:
+            raise ValueError("the tests need tokens of at least two characters")
+
+
+def find_secrets(
+    docs: DataFrame, rules: RandomnessRules = RandomnessRules(), id_column: str = "doc_id", text_column: str = "text"
+) -> DataFrame:
+    """``doc_id`` and ``spans`` for every row, repeated ones included.
+
+    A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points from 0. Spans are ordered by start,
+    ties as in ``KINDS``; those of different kinds may overlap. Null and empty texts have none, and long texts are
+    scanned whole.
+    """
+    return id_and_text(docs, id_column, text_column).select("doc_id", secret_spans(F.col("text"), rules).alias("spans"))
+
+
+def mask_secrets(
+    docs: DataFrame, mask: str = "[SECRET]", rules: RandomnessRules = RandomnessRules(), text_column: str = "text"
+) -> DataFrame:
+    """The table with one ``mask`` in place of each stretch of text that spans cover. Null text stays null."""
+    text = col(text_column).cast("string")
+
+    def masked(spans: Column) -> Column:
+        def rebuilt(characters: Column, reach: Column) -> Column:
+            def clear_text_before(span: Column, place: Column) -> Column:
+                covered = F.coalesce(F.get(reach, place - 1), F.lit(0))
+                clear = F.array_join(F.slice(characters, covered + 1, span.start - covered), "")
+                return F.when((place == 0) | (span.start > covered), clear)
+
+            rest = F.array(F.substr(text, F.element_at(reach, -1) + 1))
+            return F.array_join(F.concat(F.transform(spans, clear_text_before), rest), mask)
+
+        both = F.struct(F.split(text, "").alias("characters"), _running(spans["end"], F.greatest).alias("reach"))
+        return F.when(F.size(spans) > 0, bind(both, lambda it: rebuilt(it.characters, it.reach))).otherwise(text)
+
+    return docs.withColumn(text_column, bind(secret_spans(text_or_empty(text_column), rules), masked))
+
+
+def secret_spans(text: Column, rules: RandomnessRules) -> Column:
+    """The ordered spans of a non-null text."""
+    found = {kind: _matches(text, pattern) for kind, pattern in PATTERNS.items()}
+    found["assign"] = F.filter(
+        found["assign"],
+        lambda match: F.length(F.regexp_extract(match.value, PATTERNS["assign"], 2)) >= MIN_ASSIGNED_CHARS,
+    )
+    found[RANDOM] = _random_tokens(text, rules)
+
+    def sortable(kind: str) -> Column:
+        order = F.lit(KINDS.index(kind)).alias("order")
+        return F.transform(found[kind], lambda span: F.struct(span.start.alias("start"), order, span.end.alias("end")))
+
+    def named(span: Column) -> Column:
+        return F.struct(F.lit(list(KINDS))[span.order].alias("kind"), span.start.alias("start"), span.end.alias("end"))
+
+    return F.transform(F.sort_array(F.concat(*map(sortable, KINDS))), named)
+
+
+def _random_tokens(text: Column, rules: RandomnessRules) -> Column:
+    def tested(match: Column) -> Column:
+        def weighted_p_value(token: Column) -> Column:
+            def if_encoded(alphabet: Column) -> Column:
+                return F.when(alphabet.isNotNull(), randomness_p_value(token, alphabet))
+
+            return bind(inferred_alphabet(token), if_encoded) * (F.length(token) / rules.min_chars) ** 2
+
+        return match.withField("p_value", bind(F.rtrim(match.value, F.lit("=")), weighted_p_value))
+
+    def not_cleared(tokens: Column) -> Column:
+        cutoff = discovery_cutoff(tokens["p_value"], rules.false_discovery_rate)
+        return bind(cutoff, lambda cutoff: F.filter(tokens, lambda token: token.p_value > cutoff))
+
+    tokens = F.transform(_matches(text, f"[A-Za-z0-9+/_-]{{{rules.min_chars},}}+={{0,2}}"), tested)
+    return bind(F.filter(tokens, lambda token: token.p_value.isNotNull()), not_cleared)
+
+
+def _matches(text: Column, pattern: str) -> Column:
+    """``start``, ``end`` and ``value`` of the leftmost matches that do not overlap. No match may be empty."""
+
+    def located(values: Column) -> Column:
+        gaps = F.when(F.size(values) > 0, F.slice(F.split(text, pattern), 1, F.size(values))).otherwise(values)
+        steps = F.zip_with(gaps, values, lambda gap, value: F.length(gap) + F.length(value))
+
+        def match(value: Column, end: Column) -> Column:
+            return F.struct((end - F.length(value)).alias("start"), end.alias("end"), value.alias("value"))
+
+        return F.zip_with(values, _running(steps, operator.add), match)
+
+    return bind(F.regexp_extract_all(text, F.lit(pattern), 0), located)
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running sums or maxima of numbers from 0 up. Strides double, since appending to an array would copy it."""
+
+    def widen(partial: Column, power: Column) -> Column:
+        stride = F.call_function("shiftleft", F.lit(1), power)
+        return F.transform(partial, lambda own, at: combine(own, F.coalesce(F.get(partial, at - stride), F.lit(0))))
+
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(start) + 1).cast("int")), start, widen)
+
+    return bind(numbers, scan)
