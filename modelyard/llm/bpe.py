@@ -76,10 +76,10 @@ def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
 
 
 def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
-    probe_chunks = _chunks(pa.array([PROBE_TEXT.join(["", *vocabulary.added, ""])]), vocabulary, True)[0].as_py()
-    probe_words = [word for chunk in probe_chunks for word in vocabulary.words_of(chunk.decode())]
-    may_cut = probe_words == vocabulary.words_of(b"".join(probe_chunks).decode())
-
+    if not len(bytes_and_offsets(texts)[0]):
+        yield texts.cast(pa.binary())
+        return
+    may_cut = _splits_at_cuts(vocabulary)
     parts = [_chunks(texts[part], vocabulary, may_cut) for part in slices(texts)]
     chunks = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
     parts = [part.offsets.to_numpy().copy() for part in parts]
@@ -92,6 +92,12 @@ def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]
         start += offsets[-1]
 
 
+def _splits_at_cuts(vocabulary: Vocabulary) -> bool:
+    text = PROBE_TEXT.join(["", *vocabulary.added, ""])
+    chunks = _chunks(pa.array([text]), vocabulary, may_cut=True)[0].as_py()
+    return [word for chunk in chunks for word in vocabulary.words_of(chunk.decode())] == vocabulary.words_of(text)
+
+
 def _chunks(texts: pa.Array, vocabulary: Vocabulary, may_cut: bool) -> pa.ListArray:
     """Cut texts before the blank that leads a word, and before a full stop or comma that ends one.
 
@@ -105,6 +111,7 @@ def _chunks(texts: pa.Array, vocabulary: Vocabulary, may_cut: bool) -> pa.ListAr
         starts_word[[*WIDE_SPACE_LEADS, *(token.encode()[0] for token in vocabulary.added)]] = False
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[blanks] = starts_word[data[blanks + 1]]
+        is_cut[text_offsets - 1] = False
         before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
         is_cut[before_marks + 1] = (data[before_marks] >= ord("a")) & (data[before_marks] <= ord("z"))
     is_cut[text_offsets] = True
