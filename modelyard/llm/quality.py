@@ -38,11 +38,11 @@ class QualityRules:
     bands: tuple[tuple[int, float, float], ...] = (
         (64, 0.70, 1.30),
         (256, 0.50, 0.87),
-        (1024, 0.45, 0.72),
-        (4096, 0.40, 0.65),
-        (16384, 0.36, 0.60),
-        (65536, 0.32, 0.57),
-        (1048576, 0.24, 0.55),
+        (1024, 0.47, 0.72),
+        (4096, 0.42, 0.65),
+        (16384, 0.385, 0.60),
+        (65536, 0.355, 0.57),
+        (1048576, 0.26, 0.55),
     )
     chunk_bytes: int = 1024
     max_share_out_of_band: float = 0.3
