@@ -13,7 +13,6 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +24,7 @@ from modelyard.llm.feistel import permute
 from modelyard.llm.vocabulary import vocabulary_size
 from modelyard.plans.folders import Folder
 from modelyard.plans.tasks import map_batches, ship_package
+from modelyard.sources.files import task_file_system
 
 MANIFEST = "manifest.json"
 SEQUENCES = "part int, number bigint, n_tokens bigint, ids binary"
@@ -101,7 +101,7 @@ def write_training_shards(
 
 def read_sequences(folder_uri: str, first_slot: int = 0) -> Iterator[np.ndarray]:
     """The sequences from ``first_slot`` on, in training order. This is for the training process and needs no Spark."""
-    files, folder = FileSystem.from_uri(folder_uri)
+    files, folder = task_file_system(folder_uri)
     with files.open_input_stream(f"{folder}/{MANIFEST}") as manifest:
         layout = ShardLayout(**json.loads(manifest.read()))
     first_shard, skipped = divmod(min(first_slot, layout.n_sequences), layout.sequences_per_shard)
@@ -173,7 +173,7 @@ def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator
         _, starts, sizes = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
         return map(batch.slice, starts, sizes)
 
-    files, folder = FileSystem.from_uri(folder_uri)
+    files, folder = task_file_system(folder_uri)
     all_runs = (run for batch in batches for run in runs(batch))
     for shard, shard_runs in groupby(all_runs, lambda run: run["shard"][0].as_py()):
         draft = f"{folder}/.draft-{uuid.uuid4().hex}"
