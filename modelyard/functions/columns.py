@@ -3,6 +3,7 @@
 import json
 import operator
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -18,6 +19,15 @@ def col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def distinct_names(names: Iterable[str]) -> list[str]:
+    """Spark takes names that differ only in case for the same column, so later ones get a suffix such as ``~2``."""
+    distinct, uses = [], Counter()
+    for name in names:
+        uses[name.lower()] += 1
+        distinct.append(name if uses[name.lower()] == 1 else f"{name}~{uses[name.lower()]}")
+    return distinct
+
+
 def constant(value: list | dict, data_type: str) -> Column:
     """An array, map or struct literal that reaches the JVM in one call, whatever its size."""
     return F.from_json(F.lit(json.dumps(value)), data_type)

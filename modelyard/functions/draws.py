@@ -6,6 +6,7 @@ system with MD5 can repeat them. Give each purpose its own seed, or two samples
 
 import hashlib
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,3 +28,15 @@ def single_uniform(seed: str | int, key: str | int) -> float:
     """What ``keyed_uniform`` gives for one key."""
     digest = hashlib.md5(f"{seed}:{key}".encode(), usedforsecurity=False).hexdigest()
     return int(digest[:8], 16) / DRAW_RANGE
+
+
+def mixed(keys: np.ndarray) -> np.ndarray:
+    """Well-spread hashes of unsigned 64-bit keys, for draws inside a task. This is SplitMix64's output function."""
+    keys = (keys ^ (keys >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    keys = (keys ^ (keys >> 27)) * np.uint64(0x94D049BB133111EB)
+    return keys ^ (keys >> 31)
+
+
+def mixed_uniform(keys: np.ndarray) -> np.ndarray:
+    """A number in [0, 1) for each unsigned 64-bit key."""
+    return (mixed(keys) >> 11) / 2.0**53

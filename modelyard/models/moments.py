@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from modelyard.models.base import NoRowsError
-from modelyard.plans.passes import fold_batches, list_matrix
+from modelyard.plans.passes import fold_batches, list_matrix, row_chunks
 from modelyard.plans.sizing import TooLargeError
 
 # A covariance matrix of this width takes 128 MB.
@@ -43,9 +44,10 @@ class Moments:
         def summarize(batch: pa.RecordBatch) -> Moments:
             rows = list_matrix(batch[0]).astype(np.float64)
             rows = rows[np.isfinite(rows).all(axis=1)]
-            return cls.of_matrix(expand(rows) if expand else rows)
+            parts = (expand(part) if expand else part for part in row_chunks(rows, width))
+            return reduce(cls.merge, map(cls.of_matrix, parts))
 
-        moments = fold_batches(frame.select(values.alias("values")), summarize, cls.merge)
+        moments = fold_batches(frame.select(values.alias("values")), summarize, cls.merge, summary_bytes=8 * width**2)
         if moments is None or moments.n_rows == 0:
             raise NoRowsError("no complete rows")
         return moments

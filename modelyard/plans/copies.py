@@ -1,4 +1,4 @@
-"""Removing repeated deliveries."""
+"""Removing repeated rows, and telling them apart."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col
 
+COPIES_PER_TASK = 100_000
+
 
 def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows with equal keys are copies. Each task drops its own copies before the shuffle.
@@ -15,3 +17,15 @@ def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     kept = frame.groupBy(*keys).agg(F.first(F.struct(*map(col, frame.drop(*keys).columns))).alias("_row"))
     return kept.select(*keys, "_row.*").select(*map(col, frame.columns))
+
+
+def number_copies(frame: DataFrame, name: str) -> DataFrame:
+    """Number the copies of each row from 0, which gives rows without an id a key that ignores their order.
+
+    Copies are counted before the shuffle, and a row with very many is multiplied again in several tasks.
+    """
+    columns, size, start = list(map(col, frame.columns)), F.col("_copies"), F.col("_start")
+    counted = frame.groupBy(*columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_start", F.explode(F.sequence(F.lit(0), size - 1, F.lit(COPIES_PER_TASK))))
+    dealt = runs.where(start == 0).union(runs.where(start > 0).repartition(*columns, start))
+    return dealt.select(*columns, F.explode(F.sequence(start, F.least(start + COPIES_PER_TASK, size) - 1)).alias(name))

@@ -21,6 +21,10 @@ from modelyard.plans.workspace import materialize
 
 # The most summaries that one task, or the application itself, has to merge.
 FAN_IN = 32
+# The most bytes of summaries that are collected at once, unless a single one is larger.
+COLLECTED_BYTES = 128 * 2**20
+# The most numbers in a matrix that a task expands from compact rows.
+EXPANDED_NUMBERS = 2**22
 PACKED = StructType([StructField("packed", BinaryType())])
 
 
@@ -41,6 +45,11 @@ def equal_lists(values: np.ndarray | pa.Array, n_lists: int) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values)
 
 
+def row_chunks(matrix: np.ndarray, expanded_width: int) -> list[np.ndarray]:
+    """The matrix in runs of rows that stay small when each row is expanded to this many numbers."""
+    return np.array_split(matrix, max(1, min(len(matrix), math.ceil(len(matrix) * expanded_width / EXPANDED_NUMBERS))))
+
+
 def add_up(left: Sequence, right: Sequence) -> list:
     """Merge two summaries that are sequences of numbers or arrays, by adding them place by place."""
     return [a + b for a, b in zip(left, right, strict=True)]
@@ -54,7 +63,11 @@ def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
     return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["packed"])
 
 
-def _fold(frame: DataFrame, summaries_of: Callable[[Iterator[pa.RecordBatch]], Iterator], merge: Callable) -> Any:
+def _partition_count(frame: DataFrame) -> int:
+    return frame._jdf.queryExecution().toRdd().getNumPartitions()
+
+
+def _fold(frame: DataFrame, summaries_of: Callable, merge: Callable, summary_bytes: int, tasks: int = 0) -> Any:
     def merged(source: Callable) -> Callable:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             summaries = source(batches)
@@ -66,17 +79,22 @@ def _fold(frame: DataFrame, summaries_of: Callable[[Iterator[pa.RecordBatch]], I
 
     ship_package(frame.sparkSession)
     partial = frame.mapInArrow(merged(summaries_of), PACKED)
-    tasks = partial._jdf.queryExecution().toRdd().getNumPartitions()
-    while tasks > FAN_IN:
+    tasks = tasks or _partition_count(partial)
+    while tasks > FAN_IN or (tasks > 1 and tasks * summary_bytes > COLLECTED_BYTES):
         tasks = math.ceil(tasks / FAN_IN)
         partial = partial.repartition(tasks).mapInArrow(merged(_unpacked), PACKED)
     summaries = [pickle.loads(row.packed) for row in partial.collect()]
     return reduce(merge, summaries) if summaries else None
 
 
-def fold_batches(frame: DataFrame, summarize: Callable[[pa.RecordBatch], Any], merge: Callable = add_up) -> Any:
-    """One pass: summarise every batch of rows and merge all summaries. None if there are no rows."""
-    return _fold(frame, lambda batches: (summarize(batch) for batch in batches if batch.num_rows), merge)
+def fold_batches(
+    frame: DataFrame, summarize: Callable[[pa.RecordBatch], Any], merge: Callable = add_up, summary_bytes: int = 0
+) -> Any:
+    """One pass: summarise every batch of rows and merge all summaries. None if there are no rows.
+
+    Give ``summary_bytes`` if a summary can be large; more of them are then merged before they are collected.
+    """
+    return _fold(frame, lambda batches: map(summarize, filter(len, batches)), merge, summary_bytes)
 
 
 class Blocks:
@@ -87,11 +105,12 @@ class Blocks:
     """
 
     def __init__(self, packed: DataFrame):
-        self._packed = packed.persist()
+        self._packed = materialize(packed).persist()
+        self._tasks = _partition_count(self._packed)
 
     @classmethod
     def of(cls, frame: DataFrame, to_block: Callable[[pa.RecordBatch], Any], min_rows: int = 1) -> Blocks:
-        return cls(materialize(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED, min_rows)))
+        return cls(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED, min_rows))
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
         def repack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -99,9 +118,9 @@ class Blocks:
 
         return Blocks(map_batches(self._packed, repack, PACKED))
 
-    def fold(self, summarize: Callable[[Any], Any], merge: Callable = add_up) -> Any:
-        """One pass: summarise every block and merge all summaries. None if there are no rows."""
-        return _fold(self._packed, lambda batches: map(summarize, _unpacked(batches)), merge)
+    def fold(self, summarize: Callable[[Any], Any], merge: Callable = add_up, summary_bytes: int = 0) -> Any:
+        """``fold_batches`` over the blocks."""
+        return _fold(self._packed, lambda rows: map(summarize, _unpacked(rows)), merge, summary_bytes, self._tasks)
 
     def release(self) -> None:
         self._packed.unpersist()

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
+import weakref
 
 from pyspark.sql import DataFrame, SparkSession
 
 from modelyard.plans.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_own_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -42,4 +44,13 @@ def as_table(frame: DataFrame) -> DataFrame:
     """Like ``materialize``, but as Parquet: readers can skip columns, and joins know the true size."""
     path = new_folder(frame.sparkSession, "table").path
     frame.write.parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    table = frame.sparkSession.read.schema(frame.schema).parquet(path)
+    _own_tables[table] = path
+    return table
+
+
+def discard(table: DataFrame) -> None:
+    """Delete a result of ``as_table`` that nothing reads any more, so that a loop keeps only its latest one."""
+    spark = table.sparkSession
+    path = spark._jvm.org.apache.hadoop.fs.Path(_own_tables.pop(table))
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
