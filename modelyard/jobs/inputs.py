@@ -17,7 +17,7 @@ from modelyard.plans.copies import drop_copies
 from modelyard.plans.folders import Folder
 from modelyard.plans.sizing import small_table
 from modelyard.sources.files import FileStore, FolderStore, TableStore
-from modelyard.sources.tables import read_table
+from modelyard.sources.tables import read_table, stream_table
 
 type Job = Callable[..., DataFrame]
 
@@ -58,15 +58,20 @@ VECTOR_ENDPOINT = "word-vectors"
 LOGGED_METRICS = ("mse", "gcv", "train-auc", "validation-auc")
 
 
-def empty_without_rows(schema: str) -> Callable[[Job], Job]:
-    """Let a job that fits a model return an empty table, instead of failing, when there is nothing to fit on."""
+def empty_without_rows(schema: str, answers_for: Job | None = None) -> Callable[[Job], Job]:
+    """Let a job that fits a model return an empty table, instead of failing, when there is nothing to fit on.
+
+    A job that owes an answer to each row of ``answers_for(spark, data_dir)`` still fails if there are such rows.
+    """
 
     def decorate(job: Job) -> Job:
         @functools.wraps(job)
-        def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        def run(spark: SparkSession, data_dir: str, *args, **kwargs) -> DataFrame:
             try:
-                return job(spark, *args, **kwargs)
+                return job(spark, data_dir, *args, **kwargs)
             except NoRowsError as error:
+                if answers_for and not answers_for(spark, data_dir).isEmpty():
+                    raise
                 logging.getLogger(job.__module__).warning("%s has no result: %s", job.__name__, error)
                 return small_table(spark, [], schema)
 
@@ -102,6 +107,11 @@ def measured_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     return plants(spark, data_dir).where(all_finite(MEASUREMENTS))
 
 
+def identified_plants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fully measured specimens of a known species."""
+    return measured_plants(spark, data_dir).where(F.col("species").isNotNull())
+
+
 def complete_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "word_vectors").where(is_complete(F.col("vector"), DIMENSIONS))
 
@@ -122,6 +132,11 @@ def raw_requests(spark: SparkSession, data_dir: str, endpoint: str, content_type
     return drop_copies(calls.drop("endpoint"), ["invocation_id"])
 
 
+def plant_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stream of calls that ask for a sepal length."""
+    return stream_table(spark, data_dir, "scoring_requests").where(F.col("endpoint") == SPLINE_ENDPOINT)
+
+
 def stored_files(spark: SparkSession, data_dir: str) -> FileStore:
     """The real files below the folder ``stored_files`` if there is one, and else the table of that name."""
     if Folder(spark, data_dir).has("stored_files"):

@@ -1,6 +1,6 @@
 """Predicting which contacts of a sales campaign accept the offer."""
 
-from dataclasses import asdict
+from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,16 +12,18 @@ from modelyard.jobs.preparation import profile_table
 from modelyard.models.base import NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostedTrees, BoostingData, BoostingSettings
 from modelyard.models.custom import CustomEstimator
-from modelyard.models.features import DummyCoder, fit_dummy_coder
+from modelyard.models.features import DummyCoder, FeatureSpace, fit_dummy_coder
 from modelyard.models.group_rates import predict_group_rates, train_group_rates
 from modelyard.models.logistic import fit_logistic
 from modelyard.operators.metrics import area_under_roc, binary_quality, confusion_matrix, roc_curve
 from modelyard.operators.splits import TRAIN_VALIDATION_TEST, in_split, weighted_split
+from modelyard.plans.copies import number_copies
 from modelyard.plans.folders import Folder
 from modelyard.plans.parallel import side_by_side
-from modelyard.plans.sizing import spread
+from modelyard.plans.sizing import small_table, spread
 from modelyard.plans.workspace import materialize, output_folder
 from modelyard.sources.channels import parse_label_first, read_label_first, write_label_first
+from modelyard.tuning.logged import recorded_log
 from modelyard.tuning.ranges import Continuous, Integer, Settings, random_search
 from modelyard.tuning.tuner import Tuner
 
@@ -36,6 +38,10 @@ SEARCH_SPACE = {
 }
 TUNED_SETTINGS = "eta double, min_child_weight double, alpha double, max_depth int"
 N_TRIALS = 20
+# The model and each trial end once this many rounds have not raised the validation AUC.
+EARLY_STOPPING = {"metric": "binned_auc", "patience": 5}
+HISTORY_SCHEMA = "round_no int, n_train bigint, n_validation bigint, train_auc double, validation_auc double"
+LOGISTIC_FEATURES = ("age", "campaign", "previous", "no_previous_contact", *inputs.CONTACT_TEXTS)
 LOGISTIC_PENALTY = 0.0005
 
 
@@ -66,11 +72,15 @@ def _write_channels(contacts: DataFrame, coder: DummyCoder, output: Folder) -> D
 
 
 def _boosting_data(channels: Folder) -> BoostingData:
-    train, validation = (read_label_first(channels, name) for name in CHANNELS)
-    return BoostingData(train, validation, F.col("label"), key=F.col("line"))
+    """A channel has no ids, so equal lines are told apart by their copy numbers."""
+    lines = (number_copies(read_label_first(channels, name).select("line"), "copy_no") for name in CHANNELS)
+    train, validation = (parse_label_first(spread(rows, "line", "copy_no")) for rows in lines)
+    return BoostingData(train, validation, F.col("label"), key=F.struct("line", "copy_no"))
 
 
-@inputs.empty_without_rows("contact_id bigint, split string, label int, score double, predicted int")
+@inputs.empty_without_rows(
+    "contact_id bigint, split string, label int, score double, predicted int", answers_for=inputs.labelled_contacts
+)
 def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Profile the contacts, fit boosted trees from the channels, score everyone and report on the test split."""
     output = output_folder(spark, output_dir, "marketing-model")
@@ -78,7 +88,7 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
     def fit_and_score() -> DataFrame:
         rows = prepare_channels(spark, data_dir, output.path_of("channels"))
         with _boosting_data(output / "channels") as data:
-            model = saved_and_reloaded(data.fit(BOOSTING), output)
+            model = saved_and_reloaded(data.fit(replace(BOOSTING, **EARLY_STOPPING)), output)
         output.write_json("progress.json", [asdict(progress) for progress in model.history])
         score = F.col("prediction")
         scored = model.transform(parse_label_first(rows))
@@ -99,45 +109,66 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
     return scores
 
 
-@inputs.empty_without_rows(
-    f"trial int, {TUNED_SETTINGS}, n_train bigint, n_validation bigint, validation_auc double, is_best boolean"
-)
 def tune_boosting(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, n_trials: int = N_TRIALS
 ) -> DataFrame:
-    """Search boosted-tree settings for the best validation AUC, three trials at a time on one cached input."""
+    """Search boosted-tree settings for the best validation AUC, three trials at a time in shared passes."""
     output = output_folder(spark, output_dir, "marketing-tuning")
     contacts = _split_contacts(spark, data_dir).where(~in_split("test"))
     coder = fit_dummy_coder(contacts.where(in_split("train")), inputs.CONTACT_TEXTS)
-    _write_channels(contacts, coder, output / "channels")
+    rows = _write_channels(contacts, coder, output / "channels")
     validation = materialize(read_label_first(output / "channels", "validation").drop("line"))
     tuner = Tuner(output / "search", minimize=False)
-    with _boosting_data(output / "channels") as data:
+    candidates = random_search(SEARCH_SPACE, n_trials)
 
-        def fit(settings: Settings) -> tuple[BoostedTrees, float | None]:
-            model = data.fit(BoostingSettings("logistic", num_round=100, **settings))
-            return model, area_under_roc(model.transform(validation), F.col("label"), F.col("prediction"))
+    def fit(settings: Settings) -> tuple[BoostedTrees, float | None]:
+        model = data.fit(BoostingSettings("logistic", num_round=100, **EARLY_STOPPING, **settings))
+        return model, area_under_roc(model.transform(validation), F.col("label"), F.col("prediction"))
 
-        tuner.run(random_search(SEARCH_SPACE, n_trials), fit, cost=lambda trial: trial["max_depth"] / trial["eta"])
+    if n_train := rows.where(in_split("train")).count():
+        with _boosting_data(output / "channels") as data:
+            tuner.run(candidates, fit, cost=lambda trial: trial["max_depth"] / trial["eta"])
+    else:
+        tuner.run(candidates, lambda _: (None, None))
     return tuner.write_table(TUNED_SETTINGS).select(
         "trial",
         *SEARCH_SPACE,
-        F.lit(data.n_train).cast("bigint").alias("n_train"),
+        F.lit(n_train).cast("bigint").alias("n_train"),
         F.lit(validation.count()).cast("bigint").alias("n_validation"),
         F.col("objective").alias("validation_auc"),
         "is_best",
     )
 
 
+def auc_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Boost for all 100 rounds, give each round's exact training and validation AUC, and save the best round's model.
+
+    The AUCs are null if the training rows lack a label, since such a model ranks nothing.
+    """
+    output, contacts = output_folder(spark, output_dir, "marketing-history"), _split_contacts(spark, data_dir)
+    train, validation = (contacts.where(in_split(name)) for name in CHANNELS)
+    sizes = [F.count_if(in_split(name)) for name in CHANNELS]
+    *sizes, positive_share = contacts.agg(*sizes, F.avg(F.when(in_split("train"), F.col("label")))).first()
+    figures, best = [(None, None)] * BOOSTING.num_round, None
+    if positive_share not in (None, 0, 1):
+        space = FeatureSpace.of(train, [*inputs.CONTACT_FEATURES, *inputs.CONTACT_FLAGS])
+        data = BoostingData(train, validation, F.col("label"), F.col("contact_id"), space)
+        with data, recorded_log(output, "training.log"):
+            model = saved_and_reloaded(data.fit(replace(BOOSTING, metric="auc")), output)
+        figures = [(after.train.auc, after.validation and after.validation.auc) for after in model.history[1:]]
+        best = len(model.trees)
+    history = small_table(spark, [(number, *sizes, *aucs) for number, aucs in enumerate(figures, 1)], HISTORY_SCHEMA)
+    return history.withColumn("is_best", F.col("round_no").eqNullSafe(best) & F.col("validation_auc").isNotNull())
+
+
 def logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Give every contact's probability of accepting under a penalised logistic regression fitted to convergence."""
     output = output_folder(spark, output_dir, "marketing-logistic")
     contacts = inputs.with_label(inputs.contacts(spark, data_dir))
     contacts = contacts.withColumn("no_previous_contact", flag_equals(F.col("pdays"), inputs.NEVER_CONTACTED))
-    features = ["age", "campaign", "previous", "no_previous_contact", *inputs.CONTACT_TEXTS]
     unscored = contacts.select("contact_id", F.lit(None).cast("double").alias("probability"))
     try:
-        model = saved_and_reloaded(fit_logistic(contacts, "label", features, LOGISTIC_PENALTY), output)
+        model = saved_and_reloaded(fit_logistic(contacts, "label", LOGISTIC_FEATURES, LOGISTIC_PENALTY), output)
     except NoRowsError:
         return unscored
     output.write_json("fit.json", {"classes": model.classes, "converged": model.converged, "passes": model.passes})

@@ -3,6 +3,7 @@
 import dataclasses
 import importlib
 import io
+import logging
 import re
 from collections.abc import Iterable
 from typing import Any
@@ -18,6 +19,10 @@ from modelyard.plans.folders import Folder
 # Where pyspark.ml looks for the class of a pipeline stage.
 METADATA = "metadata/part-00000"
 
+# Fits report their figures here, and a tuner can read a trial's metrics from these lines.
+training_log = logging.getLogger("modelyard.training")
+training_log.setLevel(logging.INFO)
+
 
 class NoRowsError(ValueError):
     """There are no usable rows to fit a model on."""

@@ -1,6 +1,6 @@
 """Extension points for a user's own algorithms and for models from other frameworks."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -37,6 +37,9 @@ class CustomEstimator(Estimator):
         super().__init__()
         self.train, self.predict, self.settings = train, predict, settings
 
+    def with_settings(self, changes: Mapping[str, Any]) -> "CustomEstimator":
+        return CustomEstimator(self.train, self.predict, **{**self.settings, **changes})
+
     def _fit(self, dataset: DataFrame) -> Transformer:
         state = self.train(dataset, **self.settings)
         return state if self.predict is None else CustomModel(state, self.predict, self.settings)
