@@ -1,5 +1,7 @@
 """Learning from pairs: words that people rated together, and callers with the addresses they call from."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ def factorization_machines(spark: SparkSession, data_dir: str, output_dir: str |
     """Predict whether two words are judged alike from the interaction of their learned factors."""
     rows = _ratings(spark, data_dir).withColumn("label", threshold_label(F.col("rating"), ALIKE_RATING))
     fitted = fit_factorization_machine(rows.where(in_split("train")), "word_a", "word_b", "label")
-    model = saved_and_reloaded(fitted, output_folder(spark, output_dir, "factorization-machine"))
+    output = output_folder(spark, output_dir, "factorization-machine")
+    model = saved_and_reloaded(fitted, output)
+    output.write_json("fit.json", asdict(model.convergence))
     return model.transform(rows).select("rating_id", "split", "label", "score")
 
 
@@ -36,6 +40,7 @@ def pair_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Learn a vector for each word on each side, so that dot products predict ratings, and report the test error."""
     output, rows = output_folder(spark, output_dir, "pair-embeddings"), _ratings(spark, data_dir)
     model = saved_and_reloaded(fit_pair_embeddings(rows.where(in_split("train")), "word_a", "word_b", "rating"), output)
+    output.write_json("fit.json", asdict(model.convergence))
     report = regression_report(model.transform(rows.where(in_split("test"))), F.col("rating"), F.col("prediction"))
     output.write_json("test_report.json", report.first().asDict())
     left, right = (table.withColumn("side", F.lit(side)) for side, table in model.vectors.items())

@@ -1,7 +1,8 @@
 """Binary and multinomial logistic regression with an L2 penalty.
 
 Newton's method reaches the exact optimum in about eight passes, where a quasi-Newton solver needs hundreds on
-unscaled inputs. It exchanges a square matrix per pass, so wide models go to MLlib's L-BFGS instead.
+unscaled inputs. It exchanges a square matrix per pass, so wide models go to MLlib's L-BFGS instead. Both
+minimise the same objective.
 """
 
 from collections.abc import Sequence
@@ -63,7 +64,8 @@ class LogisticModel(FittedModel):
 def fit_logistic(frame: DataFrame, label: str, features: Sequence[str], penalty: float) -> LogisticModel:
     """Minimise mean log loss + penalty * the sum of squared weights, intercepts excepted, on unscaled inputs.
 
-    The classes are the label's non-null values as text, in code point order. Missing numbers count as 0.
+    The classes are the label's non-null values as text, in code point order. Missing numbers count as 0. Two classes
+    share one set of weights; of more, each has its own and all are penalised alike.
     """
     numeric, text = numeric_and_text(frame, features)
     labelled = frame.where(col(label).isNotNull())
@@ -84,20 +86,22 @@ def fit_logistic(frame: DataFrame, label: str, features: Sequence[str], penalty:
 def _newton(rows: DataFrame, space: FeatureSpace, n_classes: int, penalty: float) -> tuple[np.ndarray, bool, int]:
     """Weights as one row per class after the first, with the intercept in front."""
     weights = step = np.zeros((n_classes - 1, space.width + 1))
-    ridge = np.full(weights.shape, 2 * penalty)
-    ridge[:, 0] = 0
+    # Among all weights with the same differences to the first class, the centred ones have the least penalty.
+    centring = np.eye(n_classes - 1) - (1 / n_classes if n_classes > 2 else 0)
+    ridge = 2 * penalty * np.kron(centring, np.diag(np.arange(space.width + 1) > 0))
     best_loss = np.inf
     coded = rows.select(space.coded().alias("coded"), "_class")
     with Blocks.of(coded, lambda batch: (list_matrix(batch[0]), batch[1].to_numpy())) as blocks:
         for passes in range(1, MAX_NEWTON_PASSES + 1):
-            n_rows, loss, gradient, hessian = blocks.fold(partial(_log_loss_terms, space, weights))
-            loss = loss / n_rows + (ridge * weights**2).sum() / 2
+            summarize, flat = partial(_log_loss_terms, space, weights), weights.ravel()
+            n_rows, loss, gradient, hessian = blocks.fold(summarize, summary_bytes=ridge.nbytes)
+            loss = loss / n_rows + flat @ ridge @ flat / 2
             if not loss <= best_loss + NEGLIGIBLE_GAIN:
                 step = step / 2
                 weights = weights + step
                 continue
-            gradient = (gradient / n_rows + ridge * weights).ravel()
-            step = solve_symmetric(hessian / n_rows + np.diag(ridge.ravel()), gradient).reshape(weights.shape)
+            gradient = gradient.ravel() / n_rows + ridge @ flat
+            step = solve_symmetric(hessian / n_rows + ridge, gradient).reshape(weights.shape)
             weights, best_loss = weights - step, loss
             if gradient @ step.ravel() < NEGLIGIBLE_GAIN:
                 return weights, True, passes

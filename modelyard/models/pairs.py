@@ -5,9 +5,11 @@ between the two sides. Each half-step joins the distinct pairs to the vectors an
 formed in the tasks before the shuffle, so a name that occurs in most pairs is no burden on any one task.
 """
 
+import logging
 import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
+from functools import cache, partial
 from itertools import combinations_with_replacement
 
 import numpy as np
@@ -20,15 +22,51 @@ from modelyard.functions.numbers import logistic, squared_error
 from modelyard.functions.vectors import dot
 from modelyard.models.base import FittedModel
 from modelyard.plans.passes import list_matrix, matrix_lists
-from modelyard.plans.sizing import lookup
+from modelyard.plans.sizing import hot_hashes, lookup
 from modelyard.plans.tasks import ship_package
-from modelyard.plans.workspace import as_table
+from modelyard.plans.workspace import as_table, discard
 
 OTHER_SIDE = {"a": "b", "b": "a"}
 # The error hardly moves while the factors grow out of their random start, so it is not watched before this sweep.
 WARM_UP_SWEEPS = 4
-MAX_SWEEPS = 40
-MIN_IMPROVEMENT = 0.03
+
+logger = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Stopping:
+    """A fit has converged once a sweep lowers the training error by less than the share ``tolerance``."""
+
+    tolerance: float = 0.03
+    max_sweeps: int = 40
+
+
+@dataclass(frozen=True)
+class Convergence:
+    converged: bool
+    sweeps: int
+    squared_error: float
+
+
+class _Pairs:
+    """``table`` has ``a, b, n_rows, total``. Repeats of a pair matter only through their count and sum."""
+
+    def __init__(self, frame: DataFrame, left: str, right: str, value: Column):
+        rows = frame.select(col(left).alias("a"), col(right).alias("b"), value.cast("double").alias("value")).dropna()
+        self.table = as_table(rows.groupBy("a", "b").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total")))
+        self._hot_names = {side: cache(partial(hot_hashes, self.table, [side])) for side in OTHER_SIDE}
+
+    def with_vectors(self, vectors: dict[str, DataFrame], sides: str) -> DataFrame:
+        rows = self.table
+        for side in sides:
+            table = vectors[side].select("name", "vector").toDF(side, f"vector_{side}")
+            rows = lookup(rows, table, [side], [OTHER_SIDE[side]], "inner", self._hot_names[side])
+        return rows
+
+    def mean_and_spread(self) -> tuple[float, float]:
+        total, n_rows = F.col("total"), F.col("n_rows")
+        mean, spread = self.table.agg(F.sum(total) / F.sum(n_rows), F.stddev_pop(total / n_rows)).first()
+        return mean or 0.0, spread or 1.0
 
 
 @dataclass(eq=False)
@@ -52,6 +90,8 @@ class _PairModel(FittedModel):
 class PairEmbeddings(_PairModel):
     """Adds ``prediction``, the dot product of the two names' vectors; null if either is unseen."""
 
+    convergence: Convergence
+
     def _transform(self, frame: DataFrame) -> DataFrame:
         return self._with_score(frame, "prediction", dot("vector_a", "vector_b", range(self.rank)))
 
@@ -61,6 +101,7 @@ class PairFactorizationMachine(_PairModel):
     """Adds ``score``, the probability of label 1. A name's vector holds its linear weight and then its factors."""
 
     intercept: float
+    convergence: Convergence
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         return self._with_score(frame, "score", _factorized_probability(self.intercept, _interaction(self.rank)))
@@ -76,34 +117,48 @@ class PairAnomalyModel(_PairModel):
 
 
 def fit_pair_embeddings(
-    frame: DataFrame, left: str, right: str, rating: str, rank: int = 8, penalty: float = 0.08, seed: int = 0
+    frame: DataFrame,
+    left: str,
+    right: str,
+    rating: str,
+    rank: int = 8,
+    penalty: float = 0.08,
+    seed: int = 0,
+    stopping: Stopping = Stopping(),
 ) -> PairEmbeddings:
     """Alternating least squares (Zhou et al., 2008). The penalty counts per rating, in units of their spread."""
-    pairs = _distinct_pairs(frame, left, right, col(rating))
-    mean, spread = _mean_and_spread(pairs)
+    pairs = _Pairs(frame, left, right, col(rating))
+    mean, spread = pairs.mean_and_spread()
     # The first coordinates start out explaining the mean. The others start tiny, so that the strongest patterns
     # outgrow the noise before anything is fitted to it.
     vectors = {"b": _initial_vectors(pairs, "b", [math.sqrt(abs(mean))], rank - 1, 0.002 * math.sqrt(spread), seed)}
 
     def solve(side: str) -> DataFrame:
         other = OTHER_SIDE[side]
-        rows = _with_vectors(pairs, vectors, other).withColumns({"weight": F.col("n_rows"), "pull": F.col("total")})
+        rows = pairs.with_vectors(vectors, other).withColumns({"weight": F.col("n_rows"), "pull": F.col("total")})
         inputs = [f"vector_{other}[{place}]" for place in range(rank)]
         return _ridge_per_name(rows, side, inputs, penalty * spread * F.col("n_rows"))
 
-    _alternate(pairs, vectors, solve, prediction=dot("vector_a", "vector_b", range(rank)))
-    return PairEmbeddings({"a": left, "b": right}, vectors, rank)
+    convergence = _alternate(pairs, vectors, solve, dot("vector_a", "vector_b", range(rank)), stopping)
+    return PairEmbeddings({"a": left, "b": right}, vectors, rank, convergence)
 
 
 def fit_factorization_machine(
-    frame: DataFrame, left: str, right: str, label: str, factors: int = 8, penalty: float = 2.0, seed: int = 0
+    frame: DataFrame,
+    left: str,
+    right: str,
+    label: str,
+    factors: int = 8,
+    penalty: float = 2.0,
+    seed: int = 0,
+    stopping: Stopping = Stopping(),
 ) -> PairFactorizationMachine:
     """A second-order factorization machine (Rendle, 2010) with logistic loss and one flag per name and side.
 
     With one side fixed, the loss is a small logistic regression per name, which takes one Newton step per sweep.
     """
-    pairs = _distinct_pairs(frame, left, right, col(label))
-    share = min(max(_mean_and_spread(pairs)[0], 1e-4), 1 - 1e-4)
+    pairs = _Pairs(frame, left, right, col(label))
+    share = min(max(pairs.mean_and_spread()[0], 1e-4), 1 - 1e-4)
     intercept = math.log(share / (1 - share))
     vectors = {
         "a": _initial_vectors(pairs, "a", [0.0], factors, 0.0, seed),
@@ -113,13 +168,13 @@ def fit_factorization_machine(
     curvature, surprise = F.col("n_rows") * chance * (1 - chance), F.col("total") - F.col("n_rows") * chance
 
     def solve(side: str) -> DataFrame:
-        rows = _with_vectors(pairs, vectors, "ab").withColumn("interaction", _interaction(factors))
+        rows = pairs.with_vectors(vectors, "ab").withColumn("interaction", _interaction(factors))
         pull = curvature * (F.col(f"vector_{side}")[0] + F.col("interaction")) + surprise
         inputs = ["1", *(f"vector_{OTHER_SIDE[side]}[{place}]" for place in range(1, factors + 1))]
         return _ridge_per_name(rows.withColumns({"weight": curvature, "pull": pull}), side, inputs, F.lit(penalty))
 
-    _alternate(pairs, vectors, solve, prediction=_factorized_probability(intercept, _interaction(factors)))
-    return PairFactorizationMachine({"a": left, "b": right}, vectors, factors, intercept)
+    convergence = _alternate(pairs, vectors, solve, _factorized_probability(intercept, _interaction(factors)), stopping)
+    return PairFactorizationMachine({"a": left, "b": right}, vectors, factors, intercept, convergence)
 
 
 def fit_pair_anomaly(
@@ -131,7 +186,7 @@ def fit_pair_anomaly(
     neighbourhood (Chen et al., CIKM 2019). Unlike a low-rank fit, this needs no more dimensions as the number
     of communities grows.
     """
-    pairs = _distinct_pairs(frame, left, right, F.lit(0))
+    pairs = _Pairs(frame, left, right, F.lit(0))
     vectors = {"b": _initial_vectors(pairs, "b", [], dimensions, 1.0, seed)}
     # Damping the counts on one side keeps a very busy name from pulling all of its partners over to itself.
     weights = {"a": F.col("n_rows"), "b": F.log1p("n_rows")}
@@ -140,7 +195,7 @@ def fit_pair_anomaly(
     unit = F.transform("vector", lambda value: F.when(F.col("length") > 0, value / F.col("length")).otherwise(0.0))
     for side in "ab" * sweeps:
         other = OTHER_SIDE[side]
-        partners = _with_vectors(pairs, vectors, other).withColumnRenamed(f"vector_{other}", "partner")
+        partners = pairs.with_vectors(vectors, other).withColumnRenamed(f"vector_{other}", "partner")
         sums = partners.withColumn("weight", weights[side]).groupBy(F.col(side).alias("name"))
         directions = sums.agg(F.sum("n_rows").alias("n_rows"), summed.alias("vector")).withColumn("length", length)
         vectors[side] = as_table(directions.select("name", "n_rows", unit.alias("vector")))
@@ -156,52 +211,41 @@ def _factorized_probability(intercept: float, interaction: Column) -> Column:
     return logistic(intercept + total(F.coalesce(part, F.lit(0.0)) for part in parts))
 
 
-def _distinct_pairs(frame: DataFrame, left: str, right: str, value: Column) -> DataFrame:
-    """``a, b, n_rows, total``. Repeats of a pair matter to these models only through their count and sum."""
-    rows = frame.select(col(left).alias("a"), col(right).alias("b"), value.cast("double").alias("value")).dropna()
-    return as_table(rows.groupBy("a", "b").agg(F.count("*").alias("n_rows"), F.sum("value").alias("total")))
-
-
-def _mean_and_spread(pairs: DataFrame) -> tuple[float, float]:
-    mean, spread = pairs.agg(F.sum("total") / F.sum("n_rows"), F.stddev_pop(F.col("total") / F.col("n_rows"))).first()
-    return mean or 0.0, spread or 1.0
-
-
 def _alternate(
-    pairs: DataFrame, vectors: dict[str, DataFrame], solve: Callable[[str], DataFrame], prediction: Column
-) -> None:
+    pairs: _Pairs,
+    vectors: dict[str, DataFrame],
+    solve: Callable[[str], DataFrame],
+    prediction: Column,
+    stopping: Stopping,
+) -> Convergence:
     """Replace each side's vectors in turn until the training error settles. More names take more sweeps."""
     error = F.sum(F.col("n_rows") * squared_error(F.col("total") / F.col("n_rows"), prediction))
-    previous = math.inf
-    for sweep in range(1, MAX_SWEEPS + 1):
+    current = math.inf
+    for sweep in range(1, stopping.max_sweeps + 1):
         for side in "ab":
-            vectors[side] = solve(side)
-        if sweep >= WARM_UP_SWEEPS:
-            current = _with_vectors(pairs, vectors, "ab").agg(error).first()[0] or 0.0
-            if current >= (1 - MIN_IMPROVEMENT) * previous:
-                return
-            previous = current
+            outdated, vectors[side] = vectors.get(side), solve(side)
+            if outdated is not None:
+                discard(outdated)
+        if sweep >= min(WARM_UP_SWEEPS, stopping.max_sweeps):
+            previous, current = current, pairs.with_vectors(vectors, "ab").agg(error).first()[0] or 0.0
+            if current >= (1 - stopping.tolerance) * previous:
+                return Convergence(True, sweep, current)
+    logger.warning("the training error had not settled after %d sweeps", stopping.max_sweeps)
+    return Convergence(False, stopping.max_sweeps, current)
 
 
 def _initial_vectors(
-    pairs: DataFrame, side: str, head: Sequence[float], n_random: int, scale: float, seed: int
+    pairs: _Pairs, side: str, head: Sequence[float], n_random: int, scale: float, seed: int
 ) -> DataFrame:
     """``name, vector``: the fixed head, then random signs of the given size drawn from the name."""
     signs = F.transform(
         F.array_repeat(F.lit(float(scale)), n_random),
         lambda size, place: F.when(F.xxhash64("name", place, F.lit(seed)) < 0, -size).otherwise(size),
     )
-    names = pairs.select(F.col(side).alias("name")).distinct()
+    names = pairs.table.select(F.col(side).alias("name")).distinct()
     return as_table(names.withColumn("vector", F.concat(F.lit(list(head)), signs)))
 
 
-def _with_vectors(pairs: DataFrame, vectors: dict[str, DataFrame], sides: str) -> DataFrame:
-    for side in sides:
-        table = vectors[side].select("name", "vector").toDF(side, f"vector_{side}")
-        pairs = lookup(pairs, table, [side], [OTHER_SIDE[side]], "inner")
-    return pairs
-
-
 def _ridge_per_name(rows: DataFrame, side: str, inputs: Sequence[str], penalty: Column) -> DataFrame:
     """``name, n_rows, vector``, where a name's vector v solves (sum(weight * x x') + penalty) v = sum(pull * x).
 

@@ -16,22 +16,25 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.vectors import fingerprint, has_direction
 from modelyard.plans.cells import search_cells
-from modelyard.plans.passes import equal_lists, fold_batches, list_matrix
+from modelyard.plans.passes import equal_lists, fold_batches, list_matrix, row_chunks
 from modelyard.plans.sampling import sample_rows
 from modelyard.plans.sizing import lookup, small_table
 from modelyard.plans.tasks import map_batches
 from modelyard.plans.workspace import as_table, materialize
 
-MAX_CENTRES = 16_384
-SAMPLE_QUERIES = 256
-QUERIES_PER_PRODUCT = 256
 # Rounding keeps floating-point noise from breaking ties between equal vectors.
 COSINE_DECIMALS = 13
 NEIGHBOR_SCHEMA = "word string, neighbor_rank int, neighbor string, cosine double"
 
 
-def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: float = 0.95) -> DataFrame:
-    """Up to ``k`` rows of ``NEIGHBOR_SCHEMA`` per word with a usable vector. The cosines are exact."""
+def similar_words(
+    vectors: DataFrame, dimensions: int, k: int = 10, recall: float = 0.95, trial_words: int = 1024
+) -> DataFrame:
+    """Up to ``k`` rows of ``NEIGHBOR_SCHEMA`` per word with a usable vector. The cosines are exact.
+
+    ``recall`` is measured on ``trial_words`` random words against all others, so its standard error is at most
+    ``sqrt(recall * (1 - recall) / trial_words)`` for a table of any size.
+    """
     words = vectors.where(has_direction(F.col("vector"), dimensions))
     words = words.select("word", F.col("vector").cast("array<float>"), fingerprint(F.col("vector")).alias("copies"))
     # Words with equal vectors are searched for once, and only the first k + 1 of them can be anyone's neighbour.
@@ -41,12 +44,12 @@ def similar_words(vectors: DataFrame, dimensions: int, k: int = 10, recall: floa
     if n_points == 0:
         return small_table(vectors.sparkSession, [], NEIGHBOR_SCHEMA)
 
-    n_centres = min(MAX_CENTRES, math.ceil(math.sqrt(n_points)))
-    sample = _unit(sample_rows(points, n_points, F.col("vector"), F.col("word"), n_centres + SAMPLE_QUERIES))
+    n_centres = math.ceil(math.sqrt(n_points))
+    sample = _unit(sample_rows(points, n_points, F.col("vector"), F.col("word"), n_centres + trial_words))
     seeds = sample[:n_centres]
-    (sums,) = fold_batches(points.select("vector"), partial(_sums_by_centre, seeds))
+    (sums,) = fold_batches(points.select("vector"), partial(_sums_by_centre, seeds), summary_bytes=seeds.nbytes)
     centres = _unit(np.where(sums.any(axis=1, keepdims=True), sums, seeds))
-    n_probes = _probes_for_recall(points, centres, sample[-SAMPLE_QUERIES:], k, recall)
+    n_probes = _probes_for_recall(points, centres, sample[-trial_words:], k, recall)
 
     def to_cells(count: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         _, cells = _closest(_unit(list_matrix(batch["vector"])), centres, count)
@@ -84,7 +87,7 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 
 def _closest(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """Each query's ``count`` highest cosines and their candidates' rows, in no particular order."""
-    chunks = np.array_split(queries, math.ceil(len(queries) / QUERIES_PER_PRODUCT))
+    chunks = row_chunks(queries, len(candidates))
     return tuple(map(np.concatenate, zip(*(_highest(chunk @ candidates.T, count) for chunk in chunks))))
 
 
