@@ -9,9 +9,10 @@ from modelyard.functions.text import csv_number
 from modelyard.jobs import inputs
 from modelyard.models.features import FeatureSpace
 from modelyard.operators.splits import TRAIN_VALIDATION_TEST, weighted_split
+from modelyard.plans.parallel import side_by_side
 from modelyard.plans.sizing import spread
 from modelyard.plans.workspace import as_table, output_folder
-from modelyard.sources.archives import ARCHIVE_SUFFIXES, read_archives
+from modelyard.sources.archives import ARCHIVE_SUFFIXES, ArchiveStore, read_archives, write_archives
 from modelyard.sources.channels import (
     read_channel,
     read_channels,
@@ -20,7 +21,8 @@ from modelyard.sources.channels import (
     write_label_first,
 )
 from modelyard.sources.corpus import token_sequences
-from modelyard.sources.delimited import infer_columns, read_delimited
+from modelyard.sources.delimited import infer_columns, read_delimited, stack_by_name
+from modelyard.sources.files import read_binary_files
 from modelyard.sources.json_records import read_json_dataset, write_json_lines
 from modelyard.sources.libsvm import libsvm_entries, libsvm_line, read_libsvm
 from modelyard.sources.payloads import encode_requests, expand_requests, parse_table_requests
@@ -37,8 +39,8 @@ ROWS_PER_REQUEST = 100
 
 
 def _uploaded_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    lines = inputs.stored_files(spark, data_dir).lines("marketing/", [".csv"])
-    return read_delimited(lines, StructType.fromDDL(CALL_SCHEMA), CALL_HEADER_MARKER, CALL_ALIASES)
+    store, schema = inputs.stored_files(spark, data_dir), StructType.fromDDL(CALL_SCHEMA)
+    return read_delimited(store, "marketing/", schema, CALL_HEADER_MARKER, CALL_ALIASES)
 
 
 def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -49,7 +51,21 @@ def csv_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None)
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect each uploaded call file's separator, column names and column types."""
-    return infer_columns(inputs.stored_files(spark, data_dir).lines("marketing/", [".csv"]), CALL_HEADER_MARKER)
+    return infer_columns(inputs.stored_files(spark, data_dir), "marketing/", CALL_HEADER_MARKER)
+
+
+def archive_table_profile(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the uploaded call files, read one table straight out of the archives and summarise each column."""
+    output = output_folder(spark, output_dir, "archived-calls")
+    write_archives(inputs.stored_files(spark, data_dir).files("marketing/", [".csv"]), output / "archives")
+    store = ArchiveStore.of(read_binary_files(output / "archives", ARCHIVE_SUFFIXES))
+    scan, profile = stack_by_name(store, "marketing/", CALL_HEADER_MARKER)
+    side_by_side(
+        spark,
+        lambda: output.write_table("calls", scan.set_aside_in(output)),
+        lambda: output.write_table("unreadable", store.rejected),
+    )
+    return profile.drop("column_no")
 
 
 def all_calls(spark: SparkSession, data_dir: str) -> DataFrame:

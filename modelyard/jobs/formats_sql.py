@@ -72,6 +72,20 @@ FROM (SELECT *, generate_subscripts(first_fields, 1) AS column_no, unnest(first_
 JOIN separators USING (file_id) LEFT JOIN seen USING (file_id, column_no)
 """
 
+ARCHIVE_TABLE_PROFILE = f"""
+WITH {_CALL_FIELDS},
+cells AS (
+    SELECT file_id, generate_subscripts(fields, 1) AS column_no, unnest(fields) AS field
+    FROM data_lines WHERE len(fields) = len(first_fields)),
+summed AS (
+    SELECT column_name, max_by(inferred_type, list_position(['empty', 'integer', 'double', 'string'], inferred_type))
+               AS inferred_type,
+           count(*) FILTER (field NOT IN ('', 'NA')) AS n_values, count(*) FILTER (field IN ('', 'NA')) AS n_missing,
+           avg({decimal("field")}) AS mean
+    FROM ({CSV_SCHEMA_INFERENCE}) LEFT JOIN cells USING (file_id, column_no) GROUP BY ALL)
+SELECT * REPLACE (if(inferred_type = 'string', NULL, mean) AS mean) FROM summed
+"""
+
 ALL_CALLS = f"""
 SELECT * EXCLUDE (contact_id) FROM campaign_contacts
 UNION ALL SELECT * EXCLUDE (file_id, line_no, malformed) FROM ({CSV_SCAN}) WHERE NOT malformed

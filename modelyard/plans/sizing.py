@@ -1,7 +1,7 @@
 """Size checks in front of everything that is collected or broadcast, and a join that survives hot keys."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -12,7 +12,6 @@ from pyspark.sql.types import StructType
 # Sizes are those of compressed files; in memory a table takes several times as much.
 BROADCAST_BYTES = 10 * 2**20
 BYTES_PER_TASK = 64 * 2**20
-LARGEST_CELL_BYTES = 2**31
 ROWS_PER_TASK = 25_000
 HOT_KEY_SHARE = 0.001
 MAX_SALTS = 4096
@@ -52,39 +51,37 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * BYTES_PER_TASK else frame
 
 
-def spread_pieces(pieces: DataFrame, *keys: Column | str) -> DataFrame:
-    """Deal out the pieces of exploded cells, such as a file's lines, in case one cell held much of the table.
-
-    A table so large that even the largest possible cell is less than one core's share is not moved.
-    """
-    cores, size = core_count(pieces), estimated_bytes(pieces)
-    if size > cores * LARGEST_CELL_BYTES:
-        return pieces
-    return pieces.repartition(max(cores, size // BYTES_PER_TASK), *keys)
-
-
 def right_sized(frame: DataFrame, n_rows: int, *keys: Column | str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Partition a table for repeated passes, where tasks with very few rows would be all overhead."""
     tasks = max(2, math.ceil(n_rows / rows_per_task))
     return frame.repartition(tasks, *keys) if tasks < core_count(frame) else spread(frame, *keys)
 
 
+def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """At most 1 / HOT_KEY_SHARE hashes, among them that of every key above that share of the rows."""
+    return rows.select(F.xxhash64(*keys).alias("hash")).stat.freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+
+
 def lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "left"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    hot: Callable[[], list[int]] | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, although one key may hold much of ``rows``.
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt over many tasks by the hash of
-    ``spread_by``, and only the table's entries for those keys are copied to all of them.
+    ``spread_by``, and only the table's entries for those keys are copied to all of them. A loop passes a
+    cached ``hot`` that gives their ``hot_hashes``, to find them only once.
     """
     if estimated_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
 
-    key_hash = F.xxhash64(*keys)
-    # At most 1 / HOT_KEY_SHARE hashes come back, and every key above that share is among them.
-    hot_hashes = rows.select(key_hash.alias("hash")).stat.freqItems(["hash"], HOT_KEY_SHARE).first()[0]
+    is_hot = F.xxhash64(*keys).isin(hot() if hot else hot_hashes(rows, keys))
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(key_hash.isin(hot_hashes), min(partitions, MAX_SALTS)).otherwise(1)
+    salts = F.when(is_hot, min(partitions, MAX_SALTS)).otherwise(1)
     salted_rows = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
     salted_table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")

@@ -1,81 +1,165 @@
-"""Text members of zip and tar.gz archives. Archives are opened in parallel and nothing is unpacked to disk."""
+"""Text members of zip and tar.gz archives as a store of files, which every reader of this package accepts.
+
+Archives are opened in parallel and decompressed once. Members leave Python in bounded chunks of whole lines, so none
+is held in memory, and Spark splits the lines.
+"""
+
+from __future__ import annotations
 
-import codecs
 import gzip
+import hashlib
 import io
 import lzma
 import stat
 import tarfile
 import zipfile
 import zlib
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from itertools import cycle
 from typing import IO
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from modelyard.plans.sizing import spread
+from modelyard.functions.text import split_lines
+from modelyard.plans.folders import Folder
+from modelyard.plans.sizing import lookup, spread
 from modelyard.plans.tasks import map_batches
-from modelyard.sources.files import Scan, sort_out
+from modelyard.plans.workspace import as_table
+from modelyard.sources.files import Describe, Scan, filled_lines, is_selected, write_binary_files
 
 ARCHIVE_SUFFIXES = (".zip", ".tar.gz")
 READ_SIZE = 2**20
-ROWS_PER_BATCH = 10_000
+BYTES_PER_ARCHIVE = 16 * 2**20
 DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError)
-COLUMNS = pa.schema(
-    {"file_id": pa.int64(), "member": pa.string(), "line_no": pa.int32(), "line": pa.string(), "reason": pa.string()}
+UNREADABLE = "unreadable_archive"
+CHUNKS = pa.schema(
+    {
+        "archive_id": pa.int64(),
+        "entry_no": pa.int32(),
+        "path": pa.string(),
+        "first_line_no": pa.int32(),
+        "text": pa.string(),
+        "reason": pa.string(),
+    }
 )
 
 
-def read_archives(archives: DataFrame) -> Scan:
-    """``file_id, member, line_no, line`` for every line of every regular UTF-8 member.
+@dataclass(frozen=True)
+class ArchiveStore:
+    """The regular UTF-8 members. A member's path is its name in its archive; if that repeats, the last entry counts.
 
-    If a name repeats within an archive, the last entry counts. Folders, links and binary members are set
-    aside, and so is a whole archive that cannot be read to its end.
+    ``rejected`` has ``file_id, member, reason`` for folders, links and binary members, and for each whole archive that
+    cannot be read to its end.
     """
-    parsed = map_batches(spread(archives, "file_id"), _expand, from_arrow_schema(COLUMNS))
-    return sort_out(parsed, ["file_id", "member", "line_no", "line"], ["file_id", "member"])
 
+    chunks: DataFrame
+    rejected: DataFrame
+
+    @classmethod
+    def of(cls, archives: DataFrame) -> ArchiveStore:
+        """Unpack rows of ``file_id, path, content`` into the shared folder."""
+        rows = as_table(map_batches(spread(archives, "file_id"), _unpack, from_arrow_schema(CHUNKS)))
+        entry, problems = ["archive_id", "entry_no"], rows.where("reason IS NOT NULL")
+        void = as_table(problems.select(*entry))
+        chunks = lookup(rows.where("reason IS NULL"), void, entry, ["first_line_no"], "left_anti")
+        unreadable = problems.where("entry_no IS NULL")
+        reported = problems.join(unreadable, "archive_id", "left_anti").unionByName(unreadable)
+        return cls(chunks, reported.selectExpr("archive_id AS file_id", "path AS member", "reason"))
+
+    def files(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
+        """Empty members are left out, and the others must fit in a cell."""
+        content = F.array_join(F.sort_array(F.collect_list(F.struct("first_line_no", "text")))["text"], "")
+        return self._selected(prefix, suffixes).groupBy("file_id", "path").agg(content.cast("binary").alias("content"))
 
-def _expand(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    rows = (
-        (file_id, *row)
-        for file_id, path, content in zip(batch["file_id"].to_pylist(), batch["path"].to_pylist(), batch["content"])
-        for row in _archive_rows(path, content.as_py())
-    )
-    for chunk in batched(rows, ROWS_PER_BATCH):
-        yield pa.record_batch(list(zip(*chunk)), COLUMNS)
+    def lines(self, prefix: str, suffixes: Sequence[str], layout: Describe | None = None) -> DataFrame:
+        chunks = spread(self._selected(prefix, suffixes), "file_id", "first_line_no")
+        return filled_lines(_lines_of(chunks, "file_id", "path"), layout)
 
+    def _selected(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
+        return self.chunks.where(is_selected(prefix, suffixes)).withColumn("file_id", F.xxhash64("archive_id", "path"))
 
-def _archive_rows(path: str, content: bytes) -> Iterator[tuple]:
-    """Stream the archive twice, first to check it and then for its lines, so no member is held in memory."""
+
+def read_archives(archives: DataFrame) -> Scan:
+    """``file_id, member, line_no, line`` for every line of an ``ArchiveStore``, empty ones too, by archive."""
+    store = ArchiveStore.of(archives)
+    lines = _lines_of(store.chunks, "archive_id", "path").toDF("file_id", "member", "line_no", "line")
+    return Scan(lines, store.rejected)
+
+
+def write_archives(files: DataFrame, folder: Folder, suffixes: Sequence[str] = ARCHIVE_SUFFIXES) -> None:
+    """Pack rows of ``path, content``, where they lie, into archives of the given kinds in turn."""
+
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        n_archives = min(len(batch), max(len(suffixes), -(-batch.nbytes // BYTES_PER_ARCHIVE)))
+        for rows, suffix in zip(np.array_split(np.arange(len(batch)), n_archives), cycle(suffixes)):
+            content = _packed(zip(*(column.take(rows).to_pylist() for column in batch.columns)), suffix)
+            yield pa.record_batch({"path": [hashlib.sha256(content).hexdigest()[:32] + suffix], "content": [content]})
+
+    write_binary_files(map_batches(files.select("path", "content"), pack, "path string, content binary"), folder)
+
+
+def _packed(members: Iterable[tuple[str, bytes]], suffix: str) -> bytes:
+    target = io.BytesIO()
+    if suffix == ".zip":
+        with zipfile.ZipFile(target, "w") as archive:
+            for name, content in members:
+                archive.writestr(zipfile.ZipInfo(name), content, zipfile.ZIP_DEFLATED)
+    else:
+        with gzip.GzipFile(None, "w", 6, target, mtime=0) as zipped, tarfile.open(None, "w:", zipped) as archive:
+            for name, content in members:
+                entry = tarfile.TarInfo(name)
+                entry.size = len(content)
+                archive.addfile(entry, io.BytesIO(content))
+    return target.getvalue()
+
+
+def _lines_of(chunks: DataFrame, *keys: str) -> DataFrame:
+    lines = F.posexplode(split_lines(F.regexp_replace("text", r"\r?\n\z", ""))).alias("place", "line")
+    line_no = (F.col("first_line_no") + F.col("place")).alias("line_no")
+    return chunks.select(*keys, "first_line_no", lines).select(*keys, line_no, "line")
+
+
+def _unpack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    rows, size = [], 0
+    for archive_id, path, content in zip(batch["file_id"].to_pylist(), batch["path"].to_pylist(), batch["content"]):
+        for row in _archive_rows(path, content.as_py()):
+            rows.append(row | {"archive_id": archive_id})
+            if (size := size + len(row.get("text", "")) + 100) > 4 * READ_SIZE:
+                yield pa.RecordBatch.from_pylist(rows, CHUNKS)
+                rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, CHUNKS)
+
+
+def _archive_rows(path: str, content: bytes) -> Iterator[dict]:
+    """Chunks as they are read. A later row with a ``reason`` takes back those of its entry."""
+    latest: dict[str, int] = {}
     try:
-        last = {name: (place, _problem(stream)) for place, (name, stream) in enumerate(_members(path, content))}
+        for entry_no, (name, stream) in enumerate(_members(path, content)):
+            if name in latest:
+                yield {"entry_no": latest[name], "path": name, "reason": "replaced_by_later_entry"}
+            latest[name] = entry_no
+            yield from (row | {"entry_no": entry_no, "path": name} for row in _member_rows(stream))
     except DAMAGE:
-        yield None, None, None, "unreadable_archive"
-        return
-    for place, (name, stream) in enumerate(_members(path, content)):
-        last_place, problem = last[name]
-        if place != last_place or problem:
-            yield name, None, None, problem if place == last_place else "replaced_by_later_entry"
-            continue
-        for line_no, line in enumerate(stream, start=1):
-            text = line[:-2] if line.endswith(b"\r\n") else line.removesuffix(b"\n")
-            yield name, line_no, text.decode(), None
+        yield from ({"entry_no": entry_no, "reason": UNREADABLE} for entry_no in [None, *latest.values()])
 
 
-def _problem(stream: IO[bytes] | None) -> str | None:
+def _member_rows(stream: IO[bytes] | None) -> Iterator[dict]:
     if stream is None:
-        return "not_a_regular_file"
-    chunks = iter(lambda: stream.read(READ_SIZE), b"")
+        yield {"reason": "not_a_regular_file"}
+        return
+    chunks, line_no = iter(lambda: stream.read(READ_SIZE) + stream.readline(), b""), 1
     try:
-        _exhaust(codecs.iterdecode(chunks, "utf-8"))
+        for chunk in chunks:
+            yield {"first_line_no": line_no, "text": chunk.decode()}
+            line_no += chunk.count(b"\n")
     except UnicodeDecodeError:
         _exhaust(chunks)
-        return "not_utf8"
-    return None
+        yield {"reason": "not_utf8"}
 
 
 def _members(path: str, content: bytes) -> Iterator[tuple[str, IO[bytes] | None]]:

@@ -1,7 +1,7 @@
 """Collections of files, kept in a table or in a folder tree. Every file format reader accepts either."""
 
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from urllib.parse import quote
@@ -14,20 +14,25 @@ from pyspark.sql import functions as F
 from modelyard.functions.columns import any_of, col
 from modelyard.functions.text import split_lines
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import lookup, spread_pieces
+from modelyard.plans.sizing import lookup, spread
 from modelyard.plans.tasks import map_batches
 from modelyard.plans.workspace import as_table, materialize
 
 MANIFEST = "manifest"
 CONTENTS = "files"
 
+type Describe = Callable[[Column], Column]
+
 
 class FileStore(Protocol):
     def files(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
         """``file_id, path, content`` of the files whose relative path has the prefix and one of the suffixes."""
 
-    def lines(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
-        """``file_id, path, line_no, line`` of their non-empty UTF-8 lines. ``line_no`` counts all lines from 1."""
+    def lines(self, prefix: str, suffixes: Sequence[str], layout: Describe | None = None) -> DataFrame:
+        """``file_id, path, line_no, line`` of their non-empty UTF-8 lines. ``line_no`` counts all lines from 1.
+
+        ``layout`` is applied once to each file's first line, and every line gets its result as a column of that name.
+        """
 
 
 class Scan(NamedTuple):
@@ -51,10 +56,19 @@ def sort_out(parsed: DataFrame, row_columns: Sequence[str], rejected_columns: Se
     )
 
 
-def _is_selected(prefix: str, suffixes: Sequence[str]) -> Column:
+def is_selected(prefix: str, suffixes: Sequence[str]) -> Column:
     return F.col("path").startswith(prefix) & any_of(F.col("path").endswith(suffix) for suffix in suffixes)
 
 
+def filled_lines(lines: DataFrame, layout: Describe | None) -> DataFrame:
+    """``FileStore.lines`` from all lines of files that span many tasks."""
+    filled = lines.where(F.col("line") != "")
+    if layout is None:
+        return filled
+    layouts = lines.where(F.col("line_no") == 1).select("file_id", layout(F.col("line")).alias("layout"))
+    return lookup(filled, as_table(layouts), ["file_id"], ["line_no"], "inner")
+
+
 @dataclass(frozen=True)
 class TableStore:
     """Files held as rows of ``file_id, path, content``."""
@@ -62,13 +76,16 @@ class TableStore:
     table: DataFrame
 
     def files(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
-        return self.table.where(_is_selected(prefix, suffixes)).select("file_id", "path", "content")
+        return self.table.where(is_selected(prefix, suffixes)).select("file_id", "path", "content")
 
-    def lines(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
-        pieces = F.posexplode(split_lines(F.col("content").cast("string"))).alias("place", "line")
-        lines = self.files(prefix, suffixes).select("file_id", "path", pieces).where(F.col("line") != "")
-        numbered = lines.select("file_id", "path", (F.col("place") + 1).alias("line_no"), "line")
-        return spread_pieces(numbered, "file_id", "line_no")
+    def lines(self, prefix: str, suffixes: Sequence[str], layout: Describe | None = None) -> DataFrame:
+        """One scan, and lines stay in their file's task. A cell's size limit bounds that task's work."""
+        files = spread(self.files(prefix, suffixes), "file_id")
+        split = files.select("file_id", "path", split_lines(F.col("content").cast("string")).alias("lines"))
+        described = split.withColumn("layout", layout(F.col("lines")[0])) if layout else split
+        lines = described.select("*", F.posexplode(F.expr("coalesce(lines, array())")).alias("place", "line"))
+        columns = "file_id", "path", (F.col("place") + 1).alias("line_no"), "line", *(["layout"] if layout else [])
+        return lines.where(F.col("line") != "").select(*columns)
 
 
 @dataclass(frozen=True)
@@ -80,7 +97,7 @@ class FolderStore:
     def files(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
         return self._read("binaryFile", prefix, suffixes).select("file_id", "path", "content")
 
-    def lines(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
+    def lines(self, prefix: str, suffixes: Sequence[str], layout: Describe | None = None) -> DataFrame:
         """Large files are read in parallel blocks; a block's lines are numbered on from the blocks before it."""
         lines = as_table(
             self._read("text", prefix, suffixes).select(
@@ -94,8 +111,9 @@ class FolderStore:
         blocks = lines.groupBy("file_id", "block").agg(F.count("*").alias("size"), F.max("place").alias("last"))
         lines_so_far = F.sum("size").over(Window.partitionBy("file_id").orderBy("block"))
         shifts = blocks.select("file_id", "block", (lines_so_far - F.col("last")).alias("shift"))
-        shifted = lookup(lines.where(F.col("line") != ""), shifts, ["file_id", "block"], ["place"], "inner")
-        return shifted.select("file_id", "path", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+        shifted = lookup(lines, as_table(shifts), ["file_id", "block"], ["place"], "inner")
+        numbered = shifted.select("file_id", "path", (F.col("place") + F.col("shift")).alias("line_no"), "line")
+        return filled_lines(numbered, layout)
 
     def _read(self, file_format: str, prefix: str, suffixes: Sequence[str]) -> DataFrame:
         parent = prefix.rpartition("/")[0]
@@ -106,7 +124,7 @@ class FolderStore:
         full_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
         path = F.substr(full_path, F.lit(len(self.root.uri.rstrip("/")) + 2))
         columns = {"file_id": F.xxhash64(path), "path": path, "block": F.col("_metadata.file_block_start")}
-        return reader.load(start.path).withColumns(columns).where(_is_selected(prefix, suffixes))
+        return reader.load(start.path).withColumns(columns).where(is_selected(prefix, suffixes))
 
 
 def task_file_system(uri: str) -> tuple[FileSystem, str]:
