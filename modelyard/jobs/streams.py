@@ -4,7 +4,7 @@ Each call processes the files that have arrived since the last one with the same
 the stored result. To keep a stream running instead, use ``start`` on the jobs of ``modelyard.streaming``.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +14,7 @@ from modelyard.jobs import inputs
 from modelyard.operators.monitoring import stored_or_suggested_constraints
 from modelyard.plans.workspace import output_folder
 from modelyard.sources.tables import stream_table
-from modelyard.streaming.data_monitor import monitor_stream
+from modelyard.streaming.data_monitor import END_OF_TIME, WindowMonitor
 from modelyard.streaming.quality import join_labels, track_quality
 from modelyard.streaming.serving import capture_stream, score_stream
 from modelyard.streaming.training_logs import track_metrics
@@ -45,11 +45,21 @@ def capture_requests(spark: SparkSession, data_dir: str, output_dir: str | None
     return stored.select("request_id", "endpoint", "variant", hour_start, "ts", "age", "job", "score")
 
 
-def monitor_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count, per endpoint and hour, the requests that break the rules learned from the contacts."""
+def monitor_requests(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, complete_before: datetime | None = None
+) -> DataFrame:
+    """Count, per endpoint and hour, the requests that break the rules learned from the contacts.
+
+    ``complete_before`` says that all requests logged before then have arrived, which publishes the windows that had
+    closed. ``END_OF_TIME`` publishes all of them, as does a run without an ``output_dir``, since none can follow it.
+    """
     output = output_folder(spark, output_dir, "stream-monitor")
     constraints = stored_or_suggested_constraints(output, inputs.contacts(spark, data_dir), inputs.CONTACT_FEATURES)
-    return monitor_stream(_requests(spark, data_dir), constraints, output).catch_up()
+    monitor = WindowMonitor(_requests(spark, data_dir), constraints, output)
+    counts = monitor.job.catch_up()
+    if complete_before or not output_dir:
+        monitor.publish(complete_before or END_OF_TIME)
+    return counts
 
 
 def match_labels(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

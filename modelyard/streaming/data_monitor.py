@@ -1,6 +1,6 @@
 """Checking live traffic against constraints in tumbling windows."""
 
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,16 +11,18 @@ from modelyard.functions.periods import window_start
 from modelyard.operators.labels import REQUEST_KEY
 from modelyard.operators.monitoring import row_checks
 from modelyard.plans.folders import Folder
-from modelyard.plans.parallel import side_by_side
 from modelyard.plans.workspace import materialize
 from modelyard.sources.incremental import EventLog, UpsertTable
 from modelyard.streaming.runner import StreamJob
 
-WINDOW = ("endpoint", "window_start")
+# With the time first, stored counts are sorted by it and a reader skips the windows of other times.
+WINDOW = ("window_start", "endpoint")
 # The report's column for each rule.
 BREACHES = {"n_incomplete": "completeness", "n_negative": "non_negative", "n_unseen": "allowed"}
 COUNTS = ("n_requests", *BREACHES)
 WINDOW_SCHEMA = "endpoint string, window_start timestamp, " + ", ".join(f"{name} bigint" for name in COUNTS)
+FRONTIER_FILE = "published.json"
+END_OF_TIME = datetime(9999, 12, 30, tzinfo=UTC)
 
 
 def request_counts(requests: DataFrame, constraints: DataFrame) -> list[Column]:
@@ -30,36 +32,65 @@ def request_counts(requests: DataFrame, constraints: DataFrame) -> list[Column]:
     return [flag.cast("bigint").alias(name) for flag, name in zip([F.lit(True), *breaks], COUNTS)]
 
 
-def monitor_stream(
-    requests: DataFrame,
-    constraints: DataFrame,
-    folder: Folder,
-    window: timedelta = timedelta(hours=1),
-    lateness: timedelta = timedelta(hours=2),
-) -> StreamJob:
-    """Count per endpoint and window of ``ts`` the requests, and those that break each kind of rule.
+class WindowMonitor:
+    """Counts per endpoint and window of ``ts`` the requests, and those that break each kind of rule.
 
     A window closes ``lateness`` after its end, and a request whose ``logged_at`` is that late is dropped. This
-    depends on the row alone, so the result, which includes the open windows, is the same for any batching.
-    Once the stream's ``logged_at`` has passed a window's close, the window is written once to ``windows``.
+    depends on the row alone, so the result of ``job``, which includes the open windows, is the same for any batching.
+
+    The table ``windows`` gets each window once, when nothing more can arrive for it. Files come in any order, so the
+    stream cannot tell when that is: either call ``publish`` once the input is complete up to some time, or promise
+    with ``max_disorder`` that no request arrives after one that was logged so much later. Requests that break the
+    promise still count in the result, and are listed in ``after_publication``.
     """
-    microsecond = timedelta(microseconds=1)
-    start = window_start(F.col("ts"), window // microsecond).alias("window_start")
-    logged, closes = F.unix_micros("logged_at"), F.unix_micros("window_start") + (window + lateness) // microsecond
-    checked = requests.select(REQUEST_KEY, "logged_at", "endpoint", start, *request_counts(requests, constraints))
-
-    seen = EventLog(folder / "requests", checked.drop("logged_at").schema, [REQUEST_KEY], "window_start")
-    counts = UpsertTable(folder / "counts", WINDOW_SCHEMA, WINDOW, [F.sum(name).alias(name) for name in COUNTS])
-    closed_windows = EventLog(folder / "windows", StructType.fromDDL(WINDOW_SCHEMA), WINDOW, "window_start")
-
-    def publish_closed(batch: DataFrame) -> None:
-        clock = batch.agg(F.max(logged)).first()[0]
-        closed_windows.append(counts.read().where(closes <= F.lit(clock)))
-
-    def store(batch: DataFrame, batch_no: int) -> None:
-        fresh = materialize(seen.missing(batch.where(logged < closes)))
-        # The counts go first: repeating their step needs these requests to be still unseen.
-        counts.upsert(fresh.drop(REQUEST_KEY), f"batch-{batch_no}")
-        side_by_side(folder.spark, lambda: seen.append_missing(fresh), lambda: publish_closed(batch))
-
-    return StreamJob(checked, folder, store, counts.read)
+
+    def __init__(
+        self,
+        requests: DataFrame,
+        constraints: DataFrame,
+        folder: Folder,
+        window: timedelta = timedelta(hours=1),
+        lateness: timedelta = timedelta(hours=2),
+        max_disorder: timedelta | None = None,
+    ):
+        self._folder, self._open_for, self._max_disorder = folder, window + lateness, max_disorder
+        start = window_start(F.col("ts"), _micros(window)).alias("window_start")
+        checked = requests.select(REQUEST_KEY, "logged_at", "endpoint", start, *request_counts(requests, constraints))
+        self._seen, self._after_publication = (
+            EventLog(folder / name, checked.drop("logged_at").schema, [REQUEST_KEY], "window_start")
+            for name in ("requests", "after_publication")
+        )
+        sums = [F.sum(name).alias(name) for name in COUNTS]
+        self._counts = UpsertTable(folder / "counts", WINDOW_SCHEMA, WINDOW, sums)
+        self.windows = EventLog(folder / "windows", StructType.fromDDL(WINDOW_SCHEMA), WINDOW, "window_start")
+        columns = self.windows.schema.names
+        self.job = StreamJob(checked, folder, self._store, lambda: self._counts.read().select(columns))
+
+    def publish(self, complete_before: datetime = END_OF_TIME) -> None:
+        """Write the windows that closed by this time, reading only those. Without a time it is the final flush."""
+        earlier, last_start = self._last_published_start(), complete_before.astimezone(UTC) - self._open_for
+        if earlier is None or earlier < last_start:
+            closed = self._counts.read().where(F.col("window_start") <= last_start)
+            self.windows.append(closed.where(F.col("window_start") > earlier) if earlier else closed)
+            self._folder.write_json(FRONTIER_FILE, {"last_window_start": last_start.isoformat()})
+
+    def _last_published_start(self) -> datetime | None:
+        if not self._folder.has(FRONTIER_FILE):
+            return None
+        return datetime.fromisoformat(self._folder.read_json(FRONTIER_FILE)["last_window_start"])
+
+    def _store(self, batch: DataFrame, batch_no: int) -> None:
+        logged = F.unix_micros("logged_at")
+        in_time = batch.where(logged < F.unix_micros("window_start") + _micros(self._open_for))
+        fresh = materialize(self._seen.missing(in_time))
+        # They are marked as seen last: repeating the other steps needs these requests to be still unseen.
+        self._counts.upsert(fresh.drop(REQUEST_KEY), f"batch-{batch_no}")
+        if published := self._last_published_start():
+            self._after_publication.append(fresh.where(F.col("window_start") <= published))
+        self._seen.append_missing(fresh)
+        if self._max_disorder is not None and (clock := batch.agg(F.max(logged)).first()[0]) is not None:
+            self.publish(datetime.fromtimestamp(0, UTC) + timedelta(microseconds=clock) - self._max_disorder)
+
+
+def _micros(duration: timedelta) -> int:
+    return duration // timedelta(microseconds=1)
