@@ -20,7 +20,8 @@ from modelyard.jobs.explanations import global_importance
 from modelyard.jobs.inputs import CONTACT_FEATURES
 from modelyard.operators import monitoring, shapley
 from modelyard.operators.bias import group_gaps
-from modelyard.operators.labels import attach_labels, distinct_requests, has_valid_score
+from modelyard.operators.error_limits import check_errors, daily_errors, error_limits
+from modelyard.operators.labels import attach_labels, distinct_requests, has_valid_score, judged_predictions
 from modelyard.operators.metrics import binary_quality
 from modelyard.plans.sizing import spread
 from modelyard.plans.workspace import materialize, output_folder
@@ -30,6 +31,8 @@ from modelyard.sources.tables import PLANT_FEATURE_SCHEMA
 
 MAX_DRIFT_DISTANCE = 0.1
 MIN_AUC = 0.8
+BASELINE_DAYS = 7
+MAX_RMSE_RISE = 1.1
 MAX_GAP_CHANGE = 0.05
 MIN_NDCG = 0.9
 WATCHED_MARITAL_STATUS = "single"
@@ -64,8 +67,8 @@ def constraint_violations(
     output = output_folder(spark, output_dir, "data-quality")
     constraints = monitoring.stored_or_suggested_constraints(output, inputs.contacts(spark, data_dir), CONTACT_FEATURES)
     day = utc_date(F.col("ts")).alias("report_date")
-    requests = distinct_requests(_traffic(spark, data_dir, since), "endpoint", day, "features.*").drop("request_id")
-    checks = monitoring.check_constraints(requests, constraints, by=["endpoint", "report_date"])
+    requests = _traffic(spark, data_dir, since).select("request_id", "endpoint", day, "features.*")
+    checks = monitoring.check_constraints(requests, constraints, by=["endpoint", "report_date"], key="request_id")
     reports = write_period_reports(checks.withColumnRenamed("n_rows", "n_requests"), output, "reports", "report_date")
     return reports.where("violated").drop("violated")
 
@@ -117,6 +120,18 @@ def model_quality(
     return write_period_reports(report, output_folder(spark, output_dir, "model-quality"), "reports", "report_date")
 
 
+def regression_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge the scores as numeric predictions each day, and flag errors a tenth above an endpoint's first week's.
+
+    A late label can change that week too, so every run sets the limits again.
+    """
+    output, day = output_folder(spark, output_dir, "regression-quality"), utc_date(F.col("ts")).alias("report_date")
+    judged = judged_predictions(inputs.captured(spark, data_dir), inputs.truth(spark, data_dir), "endpoint", day)
+    daily = materialize(daily_errors(judged, F.col("label"), F.col("score"), "endpoint", "report_date"))
+    limits = output.write_table("limits", error_limits(daily, "endpoint", "report_date", BASELINE_DAYS, MAX_RMSE_RISE))
+    return write_period_reports(check_errors(daily, limits, "endpoint"), output, "reports", "report_date")
+
+
 def bias_drift(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, since: date | None = None
 ) -> DataFrame:

@@ -112,6 +112,18 @@ LEFT JOIN (SELECT endpoint, report_date, count(*) AS n, avg((label = predicted):
 LEFT JOIN ({area_under_curve("endpoint, report_date", "score")}) USING (endpoint, report_date)
 """
 
+REGRESSION_QUALITY = f"""
+WITH {JUDGED},
+baselines AS (
+    SELECT endpoint, sqrt(avg((label - score) ** 2)) AS baseline_rmse
+    FROM (FROM judged QUALIFY report_date < min(report_date) OVER (PARTITION BY endpoint) + 7) GROUP BY ALL)
+SELECT *, round(rmse - 1.1 * baseline_rmse, 9) > 0 AS violated
+FROM (SELECT endpoint, report_date, count(*) AS n_labelled, avg(abs(label - score)) AS mae,
+             avg((label - score) ** 2) AS mse, sqrt(mse) AS rmse, 1 - mse / nullif(var_pop(label), 0) AS r2
+      FROM judged GROUP BY endpoint, report_date)
+JOIN baselines USING (endpoint)
+"""
+
 BIAS_DRIFT = f"""
 WITH {REQUESTS},
 weekly AS (

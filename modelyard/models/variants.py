@@ -18,6 +18,7 @@ from modelyard.functions.numbers import comparable, logistic
 from modelyard.models.base import FittedModel
 from modelyard.models.linear import LinearForm
 from modelyard.plans.sizing import lookup
+from modelyard.plans.workspace import as_table
 
 
 @dataclass(eq=False)
@@ -98,18 +99,30 @@ class VariantModels:
         An attribution depends on one feature only, so the dataset's ``value_counts`` stand in for its rows and
         no row is scored once per model.
         """
-        name, place = F.col("column_name"), F.col("place")
+        name, n_rows = F.col("column_name"), F.col("n_rows")
         numbers = {key: value for key, value in baseline.items() if isinstance(value, int | float)}
         texts = {key: value for key, value in baseline.items() if isinstance(value, str)}
-        at_baseline = _added(
-            place,
-            F.try_element_at(constant(numbers, "map<string,double>"), name),
-            F.try_element_at(constant(texts, "map<string,string>"), name),
-        )
+        baseline_number = F.coalesce(F.try_element_at(constant(numbers, "map<string,double>"), name), F.lit(0.0))
+        baseline_text = F.try_element_at(constant(texts, "map<string,string>"), name)
+
+        counts = as_table(counts)
+        distance = F.sum(F.abs(F.coalesce("number", F.lit(0.0)) - baseline_number) * n_rows) / F.sum(n_rows)
+        # One row per feature.
+        totals = F.broadcast(counts.groupBy(name).agg(F.sum(n_rows).alias("total"), distance.alias("distance")))
         features = F.posexplode(constant(self.features, "array<string>")).alias("place", "column_name")
-        paired = self.table.select("variant", "_slopes", "_offsets", features).join(counts, "column_name", "left")
-        distance = F.abs(_added(place, F.col("number"), F.col("text")) - at_baseline)
-        mean = F.coalesce(F.sum(distance * F.col("n_rows")) / F.sum("n_rows"), F.lit(0.0))
+        offsets = F.col("_offsets")[F.col("place")]
+        terms = self.table.select("*", features).select(
+            "variant",
+            name,
+            F.abs(F.col("_slopes")[F.col("place")]).alias("steepness"),
+            F.coalesce(F.try_element_at(offsets, baseline_text), F.lit(0.0)).alias("at_baseline"),
+            F.explode_outer(offsets).alias("text", "offset"),
+        )
+        # A category without a term adds nothing, so only the counts of those with one are needed.
+        paired = terms.join(counts, ["column_name", "text"], "left").join(totals, "column_name", "left")
+        without_term, with_term = F.abs("at_baseline"), F.abs(F.col("offset") - F.col("at_baseline"))
+        correction = F.coalesce(F.sum((with_term - without_term) * n_rows / F.col("total")), F.lit(0.0))
+        mean = F.greatest(F.max(F.col("steepness") * F.col("distance") + without_term) + correction, F.lit(0.0))
         return paired.groupBy("variant", name.alias("feature")).agg(mean.alias("importance"))
 
     def live_variants(self) -> DataFrame:

@@ -5,20 +5,24 @@ compared with live traffic, which is counted once per group and never joined row
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, mapped, numeric_and_text, sum_where
+from modelyard.functions.columns import col, mapped, numeric_and_text, sum_where, total
 from modelyard.functions.numbers import comparable, finite_or_null, ratio
 from modelyard.operators.profile import is_present, sample_sd, value_counts, with_column_totals
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import TooLargeError, small_table
-from modelyard.plans.workspace import materialize
+from modelyard.plans.ordering import running_sum
+from modelyard.plans.sizing import TooLargeError, lookup, small_table
+from modelyard.plans.workspace import as_table, materialize
 
 BINS = 10
-# The allowed values go into one editable document, so their number is checked before they are gathered.
+FLAGS_PER_WORD = 63
+# The allowed values go into one editable document, so their number and size are checked before they are gathered.
 MAX_ALLOWED_VALUES = 1_000_000
+MAX_ALLOWED_BYTES = 64 * 2**20
 CONSTRAINTS_FILE = "constraints.json"
 CONSTRAINT_SCHEMA = "feature string, dtype string, min_completeness double, non_negative boolean, allowed array<string>"
 
@@ -69,7 +73,7 @@ def distribution_drift(
     counts = materialize(value_counts(live, features, by).withColumnRenamed("column_name", "feature"))
     # One row per feature.
     ranges = F.broadcast(baseline.select("feature", "min_value", "max_value").dropDuplicates(["feature"]))
-    sizes = counts.groupBy(*keys).agg(sum_where(is_present(), "n_rows").alias("n_values"))
+    sizes = as_table(counts.groupBy(*keys).agg(sum_where(is_present(), "n_rows").alias("n_values")))
 
     def reached_buckets(bin_no: Column, category: Column) -> Column:
         """A bin also counts towards all higher bins, which turns plain shares into cumulative ones."""
@@ -80,17 +84,22 @@ def distribution_drift(
     observed = observed.select(*keys, reached_buckets(_bin_no(bins), F.col("text")), "n_rows")
     baseline_bin = F.when(F.col("min_value").isNotNull(), F.col("bucket").try_cast("int"))
     share = (F.col("bucket_count") / F.col("n_present")).alias("share")
-    baseline_shares = baseline.select("feature", reached_buckets(baseline_bin, F.col("bucket")), share)
-    expected = sizes.join(baseline_shares, "feature", "left")
-
-    # A category that the baseline lacks has no n_values in its row, so its share is worked out per group.
-    buckets = expected.unionByName(observed, allowMissingColumns=True).groupBy(*keys, "bucket")
-    paired = buckets.agg(F.max("n_values").alias("n_values"), F.sum("share").alias("share"), F.sum("n_rows").alias("n"))
-    n_values = F.max("n_values")
-    known_gap = F.max(F.abs(ratio(F.coalesce("n", F.lit(0)), F.col("n_values")) - F.col("share")))
-    unseen_gap = ratio(F.max(F.when(F.col("share").isNull(), F.col("n"))), n_values)
-    distance = F.greatest(known_gap, unseen_gap)
-    distances = paired.groupBy(*keys).agg(n_values.alias("n_values"), distance.alias("distance"))
+    shares = baseline.select("feature", reached_buckets(baseline_bin, F.col("bucket")), share)
+    shares = shares.groupBy("feature", "bucket").agg(F.sum("share").alias("share"), F.lit(1).alias("one"))
+    ranked = as_table(running_sum(shares, [F.desc("share"), "bucket"], {"rank": "one"}, by=["feature"]))
+
+    # Of the baseline's buckets that a group lacks, only the largest matters. It is the first by share or follows one
+    # that the group has, so only those are added; pairing every group with every bucket would be far more rows.
+    ranks = ranked.select("feature", "bucket", "rank")
+    placed = lookup(observed, ranks, ["feature", "bucket"], keys).selectExpr(
+        *keys, "stack(2, rank, if(rank IS NULL, bucket, NULL), n_rows, coalesce(rank, 0) + 1, NULL, 0L)"
+    )
+    firsts = sizes.select(*keys, F.lit(1), F.lit(None), F.lit(0))
+    buckets = placed.union(firsts).toDF(*keys, "rank", "unseen", "n").groupBy(*keys, "rank", "unseen")
+    sized = lookup(buckets.agg(F.sum("n").alias("n")), sizes, keys, ["rank", "unseen"], "inner")
+    paired = lookup(sized, ranked.select("feature", "rank", "share"), ["feature", "rank"], [*keys, "unseen"])
+    gap = F.abs(ratio(F.col("n"), F.col("n_values")) - F.coalesce("share", F.lit(0.0)))
+    distances = paired.groupBy(*keys, "n_values").agg(F.when(F.count("share") > 0, F.max(gap)).alias("distance"))
     return distances.withColumn("drifted", comparable(F.col("distance")) > limit)
 
 
@@ -105,14 +114,19 @@ def suggest_constraints(frame: DataFrame, features: Sequence[str]) -> DataFrame:
         .otherwise("fractional")
     )
     summaries = counts.groupBy("column_name").agg(
-        dtype, ratio(sum_where(is_present(), "n_rows"), F.sum("n_rows")), F.min(number) >= 0, F.count("text")
+        dtype,
+        ratio(sum_where(is_present(), "n_rows"), F.sum("n_rows")),
+        F.min(number) >= 0,
+        F.count("text"),
+        F.sum(F.coalesce(F.octet_length("text"), F.lit(0))),
     )
     found = {name: figures for name, *figures in summaries.collect()}
     rows = [(name, *found.get(name, ("unknown", None, None))[:3], None) for name in features]
     rules = small_table(frame.sparkSession, rows, CONSTRAINT_SCHEMA).drop("allowed")
 
-    if sum(n_texts for *_, n_texts in found.values()) > MAX_ALLOWED_VALUES:
-        raise TooLargeError(f"more than {MAX_ALLOWED_VALUES:,} allowed values; leave out the free-text columns")
+    n_texts, n_bytes = (sum(figures[place] for figures in found.values()) for place in (-2, -1))
+    if n_texts > MAX_ALLOWED_VALUES or n_bytes > MAX_ALLOWED_BYTES:
+        raise TooLargeError(f"{n_texts:,} allowed values in {n_bytes:,} bytes; leave out the free-text columns")
     values = counts.where(F.col("text").isNotNull()).groupBy(F.col("column_name").alias("feature"))
     return rules.join(values.agg(F.sort_array(F.collect_list("text")).alias("allowed")), "feature", "left")
 
@@ -157,11 +171,14 @@ def row_checks(frame: DataFrame, rule: Row) -> dict[str, Column]:
     return checks
 
 
-def check_constraints(frame: DataFrame, constraints: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def check_constraints(
+    frame: DataFrame, constraints: DataFrame, by: Sequence[str] = (), key: str | None = None
+) -> DataFrame:
     """``by, feature, rule_name, n_rows, n_broken, violated`` for every rule, from one aggregation.
 
     Completeness is violated when the share of present values falls below the minimum; every other rule as
     soon as one row breaks it. Columns that only one side has break ``missing_column`` or ``extra_column``.
+    Rows with one ``key`` are copies and count once; only a bit per rule is shuffled to find them.
     """
     n_rows = F.count("*")
 
@@ -171,17 +188,23 @@ def check_constraints(frame: DataFrame, constraints: DataFrame, by: Sequence[str
 
     rules = {rule.feature: rule for rule in constraints.collect()}
     verdicts = [verdict(name, "missing_column", n_rows, n_rows > 0) for name in rules if name not in frame.columns]
-    for feature in (name for name in frame.columns if name not in by):
+    keys, flags = [key] if key else [], []
+    for feature in (name for name in frame.columns if name not in (*by, *keys)):
         if feature not in rules:
             verdicts.append(verdict(feature, "extra_column", n_rows, n_rows > 0))
             continue
         for rule_name, broken in row_checks(frame, rules[feature]).items():
-            n_broken = F.count_if(broken)
+            word, bit = divmod(len(flags), FLAGS_PER_WORD)
+            flags.append(F.when(broken, 1 << bit).otherwise(0).cast("bigint"))
+            n_broken = F.count_if(F.bit_get(f"_flags_{word}", F.lit(bit)) == 1)
             incomplete = ratio(n_rows - n_broken, n_rows) < F.lit(rules[feature].min_completeness)
             violated = incomplete if rule_name == "completeness" else n_broken > 0
             verdicts.append(verdict(feature, rule_name, n_broken, violated))
 
-    checked = frame.groupBy(*by).agg(n_rows.alias("n_rows"), F.array(*verdicts).alias("verdicts"))
+    words = [total(word).alias(f"_flags_{number}") for number, word in enumerate(batched(flags, FLAGS_PER_WORD))]
+    flagged = frame.select(*keys, *by, *words)
+    flagged = drop_copies(flagged, keys) if key else flagged
+    checked = flagged.groupBy(*by).agg(n_rows.alias("n_rows"), F.array(*verdicts).alias("verdicts"))
     listed = checked.select(*by, "n_rows", F.inline_outer("verdicts"))
     return listed.select(*by, "feature", "rule_name", "n_rows", "n_broken", "violated")
 
