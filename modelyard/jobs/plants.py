@@ -12,10 +12,11 @@ from modelyard.jobs import inputs
 from modelyard.jobs.inputs import MEASUREMENTS, PLANT_FEATURES, PLANT_NUMBERS, PLANT_TARGET
 from modelyard.models.base import NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostingSettings, fit_boosted_trees
-from modelyard.models.chain import fit_chain
+from modelyard.models.chain import Chain, fit_chain
 from modelyard.models.components import fit_principal_axes
 from modelyard.models.cut_forest import fit_cut_forest
 from modelyard.models.features import fit_imputer, fit_standardizer
+from modelyard.models.inferred import infer_channel
 from modelyard.models.linear import fit_linear
 from modelyard.models.logistic import fit_logistic
 from modelyard.models.neighbors import predict_by_neighbors
@@ -25,15 +26,17 @@ from modelyard.plans.sizing import small_table, spread
 from modelyard.plans.workspace import output_folder
 
 KEY = "specimen_id"
-BOOSTING = BoostingSettings("squared", num_round=100, max_depth=5, eta=0.2, subsample=0.8)
+BOOSTING = BoostingSettings("squared", num_round=100, max_depth=5, eta=0.2, subsample=0.8, patience=5)
 SPECIES_PENALTY = 0.0001
 CHAIN_PENALTY = 0.01
+CHANNEL_PENALTY = 0.001
+INFERRED_TERM_SCHEMA = "term string, inferred_type string, coefficient double, n_rows bigint"
 GCV_SCHEMA = "n_rows bigint, mse double, gcv double"
 
 
 def _identified_plants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fully measured specimens of a known species, split 70/30."""
-    return weighted_split(inputs.measured_plants(spark, data_dir).where(F.col("species").isNotNull()), KEY, TRAIN_TEST)
+    return weighted_split(inputs.identified_plants(spark, data_dir), KEY, TRAIN_TEST)
 
 
 @inputs.empty_without_rows("term string, coefficient double, n_rows bigint")
@@ -44,6 +47,26 @@ def linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None
     return model.coefficient_table(spark)
 
 
+@inputs.empty_without_rows(INFERRED_TERM_SCHEMA)
+def train_on_inferred_channel(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, target: str | None = PLANT_TARGET
+) -> DataFrame:
+    """Infer the train channel's columns from its files, and list the terms of a ridge model of the target on the rest.
+
+    The saved model scores raw lines.
+    """
+    if not target:
+        raise ValueError("no target is set")
+    parser, lines = infer_channel(inputs.stored_files(spark, data_dir), "flowers/train/")
+    if parser.kinds.get(target) != "number":
+        raise NoRowsError(f"the channel has no column of numbers named {target}")
+    features = [name for name in parser.kinds if name != target]
+    model = fit_linear(parser.transform(lines), target, features, CHANNEL_PENALTY)
+    output_folder(spark, output_dir, "inferred-channel").save_model("model", Chain([parser, model]))
+    terms = [(term, parser.kinds.get(column), weight, model.n_rows) for term, column, weight in model.form.terms()]
+    return small_table(spark, terms, INFERRED_TERM_SCHEMA)
+
+
 @inputs.empty_without_rows("specimen_id bigint, species string, actual double, prediction double, squared_error double")
 def holdout_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit sepal length on the other measurements and give each holdout specimen's squared error."""
@@ -92,12 +115,15 @@ def multiclass_logistic(spark: SparkSession, data_dir: str, output_dir: str | No
     return scored.select(KEY, "split", "species", "predicted", F.col("confidence").alias("probability"))
 
 
-@inputs.empty_without_rows("specimen_id bigint, split string, actual double, prediction double")
+def _plants_with_target(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inputs.plants(spark, data_dir).where(is_finite(F.col(PLANT_TARGET)))
+
+
+@inputs.empty_without_rows("specimen_id bigint, split string, actual double, prediction double", _plants_with_target)
 def boosted_regression(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Predict sepal length with boosted trees, letting the validation split decide how many to keep."""
     output = output_folder(spark, output_dir, "plant-boosting")
-    with_target = inputs.plants(spark, data_dir).where(is_finite(F.col(PLANT_TARGET)))
-    rows = weighted_split(with_target, KEY, TRAIN_VALIDATION_TEST)
+    rows = weighted_split(_plants_with_target(spark, data_dir), KEY, TRAIN_VALIDATION_TEST)
     train, validation = rows.where(in_split("train")), rows.where(in_split("validation"))
     model = fit_boosted_trees(train, validation, F.col(PLANT_TARGET), PLANT_FEATURES, F.col(KEY), BOOSTING)
     output.write_json("progress.json", [asdict(progress) for progress in model.history])

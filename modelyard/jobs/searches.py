@@ -5,15 +5,24 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from modelyard import deployment
 from modelyard.jobs import inputs
 from modelyard.jobs.inputs import MEASUREMENTS, PLANT_FEATURES, PLANT_TARGET
 from modelyard.models.base import NoRowsError
+from modelyard.models.cell_means import predict_cell_means, train_cell_means
+from modelyard.models.chain import Chain
+from modelyard.models.custom import CustomEstimator
+from modelyard.models.features import MissingText
 from modelyard.models.linear import LinearModel, PolynomialRidge
-from modelyard.operators.splits import TRAIN_TEST, in_split, weighted_split
+from modelyard.operators.splits import TRAIN_TEST, exact_split, in_split, weighted_split
+from modelyard.plans.folders import Folder
 from modelyard.plans.parallel import in_parallel
-from modelyard.plans.workspace import output_folder
+from modelyard.plans.workspace import as_table, output_folder
+from modelyard.sources.tables import PLANT_FEATURE_SCHEMA
 from modelyard.tuning import auto
+from modelyard.tuning.logged import LogTuner
 from modelyard.tuning.ranges import Categorical, Continuous, Integer, Settings, grid_search, random_search
 from modelyard.tuning.tuner import Tuner
 
@@ -26,6 +35,9 @@ RIDGE_SPACE = {
 N_RIDGE_TRIALS = 9
 PARENT_GRID = {"degree": [1, 2], "log_penalty": [-3, -1, 1]}
 WIDER_GRID = {"degree": [1, 2, 3], "log_penalty": [-3, -2, -1, 0, 1]}
+CELL_GRID = {"resolution": [0.5, 1.0, 2.0], "smoothing": [0.01, 0.1, 1.0]}
+# How the tuner finds a trial's errors in its log.
+LOGGED_ERRORS = {"mse": r"mse: ([0-9\.]+)", "mae": r"mae: ([0-9\.]+)"}
 
 
 def _ridge_trials(spark: SparkSession, data_dir: str) -> Callable[..., tuple[LinearModel | None, float | None]]:
@@ -66,6 +78,31 @@ def warm_start_tune(spark: SparkSession, data_dir: str, output_dir: str | None =
     return trials.select("log_penalty", "degree", "origin", F.col("objective").alias("validation_mse"), "is_best")
 
 
+def _tune_cell_means(spark: SparkSession, data_dir: str, folder: Folder) -> tuple[LogTuner, DataFrame]:
+    rows = as_table(exact_split(inputs.identified_plants(spark, data_dir), "specimen_id", 0.7, seed=None))
+    estimator = CustomEstimator(train_cell_means, predict_cell_means, target=PLANT_TARGET, features=PLANT_FEATURES)
+    tuner = LogTuner(folder, LOGGED_ERRORS, objective="mse", minimize=True)
+    tuner.tune(estimator, rows, grid_search(CELL_GRID))
+    return tuner, tuner.write_table("resolution double, smoothing double")
+
+
+def custom_estimator_tune(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune a hand-written algorithm for sepal length by the validation errors that each trial logs last."""
+    _, trials = _tune_cell_means(spark, data_dir, output_folder(spark, output_dir, "custom-search"))
+    return trials.select("trial", *CELL_GRID, *LOGGED_ERRORS, "is_best")
+
+
+def tune_and_deploy(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Tune that algorithm, publish the winner and answer the stream of raw CSV and JSON requests with it."""
+    root = output_folder(spark, output_dir, "custom-deployment")
+    tuner, _ = _tune_cell_means(spark, data_dir, root / "search")
+    winner = Chain([MissingText(["species"]), tuner.best_model()])
+    deployment.publish(winner, StructType.fromDDL(PLANT_FEATURE_SCHEMA), root)
+    replies = deployment.serve(root, inputs.plant_requests(spark, data_dir)).catch_up()
+    settings = [F.lit(value).alias(name) for name, value in tuner.best().settings.items()]
+    return replies.select("invocation_id", "row_no", *settings, "prediction")
+
+
 def auto_ml(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Rank candidate models for three targets: accepting an offer, sepal length and species."""
     output, plants = output_folder(spark, output_dir, "auto-ml"), inputs.plants(spark, data_dir)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -11,26 +10,38 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, mapped, numeric_and_text, total
+from modelyard.functions.columns import col, distinct_names, mapped, numeric_and_text, total
 from modelyard.functions.numbers import finite_or_null
+from modelyard.functions.text import null_if_missing
 from modelyard.functions.vectors import sparse_vector
 from modelyard.models.base import FittedModel
-from modelyard.plans.sizing import collect_bounded
+from modelyard.plans.sizing import TooLargeError, collect_bounded
 
-# Every level becomes a model parameter, so their number is checked before they are collected.
+# Every level becomes a model parameter, so their number and size are checked before they are collected.
 MAX_LEVELS = 1_000_000
+MAX_LEVEL_BYTES = 64 * 2**20
 
 
 def find_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's distinct non-null values in code point order, from one scan."""
+    """Each column's distinct non-null values in code point order."""
     levels: dict[str, list[str]] = {name: [] for name in columns}
     if columns:
         values = frame.select(F.posexplode(F.array(*[col(name).cast("string") for name in columns])))
-        for place, level in sorted(collect_bounded(values.distinct().dropna(), MAX_LEVELS, "levels to dummy-code")):
+        for place, level in sorted(_collect_levels(values.distinct().dropna().toDF("place", "level"))):
             levels[columns[place]].append(level)
     return levels
 
 
+def _collect_levels(levels: DataFrame) -> list[tuple[int, str]]:
+    """Levels so long that the allowed number of them would be too much come only once their total size is known."""
+    size = F.octet_length("level")
+    short = levels.select("place", F.when(size <= MAX_LEVEL_BYTES // MAX_LEVELS, F.col("level")), size)
+    rows = collect_bounded(short, MAX_LEVELS, "levels to dummy-code")
+    if sum(n_bytes for *_, n_bytes in rows) > MAX_LEVEL_BYTES:
+        raise TooLargeError(f"more than {MAX_LEVEL_BYTES:,} bytes of levels to dummy-code")
+    return levels.collect() if any(level is None for _, level, _ in rows) else [row[:2] for row in rows]
+
+
 def level_number(name: str, levels: Sequence[str]) -> Column:
     """The place of the column's value among the levels, from 1; 0 for null and unseen values."""
     places = {level: place for place, level in enumerate(levels, start=1)}
@@ -55,12 +66,7 @@ class DummyCoder(FittedModel):
 
     @property
     def flag_names(self) -> list[str]:
-        """Spark takes names that differ only in case for the same column, so later ones get a suffix such as ``~2``."""
-        names, uses = [], Counter()
-        for name in (f"{column}_{level}" for column, levels in self.levels.items() for level in levels):
-            uses[name.lower()] += 1
-            names.append(name if uses[name.lower()] == 1 else f"{name}~{uses[name.lower()]}")
-        return names
+        return distinct_names(f"{column}_{level}" for column, levels in self.levels.items() for level in levels)
 
     def flag_text(self, separator: str = "") -> Column:
         """All flags as one string. The plan has one expression per column, however many levels there are."""
@@ -84,6 +90,16 @@ def fit_dummy_coder(frame: DataFrame, columns: Sequence[str]) -> DummyCoder:
     return DummyCoder(find_levels(frame, columns))
 
 
+@dataclass(eq=False)
+class MissingText(FittedModel):
+    """Makes the spellings of a missing value null in these text columns, so that they match no level."""
+
+    columns: list[str]
+
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        return frame.withColumns({name: null_if_missing(col(name)) for name in self.columns})
+
+
 @dataclass(eq=False)
 class MeanImputer(FittedModel):
     """Replaces null, NaN and infinite values by the column's fitted mean."""

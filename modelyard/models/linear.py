@@ -38,6 +38,13 @@ class LinearForm:
                 form.offsets.setdefault(name, {})[level] = weight
         return form
 
+    def terms(self) -> list[tuple[str, str | None, float]]:
+        """(name, column, weight) of the intercept, every slope and every offset."""
+        terms = [("intercept", None, self.intercept), *((name, name, slope) for name, slope in self.slopes.items())]
+        for name, offsets in self.offsets.items():
+            terms += [(f"{name}_{level}", name, offset) for level, offset in offsets.items()]
+        return terms
+
     def contribution(self, name: str, value: Column) -> Column:
         """What the feature adds when it has this value."""
         if name in self.slopes:
@@ -67,10 +74,7 @@ class LinearModel(FittedModel):
         return _with_powers(frame, self.powers).withColumn("prediction", self.form.value()).drop(*self.powers)
 
     def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        terms = [("intercept", self.form.intercept), *self.form.slopes.items()]
-        for name, offsets in self.form.offsets.items():
-            terms += [(f"{name}_{level}", offset) for level, offset in offsets.items()]
-        rows = [(*term, self.n_rows) for term in terms]
+        rows = [(term, weight, self.n_rows) for term, _, weight in self.form.terms()]
         return small_table(spark, rows, "term string, coefficient double, n_rows bigint")
 
 
