@@ -32,15 +32,21 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(request, scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / (request.config.getoption("--scale", None) or scale))
+
+
 @pytest.fixture(scope="session")
 def small_data(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / (request.config.getoption("--scale", None) or "sf0.001"))
+    return sample_tables(request, "sf0.001")
 
 
 @pytest.fixture(scope="session")
 def data(request):
     """Enough rows for the models to learn something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / (request.config.getoption("--scale", None) or "sf0.01"))
+    return sample_tables(request, "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,6 +5,9 @@ import re
 import pytest
 
 from modelyard.jobs.catalog import all_jobs
+from modelyard.operators import words
+from modelyard.plans import sizing
+from modelyard.plans.folders import Folder
 
 
 @pytest.fixture
@@ -57,3 +60,29 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 def test_a_top_k_is_cut_before_its_shuffle(plan_of):
     assert "rangepartitioning" not in plan_of("words.word_map")
     assert re.search(r"WindowGroupLimit .* Partial", plan_of("experiments.best_trials"))
+
+
+def test_words_are_counted_without_moving_the_corpus(plan_of, monkeypatch):
+    monkeypatch.setattr(words, "as_table", lambda frame: frame)
+    monkeypatch.setattr(words, "rank_words", lambda counts: counts.selectExpr("*", "0 AS word_rank"))
+    assert re.findall(r"Exchange (\w+\(\w+)", plan_of("words.vocabulary")) == ["hashpartitioning(word"]
+
+
+def test_delimited_files_are_read_and_split_once_where_they_lie(plan_of, monkeypatch):
+    monkeypatch.setattr(sizing, "BYTES_PER_TASK", -1)
+    monkeypatch.setattr(Folder, "write_table", lambda _, name, frame: frame)
+    plan = plan_of("formats.csv_scan")
+    assert plan.count("FileScan") == plan.count("split(cast(content") == 1 and "Exchange" not in plan
+
+
+@pytest.mark.parametrize("name", ["explanations.global_importance", "monitoring.distribution_drift"])
+def test_no_shuffle_joins_on_the_feature_alone(plan_of, monkeypatch, name):
+    def write_and_explain(folder, table, frame, write=Folder.write_table):
+        frame.explain()
+        return write(folder, table, frame)
+
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(Folder, "write_table", write_and_explain)
+    monkeypatch.setattr("modelyard.jobs.monitoring.write_period_reports", lambda report, *_: report)
+    keys = re.findall(r"SortMergeJoin \[(.*?)\]", plan_of(name))
+    assert keys and all("," in listed for listed in keys)

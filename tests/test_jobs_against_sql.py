@@ -27,7 +27,7 @@ def sample_results(request, spark, small_data):
 @pytest.fixture(scope="module")
 def awkward_results(request, spark, awkward_data):
     with pytest.MonkeyPatch.context() as patch, changed_settings(spark, MANY_PARTITIONS):
-        for threshold in ("BROADCAST_BYTES", "BYTES_PER_TASK", "LARGEST_CELL_BYTES"):
+        for threshold in ("BROADCAST_BYTES", "BYTES_PER_TASK"):
             patch.setattr(sizing, threshold, -1)
         return run_selected_jobs(request, spark, awkward_data)
 

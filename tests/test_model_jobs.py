@@ -7,7 +7,18 @@ import pandas as pd
 import pytest
 
 from modelyard.functions.draws import single_uniform
-from modelyard.jobs import explanations, formats, marketing, pairs, plants, preparation, searches, splines, words
+from modelyard.jobs import (
+    explanations,
+    formats,
+    marketing,
+    pairs,
+    plants,
+    preparation,
+    retraining,
+    searches,
+    splines,
+    words,
+)
 from modelyard.jobs.inputs import (
     CONTACT_FEATURES,
     CONTACT_NUMBERS,
@@ -17,6 +28,7 @@ from modelyard.jobs.inputs import (
     TYPICAL_CONTACT,
 )
 from modelyard.models.boosting import BoostedTrees
+from modelyard.models.chain import Chain
 from modelyard.models.topics import TopicModel
 from modelyard.operators.shapley import Coalitions
 from modelyard.plans.folders import Folder
@@ -100,14 +112,70 @@ def test_boosted_trees_predict_acceptance(spark, data, tmp_path):
 
 
 def test_boosting_search_saves_its_best_model_and_resumes(spark, data, tmp_path):
-    trials = by_key(marketing.tune_boosting(spark, data, str(tmp_path), n_trials=3), "trial")
+    marketing.tune_boosting(spark, data, str(tmp_path), n_trials=3)
+    times = pd.read_parquet(tmp_path / "search/trials").ended_at
+    trials = by_key(marketing.tune_boosting(spark, data, str(tmp_path)), "trial")
+    assert list(pd.read_parquet(tmp_path / "search/trials").ended_at[:3]) == list(times)
+
+    splits = run_sql(sql_of("marketing.prepare_channels"), data).to_pandas().split.value_counts()
+    assert list(trials.index) == list(range(1, 21)) and trials.validation_auc.notna().all()
+    assert set(zip(trials.n_train, trials.n_validation)) == {(splits.train, splits.validation)}
     assert list(trials.index[trials.is_best]) == [trials.validation_auc.idxmax()]
     assert trials.validation_auc.max() > 0.8
     assert BoostedTrees.load(json.loads((tmp_path / "search/best.json").read_text())["model_path"]).trees
 
-    times = pd.read_parquet(tmp_path / "search/trials").ended_at
-    marketing.tune_boosting(spark, data, str(tmp_path), n_trials=3)
-    assert list(pd.read_parquet(tmp_path / "search/trials").ended_at) == list(times)
+
+def test_the_history_has_each_rounds_exact_auc(spark, small_data, tmp_path):
+    history = by_key(marketing.auc_history(spark, small_data, str(tmp_path)), "round_no")
+    best, model = history.validation_auc.idxmax(), BoostedTrees.load(str(tmp_path / "model"))
+    assert list(history.index) == list(range(1, 101)) and list(history.index[history.is_best]) == [best]
+    assert len(model.trees) == best and (tmp_path / "training.log").read_text().count("validation-auc:") == 100
+    scores = model.transform(marketing._split_contacts(spark, small_data)).toPandas()
+    for split, rows in scores[scores.split != "test"].groupby("split"):
+        assert history[f"n_{split}"][best] == len(rows)
+        assert history[f"{split}_auc"][best] == pytest.approx(rank_auc(rows.label, rows.prediction), abs=1e-12)
+
+
+def test_retraining_uses_only_what_was_known_at_the_cutoff(spark, data, tmp_path):
+    found, cutoff = by_key(retraining.retrain_from_capture(spark, data, str(tmp_path)), "endpoint"), retraining.CUTOFF
+    requests = read_pandas(data, "captured_predictions").drop_duplicates("request_id").reset_index(drop=True)
+    requests = requests.join(pd.DataFrame([features or {} for features in requests.features]))
+    truth = read_pandas(data, "ground_truth").query("label in (0, 1)").sort_values(["label_ts", "label"])
+    known, final = (rows.groupby("request_id").label.last() for rows in (truth[truth.label_ts < cutoff], truth))
+    assert list(found.index) == sorted(set(requests.endpoint))
+    for endpoint, rows in requests.groupby("endpoint"):
+        early, late = rows.request_id.map(known), rows.request_id.map(final)
+        train = (rows.ts < cutoff) & (rows.logged_at < cutoff) & early.notna()
+        test = (rows.ts >= cutoff) & rows.score.between(0, 1) & late.notna()
+        numbers = np.ones(len(rows)), rows[["age", "campaign", "previous"]].fillna(0), rows.pdays == 999
+        inputs = np.column_stack([*numbers, *(flags(rows[name], rows[name][train]) for name in CONTACT_TEXTS)])
+        weights, penalty = np.zeros(inputs.shape[1]), 0.001 * train.sum() * np.diag(np.arange(inputs.shape[1]) > 0)
+        for _ in range(20):
+            chances = 1 / (1 + np.exp(-inputs[train] @ weights))
+            hessian = inputs[train].T * chances * (1 - chances) @ inputs[train] + penalty
+            weights -= np.linalg.solve(hessian, inputs[train].T @ (chances - early[train]) + penalty @ weights)
+        aucs = [rank_auc(late[test], scores) for scores in (rows.score[test], (inputs[test] * weights).sum(axis=1))]
+        assert list(found.loc[endpoint]) == pytest.approx([train.sum(), test.sum(), *aucs], abs=1e-9)
+    assert all(fit["converged"] for fit in json.loads((tmp_path / "fits.json").read_text()).values())
+
+
+def test_a_channel_without_a_schema_trains_a_model_for_raw_lines(spark, data, table, tmp_path):
+    terms = by_key(plants.train_on_inferred_channel(spark, data, str(tmp_path)), "term")
+    channels = run_sql(sql_of("formats.channel_scan"), data).to_pandas().replace("?", None)
+    rows = channels.query("channel == 'train'").dropna(subset=list(MEASUREMENTS))
+    inputs = np.hstack([rows[NUMBERS], flags(rows.species, rows.species)])
+    expected = ridge(inputs, rows.sepal_length.to_numpy(), 0.001)(inputs)
+    names = [*NUMBERS, *(f"species_{name}" for name in sorted(set(rows.species.dropna())))]
+    np.testing.assert_allclose(inputs @ terms.coefficient[names] + terms.coefficient.intercept, expected, atol=1e-9)
+    assert list(terms.inferred_type[names]) == ["number"] * 3 + ["text"] * (len(names) - 3)
+    assert set(terms.n_rows) == {len(rows)}
+
+    line = ",".join(map(str, ["?", *rows[NUMBERS].iloc[0], rows.species.iloc[0]]))
+    scored = Chain.load(str(tmp_path / "model")).transform(table("line string", (line,)))
+    assert scored.first().prediction == pytest.approx(expected[0])
+    assert plants.train_on_inferred_channel(spark, data, target="species").isEmpty()
+    with pytest.raises(ValueError, match="no target"):
+        plants.train_on_inferred_channel(spark, data, target=None)
 
 
 def test_logistic_regression_reaches_the_optimum(spark, any_data, tmp_path):
@@ -236,6 +304,10 @@ def test_tuned_splines_generalise(spark, data, tmp_path):
     trials = pd.read_parquet(tmp_path / "search/trials").sort_values(["objective", "trial"])
     assert len(trials.drop_duplicates(["thresh", "prune"])) == 9 and set(holdout.thresh) == {trials.thresh.iloc[0]}
 
+    published = (tmp_path / "success").read_text()
+    replies = splines.serve_requests(spark, data, str(tmp_path)).toPandas()
+    assert len(replies) and replies.prediction.notna().all() and (tmp_path / "success").read_text() == published
+
 
 def test_served_predictions_are_near_the_truth(spark, data):
     replies, rows = by_key(splines.serve_requests(spark, data), "invocation_id", "row_no"), measured(data)

@@ -3,24 +3,32 @@ from dataclasses import replace
 from math import inf, nan
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import functions as F
 
 from modelyard import spline_service
+from modelyard.jobs import marketing, plants
 from modelyard.jobs.words import train_vectors
-from modelyard.models import logistic, neural_topics, word_vectors
+from modelyard.models import boosting, logistic, neural_topics, shared_passes, skip_gram
+from modelyard.models.bags import Bags
 from modelyard.models.base import NoRowsError, saved_and_reloaded
-from modelyard.models.boosting import BoostingSettings, fit_boosted_trees
+from modelyard.models.boosting import BoostingData, BoostingSettings, fit_boosted_trees
 from modelyard.models.clustering import fit_clusters
 from modelyard.models.components import fit_matrix_scaler, fit_principal_axes
 from modelyard.models.custom import CustomEstimator, score_with_stored_model
-from modelyard.models.features import fit_dummy_coder, fit_imputer, fit_standardizer
+from modelyard.models.features import FeatureSpace, fit_dummy_coder, fit_imputer, fit_standardizer
 from modelyard.models.interactions import fit_interactions
 from modelyard.models.linear import fit_linear
 from modelyard.models.neighbors import nearest_neighbors
-from modelyard.models.pairs import fit_pair_anomaly
+from modelyard.models.pairs import Stopping, fit_pair_anomaly, fit_pair_embeddings
 from modelyard.models.splines import fit_splines
+from modelyard.models.topics import fit_topics
+from modelyard.models.word_vectors import fit_word_vectors
+from modelyard.operators.words import similarity_agreement
+from modelyard.plans.parallel import in_parallel
+from modelyard.plans.passes import Blocks
 from modelyard.sources.tables import read_table
 from tests.compare import rows_of
 
@@ -95,12 +103,13 @@ def test_equal_vectors_have_no_spread(table):
     assert len(fit_clusters(rows, 3).centres) == 1
 
 
-def test_both_logistic_solvers_find_the_same_optimum(table, monkeypatch):
+@pytest.mark.parametrize("n_classes", [2, 3])
+def test_both_logistic_solvers_find_the_same_optimum(table, monkeypatch, n_classes):
     generator = np.random.default_rng(2)
-    values = generator.normal(size=200).tolist()
+    values = generator.normal(size=200)
+    labels = np.digitize(values + np.arange(200) % 2 - generator.normal(size=200), range(n_classes - 1))
     rows = table(
-        "id int, x double, kind string, label int",
-        *[(n, x, "ab"[n % 2], int(x + n % 2 > generator.normal())) for n, x in enumerate(values)],
+        "id int, x double, kind string, label int", *zip(range(200), values.tolist(), "ab" * 100, labels.tolist())
     )
     exact = logistic.fit_logistic(rows, "label", ["x", "kind"], 0.01)
     monkeypatch.setattr(logistic, "MAX_NEWTON_PARAMETERS", 0)
@@ -142,22 +151,33 @@ def boosting_rows(numbers):
     return features, labels, numbers(a=features[:, 0], b=features[:, 1], label=labels)
 
 
-@pytest.mark.parametrize("objective", ["logistic", "squared"])
-def test_boosting_without_overlap_equals_an_exhaustive_search(boosting_rows, objective):
+@pytest.mark.parametrize(
+    "settings",
+    [
+        BoostingSettings("logistic", max_depth=3, gamma=0.3, min_child_weight=4, alpha=0.5),
+        BoostingSettings("squared", max_depth=3, gamma=0.3, min_child_weight=4, alpha=0.5),
+        marketing.BOOSTING,
+        plants.BOOSTING,
+    ],
+)
+def test_boosting_equals_an_exhaustive_search(boosting_rows, settings, monkeypatch):
     features, labels, rows = boosting_rows
-    settings = BoostingSettings(
-        objective, num_round=3, max_depth=3, gamma=0.3, min_child_weight=4, alpha=0.5, overlap=False
-    )
+    kinds = np.where(np.arange(400) % 3 == 0, labels, np.arange(400) % 4)
+    features = np.column_stack([features, kinds[:, None] == np.arange(3)])
+    rows = rows.withColumn("kind", F.expr("string(nullif(if(id % 3 = 0, label, id % 4), 3))"))
+    settings, objective = replace(settings, num_round=3, subsample=1.0), settings.objective
+    monkeypatch.setattr(boosting, "HISTOGRAM_CELLS", 100)
+    monkeypatch.setattr(shared_passes, "PASSES_PER_UPDATE", 4)
     margins = np.full(len(labels), np.log(labels.sum() / (~labels).sum()) if objective == "logistic" else labels.mean())
     for _ in range(settings.num_round + 1):
         expected = 1 / (1 + np.exp(-margins)) if objective == "logistic" else margins
         hessian = expected * (1 - expected) if objective == "logistic" else np.ones(len(labels))
         margins = margins + exhaustive_tree(features, expected - labels, hessian, settings, settings.max_depth)
-    model = fit_boosted_trees(rows, None, F.col("label"), ["a", "b"], F.col("id"), settings)
+    model = fit_boosted_trees(rows, None, F.col("label"), ["a", "b", "kind"], F.col("id"), settings)
     np.testing.assert_allclose(predictions(model, rows), expected, atol=1e-6)
 
 
-def test_overlapping_trees_lower_the_loss_and_ignore_order_and_unlabelled_rows(boosting_rows, folder):
+def test_trees_lower_the_loss_and_ignore_order_and_unlabelled_rows(boosting_rows, folder):
     _, labels, rows = boosting_rows
     settings = BoostingSettings("logistic", num_round=20, max_depth=3, eta=0.1, subsample=0.8)
     model, shuffled = (
@@ -166,8 +186,8 @@ def test_overlapping_trees_lower_the_loss_and_ignore_order_and_unlabelled_rows(b
     )
     chances = predictions(saved_and_reloaded(model, folder), rows)
     assert model.trees == shuffled.trees and len(model.trees) == 20
-    assert model.history[-1].train_loss == pytest.approx(-np.log(np.where(labels, chances, 1 - chances)).mean())
-    assert model.history[-1].train_loss < 0.75 * model.history[0].train_loss
+    assert model.history[-1].train.loss == pytest.approx(-np.log(np.where(labels, chances, 1 - chances)).mean())
+    assert model.history[-1].train.loss < 0.75 * model.history[0].train.loss
 
 
 def test_boosting_stops_when_validation_no_longer_improves(boosting_rows):
@@ -181,6 +201,36 @@ def test_boosting_stops_when_validation_no_longer_improves(boosting_rows):
         replace(BoostingSettings("logistic"), eta=0)
 
 
+def test_concurrent_fits_share_their_passes_and_change_nothing_for_each_other(spark, boosting_rows, monkeypatch):
+    *_, rows = boosting_rows
+    trials, passes = [BoostingSettings("logistic", num_round=n, max_depth=2, eta=1 / n) for n in (4, 5, 6)], []
+
+    def counted(*args, fold=Blocks.fold, **kwargs):
+        passes.append(fold(*args, **kwargs))
+        return passes[-1]
+
+    monkeypatch.setattr(Blocks, "fold", counted)
+    monkeypatch.setattr(shared_passes, "PASSES_PER_UPDATE", 5)
+    with BoostingData(rows, None, F.col("label"), F.col("id"), FeatureSpace.of(rows, ["a", "b"])) as data:
+        together, n_shared = in_parallel(spark, data.fit, trials, 3), len(passes)
+        spark.catalog.clearCache()
+        assert [data.fit(settings).trees for settings in trials] == [model.trees for model in together]
+    assert n_shared < 0.6 * (len(passes) - n_shared)
+
+
+def test_boosting_takes_a_column_with_very_many_levels(spark):
+    rows = spark.range(60_000).selectExpr("id", "string(least(id, 50000 + id % 2)) AS kind", "kind = '50001' AS label")
+    settings = BoostingSettings("squared", num_round=1, max_depth=2, eta=1.0)
+    model = fit_boosted_trees(rows, None, F.col("label"), ["kind"], F.col("id"), settings)
+    assert model.transform(rows).where("abs(prediction - int(label)) < 0.01").count() == 60_000
+
+
+def test_splines_add_as_many_terms_as_pay(numbers):
+    columns = {f"x{place}": x for place, x in enumerate(np.random.default_rng(7).uniform(0, 10, (14, 2000)))}
+    target = sum(np.maximum(0, x - 3 - place / 4) for place, x in enumerate(columns.values()))
+    assert fit_splines(numbers(y=target, **columns), "y", list(columns)).mse < 0.01 * target.var()
+
+
 def test_splines_recover_planted_hinges(numbers):
     a, b, noise = np.random.default_rng(4).integers(0, 11, (3, 600))
     target = 3 + 2 * np.maximum(0, a - 5) + 0.25 * np.maximum(0, a - 5) * np.maximum(0, 4 - b)
@@ -230,6 +280,16 @@ def test_a_factorization_machine_learns_what_no_linear_model_can(table, folder):
     assert list(predictions(model, rows)) == [0, 1, 1, 0]
 
 
+def test_a_pair_fit_says_whether_it_converged(spark):
+    rows = spark.range(100).selectExpr("id % 10 AS a", "id DIV 10 AS b", "1 + a * b AS rating")
+    hurried, settled = (
+        fit_pair_embeddings(rows, "a", "b", "rating", rank=2, stopping=stopping).convergence
+        for stopping in (Stopping(max_sweeps=1), Stopping(tolerance=0.9))
+    )
+    assert (hurried.converged, hurried.sweeps) == (False, 1)
+    assert settled.converged and settled.squared_error < hurried.squared_error
+
+
 def test_pairs_never_seen_together_can_be_scored(table, folder):
     visits = [(caller, f"net{caller % 3}-{host}") for caller in range(30) for host in range(5) if (caller + host) % 4]
     model = saved_and_reloaded(
@@ -247,19 +307,52 @@ def test_word_vectors_do_not_depend_on_row_order(spark, awkward_data, folder):
     assert first == second and len(first) == 36 and np.isfinite([row[2] for row in first]).all()
 
 
-def test_the_copies_of_a_hot_sequence_are_dealt_over_all_shards(table):
-    dealt = word_vectors._deal(table("tokens array<string>", *[(["hot"],)] * 10, (["rare"],)), n_shards=4)
-    assert rows_of(dealt.select(F.col("tokens")[0], "copies")) == [*[("hot", 2)] * 2, *[("hot", 3)] * 2, ("rare", 1)]
-    assert {row.shard for row in dealt.where("copies > 1").collect()} == {0, 1, 2, 3}
+def test_word_vectors_are_as_good_from_many_shards_as_from_few(spark, data):
+    def agreement(n_shards):
+        lines = read_table(spark, data, "corpus_lines")
+        model = fit_word_vectors(lines, "text", skip_gram.SkipGramSettings(), n_shards)
+        return similarity_agreement(model.table, read_table(spark, data, "rated_pairs"), 100).first().spearman
+
+    few, many = in_parallel(spark, agreement, [2, 32], 2)
+    assert few > 0.6 and abs(few - many) < 0.05
+
+
+def test_pairs_across_a_cut_are_trained(monkeypatch):
+    monkeypatch.setattr(skip_gram, "TOKENS_PER_PIECE", 1)
+    classes = skip_gram.CountClasses(np.array([1, 3]), np.array([9, 1]), np.array([0.0, 1.0]))
+    line = pa.record_batch({"draw": [7], "ids": [[1, *[0] * 50, 2, 3]]})
+    tokens = skip_gram.Tokens.of(skip_gram.thinned_pieces(line, classes, window=1, epoch=0), classes, 0)
+    inputs, outputs = np.eye(4, dtype=np.float32), np.zeros((4, 4), np.float32)
+    skip_gram.train(inputs, outputs, tokens, 1, (1.0, 1.0), np.random.default_rng(0))
+    assert (2 * outputs).tolist() == [[0, 0, 0, 0], [0, 0, 1, 0], [0, 1, 0, 1], [0, 0, 1, 0]]
+
+
+def test_five_negative_samples_follow_the_counts_of_the_whole_corpus():
+    classes = skip_gram.CountClasses(np.array([1, 2]), np.array([16, 1]), np.ones(2))
+    pieces = skip_gram.thinned_pieces(pa.record_batch({"draw": [7], "ids": [[2] * 9000]}), classes, window=0, epoch=0)
+    noise = skip_gram.Tokens.of(pieces, classes, skip_gram.SkipGramSettings().negative_samples).noise
+    assert noise.shape == (9000, 5)
+    assert np.bincount(noise.ravel()) / noise.size == pytest.approx([0.8, 0.1, 0.1], abs=0.01)
+
+
+@pytest.mark.parametrize("fit", [fit_topics, neural_topics.fit_neural_topics])
+def test_every_rare_word_of_a_large_vocabulary_gets_its_own_topic(spark, fit):
+    rare = "transform(sequence(1, 50), place -> concat('rare', id % 1200 * 50 + place, '-', id % 2))"
+    common = "transform(sequence(1, 100), place -> concat('common', pmod(hash(id, place), 20), '-', id % 2))"
+    model, _ = fit(spark.range(6000).selectExpr("id", f"concat({rare}, {common}) AS tokens"), "id", 2, passes=4)
+    homes = model.topic_words().groupBy("word").agg(F.max_by("topic", "weight").alias("topic"))
+    sizes = homes.groupBy(F.right("word", F.lit(1)), "topic").count().collect()
+    assert sorted((topic, n_words) for _, topic, n_words in sizes) == [(0, 30_020), (1, 30_020)]
 
 
 def test_the_topic_network_has_the_right_gradients():
     generator = np.random.default_rng(6)
-    bags = neural_topics._Bags(np.array([2, 3]), np.array([0, 3, 1, 2, 3]), np.array([1.0, 4, 2, 1, 1]))
-    weights = {name: values.astype(float) for name, values in neural_topics._initial_weights(5, 3, 0).items()}
-    noise = generator.normal(size=(2, 3))
-    loss, gradients = neural_topics._loss_and_gradients(weights, bags, noise)
-    for name, values in weights.items():
-        nudge = 1e-7 * generator.normal(size=values.shape)
-        nudged, _ = neural_topics._loss_and_gradients(weights | {name: values + nudge}, bags, noise)
-        assert nudged - loss == pytest.approx((gradients[name] * nudge).sum(), rel=1e-3)
+    bags = Bags(np.array([2, 3]), 6 + np.array([0, 3, 1, 2, 3]), np.array([1, 4, 2, 1, 1]))
+    weights = 0.1 * generator.normal(size=(11, neural_topics.HIDDEN_UNITS + 3))
+    fixed = bags, np.array([0.2, 0.3, 0.5]), generator.normal(size=(3, 2))
+    loss, gradient = neural_topics._loss_and_gradient(weights, *fixed)
+    for part in (np.s_[:3], np.s_[3:6], np.s_[6:, :-3], np.s_[6:, -3:]):
+        nudge = np.zeros_like(weights)
+        nudge[part] = 1e-7 * generator.normal(size=nudge[part].shape)
+        nudged, _ = neural_topics._loss_and_gradient(weights + nudge, *fixed)
+        assert nudged - loss == pytest.approx((gradient * nudge).sum(), rel=1e-3)

@@ -146,11 +146,9 @@ def test_shapley_values_are_the_mean_gain_over_all_orders(table):
     assert sum(sampled[3:]) == pytest.approx(worth(row) - worth([]))
 
 
-def test_a_vocabulary_beyond_the_bound_shares_slots(table):
-    counted = table("word string, occurrences long", *[(f"w{rank}", 100 - rank) for rank in range(50)])
-    slotted, n_slots = words.assign_slots(counted, 10)
-    slots = [row.slot for row in slotted.sort("word_rank").collect()]
-    assert n_slots == 10 and len(slots) == 50 and slots[:5] == [0, 1, 2, 3, 4] and set(slots[5:]) == {5, 6, 7, 8, 9}
+def test_every_word_gets_its_own_id_by_falling_count(table):
+    counted = table("word string, occurrences long", ("b", 5), ("rare", 1), ("a", 5), ("most", 9))
+    assert dict(words.with_word_ids(counted).select("word", "id").collect()) == {"most": 0, "a": 1, "b": 2, "rare": 3}
 
 
 def test_a_stopped_batch_transform_finishes_without_redoing_files(table, folder, monkeypatch):

@@ -1,16 +1,20 @@
 from itertools import accumulate
+from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from modelyard.plans import ordering, passes, sizing
+from modelyard.plans import ordering, parameters, passes, sizing
 from modelyard.plans.cells import CellTree, search_cells
-from modelyard.plans.copies import drop_copies
+from modelyard.plans.copies import drop_copies, number_copies
 from modelyard.plans.parallel import in_parallel
+from modelyard.plans.quantiles import quantile_bins
 from modelyard.plans.sampling import sample_rows
-from modelyard.plans.workspace import as_table, shared_folder
+from modelyard.plans.workspace import as_table, discard, shared_folder
 from tests.compare import rows_of
 
 
@@ -100,6 +104,49 @@ def test_a_cell_tree_reaches_every_point_within_the_radius():
     assert len(reached) < 50 * len(set(tree.home(points))) / 2
 
 
+def test_large_summaries_are_merged_before_they_are_collected(spark):
+    def merge(left, right):
+        assert TaskContext.get() is not None
+        return passes.add_up(left, right)
+
+    rows = spark.range(0, 100, 1, 4)
+    assert passes.fold_batches(rows, lambda batch: [len(batch)], merge, passes.COLLECTED_BYTES // 2) == [100]
+
+
+def test_copies_are_numbered(table, monkeypatch):
+    monkeypatch.setattr("modelyard.plans.copies.COPIES_PER_TASK", 2)
+    numbered = number_copies(table("`a.b` string", *[("x",)] * 5, (None,)), "copy")
+    assert rows_of(numbered) == [*(("x", copy) for copy in range(5)), (None, 0)]
+
+
+def test_quantile_bins_see_every_row(spark, many_partitions):
+    rows = spark.range(1000).selectExpr("array(double(id), double(id = 77), double('nan')) AS numbers")
+    assert quantile_bins(rows, F.col("numbers"), 4) == {
+        0: [(0, 249, 250), (250, 499, 250), (500, 749, 250), (750, 999, 250)],
+        1: [(0, 0, 999), (1, 1, 1)],
+    }
+
+
+def test_shard_results_are_summed_in_a_tree(spark, monkeypatch, setting):
+    monkeypatch.setattr(parameters, "FAN_IN", 2)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    rows = spark.range(30).selectExpr("int(id % 5) AS shard", "int(id % 3) AS id")
+    ones = spark.createDataFrame(pa.table(parameters.parameter_rows(np.arange(3), np.ones((3, 2)))))
+    sums = parameters.ShardedRows.store(rows).sum_by_id(
+        rows.distinct(), ones, 5, lambda shard: shard.parameters * [len(shard.rows), shard.number]
+    )
+    assert parameters.unpacked(sums.toArrow()["numbers"]).tolist() == [[30, 10]] * 3
+
+
+def test_only_its_own_tables_can_be_discarded(spark, folder):
+    stored = as_table(spark.range(3))
+    files = [Path(path.removeprefix("file:")) for path in stored.inputFiles()]
+    discard(stored)
+    assert files and not any(path.exists() for path in files)
+    with pytest.raises(KeyError):
+        discard(folder.write_table("kept", spark.range(3)))
+
+
 def test_copies_are_dropped(table):
     rows = table("`a.b` string, key int", ("x", 1), ("x", 1), (None, 2))
     assert rows_of(drop_copies(rows, ["key"])) == [("x", 1), (None, 2)]

@@ -19,11 +19,11 @@ from pyspark.sql.types import StructType
 from modelyard.jobs import formats, splines
 from modelyard.jobs.inputs import MEASUREMENTS
 from modelyard.sources import incremental
-from modelyard.sources.archives import ARCHIVE_SUFFIXES, read_archives
+from modelyard.sources.archives import ARCHIVE_SUFFIXES, ArchiveStore, read_archives, write_archives
 from modelyard.sources.channels import read_channels
 from modelyard.sources.corpus import read_corpus
-from modelyard.sources.delimited import infer_schema, read_delimited
-from modelyard.sources.files import FolderStore, TableStore
+from modelyard.sources.delimited import infer_schema, read_delimited, stack_by_name
+from modelyard.sources.files import FolderStore, TableStore, read_binary_files
 from modelyard.sources.json_records import read_json_dataset
 from modelyard.sources.libsvm import read_libsvm
 from modelyard.sources.payloads import encode_requests, expand_requests, parse_table_requests
@@ -42,16 +42,16 @@ def write_files(folder, files):
         target.write_bytes(content)
 
 
-@pytest.fixture(params=["table", "folder"])
+@pytest.fixture(params=["table", "folder", "archives"])
 def store_of(request, table, folder):
     def build(files):
         files = {path: content.encode() if isinstance(content, str) else content for path, content in files.items()}
+        rows = table("file_id long, path string, content binary", *[(n, *file) for n, file in enumerate(files.items())])
         if request.param == "table":
-            return TableStore(
-                table(
-                    "file_id long, path string, content binary", *[(n, *file) for n, file in enumerate(files.items())]
-                )
-            )
+            return TableStore(rows)
+        if request.param == "archives":
+            write_archives(rows.coalesce(1), folder)
+            return ArchiveStore.of(read_binary_files(folder, ARCHIVE_SUFFIXES))
         write_files(folder / "a root+50%", files)
         return FolderStore(folder / "a root+50%")
 
@@ -89,7 +89,7 @@ def test_lines_are_numbered_across_the_blocks_of_a_large_file(store_of, setting)
 
 def test_malformed_delimited_lines_keep_their_text(store_of):
     store = store_of({"a.csv": '\ufeffname;size\n"x;y";1\n"open;2\nz\n', "b.csv": "7,w\n"})
-    rows = read_delimited(store.lines("", [".csv"]), StructType.fromDDL("size int, name string"), "size")
+    rows = read_delimited(store, "", StructType.fromDDL("size int, name string"), "size")
     assert rows_of(rows.drop("file_id")) == [
         (1, False, None, 7, "w"),
         (2, False, None, 1, "x;y"),
@@ -100,10 +100,10 @@ def test_malformed_delimited_lines_keep_their_text(store_of):
 
 def test_delimited_files_can_be_read_without_a_schema(store_of):
     store = store_of({"a.csv": "id|unit.price|note\n1|2|NA\n", "b.csv": "unit.price;id\n0.5;9000000000\n"})
-    lines = store.lines("", [".csv"])
-    schema = infer_schema(lines)
+    schema = infer_schema(store, "")
     assert schema.simpleString() == "struct<id:bigint,unit_price:double,note:string>"
-    assert rows_of(read_delimited(lines, schema).select(*schema.names)) == [(1, 2.0, None), (9000000000, 0.5, None)]
+    rows = read_delimited(store, "", schema)
+    assert rows_of(rows.select(*schema.names)) == [(1, 2.0, None), (9000000000, 0.5, None)]
 
 
 def test_a_job_reads_real_files_like_the_table_of_files(spark, awkward_data, folder):
@@ -172,6 +172,7 @@ def test_malformed_json_records_keep_their_text(store_of):
 
 
 @pytest.mark.filterwarnings("ignore:Duplicate name")
+@pytest.mark.parametrize("store_of", ["table", "folder"], indirect=True)
 def test_archives(store_of):
     members = [("d/a.txt", b"old"), ("d/a.txt", b" x\r\n\ny\rz\n"), ("empty", b""), ("binary", b"ok\n\xff")]
     whole = {"a.zip": zipped(*members, ("d/", b"")), "a.tar.gz": tarred(*members, ("link", None))}
@@ -184,10 +185,35 @@ def test_archives(store_of):
     assert dict(rejected.groupBy("reason").count().collect()) == reasons
 
 
-def test_a_corpus_is_read_from_a_folder(folder):
-    write_files(folder, {"a.txt": b"\n1 2 3 4 5\n \n6"})
+def test_a_member_of_many_chunks_counts_whole_or_not_at_all(table):
+    text = "".join(f"{number} é{'x' * 90}\r\n" for number in range(1, 30_001)).encode()
+    archive = tarred(("long", text), ("spoilt", text + b"\xff"))
+    store = ArchiveStore.of(table("file_id long, path string, content binary", (1, "a.tar.gz", archive)))
+    lines = store.lines("", [""])
+    right = lines.where("path = 'long' AND line = line_no || ' é' || repeat('x', 90)")
+    assert lines.count() == right.count() == 30_000
+    assert [row.content for row in store.files("", [""]).collect()] == [text]
+
+
+def test_files_are_stacked_by_their_exact_column_names(store_of):
+    files = {"a.csv": 'age;Age;none\n1;x;\n2;NA;NA\n3\n', "b.csv": "age\n0.5e1\n", "c.csv": "7\n", "d.csv": '"age\n9\n'}
+    (rows, rejected), profile = stack_by_name(store_of(files), "", "age")
+    assert rows_of(profile.drop("column_no")) == [
+        ("Age", "string", 1, 1, None),
+        ("V1", "integer", 1, 0, 7.0),
+        ("age", "double", 3, 0, 8 / 3),
+        ("none", "empty", 0, 2, None),
+    ]
+    assert rows.dtypes[2:] == [("V1", "bigint"), ("age", "double"), ("Age~2", "string"), ("none", "string")]
+    stacked = [(7, None, None), (None, 1.0, "x"), (None, 2.0, None), (None, 5.0, None)]
+    assert rows_of(rows.select("V1", "age", "Age~2")) == stacked
+    assert {row.line for row in rejected.collect()} == {"3", '"age', "9"}
+
+
+def test_a_corpus_is_read_from_any_store(store_of):
+    store = store_of({"a.txt": b"\n1 2 3 4 5\n \n6"})
     expected = [(2, 1, ["1", "2"]), (2, 2, ["3", "4"]), (2, 3, ["5"]), (4, 1, ["6"])]
-    assert rows_of(read_corpus(folder, length=2).drop("file_id")) == expected
+    assert rows_of(read_corpus(store, length=2).drop("file_id")) == expected
 
 
 def test_tensor_shards_are_bounded_and_a_second_export_replaces_the_first(table, folder):
@@ -227,6 +253,9 @@ def record_class():
 @pytest.mark.parametrize("sparse", [False, True])
 def test_records_read_back(table, folder, sparse):
     rows = [("é", 1.0, [0.0] * 299 + [2.5]), (None, None, [None] + [0.0] * 299), ("", -1.0, [0.0] * 300)]
+    # Numbers whose bytes spell a frame's magic number at every alignment.
+    lookalikes = np.frombuffer((struct.pack("<I", MAGIC) + b"\1") * 240, "<f4")
+    rows.append(("u" * 200, 2.0, lookalikes.tolist()))
     write_records(table("uid string, label float, features array<float>", *rows), folder, sparse)
     assert rows_of(read_records(folder)) == sorted(rows, key=str)
 

@@ -10,12 +10,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from modelyard.jobs.catalog import all_jobs
-from modelyard.jobs.inputs import LOGGED_METRICS
-from modelyard.operators.monitoring import CONSTRAINT_SCHEMA
+from modelyard.jobs.inputs import CONTACT_FEATURES, LOGGED_METRICS, contacts
+from modelyard.operators.monitoring import CONSTRAINT_SCHEMA, suggest_constraints
 from modelyard.sources.incremental import EventLog, UpsertTable
 from modelyard.sources.tables import stream_table
 from modelyard.streaming import watermarked
-from modelyard.streaming.data_monitor import WINDOW_SCHEMA
+from modelyard.streaming.data_monitor import END_OF_TIME, WINDOW_SCHEMA, WindowMonitor
 from modelyard.streaming.training_logs import track_metrics
 from tests.compare import assert_same_rows, run_sql, sql_of
 
@@ -67,13 +67,30 @@ def test_three_unordered_deliveries_and_a_crash(spark, awkward_data, arriving_da
     assert_same_rows(run_after_delivery(2), expected)
 
 
-def test_each_closed_window_is_published_once_and_complete(spark, awkward_data, arriving_data, folder):
+def test_overlapping_deliveries_publish_each_window_once_and_complete(spark, awkward_data, arriving_data, folder):
+    def run(complete_before=None):
+        return JOBS["streams.monitor_requests"](spark, str(arriving_data), folder.path_of("output"), complete_before)
+
+    for part in (2, 0, 1):
+        deliver(awkward_data, arriving_data, part)
+        run()
+        assert not folder.has("output/windows")
+    for _ in range(2):
+        result = run(END_OF_TIME).toArrow()
+        assert_same_rows(folder.read_table("output/windows").drop("period"), result)
+    assert_same_rows(result, run_sql(sql_of("streams.monitor_requests"), awkward_data))
+
+
+def test_a_promised_order_publishes_windows_as_they_close(spark, awkward_data, arriving_data, folder):
+    constraints = suggest_constraints(contacts(spark, awkward_data), CONTACT_FEATURES)
     for part in range(3):
         deliver(awkward_data, arriving_data, part, in_logged_order=True)
-        JOBS["streams.monitor_requests"](spark, str(arriving_data), folder.path_of("output"))
+        requests = stream_table(spark, str(arriving_data), "captured_predictions").select("*", "features.*")
+        WindowMonitor(requests, constraints, folder / "output", max_disorder=timedelta(0)).job.catch_up()
     closed = f"""FROM ({sql_of("streams.monitor_requests")})
         WHERE window_start + INTERVAL 3 HOUR <= (SELECT max(logged_at) FROM captured_predictions)"""
     assert_same_rows(folder.read_table("output/windows").drop("period"), run_sql(closed, awkward_data))
+    assert not (folder / "output/after_publication").names()
 
 
 def test_a_running_stream_takes_files_as_they_arrive(spark, awkward_data, arriving_data, folder):

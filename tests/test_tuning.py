@@ -3,8 +3,11 @@ import time
 
 import pytest
 
+from modelyard.models.base import training_log
+from modelyard.models.custom import CustomEstimator
 from modelyard.models.features import MeanImputer
 from modelyard.tuning.auto import auto_ml
+from modelyard.tuning.logged import LogTuner
 from modelyard.tuning.ranges import Categorical, Continuous, Integer, grid_search, random_search
 from modelyard.tuning.tuner import Tuner
 
@@ -74,3 +77,28 @@ def test_a_warm_start_repeats_no_parent_trial(folder):
 def test_automatic_selection_needs_its_target(spark, folder):
     with pytest.raises(ValueError, match="no column 'absent'"):
         auto_ml(spark.range(3), "id", "absent", [], folder)
+
+
+def test_trials_are_judged_by_the_last_match_in_their_own_log(spark, folder):
+    def train(_, text):
+        training_log.info("loss: 0.001")
+        time.sleep(0.05)
+        training_log.info(text)
+        if "crash" in text:
+            raise OSError(text)
+        return MeanImputer({text: 0.0})
+
+    texts = ["loss: 0.5 size: 3", "loss: 0.1 crash", "loss: 1.2.3", "loss: 0.9 loss: 0.25", "loss: 0.250"]
+    tuner = LogTuner(folder, {"loss": "loss: ([0-9.]+)", "size": "size: ([0-9]+)"}, "loss", minimize=True)
+    with pytest.raises(LookupError, match="no trial"):
+        tuner.best_model()
+    tuner.tune(CustomEstimator(train), spark.range(1), grid_search({"text": texts}))
+    trials = tuner.write_table("text string").sort("trial").select("loss", "size", "status", "is_best").collect()
+    assert trials == [
+        (0.5, 3, "Completed", False),
+        (0.1, None, "Failed", False),
+        (None, None, "Completed", False),
+        (0.25, None, "Completed", True),
+        (0.25, None, "Completed", False),
+    ]
+    assert tuner.best_model().means == {texts[3]: 0.0}
