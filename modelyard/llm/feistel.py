@@ -4,6 +4,8 @@ import hashlib
 
 import numpy as np
 
+from modelyard.functions.draws import mixed
+
 ROUNDS = 8
 
 
@@ -23,14 +25,7 @@ def permute(numbers: np.ndarray, size: int, key: str) -> np.ndarray:
     while len(walking):
         left, right = images[walking] >> half_bits, images[walking] & half
         for round_key in round_keys:
-            left, right = right, left ^ (_mixed(right + round_key) & half)
+            left, right = right, left ^ (mixed(right + round_key) & half)
         images[walking] = (left << half_bits) | right
         walking = walking[images[walking] >= size]
     return images.astype(np.int64)
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The output function of the SplitMix64 generator."""
-    values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ (values >> 27)) * np.uint64(0x94D049BB133111EB)
-    return values ^ (values >> 31)
