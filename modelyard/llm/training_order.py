@@ -7,27 +7,33 @@ goes through the files front to back and resumes at any slot with one seek.
 
 import json
 import uuid
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+import zstandard
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant
 from modelyard.llm.bpe import ID_TYPE, encoder
-from modelyard.llm.documents import binaries, bytes_and_offsets, id_and_text, slices
+from modelyard.llm.documents import bytes_and_offsets, id_and_text, slices
 from modelyard.llm.feistel import permute
 from modelyard.llm.vocabulary import vocabulary_size
 from modelyard.plans.folders import Folder
 from modelyard.plans.tasks import map_batches, ship_package
+from modelyard.plans.workspace import as_table, discard
 from modelyard.sources.files import task_file_system
 
 MANIFEST = "manifest.json"
-SEQUENCES = "part int, number bigint, n_tokens bigint, ids binary"
+SEQUENCES = "part int, number bigint, n_tokens bigint, packed binary"
+PRIMER_TEXTS = 1000
+PRIMER_CHARS = 2000
 
 
 @dataclass(frozen=True)
@@ -74,8 +80,8 @@ def write_training_shards(
     sequences; the partition's last one is padded with ``end_id`` beyond ``n_tokens``. So a null or empty text is one
     token, a long one spans sequences, repeated rows are written again, and an empty table gives no shard.
 
-    Tokens are needed twice, to count and to place them. They are kept in memory where it allows and otherwise
-    computed again, as they are after the loss of an executor.
+    Slots depend on the number of sequences, so those are first stored in the shared folder, compressed, and counted.
+    Texts are tokenised once, also if an executor is lost later.
     """
     spark = docs.sparkSession
     folder = Folder(spark, output_dir)
@@ -84,17 +90,17 @@ def write_training_shards(
     if sequence_tokens < 1 or sequences_per_shard < 1:
         raise ValueError("sequence_tokens and sequences_per_shard must be positive")
     id_type = "<u2" if max(vocabulary_size(tokenizer_path) - 1, end_id) < 2**16 else "<u4"
-    sequences = _sequences(id_and_text(docs, id_column, text_column), tokenizer_path, sequence_tokens, end_id, id_type)
-    sequences.persist(StorageLevel.MEMORY_ONLY)
-    try:
-        sizes = dict(sequences.groupBy("part").count().collect())
-        firsts = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]).tolist()
-        layout = ShardLayout(firsts[-1], sequence_tokens, sequences_per_shard, id_type, end_id, key)
-        number = constant(firsts, "array<bigint>")[F.col("part")] + F.col("number")
-        numbered = sequences.select(number.alias("sequence_number"), "n_tokens", "ids")
-        index = folder.write_table("index", _write_shards(numbered, layout, folder.uri))
-    finally:
-        sequences.unpersist()
+    texts, encode = id_and_text(docs, id_column, text_column), encoder(spark, tokenizer_path)
+    primer = spark.sparkContext.broadcast(_primer(texts, encode, id_type))
+    sequences = as_table(_sequences(texts, encode, primer, sequence_tokens, end_id, id_type))
+
+    sizes = dict(sequences.groupBy("part").count().collect())
+    firsts = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]).tolist()
+    layout = ShardLayout(firsts[-1], sequence_tokens, sequences_per_shard, id_type, end_id, key)
+    number = constant(firsts, "array<bigint>")[F.col("part")] + F.col("number")
+    numbered = sequences.select(number.alias("sequence_number"), "n_tokens", "packed")
+    index = folder.write_table("index", _write_shards(numbered, layout, primer, folder.uri))
+    discard(sequences)
     folder.write_json(MANIFEST, asdict(layout))
     return index
 
@@ -112,20 +118,29 @@ def read_sequences(folder_uri: str, first_slot: int = 0) -> Iterator[np.ndarray]
                 yield np.frombuffer(sequence, layout.id_type)
 
 
-def _sequences(texts: DataFrame, tokenizer_path: str, length: int, end_id: int, id_type: str) -> DataFrame:
-    encode = encoder(texts.sparkSession, tokenizer_path)
+def _primer(texts: DataFrame, encode: Callable, id_type: str) -> bytes:
+    """Some typical ids. Against them one sequence compresses as well as a long stream. They change no result."""
+    examples = texts.limit(PRIMER_TEXTS).select(F.left("text", F.lit(PRIMER_CHARS))).toArrow()[0].combine_chunks()
+    return bytes_and_offsets(encode(examples))[0].view(ID_TYPE).astype(id_type).tobytes() if len(examples) else b""
 
-    def rows(tokens: np.ndarray, first_number: int, n_tokens: int) -> pa.RecordBatch:
-        n_rows = len(tokens) // length
-        columns = {
-            "part": np.full(n_rows, TaskContext.get().partitionId(), np.int32),
-            "number": first_number + np.arange(n_rows),
-            "n_tokens": np.full(n_rows, n_tokens),
-            "ids": binaries(tokens, np.arange(n_rows + 1) * length * tokens.itemsize).cast(pa.binary()),
-        }
-        return pa.record_batch(columns)
 
+def _dictionary(primer: Broadcast) -> zstandard.ZstdCompressionDict:
+    return zstandard.ZstdCompressionDict(primer.value, zstandard.DICT_TYPE_RAWCONTENT)
+
+
+def _sequences(
+    texts: DataFrame, encode: Callable, primer: Broadcast, length: int, end_id: int, id_type: str
+) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        effort = zstandard.ZstdCompressionParameters.from_level(5, min_match=4)
+        compress = zstandard.ZstdCompressor(dict_data=_dictionary(primer), compression_params=effort).compress
+
+        def rows(tokens: np.ndarray, first_number: int, n_tokens: int) -> pa.RecordBatch:
+            packed = pa.array(map(compress, tokens.reshape(-1, length)), pa.binary())
+            part = np.full(len(packed), TaskContext.get().partitionId(), np.int32)
+            numbers, sizes = first_number + np.arange(len(packed)), np.full(len(packed), n_tokens)
+            return pa.record_batch({"part": part, "number": numbers, "n_tokens": sizes, "packed": packed})
+
         waiting, n_done = np.empty(0, id_type), 0
         for batch in filter(len, batches):
             encoded = encode(batch["text"])
@@ -143,42 +158,35 @@ def _sequences(texts: DataFrame, tokenizer_path: str, length: int, end_id: int,
     return texts.sortWithinPartitions("doc_id", "text").mapInArrow(cut, SEQUENCES)
 
 
-def _write_shards(numbered: DataFrame, layout: ShardLayout, folder_uri: str) -> DataFrame:
+def _write_shards(numbered: DataFrame, layout: ShardLayout, primer: Broadcast, folder_uri: str) -> DataFrame:
     """The index rows. Computing them writes the shards, each task a range of whole shards."""
 
     def with_slots(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         slots = permute(batch["sequence_number"].to_numpy(), layout.n_sequences, layout.key)
         return [batch.add_column(0, "slot", pa.array(slots))]
 
-    slotted = map_batches(numbered, with_slots, "slot bigint, sequence_number bigint, n_tokens bigint, ids binary")
-    placed = slotted.select(
-        "slot",
-        F.expr(f"slot DIV {layout.sequences_per_shard}").alias("shard"),
-        (F.col("slot") % layout.sequences_per_shard * layout.stride).alias("byte_offset"),
-        "sequence_number",
-        "n_tokens",
-        F.crc32("ids").alias("ids_crc32"),
-        "ids",
-    )
-    n_shards = max(layout.n_shards, 1)
+    def runs(batch: pa.RecordBatch) -> Iterator[tuple[int, pa.RecordBatch]]:
+        shards, sizes = np.unique(batch["slot"].to_numpy() // layout.sequences_per_shard, return_counts=True)
+        return zip(shards.tolist(), map(batch.slice, sizes.cumsum() - sizes, sizes))
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """A shard appears under its name only when it is whole, and a repeated task writes the same bytes again."""
+        files, folder = task_file_system(folder_uri)
+        decompress = zstandard.ZstdDecompressor(_dictionary(primer)).decompress
+        for shard, shard_runs in groupby((run for batch in batches for run in runs(batch)), itemgetter(0)):
+            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as stream:
+                for _, run in shard_runs:
+                    sequences = list(map(decompress, run["packed"].to_pylist()))
+                    stream.write(b"".join(sequences))
+                    yield run.drop_columns("packed").append_column("ids_crc32", pa.array(map(zlib.crc32, sequences)))
+            files.move(draft, f"{folder}/{shard_name(shard)}")
+
+    columns = "slot bigint, sequence_number bigint, n_tokens bigint"
+    n_shards, shard = max(layout.n_shards, 1), f"slot DIV {layout.sequences_per_shard}"
     tasks = min(n_shards, int(numbered.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranges = placed.repartitionById(tasks, F.expr(f"int(shard * {tasks} DIV {n_shards})")).sortWithinPartitions("slot")
-    return ranges.mapInArrow(lambda batches: _write_files(batches, folder_uri), placed.drop("ids").schema)
-
-
-def _write_files(batches: Iterator[pa.RecordBatch], folder_uri: str) -> Iterator[pa.RecordBatch]:
-    """A shard appears under its name only when it is whole, and a repeated task writes the same bytes again."""
-
-    def runs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        _, starts, sizes = np.unique(batch["shard"].to_numpy(), return_index=True, return_counts=True)
-        return map(batch.slice, starts, sizes)
-
-    files, folder = task_file_system(folder_uri)
-    all_runs = (run for batch in batches for run in runs(batch))
-    for shard, shard_runs in groupby(all_runs, lambda run: run["shard"][0].as_py()):
-        draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-        with files.open_output_stream(draft) as stream:
-            for run in shard_runs:
-                stream.write(bytes_and_offsets(run["ids"])[0])
-                yield run.drop_columns("ids")
-        files.move(draft, f"{folder}/{shard_name(shard)}")
+    slotted = map_batches(numbered, with_slots, f"{columns}, packed binary")
+    ranges = slotted.repartitionById(tasks, F.expr(f"int({shard} * {tasks} DIV {n_shards})"))
+    written = ranges.sortWithinPartitions("slot").mapInArrow(write, f"{columns}, ids_crc32 bigint")
+    byte_offset = (F.col("slot") % layout.sequences_per_shard * layout.stride).alias("byte_offset")
+    return written.select("slot", F.expr(shard).alias("shard"), byte_offset, "sequence_number", "n_tokens", "ids_crc32")
