@@ -8,27 +8,55 @@ Lines made from one template crowd a bucket. Inside it the shared segment settle
 what remains is partitioned in the same way, until the buckets are small. No pair is lost by that.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant
 from modelyard.llm.edit_distance import common_prefix_length, within_edits
 from modelyard.plans.sizing import lookup
-from modelyard.plans.workspace import as_table
+from modelyard.plans.workspace import as_table, discard
 
 MAX_BUCKET_LINES = 1000
 COMPARISONS_PER_BLOCK = 20_000
 PROBES = "array<struct<gap: int, segment: int, shift: int, bit: bigint>>"
 
 
-def similar_lines(lines: DataFrame, max_edits: int, max_bucket_lines: int = MAX_BUCKET_LINES) -> DataFrame:
-    """One row for every two different texts within ``max_edits`` edits: their first places, ``earlier`` and ``later``.
+class LineMatches(NamedTuple):
+    """``copies`` has the ``place`` of every copy of a text but its first. ``similar`` has a row for every two
+    different texts within the distance: their first places, ``earlier`` and ``later``."""
+
+    copies: DataFrame
+    similar: DataFrame
+
+
+def match_lines(
+    lines: DataFrame, max_edits: int, min_chars: int = 0, max_bucket_lines: int = MAX_BUCKET_LINES
+) -> LineMatches:
+    """Match rows of a non-null ``line`` and an ordered ``place``. Only copies match below ``min_chars``.
 
-    ``lines`` has a non-null ``line`` and a ``place`` of any ordered type. Copies of a line cost no comparisons.
+    One scan reduces each line to hashes: 128 bits that tell texts apart, and its buckets. Only these are shuffled, and
+    copies cost no probes. A second scan fetches the few lines that share a bucket with another.
     """
-    suspects = _suspects(lines, max_edits)
+    line, length = F.col("line"), F.col("length")
+    places = [[F.lit(probe[name]) for name in ("gap", "segment", "shift")] for probe in _probes(max_edits)]
+    buckets = F.array(*[_cut(F.lit(0), line, length, *place, max_edits)[0] for place in places])
+    digest = {"line_hash": F.xxhash64(line), "check_hash": F.xxhash64(F.lit(1), line)}
+    hashed = lines.withColumns({**digest, "length": F.length(line)})
+    signatures = as_table(hashed.select("place", *digest, F.when(length >= min_chars, buckets).alias("buckets")))
+
+    counted = signatures.groupBy(*digest).agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
+    marked = lookup(signatures, as_table(counted.where("n_copies > 1").drop("n_copies")), list(digest), ["place"])
+    hits = _shared_buckets(marked.where("first IS NULL OR place = first"), max_edits)
+    fetched = lookup(hashed.select("line_hash", "line", "place"), hits, ["line_hash"], ["place"], "inner")
+    suspects = as_table(fetched.groupBy("line", "hits").agg(F.min("place").alias("place")))
+    return LineMatches(marked.where("place != first").select("place"), _pairs(suspects, max_edits, max_bucket_lines))
+
+
+def _pairs(suspects: DataFrame, max_edits: int, max_bucket_lines: int) -> DataFrame:
     whole = {"bucket": F.lit(0), "rest": F.col("line"), "indexed": F.lit(True)}
-    members = _partitioned(suspects.withColumns(whole), _probes(max_edits), max_edits).where("(bit & hits) != 0")
+    members = _partitioned(suspects.withColumns(whole), max_edits).where("(bit & hits) != 0")
     found = None
     while True:
         sizes = as_table(_bucket_sizes(members, max_edits, max_bucket_lines))
@@ -59,40 +87,40 @@ def _probes(max_edits: int) -> list[dict[str, int]]:
     ]
 
 
-def _partitioned(rows: DataFrame, probes: list[dict[str, int]], max_edits: int) -> DataFrame:
-    """For each row and probe: the sub-bucket that a substring of ``rest`` leads to, and the rest without it."""
-    probing = rows.withColumn("length", F.length("rest")).select("*", F.inline(constant(probes, PROBES)))
-    rest, indexed_length = F.col("rest"), F.col("length") - F.col("gap")
+def _cut(
+    bucket: Column, text: Column, length: Column, gap: Column, segment: Column, shift: Column, max_edits: int
+) -> tuple[Column, Column]:
+    """The sub-bucket that a probe's substring leads to, or null if there is no such substring; and the other text."""
+    indexed_length = length - gap
+    borders = (number.cast("bigint") * indexed_length / (max_edits + 1) for number in (segment, segment + 1))
+    start, stop = (border.cast("int") + shift for border in borders)
+    sub_bucket = F.xxhash64(bucket, indexed_length, segment, text.substr(start + 1, stop - start))
+    inside = (indexed_length >= 0) & (start >= 0) & (stop <= length)
+    return F.when(inside, sub_bucket), F.concat(F.left(text, start), F.substr(text, stop + 1))
 
-    def border(segment: Column) -> Column:
-        return (segment.cast("bigint") * indexed_length / (max_edits + 1)).cast("int") + F.col("shift")
-
-    start, stop = border(F.col("segment")), border(F.col("segment") + 1)
-    return probing.where((indexed_length >= 0) & (start >= 0) & (stop <= F.col("length"))).withColumns(
-        {
-            "bucket": F.xxhash64("bucket", indexed_length, "segment", rest.substr(start + 1, stop - start)),
-            "rest": F.concat(F.left(rest, start), F.substr(rest, stop + 1)),
-            "indexed": F.expr("indexed AND gap = 0 AND shift = 0"),
-        }
-    )
 
+def _partitioned(rows: DataFrame, max_edits: int) -> DataFrame:
+    """A row for each probe, with the ``bucket`` and ``rest`` that ``_cut`` gives."""
+    probing = rows.withColumn("length", F.length("rest")).select("*", F.inline(constant(_probes(max_edits), PROBES)))
+    bucket, rest = _cut(*map(F.col, ["bucket", "rest", "length", "gap", "segment", "shift"]), max_edits)
+    indexed = F.expr("indexed AND gap = 0 AND shift = 0")
+    return probing.withColumns({"bucket": bucket, "rest": rest, "indexed": indexed}).where("bucket IS NOT NULL")
 
-def _suspects(lines: DataFrame, max_edits: int) -> DataFrame:
-    """The distinct lines that share a bucket with another, and as ``hits`` the bits of the probes that do so.
 
-    Only hashes are shuffled to find them, so the text of all other lines never moves.
-    """
-    hashed = lines.withColumn("line_hash", F.xxhash64("line"))
-    whole = hashed.withColumns({"bucket": F.lit(0), "rest": F.col("line"), "indexed": F.lit(True)})
-    probes = _probes(max_edits)
+def _shared_buckets(signatures: DataFrame, max_edits: int) -> DataFrame:
+    """``line_hash`` of the lines that share a bucket with another, and as ``hits`` the bits of the probes that do."""
+    segments = signatures.select("line_hash", F.explode(F.slice("buckets", 1, max_edits + 1)).alias("bucket"))
     only_line = F.when(F.min("line_hash") == F.max("line_hash"), F.min("line_hash")).alias("only_line")
-    index = as_table(_partitioned(whole, probes[: max_edits + 1], max_edits).groupBy("bucket").agg(only_line))
+    index = as_table(segments.groupBy("bucket").agg(only_line))
 
-    met = _partitioned(whole, probes, max_edits).join(index, "bucket").where("NOT line_hash <=> only_line")
-    both_sides = met.selectExpr("stack(2, line_hash, bit, only_line, shiftleft(1L, segment)) AS (line_hash, bit)")
+    probes = signatures.select("line_hash", F.posexplode("buckets").alias("number", "bucket"))
+    met = probes.join(index, "bucket").where("NOT line_hash <=> only_line")
+    both_sides = met.withColumn("probe", constant(_probes(max_edits), PROBES)[F.col("number")]).selectExpr(
+        "stack(2, line_hash, probe.bit, only_line, shiftleft(1L, probe.segment)) AS (line_hash, bit)"
+    )
     hits = as_table(both_sides.dropna().groupBy("line_hash").agg(F.bit_or("bit").alias("hits")))
-    copies = lookup(hashed, hits, ["line_hash"], ["place"], "inner")
-    return as_table(copies.groupBy("line", "hits").agg(F.min("place").alias("place")))
+    discard(index)
+    return hits
 
 
 def _bucket_sizes(members: DataFrame, max_edits: int, max_bucket_lines: int) -> DataFrame:
@@ -116,7 +144,7 @@ def _refined(members: DataFrame, max_edits: int) -> DataFrame:
     cores = lookup(members, ends, ["bucket"], ["place"], "inner").select(
         "line", "place", "bucket", "indexed", core.alias("rest"), F.col("gap").alias("known_gap")
     )
-    refined = _partitioned(cores, _probes(max_edits), max_edits).where("gap = known_gap")
+    refined = _partitioned(cores, max_edits).where("gap = known_gap")
     return as_table(refined.select("line", "place", "bucket", "indexed", "rest", "gap").distinct())
 
 

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import bind
 from modelyard.llm.documents import WHITE_SPACE, document_key, id_and_text, join_decisions
-from modelyard.llm.edit_join import MAX_BUCKET_LINES, similar_lines
-from modelyard.plans.sizing import lookup
+from modelyard.llm.edit_join import MAX_BUCKET_LINES, match_lines
 from modelyard.plans.workspace import as_table
 
 
@@ -33,6 +32,7 @@ def duplicate_lines(
 
     Those are ``copied_lines``, which equal an earlier line, and ``similar_lines``. Null text stays null. Rows with
     equal id and text are one document and get the same result. Lines and texts of any length are compared whole.
+    A null id comes after all others. Other columns are ignored, and an empty table gives no rows.
     """
     return _with_removals(docs, rules, id_column, text_column).select(
         F.col("row")[id_column].alias("doc_id"), F.col("remaining").alias("text"), "copied_lines", "similar_lines"
@@ -61,19 +61,10 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where("line != ''")
 
 
-def _later_copies(lines: DataFrame) -> DataFrame:
-    """The places of all but the first copy of each line. Lines are told apart by 128 bits of hash."""
-    digest = {"hash_a": F.xxhash64("line"), "hash_b": F.xxhash64(F.lit(1), "line")}
-    hashed = as_table(lines.withColumns(digest).drop("line"))
-    counted = hashed.groupBy(*digest).agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
-    firsts = as_table(counted.where("n_copies > 1").drop("n_copies"))
-    return lookup(hashed, firsts, list(digest), ["place"], "inner").where("place != first").select("place")
-
-
 def _with_removals(docs: DataFrame, rules: LineRules, id_column: str, text_column: str) -> DataFrame:
     lines = _lines(id_and_text(docs, id_column, text_column))
-    similar = similar_lines(lines.where(F.length("line") >= rules.min_chars), rules.max_edits, rules.max_bucket_lines)
-    places = _later_copies(lines).withColumn("copied", F.lit(True)).union(similar.select("later", F.lit(False)))
+    copies, similar = match_lines(lines, rules.max_edits, rules.min_chars, rules.max_bucket_lines)
+    places = copies.withColumn("copied", F.lit(True)).union(similar.select("later", F.lit(False)))
     kinds = {"copied_lines": F.col("copied"), "similar_lines": ~F.col("copied")}
     number = F.col("place.number")
     numbers = [F.sort_array(F.collect_set(F.when(kind, number))).alias(name) for name, kind in kinds.items()]

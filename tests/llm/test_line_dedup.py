@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from modelyard.llm import jobs, line_dedup
 from modelyard.llm.edit_distance import banded_distance, within_edits
-from modelyard.llm.edit_join import similar_lines
+from modelyard.llm.edit_join import match_lines
 from tests.compare import read_pandas
 from tests.llm.texts import ODD_TEXTS, mutated, prose
 
@@ -56,7 +56,7 @@ def test_the_join_finds_every_close_pair(table, max_edits):
     draw = random.Random(max_edits)
     seeds = ["".join(draw.choices("abé", k=draw.randint(0, 24))) for _ in range(40)]
     lines = [mutated(draw.choice(seeds), draw.randint(0, 4), draw, "abé") for _ in range(400)]
-    found = similar_lines(table("place int, line string", *enumerate(lines)), max_edits)
+    found = match_lines(table("place int, line string", *enumerate(lines)), max_edits).similar
     assert sorted(found.collect()) == close_pairs(lines, max_edits)
 
 
@@ -64,7 +64,7 @@ def test_crowded_buckets_are_split_without_losing_a_pair(table):
     draw = random.Random(0)
     lines = [f"Order {draw.randrange(10 ** draw.randint(3, 6))} has been sent to you" for _ in range(500)]
     lines += [mutated(line, 2, draw, "a1 ") for line in lines[:40]]
-    found = similar_lines(table("place int, line string", *enumerate(lines)), 2, max_bucket_lines=40)
+    found = match_lines(table("place int, line string", *enumerate(lines)), 2, max_bucket_lines=40).similar
     assert sorted(found.collect()) == close_pairs(lines, 2)
 
 
