@@ -33,7 +33,8 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
     """``doc_id`` and ``ids`` for every row, repeated ones included. No special token is added.
 
     Null and empty texts have no ids. A special token's string inside a text becomes that token. Texts and words of
-    any length are encoded whole.
+    any length are encoded whole, and of equal pairs the leftmost merges first. Other columns are ignored, and an empty
+    table gives no rows.
     """
     ids = per_text(docs.sparkSession, encoder(docs.sparkSession, tokenizer_path), "binary", max_bytes=BLOCK_BYTES)
     return id_and_text(docs, id_column, text_column).select("doc_id", ids(F.col("text")).alias("ids"))

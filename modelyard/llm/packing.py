@@ -11,8 +11,8 @@ from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelyard.llm.bpe import ID_TYPE, encoder
@@ -59,6 +59,7 @@ def pack_documents(
     ``min_cut`` tokens or more in the windows still open at the end; a ``min_cut`` of ``window_tokens`` makes none.
 
     Partitions are sorted first, so a task that runs again gives the same windows. Window ids are not consecutive.
+    A null id is carried like any other. Other columns are ignored, and an empty table gives no rows.
     """
     if window_tokens < 1 or min_cut < 1:
         raise ValueError("window_tokens and min_cut must be positive")
@@ -68,8 +69,9 @@ def pack_documents(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         packer, arrow_schema = SumOfSquaresPacker(window_tokens, min_cut), to_arrow_schema(schema)
-        numbers = count(TaskContext.get().partitionId() * SEQUENCES_PER_PARTITION)
+        numbers = ()
         for batch in filter(len, batches):
+            numbers = numbers or count(batch["part"][0].as_py() * SEQUENCES_PER_PARTITION)
             encoded = encode(batch["text"])
             for part in slices(encoded):
                 documents = zip(batch["doc_id"][part].to_pylist(), encoded[part].to_pylist())
@@ -78,7 +80,7 @@ def pack_documents(
         yield from _as_rows(packer.close_all(), numbers, arrow_schema)
 
     ship_package(docs.sparkSession)
-    return texts.mapInArrow(pack, schema)
+    return texts.withColumn("part", F.spark_partition_id()).mapInArrow(pack, schema)
 
 
 class SumOfSquaresPacker:
@@ -141,7 +143,7 @@ class SumOfSquaresPacker:
         self._windows_at[level].append(window)
 
 
-def _as_rows(windows: Iterable[Window], numbers: Iterator[int], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _as_rows(windows: Iterable[Window], numbers: Iterable[int], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows = []
     for window, sequence_id in zip(windows, numbers):
         offset = 0

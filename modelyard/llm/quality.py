@@ -63,7 +63,7 @@ def assess(
     line, and ``n_repeat_words`` the words in three-word windows that the text holds more than once. ``base_failed``
     means too few words or too many repeated ones. ``reason`` names the first rule that rejects the text, and is null
     if it is ``kept``. A value exactly on a limit passes. Null and empty texts have counts of 0, a null ratio and too
-    few words. Long texts are measured whole.
+    few words. Long texts are measured whole. Other columns are ignored, and an empty table gives no rows.
     """
     assessment = _assessment(docs.sparkSession, F.col("text"), rules).alias("assessment")
     return id_and_text(docs, id_column, text_column).select("doc_id", assessment).select("doc_id", "assessment.*")

@@ -50,7 +50,7 @@ def find_secrets(
 
     A span has a ``kind``, and a ``start`` and exclusive ``end`` in code points from 0. Spans are ordered by start,
     ties as in ``KINDS``; those of different kinds may overlap. Null and empty texts have none, and long texts are
-    scanned whole.
+    scanned whole. Other columns are ignored, and an empty table gives no rows.
     """
     return id_and_text(docs, id_column, text_column).select("doc_id", secret_spans(F.col("text"), rules).alias("spans"))
 

@@ -34,7 +34,8 @@ def near_duplicate_groups(
 
     A component is all that can be reached over links, and is named by its smallest id; that is null only if all its
     ids are. Null texts and texts without a word have fingerprint 0 and link like any other. A text shorter than a
-    shingle is one shingle, long texts count whole, and a bit that exactly half of the shingles have is 0.
+    shingle is one shingle, long texts count whole, and a bit that exactly half of the shingles have is 0. Other
+    columns are ignored, and an empty table gives no rows.
     """
     return _groups(docs, shingle_words, radius, id_column, text_column).select(
         F.col("key.id").alias("doc_id"), "fingerprint", F.col("leader.id").alias("component_id"), "component_size"

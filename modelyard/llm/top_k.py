@@ -44,7 +44,7 @@ def top_inner_products(
     Both tables have an integer id and a vector of integers. A query never finds its own id, and ties go to the
     smaller id. Rows with a null id, vector or component take no part. Repeated rows count once; different vectors
     under one id are separate points, and as queries share one ranking. A short vector ends in zeros, and a score
-    beyond 64 bits becomes the nearest 64-bit number.
+    beyond 64 bits becomes the nearest 64-bit number. Other columns are ignored, and an empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be positive")

@@ -50,7 +50,8 @@ def judge_captures(
 
     Of the rules that cover the URL at that time, the one with the longest host and then the longest path decides;
     at a tie an allowing one does, and then the first list by name. Without any, the capture is not ``blocked`` and the
-    rule's columns are null. That is also so if its URL is null or has no host, or if its time is null.
+    rule's columns are null. That is also so if its URL is null or has no host, or if its time is null. URLs of any
+    length are judged whole. Other columns are ignored, and an empty table gives no rows.
     """
     names = {"page_id": id_column, "url": url_column, "fetched_at": time_column}
     own = [F.col("row")[name].alias(alias) for alias, name in names.items()]

@@ -70,7 +70,7 @@ def test_open_windows_stay_bounded_when_nothing_fits_together():
 
 
 def test_the_job_leaves_little_padding(spark, data):
-    pieces = jobs.packed_pieces(spark, data).collect()
+    pieces = jobs.packed_pieces(spark, data).coalesce(1).collect()
     ids = token_lists(read_pandas(data, "documents").set_index("doc_id").text.to_dict())
     lengths = gapless_totals(pieces, "sequence_id", "offset").values()
     assert sum(lengths) == sum(map(len, ids.values())) > 0.99 * 1024 * len(lengths)
