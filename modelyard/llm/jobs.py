@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import bpe, language, line_dedup, packing, quality, secrets, simhash, top_k, training_order
+from modelyard.llm.url_lists import judge_captures
 from modelyard.llm.vocabulary import tokenizer_file
 from modelyard.plans.workspace import output_folder
 
@@ -20,6 +21,11 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def filtered_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Judge each row of ``captures`` by the ``url_entries`` that were in force when it was fetched."""
+    return judge_captures(*(spark.read.parquet(f"{data_dir}/{name}.parquet") for name in ("captures", "url_entries")))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each document its SimHash fingerprint in hex, and the smallest id in its group of near copies."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir), shingle_words=3, radius=2)

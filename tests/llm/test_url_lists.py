@@ -5,6 +5,7 @@ from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import functions as F
 
+from modelyard.llm.__main__ import main
 from modelyard.llm.url_lists import drop_blocked, judge_captures, validity_intervals
 
 ENTRIES = "list_name string, effect string, pattern string, action string, dated timestamp"
@@ -67,3 +68,10 @@ def test_odd_captures_pass_and_disguised_hosts_do_not(table):
 def test_empty_lists_block_nothing_and_empty_tables_stay_empty(table):
     assert drop_blocked(table(CAPTURES, (1, "a.example", day(0))), table(ENTRIES)).count() == 1
     assert judge_captures(table(CAPTURES), table(ENTRIES, ("spam", "block", "a.example", "add", day(0)))).count() == 0
+
+
+def test_the_command_line_judges_stored_captures(table, folder):
+    folder.write_table("captures.parquet", table(CAPTURES, (1, "a.example", day(0)), (2, "a.example", day(1))))
+    folder.write_table("url_entries.parquet", table(ENTRIES, ("spam", "block", "a.example", "add", day(1))))
+    main(["filtered_captures", folder.path, folder.path_of("out")])
+    assert dict(folder.read_table("out/result").select("page_id", "blocked").collect()) == {1: False, 2: True}
