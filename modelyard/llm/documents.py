@@ -46,10 +46,10 @@ def join_decisions(docs: DataFrame, decisions: DataFrame, id_column: str, text_c
     return rows.join(F.broadcast(decisions) if estimated_bytes(decisions) <= BROADCAST_BYTES else decisions, "key", how)
 
 
-def on_every_core(docs: DataFrame, id_column: str) -> DataFrame:
+def on_every_core(docs: DataFrame, *keys: str) -> DataFrame:
     """Deal out a table that is too small to give each core a split. A larger one is not moved."""
     cores = core_count(docs)
-    return docs.repartition(cores, col(id_column)) if estimated_bytes(docs) < cores * SMALLEST_SPLIT_BYTES else docs
+    return docs.repartition(cores, *map(col, keys)) if estimated_bytes(docs) < cores * SMALLEST_SPLIT_BYTES else docs
 
 
 def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:

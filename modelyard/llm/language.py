@@ -43,6 +43,7 @@ class LanguageProfiles:
 
         The score is 1 less the distance as a share of the largest possible one. Equally near languages go by name.
         A text that is null or has no letter is ``UNDETERMINED`` with score 0, as is every text without profiles.
+        Other columns are ignored, and an empty table gives no rows.
         """
         nearest = per_text(
             docs.sparkSession,
@@ -92,7 +93,7 @@ def fit_profiles(
     no profile. Tasks send on only sums per n-gram, so a language that holds most rows costs no task more than another.
     """
     picked = [col(language_column).cast("string").alias("language"), text_or_empty(text_column).alias("text")]
-    labelled = on_every_core(docs.select(*picked).where("language IS NOT NULL"), "text")
+    labelled = on_every_core(docs.select(*picked).where("language IS NOT NULL"))
     partial = map_batches(labelled, _language_counts, "language string, gram bigint, count bigint")
     totals = partial.groupBy("language", "gram").agg(F.sum("count").alias("count"))
     rank = F.row_number().over(Window.partitionBy("language").orderBy(F.desc("count"), "gram"))
