@@ -10,7 +10,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import line_dedup, packing, quality, secrets, simhash
+from modelyard.llm import line_dedup, packing, quality, secret_scan, simhash
 from modelyard.llm.jobs import BYTE_TOKENIZER, read_documents
 from modelyard.llm.vocabulary import tokenizer_file
 from modelyard.plans.workspace import output_folder
@@ -34,7 +34,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace credentials and random tokens by a mask. Every row stays, and null text stays null."""
-    return _recounted(secrets.mask_secrets(docs))
+    return _recounted(secret_scan.mask_secrets(docs))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ reported by their digests, which is enough to compare two runs. Tokenizer files
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.llm import bpe, language, line_dedup, packing, quality, secrets, simhash, top_k, training_order
+from modelyard.llm import bpe, language, line_dedup, packing, quality, secret_scan, simhash, top_k, training_order
 from modelyard.llm.url_lists import judge_captures
 from modelyard.llm.vocabulary import tokenizer_file
 from modelyard.plans.workspace import output_folder
@@ -64,12 +64,12 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def counted(kind: str) -> Column:
         return F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}")
 
-    return secrets.find_secrets(read_documents(spark, data_dir)).select(
+    return secret_scan.find_secrets(read_documents(spark, data_dir)).select(
         "doc_id",
-        *map(counted, secrets.PATTERNS),
-        F.sha2(listed(of_kinds(*secrets.PATTERNS)), 256).alias("base_sha256"),
+        *map(counted, secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
-        counted(secrets.RANDOM),
+        counted(secret_scan.RANDOM),
     )
 
 
