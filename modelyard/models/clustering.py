@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from modelyard.models.base import FittedModel, NoRowsError
 from modelyard.plans.parallel import in_parallel
 from modelyard.plans.passes import list_matrix, matrix_lists
-from modelyard.plans.sizing import right_sized
+from modelyard.plans.sizing import in_fixed_layout
 from modelyard.plans.tasks import ship_package
 from modelyard.plans.workspace import materialize
 
@@ -44,7 +44,8 @@ def fit_clusters(frame: DataFrame, k: int, restarts: int = 3, max_passes: int =
         raise NoRowsError("no vectors to cluster")
     if about_n_distinct <= 2 * k and len(distinct := frame.select("vector").distinct().take(k + 1)) <= k:
         return Clusters(sorted(row.vector for row in distinct))
-    vectors = right_sized(frame.select("vector"), n_rows, rows_per_task=VECTORS_PER_TASK)
+    keyed = frame.select("vector", F.xxhash64("*").alias("row_hash"))
+    vectors = in_fixed_layout(keyed, n_rows, "row_hash", rows_per_task=VECTORS_PER_TASK)
     rows = materialize(vectors.select(array_to_vector("vector").alias("features")))
 
     def run(restart: int) -> KMeansModel:

@@ -51,10 +51,21 @@ def spread(frame: DataFrame, *keys: Column | str) -> DataFrame:
     return frame.repartition(cores, *keys) if estimated_bytes(frame) < cores * BYTES_PER_TASK else frame
 
 
-def right_sized(frame: DataFrame, n_rows: int, *keys: Column | str, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def right_sized(frame: DataFrame, n_rows: int, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """Partition a table for repeated passes, where tasks with very few rows would be all overhead."""
     tasks = max(2, math.ceil(n_rows / rows_per_task))
-    return frame.repartition(tasks, *keys) if tasks < core_count(frame) else spread(frame, *keys)
+    return frame.repartition(tasks) if tasks < core_count(frame) else spread(frame)
+
+
+def in_fixed_layout(
+    frame: DataFrame, n_rows: int, *keys: Column | str, rows_per_task: int = ROWS_PER_TASK
+) -> DataFrame:
+    """Partition and sort by the rows alone, for learners whose draws follow the layout, as MLlib's do.
+
+    Up to eight tasks get ``rows_per_task`` rows each; in larger tables tasks grow to a hundred times that.
+    """
+    tasks = max(2, min(8, math.ceil(n_rows / rows_per_task)), math.ceil(n_rows / rows_per_task / 100))
+    return frame.repartition(tasks, *keys).sortWithinPartitions(*keys)
 
 
 def hot_hashes(rows: DataFrame, keys: Sequence[str]) -> list[int]:

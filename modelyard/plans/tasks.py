@@ -26,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w") as archive:
-            for source in _PACKAGE.rglob("*.py"):
+            for source in sorted(set(_PACKAGE.rglob("*.py")) - set(_PACKAGE.rglob("*_sql.py"))):
                 archive.writestr(source.relative_to(_PACKAGE.parent).as_posix(), source.read_bytes())
         folder, name = new_folder(spark, "code"), f"{_PACKAGE.name}.zip"
         folder.write_bytes(name, content.getvalue())

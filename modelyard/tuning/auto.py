@@ -18,7 +18,7 @@ from modelyard.models.logistic import fit_logistic
 from modelyard.operators.metrics import area_under_roc, mean_squared_error
 from modelyard.operators.splits import TRAIN_TEST, in_split, weighted_split
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import right_sized, small_table
+from modelyard.plans.sizing import in_fixed_layout, small_table
 from modelyard.plans.workspace import materialize
 from modelyard.tuning.ranges import Settings, grid_search
 from modelyard.tuning.tuner import Tuner
@@ -72,7 +72,7 @@ def auto_ml(frame: DataFrame, key: str, target: str, features: Sequence[str], fo
     n_train, n_validation, n_classes = rows.agg(*sizes, n_classes).first()
     task = "regression" if is_regression else "binary" if n_classes == 2 else "multiclass"
 
-    rows = materialize(right_sized(rows, n_train, key).sortWithinPartitions(key))
+    rows = materialize(in_fixed_layout(rows, n_train, key))
     train, validation = rows.where(in_split("train")), rows.where(in_split("test"))
     imputer = fit_imputer(train, numeric)
     levels = find_levels(train, text if is_regression else [target, *text])
