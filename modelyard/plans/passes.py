@@ -8,16 +8,17 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import reduce
+from functools import partial, reduce
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, StructField, StructType
 
-from modelyard.plans.tasks import map_batches, ship_package
-from modelyard.plans.workspace import materialize
+from modelyard.plans.tasks import freeze_loaded_modules, map_batches, ship_package
+from modelyard.plans.workspace import shared_folder
 
 # The most summaries that one task, or the application itself, has to merge.
 FAN_IN = 32
@@ -59,32 +60,23 @@ def _packed(value: Any) -> pa.RecordBatch:
     return pa.record_batch({"packed": pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())})
 
 
-def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(cell.as_buffer()) for batch in batches for cell in batch["packed"])
+def _unpacked(rows: DataFrame) -> RDD:
+    return rows.rdd.map(lambda row: pickle.loads(row.packed))
 
 
-def _partition_count(frame: DataFrame) -> int:
-    return frame._jdf.queryExecution().toRdd().getNumPartitions()
+def _merged(merge: Callable, summaries: Iterable) -> list:
+    """The merged summary in a list, which is empty if there are none."""
+    freeze_loaded_modules()
+    summaries = iter(summaries)
+    return [reduce(merge, summaries, first) for first in summaries]
 
 
-def _fold(frame: DataFrame, summaries_of: Callable, merge: Callable, summary_bytes: int, tasks: int = 0) -> Any:
-    def merged(source: Callable) -> Callable:
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            summaries = source(batches)
-            first = next(summaries, None)
-            if first is not None:
-                yield _packed(reduce(merge, summaries, first))
-
-        return run
-
-    ship_package(frame.sparkSession)
-    partial = frame.mapInArrow(merged(summaries_of), PACKED)
-    tasks = tasks or _partition_count(partial)
-    while tasks > FAN_IN or (tasks > 1 and tasks * summary_bytes > COLLECTED_BYTES):
-        tasks = math.ceil(tasks / FAN_IN)
-        partial = partial.repartition(tasks).mapInArrow(merged(_unpacked), PACKED)
-    summaries = [pickle.loads(row.packed) for row in partial.collect()]
-    return reduce(merge, summaries) if summaries else None
+def _merge_all(summaries: RDD, merge: Callable, summary_bytes: int) -> Any:
+    merged = summaries.mapPartitions(partial(_merged, merge))
+    while (tasks := merged.getNumPartitions()) > FAN_IN or (tasks > 1 and tasks * summary_bytes > COLLECTED_BYTES):
+        merged = merged.repartition(math.ceil(tasks / FAN_IN)).mapPartitions(partial(_merged, merge))
+    collected = merged.collect()
+    return reduce(merge, collected) if collected else None
 
 
 def fold_batches(
@@ -94,36 +86,40 @@ def fold_batches(
 
     Give ``summary_bytes`` if a summary can be large; more of them are then merged before they are collected.
     """
-    return _fold(frame, lambda batches: map(summarize, filter(len, batches)), merge, summary_bytes)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from map(_packed, _merged(merge, map(summarize, filter(len, batches))))
+
+    ship_package(frame.sparkSession)
+    return _merge_all(_unpacked(frame.mapInArrow(run, PACKED)), merge, summary_bytes)
 
 
 class Blocks:
     """A table cached as blocks of arrays, for algorithms that pass over it many times.
 
-    The blocks are checkpointed before they are cached, so those lost with an executor are read back from the
-    shared folder. Use it as a context manager to free the cache afterwards.
+    As in MLlib's solvers the blocks are an RDD: a pass has nothing to optimise, and planning a query for each of
+    hundreds would take half of a small fit's time. They are checkpointed by their first pass, so those lost with an
+    executor are read back from the shared folder. Use it as a context manager to free the cache afterwards.
     """
 
-    def __init__(self, packed: DataFrame):
-        self._packed = materialize(packed).persist()
-        self._tasks = _partition_count(self._packed)
+    def __init__(self, blocks: RDD):
+        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
+        blocks.checkpoint()
 
     @classmethod
     def of(cls, frame: DataFrame, to_block: Callable[[pa.RecordBatch], Any], min_rows: int = 1) -> Blocks:
-        return cls(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED, min_rows))
+        shared_folder(frame.sparkSession)
+        return cls(_unpacked(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED, min_rows)))
 
     def map(self, change: Callable[[Any], Any]) -> Blocks:
-        def repack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            return (_packed(change(block)) for block in _unpacked([batch]))
-
-        return Blocks(map_batches(self._packed, repack, PACKED))
+        return Blocks(self._blocks.map(change))
 
     def fold(self, summarize: Callable[[Any], Any], merge: Callable = add_up, summary_bytes: int = 0) -> Any:
         """``fold_batches`` over the blocks."""
-        return _fold(self._packed, lambda rows: map(summarize, _unpacked(rows)), merge, summary_bytes, self._tasks)
+        return _merge_all(self._blocks.map(summarize), merge, summary_bytes)
 
     def release(self) -> None:
-        self._packed.unpersist()
+        self._blocks.unpersist()
 
     def __enter__(self) -> Blocks:
         return self

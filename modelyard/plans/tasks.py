@@ -1,10 +1,12 @@
 """Running this package's own code inside Spark tasks."""
 
+import gc
 import io
 import threading
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from functools import cache
 from pathlib import Path
 
 import pyarrow as pa
@@ -34,6 +36,12 @@ def ship_package(spark: SparkSession) -> None:
         _shipped_to.add(spark.sparkContext)
 
 
+@cache
+def freeze_loaded_modules() -> None:
+    """A worker collects garbage after every task. From now on it skips what its libraries have loaded."""
+    gc.freeze()
+
+
 def map_batches(
     frame: DataFrame,
     change: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]],

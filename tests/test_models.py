@@ -213,7 +213,7 @@ def test_concurrent_fits_share_their_passes_and_change_nothing_for_each_other(sp
     monkeypatch.setattr(shared_passes, "PASSES_PER_UPDATE", 5)
     with BoostingData(rows, None, F.col("label"), F.col("id"), FeatureSpace.of(rows, ["a", "b"])) as data:
         together, n_shared = in_parallel(spark, data.fit, trials, 3), len(passes)
-        spark.catalog.clearCache()
+        data._passes.release()
         assert [data.fit(settings).trees for settings in trials] == [model.trees for model in together]
     assert n_shared < 0.6 * (len(passes) - n_shared)
 

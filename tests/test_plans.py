@@ -71,8 +71,9 @@ def test_blocks_outlive_their_cache(spark):
     with passes.Blocks.of(spark.range(0, 100, 1, 3), lambda batch: batch[0].to_numpy()) as blocks:
         with blocks.map(lambda block: 2 * block) as doubled:
             assert doubled.fold(lambda block: [block.sum()]) == [9900]
-            spark.catalog.clearCache()
-            assert doubled.fold(lambda block: [block.sum()]) == [9900]
+            doubled.release()
+            blocks.release()
+            assert doubled._blocks.isCheckpointed() and doubled.fold(lambda block: [block.sum()]) == [9900]
 
 
 def test_a_sample_ignores_partitioning_and_a_flood_of_copies(spark):
