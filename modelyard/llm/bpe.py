@@ -7,7 +7,8 @@ Ids travel as one binary value per text, in ``ID_TYPE``. Spark moves, hashes and
 id, and ``numpy.frombuffer`` reads it without a copy.
 """
 
-from collections.abc import Callable, Iterator
+import string
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +23,11 @@ from modelyard.llm.vocabulary import LATIN_LETTERS, Vocabulary, load_vocabulary,
 from modelyard.plans.tasks import map_batches
 
 ID_TYPE = np.dtype("<u4")
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 16 * 2**20
 # First bytes of the UTF-8 forms of white space beyond ASCII.
 WIDE_SPACE_LEADS = b"\xc2\xe1\xe2\xe3"
 # Holds every kind of place at which ``_chunks`` cuts.
-PROBE_TEXT = " It's a  test,\n\nof 12 cuts.And\t\tÉé   x.\r\n y, of the end  "
+PROBE_TEXT = " It's a  test,\n\nof 12 cuts.And?! (é)\t\tÉé   x.\r\n y, of the end  "
 
 
 def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -36,8 +37,7 @@ def encode(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text
     any length are encoded whole, and of equal pairs the leftmost merges first. Other columns are ignored, and an empty
     table gives no rows.
     """
-    ids = per_text(docs.sparkSession, encoder(docs.sparkSession, tokenizer_path), "binary", max_bytes=BLOCK_BYTES)
-    return id_and_text(docs, id_column, text_column).select("doc_id", ids(F.col("text")).alias("ids"))
+    return _encoded_rows(id_and_text(docs, id_column, text_column), tokenizer_path, decoded=False)
 
 
 def decode(rows: DataFrame, tokenizer_path: str, id_column: str = "doc_id", ids_column: str = "ids") -> DataFrame:
@@ -52,47 +52,58 @@ def decode(rows: DataFrame, tokenizer_path: str, id_column: str = "doc_id", ids_
 
 def round_trip(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``encode`` and ``decode`` in one pass: ``doc_id``, ``ids``, and the ``decoded`` text that a model would see."""
-    definition = share_definition(docs.sparkSession, tokenizer_path)
+    return _encoded_rows(id_and_text(docs, id_column, text_column), tokenizer_path, decoded=True)
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        vocabulary = load_vocabulary(definition.value)
-        ids = _encode(batch["text"], vocabulary)
-        for part in slices(ids):
-            decoded = _decode(ids[part], vocabulary)
-            yield pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids[part], "decoded": decoded})
-
-    texts = id_and_text(docs, id_column, text_column)
-    return map_batches(texts, run, with_doc_id(texts, "ids binary, decoded string"))
 
-
-def encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], pa.Array]:
-    """A function from non-null texts to their ids, for operators that go on to use the ids in the same task."""
+def encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], Iterator[tuple[slice, pa.Array]]]:
+    """For operators that use the ids in the same task: a function that yields runs of non-null texts with their ids."""
     definition = share_definition(spark, tokenizer_path)
     return lambda texts: _encode(texts, load_vocabulary(definition.value))
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
-    blocks = (texts[block] for block in slices(texts, BLOCK_BYTES))
-    return pa.concat_arrays([ids for block in blocks for ids in _encode_block(block, vocabulary)])
+def _encoded_rows(texts: DataFrame, tokenizer_path: str, decoded: bool) -> DataFrame:
+    definition = share_definition(texts.sparkSession, tokenizer_path)
+
+    def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        vocabulary = load_vocabulary(definition.value)
+        for part, ids in _encode(batch["text"], vocabulary):
+            rows = pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
+            yield rows.append_column("decoded", _decode(ids, vocabulary)) if decoded else rows
+
+    return map_batches(texts, run, with_doc_id(texts, "ids binary, decoded string" if decoded else "ids binary"))
+
+
+def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa.Array]]:
+    start = 0
+    for block in slices(texts, BLOCK_BYTES):
+        for ids in _encode_block(texts[block], vocabulary):
+            yield slice(start, start := start + len(ids)), ids
 
 
 def _encode_block(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[pa.Array]:
     if not len(bytes_and_offsets(texts)[0]):
         yield texts.cast(pa.binary())
         return
-    may_cut = _splits_at_cuts(vocabulary)
-    parts = [_chunks(texts[part], vocabulary, may_cut) for part in slices(texts)]
-    chunks = pa.chunked_array([part.values for part in parts]).dictionary_encode().combine_chunks()
-    parts = [part.offsets.to_numpy().copy() for part in parts]
+    chunks, text_offsets = _distinct_chunks(texts, vocabulary)
     word_lists = _word_lists(chunks.dictionary, vocabulary)
     words = word_lists.values.dictionary_encode()
+    # Arrow keeps what its hash tables have freed, where the pair index's arrays cannot use it.
+    pa.default_memory_pool().release_unused()
     chunk_ids = _joined(_merged(words.dictionary, vocabulary).take(words.indices), word_lists.offsets.to_numpy())
     start = 0
-    for offsets in parts:
+    for offsets in text_offsets:
         yield _joined(chunk_ids.take(chunks.indices[start : start + offsets[-1]]), offsets).cast(pa.binary())
         start += offsets[-1]
 
 
+def _distinct_chunks(texts: pa.Array, vocabulary: Vocabulary) -> tuple[pa.DictionaryArray, list[np.ndarray]]:
+    """All chunks in order, and for each run of texts the offsets of its texts among its chunks."""
+    may_cut = _splits_at_cuts(vocabulary)
+    runs = [_chunks(texts[part], vocabulary, may_cut) for part in slices(texts)]
+    chunks = pa.chunked_array([run.values for run in runs]).dictionary_encode().combine_chunks()
+    return chunks, [run.offsets.to_numpy().copy() for run in runs]
+
+
 def _splits_at_cuts(vocabulary: Vocabulary) -> bool:
     text = PROBE_TEXT.join(["", *vocabulary.added, ""])
     chunks = _chunks(pa.array([text]), vocabulary, may_cut=True)[0].as_py()
@@ -100,7 +111,7 @@ def _splits_at_cuts(vocabulary: Vocabulary) -> bool:
 
 
 def _chunks(texts: pa.Array, vocabulary: Vocabulary, may_cut: bool) -> pa.ListArray:
-    """Cut texts before the blank that leads a word, and before a full stop or comma that ends one.
+    """Cut texts before the blank that leads a word, after it if it is LF, and between letters and marks.
 
     Tokenizers split there too, so their slower word rules need to see each distinct chunk only once. A tokenizer
     that treats ``PROBE_TEXT`` otherwise gets whole texts.
@@ -113,23 +124,31 @@ def _chunks(texts: pa.Array, vocabulary: Vocabulary, may_cut: bool) -> pa.ListAr
         blanks = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[blanks] = starts_word[data[blanks + 1]]
         is_cut[text_offsets - 1] = False
-        before_marks = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(",")))
-        is_cut[before_marks + 1] = (data[before_marks] >= ord("a")) & (data[before_marks] <= ord("z"))
+        is_cut[blanks[is_cut[blanks] & (data[blanks] == ord("\n"))] + 1] = True
+        is_mark = _is_among(set(string.punctuation) - set("".join(vocabulary.added)))
+        before_marks = np.flatnonzero(is_mark.take(data[1:]))
+        is_cut[before_marks[_is_among(string.ascii_letters)[data[before_marks]]] + 1] = True
     is_cut[text_offsets] = True
     cuts = np.flatnonzero(is_cut)
     return pa.ListArray.from_arrays(np.searchsorted(cuts, text_offsets), binaries(data, cuts))
 
 
+def _is_among(characters: Iterable[str]) -> np.ndarray:
+    return np.isin(np.arange(256), list(map(ord, characters)))
+
+
 def _plain_chunks(chunks: pa.Array, vocabulary: Vocabulary) -> tuple[np.ndarray, pa.Array]:
-    """Which chunks are a space and letters that the tokenizer leaves as one word, and those words.
+    """Which chunks are letters, perhaps after a space, that the tokenizer leaves as one word, and those words.
 
     Most chunks are of this kind, and one example shows what becomes of all of them.
     """
     for letters in (LATIN_LETTERS, LATIN_LETTERS.lower()):
         example = vocabulary.words_of(f" {letters}")
         if example in ([f" {letters}".encode()], [letters.encode()]):
-            plain = np.asarray(pc.match_substring_regex(chunks.view(pa.large_string()), rf"\A [{letters}]+\z"))
-            return plain, pc.binary_replace_slice(chunks.filter(plain), 0, 1, example[0].removesuffix(letters.encode()))
+            texts = chunks.view(pa.large_string())
+            plain = np.asarray(pc.match_substring_regex(texts, rf"\A ?[{letters}]+\z"))
+            dropped = "" if example[0].startswith(b" ") else " "
+            return plain, pc.ascii_ltrim(texts.filter(plain), dropped).view(chunks.type)
     return np.zeros(len(chunks), bool), chunks[:0]
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelyard.llm.bpe import ID_TYPE, encoder
-from modelyard.llm.documents import id_and_text, slices, with_doc_id
+from modelyard.llm.documents import id_and_text, with_doc_id
 from modelyard.plans.tasks import ship_package
 
 PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
@@ -72,9 +72,8 @@ def pack_documents(
         numbers = ()
         for batch in filter(len, batches):
             numbers = numbers or count(batch["part"][0].as_py() * SEQUENCES_PER_PARTITION)
-            encoded = encode(batch["text"])
-            for part in slices(encoded):
-                documents = zip(batch["doc_id"][part].to_pylist(), encoded[part].to_pylist())
+            for part, encoded in encode(batch["text"]):
+                documents = zip(batch["doc_id"][part].to_pylist(), encoded.to_pylist())
                 closed = (window for doc_id, ids in documents for window in packer.add(doc_id, ids + end))
                 yield from _as_rows(closed, numbers, arrow_schema)
         yield from _as_rows(packer.close_all(), numbers, arrow_schema)

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant
 from modelyard.llm.bpe import ID_TYPE, encoder
-from modelyard.llm.documents import bytes_and_offsets, id_and_text, slices
+from modelyard.llm.documents import bytes_and_offsets, id_and_text
 from modelyard.llm.feistel import permute
 from modelyard.llm.vocabulary import vocabulary_size
 from modelyard.plans.folders import Folder
@@ -78,7 +78,8 @@ def write_training_shards(
 
     The documents of a partition are joined in order of id and text, each followed by ``end_id``, and cut into
     sequences; the partition's last one is padded with ``end_id`` beyond ``n_tokens``. So a null or empty text is one
-    token, a long one spans sequences, repeated rows are written again, and an empty table gives no shard.
+    token, a long one spans sequences, repeated rows are written again, and an empty table gives no shard. A null id
+    comes first, and other columns are ignored.
 
     Slots depend on the number of sequences, so those are first stored in the shared folder, compressed, and counted.
     Texts are tokenised once, also if an executor is lost later.
@@ -120,8 +121,9 @@ def read_sequences(folder_uri: str, first_slot: int = 0) -> Iterator[np.ndarray]
 
 def _primer(texts: DataFrame, encode: Callable, id_type: str) -> bytes:
     """Some typical ids. Against them one sequence compresses as well as a long stream. They change no result."""
-    examples = texts.limit(PRIMER_TEXTS).select(F.left("text", F.lit(PRIMER_CHARS))).toArrow()[0].combine_chunks()
-    return bytes_and_offsets(encode(examples))[0].view(ID_TYPE).astype(id_type).tobytes() if len(examples) else b""
+    examples = pa.array(text for (text,) in texts.select(F.left("text", F.lit(PRIMER_CHARS))).take(PRIMER_TEXTS))
+    runs = encode(examples.cast(pa.string()))
+    return b"".join(bytes_and_offsets(ids)[0].view(ID_TYPE).astype(id_type).tobytes() for _, ids in runs)
 
 
 def _dictionary(primer: Broadcast) -> zstandard.ZstdCompressionDict:
@@ -143,9 +145,8 @@ def _sequences(
 
         waiting, n_done = np.empty(0, id_type), 0
         for batch in filter(len, batches):
-            encoded = encode(batch["text"])
-            for part in slices(encoded):
-                data, offsets = bytes_and_offsets(encoded[part])
+            for _, encoded in encode(batch["text"]):
+                data, offsets = bytes_and_offsets(encoded)
                 ended = np.insert(data.view(ID_TYPE).astype(id_type), offsets[1:] // ID_TYPE.itemsize, end_id)
                 tokens = np.concatenate([waiting, ended])
                 whole, waiting = np.split(tokens, [len(tokens) - len(tokens) % length])
