@@ -1,12 +1,10 @@
 """Connected components by alternating star contractions (Kiveris et al., 2014), in a logarithmic number of steps."""
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.plans.sizing import lookup
-from modelyard.plans.workspace import as_table
+from modelyard.plans.workspace import as_table, discard
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -17,30 +15,24 @@ def component_roots(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = as_table(links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high > low"))
-    steps, quiet_steps = cycle([_large_star, _small_star]), 0
-    while quiet_steps < 2:
-        edges = as_table(next(steps)(edges).groupBy("high", "low").agg(F.bool_or("moved").alias("moved")))
-        quiet_steps = quiet_steps + 1 if edges.where("moved").isEmpty() else 0
-    return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
-
-
-def _with_lowest_neighbour(edges: DataFrame, end: str) -> DataFrame:
-    lowest = as_table(edges.groupBy(F.col("high").alias(end)).agg(F.min("low").alias("lowest")))
-    return lookup(edges, lowest, [end], ["high", "low"])
-
-
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's larger neighbours on its lowest neighbour."""
-    return _with_lowest_neighbour(edges, "low").select(
-        "high", F.coalesce("lowest", "low").alias("low"), F.col("lowest").isNotNull().alias("moved")
-    )
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Hang each node's smaller neighbours on the lowest of them."""
-    moved = F.col("low") != F.col("lowest")
-    return _with_lowest_neighbour(edges, "high").select(
-        F.when(moved, F.col("low")).otherwise(F.col("high")).alias("high"),
-        F.col("lowest").alias("low"),
-        moved.alias("moved"),
-    )
+    while not _is_forest_of_stars(edges):
+        # First each node's larger neighbours are hung on its lowest neighbour, and then its smaller ones.
+        edges = _rewired(edges, "low", high="high", low="coalesce(lowest, low)")
+        edges = _rewired(edges, "high", high="if(low = lowest, high, low)", low="lowest")
+    return edges.toDF("node", "root")
+
+
+def _rewired(edges: DataFrame, centre: str, high: str, low: str) -> DataFrame:
+    """Replace the stored edges. The new ends may use ``lowest``, the lowest smaller neighbour of the end ``centre``."""
+    lowest = as_table(edges.groupBy(F.col("high").alias(centre)).agg(F.min("low").alias("lowest")))
+    moved = lookup(edges, lowest, [centre], ["high", "low"]).selectExpr(f"{high} AS high", f"{low} AS low")
+    rewired = as_table(moved.distinct())
+    discard(edges)
+    discard(lowest)
+    return rewired
+
+
+def _is_forest_of_stars(edges: DataFrame) -> bool:
+    """Whether every node with a smaller neighbour has no other."""
+    nodes = edges.selectExpr("stack(2, high, true, low, false) AS (node, hangs)").groupBy("node")
+    return nodes.agg((F.bool_or("hangs") & (F.count("*") > 1)).alias("unsettled")).where("unsettled").count() == 0
