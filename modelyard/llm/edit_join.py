@@ -13,12 +13,13 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import constant
+from modelyard.functions.columns import bind, constant
 from modelyard.llm.edit_distance import common_prefix_length, within_edits
 from modelyard.plans.sizing import lookup
 from modelyard.plans.workspace import as_table, discard
 
 MAX_BUCKET_LINES = 1000
+LINES_PER_REST_CHARACTER = 8
 COMPARISONS_PER_BLOCK = 20_000
 PROBES = "array<struct<gap: int, segment: int, shift: int, bit: bigint>>"
 
@@ -39,12 +40,10 @@ def match_lines(
     One scan reduces each line to hashes: 128 bits that tell texts apart, and its buckets. Only these are shuffled, and
     copies cost no probes. A second scan fetches the few lines that share a bucket with another.
     """
-    line, length = F.col("line"), F.col("length")
-    places = [[F.lit(probe[name]) for name in ("gap", "segment", "shift")] for probe in _probes(max_edits)]
-    buckets = F.array(*[_cut(F.lit(0), line, length, *place, max_edits)[0] for place in places])
-    digest = {"line_hash": F.xxhash64(line), "check_hash": F.xxhash64(F.lit(1), line)}
-    hashed = lines.withColumns({**digest, "length": F.length(line)})
-    signatures = as_table(hashed.select("place", *digest, F.when(length >= min_chars, buckets).alias("buckets")))
+    digest = {"line_hash": F.xxhash64("line"), "check_hash": F.xxhash64(F.lit(1), "line")}
+    hashed = lines.withColumns(digest)
+    buckets = _buckets(F.col("line"), max_edits, min_chars).alias("buckets")
+    signatures = as_table(hashed.select("place", *digest, buckets))
 
     counted = signatures.groupBy(*digest).agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
     marked = lookup(signatures, as_table(counted.where("n_copies > 1").drop("n_copies")), list(digest), ["place"])
@@ -87,24 +86,43 @@ def _probes(max_edits: int) -> list[dict[str, int]]:
     ]
 
 
-def _cut(
-    bucket: Column, text: Column, length: Column, gap: Column, segment: Column, shift: Column, max_edits: int
-) -> tuple[Column, Column]:
-    """The sub-bucket that a probe's substring leads to, or null if there is no such substring; and the other text."""
-    indexed_length = length - gap
-    borders = (number.cast("bigint") * indexed_length / (max_edits + 1) for number in (segment, segment + 1))
+def _extent(length: Column, gap: Column, segment: Column, shift: Column, max_edits: int) -> tuple[Column, ...]:
+    """Where a probe's substring starts and stops in a text of this length, and whether it lies inside."""
+    borders = (number.cast("bigint") * (length - gap) / (max_edits + 1) for number in (segment, segment + 1))
     start, stop = (border.cast("int") + shift for border in borders)
-    sub_bucket = F.xxhash64(bucket, indexed_length, segment, text.substr(start + 1, stop - start))
-    inside = (indexed_length >= 0) & (start >= 0) & (stop <= length)
-    return F.when(inside, sub_bucket), F.concat(F.left(text, start), F.substr(text, stop + 1))
+    return start, stop, (length >= gap) & (start >= 0) & (stop <= length)
+
+
+def _buckets(line: Column, max_edits: int, min_chars: int) -> Column:
+    """A hash per probe. They are cut from UTF-32, since in UTF-8 each cut walks the line from its start.
+
+    The probes are a loop rather than an expression each, whose generated code is too long for the JVM to compile.
+    """
+
+    def of_points(points: Column) -> Column:
+        length = F.shiftright(F.length(points), 2)
+
+        def bucket(probe: Column) -> Column:
+            start, stop, _ = _extent(length, probe.gap, probe.segment, probe.shift, max_edits)
+            return F.xxhash64(length - probe.gap, probe.segment, points.substr(4 * start + 1, 4 * (stop - start)))
+
+        return F.when(length >= min_chars, F.transform(constant(_probes(max_edits), PROBES), bucket))
+
+    return bind(F.encode(line, "UTF-32"), of_points)
 
 
 def _partitioned(rows: DataFrame, max_edits: int) -> DataFrame:
-    """A row for each probe, with the ``bucket`` and ``rest`` that ``_cut`` gives."""
+    """For each row and probe: the sub-bucket that a substring of ``rest`` leads to, and the rest without it."""
     probing = rows.withColumn("length", F.length("rest")).select("*", F.inline(constant(_probes(max_edits), PROBES)))
-    bucket, rest = _cut(*map(F.col, ["bucket", "rest", "length", "gap", "segment", "shift"]), max_edits)
-    indexed = F.expr("indexed AND gap = 0 AND shift = 0")
-    return probing.withColumns({"bucket": bucket, "rest": rest, "indexed": indexed}).where("bucket IS NOT NULL")
+    start, stop, inside = _extent(*map(F.col, ["length", "gap", "segment", "shift"]), max_edits)
+    rest = F.col("rest")
+    return probing.where(inside).withColumns(
+        {
+            "bucket": F.xxhash64("bucket", F.expr("length - gap"), "segment", rest.substr(start + 1, stop - start)),
+            "rest": F.concat(F.left(rest, start), F.substr(rest, stop + 1)),
+            "indexed": F.expr("indexed AND gap = 0 AND shift = 0"),
+        }
+    )
 
 
 def _shared_buckets(signatures: DataFrame, max_edits: int) -> DataFrame:
@@ -124,12 +142,15 @@ def _shared_buckets(signatures: DataFrame, max_edits: int) -> DataFrame:
 
 
 def _bucket_sizes(members: DataFrame, max_edits: int, max_bucket_lines: int) -> DataFrame:
-    """The buckets that hold a pair. Rests too short to be cut again are few: the alphabet bounds their number."""
-    n_indexed, n_members = F.count_if("indexed"), F.count("*")
-    can_be_cut = F.max(F.length("rest") - F.col("gap")) > max_edits
+    """The buckets that hold a pair, and which of them are cheaper to cut again than to verify.
+
+    Short rests need few more cuts, so that pays sooner. Rests too short to be cut are few: the alphabet bounds them.
+    """
+    n_indexed, n_members, rest_length = F.count_if("indexed"), F.count("*"), F.max(F.length("rest") - F.col("gap"))
+    affordable = F.least(LINES_PER_REST_CHARACTER * rest_length.cast("bigint"), F.lit(max_bucket_lines))
     sizes = members.groupBy("bucket").agg(
-        F.least(F.ceil(n_indexed * (n_members - 1) / COMPARISONS_PER_BLOCK), n_members).alias("n_blocks"),
-        ((n_indexed > max_bucket_lines) & can_be_cut).alias("crowded"),
+        F.least(F.ceil(n_indexed / COMPARISONS_PER_BLOCK * (n_members - 1)), n_members).alias("n_blocks"),
+        ((n_indexed > affordable) & (rest_length > max_edits)).alias("crowded"),
     )
     return sizes.where("n_blocks > 0")
 
