@@ -55,10 +55,15 @@ def round_trip(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id",
     return _encoded_rows(id_and_text(docs, id_column, text_column), tokenizer_path, decoded=True)
 
 
-def encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[pa.Array], Iterator[tuple[slice, pa.Array]]]:
-    """For operators that use the ids in the same task: a function that yields runs of non-null texts with their ids."""
+def encoder(
+    spark: SparkSession, tokenizer_path: str, block_bytes: int = BLOCK_BYTES
+) -> Callable[[pa.Array], Iterator[tuple[slice, pa.Array]]]:
+    """For operators that use the ids in the same task: a function that yields runs of non-null texts with their ids.
+
+    Larger blocks take more memory and less time, since a smaller share of their words is distinct.
+    """
     definition = share_definition(spark, tokenizer_path)
-    return lambda texts: _encode(texts, load_vocabulary(definition.value))
+    return lambda texts: _encode(texts, load_vocabulary(definition.value), block_bytes)
 
 
 def _encoded_rows(texts: DataFrame, tokenizer_path: str, decoded: bool) -> DataFrame:
@@ -66,16 +71,16 @@ def _encoded_rows(texts: DataFrame, tokenizer_path: str, decoded: bool) -> DataF
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         vocabulary = load_vocabulary(definition.value)
-        for part, ids in _encode(batch["text"], vocabulary):
+        for part, ids in _encode(batch["text"], vocabulary, BLOCK_BYTES):
             rows = pa.record_batch({"doc_id": batch["doc_id"][part], "ids": ids})
             yield rows.append_column("decoded", _decode(ids, vocabulary)) if decoded else rows
 
     return map_batches(texts, run, with_doc_id(texts, "ids binary, decoded string" if decoded else "ids binary"))
 
 
-def _encode(texts: pa.Array, vocabulary: Vocabulary) -> Iterator[tuple[slice, pa.Array]]:
+def _encode(texts: pa.Array, vocabulary: Vocabulary, block_bytes: int) -> Iterator[tuple[slice, pa.Array]]:
     start = 0
-    for block in slices(texts, BLOCK_BYTES):
+    for block in slices(texts, block_bytes):
         for ids in _encode_block(texts[block], vocabulary):
             yield slice(start, start := start + len(ids)), ids
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant
-from modelyard.llm.bpe import ID_TYPE, encoder
+from modelyard.llm.bpe import BLOCK_BYTES, ID_TYPE, encoder
 from modelyard.llm.documents import bytes_and_offsets, id_and_text
 from modelyard.llm.feistel import permute
 from modelyard.llm.vocabulary import vocabulary_size
@@ -91,7 +91,7 @@ def write_training_shards(
     if sequence_tokens < 1 or sequences_per_shard < 1:
         raise ValueError("sequence_tokens and sequences_per_shard must be positive")
     id_type = "<u2" if max(vocabulary_size(tokenizer_path) - 1, end_id) < 2**16 else "<u4"
-    texts, encode = id_and_text(docs, id_column, text_column), encoder(spark, tokenizer_path)
+    texts, encode = id_and_text(docs, id_column, text_column), encoder(spark, tokenizer_path, 2 * BLOCK_BYTES)
     primer = spark.sparkContext.broadcast(_primer(texts, encode, id_type))
     sequences = as_table(_sequences(texts, encode, primer, sequence_tokens, end_id, id_type))
 
