@@ -8,6 +8,7 @@ Lines made from one template crowd a bucket. Inside it the shared segment settle
 what remains is partitioned in the same way, until the buckets are small. No pair is lost by that.
 """
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from modelyard.functions.columns import bind, constant
 from modelyard.llm.edit_distance import common_prefix_length, within_edits
-from modelyard.plans.sizing import lookup
+from modelyard.plans.sizing import hot_hashes, lookup
 from modelyard.plans.workspace import as_table, discard
 
 MAX_BUCKET_LINES = 1000
@@ -25,11 +26,19 @@ PROBES = "array<struct<gap: int, segment: int, shift: int, bit: bigint>>"
 
 
 class LineMatches(NamedTuple):
-    """``copies`` has the ``place`` of every copy of a text but its first. ``similar`` has a row for every two
-    different texts within the distance: their first places, ``earlier`` and ``later``."""
+    """``copies`` has the ``place`` of every copy of a text but its first. ``meetings`` has the first places,
+    ``earlier`` and ``later``, of every two different texts within the distance, once for each bucket they share.
+
+    Aggregate ``meetings`` directly where possible: the pairs then never leave the task that found them.
+    """
 
     copies: DataFrame
-    similar: DataFrame
+    meetings: DataFrame
+
+    @property
+    def similar(self) -> DataFrame:
+        """Each pair of ``meetings`` once."""
+        return self.meetings.distinct()
 
 
 def match_lines(
@@ -48,7 +57,8 @@ def match_lines(
     counted = signatures.groupBy(*digest).agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
     marked = lookup(signatures, as_table(counted.where("n_copies > 1").drop("n_copies")), list(digest), ["place"])
     hits = _shared_buckets(marked.where("first IS NULL OR place = first"), max_edits)
-    fetched = lookup(hashed.select("line_hash", "line", "place"), hits, ["line_hash"], ["place"], "inner")
+    hot = partial(hot_hashes, signatures, ["line_hash"])
+    fetched = lookup(hashed.select("line_hash", "line", "place"), hits, ["line_hash"], ["place"], "inner", hot)
     suspects = as_table(fetched.groupBy("line", "hits").agg(F.min("place").alias("place")))
     return LineMatches(marked.where("place != first").select("place"), _pairs(suspects, max_edits, max_bucket_lines))
 
@@ -63,7 +73,7 @@ def _pairs(suspects: DataFrame, max_edits: int, max_bucket_lines: int) -> DataFr
         pairs = _verified_pairs(members.where("NOT crowded"), max_edits)
         found = pairs if found is None else found.union(pairs)
         if sizes.where("crowded").isEmpty():
-            return found.distinct()
+            return found
         members = _refined(members.where("crowded"), max_edits)
 
 
