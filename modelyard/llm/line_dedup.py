@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import bind
-from modelyard.llm.documents import WHITE_SPACE, document_key, id_and_text, join_decisions
+from modelyard.llm.documents import WHITE_SPACE, WORD, document_key, id_and_text, join_decisions
 from modelyard.llm.edit_join import MAX_BUCKET_LINES, match_lines
 from modelyard.plans.workspace import as_table
 
@@ -43,15 +43,17 @@ def drop_duplicate_lines(
     docs: DataFrame, rules: LineRules = LineRules(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
     """The table with the texts of ``duplicate_lines``, less the documents that have lost their last word."""
-    emptied = F.expr("size(copied_lines) + size(similar_lines) > 0") & (_trimmed(F.col("remaining")) == "")
+    emptied = F.expr("size(copied_lines) + size(similar_lines) > 0") & ~F.col("remaining").rlike(WORD)
     left = _with_removals(docs, rules, id_column, text_column).where(~emptied)
     return left.select(
         *[(F.col("remaining") if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns]
     )
 
 
-def _trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(WHITE_SPACE))
+def _trimmed(line: Column) -> Column:
+    """``btrim`` indexes every character of its input, so it gets only the lines with a blank byte at an end."""
+    first, last = (line.cast("binary").substr(end, 1) for end in (1, -1))
+    return F.when(F.least(first, last) > F.lit(b" "), line).otherwise(F.btrim(line, F.lit(WHITE_SPACE)))
 
 
 def _lines(texts: DataFrame) -> DataFrame:
