@@ -7,6 +7,9 @@ import numpy as np
 
 NO_RANK = -1
 ERASED = -1
+SLOT_BITS = 20
+# 2**64 divided by the golden ratio, the multiplier of Fibonacci hashing.
+GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Merges:
@@ -22,20 +25,30 @@ class Merges:
         if (np.maximum(made_at[left], made_at[right]) >= ranks).any():
             raise ValueError("a merge uses a token that a later merge makes, so ranks cannot be applied in order")
 
-        keys = left * (border + 1) + right
-        order = np.argsort(keys)
-        self._keys = np.append(keys[order], (border + 1) ** 2)
-        self._ranks = np.append(order, NO_RANK).astype(np.int32)
-        self._begins_pair = np.bincount(left, minlength=border + 1) > 0
-        self._ends_pair = np.bincount(right, minlength=border + 1) > 0
+        # The last key is that of NO_RANK, and lies above those of all pairs.
+        self._keys = np.append(left * (border + 1) + right, (border + 1) ** 2)
+        self._key_order = np.argsort(self._keys)
+        self._sorted_keys = self._keys[self._key_order]
+        self._rank_in_slot = np.full(2**SLOT_BITS, NO_RANK, np.int32)
+        slots, lowest_ranks = np.unique(_slots(self._keys[:-1]), return_index=True)
+        self._rank_in_slot[slots] = lowest_ranks
 
     def find(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of these pairs can merge, and their ranks."""
-        possible = np.flatnonzero(self._begins_pair[left] & self._ends_pair[right])
-        keys = left[possible].astype(np.int64) * (self.border + 1) + right[possible]
-        places = self._keys.searchsorted(keys)
-        known = self._keys[places] == keys
-        return possible[known], self._ranks[places[known]]
+        """Which of these pairs can merge, and their ranks. The few whose hash slot holds another pair are searched."""
+        keys = left.astype(np.int64) * (self.border + 1) + right
+        ranks = self._rank_in_slot.take(_slots(keys))
+        possible = np.flatnonzero(ranks != NO_RANK)
+        keys, ranks = keys.take(possible), ranks.take(possible)
+        displaced = np.flatnonzero(self._keys.take(ranks) != keys)
+        if not len(displaced):
+            return possible, ranks
+        ranks[displaced] = self._key_order.take(self._sorted_keys.searchsorted(keys.take(displaced)))
+        known = self._keys.take(ranks) == keys
+        return possible[known], ranks[known]
+
+
+def _slots(keys: np.ndarray) -> np.ndarray:
+    return (keys.view(np.uint64) * GOLDEN >> 64 - SLOT_BITS).view(np.int64)
 
 
 class PairIndex:
@@ -67,11 +80,11 @@ class PairIndex:
 
     def _list(self, positions: np.ndarray) -> None:
         """Enter the pairs that begin at these positions."""
-        which, ranks = self._merges.find(self._symbols[positions], self._symbols[self._next[positions]])
+        which, ranks = self._merges.find(self._symbols.take(positions), self._symbols.take(self._next.take(positions)))
         if not len(ranks):
             return
         order = np.argsort(ranks.astype(np.min_scalar_type(len(self._merges.rules))), kind="stable")
-        positions, ranks = positions[which[order]], ranks[order]
+        positions, ranks = positions.take(which.take(order)), ranks.take(order)
         starts = [0, *(np.flatnonzero(ranks[1:] != ranks[:-1]) + 1).tolist()]
         for rank, start, stop in zip(ranks[starts].tolist(), starts, [*starts[1:], len(ranks)]):
             if rank not in self._positions:
@@ -80,19 +93,21 @@ class PairIndex:
 
     def _merge(self, positions: np.ndarray, left: int, right: int, merged: int) -> None:
         symbols = self._symbols
-        positions = positions[symbols[positions] == left]
-        positions = positions[symbols[self._next[positions]] == right]
+        positions = positions.compress(symbols.take(positions) == left)
+        positions = positions.compress(symbols.take(self._next.take(positions)) == right)
         if not len(positions):
             return
         if left == right:
             positions = self._without_overlaps(np.sort(positions))
-        absorbed = self._next[positions]
-        following = self._next[absorbed]
-        symbols[positions], symbols[absorbed] = merged, ERASED
-        self._next[positions], self._previous[following] = following, positions
-        preceding = self._previous[positions]
-        if (symbols[preceding] == merged).any():
-            preceding = np.setdiff1d(preceding, positions, assume_unique=True)
+        absorbed = self._next.take(positions)
+        following = self._next.take(absorbed)
+        self._next.put(positions, following)
+        self._previous.put(following, positions)
+        # While both halves are erased, a merge that directly precedes another can be told and is not listed twice.
+        symbols.put(np.concatenate([positions, absorbed]), ERASED)
+        preceding = self._previous.take(positions)
+        preceding = preceding[symbols.take(preceding) != ERASED]
+        symbols.put(positions, merged)
         self._list(np.concatenate([preceding, positions]))
 
     def _without_overlaps(self, positions: np.ndarray) -> np.ndarray:
