@@ -94,3 +94,13 @@ def test_the_job_digests_every_document(spark, small_data):
         outputs = as_bytes(ids), tokenizer.decode(ids, skip_special_tokens=False).encode()
         expected.append((doc.doc_id, len(ids), *(hashlib.sha256(output).hexdigest() for output in outputs)))
     assert sorted(jobs.token_digests(spark, small_data).collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize("slot_bits", [1, 6, 20])
+def test_pairs_that_share_a_hash_slot_keep_their_ranks(monkeypatch, slot_bits):
+    monkeypatch.setattr("modelyard.llm.pair_index.SLOT_BITS", slot_bits)
+    pairs = [(left, right) for left in range(20) for right in range(20)]
+    merging = random.Random(slot_bits).sample(pairs, 100)
+    merges = Merges([(*pair, 20 + rank) for rank, pair in enumerate(merging)], border=120)
+    which, ranks = merges.find(*np.array([*pairs, (120, 120)]).T)
+    assert {rank: pairs[place] for place, rank in zip(which, ranks)} == dict(enumerate(merging))
