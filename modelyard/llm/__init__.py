@@ -1,7 +1,8 @@
 """Operators that turn raw documents into training data for language models.
 
-Cleaning: ``url_lists``, ``quality``, ``line_dedup``, ``simhash``, ``secrets`` and ``language``. Tokens: ``bpe``,
-``packing`` and ``training_order``. Search: ``top_k``. ``jobs`` applies them to stored tables.
+Cleaning: ``url_lists``, ``quality``, ``line_dedup``, ``periodic_runs``, ``simhash``, ``secret_scan`` and
+``language``. Tokens: ``bpe``, ``packing`` and ``training_order``. Vectors: ``top_k`` and ``embedding_dedup``.
+Provenance: ``manifest``. ``jobs`` applies them to stored tables.
 
 An operator reads only the columns that it is told to, so a table may hold any others under any names. Those that
 report on documents return a fixed set of columns; those that filter or rewrite documents return the table's own.

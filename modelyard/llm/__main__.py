@@ -19,6 +19,9 @@ JOBS = (
     jobs.packed_pieces,
     jobs.training_shards,
     jobs.nearest_embeddings,
+    jobs.periodic_runs,
+    jobs.duplicate_embeddings,
+    jobs.audited_documents,
 )
 
 

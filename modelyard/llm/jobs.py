@@ -1,13 +1,16 @@
 """The operators applied to stored tables. Each job takes ``(spark, data_dir)`` and reports on every row.
 
-``documents`` has doc_id, text, lang, source and n_chars; ``embeddings`` has vec_id and embedding. Bulky outputs are
-reported by their digests, which is enough to compare two runs. Tokenizer files lie in TOKENIZER_DIR.
+``documents`` has doc_id, text, lang, source and n_chars; ``embeddings`` has vec_id, embedding and label. Bulky outputs
+are reported by their digests, which is enough to compare two runs. Tokenizer files lie in TOKENIZER_DIR.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.llm import bpe, language, line_dedup, packing, quality, secret_scan, simhash, top_k, training_order
+from modelyard.llm.embedding_dedup import near_duplicate_vectors
+from modelyard.llm.manifest import Manifest, build_manifest
+from modelyard.llm.periodic_runs import find_runs
 from modelyard.llm.url_lists import judge_captures
 from modelyard.llm.vocabulary import tokenizer_file
 from modelyard.plans.workspace import output_folder
@@ -100,3 +103,21 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     embeddings = spark.read.parquet(f"{data_dir}/embeddings.parquet")
     vectors = embeddings.select("vec_id", top_k.quantized(F.col("embedding"), 256).alias("embedding"))
     return top_k.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def periodic_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document's loops of words, and its text with every loop cut down to one period."""
+    return find_runs(read_documents(spark, data_dir))
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Link embeddings of one label from a cosine of 0.98 on, and keep the smallest id of each connected group."""
+    return near_duplicate_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"))
+
+
+def audited_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Check the documents against the manifest in the output folder, which the first run builds, and give proofs."""
+    folder, docs = output_folder(spark, output_dir, "manifest"), read_documents(spark, data_dir)
+    if folder.has("manifest.json"):
+        return Manifest.load(folder).audit(docs)
+    return build_manifest(docs, output_dir=folder.path).prove()
