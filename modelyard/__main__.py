@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from modelyard.jobs.catalog import all_jobs, stores_output
 from modelyard.plans.folders import Folder
+from modelyard.plans.workspace import scratch_tables
 from modelyard.session import build_session
 
 
@@ -25,10 +26,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
 
     spark, job = build_session(), jobs[options.job]
-    result = job(spark, options.data_dir, options.output_dir) if stores_output(job) else job(spark, options.data_dir)
-    if options.output_dir:
-        result = Folder(spark, options.output_dir).write_table("result", result)
-    result.show()
+    with scratch_tables(spark):
+        result = job(spark, options.data_dir, *([options.output_dir] if stores_output(job) else []))
+        if options.output_dir:
+            result = Folder(spark, options.output_dir).write_table("result", result)
+        result.show()
 
 
 if __name__ == "__main__":

@@ -14,9 +14,10 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import BinaryType, StructField, StructType
 
+from modelyard.plans.sizing import task_count
 from modelyard.plans.tasks import freeze_loaded_modules, map_batches, ship_package
 from modelyard.plans.workspace import shared_folder
 
@@ -56,12 +57,21 @@ def add_up(left: Sequence, right: Sequence) -> list:
     return [a + b for a, b in zip(left, right, strict=True)]
 
 
+def pickled(value: Any) -> bytes:
+    return pickle.dumps(value, pickle.HIGHEST_PROTOCOL)
+
+
+def unpickled(content: bytes) -> Any:
+    """The reverse of ``pickled``, for bytes that this application's own tasks made."""
+    return pickle.loads(content)
+
+
 def _packed(value: Any) -> pa.RecordBatch:
-    return pa.record_batch({"packed": pa.array([pickle.dumps(value, pickle.HIGHEST_PROTOCOL)], pa.binary())})
+    return pa.record_batch({"packed": pa.array([pickled(value)], pa.binary())})
 
 
-def _unpacked(rows: DataFrame) -> RDD:
-    return rows.rdd.map(lambda row: pickle.loads(row.packed))
+def _unpacked(row: Row) -> Any:
+    return unpickled(row.packed)
 
 
 def _merged(merge: Callable, summaries: Iterable) -> list:
@@ -71,9 +81,14 @@ def _merged(merge: Callable, summaries: Iterable) -> list:
     return [reduce(merge, summaries, first) for first in summaries]
 
 
-def _merge_all(summaries: RDD, merge: Callable, summary_bytes: int) -> Any:
+def _can_collect(tasks: int, summary_bytes: int) -> bool:
+    return tasks <= 1 or (tasks <= FAN_IN and tasks * summary_bytes <= COLLECTED_BYTES)
+
+
+def merge_all(summaries: RDD, merge: Callable = add_up, summary_bytes: int = 0) -> Any:
+    """Merge summaries in a tree of tasks. None if there are none."""
     merged = summaries.mapPartitions(partial(_merged, merge))
-    while (tasks := merged.getNumPartitions()) > FAN_IN or (tasks > 1 and tasks * summary_bytes > COLLECTED_BYTES):
+    while not _can_collect(tasks := merged.getNumPartitions(), summary_bytes):
         merged = merged.repartition(math.ceil(tasks / FAN_IN)).mapPartitions(partial(_merged, merge))
     collected = merged.collect()
     return reduce(merge, collected) if collected else None
@@ -91,35 +106,44 @@ def fold_batches(
         yield from map(_packed, _merged(merge, map(summarize, filter(len, batches))))
 
     ship_package(frame.sparkSession)
-    return _merge_all(_unpacked(frame.mapInArrow(run, PACKED)), merge, summary_bytes)
+    summaries = frame.mapInArrow(run, PACKED)
+    if not _can_collect(task_count(summaries), summary_bytes):
+        return merge_all(summaries.rdd.map(_unpacked), merge, summary_bytes)
+    collected = [unpickled(row.packed) for row in summaries.collect()]
+    return reduce(merge, collected) if collected else None
 
 
 class Blocks:
     """A table cached as blocks of arrays, for algorithms that pass over it many times.
 
     As in MLlib's solvers the blocks are an RDD: a pass has nothing to optimise, and planning a query for each of
-    hundreds would take half of a small fit's time. They are checkpointed by their first pass, so those lost with an
-    executor are read back from the shared folder. Use it as a context manager to free the cache afterwards.
+    hundreds would take half of a small fit's time. They are checkpointed at once, so those lost with an executor are
+    read back from the shared folder. Use it as a context manager to free the cache afterwards.
     """
 
-    def __init__(self, blocks: RDD):
-        self._blocks = blocks.persist(StorageLevel.MEMORY_AND_DISK)
-        blocks.checkpoint()
+    def __init__(self, stored: RDD, checkpoint: bool = True, unpack: Callable[[Any], Any] | None = None):
+        self._stored = stored.persist(StorageLevel.MEMORY_AND_DISK)
+        if checkpoint:
+            stored.checkpoint()
+        # Counting in the JVM fills the cache without a second Python worker per task, each of which starts slowly.
+        stored._jrdd.count()
+        self.rdd = stored.map(unpack) if unpack else stored
 
     @classmethod
     def of(cls, frame: DataFrame, to_block: Callable[[pa.RecordBatch], Any], min_rows: int = 1) -> Blocks:
         shared_folder(frame.sparkSession)
-        return cls(_unpacked(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED, min_rows)))
+        return cls(map_batches(frame, lambda batch: [_packed(to_block(batch))], PACKED, min_rows).rdd, unpack=_unpacked)
 
-    def map(self, change: Callable[[Any], Any]) -> Blocks:
-        return Blocks(self._blocks.map(change))
+    def map(self, change: Callable[[Any], Any], checkpoint: bool = True) -> Blocks:
+        """Without a checkpoint of their own, lost blocks are made again from these."""
+        return Blocks(self.rdd.map(change), checkpoint)
 
     def fold(self, summarize: Callable[[Any], Any], merge: Callable = add_up, summary_bytes: int = 0) -> Any:
         """``fold_batches`` over the blocks."""
-        return _merge_all(self._blocks.map(summarize), merge, summary_bytes)
+        return merge_all(self.rdd.map(summarize), merge, summary_bytes)
 
     def release(self) -> None:
-        self._blocks.unpersist()
+        self._stored.unpersist()
 
     def __enter__(self) -> Blocks:
         return self

@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 # Sizes are those of compressed files; in memory a table takes several times as much.
 BROADCAST_BYTES = 10 * 2**20
+MEMORY_PER_FILE_BYTE = 4
 BYTES_PER_TASK = 64 * 2**20
 ROWS_PER_TASK = 25_000
 HOT_KEY_SHARE = 0.001
@@ -41,6 +42,16 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def fits_in_memory(n_bytes: int) -> bool:
+    """Whether arrays of this size may be held by the application and sent to every task."""
+    return n_bytes <= MEMORY_PER_FILE_BYTE * BROADCAST_BYTES
+
+
+def task_count(frame: DataFrame) -> int:
+    """The tasks of the last stage. This runs the shuffles before it, which collecting the same frame then reuses."""
+    return frame._jdf.queryExecution().toRdd().getNumPartitions()
+
+
 def core_count(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
@@ -77,17 +88,19 @@ def lookup(
     rows: DataFrame,
     table: DataFrame,
     keys: Sequence[str],
-    spread_by: Sequence[str],
+    spread_by: Sequence[Column | str],
     how: str = "left",
     hot: Callable[[], list[int]] | None = None,
+    table_bytes: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key, although one key may hold much of ``rows``.
 
     A small table is broadcast. Otherwise the rows of each hot key are dealt over many tasks by the hash of
     ``spread_by``, and only the table's entries for those keys are copied to all of them. A loop passes a
-    cached ``hot`` that gives their ``hot_hashes``, to find them only once.
+    cached ``hot`` that gives their ``hot_hashes``, to find them only once. ``table_bytes`` is the measured
+    size of a table that is only a part of a stored one.
     """
-    if estimated_bytes(table) <= BROADCAST_BYTES:
+    if (estimated_bytes(table) if table_bytes is None else table_bytes) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
 
     is_hot = F.xxhash64(*keys).isin(hot() if hot else hot_hashes(rows, keys))

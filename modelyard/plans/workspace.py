@@ -3,6 +3,9 @@
 import tempfile
 import uuid
 import weakref
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,7 @@ from modelyard.plans.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _own_tables: weakref.WeakKeyDictionary[DataFrame, str] = weakref.WeakKeyDictionary()
+_scratch_paths: ContextVar[list[str]] = ContextVar("scratch_paths")
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -46,11 +50,43 @@ def as_table(frame: DataFrame) -> DataFrame:
     frame.write.parquet(path)
     table = frame.sparkSession.read.schema(frame.schema).parquet(path)
     _own_tables[table] = path
+    _scratch_paths.get([]).append(path)
     return table
 
 
+def location(table: DataFrame) -> str:
+    """The path of a result of ``as_table``."""
+    return _own_tables[table]
+
+
 def discard(table: DataFrame) -> None:
     """Delete a result of ``as_table`` that nothing reads any more, so that a loop keeps only its latest one."""
-    spark = table.sparkSession
-    path = spark._jvm.org.apache.hadoop.fs.Path(_own_tables.pop(table))
+    _delete(table.sparkSession, _own_tables.pop(table))
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession) -> Iterator[None]:
+    """Discard every table that this thread makes with ``as_table`` in the block, once the block has succeeded."""
+    opened = _scratch_paths.set(paths := [])
+    try:
+        yield
+    finally:
+        _scratch_paths.reset(opened)
+    for path in paths:
+        _delete(spark, path)
+
+
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a setting of the session for the queries that run in the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _delete(spark: SparkSession, own_path: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(own_path)
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs. The jobs also run in any other session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -17,10 +18,15 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every expression doubles the time it takes to build a wide plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With equal settings, queries and passes over cached blocks share one pool of Python workers.
+    "spark.sql.execution.pyspark.udf.simplifiedTraceback.enabled": "false",
 }
+# Over TCP a worker's last bytes often wait 40 ms for an acknowledgement, which is most of a pass on one machine.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"} if os.name == "posix" else {}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("modelyard").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("modelyard").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

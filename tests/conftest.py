@@ -72,6 +72,12 @@ def setting(spark):
         yield lambda name, value: changes.enter_context(changed_settings(spark, {name: value}))
 
 
+@pytest.fixture
+def too_large_to_broadcast(monkeypatch):
+    """Take the joins and the routed parameters that large tables take."""
+    monkeypatch.setattr("modelyard.plans.sizing.BROADCAST_BYTES", -1)
+
+
 @pytest.fixture
 def many_partitions(spark):
     with changed_settings(spark, MANY_PARTITIONS):
