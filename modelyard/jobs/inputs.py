@@ -11,7 +11,7 @@ from modelyard.functions.flags import binary_label, flag_equals, flag_in
 from modelyard.functions.numbers import all_finite
 from modelyard.functions.vectors import is_complete
 from modelyard.models.base import NoRowsError
-from modelyard.models.linear import LinearForm
+from modelyard.models.forms import LinearForm
 from modelyard.models.variants import Scorecard, VariantModels
 from modelyard.plans.copies import drop_copies
 from modelyard.plans.folders import Folder

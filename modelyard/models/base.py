@@ -3,6 +3,7 @@
 import dataclasses
 import importlib
 import io
+import json
 import logging
 import re
 from collections.abc import Iterable
@@ -42,9 +43,15 @@ class FittedModel(Model, MLWritable, MLReadable):
 
     A field may hold JSON values, arrays, dataclasses, a DataFrame (for state that grows with the data) or
     another savable model. All of them are stored by ``save`` and restored by ``load``, also inside a
-    ``PipelineModel``.
+    ``PipelineModel``. A model of plain values may also implement ``predict_rows``, which scores an Arrow table inside
+    a task; a ``ModelStore`` can then apply it without the application ever loading it.
     """
 
+    @property
+    def kind(self) -> str:
+        """How reports name this sort of model."""
+        return type(self).__name__
+
     def __post_init__(self) -> None:
         Model.__init__(self)
 
@@ -73,6 +80,65 @@ def imported(name: str) -> Any:
     return getattr(importlib.import_module(module), attribute)
 
 
+def as_document(model: FittedModel) -> str:
+    """A model whose state is all plain values, as JSON. Neither this nor ``from_document`` needs a Spark session."""
+    return json.dumps(_encode(model, None, ""))
+
+
+def from_document(document: str) -> FittedModel:
+    return _decode(json.loads(document), None)
+
+
+def _encode(value: Any, folder: Folder | None, place: str) -> Any:
+    """The value as JSON. What does not fit into JSON goes to a file in the folder that is named after its place."""
+
+    def encode_all(items: Iterable[tuple[object, Any]]) -> dict:
+        return {key: _encode(item, folder, f"{place}-{key}" if place else key) for key, item in items}
+
+    if isinstance(value, DataFrame):
+        name = _file_name(place)
+        return {"table": name, "schema": folder.write_table(name, value).schema.jsonValue()}
+    if isinstance(value, np.ndarray):
+        name, content = f"{_file_name(place)}.npy", io.BytesIO()
+        np.save(content, value, allow_pickle=False)
+        folder.write_bytes(name, content.getvalue())
+        return {"array": name}
+    if dataclasses.is_dataclass(value):
+        fields = ((field.name, getattr(value, field.name)) for field in dataclasses.fields(value))
+        return {"class": import_name(type(value)), "fields": encode_all(fields)}
+    if isinstance(value, MLWritable):
+        folder.save_model(_file_name(place), value)
+        return {"class": import_name(type(value)), "model": _file_name(place)}
+    if isinstance(value, dict):
+        return {"entries": encode_all(value.items())}
+    if isinstance(value, list | tuple):
+        return list(encode_all(enumerate(value)).values())
+    return {"function": import_name(value)} if callable(value) else value
+
+
+def _decode(value: Any, folder: Folder | None) -> Any:
+    match value:
+        case {"table": name, "schema": schema}:
+            return folder.read_table(name, StructType.fromJson(schema))
+        case {"array": name}:
+            return np.load(io.BytesIO(folder.read_bytes(name)), allow_pickle=False)
+        case {"class": name, "fields": fields}:
+            return imported(name)(**{key: _decode(item, folder) for key, item in fields.items()})
+        case {"class": name, "model": child}:
+            return imported(name).load(folder.path_of(child))
+        case {"entries": entries}:
+            return {key: _decode(item, folder) for key, item in entries.items()}
+        case {"function": name}:
+            return imported(name)
+        case list():
+            return [_decode(item, folder) for item in value]
+    return value
+
+
+def _file_name(place: str) -> str:
+    return re.sub(r"[^A-Za-z0-9_-]", lambda match: f".{ord(match[0])}.", place)
+
+
 class _Writer(MLWriter):
     def __init__(self, model: FittedModel):
         super().__init__()
@@ -80,59 +146,10 @@ class _Writer(MLWriter):
 
     def saveImpl(self, path: str) -> None:
         folder = Folder(self.sparkSession, path)
-
-        def encode_all(items: Iterable[tuple[object, Any]], parent: str) -> dict:
-            return {key: encode(item, f"{parent}-{key}" if parent else key) for key, item in items}
-
-        def encode(value: Any, place: str) -> Any:
-            """The value as JSON. What does not fit into JSON goes to a file that is named after its place."""
-            if isinstance(value, DataFrame):
-                name = _file_name(place)
-                return {"table": name, "schema": folder.write_table(name, value).schema.jsonValue()}
-            if isinstance(value, np.ndarray):
-                name, content = f"{_file_name(place)}.npy", io.BytesIO()
-                np.save(content, value, allow_pickle=False)
-                folder.write_bytes(name, content.getvalue())
-                return {"array": name}
-            if dataclasses.is_dataclass(value):
-                fields = ((field.name, getattr(value, field.name)) for field in dataclasses.fields(value))
-                return {"class": import_name(type(value)), "fields": encode_all(fields, place)}
-            if isinstance(value, MLWritable):
-                folder.save_model(_file_name(place), value)
-                return {"class": import_name(type(value)), "model": _file_name(place)}
-            if isinstance(value, dict):
-                return {"entries": encode_all(value.items(), place)}
-            if isinstance(value, list | tuple):
-                return list(encode_all(enumerate(value), place).values())
-            return {"function": import_name(value)} if callable(value) else value
-
-        folder.write_json(METADATA, encode(self.model, ""), indent=None)
-
-
-def _file_name(place: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_-]", lambda match: f".{ord(match[0])}.", place)
+        folder.write_json(METADATA, _encode(self.model, folder, ""), indent=None)
 
 
 class _Reader(MLReader):
     def load(self, path: str) -> FittedModel:
         folder = Folder(self.sparkSession, path)
-
-        def decode(value: Any) -> Any:
-            match value:
-                case {"table": name, "schema": schema}:
-                    return folder.read_table(name, StructType.fromJson(schema))
-                case {"array": name}:
-                    return np.load(io.BytesIO(folder.read_bytes(name)), allow_pickle=False)
-                case {"class": name, "fields": fields}:
-                    return imported(name)(**{key: decode(item) for key, item in fields.items()})
-                case {"class": name, "model": child}:
-                    return imported(name).load(folder.path_of(child))
-                case {"entries": entries}:
-                    return {key: decode(item) for key, item in entries.items()}
-                case {"function": name}:
-                    return imported(name)
-                case list():
-                    return list(map(decode, value))
-            return value
-
-        return decode(folder.read_json(METADATA))
+        return _decode(folder.read_json(METADATA), folder)

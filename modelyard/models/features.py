@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,21 +24,22 @@ MAX_LEVELS = 1_000_000
 MAX_LEVEL_BYTES = 64 * 2**20
 
 
-def find_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
-    """Each column's distinct non-null values in code point order."""
+def find_levels(frame: DataFrame, columns: Sequence[str], limit: int | None = None) -> dict[str, list[str]]:
+    """Each column's distinct non-null values in code point order. It fails if there are over ``limit`` in all."""
     levels: dict[str, list[str]] = {name: [] for name in columns}
     if columns:
         values = frame.select(F.posexplode(F.array(*[col(name).cast("string") for name in columns])))
-        for place, level in sorted(_collect_levels(values.distinct().dropna().toDF("place", "level"))):
+        distinct = values.distinct().dropna().toDF("place", "level")
+        for place, level in sorted(_collect_levels(distinct, limit or MAX_LEVELS)):
             levels[columns[place]].append(level)
     return levels
 
 
-def _collect_levels(levels: DataFrame) -> list[tuple[int, str]]:
+def _collect_levels(levels: DataFrame, limit: int) -> list[tuple[int, str]]:
     """Levels so long that the allowed number of them would be too much come only once their total size is known."""
     size = F.octet_length("level")
     short = levels.select("place", F.when(size <= MAX_LEVEL_BYTES // MAX_LEVELS, F.col("level")), size)
-    rows = collect_bounded(short, MAX_LEVELS, "levels to dummy-code")
+    rows = collect_bounded(short, limit, "levels to dummy-code")
     if sum(n_bytes for *_, n_bytes in rows) > MAX_LEVEL_BYTES:
         raise TooLargeError(f"more than {MAX_LEVEL_BYTES:,} bytes of levels to dummy-code")
     return levels.collect() if any(level is None for _, level, _ in rows) else [row[:2] for row in rows]
@@ -48,6 +51,17 @@ def level_number(name: str, levels: Sequence[str]) -> Column:
     return F.coalesce(mapped(col(name).cast("string"), places, "int"), F.lit(0))
 
 
+def level_numbers(values: pa.ChunkedArray, levels: Sequence[str]) -> np.ndarray:
+    """``level_number`` inside a task."""
+    return pc.index_in(values.cast(pa.string()), pa.array(levels, pa.string())).fill_null(-1).to_numpy() + 1
+
+
+def finite_numbers(values: pa.ChunkedArray) -> np.ndarray:
+    """A column inside a task as doubles, with NaN for null and infinite values."""
+    numbers = values.cast(pa.float64(), safe=False).to_numpy()
+    return np.where(np.isfinite(numbers), numbers, np.nan)
+
+
 def level_flag(name: str, level: str) -> Column:
     return col(name).cast("string").eqNullSafe(level).cast("int")
 
@@ -184,6 +198,12 @@ class FeatureSpace:
         numbers = [finite_or_null(col(name).cast("double")) for name in self.numeric]
         return F.array(*numbers, *[level_number(*item) for item in self.levels.items()]).cast("array<double>")
 
+    def coded_rows(self, rows: pa.Table) -> np.ndarray:
+        """``coded`` inside a task, with NaN for missing numbers."""
+        numbers = [finite_numbers(rows[name]) for name in self.numeric]
+        places = [level_numbers(rows[name], levels) for name, levels in self.levels.items()]
+        return np.column_stack([*numbers, *places]).astype(np.float64)
+
     def expand(self, coded: np.ndarray) -> np.ndarray:
         """The matrix of features for a matrix of coded rows."""
         first = len(self.numeric)

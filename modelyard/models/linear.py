@@ -6,65 +6,29 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, mapped, numeric_and_text, total
-from modelyard.functions.numbers import all_finite, finite_or_null
+from modelyard.functions.columns import col, numeric_and_text
+from modelyard.functions.numbers import all_finite
 from modelyard.models.base import FittedModel
-from modelyard.models.features import FeatureSpace, find_levels
+from modelyard.models.features import FeatureSpace, find_levels, finite_numbers
+from modelyard.models.forms import TERM_SCHEMA, LinearForm
 from modelyard.models.moments import Moments
-from modelyard.plans.sizing import small_table
+from modelyard.models.wide_linear import WideLinearModel, fit_wide_linear
+from modelyard.plans.sizing import TooLargeError, small_table
 
-
-@dataclass(frozen=True)
-class LinearForm:
-    """An intercept, a slope per numeric column and an offset per level of each text column.
-
-    Missing numbers, null text and levels without an offset add nothing.
-    """
-
-    intercept: float
-    slopes: dict[str, float]
-    offsets: dict[str, dict[str, float]]
-
-    @classmethod
-    def of(cls, parts: Sequence[tuple[str, str | None]], intercept: float, weights: np.ndarray) -> LinearForm:
-        form = cls(float(intercept), {}, {})
-        for (name, level), weight in zip(parts, weights.tolist(), strict=True):
-            if level is None:
-                form.slopes[name] = weight
-            else:
-                form.offsets.setdefault(name, {})[level] = weight
-        return form
-
-    def terms(self) -> list[tuple[str, str | None, float]]:
-        """(name, column, weight) of the intercept, every slope and every offset."""
-        terms = [("intercept", None, self.intercept), *((name, name, slope) for name, slope in self.slopes.items())]
-        for name, offsets in self.offsets.items():
-            terms += [(f"{name}_{level}", name, offset) for level, offset in offsets.items()]
-        return terms
-
-    def contribution(self, name: str, value: Column) -> Column:
-        """What the feature adds when it has this value."""
-        if name in self.slopes:
-            return F.coalesce(finite_or_null(value.cast("double")) * self.slopes[name], F.lit(0.0))
-        return F.coalesce(mapped(value.cast("string"), self.offsets.get(name, {}), "double"), F.lit(0.0))
-
-    def contribution_of(self, name: str, value: object) -> float:
-        """The same for one plain value."""
-        if name in self.slopes:
-            return 0.0 if value is None else value * self.slopes[name]
-        return self.offsets.get(name, {}).get(value, 0.0)
-
-    def value(self) -> Column:
-        return total(self.contribution(name, col(name)) for name in [*self.slopes, *self.offsets]) + self.intercept
+# The most numeric columns, and the most levels, that are solved from one covariance matrix.
+NARROW_WIDTH = 1024
 
 
 @dataclass(eq=False)
 class LinearModel(FittedModel):
     """Adds ``prediction``. ``mse`` is the training error; ``powers`` maps derived features to (column, exponent)."""
 
+    kind = "linear"
+
     form: LinearForm
     n_rows: int
     mse: float
@@ -73,30 +37,46 @@ class LinearModel(FittedModel):
     def _transform(self, frame: DataFrame) -> DataFrame:
         return _with_powers(frame, self.powers).withColumn("prediction", self.form.value()).drop(*self.powers)
 
-    def coefficient_table(self, spark: SparkSession) -> DataFrame:
-        rows = [(term, weight, self.n_rows) for term, _, weight in self.form.terms()]
-        return small_table(spark, rows, "term string, coefficient double, n_rows bigint")
+    def predict_rows(self, rows: pa.Table) -> np.ndarray:
+        for name, (base, exponent) in self.powers.items():
+            rows = rows.append_column(name, [finite_numbers(rows[base]) ** exponent])
+        return self.form.values(rows)
+
+    def term_table(self, spark: SparkSession) -> DataFrame:
+        return small_table(spark, self.form.terms(), TERM_SCHEMA)
 
 
 def _with_powers(frame: DataFrame, powers: dict[str, tuple[str, int]]) -> DataFrame:
     return frame.withColumns({name: F.pow(col(base), exponent) for name, (base, exponent) in powers.items()})
 
 
-def fit_linear(frame: DataFrame, target: str, features: Sequence[str], penalty: float = 0.0) -> LinearModel:
+def fit_linear(
+    frame: DataFrame, target: str, features: Sequence[str], penalty: float = 0.0
+) -> LinearModel | WideLinearModel:
     """Minimise mean squared error + penalty * the sum of squared weights over the rows with finite numbers.
 
     Without a penalty each text column's first level is left to the intercept, so that the solution is unique.
+    Beyond ``NARROW_WIDTH`` the same optimum is found by conjugate gradients, and the model keeps its levels in a table.
     """
     numeric, text = numeric_and_text(frame, [target, *features])
     complete = frame.where(all_finite(numeric))
-    levels = {name: found if penalty else found[1:] for name, found in find_levels(complete, text).items()}
-    space = FeatureSpace(numeric, levels)
+    levels = _few_levels(complete, text) if len(numeric) <= NARROW_WIDTH else None
+    if levels is None:
+        return fit_wide_linear(complete, target, numeric[1:], text, penalty, per_row=True)
+    space = FeatureSpace(numeric, {name: found if penalty else found[1:] for name, found in levels.items()})
     moments = Moments.of(complete, space.coded(), space.width, space.expand)
     solution = moments.least_squares(0, range(1, space.width), penalty)
     mse = moments.squared_error(0, range(1, space.width), *solution)
     return LinearModel(LinearForm.of(space.parts[1:], *solution), moments.n_rows, mse)
 
 
+def _few_levels(frame: DataFrame, columns: Sequence[str]) -> dict[str, list[str]] | None:
+    try:
+        return find_levels(frame, columns, NARROW_WIDTH)
+    except TooLargeError:
+        return None
+
+
 class PolynomialRidge:
     """Fits and validates any number of ridge models on powers of the features, from one pass over each set.
 

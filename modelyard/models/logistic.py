@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from modelyard.functions.columns import col, constant, numeric_and_text, total
 from modelyard.functions.numbers import logistic
 from modelyard.models.base import FittedModel, NoRowsError
 from modelyard.models.features import FeatureSpace, Vectorizer, find_levels, level_number
-from modelyard.models.linear import LinearForm
+from modelyard.models.forms import LinearForm
 from modelyard.models.moments import solve_symmetric
 from modelyard.plans.passes import Blocks, list_matrix
 from modelyard.plans.sizing import spread
@@ -37,6 +38,8 @@ class LogisticModel(FittedModel):
     ``forms`` holds the log-odds of every class but the first against the first.
     """
 
+    kind = "logistic"
+
     classes: list[str]
     forms: list[LinearForm]
     converged: bool = True
@@ -60,6 +63,11 @@ class LogisticModel(FittedModel):
         (form,) = self.forms
         return logistic(form.value())
 
+    def predict_rows(self, rows: pa.Table) -> np.ndarray:
+        """The probability of the last class."""
+        log_odds = np.array([np.zeros(len(rows)), *[form.values(rows) for form in self.forms]])
+        return np.exp(log_odds[-1] - np.logaddexp.reduce(log_odds))
+
 
 def fit_logistic(frame: DataFrame, label: str, features: Sequence[str], penalty: float) -> LogisticModel:
     """Minimise mean log loss + penalty * the sum of squared weights, intercepts excepted, on unscaled inputs.

@@ -16,7 +16,7 @@ from modelyard.functions.draws import keyed_uniform
 from modelyard.functions.flags import threshold_label
 from modelyard.functions.numbers import comparable, logistic
 from modelyard.models.base import FittedModel
-from modelyard.models.linear import LinearForm
+from modelyard.models.forms import LinearForm
 from modelyard.plans.sizing import lookup
 from modelyard.plans.workspace import as_table
 
