@@ -2,7 +2,7 @@
 
 import logging
 import re
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -21,10 +21,11 @@ logger = logging.getLogger(__name__)
 class _Recorder(logging.Handler):
     """Gives each line to the recording that the writing thread has open, if any."""
 
-    recording: ContextVar[list[str]] = ContextVar("recording")
+    recording: ContextVar[Callable[[str], None] | None] = ContextVar("recording", default=None)
 
     def emit(self, record: logging.LogRecord) -> None:
-        self.recording.get([]).append(f"{record.getMessage()}\n")
+        if store := self.recording.get():
+            store(f"{record.getMessage()}\n")
 
 
 _RECORDER = _Recorder()
@@ -32,14 +33,20 @@ _RECORDER = _Recorder()
 
 @contextmanager
 def recorded_log(folder: Folder, name: str) -> Iterator[None]:
-    """Store what the calling thread writes to the training log meanwhile, also if it fails."""
+    """Store what the calling thread writes to the training log meanwhile, each line as soon as it is written."""
+    lines = []
+
+    def store(line: str) -> None:
+        lines.append(line)
+        folder.write_text(name, "".join(lines))
+
+    store("")
     training_log.addHandler(_RECORDER)
-    opened = _RECORDER.recording.set(lines := [])
+    opened = _RECORDER.recording.set(store)
     try:
         yield
     finally:
         _RECORDER.recording.reset(opened)
-        folder.write_text(name, "".join(lines))
 
 
 class LogTuner(Tuner):
