@@ -3,33 +3,41 @@
 from collections.abc import Sequence
 from dataclasses import asdict
 from functools import partial
+from itertools import cycle
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import mapped
 from modelyard.functions.numbers import is_finite, squared_error
 from modelyard.jobs import inputs
 from modelyard.jobs.inputs import MEASUREMENTS, PLANT_FEATURES, PLANT_NUMBERS, PLANT_TARGET
-from modelyard.models.base import NoRowsError, saved_and_reloaded
+from modelyard.models.base import FittedModel, NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostingSettings, fit_boosted_trees
 from modelyard.models.chain import Chain, fit_chain
 from modelyard.models.components import fit_principal_axes
 from modelyard.models.cut_forest import fit_cut_forest
-from modelyard.models.features import fit_imputer, fit_standardizer
+from modelyard.models.features import find_levels, fit_imputer, fit_standardizer
 from modelyard.models.inferred import infer_channel
 from modelyard.models.linear import fit_linear
 from modelyard.models.logistic import fit_logistic
 from modelyard.models.neighbors import predict_by_neighbors
+from modelyard.models.splines import fit_splines
+from modelyard.models.store import ModelStore
 from modelyard.operators import metrics
 from modelyard.operators.splits import TRAIN_TEST, TRAIN_VALIDATION_TEST, in_split, weighted_split
+from modelyard.plans.parallel import in_parallel
 from modelyard.plans.sizing import small_table, spread
-from modelyard.plans.workspace import output_folder
+from modelyard.plans.workspace import as_table, discard, output_folder
 
 KEY = "specimen_id"
 BOOSTING = BoostingSettings("squared", num_round=100, max_depth=5, eta=0.2, subsample=0.8, patience=5)
 SPECIES_PENALTY = 0.0001
 CHAIN_PENALTY = 0.01
 CHANNEL_PENALTY = 0.001
+SEGMENT_BOOSTING = BoostingSettings("squared", num_round=100, max_depth=5, eta=0.2, min_improvement=0.005)
+SEGMENT_PENALTY = 0.001
+SEGMENTS_AT_A_TIME = 6
 INFERRED_TERM_SCHEMA = "term string, inferred_type string, coefficient double, n_rows bigint"
 GCV_SCHEMA = "n_rows bigint, mse double, gcv double"
 
@@ -44,7 +52,7 @@ def linear_regression(spark: SparkSession, data_dir: str, output_dir: str | None
     """List the least-squares coefficients of sepal length on the other measurements and the species."""
     model = fit_linear(_identified_plants(spark, data_dir), PLANT_TARGET, PLANT_FEATURES)
     output_folder(spark, output_dir, "plant-regression").save_model("model", model)
-    return model.coefficient_table(spark)
+    return model.term_table(spark).select("term", "coefficient", F.lit(model.n_rows).cast("bigint").alias("n_rows"))
 
 
 @inputs.empty_without_rows(INFERRED_TERM_SCHEMA)
@@ -63,8 +71,9 @@ def train_on_inferred_channel(
     features = [name for name in parser.kinds if name != target]
     model = fit_linear(parser.transform(lines), target, features, CHANNEL_PENALTY)
     output_folder(spark, output_dir, "inferred-channel").save_model("model", Chain([parser, model]))
-    terms = [(term, parser.kinds.get(column), weight, model.n_rows) for term, column, weight in model.form.terms()]
-    return small_table(spark, terms, INFERRED_TERM_SCHEMA)
+    kind = mapped(F.col("column"), parser.kinds, "string").alias("inferred_type")
+    n_rows = F.lit(model.n_rows).cast("bigint").alias("n_rows")
+    return model.term_table(spark).select("term", kind, "coefficient", n_rows)
 
 
 @inputs.empty_without_rows("specimen_id bigint, species string, actual double, prediction double, squared_error double")
@@ -184,3 +193,31 @@ def chained_model_score(spark: SparkSession, data_dir: str, output_dir: str | No
     except NoRowsError:
         scored = rows.withColumn("prediction", F.lit(None).cast("double"))
     return scored.select(KEY, "split", "prediction")
+
+
+def route_by_species(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Give each species its own model of sepal length, store them all, and score every specimen with that of its own.
+
+    In order of their names the species get boosted trees, a ridge regression and splines, in turn. A specimen whose
+    species is null or has no training rows gets no prediction.
+    """
+    rows = weighted_split(inputs.measured_plants(spark, data_dir), KEY, TRAIN_TEST)
+    # Sorted by species, each fit can skip the parts of the files that hold only others.
+    train = as_table(rows.where(in_split("train")).sortWithinPartitions("species"))
+    learners = cycle(
+        [
+            lambda own: fit_boosted_trees(own, None, F.col(PLANT_TARGET), PLANT_NUMBERS, F.col(KEY), SEGMENT_BOOSTING),
+            lambda own: fit_linear(own, PLANT_TARGET, PLANT_NUMBERS, SEGMENT_PENALTY),
+            lambda own: fit_splines(own, PLANT_TARGET, PLANT_NUMBERS, degree=2),
+        ]
+    )
+    segments = dict(zip(find_levels(train, ["species"])["species"], learners))
+
+    def fit(species: str) -> FittedModel:
+        return segments[species](train.where(F.col("species") == species))
+
+    models = dict(zip(segments, in_parallel(spark, fit, segments, SEGMENTS_AT_A_TIME)))
+    discard(train)
+    store = ModelStore(output_folder(spark, output_dir, "species-models") / "models").write(models)
+    scored = store.score(rows.drop(PLANT_TARGET), "species", KEY)
+    return scored.select(KEY, "split", "species", "model_kind", "prediction")

@@ -1,7 +1,7 @@
 """Closing the loop: new models from the traffic that the live ones answered."""
 
+from dataclasses import asdict
 from datetime import UTC, datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,17 +10,18 @@ from modelyard.functions.flags import flag_equals
 from modelyard.jobs import inputs
 from modelyard.jobs.marketing import LOGISTIC_FEATURES, LOGISTIC_PENALTY
 from modelyard.models.base import saved_and_reloaded
-from modelyard.models.features import find_levels, level_number
-from modelyard.models.logistic import LogisticModel, fit_logistic
-from modelyard.operators.labels import attach_labels, distinct_requests, judged_predictions
+from modelyard.models.grouped_logistic import fit_logistic_by
+from modelyard.models.store import ModelStore
+from modelyard.models.wide_linear import fit_wide_linear
+from modelyard.operators.labels import REQUEST_KEY, attach_labels, distinct_requests, judged_predictions
 from modelyard.operators.metrics import binary_quality
-from modelyard.plans.parallel import in_parallel, side_by_side
-from modelyard.plans.sizing import small_table
+from modelyard.plans.parallel import side_by_side
 from modelyard.plans.workspace import output_folder
 
 CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
-FITS_AT_A_TIME = 4
-COMPARISON_SCHEMA = "endpoint string, n_train bigint, n_test bigint, live_auc double, new_auc double"
+TRAFFIC_IDENTIFIERS = ("caller_id", "source_ip", "variant")
+# Pulls a level's weight towards 0 as hard as ten requests that need no correction would.
+TRAFFIC_PENALTY = 10.0
 
 
 def retrain_from_capture(
@@ -28,49 +29,46 @@ def retrain_from_capture(
 ) -> DataFrame:
     """Fit a logistic model per endpoint on what was known at the cutoff, and compare it with the live one afterwards.
 
-    Training sees neither requests nor labels that arrived from the cutoff on. The channels ``train`` and ``test`` and
-    the models are stored by endpoint number, and ``fits.json`` names each one's endpoint and says if it converged.
+    Training sees neither requests nor labels that arrived from the cutoff on. All endpoints are fitted in the same
+    passes. The store ``models`` has each one's model under its name, and the table ``fits`` says if it converged.
     """
     output = output_folder(spark, output_dir, "retraining")
     captured, truth = inputs.captured(spark, data_dir), inputs.truth(spark, data_dir)
-    endpoints = find_levels(captured, ["endpoint"])["endpoint"]
     never_contacted = flag_equals(F.col("features.pdays"), inputs.NEVER_CONTACTED).alias("no_previous_contact")
-    columns = level_number("endpoint", endpoints).alias("endpoint_no"), "features.*", never_contacted
+    columns = "endpoint", "features.*", never_contacted
 
     known = distinct_requests(captured.where((F.col("ts") < cutoff) & (F.col("logged_at") < cutoff)), *columns)
     earlier = attach_labels(known, truth.where(F.col("label_ts") < cutoff), "inner")
     later = judged_predictions(captured.where(F.col("ts") >= cutoff), truth, *columns)
     train, test = side_by_side(
-        spark,
-        lambda: output.write_table("train", earlier, ["endpoint_no"]),
-        lambda: output.write_table("test", later, ["endpoint_no"]),
+        spark, lambda: output.write_table("train", earlier), lambda: output.write_table("test", later)
     )
-    sizes = train.groupBy("endpoint_no").agg(F.count("*"), F.min("label") < F.max("label")).collect()
-    n_train, learnable = {number: n for number, n, _ in sizes}, sorted(number for number, _, both in sizes if both)
+    fits = fit_logistic_by(train, "endpoint", "label", LOGISTIC_FEATURES, LOGISTIC_PENALTY, REQUEST_KEY)
+    store = ModelStore(output / "models").write({}, fits)
+    output.write_table("fits", fits.select(F.col("route").alias("endpoint"), "n_rows", "converged", "passes"))
 
-    def fit(number: int) -> LogisticModel:
-        model = fit_logistic(train.where(F.col("endpoint_no") == number), "label", LOGISTIC_FEATURES, LOGISTIC_PENALTY)
-        return saved_and_reloaded(model, output, f"models/{number}")
+    n_train = train.groupBy("endpoint").agg(F.count("*").alias("n_train"))
+    endpoints = captured.select("endpoint").distinct().join(n_train, "endpoint", "left")
+    comparison = endpoints.join(_quality(store.score(test, "endpoint", REQUEST_KEY)), "endpoint", "left")
+    return output.write_table("comparison", comparison.fillna(0, ["n_train", "n_test"]))
 
-    models = dict(zip(learnable, in_parallel(spark, fit, learnable, FITS_AT_A_TIME)))
-    fits = {number: {"endpoint": endpoints[number - 1], "converged": models[number].converged} for number in models}
-    output.write_json("fits.json", fits)
 
-    quality = _quality(test, models)
-    rows = [
-        (endpoint, n_train.get(number, 0), *quality.get((number, "live"), (0, None)))
-        + quality.get((number, "new"), (0, None))[1:]
-        for number, endpoint in enumerate(endpoints, start=1)
-    ]
-    return output.write_table("comparison", small_table(spark, rows, COMPARISON_SCHEMA))
+def _quality(scored: DataFrame) -> DataFrame:
+    both = scored.selectExpr("endpoint", "label", "stack(2, 'live', score, 'new', prediction) AS (model, score)")
+    quality = binary_quality(both, F.col("label"), F.col("score"), ["endpoint", "model"])
+    aucs = [F.max(F.when(F.col("model") == name, F.col("auc"))).alias(f"{name}_auc") for name in ("live", "new")]
+    return quality.groupBy("endpoint").agg(F.max("n_rows").alias("n_test"), *aucs)
 
 
-def _quality(test: DataFrame, models: dict[int, LogisticModel]) -> dict[tuple[int, str], tuple[int, float | None]]:
-    """The number of requests and the AUC, by endpoint number and 'live' or 'new'."""
-    scored = [test.select("endpoint_no", F.lit("live").alias("model"), "label", "score")]
-    for number, model in models.items():
-        own = test.where(F.col("endpoint_no") == number)
-        scored.append(own.select("endpoint_no", F.lit("new"), "label", model.positive_probability()))
-    by = ["endpoint_no", "model"]
-    quality = binary_quality(reduce(DataFrame.union, scored), F.col("label"), F.col("score"), by)
-    return {row[:2]: row[2:] for row in quality.select(*by, "n_rows", "auc").collect()}
+@inputs.empty_without_rows("term string, n_rows bigint, coefficient double")
+def traffic_effects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find how far each caller, address and variant shifts outcomes beyond the live score, in one ridge regression.
+
+    Every level gets a weight, however rare. The saved model scores raw requests, and ``fit.json`` says if it converged.
+    """
+    output = output_folder(spark, output_dir, "traffic-effects")
+    judged = judged_predictions(inputs.captured(spark, data_dir), inputs.truth(spark, data_dir), *TRAFFIC_IDENTIFIERS)
+    fitted = fit_wide_linear(judged, "label", ["score"], TRAFFIC_IDENTIFIERS, TRAFFIC_PENALTY)
+    model = saved_and_reloaded(fitted, output)
+    output.write_json("fit.json", asdict(model.solution) | {"n_levels": model.levels.n_levels, "mse": model.mse})
+    return model.term_table(spark).select("term", "n_rows", "coefficient")
