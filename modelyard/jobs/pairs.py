@@ -5,19 +5,26 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import all_of
+from modelyard.functions.draws import keyed_uniform
 from modelyard.functions.flags import threshold_label
 from modelyard.functions.numbers import is_finite
 from modelyard.jobs import inputs
-from modelyard.models.base import saved_and_reloaded
+from modelyard.models.base import NoRowsError, saved_and_reloaded
+from modelyard.models.interactions import InteractionSettings, fit_interactions
 from modelyard.models.pairs import fit_factorization_machine, fit_pair_anomaly, fit_pair_embeddings
 from modelyard.operators.labels import distinct_requests
 from modelyard.operators.metrics import regression_report
 from modelyard.operators.splits import TRAIN_TEST, in_split, weighted_split
+from modelyard.plans.sizing import lookup, spread
 from modelyard.plans.workspace import as_table, output_folder
 from modelyard.sources.tables import read_table
 
 # From this rating upwards, two words count as alike.
 ALIKE_RATING = 5
+SIDE_VECTORS = {"word_a": "vector_a", "word_b": "vector_b"}
+# The share of all words whose ratings may be learned from, when a model is judged on words that it never saw.
+KNOWN_WORDS = 0.85
 
 
 def _ratings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,6 +43,28 @@ def factorization_machines(spark: SparkSession, data_dir: str, output_dir: str |
     return model.transform(rows).select("rating_id", "split", "label", "score")
 
 
+def rate_unseen_words(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict ratings from both words and their stored vectors, so that words that nobody rated get one too.
+
+    The test split holds every rating of some held-out words. A word without a complete vector counts as all zeros.
+    """
+    is_known = all_of(keyed_uniform(42, F.col(word)) < KNOWN_WORDS for word in SIDE_VECTORS)
+    rows = spread(_ratings(spark, data_dir), "rating_id")
+    rows = rows.withColumn("split", F.when(is_known, "train").otherwise("test"))
+    vectors = as_table(inputs.complete_vectors(spark, data_dir).select("word", "vector"))
+    for word, vector in SIDE_VECTORS.items():
+        rows = lookup(rows, vectors.toDF(word, vector), [word], ["rating_id"])
+
+    features, output = [*SIDE_VECTORS, *SIDE_VECTORS.values()], output_folder(spark, output_dir, "rating-model")
+    try:
+        fitted = fit_interactions(rows.where(in_split("train")), "rating", features, InteractionSettings("squared"))
+        output.write_json("fit.json", asdict(fitted.minimum))
+        scored = saved_and_reloaded(fitted, output).transform(rows)
+    except NoRowsError:
+        scored = rows.withColumn("prediction", F.lit(None).cast("double"))
+    return scored.select("rating_id", "split", F.col("rating").alias("actual"), "prediction")
+
+
 def pair_embeddings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Learn a vector for each word on each side, so that dot products predict ratings, and report the test error."""
     output, rows = output_folder(spark, output_dir, "pair-embeddings"), _ratings(spark, data_dir)

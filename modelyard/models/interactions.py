@@ -1,33 +1,202 @@
-"""Factorization machines over ordinary feature columns. For two columns of unboundedly many names, see ``pairs``."""
+"""Second-order factorization machines (Rendle, 2010) over any mix of identifier, number and vector columns.
+
+Every input has a weight and a few factors, and every two inputs interact by the dot product of their factors. MLlib's
+learner sends all of those to every task. Here the levels' parameters are a table, and only those of the numbers are
+shared. The rows are dealt into blocks once, and each step of the search is one pass over them.
+"""
+
+from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
+
+from modelyard.functions.columns import col, numeric_and_text
+from modelyard.functions.draws import mixed, mixed_uniform
+from modelyard.functions.numbers import is_finite
+from modelyard.models.base import FittedModel, NoRowsError
+from modelyard.models.gradients import LOSSES
+from modelyard.models.levels import LevelTable
+from modelyard.models.quasi_newton import Minimum, minimize, search_state
+from modelyard.plans.exchange import Block, Exchange
+from modelyard.plans.passes import fold_batches, list_matrix
+from modelyard.plans.tasks import ship_package
+from modelyard.plans.workspace import as_table, discard
+
+INITIAL_SPREAD = 0.1
+# The loss's largest second derivative, and the factor that makes its first derivative the error of the prediction.
+CURVATURES = {"squared": 1.0, "logistic": 0.25}
+LOSS_FACTORS = {"squared": 0.5, "logistic": 1.0}
+
+
+@dataclass(frozen=True)
+class InteractionSettings:
+    """``penalty`` weighs half the squared parameters against the summed loss, so it matters less as the data grows.
+
+    It applies to standardised numbers and, with the squared loss, to a standardised label.
+    """
+
+    objective: str
+    factors: int = 8
+    penalty: float = 5.0
+    tolerance: float = 0.002
+    max_passes: int = 300
+    seed: int = 0
+
+    def __post_init__(self) -> None:
+        if self.objective not in LOSSES:
+            raise ValueError(f"objective must be one of {list(LOSSES)}, not {self.objective!r}")
+        if min(self.factors, self.max_passes) < 1 or self.penalty < 0:
+            raise ValueError("factors and max_passes must be positive, and the penalty cannot be negative")
+
+
+@dataclass(frozen=True)
+class Scaling:
+    """Centres numbers and gives each column, whether it holds one number or a vector, a total variance of 1."""
+
+    means: np.ndarray
+    scales: np.ndarray
+
+    @classmethod
+    def of(cls, rows: DataFrame, lengths: dict[str, int]) -> Scaling:
+        def powers(batch: pa.RecordBatch) -> list:
+            numbers = _finite_or_zero(list_matrix(batch[0]))
+            return [len(numbers), numbers.sum(axis=0), (numbers**2).sum(axis=0)]
+
+        n_rows, sums, squares = fold_batches(rows.select(_numbers(rows, lengths).alias("numbers")), powers)
+        means, variances = sums / n_rows, squares / n_rows - (sums / n_rows) ** 2
+        varies = variances > 1e-12 * means**2
+        return cls(means, varies * np.sqrt(_shares(lengths) / np.where(varies, variances, 1)))
+
+    def apply(self, numbers: np.ndarray) -> np.ndarray:
+        """With a first column of ones, whose weight is the intercept."""
+        return np.column_stack([np.ones(len(numbers)), (_finite_or_zero(numbers) - self.means) * self.scales])
+
+
+@dataclass(eq=False)
+class FactorizationMachine(FittedModel):
+    """Adds ``prediction``: a number, or the probability of label 1.
+
+    Null and unseen levels set no flag. A missing number counts as 0, and a vector is cut or filled with zeros to its
+    length in ``lengths``. A row of ``shared`` or of the levels' ``values`` holds a weight and then the factors.
+    """
 
-from pyspark.ml.classification import FMClassifier
-from pyspark.ml.regression import FMRegressor
-from pyspark.sql import DataFrame
+    kind = "factorization"
 
-from modelyard.functions.columns import col
-from modelyard.models.chain import Chain
-from modelyard.models.features import FeatureSpace, Vectorizer
+    objective: str
+    lengths: dict[str, int]
+    scaling: Scaling
+    shared: np.ndarray
+    levels: LevelTable
+    label_mean: float
+    label_scale: float
+    minimum: Minimum
 
-LEARNERS = {"logistic": FMClassifier, "squared": FMRegressor}
+    def _transform(self, frame: DataFrame) -> DataFrame:
+        scaling, shared, loss = self.scaling, self.shared, LOSSES[self.objective]
+
+        @F.arrow_udf("double")
+        def predict(numbers: pa.Array, by_level: pa.Array) -> pa.Array:
+            own = list_matrix(by_level).reshape(len(numbers), -1, shared.shape[1])
+            # Unlike a matrix product, einsum adds in the same order for every row, so equal rows get equal outputs.
+            margins, _ = _margins(scaling.apply(list_matrix(numbers)), shared, own, partial(np.einsum, "ij,jk->ik"))
+            return pa.array(loss.predict(margins))
+
+        ship_package(frame.sparkSession)
+        zeros = F.array_repeat(F.lit(0.0), shared.shape[1])
+        by_level = F.flatten(F.transform("_parameters", lambda values: F.coalesce(values, zeros)))
+        prediction = self.label_mean + self.label_scale * predict(_numbers(frame, self.lengths), by_level)
+        supplied = self.levels.attach(frame, "values", "_parameters", shared.shape[1])
+        return supplied.withColumn("prediction", prediction).drop("_parameters")
 
 
 def fit_interactions(
-    frame: DataFrame,
-    label: str,
-    features: Sequence[str],
-    objective: str,
-    factors: int = 8,
-    passes: int = 100,
-    step_size: float = 0.1,
-    seed: int = 0,
-) -> Chain:
-    """Learn low-rank pairwise interactions of numeric and dummy-coded columns. The model adds ``prediction``."""
-    if objective not in LEARNERS:
-        raise ValueError(f"objective must be one of {tuple(LEARNERS)}, not {objective!r}")
-    labelled = frame.where(col(label).isNotNull())
-    vectorizer = Vectorizer(FeatureSpace.of(labelled, features))
-    learner = LEARNERS[objective](factorSize=factors, maxIter=passes, stepSize=step_size, seed=seed)
-    rows = vectorizer.transform(labelled).select("features", col(label).cast("double").alias("label"))
-    return Chain([vectorizer, learner.fit(rows)])
+    frame: DataFrame, label: str, features: Sequence[str], settings: InteractionSettings
+) -> FactorizationMachine:
+    """Fit on the rows with a finite label. Numbers and arrays of them are inputs; all other columns are identifiers."""
+    numeric, others = numeric_and_text(frame, features)
+    vectors = [name for name in others if isinstance(frame.schema[name].dataType, ArrayType)]
+    identifiers, target = [name for name in others if name not in vectors], col(label).cast("double")
+    rows = as_table(frame.where(is_finite(target)).select(*map(col, features), target.alias("_label")))
+    longest = [F.coalesce(F.max(F.array_size(col(name))), F.lit(0)) for name in vectors]
+    n_rows, mean, deviation, *sizes = rows.agg(F.count("*"), F.avg("_label"), F.stddev_pop("_label"), *longest).first()
+    if n_rows == 0:
+        raise NoRowsError(f"no rows with a {label}")
+    lengths, levels = dict.fromkeys(numeric, 1) | dict(zip(vectors, sizes)), LevelTable.of(rows, identifiers)
+    centre, scale = (mean, deviation or 1.0) if settings.objective == "squared" else (0.0, 1.0)
+
+    standardised, scaling = ((F.col("_label") - centre) / scale).alias("label"), Scaling.of(rows, lengths)
+    columns = F.col("_ids").alias("ids"), _numbers(rows, lengths).alias("inputs"), standardised
+    squares = n_rows * np.append(1, _shares(lengths))
+    shared = _start(settings, -1 - np.arange(len(squares)), squares, is_penalised=np.arange(len(squares)) > 0)
+    width, prepare = 1 + settings.factors, {"inputs": lambda numbers: scaling.apply(numbers).astype(np.float32)}
+    sizes = n_rows, {"ids": levels.n_levels}, len(squares) + width * len(identifiers), shared.shape[1]
+    with Exchange.over(levels.attach(rows, "id", "_ids").select(*columns), *sizes, prepare=prepare) as exchange:
+        exchange.start("ids", lambda ids: ids[:, None])
+        exchange.sweep({}, lambda block: (block.sums("ids", [1.0]), []), "ids", partial(_start_levels, settings))
+        derivatives = partial(_derivatives, settings.objective)
+        weights, minimum = minimize(exchange, "ids", shared, derivatives, settings.tolerance, settings.max_passes)
+        levels = levels.with_values(exchange.table("ids", slice(width)))
+    discard(rows)
+    return FactorizationMachine(settings.objective, lengths, scaling, weights, levels, centre, scale, minimum)
+
+
+def _numbers(frame: DataFrame, lengths: dict[str, int]) -> Column:
+    def fitted(name: str, length: int) -> Column:
+        values = col(name) if isinstance(frame.schema[name].dataType, ArrayType) else F.array(col(name))
+        zeros = F.array_repeat(F.lit(0.0), length)
+        return F.coalesce(F.slice(F.concat(values.cast("array<double>"), zeros), 1, length), zeros)
+
+    return F.concat(F.array().cast("array<double>"), *[fitted(*item) for item in lengths.items()])
+
+
+def _finite_or_zero(numbers: np.ndarray) -> np.ndarray:
+    return np.where(np.isfinite(numbers), numbers, 0.0)
+
+
+def _shares(lengths: dict[str, int]) -> np.ndarray:
+    """Each number's share of its column's variance."""
+    return np.array([1 / length for length in lengths.values() for _ in range(length)])
+
+
+def _start(
+    settings: InteractionSettings, ids: np.ndarray, squares: np.ndarray, is_penalised: np.ndarray | bool = True
+) -> np.ndarray:
+    """Weights of 0 and small factors drawn from the ids. ``squares`` sums each input's square over all rows."""
+    keys = mixed(ids.astype(np.int64).view(np.uint64) + np.uint64(settings.seed << 40))[:, None]
+    factors = INITIAL_SPREAD * (2 * mixed_uniform(keys + np.arange(settings.factors, dtype=np.uint64)) - 1)
+    weights = np.column_stack([np.zeros(len(ids)), factors * np.reshape(is_penalised, (-1, 1))])
+    return search_state(weights, CURVATURES[settings.objective] * squares, settings.penalty * is_penalised)
+
+
+def _start_levels(settings: InteractionSettings, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, list]:
+    return _start(settings, ids[:, 0], counts[:, 0]), []
+
+
+def _margins(inputs: np.ndarray, shared: np.ndarray, own: np.ndarray, product=np.matmul) -> tuple[np.ndarray, ...]:
+    """Each row's output before the link, and its sums of weights and factors. ``own`` has its levels' parameters."""
+    sums = product(inputs, shared) + own.sum(axis=1)
+    with_itself = product(inputs**2, (shared[:, 1:] ** 2).sum(axis=1, keepdims=True))[:, 0]
+    with_itself += (own[:, :, 1:] ** 2).sum(axis=(1, 2))
+    return sums[:, 0] + ((sums[:, 1:] ** 2).sum(axis=1) - with_itself) / 2, sums
+
+
+def _derivatives(objective: str, shared: np.ndarray, block: Block, by_level: np.ndarray) -> tuple[np.ndarray, list]:
+    inputs, labels, loss = block["inputs"], block["label"], LOSSES[objective]
+    margins, sums = _margins(inputs, shared.astype(inputs.dtype), by_level[block["ids"]])
+    errors = loss.predict(margins) - labels
+    sums[:, 0] = 1
+    pulls = errors[:, None] * sums
+    of_shared = (inputs.T @ pulls.astype(inputs.dtype)).astype(np.float64)
+    of_shared[:, 1:] -= shared[:, 1:] * (errors.astype(inputs.dtype) @ inputs**2)[:, None]
+    of_levels = block.sums("ids", pulls.T[:, :, None])
+    of_levels[:, 1:] -= by_level[:, 1:] * of_levels[:, :1]
+    # The column of ones interacts with nothing.
+    of_shared[0, 1:] = 0
+    return of_levels, [LOSS_FACTORS[objective] * loss.sums(margins, labels)[1], of_shared]

@@ -1,29 +1,28 @@
 """Models of pairs of names, such as rated word pairs or callers and their addresses.
 
-There is one vector per name, so the parameters grow with the data and are kept as tables. A fit alternates
-between the two sides. Each half-step joins the distinct pairs to the vectors and sums per name; the sums are
-formed in the tasks before the shuffle, so a name that occurs in most pairs is no burden on any one task.
+There is one vector per name, so the parameters grow with the data and are kept as tables. A fit alternates between
+the two sides. The distinct pairs are dealt into blocks once; a half-sweep sends each block the vectors of its names
+and gets one set of sums back per name, so a name that occurs in most pairs is no burden on any one task.
 """
 
 import logging
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
-from itertools import combinations_with_replacement
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col, total
-from modelyard.functions.numbers import logistic, squared_error
+from modelyard.functions.draws import mixed
+from modelyard.functions.numbers import logistic
 from modelyard.functions.vectors import dot
 from modelyard.models.base import FittedModel
-from modelyard.plans.passes import list_matrix, matrix_lists
+from modelyard.models.levels import LevelTable
+from modelyard.plans.exchange import ALL, Block, Exchange
 from modelyard.plans.sizing import hot_hashes, lookup
-from modelyard.plans.tasks import ship_package
 from modelyard.plans.workspace import as_table, discard
 
 OTHER_SIDE = {"a": "b", "b": "a"}
@@ -32,6 +31,10 @@ WARM_UP_SWEEPS = 4
 
 logger = logging.getLogger(__name__)
 
+# Given both vectors of each pair, its number of rows and their total: the prediction, and the inputs x, the weight and
+# the pull with which the pair enters its own name's equations (sum(weight * x x') + penalty) v = sum(pull * x).
+type Terms = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, ...]]
+
 
 @dataclass(frozen=True)
 class Stopping:
@@ -131,15 +134,9 @@ def fit_pair_embeddings(
     mean, spread = pairs.mean_and_spread()
     # The first coordinates start out explaining the mean. The others start tiny, so that the strongest patterns
     # outgrow the noise before anything is fitted to it.
-    vectors = {"b": _initial_vectors(pairs, "b", [math.sqrt(abs(mean))], rank - 1, 0.002 * math.sqrt(spread), seed)}
-
-    def solve(side: str) -> DataFrame:
-        other = OTHER_SIDE[side]
-        rows = pairs.with_vectors(vectors, other).withColumns({"weight": F.col("n_rows"), "pull": F.col("total")})
-        inputs = [f"vector_{other}[{place}]" for place in range(rank)]
-        return _ridge_per_name(rows, side, inputs, penalty * spread * F.col("n_rows"))
-
-    convergence = _alternate(pairs, vectors, solve, dot("vector_a", "vector_b", range(rank)), stopping)
+    start = partial(_random_signs, [math.sqrt(abs(mean))], rank - 1, 0.002 * math.sqrt(spread), seed)
+    solve = partial(_solve_names, 0.0, penalty * spread)
+    vectors, convergence = _alternate(pairs, dict.fromkeys("ab", start), _least_squares_terms, solve, stopping)
     return PairEmbeddings({"a": left, "b": right}, vectors, rank, convergence)
 
 
@@ -160,20 +157,9 @@ def fit_factorization_machine(
     pairs = _Pairs(frame, left, right, col(label))
     share = min(max(pairs.mean_and_spread()[0], 1e-4), 1 - 1e-4)
     intercept = math.log(share / (1 - share))
-    vectors = {
-        "a": _initial_vectors(pairs, "a", [0.0], factors, 0.0, seed),
-        "b": _initial_vectors(pairs, "b", [0.0], factors, 0.5, seed),
-    }
-    chance = _factorized_probability(intercept, F.col("interaction"))
-    curvature, surprise = F.col("n_rows") * chance * (1 - chance), F.col("total") - F.col("n_rows") * chance
-
-    def solve(side: str) -> DataFrame:
-        rows = pairs.with_vectors(vectors, "ab").withColumn("interaction", _interaction(factors))
-        pull = curvature * (F.col(f"vector_{side}")[0] + F.col("interaction")) + surprise
-        inputs = ["1", *(f"vector_{OTHER_SIDE[side]}[{place}]" for place in range(1, factors + 1))]
-        return _ridge_per_name(rows.withColumns({"weight": curvature, "pull": pull}), side, inputs, F.lit(penalty))
-
-    convergence = _alternate(pairs, vectors, solve, _factorized_probability(intercept, _interaction(factors)), stopping)
+    starts = {side: partial(_random_signs, [0.0], factors, size, seed) for side, size in {"a": 0.0, "b": 0.5}.items()}
+    terms, solve = partial(_newton_terms, intercept), partial(_solve_names, penalty, 0.0)
+    vectors, convergence = _alternate(pairs, starts, terms, solve, stopping)
     return PairFactorizationMachine({"a": left, "b": right}, vectors, factors, intercept, convergence)
 
 
@@ -187,7 +173,11 @@ def fit_pair_anomaly(
     of communities grows.
     """
     pairs = _Pairs(frame, left, right, F.lit(0))
-    vectors = {"b": _initial_vectors(pairs, "b", [], dimensions, 1.0, seed)}
+    signs = F.transform(
+        F.array_repeat(F.lit(1.0), dimensions),
+        lambda size, place: F.when(F.xxhash64("name", place, F.lit(seed)) < 0, -size).otherwise(size),
+    )
+    vectors = {"b": as_table(pairs.table.select(F.col("b").alias("name")).distinct().withColumn("vector", signs))}
     # Damping the counts on one side keeps a very busy name from pulling all of its partners over to itself.
     weights = {"a": F.col("n_rows"), "b": F.log1p("n_rows")}
     summed = F.array(*[F.expr(f"sum(weight * partner[{place}])") for place in range(dimensions)])
@@ -212,64 +202,74 @@ def _factorized_probability(intercept: float, interaction: Column) -> Column:
 
 
 def _alternate(
-    pairs: _Pairs,
-    vectors: dict[str, DataFrame],
-    solve: Callable[[str], DataFrame],
-    prediction: Column,
-    stopping: Stopping,
-) -> Convergence:
-    """Replace each side's vectors in turn until the training error settles. More names take more sweeps."""
-    error = F.sum(F.col("n_rows") * squared_error(F.col("total") / F.col("n_rows"), prediction))
-    current = math.inf
+    pairs: _Pairs, starts: dict[str, Callable], terms: Terms, solve: Callable, stopping: Stopping
+) -> tuple[dict[str, DataFrame], Convergence]:
+    """Each side's table of ``name, n_rows, vector`` after as many sweeps as it takes. This uses up ``pairs``."""
+    names = LevelTable.of(pairs.table, list(OTHER_SIDE), F.col("n_rows"))
+    counts, first_ids = dict(zip(OTHER_SIDE, names.counts)), {"a": 0, "b": names.counts[0]}
+    ids = [(F.col("ids")[field] - first_ids[side]).alias(side) for field, side in enumerate(OTHER_SIDE)]
+    coded = names.attach(pairs.table, "id", "ids").select(*ids, "n_rows", "total")
+    width = starts["a"](np.arange(1)).size
+    with Exchange.over(coded, pairs.table.count(), counts, 4 * width, width**2) as exchange:
+        for side, start in starts.items():
+            exchange.start(side, start)
+        convergence = _sweep(exchange, terms, solve, stopping) if names.n_levels else Convergence(True, 0, 0.0)
+        left, right = (exchange.table(side).withColumn("id", F.col("id") + first_ids[side]) for side in OTHER_SIDE)
+        learned = names.with_values(left.union(right)).table
+
+    def vectors_of(field: int, side: str) -> DataFrame:
+        name = F.col("level").cast(pairs.table.schema[side].dataType).alias("name")
+        return learned.where(F.col("field") == field).select(name, "n_rows", F.col("values").alias("vector"))
+
+    discard(pairs.table)
+    return {side: vectors_of(field, side) for field, side in enumerate(OTHER_SIDE)}, convergence
+
+
+def _sweep(exchange: Exchange, terms: Terms, solve: Callable, stopping: Stopping) -> Convergence:
+    """Replace each side's vectors in turn until the training error, measured between the two halves, settles."""
+    error = math.inf
     for sweep in range(1, stopping.max_sweeps + 1):
-        for side in "ab":
-            outdated, vectors[side] = vectors.get(side), solve(side)
-            if outdated is not None:
-                discard(outdated)
-        if sweep >= min(WARM_UP_SWEEPS, stopping.max_sweeps):
-            previous, current = current, pairs.with_vectors(vectors, "ab").agg(error).first()[0] or 0.0
-            if current >= (1 - stopping.tolerance) * previous:
-                return Convergence(True, sweep, current)
+        previous = error
+        for side, other in OTHER_SIDE.items():
+            (error,), _ = exchange.sweep({side: ALL, other: ALL}, partial(_equations, terms, side), side, solve)
+        if sweep > WARM_UP_SWEEPS and error >= (1 - stopping.tolerance) * previous:
+            return Convergence(True, sweep, float(error))
     logger.warning("the training error had not settled after %d sweeps", stopping.max_sweeps)
-    return Convergence(False, stopping.max_sweeps, current)
+    return Convergence(False, stopping.max_sweeps, float(error))
 
 
-def _initial_vectors(
-    pairs: _Pairs, side: str, head: Sequence[float], n_random: int, scale: float, seed: int
-) -> DataFrame:
-    """``name, vector``: the fixed head, then random signs of the given size drawn from the name."""
-    signs = F.transform(
-        F.array_repeat(F.lit(float(scale)), n_random),
-        lambda size, place: F.when(F.xxhash64("name", place, F.lit(seed)) < 0, -size).otherwise(size),
-    )
-    names = pairs.table.select(F.col(side).alias("name")).distinct()
-    return as_table(names.withColumn("vector", F.concat(F.lit(list(head)), signs)))
+def _random_signs(head: Sequence[float], n_random: int, size: float, seed: int, ids: np.ndarray) -> np.ndarray:
+    """The fixed head, then random signs of the given size drawn from the id."""
+    keys = mixed(ids.astype(np.uint64) + np.uint64(seed << 40))[:, None] + np.arange(n_random, dtype=np.uint64)
+    return np.hstack([np.tile(head, (len(ids), 1)), np.where(mixed(keys) & 1, size, -size)])
 
 
-def _ridge_per_name(rows: DataFrame, side: str, inputs: Sequence[str], penalty: Column) -> DataFrame:
-    """``name, n_rows, vector``, where a name's vector v solves (sum(weight * x x') + penalty) v = sum(pull * x).
+def _least_squares_terms(own: np.ndarray, other: np.ndarray, n_rows: np.ndarray, totals: np.ndarray) -> tuple:
+    return np.vecdot(own, other), other, n_rows, totals
 
-    ``rows`` has the columns ``weight`` and ``pull``, and ``inputs`` holds the SQL expression of each entry of x.
-    """
 
-    def sums(terms: Iterable[str]) -> Column:
-        return F.expr("array(" + ", ".join(f"sum({term})" for term in terms) + ")")
+def _newton_terms(intercept: float, own: np.ndarray, other: np.ndarray, n_rows: np.ndarray, ones: np.ndarray) -> tuple:
+    inputs = np.column_stack([np.ones(len(other)), other[:, 1:]])
+    own_part = np.vecdot(own, inputs)
+    chances = (1 + np.tanh((intercept + own_part + other[:, 0]) / 2)) / 2
+    curvature = n_rows * chances * (1 - chances)
+    return chances, inputs, curvature, curvature * own_part + ones - n_rows * chances
 
-    products = (f"weight * {left} * {right}" for left, right in combinations_with_replacement(inputs, 2))
-    equations = rows.groupBy(F.col(side).alias("name")).agg(
-        F.sum("n_rows").alias("n_rows"),
-        sums(products).alias("triangle"),
-        sums(f"pull * {value}" for value in inputs).alias("right_side"),
-    )
-    ship_package(rows.sparkSession)
-    vector = F.arrow_udf(_solve_all, "array<double>")("triangle", "right_side", penalty)
-    return as_table(equations.select("name", "n_rows", vector.alias("vector")))
-
-
-def _solve_all(triangle: pa.Array, right_side: pa.Array, penalty: pa.Array) -> pa.Array:
-    targets = list_matrix(right_side)
-    rows, columns = np.triu_indices(targets.shape[1])
-    matrices = np.empty((*targets.shape, targets.shape[1]))
-    matrices[:, rows, columns] = matrices[:, columns, rows] = list_matrix(triangle)
-    matrices += penalty.to_numpy()[:, None, None] * np.eye(targets.shape[1])
-    return matrix_lists(np.linalg.solve(matrices, targets[..., None])[..., 0])
+
+def _equations(terms: Terms, side: str, block: Block, own: np.ndarray, other: np.ndarray) -> tuple[np.ndarray, list]:
+    """For each name its rows, its right side and one triangle of its matrix; and the squared error of all pairs."""
+    n_rows, totals = block["n_rows"], block["total"]
+    predictions, inputs, weight, pull = terms(own[block[side]], other[block[OTHER_SIDE[side]]], n_rows, totals)
+    inputs = np.ascontiguousarray(inputs.T)
+    triangle = (weight * inputs[row] * inputs[column] for row, column in zip(*np.triu_indices(len(inputs))))
+    sums = np.hstack([block.sums(side, [n_rows, *(pull * inputs)]), block.sums(side, triangle)])
+    return sums, [n_rows @ (totals / n_rows - predictions) ** 2]
+
+
+def _solve_names(penalty: float, penalty_per_row: float, vectors: np.ndarray, sums: np.ndarray) -> tuple:
+    n_rows, right_sides, triangles = np.hsplit(sums, [1, 1 + vectors.shape[1]])
+    rows, columns = np.triu_indices(vectors.shape[1])
+    matrices = np.empty((*vectors.shape, vectors.shape[1]))
+    matrices[:, rows, columns] = matrices[:, columns, rows] = triangles
+    matrices += (penalty + penalty_per_row * n_rows)[:, None] * np.eye(vectors.shape[1])
+    return np.linalg.solve(matrices, right_sides[..., None])[..., 0], []
