@@ -4,6 +4,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from modelyard.plans.copies import drop_copies, number_copies
 from modelyard.plans.parallel import in_parallel
 from modelyard.plans.quantiles import quantile_bins
 from modelyard.plans.sampling import sample_rows
-from modelyard.plans.workspace import as_table, discard, shared_folder
+from modelyard.plans.workspace import as_table, discard, location, scratch_tables, shared_folder
 from tests.compare import rows_of
 
 
@@ -73,7 +74,7 @@ def test_blocks_outlive_their_cache(spark):
             assert doubled.fold(lambda block: [block.sum()]) == [9900]
             doubled.release()
             blocks.release()
-            assert doubled._blocks.isCheckpointed() and doubled.fold(lambda block: [block.sum()]) == [9900]
+            assert doubled._stored.isCheckpointed() and doubled.fold(lambda block: [block.sum()]) == [9900]
 
 
 def test_a_sample_ignores_partitioning_and_a_flood_of_copies(spark):
@@ -139,6 +140,20 @@ def test_shard_results_are_summed_in_a_tree(spark, monkeypatch, setting):
     assert parameters.unpacked(sums.toArrow()["numbers"]).tolist() == [[30, 10]] * 3
 
 
+def test_many_shards_share_a_file_and_each_lies_in_few_row_groups(spark, monkeypatch):
+    monkeypatch.setattr(parameters, "SHARDS_PER_FILE", 8)
+    monkeypatch.setattr(parameters, "ROW_GROUP_BYTES", 2**13)
+    shards = parameters.ShardedRows.store(spark.range(40_000).selectExpr("int(id % 20) AS shard", "xxhash64(id) AS x"))
+    footers = [pq.read_metadata(path.removeprefix("file:")) for path in shards.table.inputFiles()]
+    ranges = [footer.row_group(n).column(0).statistics for footer in footers for n in range(footer.num_row_groups)]
+    assert len(footers) == 3 and all(extent.max - extent.min <= 1 for extent in ranges)
+
+    one = spark.createDataFrame(pa.table(parameters.parameter_rows(np.arange(1), np.ones((1, 1)))))
+    needs = spark.range(20).selectExpr("int(id) AS shard", "0 AS id")
+    sizes = shards.visit(needs, one, 4, lambda shard: pa.record_batch({"size": [len(shard.rows)]}), "size long")
+    assert rows_of(sizes) == [(2000,)] * 20
+
+
 def test_only_its_own_tables_can_be_discarded(spark, folder):
     stored = as_table(spark.range(3))
     files = [Path(path.removeprefix("file:")) for path in stored.inputFiles()]
@@ -148,6 +163,14 @@ def test_only_its_own_tables_can_be_discarded(spark, folder):
         discard(folder.write_table("kept", spark.range(3)))
 
 
+def test_scratch_tables_go_when_their_block_ends(spark, folder):
+    earlier = as_table(spark.range(3))
+    with scratch_tables(spark):
+        inside = as_table(earlier.limit(2))
+        result = folder.write_table("result", inside)
+    assert not Path(location(inside)).exists() and (earlier.count(), result.count()) == (3, 2)
+
+
 def test_copies_are_dropped(table):
     rows = table("`a.b` string, key int", ("x", 1), ("x", 1), (None, 2))
     assert rows_of(drop_copies(rows, ["key"])) == [("x", 1), (None, 2)]
