@@ -156,7 +156,8 @@ def test_retraining_uses_only_what_was_known_at_the_cutoff(spark, data, tmp_path
             weights -= np.linalg.solve(hessian, inputs[train].T @ (chances - early[train]) + penalty @ weights)
         aucs = [rank_auc(late[test], scores) for scores in (rows.score[test], (inputs[test] * weights).sum(axis=1))]
         assert list(found.loc[endpoint]) == pytest.approx([train.sum(), test.sum(), *aucs], abs=1e-9)
-    assert all(fit["converged"] for fit in json.loads((tmp_path / "fits.json").read_text()).values())
+    fits = pd.read_parquet(tmp_path / "fits")
+    assert fits.converged.all() and sorted(fits.endpoint) == list(found.index)
 
 
 def test_a_channel_without_a_schema_trains_a_model_for_raw_lines(spark, data, table, tmp_path):

@@ -1,4 +1,5 @@
 import json
+import math
 from dataclasses import replace
 from math import inf, nan
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from modelyard import spline_service
 from modelyard.jobs import marketing, plants
 from modelyard.jobs.words import train_vectors
-from modelyard.models import boosting, logistic, neural_topics, shared_passes, skip_gram
+from modelyard.models import boosting, logistic, neural_topics, shared_passes, skip_gram, topics
 from modelyard.models.bags import Bags
 from modelyard.models.base import NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostingData, BoostingSettings, fit_boosted_trees
@@ -19,10 +20,11 @@ from modelyard.models.clustering import fit_clusters
 from modelyard.models.components import fit_matrix_scaler, fit_principal_axes
 from modelyard.models.custom import CustomEstimator, score_with_stored_model
 from modelyard.models.features import FeatureSpace, fit_dummy_coder, fit_imputer, fit_standardizer
-from modelyard.models.interactions import fit_interactions
+from modelyard.models.interactions import InteractionSettings, fit_interactions
 from modelyard.models.linear import fit_linear
 from modelyard.models.neighbors import nearest_neighbors
 from modelyard.models.pairs import Stopping, fit_pair_anomaly, fit_pair_embeddings
+from modelyard.models.ranking import exact_aucs
 from modelyard.models.splines import fit_splines
 from modelyard.models.topics import fit_topics
 from modelyard.models.word_vectors import fit_word_vectors
@@ -30,7 +32,8 @@ from modelyard.operators.words import similarity_agreement
 from modelyard.plans.parallel import in_parallel
 from modelyard.plans.passes import Blocks
 from modelyard.sources.tables import read_table
-from tests.compare import rows_of
+from modelyard.tuning.logged import recorded_log
+from tests.compare import rank_auc, rows_of
 
 
 @pytest.fixture
@@ -168,6 +171,7 @@ def test_boosting_equals_an_exhaustive_search(boosting_rows, settings, monkeypat
     settings, objective = replace(settings, num_round=3, subsample=1.0), settings.objective
     monkeypatch.setattr(boosting, "HISTOGRAM_CELLS", 100)
     monkeypatch.setattr(shared_passes, "PASSES_PER_UPDATE", 4)
+    monkeypatch.setattr(shared_passes, "UPDATES_PER_RESTART", 2)
     margins = np.full(len(labels), np.log(labels.sum() / (~labels).sum()) if objective == "logistic" else labels.mean())
     for _ in range(settings.num_round + 1):
         expected = 1 / (1 + np.exp(-margins)) if objective == "logistic" else margins
@@ -218,6 +222,41 @@ def test_concurrent_fits_share_their_passes_and_change_nothing_for_each_other(sp
     assert n_shared < 0.6 * (len(passes) - n_shared)
 
 
+def test_only_the_lighter_leaf_of_a_split_is_summed(boosting_rows, monkeypatch):
+    def counted(passes, step, trees, run=shared_passes.SharedPasses.run):
+        _, histograms = result = run(passes, step, trees)
+        summed.append(histograms[1, :, -1].sum())
+        return result
+
+    summed, settings = [], BoostingSettings("squared", num_round=1, max_depth=3)
+    monkeypatch.setattr(shared_passes.SharedPasses, "run", counted)
+    fit_boosted_trees(boosting_rows[-1], None, F.col("label"), ["a", "b"], F.col("id"), settings)
+    assert summed[0] == 400 and 0 < summed[1] <= 200 and 0 < summed[2] <= 200
+
+
+def test_each_rounds_exact_auc_is_stored_before_the_next_round(boosting_rows, folder, monkeypatch):
+    def stop_in_round_eleven(passes, step, trees, run=shared_passes.SharedPasses.run):
+        if len(trees) == 10 and len(step.tree.child) > 1:
+            raise InterruptedError(folder.read_text("log"))
+        return run(passes, step, trees)
+
+    rows, settings = boosting_rows[-1], BoostingSettings("logistic", max_depth=2, eta=0.1, metric="auc")
+    monkeypatch.setattr(shared_passes.SharedPasses, "run", stop_in_round_eleven)
+    with pytest.raises(InterruptedError) as stop, recorded_log(folder, "log"):
+        fit_boosted_trees(rows.where("id < 300"), rows.where("id >= 300"), F.col("label"), "ab", F.col("id"), settings)
+    lines = str(stop.value).splitlines()
+    assert [line.split()[0] for line in lines] == [f"[{number}]" for number in range(1, 11)]
+    assert all("train-auc:0." in line and "validation-auc:0." in line for line in lines)
+
+
+def test_the_auc_of_blocks_is_exact_with_ties_on_the_borders(spark):
+    rows = spark.range(0, 500, 1, 3).selectExpr("pmod(hash(id), 9) / 8 AS score", "double(id % 7 < 5 * score) AS label")
+    with Blocks.of(rows, lambda batch: [column.to_numpy() for column in batch.columns]) as blocks:
+        found = exact_aucs(blocks, lambda block: [block, (block[0], block[1] * 0)], np.array([0.25, 0.25, 0.6]))
+    expected = rows.toPandas()
+    assert found == {0: pytest.approx(rank_auc(expected.label, expected.score), abs=1e-12), 1: None}
+
+
 def test_boosting_takes_a_column_with_very_many_levels(spark):
     rows = spark.range(60_000).selectExpr("id", "string(least(id, 50000 + id % 2)) AS kind", "kind = '50001' AS label")
     settings = BoostingSettings("squared", num_round=1, max_depth=2, eta=1.0)
@@ -276,8 +315,8 @@ def test_nearest_neighbours_equal_a_full_comparison(numbers, n_train):
 
 def test_a_factorization_machine_learns_what_no_linear_model_can(table, folder):
     rows = table("id int, a string, b string, label int", *zip(range(4), "pqpq", "rrss", [0, 1, 1, 0]))
-    model = saved_and_reloaded(fit_interactions(rows, "label", ["a", "b"], "logistic", passes=12), folder)
-    assert list(predictions(model, rows)) == [0, 1, 1, 0]
+    fitted = fit_interactions(rows, "label", ["a", "b"], InteractionSettings("logistic", penalty=0.01))
+    assert list(predictions(saved_and_reloaded(fitted, folder), rows).round(1)) == [0, 1, 1, 0]
 
 
 def test_a_pair_fit_says_whether_it_converged(spark):
@@ -321,16 +360,34 @@ def test_pairs_across_a_cut_are_trained(monkeypatch):
     monkeypatch.setattr(skip_gram, "TOKENS_PER_PIECE", 1)
     classes = skip_gram.CountClasses(np.array([1, 3]), np.array([9, 1]), np.array([0.0, 1.0]))
     line = pa.record_batch({"draw": [7], "ids": [[1, *[0] * 50, 2, 3]]})
-    tokens = skip_gram.Tokens.of(skip_gram.thinned_pieces(line, classes, window=1, epoch=0), classes, 0)
+    tokens = skip_gram.Tokens.of(skip_gram.cut_pieces(line, classes, window=1, epochs=1), classes, 0, epoch=0)
     inputs, outputs = np.eye(4, dtype=np.float32), np.zeros((4, 4), np.float32)
     skip_gram.train(inputs, outputs, tokens, 1, (1.0, 1.0), np.random.default_rng(0))
     assert (2 * outputs).tolist() == [[0, 0, 0, 0], [0, 0, 1, 0], [0, 1, 0, 1], [0, 0, 1, 0]]
 
 
+@pytest.mark.parametrize("epoch", [0, 2])
+def test_pieces_that_are_stored_once_hold_every_epochs_windows(monkeypatch, epoch):
+    classes = skip_gram.CountClasses(np.array([1, 999]), np.array([9, 1]), np.array([0.05, 0.7]))
+    ids = np.random.default_rng(8).integers(-2000, 1000, 900).clip(0).tolist()
+    lines = pa.record_batch({"draw": [3, 4, 5], "ids": [ids[:500], ids[500:501], ids[501:]]})
+
+    def windows(tokens_per_piece):
+        monkeypatch.setattr(skip_gram, "TOKENS_PER_PIECE", tokens_per_piece)
+        pieces = skip_gram.cut_pieces(lines, classes, window=2, epochs=3)
+        assert len(pieces["ids"].flatten()) < 2 * len(ids)
+        kept = skip_gram.Tokens.of(pieces, classes, 1, epoch)
+        for place in np.flatnonzero(kept.is_target):
+            around = slice(max(place - 2, 0), place + 3)
+            yield kept.words[around][kept.pieces[around] == kept.pieces[place]].tolist(), kept.noise[place].tolist()
+
+    assert list(windows(50)) == list(windows(1000)) != []
+
+
 def test_five_negative_samples_follow_the_counts_of_the_whole_corpus():
     classes = skip_gram.CountClasses(np.array([1, 2]), np.array([16, 1]), np.ones(2))
-    pieces = skip_gram.thinned_pieces(pa.record_batch({"draw": [7], "ids": [[2] * 9000]}), classes, window=0, epoch=0)
-    noise = skip_gram.Tokens.of(pieces, classes, skip_gram.SkipGramSettings().negative_samples).noise
+    pieces = skip_gram.cut_pieces(pa.record_batch({"draw": [7], "ids": [[2] * 9000]}), classes, window=0, epochs=1)
+    noise = skip_gram.Tokens.of(pieces, classes, skip_gram.SkipGramSettings().negative_samples, epoch=0).noise
     assert noise.shape == (9000, 5)
     assert np.bincount(noise.ravel()) / noise.size == pytest.approx([0.8, 0.1, 0.1], abs=0.01)
 
@@ -345,6 +402,27 @@ def test_every_rare_word_of_a_large_vocabulary_gets_its_own_topic(spark, fit):
     assert sorted((topic, n_words) for _, topic, n_words in sizes) == [(0, 30_020), (1, 30_020)]
 
 
+def test_the_series_equal_the_gamma_function():
+    values, nudge = np.array([0.01, 0.125, 1, 2.5, 40, 1e4]), 1e-5
+    assert topics.log_gamma(values) == pytest.approx(list(map(math.lgamma, values)), abs=1e-8)
+    slopes = [(math.lgamma(x * (1 + nudge)) - math.lgamma(x * (1 - nudge))) / (2 * x * nudge) for x in values]
+    assert topics.digamma(values) == pytest.approx(slopes, abs=1e-7)
+
+
+def test_with_one_topic_the_bound_is_the_exact_evidence(table):
+    documents = table("id long, tokens array<string>", (1, list("aab")), (2, list("abccc")))
+    model, _ = fit_topics(documents, "id", 1, min_count=1, passes=2)
+    evidence = math.lgamma(3) - math.lgamma(3 + 8) + sum(math.lgamma(1 + count) for count in (3, 2, 3))
+    assert model.bounds[0] < model.bounds[1] == pytest.approx(evidence / 8, abs=1e-5) and not model.converged
+
+
+def test_the_evidence_bound_rises_until_the_fit_ends(spark, small_data):
+    lines = read_table(spark, small_data, "corpus_lines").select("line_id", F.split("text", " ").alias("tokens"))
+    model, _ = fit_topics(lines, "line_id", 4)
+    gains = np.diff(model.bounds)
+    assert model.converged and (gains > 0).all() and gains[-1] < 0.005 < gains[1:].max()
+
+
 def test_the_topic_network_has_the_right_gradients():
     generator = np.random.default_rng(6)
     bags = Bags(np.array([2, 3]), 6 + np.array([0, 3, 1, 2, 3]), np.array([1, 4, 2, 1, 1]))
