@@ -102,8 +102,9 @@ def channel_scan(spark: SparkSession, data_dir: str, output_dir: str | None = No
 
 def archive_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the lines of all text members of all archives."""
-    scan = read_archives(inputs.stored_files(spark, data_dir).files("", ARCHIVE_SUFFIXES))
-    return scan.set_aside_in(output_folder(spark, output_dir, "archives"))
+    scan = read_archives(inputs.stored_files(spark, data_dir))
+    lines = scan.set_aside_in(output_folder(spark, output_dir, "archives"))
+    return lines.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def text_corpus_scan(spark: SparkSession, data_dir: str) -> DataFrame:

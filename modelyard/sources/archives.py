@@ -1,7 +1,8 @@
 """Text members of zip and tar.gz archives as a store of files, which every reader of this package accepts.
 
 Archives are opened in parallel and decompressed once. Members leave Python in bounded chunks of whole lines, so none
-is held in memory, and Spark splits the lines.
+is held in memory, and Spark splits the lines. Archives in a folder are not held whole either: a zip's directory says
+where each entry lies, so its entries are dealt over tasks that read only their own ranges, and a tar.gz is streamed.
 """
 
 from __future__ import annotations
@@ -9,15 +10,13 @@ from __future__ import annotations
 import gzip
 import hashlib
 import io
-import lzma
-import stat
+import math
 import tarfile
 import zipfile
-import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import cycle
-from typing import IO
 
 import numpy as np
 import pyarrow as pa
@@ -27,26 +26,23 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from modelyard.functions.text import split_lines
 from modelyard.plans.folders import Folder
-from modelyard.plans.sizing import lookup, spread
+from modelyard.plans.sizing import core_count, lookup, spread
 from modelyard.plans.tasks import map_batches
-from modelyard.plans.workspace import as_table
-from modelyard.sources.files import Describe, Scan, filled_lines, is_selected, write_binary_files
+from modelyard.plans.workspace import as_table, discard
+from modelyard.sources.archive_entries import CHUNKS, RANGES, Cut, list_ranges, unpack_cells, unpack_ranges, whole_lines
+from modelyard.sources.files import (
+    Describe,
+    FileStore,
+    FolderStore,
+    Scan,
+    filled_lines,
+    is_selected,
+    write_binary_files,
+)
 
 ARCHIVE_SUFFIXES = (".zip", ".tar.gz")
-READ_SIZE = 2**20
 BYTES_PER_ARCHIVE = 16 * 2**20
-DAMAGE = (OSError, EOFError, ValueError, RuntimeError, zipfile.BadZipFile, tarfile.TarError, zlib.error, lzma.LZMAError)
-UNREADABLE = "unreadable_archive"
-CHUNKS = pa.schema(
-    {
-        "archive_id": pa.int64(),
-        "entry_no": pa.int32(),
-        "path": pa.string(),
-        "first_line_no": pa.int32(),
-        "text": pa.string(),
-        "reason": pa.string(),
-    }
-)
+COMPRESSED_BYTES_PER_TASK = 32 * 2**20
 
 
 @dataclass(frozen=True)
@@ -61,16 +57,38 @@ class ArchiveStore:
     rejected: DataFrame
 
     @classmethod
-    def of(cls, archives: DataFrame) -> ArchiveStore:
-        """Unpack rows of ``file_id, path, content`` into the shared folder."""
-        rows = as_table(map_batches(spread(archives, "file_id"), _unpack, from_arrow_schema(CHUNKS)))
-        entry, problems = ["archive_id", "entry_no"], rows.where("reason IS NOT NULL")
-        void = as_table(problems.select(*entry))
-        chunks = lookup(rows.where("reason IS NULL"), void, entry, ["first_line_no"], "left_anti")
-        unreadable = problems.where("entry_no IS NULL")
-        reported = problems.join(unreadable, "archive_id", "left_anti").unionByName(unreadable)
+    def over(cls, store: FileStore, prefix: str = "", cut: Cut = whole_lines) -> ArchiveStore:
+        """Unpack all archives below a prefix into the shared folder. ``cut`` says what a member's lines are."""
+        if not isinstance(store, FolderStore):
+            return cls.of(store.files(prefix, ARCHIVE_SUFFIXES), cut)
+        ranges = as_table(map_batches(store.listing(prefix, ARCHIVE_SUFFIXES), list_ranges, from_arrow_schema(RANGES)))
+        n_ranges, n_bytes = ranges.agg(F.count("*"), F.sum(F.col("compress_size").cast("double"))).first()
+        tasks = max(1, min(n_ranges, max(core_count(ranges), math.ceil((n_bytes or 0) / COMPRESSED_BYTES_PER_TASK))))
+        dealt = ranges.repartition(tasks).sortWithinPartitions("archive_id", "header_offset")
+        unpacked = cls._sorted_out(map_batches(dealt, partial(unpack_ranges, cut), from_arrow_schema(CHUNKS)))
+        discard(ranges)
+        return unpacked
+
+    @classmethod
+    def of(cls, archives: DataFrame, cut: Cut = whole_lines) -> ArchiveStore:
+        """The same for rows of ``file_id, path, content``."""
+        dealt = spread(archives, "file_id")
+        return cls._sorted_out(map_batches(dealt, partial(unpack_cells, cut), from_arrow_schema(CHUNKS)))
+
+    @classmethod
+    def _sorted_out(cls, rows: DataFrame) -> ArchiveStore:
+        rows = as_table(rows)
+        entry, problems = ["archive_id", "entry_no"], as_table(rows.where("reason IS NOT NULL").drop("text"))
+        unreadable, chunks = problems.where("entry_no IS NULL"), rows.where("reason IS NULL")
+        for void in (unreadable.select("archive_id"), problems.select(*entry)):
+            chunks = lookup(chunks, void, void.columns, [*entry, "first_line_no"], "left_anti")
+        reported = problems.join(unreadable, "archive_id", "left_anti").unionByName(unreadable.distinct())
         return cls(chunks, reported.selectExpr("archive_id AS file_id", "path AS member", "reason"))
 
+    def member_lines(self) -> DataFrame:
+        """``file_id, member, line_no, line`` for every line, empty ones too, by archive."""
+        return _lines_of(self.chunks, "archive_id", "path").toDF("file_id", "member", "line_no", "line")
+
     def files(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
         """Empty members are left out, and the others must fit in a cell."""
         content = F.array_join(F.sort_array(F.collect_list(F.struct("first_line_no", "text")))["text"], "")
@@ -84,11 +102,10 @@ class ArchiveStore:
         return self.chunks.where(is_selected(prefix, suffixes)).withColumn("file_id", F.xxhash64("archive_id", "path"))
 
 
-def read_archives(archives: DataFrame) -> Scan:
-    """``file_id, member, line_no, line`` for every line of an ``ArchiveStore``, empty ones too, by archive."""
-    store = ArchiveStore.of(archives)
-    lines = _lines_of(store.chunks, "archive_id", "path").toDF("file_id", "member", "line_no", "line")
-    return Scan(lines, store.rejected)
+def read_archives(store: FileStore, prefix: str = "") -> Scan:
+    """The ``member_lines`` of all archives below a prefix."""
+    unpacked = ArchiveStore.over(store, prefix)
+    return Scan(unpacked.member_lines(), unpacked.rejected)
 
 
 def write_archives(files: DataFrame, folder: Folder, suffixes: Sequence[str] = ARCHIVE_SUFFIXES) -> None:
@@ -122,61 +139,3 @@ def _lines_of(chunks: DataFrame, *keys: str) -> DataFrame:
     lines = F.posexplode(split_lines(F.regexp_replace("text", r"\r?\n\z", ""))).alias("place", "line")
     line_no = (F.col("first_line_no") + F.col("place")).alias("line_no")
     return chunks.select(*keys, "first_line_no", lines).select(*keys, line_no, "line")
-
-
-def _unpack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
-    for archive_id, path, content in zip(batch["file_id"].to_pylist(), batch["path"].to_pylist(), batch["content"]):
-        for row in _archive_rows(path, content.as_py()):
-            rows.append(row | {"archive_id": archive_id})
-            if (size := size + len(row.get("text", "")) + 100) > 4 * READ_SIZE:
-                yield pa.RecordBatch.from_pylist(rows, CHUNKS)
-                rows, size = [], 0
-    yield pa.RecordBatch.from_pylist(rows, CHUNKS)
-
-
-def _archive_rows(path: str, content: bytes) -> Iterator[dict]:
-    """Chunks as they are read. A later row with a ``reason`` takes back those of its entry."""
-    latest: dict[str, int] = {}
-    try:
-        for entry_no, (name, stream) in enumerate(_members(path, content)):
-            if name in latest:
-                yield {"entry_no": latest[name], "path": name, "reason": "replaced_by_later_entry"}
-            latest[name] = entry_no
-            yield from (row | {"entry_no": entry_no, "path": name} for row in _member_rows(stream))
-    except DAMAGE:
-        yield from ({"entry_no": entry_no, "reason": UNREADABLE} for entry_no in [None, *latest.values()])
-
-
-def _member_rows(stream: IO[bytes] | None) -> Iterator[dict]:
-    if stream is None:
-        yield {"reason": "not_a_regular_file"}
-        return
-    chunks, line_no = iter(lambda: stream.read(READ_SIZE) + stream.readline(), b""), 1
-    try:
-        for chunk in chunks:
-            yield {"first_line_no": line_no, "text": chunk.decode()}
-            line_no += chunk.count(b"\n")
-    except UnicodeDecodeError:
-        _exhaust(chunks)
-        yield {"reason": "not_utf8"}
-
-
-def _members(path: str, content: bytes) -> Iterator[tuple[str, IO[bytes] | None]]:
-    """Each entry's name, with a stream if it is a regular file."""
-    if path.endswith(".zip"):
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            for entry in archive.infolist():
-                regular = not entry.is_dir() and stat.S_IFMT(entry.external_attr >> 16) in (0, stat.S_IFREG)
-                yield entry.filename, archive.open(entry) if regular else None
-        return
-    with gzip.open(io.BytesIO(content)) as unzipped, tarfile.open(None, "r:", unzipped, errors="replace") as archive:
-        for entry in archive:
-            yield entry.name, archive.extractfile(entry) if entry.isreg() else None
-        # The checksum follows the last member, so only reading on to the end shows that nothing is missing.
-        _exhaust(iter(lambda: unzipped.read(READ_SIZE), b""))
-
-
-def _exhaust(chunks: Iterator) -> None:
-    for _ in chunks:
-        pass

@@ -97,6 +97,11 @@ class FolderStore:
     def files(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
         return self._read("binaryFile", prefix, suffixes).select("file_id", "path", "content")
 
+    def listing(self, prefix: str, suffixes: Sequence[str]) -> DataFrame:
+        """``file_id, uri, length`` of the files, of any size, without opening them."""
+        uri = F.concat(F.lit(self.root.uri.rstrip("/") + "/"), "path").alias("uri")
+        return self._read("binaryFile", prefix, suffixes).select("file_id", uri, "length")
+
     def lines(self, prefix: str, suffixes: Sequence[str], layout: Describe | None = None) -> DataFrame:
         """Large files are read in parallel blocks; a block's lines are numbered on from the blocks before it."""
         lines = as_table(

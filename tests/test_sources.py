@@ -177,7 +177,7 @@ def test_archives(store_of):
     members = [("d/a.txt", b"old"), ("d/a.txt", b" x\r\n\ny\rz\n"), ("empty", b""), ("binary", b"ok\n\xff")]
     whole = {"a.zip": zipped(*members, ("d/", b"")), "a.tar.gz": tarred(*members, ("link", None))}
     cut = {"cut.zip": whole["a.zip"][:-30], "cut.tar.gz": whole["a.tar.gz"][:-4], "text.zip": b"no archive"}
-    rows, rejected = read_archives(store_of(whole | cut).files("", ARCHIVE_SUFFIXES))
+    rows, rejected = read_archives(store_of(whole | cut))
     assert rows_of(rows.drop("file_id")) == sorted(
         [("d/a.txt", 1, " x"), ("d/a.txt", 2, ""), ("d/a.txt", 3, "y\rz")] * 2
     )
