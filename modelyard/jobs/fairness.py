@@ -1,13 +1,16 @@
 """Bias reports on the training data and on the live endpoints' predictions."""
 
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.flags import threshold_label
 from modelyard.jobs import inputs
 from modelyard.operators import bias
-from modelyard.operators.labels import judged_predictions
-from modelyard.plans.workspace import output_folder
+from modelyard.operators.flips import flip_report, neighbor_flips
+from modelyard.operators.labels import REQUEST_KEY, distinct_requests, has_valid_score, judged_predictions
+from modelyard.plans.workspace import as_table, discard, output_folder
 
 SENSITIVE_COLUMNS = ("job", "marital", "education")
 
@@ -30,3 +33,24 @@ def conditional_disparity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check whether a marital status is still at a disadvantage among people of equal education."""
     contacts = inputs.labelled_contacts(spark, data_dir)
     return bias.conditional_disparity(contacts, "label", "marital", stratum="education")
+
+
+def flips_of_singles(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, metric: str = "cosine"
+) -> DataFrame:
+    """Set each single person's prediction against the vote of the five most similar others at the same endpoint.
+
+    ``metric`` is 'cosine' or 'euclidean'. The table ``report`` has each endpoint's mean flip, and ``search.json`` the
+    measured recall of the neighbour search.
+    """
+    output, captured = output_folder(spark, output_dir, "flips"), inputs.captured(spark, data_dir)
+    usable = captured.where(has_valid_score() & F.col("features.marital").isNotNull())
+    predicted = threshold_label(F.col("score")).alias("predicted")
+    requests = as_table(distinct_requests(usable, "endpoint", predicted, "features.*"))
+    features, is_single = [name for name in inputs.CONTACT_FEATURES if name != "marital"], F.col("marital") == "single"
+    found, reach = neighbor_flips(requests, REQUEST_KEY, "predicted", is_single, features, ["endpoint"], metric=metric)
+    flips = output.write_table("flips", found)
+    discard(requests)
+    output.write_table("report", flip_report(flips, ["endpoint"]))
+    output.write_json("search.json", asdict(reach) | {"metric": metric})
+    return flips

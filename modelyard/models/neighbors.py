@@ -10,12 +10,13 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from modelyard.functions.columns import col
+from modelyard.functions.columns import col, total
 from modelyard.models.base import count_rows
+from modelyard.models.distances import Distance
 from modelyard.plans.cells import CELL, CellTree, search_cells
 from modelyard.plans.passes import equal_lists
 from modelyard.plans.sampling import sample_rows
@@ -34,19 +35,26 @@ SLACK = 10.0**-DISTANCE_DECIMALS
 
 
 def nearest_neighbors(
-    train: DataFrame, queries: DataFrame, key: str, features: Sequence[str], k: int, carried: Sequence[str] = ()
+    train: DataFrame,
+    queries: DataFrame,
+    key: str,
+    features: Sequence[str],
+    k: int,
+    carried: Sequence[str] = (),
+    metric: str = "euclidean",
 ) -> DataFrame:
     """Add to each query ``neighbors``: its ``k`` nearest training rows as ``(distance, key, *carried)``.
 
-    ``distance`` is the squared Euclidean distance; ties go to the lower key. All features must be finite.
+    ``distance`` is the squared Euclidean distance, or one minus the cosine, which for a zero vector is 1. Ties go to
+    the lower key. All features must be finite.
     """
-    point = F.struct(*[col(name).cast("double").alias(f"x{axis}") for axis, name in enumerate(features)]).alias("point")
+    known, point = (_point(features, Distance(metric), side) for side in range(2))
     # Spark sorts by a leading integer much faster than by a struct.
     equal_points = F.xxhash64("point"), "point"
 
     # Of equal points only the k lowest keys can be anyone's neighbour. Spark applies the limit before the shuffle.
     place = F.row_number().over(Window.partitionBy(*equal_points).orderBy(F.col("row")[key]))
-    rows = train.select(point, F.struct(key, *map(col, carried)).alias("row"))
+    rows = train.select(known, F.struct(key, *map(col, carried)).alias("row"))
     points = materialize(rows.withColumn("place", place).where(F.col("place") <= k).drop("place"))
     point_type, row_type = (field.dataType for field in points.schema)
 
@@ -84,10 +92,17 @@ def nearest_neighbors(
 
 
 def predict_by_neighbors(
-    train: DataFrame, queries: DataFrame, key: str, features: Sequence[str], k: int, vote_on: str, average: str
+    train: DataFrame,
+    queries: DataFrame,
+    key: str,
+    features: Sequence[str],
+    k: int,
+    vote_on: str,
+    average: str,
+    metric: str = "euclidean",
 ) -> DataFrame:
     """Add ``neighbors``, their commonest ``vote_on`` as ``vote`` (a tie goes to the lowest) and their ``mean``."""
-    found = nearest_neighbors(train, queries, key, features, k, [vote_on, average])
+    found = nearest_neighbors(train, queries, key, features, k, [vote_on, average], metric)
     classes, values = F.col("neighbors")[vote_on], F.col("neighbors")[average]
     tallies = F.transform(
         classes, lambda name: F.struct(-F.size(F.filter(classes, lambda other: other == name)), name.alias("name"))
@@ -96,6 +111,19 @@ def predict_by_neighbors(
     return found.withColumns({"vote": F.array_min(tallies)["name"], "mean": mean})
 
 
+def _point(features: Sequence[str], distance: Distance, side: int) -> Column:
+    """Coordinates whose squared distances, between rows of side 0 and side 1, are the wanted ones.
+
+    For the cosine they lie on a sphere of radius sqrt(1/2), where each side's zero vectors get an axis of their own.
+    """
+    axes = [col(name).cast("double") for name in features]
+    if distance.metric == "cosine":
+        diameter = F.sqrt(2 * total(axis * axis for axis in axes))
+        axes = [F.when(diameter > 0, axis / diameter).otherwise(0.0) for axis in axes]
+        axes += [(1 - F.signum(diameter)) * 0.5**0.5 * int(side == own) for own in range(2)]
+    return F.struct(*[axis.alias(f"x{number}") for number, axis in enumerate(axes)]).alias("point")
+
+
 class _Index:
     """A search structure over the points that one task holds."""
 

@@ -1,122 +1,24 @@
-"""Approximate nearest neighbours by cosine for every word of a vector table, with an inverted-file index.
+"""The most similar words by cosine for every word of a vector table."""
 
-Words are grouped around about sqrt(n) centres, and each word is compared with the groups of its few closest
-centres. How many is measured rather than guessed: the true neighbours of some sample words are found in one
-pass, and the search probes as many groups as it takes to reach the wanted recall on those.
-"""
-
-import math
-from collections.abc import Iterator
-from functools import partial
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.vectors import fingerprint, has_direction
-from modelyard.plans.cells import search_cells
-from modelyard.plans.passes import equal_lists, fold_batches, list_matrix, row_chunks
-from modelyard.plans.sampling import sample_rows
-from modelyard.plans.sizing import lookup, small_table
-from modelyard.plans.tasks import map_batches
-from modelyard.plans.workspace import as_table, materialize
-
-# Rounding keeps floating-point noise from breaking ties between equal vectors.
-COSINE_DECIMALS = 13
-NEIGHBOR_SCHEMA = "word string, neighbor_rank int, neighbor string, cosine double"
+from modelyard.functions.vectors import has_direction
+from modelyard.models.neighbor_index import approximate_neighbors
 
 
 def similar_words(
     vectors: DataFrame, dimensions: int, k: int = 10, recall: float = 0.95, trial_words: int = 1024
 ) -> DataFrame:
-    """Up to ``k`` rows of ``NEIGHBOR_SCHEMA`` per word with a usable vector. The cosines are exact.
+    """Up to ``k`` rows of ``word, neighbor_rank, neighbor, cosine`` per word with a usable vector.
 
-    ``recall`` is measured on ``trial_words`` random words against all others, so its standard error is at most
-    ``sqrt(recall * (1 - recall) / trial_words)`` for a table of any size.
+    The cosines are exact, and ties go by the neighbour's name. ``recall`` is measured on ``trial_words`` random words.
     """
-    words = vectors.where(has_direction(F.col("vector"), dimensions))
-    words = words.select("word", F.col("vector").cast("array<float>"), fingerprint(F.col("vector")).alias("copies"))
-    # Words with equal vectors are searched for once, and only the first k + 1 of them can be anyone's neighbour.
-    copy_no = F.row_number().over(Window.partitionBy("copies").orderBy("word"))
-    points = materialize(words.withColumn("copy_no", copy_no).where(F.col("copy_no") <= k + 1))
-    n_points = points.count()
-    if n_points == 0:
-        return small_table(vectors.sparkSession, [], NEIGHBOR_SCHEMA)
-
-    n_centres = math.ceil(math.sqrt(n_points))
-    sample = _unit(sample_rows(points, n_points, F.col("vector"), F.col("word"), n_centres + trial_words))
-    seeds = sample[:n_centres]
-    (sums,) = fold_batches(points.select("vector"), partial(_sums_by_centre, seeds), summary_bytes=seeds.nbytes)
-    centres = _unit(np.where(sums.any(axis=1, keepdims=True), sums, seeds))
-    n_probes = _probes_for_recall(points, centres, sample[-trial_words:], k, recall)
-
-    def to_cells(count: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        _, cells = _closest(_unit(list_matrix(batch["vector"])), centres, count)
-        yield batch.take(np.repeat(np.arange(len(batch)), count)).append_column("cell", pa.array(cells.ravel()))
-
-    def search(cell_words: pa.Table, cell_queries: pa.Table) -> pa.Table:
-        cosines, places = _closest(*(_unit(list_matrix(side["vector"])) for side in (cell_queries, cell_words)), k + 1)
-        found = cell_words["word"].take(places.ravel()).combine_chunks()
-        entries = pa.StructArray.from_arrays([-cosines.ravel().round(COSINE_DECIMALS), found], ["negated", "neighbor"])
-        return pa.table({"word": cell_queries["word"], "found": equal_lists(entries, len(places))})
-
-    firsts = points.where(F.col("copy_no") == 1)
-    located = "word string, vector array<float>, cell bigint"
-    candidates = search_cells(
-        map_batches(points.select("word", "vector"), partial(to_cells, 1), located),
-        map_batches(firsts.select("word", "vector"), partial(to_cells, n_probes), located),
-        search,
-        "word string, found array<struct<negated double, neighbor string>>",
-    )
-    # With the cosine negated, rising order puts the most similar first and breaks ties by word.
-    best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k + 1)
-    shortlists = candidates.groupBy("word").agg(best.alias("shortlist"))
-    answers = as_table(shortlists.join(firsts, "word").select("copies", "shortlist"))
-    answered = lookup(words, answers, ["copies"], ["word"], "inner")
-    others = F.slice(F.filter("shortlist", lambda entry: entry["neighbor"] != F.col("word")), 1, k)
-    ranked = answered.select("word", F.posexplode(others).alias("place", "entry"))
-    rank, cosine = F.col("place") + 1, -F.col("entry.negated")
-    return ranked.select("word", rank.alias("neighbor_rank"), "entry.neighbor", cosine.alias("cosine"))
-
-
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    vectors = vectors.astype(np.float64)
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
-
-
-def _closest(queries: np.ndarray, candidates: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each query's ``count`` highest cosines and their candidates' rows, in no particular order."""
-    chunks = row_chunks(queries, len(candidates))
-    return tuple(map(np.concatenate, zip(*(_highest(chunk @ candidates.T, count) for chunk in chunks))))
-
-
-def _highest(cosines: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    count = min(count, cosines.shape[1])
-    places = np.argpartition(cosines, -count, axis=1)[:, -count:].copy()
-    return np.take_along_axis(cosines, places, axis=1), places
-
-
-def _sums_by_centre(centres: np.ndarray, batch: pa.RecordBatch) -> list[np.ndarray]:
-    vectors, sums = _unit(list_matrix(batch["vector"])), np.zeros_like(centres)
-    np.add.at(sums, _closest(vectors, centres, 1)[1][:, 0], vectors)
-    return [sums]
-
-
-def _probes_for_recall(points: DataFrame, centres: np.ndarray, queries: np.ndarray, k: int, recall: float) -> int:
-    """How many of a query's closest groups hold the wanted share of the sample queries' true neighbours."""
-
-    def summarize(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        vectors = _unit(list_matrix(batch["vector"]))
-        cosines, places = _closest(queries, vectors, k + 1)
-        return cosines, _closest(vectors, centres, 1)[1][places, 0]
-
-    def merge(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray]:
-        cosines, places = _highest(np.hstack([a[0], b[0]]), k + 1)
-        return cosines, np.take_along_axis(np.hstack([a[1], b[1]]), places, axis=1)
-
-    _, cells = fold_batches(points.select("vector"), summarize, merge)
-    probe_order = np.argsort(np.argsort(-queries @ centres.T, axis=1), axis=1)
-    # Each query finds itself with its first probe; that hit is no neighbour.
-    needed = np.sort(np.take_along_axis(probe_order, cells, axis=1), axis=1)[:, 1:]
-    return int(np.quantile(needed, recall, method="higher")) + 1 if needed.size else 1
+    words = vectors.where(has_direction(F.col("vector"), dimensions)).select("word", "vector")
+    # Every word finds itself, and that hit is no neighbour.
+    with_itself = (recall * k + 1) / (k + 1)
+    found, _ = approximate_neighbors(words, words, "word", k + 1, recall=with_itself, n_trials=trial_words)
+    others = F.slice(F.filter("neighbors", lambda entry: entry["word"] != F.col("word")), 1, k)
+    ranked = found.select("word", F.posexplode(others).alias("place", "entry"))
+    columns = F.col("place") + 1, F.col("entry.word"), 1 - F.col("entry.distance")
+    return ranked.select("word", *columns).toDF("word", "neighbor_rank", "neighbor", "cosine")
