@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import constant
+from modelyard.plans.sizing import task_count
 from modelyard.plans.workspace import materialize
 
 HISTOGRAM_BITS = 12
@@ -59,7 +60,9 @@ def running(
     )
 
     so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    within = sliced.withColumns({name: aggregate(source).over(so_far) for name, source in values.items()})
+    # Hashing the slices for the window would put several of them into one task.
+    apart = sliced.repartitionById(max(task_count(sliced), 1), "_slice")
+    within = apart.withColumns({name: aggregate(source).over(so_far) for name, source in values.items()})
     # Only a slice's first group can have begun earlier, so there is at most one carried row per slice.
     joined = within.join(F.broadcast(carried), ["_group", "_slice"], "left")
     pairs = {name: (F.col("_carried")[name], F.col(name)) for name in values}
