@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import NamedTuple, Protocol
 from urllib.parse import quote
@@ -137,6 +138,21 @@ def task_file_system(uri: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
 
 
+@contextmanager
+def whole_file(folder_uri: str, name: str) -> Iterator[pa.NativeFile]:
+    """Write a file from a task. It appears under its name only when it is whole, and a failure leaves no draft."""
+    files, root = task_file_system(folder_uri)
+    draft = f"{root}/.draft-{uuid.uuid4().hex}"
+    stream = files.open_output_stream(draft)
+    try:
+        with stream:
+            yield stream
+    except BaseException:
+        files.delete_file(draft)
+        raise
+    files.move(draft, f"{root}/{name}")
+
+
 def write_binary_files(files: DataFrame, folder: Folder) -> None:
     """Store rows of ``path, content`` as real files, written by the tasks that hold them.
 

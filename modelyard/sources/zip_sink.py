@@ -6,7 +6,6 @@ single file has a single writer, so one task then copies the finished runs into
 """
 
 import struct
-import uuid
 import zlib
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 from modelyard.plans.folders import Folder
 from modelyard.plans.sizing import small_table
 from modelyard.plans.tasks import map_batches
-from modelyard.sources.files import task_file_system
+from modelyard.sources.files import whole_file
 
 RUNS = "member string, deflated binary, size bigint, crc bigint"
 BYTES_PER_RUN = 2**22
@@ -90,15 +89,12 @@ def _compress(separator: bytes, batch: pa.RecordBatch) -> Iterator[pa.RecordBatc
 
 
 def _write_file(uri: str, name: str, separator: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files, root = task_file_system(uri)
-    draft, gap = f"{root}/.draft-{uuid.uuid4().hex}", Run.of(separator)
     rows = ([value.as_py() for value in row] for batch in batches for row in zip(*batch.columns) if row[0].is_valid)
-    with files.open_output_stream(draft) as file:
-        members = groupby(rows, lambda row: row[0])
+    with whole_file(uri, name) as file:
+        members, gap = groupby(rows, lambda row: row[0]), Run.of(separator)
         directory = [_write_member(file, member, (Run(*row[1:]) for row in own), gap) for member, own in members]
         _write_directory(file, directory)
         length = file.tell()
-    files.move(draft, f"{root}/{name}")
     yield pa.record_batch({"length": [length]})
 
 
