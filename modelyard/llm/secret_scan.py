@@ -24,6 +24,7 @@ PATTERNS = {
 MIN_ASSIGNED_CHARS = 8
 RANDOM = "random"
 KINDS = (*PATTERNS, RANDOM)
+CHUNK_CHARS = 512
 
 
 @dataclass(frozen=True)
@@ -58,21 +59,25 @@ def find_secrets(
 def mask_secrets(
     docs: DataFrame, mask: str = "[SECRET]", rules: RandomnessRules = RandomnessRules(), text_column: str = "text"
 ) -> DataFrame:
-    """The table with one ``mask`` in place of each stretch of text that spans cover. Null text stays null."""
+    """The table with one ``mask`` in place of each stretch of text that spans cover.
+
+    Null text stays null, and every row stays. A long text is masked whole: it is held as chunks of equal length, so the
+    text between two spans is found without walking from the start, in about twice the memory of the text itself.
+    """
     text = col(text_column).cast("string")
 
     def masked(spans: Column) -> Column:
-        def rebuilt(characters: Column, reach: Column) -> Column:
+        def rebuilt(chunks: Column, reach: Column) -> Column:
             def clear_text_before(span: Column, place: Column) -> Column:
                 covered = F.coalesce(F.get(reach, place - 1), F.lit(0))
-                clear = F.array_join(F.slice(characters, covered + 1, span.start - covered), "")
-                return F.when((place == 0) | (span.start > covered), clear)
+                return F.when((place == 0) | (span.start > covered), _stretch(chunks, covered, span.start))
 
             rest = F.array(F.substr(text, F.element_at(reach, -1) + 1))
-            return F.array_join(F.concat(F.transform(spans, clear_text_before), rest), mask)
+            return F.concat_ws(mask, F.concat(F.transform(spans, clear_text_before), rest))
 
-        both = F.struct(F.split(text, "").alias("characters"), _running(spans["end"], F.greatest).alias("reach"))
-        return F.when(F.size(spans) > 0, bind(both, lambda it: rebuilt(it.characters, it.reach))).otherwise(text)
+        chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK_CHARS}}}+"), 0)
+        both = F.struct(chunks.alias("chunks"), _running(spans["end"], F.greatest).alias("reach"))
+        return F.when(F.size(spans) > 0, bind(both, lambda it: rebuilt(it.chunks, it.reach))).otherwise(text)
 
     return docs.withColumn(text_column, bind(secret_spans(text_or_empty(text_column), rules), masked))
 
@@ -96,6 +101,12 @@ def secret_spans(text: Column, rules: RandomnessRules) -> Column:
     return F.transform(F.sort_array(F.concat(*map(sortable, KINDS))), named)
 
 
+def _stretch(chunks: Column, start: Column, stop: Column) -> Column:
+    """The characters from ``start`` up to ``stop`` of the text that was cut into these chunks."""
+    first, last = (F.floor(place / CHUNK_CHARS).cast("int") for place in (start, stop))
+    return F.concat_ws("", F.slice(chunks, first + 1, last - first + 1)).substr(start % CHUNK_CHARS + 1, stop - start)
+
+
 def _random_tokens(text: Column, rules: RandomnessRules) -> Column:
     def tested(match: Column) -> Column:
         def weighted_p_value(token: Column) -> Column:
