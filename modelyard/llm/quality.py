@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from modelyard.llm.documents import WHITE_SPACE, bytes_and_offsets, id_and_text, on_every_core, per_text, text_or_empty
 
 SYMBOLS = b"#*$%&|<>"
+# A script's lead bytes hardly vary, so the ratio of its prose goes with about this power of the bytes a character.
+WIDTH_EXPONENT = -0.6
 ASSESSMENT = """struct<
     n_words: bigint, word_chars: bigint, n_symbols: bigint, n_dup_lines: bigint, n_repeat_words: bigint,
     base_failed: boolean, kept: boolean, reason: string,
@@ -29,29 +31,31 @@ ASSESSMENT = """struct<
 class QualityRules:
     """``bands`` holds (bytes, lowest ratio, highest ratio); limits between two lengths follow the logarithm.
 
-    The default bands suit prose in Latin script. Scripts with two or three bytes a letter need their own.
+    The limits are for one byte a character. The lowest ones leave room for technical and legal prose, which repeats
+    its terms and its indentation; a corpus of one uniform kind can afford higher ones.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     level: int = 3
     bands: tuple[tuple[int, float, float], ...] = (
-        (64, 0.70, 1.30),
-        (256, 0.50, 0.87),
-        (1024, 0.47, 0.72),
-        (4096, 0.42, 0.65),
-        (16384, 0.385, 0.60),
-        (65536, 0.355, 0.57),
-        (1048576, 0.26, 0.55),
+        (64, 0.60, 1.30),
+        (256, 0.42, 0.87),
+        (1024, 0.33, 0.72),
+        (4096, 0.25, 0.65),
+        (16384, 0.22, 0.60),
+        (65536, 0.19, 0.57),
+        (1048576, 0.15, 0.55),
     )
     chunk_bytes: int = 1024
     max_share_out_of_band: float = 0.3
 
-    def limits(self, n_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def limits(self, n_bytes: np.ndarray, bytes_per_character: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The lowest and highest ratio for each length. What is shorter than the first band is not judged."""
         lengths, lowest, highest = np.array(self.bands).T
         place, anchors = np.log(np.maximum(n_bytes, 1)), np.log(lengths)
-        return np.interp(place, anchors, lowest, left=0), np.interp(place, anchors, highest, left=np.inf)
+        floor = np.interp(place, anchors, lowest, left=0) * bytes_per_character**WIDTH_EXPONENT
+        return floor, np.interp(place, anchors, highest, left=np.inf)
 
 
 def assess(
@@ -86,8 +90,9 @@ def _assess_texts(texts: pa.Array, rules: QualityRules) -> pa.Array:
     sizes = np.diff(offsets)
     n_words, word_chars, n_repeat_words = _word_counts(texts)
     ratio = _ratios(data, offsets[:-1], offsets[1:], rules)
-    lowest, highest = rules.limits(sizes)
-    repetitive_share, incompressible_share = _shares_out_of_band(data, offsets, rules)
+    widths = np.maximum(sizes, 1) / np.maximum(pc.utf8_length(texts).to_numpy(), 1)
+    lowest, highest = rules.limits(sizes, widths)
+    repetitive_share, incompressible_share = _shares_out_of_band(data, offsets, widths, rules)
     too_few_words = n_words < rules.min_words
     repeated_words = 100 * n_repeat_words > rules.max_repeat_percent * n_words
     failures = {
@@ -150,12 +155,14 @@ def _ratios(data: np.ndarray, starts: np.ndarray, stops: np.ndarray, rules: Qual
     return np.array(compressed) / np.maximum(stops - starts, 1)
 
 
-def _shares_out_of_band(data: np.ndarray, offsets: np.ndarray, rules: QualityRules) -> list[np.ndarray]:
+def _shares_out_of_band(
+    data: np.ndarray, offsets: np.ndarray, widths: np.ndarray, rules: QualityRules
+) -> list[np.ndarray]:
     """The share of each text's bytes that lies in chunks below their band, and the share above."""
     sizes = np.diff(offsets)
     owners = np.repeat(np.arange(len(sizes)), -(-sizes // rules.chunk_bytes))
     starts = offsets[owners] + (np.arange(len(owners)) - owners.searchsorted(owners)) * rules.chunk_bytes
     stops = np.minimum(starts + rules.chunk_bytes, offsets[owners + 1])
-    ratios, (lowest, highest) = _ratios(data, starts, stops, rules), rules.limits(stops - starts)
+    ratios, (lowest, highest) = _ratios(data, starts, stops, rules), rules.limits(stops - starts, widths[owners])
     outside = (ratios < lowest, ratios > highest)
     return [np.bincount(owners, (stops - starts) * chosen, len(sizes)) / np.maximum(sizes, 1) for chosen in outside]

@@ -1,8 +1,12 @@
 import base64
+import math
 import random
 import textwrap
 from collections import Counter
+from itertools import pairwise
+from pydoc_data.topics import topics as help_topics
 
+import pytest
 import zstandard
 
 from modelyard.llm import jobs, quality
@@ -24,6 +28,43 @@ def noise(n_bytes):
     return " ".join(textwrap.wrap(base64.b64encode(random.Random(0).randbytes(n_bytes)).decode(), 40))
 
 
+def plain_verdict(text, rules=quality.QualityRules()):
+    """Whether the text is kept, and the shares of its bytes in chunks below and above their band."""
+    content = (text or "").encode()
+
+    def side_of(part):
+        (short, *shorter), (long, *longer) = next(pair for pair in pairwise(rules.bands) if len(part) <= pair[1][0])
+        if len(part) < short:
+            return 0
+        lowest, highest = (a + (b - a) * math.log(len(part) / short, long / short) for a, b in zip(shorter, longer))
+        ratio = len(zstandard.compress(part, rules.level)) / len(part)
+        return (ratio > highest) - (ratio < lowest * (len(text) / len(content)) ** 0.6)
+
+    chunks = [content[start : start + rules.chunk_bytes] for start in range(0, len(content), rules.chunk_bytes)]
+    shares = [sum(len(chunk) for chunk in chunks if side_of(chunk) == side) / (len(content) or 1) for side in (-1, 1)]
+    return not (plain_counts(text)[-1] or side_of(content) or max(shares) > rules.max_share_out_of_band), *shares
+
+
+def in_script(text, first_letter):
+    return text.translate({code: first_letter + code % 64 for code in [*range(65, 91), *range(97, 123)]})
+
+
+def test_verdicts_and_chunk_shares_equal_a_plain_computation(documents):
+    draw, counters = random.Random(1), " ".join(f"row-{number:012d}" for number in range(400))
+    parts = [prose(1, 1500), prose(2, 1500), in_script(prose(3, 1500), 0x410), noise(5000), counters]
+    texts = [" ".join(part[: draw.randint(0, 4000)] for part in draw.sample(parts, 2)) for _ in range(300)] + ODD_TEXTS
+    found = sorted(quality.assess(documents(enumerate(texts))).collect())
+    verdicts = [(row.kept, row.repetitive_share, row.incompressible_share) for row in found]
+    assert verdicts == list(map(plain_verdict, texts)) and len({row.reason for row in found}) >= 6
+
+
+@pytest.mark.parametrize("first_letter", [0x40, 0x410, 0x904])
+def test_real_prose_is_kept_in_scripts_of_one_to_three_bytes_a_letter(documents, first_letter):
+    texts = [in_script(text, first_letter) for text in help_topics.values() if "+---" not in text]
+    judged = quality.assess(documents(enumerate(texts))).where("NOT base_failed").collect()
+    assert len(judged) > 40 and sum(row.kept for row in judged) >= 0.97 * len(judged)
+
+
 def test_counts_equal_a_plain_computation(documents):
     draw = random.Random(0)
     jumbles = ["".join(draw.choices(["a ", "b ", "é", "\n", " ", "#"], k=draw.randint(0, 40))) for _ in range(500)]
@@ -65,6 +106,11 @@ def test_the_filter_returns_rows_unchanged(documents):
 
 
 def test_the_job_keeps_documents_that_are_labelled_good(spark, data):
-    report = jobs.quality_report(spark, data).toPandas().merge(read_pandas(data, "labels")).query("not base_failed")
-    kept = report.groupby("quality").kept.mean()
+    def kept_by_label(report):
+        labelled = report.toPandas().merge(read_pandas(data, "labels")).query("not base_failed")
+        return labelled.groupby("quality").kept.mean()
+
+    assert kept_by_label(jobs.quality_report(spark, data))[1] > 0.99
+    narrow = (256, 0.5, 0.87), (1024, 0.47, 0.72), (4096, 0.42, 0.65), (16384, 0.385, 0.6), (2**20, 0.26, 0.55)
+    kept = kept_by_label(quality.assess(jobs.read_documents(spark, data), quality.QualityRules(bands=narrow)))
     assert kept[1] > 0.99 and kept[0] < kept[1]
