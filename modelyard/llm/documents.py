@@ -1,5 +1,6 @@
 """What the operators share: picking a document's columns, telling documents apart, and bounded batches of text."""
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -10,14 +11,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from modelyard.functions.columns import col
-from modelyard.plans.sizing import BROADCAST_BYTES, core_count, estimated_bytes
+from modelyard.plans.copies import number_copies
+from modelyard.plans.sizing import BROADCAST_BYTES, core_count, estimated_bytes, lookup
 from modelyard.plans.tasks import ship_package
+from modelyard.plans.workspace import as_table
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 2**20
 # Spark cuts no file into splits smaller than this.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
+DOCUMENTS_PER_GROUP = 2048
+GROUPS_PER_TASK = 16
+TASKS_PER_CORE = 4
 
 
 def text_or_empty(name: str) -> Column:
@@ -58,6 +64,26 @@ def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return on_every_core(docs, id_column).select(*picked)
 
 
+def in_fixed_groups(docs: DataFrame, id_column: str, text_column: str, group_size: int) -> DataFrame:
+    """``group``, ``doc_id`` and ``text`` in that order across all partitions, with each group in one of them.
+
+    The groups hold about ``group_size`` rows and follow from the rows alone, so what is computed group by group is the
+    same on any cluster and for any layout of the files. An id with more rows than that is spread over the groups.
+    """
+    if group_size < 1:
+        raise ValueError("a group needs at least one document")
+    texts = docs.select(col(id_column).alias("doc_id"), text_or_empty(text_column).alias("text"))
+    n_groups, texts = max(1, math.ceil(texts.count() / group_size)), texts.withColumn("draw", F.xxhash64("doc_id"))
+    if not (busy := as_table(texts.groupBy("draw").count().where(F.col("count") > group_size))).isEmpty():
+        quiet, crowd = (lookup(texts, busy, ["draw"], ["text"], how) for how in ("left_anti", "left_semi"))
+        apart = number_copies(crowd.drop("draw"), "copy_no").withColumn("draw", F.xxhash64("*")).drop("copy_no")
+        texts = quiet.unionByName(apart)
+    tasks = min(n_groups, max(TASKS_PER_CORE * core_count(docs), math.ceil(n_groups / GROUPS_PER_TASK)))
+    grouped = texts.select(F.pmod("draw", F.lit(n_groups)).alias("group"), "doc_id", "text")
+    dealt = grouped.repartitionById(tasks, F.expr(f"int(`group` * {tasks} DIV {n_groups})"))
+    return dealt.sortWithinPartitions(*dealt.columns)
+
+
 def with_doc_id(docs: DataFrame, other_columns: str) -> StructType:
     """A schema that starts with ``doc_id``, of the type that it has in ``docs``."""
     return StructType([StructField("doc_id", docs.schema["doc_id"].dataType), *StructType.fromDDL(other_columns)])

@@ -1,27 +1,27 @@
 """Packing tokenised documents into training windows by the sum-of-squares rule (Csirik et al., 2006).
 
-Each partition is tokenised and packed by itself as it streams by, so nothing is shuffled and a task holds only its
-open windows.
+Documents are dealt into groups by their ids, in one shuffle. Each group is tokenised and packed by itself as it
+streams by, so a task holds only one group's open windows, at most one for each of its documents.
 """
 
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import count
+from itertools import batched, groupby
+from operator import itemgetter
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from modelyard.llm.bpe import ID_TYPE, encoder
-from modelyard.llm.documents import id_and_text, with_doc_id
+from modelyard.llm.documents import DOCUMENTS_PER_GROUP, in_fixed_groups, with_doc_id
 from modelyard.plans.tasks import ship_package
 
 PIECE_COLUMNS = "start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
-SEQUENCES_PER_PARTITION = 2**32
-MAX_OPEN_TOKENS = 2**24
+SEQUENCES_PER_GROUP = 2**32
+TOKENS_PER_BATCH = 2**21
 
 
 class Piece(NamedTuple):
@@ -50,46 +50,47 @@ def pack_documents(
     min_cut: int = 16,
     id_column: str = "doc_id",
     text_column: str = "text",
+    group_size: int = DOCUMENTS_PER_GROUP,
 ) -> DataFrame:
     """One row per piece of a document: ``doc_id`` and ``PIECE_COLUMNS``. Every token is in exactly one piece.
 
     A document is its ids and ``end_id``, so a null or empty text is one token, and repeated rows are packed again.
     ``start`` is the piece's place in the document and ``offset`` its place in the window ``sequence_id``. A long
     document fills whole windows, and its remainder is placed like a short document. The only other cuts fill gaps of
-    ``min_cut`` tokens or more in the windows still open at the end; a ``min_cut`` of ``window_tokens`` makes none.
+    ``min_cut`` tokens or more in the windows still open at the end of a group of about ``group_size`` documents; a
+    ``min_cut`` of ``window_tokens`` makes none.
 
-    Partitions are sorted first, so a task that runs again gives the same windows. Window ids are not consecutive.
+    The windows follow from the rows alone, whatever their order, files or cluster. Window ids are not consecutive.
     A null id is carried like any other. Other columns are ignored, and an empty table gives no rows.
     """
     if window_tokens < 1 or min_cut < 1:
         raise ValueError("window_tokens and min_cut must be positive")
-    texts = id_and_text(docs, id_column, text_column).sortWithinPartitions("doc_id", "text")
+    texts = in_fixed_groups(docs, id_column, text_column, group_size)
     schema = with_doc_id(texts, PIECE_COLUMNS)
     encode, end = encoder(docs.sparkSession, tokenizer_path), np.array(end_id, ID_TYPE).tobytes()
 
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer, arrow_schema = SumOfSquaresPacker(window_tokens, min_cut), to_arrow_schema(schema)
-        numbers = ()
+    def tokenised(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Any, bytes]]:
         for batch in filter(len, batches):
-            numbers = numbers or count(batch["part"][0].as_py() * SEQUENCES_PER_PARTITION)
             for part, encoded in encode(batch["text"]):
-                documents = zip(batch["doc_id"][part].to_pylist(), encoded.to_pylist())
-                closed = (window for doc_id, ids in documents for window in packer.add(doc_id, ids + end))
-                yield from _as_rows(closed, numbers, arrow_schema)
-        yield from _as_rows(packer.close_all(), numbers, arrow_schema)
+                yield from zip(batch["group"][part].to_pylist(), batch["doc_id"][part].to_pylist(), encoded.to_pylist())
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group, members in groupby(tokenised(batches), itemgetter(0)):
+            windows = SumOfSquaresPacker(window_tokens, min_cut).pack((doc_id, ids + end) for _, doc_id, ids in members)
+            for rows in batched(_piece_rows(windows, group), max(1, TOKENS_PER_BATCH // window_tokens)):
+                yield pa.record_batch(list(zip(*rows)), schema=to_arrow_schema(schema))
 
     ship_package(docs.sparkSession)
-    return texts.withColumn("part", F.spark_partition_id()).mapInArrow(pack, schema)
+    return texts.mapInArrow(pack, schema)
 
 
 class SumOfSquaresPacker:
     """Keeps the counts of open windows even across fill levels, so that most sizes find a window that they close."""
 
-    def __init__(self, capacity: int, min_cut: int, max_open_tokens: int = MAX_OPEN_TOKENS):
-        self._capacity, self._min_cut, self._max_open_tokens = capacity, min_cut, max_open_tokens
+    def __init__(self, capacity: int, min_cut: int):
+        self._capacity, self._min_cut = capacity, min_cut
         self.counts = np.zeros(capacity + 1, np.int64)
         self._windows_at: list[list[Window]] = [[] for _ in range(capacity)]
-        self._open_tokens = 0
 
     def best_level(self, size: int) -> int:
         """The level, 0 for a new window, that leaves the least sum of squared counts. Ties go to the fullest."""
@@ -111,8 +112,11 @@ class SumOfSquaresPacker:
                 yield window
             else:
                 self._put(window, level + piece.length)
-        if self._open_tokens > self._max_open_tokens:
-            yield from self.close_all()
+
+    def pack(self, documents: Iterable[tuple[Any, bytes]]) -> Iterator[Window]:
+        for doc_id, ids in documents:
+            yield from self.add(doc_id, ids)
+        yield from self.close_all()
 
     def close_all(self) -> Iterator[Window]:
         """Close the open windows, fullest first, and fill their gaps from the emptiest."""
@@ -133,21 +137,16 @@ class SumOfSquaresPacker:
 
     def _take(self, level: int) -> Window:
         self.counts[level] -= 1
-        self._open_tokens -= level
         return self._windows_at[level].pop()
 
     def _put(self, window: Window, level: int) -> None:
         self.counts[level] += 1
-        self._open_tokens += level
         self._windows_at[level].append(window)
 
 
-def _as_rows(windows: Iterable[Window], numbers: Iterable[int], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    rows = []
-    for window, sequence_id in zip(windows, numbers):
+def _piece_rows(windows: Iterable[Window], group: int) -> Iterator[tuple]:
+    for sequence_id, window in enumerate(windows, group * SEQUENCES_PER_GROUP):
         offset = 0
         for piece in window:
-            rows.append((piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.ids))
+            yield piece.doc_id, piece.start, piece.length, piece.doc_tokens, sequence_id, offset, piece.ids
             offset += piece.length
-    if rows:
-        yield pa.record_batch(list(zip(*rows)), schema=schema)

@@ -6,7 +6,6 @@ goes through the files front to back and resumes at any slot with one seek.
 """
 
 import json
-import uuid
 import zlib
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
@@ -20,17 +19,20 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import constant
+from modelyard.functions.columns import col, constant
 from modelyard.llm.bpe import BLOCK_BYTES, ID_TYPE, encoder
-from modelyard.llm.documents import bytes_and_offsets, id_and_text
+from modelyard.llm.documents import DOCUMENTS_PER_GROUP, bytes_and_offsets, in_fixed_groups, text_or_empty
 from modelyard.llm.feistel import permute
 from modelyard.llm.vocabulary import vocabulary_size
 from modelyard.plans.folders import Folder
 from modelyard.plans.tasks import map_batches, ship_package
-from modelyard.plans.workspace import as_table, discard
-from modelyard.sources.files import task_file_system
+from modelyard.plans.workspace import as_table, discard, location, setting
+from modelyard.sources.files import task_file_system, whole_file
 
 MANIFEST = "manifest.json"
+PROGRESS = "_progress.json"
+PRIMER = "_primer.bin"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 SEQUENCES = "part int, number bigint, n_tokens bigint, packed binary"
 PRIMER_TEXTS = 1000
 PRIMER_CHARS = 2000
@@ -70,30 +72,39 @@ def write_training_shards(
     end_id: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",
+    group_size: int = DOCUMENTS_PER_GROUP,
 ) -> DataFrame:
     """Write shards, an ``index`` table and the manifest into an empty folder, and return the index.
 
     The index has a row per sequence: ``slot``, ``shard``, ``byte_offset``, ``sequence_number`` (its place before the
     permutation), ``n_tokens`` and ``ids_crc32``. Ids take two bytes each if the vocabulary allows, else four.
 
-    The documents of a partition are joined in order of id and text, each followed by ``end_id``, and cut into
-    sequences; the partition's last one is padded with ``end_id`` beyond ``n_tokens``. So a null or empty text is one
-    token, a long one spans sequences, repeated rows are written again, and an empty table gives no shard. A null id
-    comes first, and other columns are ignored.
+    Documents are dealt into groups of about ``group_size`` by their ids. A group's are joined in order of id and text,
+    each followed by ``end_id``, and cut into sequences; its last one is padded with ``end_id`` beyond ``n_tokens``. So
+    the shards follow from the rows and the key alone. A null or empty text is one token, a long one spans sequences,
+    repeated rows are written again, and an empty table gives no shard. Null ids count, and other columns are ignored.
 
     Slots depend on the number of sequences, so those are first stored in the shared folder, compressed, and counted.
-    Texts are tokenised once, also if an executor is lost later.
+    Texts are tokenised once, also if an executor is lost later. A run that stopped before its manifest is resumed from
+    those stored sequences by the same call on the same documents.
     """
-    spark = docs.sparkSession
-    folder = Folder(spark, output_dir)
-    if folder.names():
-        raise FileExistsError(f"{output_dir} is not empty; choose another folder")
     if sequence_tokens < 1 or sequences_per_shard < 1:
         raise ValueError("sequence_tokens and sequences_per_shard must be positive")
+    spark, texts = docs.sparkSession, docs.select(col(id_column), text_or_empty(text_column)).toDF("doc_id", "text")
+    request = [tokenizer_path, key, sequence_tokens, sequences_per_shard, end_id, group_size, _digest(texts)]
+    folder = Folder(spark, output_dir)
     id_type = "<u2" if max(vocabulary_size(tokenizer_path) - 1, end_id) < 2**16 else "<u4"
-    texts, encode = id_and_text(docs, id_column, text_column), encoder(spark, tokenizer_path, 2 * BLOCK_BYTES)
-    primer = spark.sparkContext.broadcast(_primer(texts, encode, id_type))
-    sequences = as_table(_sequences(texts, encode, primer, sequence_tokens, end_id, id_type))
+    if earlier := _stored_sequences(folder, request):
+        primer = spark.sparkContext.broadcast(folder.read_bytes(PRIMER))
+        sequences = spark.read.schema(SEQUENCES).parquet(earlier)
+    else:
+        encode = encoder(spark, tokenizer_path, 2 * BLOCK_BYTES)
+        grouped = in_fixed_groups(texts, "doc_id", "text", group_size)
+        primer = spark.sparkContext.broadcast(_primer(texts, encode, id_type))
+        with setting(spark, SHUFFLE_CLEANUP, "true"):
+            sequences = as_table(_sequences(grouped, encode, primer, sequence_tokens, end_id, id_type))
+        folder.write_bytes(PRIMER, primer.value)
+        folder.write_json(PROGRESS, {"request": request, "sequences": location(sequences)})
 
     sizes = dict(sequences.groupBy("part").count().collect())
     firsts = np.cumsum([0, *(sizes.get(part, 0) for part in range(max(sizes, default=0) + 1))]).tolist()
@@ -101,8 +112,9 @@ def write_training_shards(
     number = constant(firsts, "array<bigint>")[F.col("part")] + F.col("number")
     numbered = sequences.select(number.alias("sequence_number"), "n_tokens", "packed")
     index = folder.write_table("index", _write_shards(numbered, layout, primer, folder.uri))
-    discard(sequences)
     folder.write_json(MANIFEST, asdict(layout))
+    if not earlier:
+        discard(sequences)
     return index
 
 
@@ -119,6 +131,21 @@ def read_sequences(folder_uri: str, first_slot: int = 0) -> Iterator[np.ndarray]
                 yield np.frombuffer(sequence, layout.id_type)
 
 
+def _digest(texts: DataFrame) -> str:
+    """The same for the same rows in any order."""
+    return str(texts.agg(F.sum(F.xxhash64("*").cast("decimal(38, 0)"))).first()[0])
+
+
+def _stored_sequences(folder: Folder, request: list) -> str | None:
+    """Where an unfinished run of this request left its sequences, unless they expired. Other content is refused."""
+    progress = folder.read_json(PROGRESS) if folder.has(PROGRESS) else {}
+    if progress.get("request") == request and not folder.has(MANIFEST):
+        return progress["sequences"] if Folder(folder.spark, progress["sequences"]).has("_SUCCESS") else None
+    if folder.names():
+        raise FileExistsError(f"{folder.path} is not empty; choose another folder")
+    return None
+
+
 def _primer(texts: DataFrame, encode: Callable, id_type: str) -> bytes:
     """Some typical ids. Against them one sequence compresses as well as a long stream. They change no result."""
     examples = pa.array(text for (text,) in texts.select(F.left("text", F.lit(PRIMER_CHARS))).take(PRIMER_TEXTS))
@@ -133,30 +160,36 @@ def _dictionary(primer: Broadcast) -> zstandard.ZstdCompressionDict:
 def _sequences(
     texts: DataFrame, encode: Callable, primer: Broadcast, length: int, end_id: int, id_type: str
 ) -> DataFrame:
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        effort = zstandard.ZstdCompressionParameters.from_level(5, min_match=4)
-        compress = zstandard.ZstdCompressor(dict_data=_dictionary(primer), compression_params=effort).compress
-
-        def rows(tokens: np.ndarray, first_number: int, n_tokens: int) -> pa.RecordBatch:
-            packed = pa.array(map(compress, tokens.reshape(-1, length)), pa.binary())
-            part = np.full(len(packed), TaskContext.get().partitionId(), np.int32)
-            numbers, sizes = first_number + np.arange(len(packed)), np.full(len(packed), n_tokens)
-            return pa.record_batch({"part": part, "number": numbers, "n_tokens": sizes, "packed": packed})
-
-        waiting, n_done = np.empty(0, id_type), 0
+    def token_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
         for batch in filter(len, batches):
-            for _, encoded in encode(batch["text"]):
+            for part, encoded in encode(batch["text"]):
                 data, offsets = bytes_and_offsets(encoded)
                 ended = np.insert(data.view(ID_TYPE).astype(id_type), offsets[1:] // ID_TYPE.itemsize, end_id)
-                tokens = np.concatenate([waiting, ended])
+                groups, firsts = np.unique(batch["group"][part].to_numpy(), return_index=True)
+                yield from zip(groups.tolist(), np.split(ended, (offsets[firsts] // ID_TYPE.itemsize + firsts)[1:]))
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+        for _, runs in groupby(token_runs(batches), itemgetter(0)):
+            waiting = np.empty(0, id_type)
+            for _, run in runs:
+                tokens = np.concatenate([waiting, run])
                 whole, waiting = np.split(tokens, [len(tokens) - len(tokens) % length])
-                yield rows(whole, n_done, length)
-                n_done += len(whole) // length
-        if len(waiting):
-            yield rows(np.pad(waiting, (0, length - len(waiting)), constant_values=end_id), n_done, len(waiting))
+                yield whole, length
+            if len(waiting):
+                yield np.pad(waiting, (0, length - len(waiting)), constant_values=end_id), len(waiting)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        effort, n_done = zstandard.ZstdCompressionParameters.from_level(5, min_match=4), 0
+        compress = zstandard.ZstdCompressor(dict_data=_dictionary(primer), compression_params=effort).compress
+        for tokens, n_tokens in filled(batches):
+            packed = pa.array(map(compress, tokens.reshape(-1, length)), pa.binary())
+            part = np.full(len(packed), TaskContext.get().partitionId(), np.int32)
+            numbers, sizes = n_done + np.arange(len(packed)), np.full(len(packed), n_tokens)
+            yield pa.record_batch({"part": part, "number": numbers, "n_tokens": sizes, "packed": packed})
+            n_done += len(packed)
 
     ship_package(texts.sparkSession)
-    return texts.sortWithinPartitions("doc_id", "text").mapInArrow(cut, SEQUENCES)
+    return texts.mapInArrow(cut, SEQUENCES)
 
 
 def _write_shards(numbered: DataFrame, layout: ShardLayout, primer: Broadcast, folder_uri: str) -> DataFrame:
@@ -172,16 +205,13 @@ def _write_shards(numbered: DataFrame, layout: ShardLayout, primer: Broadcast, f
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A shard appears under its name only when it is whole, and a repeated task writes the same bytes again."""
-        files, folder = task_file_system(folder_uri)
         decompress = zstandard.ZstdDecompressor(_dictionary(primer)).decompress
         for shard, shard_runs in groupby((run for batch in batches for run in runs(batch)), itemgetter(0)):
-            draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-            with files.open_output_stream(draft) as stream:
+            with whole_file(folder_uri, shard_name(shard)) as stream:
                 for _, run in shard_runs:
                     sequences = list(map(decompress, run["packed"].to_pylist()))
                     stream.write(b"".join(sequences))
                     yield run.drop_columns("packed").append_column("ids_crc32", pa.array(map(zlib.crc32, sequences)))
-            files.move(draft, f"{folder}/{shard_name(shard)}")
 
     columns = "slot bigint, sequence_number bigint, n_tokens bigint"
     n_shards, shard = max(layout.n_shards, 1), f"slot DIV {layout.sequences_per_shard}"

@@ -1,12 +1,12 @@
 import random
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 from tokenizers import Tokenizer
 
 from modelyard.llm import jobs
-from modelyard.llm.packing import SumOfSquaresPacker, pack_documents
+from modelyard.llm.packing import SEQUENCES_PER_GROUP, SumOfSquaresPacker, pack_documents
 from modelyard.llm.vocabulary import tokenizer_file
 from tests.compare import read_pandas
 from tests.llm.texts import ODD_TEXTS, prose
@@ -60,13 +60,22 @@ def test_each_placement_minimises_the_sum_of_squares():
     assert all(piece.start == 0 for window in packer.close_all() for piece in window)
 
 
-def test_open_windows_stay_bounded_when_nothing_fits_together():
-    packer, closed = SumOfSquaresPacker(10, min_cut=1, max_open_tokens=100), []
-    for number in range(500):
-        closed += packer.add(number, bytes(4 * 6))
-        assert packer.counts.sum() * 6 <= 100
-    closed += packer.close_all()
-    assert sum(piece.length for window in closed for piece in window) == 3000 and len(closed) < 340
+def test_open_windows_stay_bounded_when_nothing_fits_together(documents):
+    docs = documents([(number, " a" * 5) for number in range(300)] + [(None, " a" * 5)] * 200)
+    pieces = pack_documents(docs, tokenizer_file(jobs.BYTE_TOKENIZER), 10, min_cut=1, group_size=16).collect()
+    group_sizes = Counter(piece.sequence_id // SEQUENCES_PER_GROUP for piece in pieces if piece.start == 0)
+    assert len(group_sizes) == 32 and max(group_sizes.values()) <= 32
+    assert sum(piece.length for piece in pieces) == 3000 and len({piece.sequence_id for piece in pieces}) < 340
+
+
+def test_the_pieces_follow_from_the_rows_alone(documents, monkeypatch):
+    def pieces(rows, n_files, n_cores):
+        monkeypatch.setattr("modelyard.llm.documents.core_count", lambda _: n_cores)
+        docs = documents(rows).repartition(n_files)
+        return sorted(pack_documents(docs, tokenizer_file(jobs.BYTE_TOKENIZER), 64, group_size=8).collect())
+
+    rows = [(min(number, 80), f"{number} " * (number % 37)) for number in range(100)]
+    assert pieces(rows, 1, 2) == pieces(rows[::-1], 5, 8)
 
 
 def test_the_job_leaves_little_padding(spark, data):

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from modelyard.llm import jobs
+from modelyard.llm import jobs, training_order
 from modelyard.llm.feistel import permute
 from modelyard.llm.training_order import read_sequences, shard_name, write_training_shards
 from modelyard.llm.vocabulary import tokenizer_file
@@ -47,6 +47,28 @@ def test_shards_hold_every_document_and_resume_at_any_slot(documents, tmp_path,
         assert list(map(zlib.crc32, read_sequences(str(tmp_path), slot))) == [row.ids_crc32 for row in index[slot:]]
 
 
+def test_shards_are_the_same_on_any_cluster_and_after_a_stop(documents, tmp_path, monkeypatch):
+    def shards(rows, n_files, n_cores, name):
+        monkeypatch.setattr("modelyard.llm.documents.core_count", lambda _: n_cores)
+        docs, sizes = documents(rows).repartition(n_files), {"sequence_tokens": 16, "sequences_per_shard": 50}
+        write_training_shards(docs, tokenizer_file(jobs.BYTE_TOKENIZER), str(tmp_path / name), group_size=8, **sizes)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("shard-*")}
+
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [(number, f"{number} " * (number % 37)) for number in range(100)]
+    expected = shards(rows, 1, 2, "whole")
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(training_order, "asdict", stop)
+        shards(rows[::-1], 5, 8, "resumed")
+    (tmp_path / "resumed" / shard_name(1)).unlink()
+    with pytest.raises(FileExistsError):
+        shards(rows[1:], 1, 2, "resumed")
+    monkeypatch.setattr(training_order, "encoder", stop)
+    assert shards(rows, 3, 4, "resumed") == expected and len(expected) > 2
+
+
 def test_large_ids_take_four_bytes(documents, tmp_path):
     path = tokenizer_file(jobs.BYTE_TOKENIZER)
     write_training_shards(documents([(1, None)]), path, str(tmp_path), sequence_tokens=2, end_id=70_000)
