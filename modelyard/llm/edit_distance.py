@@ -27,16 +27,22 @@ def within_edits(shorter: Column, longer: Column, gap: Column, max_edits: int) -
     """Whether ``max_edits`` insertions, deletions and replacements turn one string into the other.
 
     ``gap`` is the difference of their lengths, from 0 to ``max_edits``. Common ends are skipped, and most unequal
-    pairs are settled by a glance at the characters behind their first difference.
+    pairs are settled by a glance at the characters behind their first difference. What is left differs at both ends,
+    which takes two edits, so one of ``max_edits - 1`` parts of its middle must occur unchanged.
     """
-    glance = F.lit(2 * max_edits + 2)
+    glance, n_parts = F.lit(2 * max_edits + 2), max(max_edits - 1, 1)
 
     def close(left: Column, right: Column) -> Column:
         return banded_distance(left, right, gap, max_edits) <= max_edits
 
+    def share_a_part(left: Column, right: Column) -> Column:
+        size = ((F.length(left) - 2) / n_parts).cast("int")
+        return F.exists(F.lit(list(range(n_parts))), lambda part: right.contains(left.substr(2 + part * size, size)))
+
     def cores_are_close(tails: Column) -> Column:
         start = common_prefix_length(tails[0], tails[1]) + 1
-        return bind(start, lambda start: close(F.substr(tails[0], start), F.substr(tails[1], start)))
+        both = bind(start, lambda start: F.transform(tails, lambda tail: F.substr(tail, start)))
+        return bind(both, lambda cores: share_a_part(cores[0], cores[1]) & close(cores[0], cores[1]))
 
     def rests_are_close(start: Column) -> Column:
         tails = F.array(F.reverse(F.substr(shorter, start)), F.reverse(F.substr(longer, start)))

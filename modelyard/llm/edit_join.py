@@ -5,23 +5,35 @@ the same place. Segments are indexed by line length and segment number; each lin
 the next shorter lengths with the few substrings that could be such a segment.
 
 Lines made from one template crowd a bucket. Inside it the shared segment settles nothing, so it is taken out and
-what remains is partitioned in the same way, until the buckets are small. No pair is lost by that.
+what remains is partitioned in the same way, until the buckets are small. No pair is lost by that. Cutting copies lines,
+so it is given up as soon as it has cost more than comparing the buckets at their cheapest level would.
+
+Variants of one line cannot be parted by any cut. But to drop a line, one earlier match is enough: each line of a busy
+bucket is first compared with that bucket's earliest, and two lines that are both settled are never compared.
 """
 
-from functools import partial
+from collections.abc import Iterator
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import bind, constant
+from modelyard.functions.columns import bind, constant, sum_where
 from modelyard.llm.edit_distance import common_prefix_length, within_edits
-from modelyard.plans.sizing import hot_hashes, lookup
+from modelyard.plans import sizing
+from modelyard.plans.sizing import estimated_bytes, hot_hashes, lookup
 from modelyard.plans.workspace import as_table, discard
 
 MAX_BUCKET_LINES = 1000
 LINES_PER_REST_CHARACTER = 8
 COMPARISONS_PER_BLOCK = 20_000
+# Taking a line through one more level costs about as much as this many comparisons.
+COMPARISONS_PER_CUT = 8
+BUSY_COMPARISONS_PER_LINE = 32
+# A filter of this many 64-bit words is a broadcast of 16 MB.
+FILTER_WORDS = 2**20
+MEMBER_COLUMNS = ("line", "place", "bucket", "indexed", "probing", "rest", "gap")
 PROBES = "array<struct<gap: int, segment: int, shift: int, bit: bigint>>"
 
 
@@ -42,12 +54,17 @@ class LineMatches(NamedTuple):
 
 
 def match_lines(
-    lines: DataFrame, max_edits: int, min_chars: int = 0, max_bucket_lines: int = MAX_BUCKET_LINES
+    lines: DataFrame,
+    max_edits: int,
+    min_chars: int = 0,
+    max_bucket_lines: int = MAX_BUCKET_LINES,
+    every_pair: bool = True,
 ) -> LineMatches:
     """Match rows of a non-null ``line`` and an ordered ``place``. Only copies match below ``min_chars``.
 
     One scan reduces each line to hashes: 128 bits that tell texts apart, and its buckets. Only these are shuffled, and
-    copies cost no probes. A second scan fetches the few lines that share a bucket with another.
+    copies cost no probes. A second scan fetches the few lines that share a bucket with another. Without
+    ``every_pair``, the meetings hold at least one pair for each line that has an earlier match, instead of all.
     """
     digest = {"line_hash": F.xxhash64("line"), "check_hash": F.xxhash64(F.lit(1), "line")}
     hashed = lines.withColumns(digest)
@@ -58,23 +75,86 @@ def match_lines(
     marked = lookup(signatures, as_table(counted.where("n_copies > 1").drop("n_copies")), list(digest), ["place"])
     hits = _shared_buckets(marked.where("first IS NULL OR place = first"), max_edits)
     hot = partial(hot_hashes, signatures, ["line_hash"])
-    fetched = lookup(hashed.select("line_hash", "line", "place"), hits, ["line_hash"], ["place"], "inner", hot)
+    likely = _perhaps_among(hashed.select("line_hash", "line", "place"), hits)
+    fetched = lookup(likely, hits, ["line_hash"], ["place"], "inner", hot)
     suspects = as_table(fetched.groupBy("line", "hits").agg(F.min("place").alias("place")))
-    return LineMatches(marked.where("place != first").select("place"), _pairs(suspects, max_edits, max_bucket_lines))
+    meetings = reduce(DataFrame.union, _pairs(suspects, max_edits, max_bucket_lines, every_pair))
+    return LineMatches(marked.where("place != first").select("place"), meetings)
+
+
+def _perhaps_among(lines: DataFrame, hits: DataFrame) -> DataFrame:
+    """Where the lines must be shuffled to their hits, a bitmap of bounded size holds back most that have none."""
+    if estimated_bytes(hits) <= sizing.BROADCAST_BYTES:
+        return lines
+    word, bit = F.pmod(F.shiftright("line_hash", 6), F.lit(FILTER_WORDS)), F.expr("shiftleft(1L, int(line_hash & 63))")
+    bitmap = F.broadcast(hits.groupBy(word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    return lines.join(bitmap, (word == F.col("word")) & (F.col("bits").bitwiseAND(bit) != 0), "left_semi")
 
 
-def _pairs(suspects: DataFrame, max_edits: int, max_bucket_lines: int) -> DataFrame:
-    whole = {"bucket": F.lit(0), "rest": F.col("line"), "indexed": F.lit(True)}
+def _pairs(suspects: DataFrame, max_edits: int, max_bucket_lines: int, every_pair: bool) -> Iterator[DataFrame]:
+    """Tables of pairs, level by level. In a bucket, the ``probing`` lines are compared with the ``indexed`` ones."""
+    whole = {"bucket": F.lit(0), "rest": F.col("line"), "indexed": F.lit(True), "probing": F.lit(True)}
     members = _partitioned(suspects.withColumns(whole), max_edits).where("(bit & hits) != 0")
-    found = None
+    cheapest, spent = None, 0
     while True:
+        level = _Level.of(members, max_edits, max_bucket_lines)
+        if level.n_busy and not every_pair:
+            yield _verified_pairs(level.members.where("NOT busy"), max_edits)
+            settled, members = _settle(level.members.where("busy"), max_edits)
+            yield settled
+            level = _Level.of(members, max_edits, max_bucket_lines)
+        yield _verified_pairs(level.members.where("NOT crowded"), max_edits)
+        if not level.n_crowded:
+            return
+        cheapest = min(cheapest or level, level, key=lambda known: known.crowded_comparisons)
+        if (spent := spent + COMPARISONS_PER_CUT * level.n_crowded) > cheapest.crowded_comparisons:
+            yield _verified_pairs(cheapest.members.where("crowded"), max_edits)
+            return
+        members = _refined(level.members.where("crowded"), max_edits)
+
+
+class _Level(NamedTuple):
+    """Members with the figures of their buckets, how many of them lie in busy and crowded ones, and what those cost."""
+
+    members: DataFrame
+    n_busy: int
+    n_crowded: int
+    crowded_comparisons: float
+
+    @classmethod
+    def of(cls, members: DataFrame, max_edits: int, max_bucket_lines: int) -> "_Level":
         sizes = as_table(_bucket_sizes(members, max_edits, max_bucket_lines))
-        members = lookup(members, sizes, ["bucket"], ["place"], "inner")
-        pairs = _verified_pairs(members.where("NOT crowded"), max_edits)
-        found = pairs if found is None else found.union(pairs)
-        if sizes.where("crowded").isEmpty():
-            return found
-        members = _refined(members.where("crowded"), max_edits)
+        busy, crowded = F.col("busy"), F.col("crowded")
+        totals = sum_where(busy, "n_members"), sum_where(crowded, "n_members"), sum_where(crowded, "comparisons")
+        return cls(lookup(members, sizes, ["bucket"], ["place"], "inner"), *sizes.agg(*totals).first())
+
+
+def _settle(members: DataFrame, max_edits: int) -> tuple[DataFrame, DataFrame]:
+    """The pairs with each bucket's earliest line, and the members for the comparisons that can still drop a line.
+
+    A bucket becomes two: its open probing lines against all indexed ones, and the others against the open indexed ones.
+    """
+    own, first = F.col("own"), F.col("first")
+    members = members.select(*MEMBER_COLUMNS, F.struct("place", "line", "gap").alias("own"))
+    earliest = as_table(members.groupBy("bucket").agg(F.min(own).alias("first")))
+    members = lookup(members, earliest, ["bucket"], ["place"], "inner")
+    shorter = F.when(own.gap < first.gap, own.line).otherwise(first.line)
+    longer = F.when(own.gap < first.gap, first.line).otherwise(own.line)
+    pairs = members.where(own.line != first.line).select(first.place, own.place, shorter, longer)
+    pairs = pairs.toDF("earlier", "place", "shorter", "longer").repartition(_task_count(members), "place").distinct()
+    gap = F.length("longer") - F.length("shorter")
+    match = F.when(within_edits(F.col("shorter"), F.col("longer"), gap, max_edits), F.col("earlier"))
+    settled = as_table(pairs.groupBy("place").agg(F.min(match).alias("earlier"))).where("earlier IS NOT NULL")
+
+    is_open = F.col("earlier").isNull() & (own.line != first.line)
+    halves = lookup(members, settled, ["place"], ["bucket"]).withColumn("open_half", F.explode(F.lit([True, False])))
+    roles = {
+        "bucket": F.xxhash64("bucket", "open_half"),
+        "indexed": F.col("indexed") & (F.col("open_half") | is_open),
+        "probing": F.col("probing") & (F.col("open_half") == is_open),
+    }
+    remaining = as_table(halves.withColumns(roles).where("indexed OR probing").select(*MEMBER_COLUMNS))
+    return settled.select("earlier", F.col("place").alias("later")), remaining
 
 
 def _probes(max_edits: int) -> list[dict[str, int]]:
@@ -156,13 +236,22 @@ def _bucket_sizes(members: DataFrame, max_edits: int, max_bucket_lines: int) ->
 
     Short rests need few more cuts, so that pays sooner. Rests too short to be cut are few: the alphabet bounds them.
     """
-    n_indexed, n_members, rest_length = F.count_if("indexed"), F.count("*"), F.max(F.length("rest") - F.col("gap"))
+    n_indexed, n_probing, n_members = F.count_if("indexed"), F.count_if("probing"), F.count("*")
+    comparisons = n_indexed.cast("double") * n_probing - F.count_if(F.expr("indexed AND probing"))
+    rest_length = F.max(F.length("rest") - F.col("gap"))
     affordable = F.least(LINES_PER_REST_CHARACTER * rest_length.cast("bigint"), F.lit(max_bucket_lines))
+    crowded = (F.least(n_indexed, n_probing) > affordable) & (rest_length > max_edits)
+    indexed_blocks = F.ceil(n_indexed / COMPARISONS_PER_BLOCK)
+    probing_blocks = F.least(F.ceil(F.try_divide(comparisons, indexed_blocks) / COMPARISONS_PER_BLOCK), n_probing)
     sizes = members.groupBy("bucket").agg(
-        F.least(F.ceil(n_indexed / COMPARISONS_PER_BLOCK * (n_members - 1)), n_members).alias("n_blocks"),
-        ((n_indexed > affordable) & (rest_length > max_edits)).alias("crowded"),
+        n_members.alias("n_members"),
+        comparisons.alias("comparisons"),
+        indexed_blocks.alias("indexed_blocks"),
+        probing_blocks.alias("probing_blocks"),
+        (crowded | (comparisons > BUSY_COMPARISONS_PER_LINE * n_members)).alias("busy"),
+        crowded.alias("crowded"),
     )
-    return sizes.where("n_blocks > 0")
+    return sizes.where("comparisons > 0")
 
 
 def _refined(members: DataFrame, max_edits: int) -> DataFrame:
@@ -173,28 +262,32 @@ def _refined(members: DataFrame, max_edits: int) -> DataFrame:
     ends = as_table(members.groupBy("bucket").agg(head.alias("head"), tail.alias("tail")))
     core = rest.substr(F.col("head") + 1, F.length(rest) - F.col("head") - F.col("tail"))
     cores = lookup(members, ends, ["bucket"], ["place"], "inner").select(
-        "line", "place", "bucket", "indexed", core.alias("rest"), F.col("gap").alias("known_gap")
+        "line", "place", "bucket", "indexed", "probing", core.alias("rest"), F.col("gap").alias("known_gap")
     )
-    refined = _partitioned(cores, max_edits).where("gap = known_gap")
-    return as_table(refined.select("line", "place", "bucket", "indexed", "rest", "gap").distinct())
+    refined = _partitioned(cores, max_edits).where("gap = known_gap AND (indexed OR probing)")
+    return as_table(refined.select(*MEMBER_COLUMNS).distinct())
+
+
+def _task_count(frame: DataFrame) -> int:
+    """Comparisons cost far more than their bytes suggest, so their partitions are given and cannot be merged."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def _verified_pairs(members: DataFrame, max_edits: int) -> DataFrame:
     """Compare each bucket's probing lines with its indexed ones, in blocks of about equal work."""
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    probing = members.select(
-        "bucket", F.pmod(F.xxhash64("line"), "n_blocks").alias("block"), "line", "place", "gap", "indexed"
-    )
-    indexed = members.where("indexed").select(
-        "bucket",
-        F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)).alias("block"),
-        F.col("line").alias("other"),
-        F.col("place").alias("other_place"),
-    )
-    keys = ["bucket", "block"]
-    met = probing.repartition(tasks, *keys).join(indexed.repartition(tasks, *keys), keys)
-    not_seen_twice = F.expr("IF(indexed, other < line, other != line)")
+    keys, tasks = ["bucket", "indexed_block", "probing_block"], _task_count(members)
+
+    def blocks(role: str, other_role: str, *columns: Column | str) -> DataFrame:
+        own = F.pmod(F.xxhash64("line"), f"{role}_blocks").alias(f"{role}_block")
+        others = F.explode(F.sequence(F.lit(0), F.col(f"{other_role}_blocks") - 1)).alias(f"{other_role}_block")
+        return members.where(role).select("bucket", own, others, *columns).repartition(tasks, *keys)
+
+    renamed = [F.col(name).alias(f"other_{name}") for name in ("line", "place", "probing")]
+    probing = blocks("probing", "indexed", "line", "place", "gap", "indexed")
+    met = probing.join(blocks("indexed", "probing", *renamed), keys)
+    not_seen_twice = F.expr("IF(indexed AND other_probing, other_line < line, other_line != line)")
+    is_close = within_edits(F.col("other_line"), F.col("line"), F.col("gap"), max_edits)
     places = ["place", "other_place"]
-    return met.where(not_seen_twice & within_edits(F.col("other"), F.col("line"), F.col("gap"), max_edits)).select(
+    return met.where(not_seen_twice & is_close).select(
         F.least(*places).alias("earlier"), F.greatest(*places).alias("later")
     )

@@ -65,7 +65,7 @@ def _lines(texts: DataFrame) -> DataFrame:
 
 def _with_removals(docs: DataFrame, rules: LineRules, id_column: str, text_column: str) -> DataFrame:
     lines = _lines(id_and_text(docs, id_column, text_column))
-    copies, similar = match_lines(lines, rules.max_edits, rules.min_chars, rules.max_bucket_lines)
+    copies, similar = match_lines(lines, rules.max_edits, rules.min_chars, rules.max_bucket_lines, every_pair=False)
     places = copies.withColumn("copied", F.lit(True)).union(similar.select("later", F.lit(False)))
     kinds = {"copied_lines": F.col("copied"), "similar_lines": ~F.col("copied")}
     number = F.col("place.number")

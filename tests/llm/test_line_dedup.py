@@ -1,11 +1,12 @@
 import random
+import string
 
 import duckdb
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from modelyard.llm import jobs, line_dedup
+from modelyard.llm import edit_join, jobs, line_dedup
 from modelyard.llm.edit_distance import banded_distance, within_edits
 from modelyard.llm.edit_join import match_lines
 from tests.compare import read_pandas
@@ -68,6 +69,33 @@ def test_crowded_buckets_are_split_without_losing_a_pair(table):
     assert sorted(found.collect()) == close_pairs(lines, 2)
 
 
+def variants(line, count, max_edits, draw):
+    letters = string.digits + string.ascii_uppercase
+    return [mutated(line, draw.randint(1, max_edits), draw, letters) for _ in range(count)]
+
+
+@pytest.mark.parametrize("comparisons_per_cut", [8, 10**6])
+def test_one_match_is_found_for_every_line_that_has_one(table, monkeypatch, comparisons_per_cut):
+    monkeypatch.setattr(edit_join, "COMPARISONS_PER_CUT", comparisons_per_cut)
+    monkeypatch.setattr(edit_join, "COMPARISONS_PER_BLOCK", 100)
+    draw = random.Random(1)
+    lines = variants("This page was last changed by a kind visitor", 450, 3, draw)
+    found = match_lines(table("place int, line string", *enumerate(lines)), 2, max_bucket_lines=100, every_pair=False)
+    pairs, expected = set(found.similar.collect()), set(close_pairs(lines, 2))
+    assert pairs < expected and {later for _, later in pairs} == {later for _, later in expected}
+
+
+def test_variants_of_one_line_cost_work_in_proportion(documents, monkeypatch):
+    def counted(members, max_edits, verify=edit_join._verified_pairs):
+        compared.append(members.dropDuplicates(["bucket"]).agg(F.sum("comparisons")).first()[0] or 0)
+        return verify(members, max_edits)
+
+    compared, lines = [], variants("_".join(prose(5, 60).split())[:300], 4000, 1, random.Random(2))
+    monkeypatch.setattr(edit_join, "_verified_pairs", counted)
+    assert [row.doc_id for row in line_dedup.drop_duplicate_lines(documents(enumerate(lines))).collect()] == [0]
+    assert len(set(lines)) > 3000 and len(compared) == 2 and sum(compared) < 5 * len(lines)
+
+
 def test_later_copies_and_near_copies_go(documents, nothing_broadcast):
     notice, long_line = "All rights are reserved by the owner", prose(0, 60_000).replace("\n", " ")
     rows = [
