@@ -12,18 +12,17 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
 from dataclasses import asdict, dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from modelyard.functions.columns import col
 from modelyard.plans.folders import Folder
 from modelyard.plans.ordering import row_numbers
 from modelyard.plans.sizing import lookup
-from modelyard.plans.workspace import as_table, discard, output_folder
+from modelyard.plans.workspace import as_table, discard, output_folder, setting
 
 DIGEST_BYTES = 32
 # A node's number is its place times LEVELS, plus its level. The levels above the subroots count from TOP_LEVEL.
@@ -171,7 +170,8 @@ class Manifest:
             "siblings": F.when(leads, F.lit(b"")),
             "steps": F.when(leads, F.array().cast("array<struct<slot int, n_siblings int>>")),
         }
-        with _unlimited_recursion(spark):
+        # Spark fails a recursive query at a million rows. This one ends by itself, after one step per level.
+        with setting(spark, RECURSION_ROW_LIMIT, "-1"):
             salted = inner.withColumn("salt", F.col("band") % n_salts)
             return as_table(spark.sql(CLIMB, leaves=leaves.withColumns(start), nodes=salted))
 
@@ -260,14 +260,3 @@ def _hex(digests: Column | str) -> Column:
 
 def _null(data_type: str) -> Column:
     return F.lit(None).cast(data_type)
-
-
-@contextmanager
-def _unlimited_recursion(spark: SparkSession) -> Iterator[None]:
-    """Spark fails a recursive query at a million rows. This one ends by itself, after one step per level."""
-    before = spark.conf.get(RECURSION_ROW_LIMIT)
-    spark.conf.set(RECURSION_ROW_LIMIT, "-1")
-    try:
-        yield
-    finally:
-        spark.conf.set(RECURSION_ROW_LIMIT, before)
