@@ -6,6 +6,7 @@ names, and an empty table stays empty.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,13 +14,15 @@ from pyspark.sql import functions as F
 from modelyard.llm import line_dedup, packing, quality, secret_scan, simhash
 from modelyard.llm.jobs import BYTE_TOKENIZER, read_documents
 from modelyard.llm.vocabulary import tokenizer_file
-from modelyard.plans.workspace import output_folder
+from modelyard.plans.workspace import output_folder, scratch_tables
 from modelyard.session import build_session
 
 
-def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_good_documents(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, rules: quality.QualityRules = quality.QualityRules()
+) -> DataFrame:
     """Drop documents that are too short, repetitive or incompressible. Null and empty texts are too short."""
-    return quality.keep_good(docs)
+    return quality.keep_good(docs, rules)
 
 
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -51,12 +54,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, storing each result. In the same ``output_dir`` finished stages are reused."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages: Sequence = STAGES) -> DataFrame:
+    """Apply the stages to ``documents``, storing each result. In the same ``output_dir`` finished stages are reused.
+
+    For other settings, pass ``stages`` with a function such as ``partial(keep_good_documents, rules=...)``.
+    """
     folder, docs = output_folder(spark, output_dir, "corpus"), read_documents(spark, sf_dir)
-    for name, stage in STAGES:
+    for name, stage in stages:
         if not folder.has_table(name):
-            folder.write_table(name, stage(spark, docs, sf_dir))
+            with scratch_tables(spark):
+                folder.write_table(name, stage(spark, docs, sf_dir))
         docs = folder.read_table(name)
     return docs
 
