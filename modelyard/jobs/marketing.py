@@ -15,13 +15,13 @@ from modelyard.models.custom import CustomEstimator
 from modelyard.models.features import DummyCoder, FeatureSpace, fit_dummy_coder
 from modelyard.models.group_rates import predict_group_rates, train_group_rates
 from modelyard.models.logistic import fit_logistic
-from modelyard.operators.metrics import area_under_roc, binary_quality, confusion_matrix, roc_curve
+from modelyard.operators.metrics import binary_quality, confusion_matrix, roc_curve
 from modelyard.operators.splits import TRAIN_VALIDATION_TEST, in_split, weighted_split
 from modelyard.plans.copies import number_copies
 from modelyard.plans.folders import Folder
 from modelyard.plans.parallel import side_by_side
 from modelyard.plans.sizing import small_table, spread
-from modelyard.plans.workspace import materialize, output_folder
+from modelyard.plans.workspace import output_folder
 from modelyard.sources.channels import parse_label_first, read_label_first, write_label_first
 from modelyard.tuning.logged import recorded_log
 from modelyard.tuning.ranges import Continuous, Integer, Settings, random_search
@@ -117,15 +117,15 @@ def tune_boosting(
     contacts = _split_contacts(spark, data_dir).where(~in_split("test"))
     coder = fit_dummy_coder(contacts.where(in_split("train")), inputs.CONTACT_TEXTS)
     rows = _write_channels(contacts, coder, output / "channels")
-    validation = materialize(read_label_first(output / "channels", "validation").drop("line"))
+    n_train, n_validation = rows.agg(*[F.count_if(in_split(name)) for name in CHANNELS]).first()
     tuner = Tuner(output / "search", minimize=False)
     candidates = random_search(SEARCH_SPACE, n_trials)
 
     def fit(settings: Settings) -> tuple[BoostedTrees, float | None]:
         model = data.fit(BoostingSettings("logistic", num_round=100, **EARLY_STOPPING, **settings))
-        return model, area_under_roc(model.transform(validation), F.col("label"), F.col("prediction"))
+        return model, data.validation_auc(model)
 
-    if n_train := rows.where(in_split("train")).count():
+    if n_train:
         with _boosting_data(output / "channels") as data:
             tuner.run(candidates, fit, cost=lambda trial: trial["max_depth"] / trial["eta"])
     else:
@@ -134,7 +134,7 @@ def tune_boosting(
         "trial",
         *SEARCH_SPACE,
         F.lit(n_train).cast("bigint").alias("n_train"),
-        F.lit(validation.count()).cast("bigint").alias("n_validation"),
+        F.lit(n_validation).cast("bigint").alias("n_validation"),
         F.col("objective").alias("validation_auc"),
         "is_best",
     )

@@ -45,7 +45,7 @@ class InteractionSettings:
     objective: str
     factors: int = 8
     penalty: float = 5.0
-    tolerance: float = 0.002
+    tolerance: float = 0.005
     max_passes: int = 300
     seed: int = 0
 

@@ -1,8 +1,8 @@
 """Approximate nearest neighbours in many dimensions, with a two-level inverted file that is made of tables.
 
-Points lie in leaves of a few hundred around a centre, and leaves in branches. A query meets the centres of its group's
-branches, then those of the leaves in its closest branches, and then the points of its closest leaves. Every meeting is
-a cogroup in bounded pieces, so neither points nor centres are collected or broadcast.
+Points lie in leaves of about a thousand around a centre, and leaves in branches. A query meets the centres of its
+group's branches, then those of the leaves in its closest branches, and then the points of its closest leaves. Every
+meeting is a cogroup in bounded pieces, so neither points nor centres are collected or broadcast.
 
 How many cells to visit is measured rather than guessed: one pass finds the true neighbours of a fixed number of random
 queries, and the search goes as wide as it takes to reach the wanted recall on those.
@@ -35,7 +35,7 @@ from modelyard.plans.sizing import lookup, small_table
 from modelyard.plans.tasks import ship_package
 from modelyard.plans.workspace import as_table, discard
 
-POINTS_PER_LEAF = 256
+POINTS_PER_LEAF = 1024
 MIN_LEAVES_PER_BRANCH = 1024
 # Rounding keeps floating-point noise from breaking ties between equal vectors.
 DISTANCE_DECIMALS = 13

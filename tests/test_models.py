@@ -249,6 +249,14 @@ def test_each_rounds_exact_auc_is_stored_before_the_next_round(boosting_rows, fo
     assert all("train-auc:0." in line and "validation-auc:0." in line for line in lines)
 
 
+def test_a_fitted_models_validation_auc_comes_from_the_cached_rows(boosting_rows):
+    _, labels, rows = boosting_rows
+    train, validation, space = rows.where("id < 300"), rows.where("id >= 300"), FeatureSpace(["a", "b"], {})
+    with BoostingData(train, validation, F.col("label"), F.col("id"), space) as data:
+        model = data.fit(BoostingSettings("logistic", num_round=3, max_depth=2))
+        assert data.validation_auc(model) == pytest.approx(rank_auc(labels[300:], predictions(model, validation)))
+
+
 def test_the_auc_of_blocks_is_exact_with_ties_on_the_borders(spark):
     rows = spark.range(0, 500, 1, 3).selectExpr("pmod(hash(id), 9) / 8 AS score", "double(id % 7 < 5 * score) AS label")
     with Blocks.of(rows, lambda batch: [column.to_numpy() for column in batch.columns]) as blocks:
