@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from modelyard.functions.columns import col
@@ -35,9 +36,10 @@ def apply_with_group(
     copied = shared.join(crowded, key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
 
     def run(piece: pa.Table, own: pa.Table) -> pa.Table:
-        if not len(piece):
-            return pa.table({})
-        return work(pa.table(piece.columns[1:], row_names), pa.table(own.columns[1:], shared_names))
+        named = pa.table(piece.columns[1:], row_names), pa.table(own.columns[1:], shared_names)
+        result = work(*named) if len(piece) else ()
+        # Timestamps arrive in the session's zone and must leave in UTC.
+        return result.cast(arrow_schema) if len(result) else arrow_schema.empty_table()
 
     def grouped(side: DataFrame, names: list[str]) -> GroupedData:
         """Under plain new names, since a cogroup takes neither dots nor two sides with the same columns."""
@@ -45,5 +47,6 @@ def apply_with_group(
         return plain.groupBy(f"column_{names.index(key)}", "_piece")
 
     row_names, shared_names = rows.columns, shared.columns
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema) if isinstance(schema, str) else schema)
     ship_package(rows.sparkSession)
     return grouped(dealt, row_names).cogroup(grouped(copied, shared_names)).applyInArrow(run, schema)

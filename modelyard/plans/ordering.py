@@ -61,7 +61,7 @@ def running(
 
     so_far = Window.partitionBy("_group", "_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     # Hashing the slices for the window would put several of them into one task.
-    apart = sliced.repartitionById(max(task_count(sliced), 1), "_slice")
+    apart = sliced.repartitionById(max(task_count(sliced), 2), "_slice")
     within = apart.withColumns({name: aggregate(source).over(so_far) for name, source in values.items()})
     # Only a slice's first group can have begun earlier, so there is at most one carried row per slice.
     joined = within.join(F.broadcast(carried), ["_group", "_slice"], "left")
