@@ -94,8 +94,8 @@ def _perhaps_among(lines: DataFrame, hits: DataFrame) -> DataFrame:
 def _pairs(suspects: DataFrame, max_edits: int, max_bucket_lines: int, every_pair: bool) -> Iterator[DataFrame]:
     """Tables of pairs, level by level. In a bucket, the ``probing`` lines are compared with the ``indexed`` ones."""
     whole = {"bucket": F.lit(0), "rest": F.col("line"), "indexed": F.lit(True), "probing": F.lit(True)}
-    members = _partitioned(suspects.withColumns(whole), max_edits).where("(bit & hits) != 0")
-    cheapest, spent = None, 0
+    probes = _partitioned(suspects.withColumns(whole), max_edits).where("(bit & hits) != 0")
+    members, cheapest, spent = as_table(probes.select(*MEMBER_COLUMNS)), None, 0
     while True:
         level = _Level.of(members, max_edits, max_bucket_lines)
         if level.n_busy and not every_pair:
