@@ -194,3 +194,47 @@ def test_rows_without_a_train_split_never_give_a_silently_empty_result(run):
     with pytest.raises(NoRowsError):
         run("plants.boosted_regression", flower_measurements=[{"specimen_id": key, "sepal_length": 1.0}])
     assert run("plants.boosted_regression") == []
+
+
+def plants_in_two_cells():
+    """Seven train. Their mean is 4, and only at resolution 2 do the six of length 3 part from the one of length 10."""
+    sizes = [(0.25, 3.0)] * 6 + [(0.5, 10.0)] * 2 + [(0.25, 3.0)] * 2
+    alike = {"petal_length": 1.0, "petal_width": 1.0, "species": "a"}
+    return [alike | {"specimen_id": n, "sepal_width": x, "sepal_length": y} for n, (x, y) in enumerate(sizes)]
+
+
+def test_a_custom_algorithm_is_tuned_by_its_last_logged_errors(run):
+    trials = run("searches.custom_estimator_tune", flower_measurements=plants_in_two_cells())
+    assert [trial[3:] for trial in trials[:6]] == [(round(38 / 3, 6), round(8 / 3, 6), False)] * 6
+    assert trials[8] == (9, 2.0, 1.0, round((9 + 2 / 49) / 3, 6), round((3 + 2 / 7) / 3, 6), False)
+    assert [trial[:3] for trial in trials if trial[-1]] == [(7, 2.0, 0.01)]
+
+
+def test_the_tuned_winner_answers_requests_once(run):
+    call = {"invocation_id": 1, "ts": MONDAY, "endpoint": "flower-spline", "body": "0.5,1,1,a\n0.5,1,1,NA"}
+    calls = [call, call, call | {"invocation_id": 2, "body": "wide,1,1,a"}]
+    replies = run("searches.tune_and_deploy", flower_measurements=plants_in_two_cells(), scoring_requests=calls)
+    assert replies == [(1, 1, 2.0, 0.01, round(10.04 / 1.01, 6)), (1, 2, 2.0, 0.01, 4.0)]
+
+
+def test_archived_tables_are_profiled_by_exact_column_name(run):
+    contents = [b'age;rate;note\n30;1e1;""\n41;NA;NA\n1;2\n', b"rate,age\r\n2,NA\r\n", b"x\n 7\n"]
+    files = [{"file_id": n, "path": f"marketing/{n}.csv", "content": content} for n, content in enumerate(contents)]
+    assert run("formats.archive_table_profile", stored_files=files) == [
+        ("V1", "string", 2, 0, None),
+        ("age", "integer", 2, 1, 35.5),
+        ("note", "empty", 0, 2, None),
+        ("rate", "double", 2, 1, 6.0),
+    ]
+
+
+def test_two_callers_with_opposite_outcomes_are_shrunk_alike(run):
+    requests = [request(number, 0.5) | {"caller_id": number % 2} for number in range(20)]
+    labels = [outcome(number, number % 2) for number in range(20)]
+    assert run("retraining.traffic_effects", captured_predictions=requests * 2, ground_truth=labels) == [
+        ("caller_id_0", 10, -0.25),
+        ("caller_id_1", 10, 0.25),
+        ("intercept", 20, 0.5),
+        ("score", 20, 0.0),
+        ("variant_a", 20, 0.0),
+    ]
