@@ -30,7 +30,7 @@ LINES_PER_REST_CHARACTER = 8
 COMPARISONS_PER_BLOCK = 20_000
 # Taking a line through one more level costs about as much as this many comparisons.
 COMPARISONS_PER_CUT = 8
-BUSY_COMPARISONS_PER_LINE = 32
+BUSY_COMPARISONS_PER_LINE = 2
 # A filter of this many 64-bit words is a broadcast of 16 MB.
 FILTER_WORDS = 2**20
 MEMBER_COLUMNS = ("line", "place", "bucket", "indexed", "probing", "rest", "gap")
