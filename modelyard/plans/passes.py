@@ -87,10 +87,9 @@ def _can_collect(tasks: int, summary_bytes: int) -> bool:
 
 def merge_all(summaries: RDD, merge: Callable = add_up, summary_bytes: int = 0) -> Any:
     """Merge summaries in a tree of tasks. None if there are none."""
-    merged = summaries.mapPartitions(partial(_merged, merge))
-    while not _can_collect(tasks := merged.getNumPartitions(), summary_bytes):
-        merged = merged.repartition(math.ceil(tasks / FAN_IN)).mapPartitions(partial(_merged, merge))
-    collected = merged.collect()
+    while not _can_collect(tasks := summaries.getNumPartitions(), summary_bytes):
+        summaries = summaries.mapPartitions(partial(_merged, merge)).repartition(math.ceil(tasks / FAN_IN))
+    collected = summaries.context.runJob(summaries, partial(_merged, merge), list(range(tasks)))
     return reduce(merge, collected) if collected else None
 
 

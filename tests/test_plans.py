@@ -129,6 +129,15 @@ def test_quantile_bins_see_every_row(spark, many_partitions):
     }
 
 
+def test_quantile_bins_skip_what_is_missing_in_ragged_arrays(table):
+    arrays = [None], [[]], [[0.0, None, float("inf")]], [[-0.0, 2.0]], [[1.0]], [[float("-inf"), 2.0, None]]
+    assert quantile_bins(table("numbers array<double>", *arrays).coalesce(1), F.col("numbers"), 4) == {
+        0: [(0, 0, 2), (1, 1, 1)],
+        1: [(2, 2, 2)],
+    }
+    assert quantile_bins(table("numbers array<double>", *arrays[:2]), F.col("numbers"), 4) == {}
+
+
 def test_shard_results_are_summed_in_a_tree(spark, monkeypatch, setting):
     monkeypatch.setattr(parameters, "FAN_IN", 2)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
