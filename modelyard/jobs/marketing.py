@@ -5,6 +5,7 @@ from dataclasses import asdict, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from modelyard.functions.columns import numeric_and_text
 from modelyard.functions.flags import flag_equals, threshold_label
 from modelyard.functions.text import csv_number
 from modelyard.jobs import inputs
@@ -14,13 +15,14 @@ from modelyard.models.boosting import BoostedTrees, BoostingData, BoostingSettin
 from modelyard.models.custom import CustomEstimator
 from modelyard.models.features import DummyCoder, FeatureSpace, fit_dummy_coder
 from modelyard.models.group_rates import predict_group_rates, train_group_rates
-from modelyard.models.logistic import fit_logistic
+from modelyard.models.logistic import LogisticModel, fit_logistic
+from modelyard.models.wide_logistic import WideLogisticModel, fit_wide_logistic
 from modelyard.operators.metrics import binary_quality, confusion_matrix, roc_curve
 from modelyard.operators.splits import TRAIN_VALIDATION_TEST, in_split, weighted_split
 from modelyard.plans.copies import number_copies
 from modelyard.plans.folders import Folder
 from modelyard.plans.parallel import side_by_side
-from modelyard.plans.sizing import small_table, spread
+from modelyard.plans.sizing import TooLargeError, small_table, spread
 from modelyard.plans.workspace import output_folder
 from modelyard.sources.channels import parse_label_first, read_label_first, write_label_first
 from modelyard.tuning.logged import recorded_log
@@ -168,11 +170,21 @@ def logistic_regression(spark: SparkSession, data_dir: str, output_dir: str | No
     contacts = contacts.withColumn("no_previous_contact", flag_equals(F.col("pdays"), inputs.NEVER_CONTACTED))
     unscored = contacts.select("contact_id", F.lit(None).cast("double").alias("probability"))
     try:
-        model = saved_and_reloaded(fit_logistic(contacts, "label", LOGISTIC_FEATURES, LOGISTIC_PENALTY), output)
+        model = saved_and_reloaded(_acceptance_model(contacts), output)
     except NoRowsError:
         return unscored
     output.write_json("fit.json", {"classes": model.classes, "converged": model.converged, "passes": model.passes})
-    return contacts.select("contact_id", model.positive_probability().alias("probability")) if model.forms else unscored
+    probability = F.col("probabilities")[1].alias("probability")
+    return model.transform(contacts).select("contact_id", probability) if model.forms else unscored
+
+
+def _acceptance_model(contacts: DataFrame) -> LogisticModel | WideLogisticModel:
+    """Both fits have the same optimum. The second keeps its levels in a table, so there may be any number of them."""
+    try:
+        return fit_logistic(contacts, "label", LOGISTIC_FEATURES, LOGISTIC_PENALTY)
+    except TooLargeError:
+        numeric, text = numeric_and_text(contacts, LOGISTIC_FEATURES)
+        return fit_wide_logistic(contacts, "label", numeric, text, LOGISTIC_PENALTY, per_row=True, tolerance=1e-13)
 
 
 def custom_estimator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

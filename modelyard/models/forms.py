@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, mapped, total
+from modelyard.functions.columns import col, constant, mapped, total
 from modelyard.functions.numbers import finite_or_null
 from modelyard.models.features import finite_numbers, level_numbers
 
@@ -68,3 +68,18 @@ class LinearForm:
         for name, offsets in self.offsets.items():
             sums += np.array([0.0, *offsets.values()])[level_numbers(rows[name], list(offsets))]
         return sums
+
+
+def with_class_chances(frame: DataFrame, classes: Sequence[str], log_odds: Sequence[Column]) -> DataFrame:
+    """Add ``probabilities``, ``predicted`` and ``confidence`` from each later class's log-odds against the first."""
+    values, places = F.col("probabilities"), range(len(classes))
+    steps = [
+        F.array(F.lit(0.0), *log_odds),
+        F.array(*[F.exp(values[place] - F.array_max(values)) for place in places]),
+        F.array(*[values[place] / total(values[other] for other in places) for place in places]),
+    ]
+    for step in steps:
+        frame = frame.withColumn("probabilities", step)
+    best = F.array_position(values, F.array_max(values)).cast("int")
+    predicted = F.element_at(constant(classes, "array<string>"), best)
+    return frame.withColumns({"predicted": predicted, "confidence": F.array_max(values)})

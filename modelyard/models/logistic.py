@@ -13,13 +13,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
-from modelyard.functions.columns import col, constant, numeric_and_text, total
+from modelyard.functions.columns import col, numeric_and_text
 from modelyard.functions.numbers import logistic
 from modelyard.models.base import FittedModel, NoRowsError
 from modelyard.models.features import FeatureSpace, Vectorizer, find_levels, level_number
-from modelyard.models.forms import LinearForm
+from modelyard.models.forms import LinearForm, with_class_chances
 from modelyard.models.moments import solve_symmetric
 from modelyard.plans.passes import Blocks, list_matrix
 from modelyard.plans.sizing import spread
@@ -46,17 +45,7 @@ class LogisticModel(FittedModel):
     passes: int = 0
 
     def _transform(self, frame: DataFrame) -> DataFrame:
-        values, places = F.col("probabilities"), range(len(self.classes))
-        steps = [
-            F.array(F.lit(0.0), *[form.value() for form in self.forms]),
-            F.array(*[F.exp(values[place] - F.array_max(values)) for place in places]),
-            F.array(*[values[place] / total(values[other] for other in places) for place in places]),
-        ]
-        for step in steps:
-            frame = frame.withColumn("probabilities", step)
-        best = F.array_position(values, F.array_max(values)).cast("int")
-        predicted = F.element_at(constant(self.classes, "array<string>"), best)
-        return frame.withColumns({"predicted": predicted, "confidence": F.array_max(values)})
+        return with_class_chances(frame, self.classes, [form.value() for form in self.forms])
 
     def positive_probability(self) -> Column:
         """For two classes, the probability of the second."""
