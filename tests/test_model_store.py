@@ -12,6 +12,7 @@ from modelyard.models.boosting import BoostingSettings, fit_boosted_trees
 from modelyard.models.chain import Chain
 from modelyard.models.features import MeanImputer
 from modelyard.models.forms import LinearForm
+from modelyard.models.grouped_linear import fit_linear_by
 from modelyard.models.grouped_logistic import fit_logistic_by
 from modelyard.models.linear import LinearModel, fit_linear
 from modelyard.models.logistic import LogisticModel, fit_logistic
@@ -133,3 +134,31 @@ def test_two_hundred_models_take_about_as_many_jobs_as_eight(spark):
         return len(context.statusTracker().getJobIdsForGroup(f"groups-{n_groups}"))
 
     assert 0 < jobs_for(200) <= jobs_for(8) + 4
+
+
+@pytest.mark.parametrize("penalty", [0.0, 0.3])
+def test_linear_models_by_group_equal_those_fitted_alone(spark, penalty):
+    rows = spark.range(900).selectExpr(
+        "CASE WHEN id = 1 THEN 'lone' WHEN id % 10 = 0 THEN '' WHEN id % 31 > 0 THEN 'busy' END AS route",
+        "if(id % 29 = 0, double('nan'), 1e6 + sin(id)) AS `a.b`",
+        "nullif(id % 7, 3) AS means",
+        "sin(id) * (id % 10) + cos(id * id) AS y",
+    )
+    fits = {fit.route: fit for fit in fit_linear_by(rows, "route", "y", ["a.b", "means"], penalty).collect()}
+    assert set(fits) == {"lone", "", "busy"}
+    for route, fit in fits.items():
+        alone = fit_linear(rows.where(F.col("route") == route), "y", ["a.b", "means"], penalty)
+        form = from_document(fit.document).form
+        assert (fit.n_rows, fit.mse, form.intercept) == pytest.approx((alone.n_rows, alone.mse, alone.form.intercept))
+        assert form.slopes == pytest.approx(alone.form.slopes)
+    assert fit_linear_by(rows.limit(0), "route", "y", ["means"]).collect() == []
+    with pytest.raises(ValueError, match="as numbers"):
+        fit_linear_by(rows, "means", "y", ["route"])
+
+
+def test_thousands_of_groups_get_their_own_lines(spark, folder):
+    rows = spark.range(30_000).selectExpr("id", "if(id < 9000, id % 3000, 7) AS shop", "sin(id) AS x")
+    rows = rows.withColumn("y", F.expr("shop * x - shop % 5"))
+    store = ModelStore(folder).write({}, fit_linear_by(rows, "shop", "y", ["x"]))
+    assert store.entries.count() == 3000
+    assert store.score(rows, "shop", "id").where("abs(prediction - y) < 1e-6").count() == 30_000
