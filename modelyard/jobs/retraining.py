@@ -3,17 +3,25 @@
 from dataclasses import asdict
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from modelyard.functions.flags import flag_equals
 from modelyard.jobs import inputs
 from modelyard.jobs.marketing import LOGISTIC_FEATURES, LOGISTIC_PENALTY
 from modelyard.models.base import saved_and_reloaded
+from modelyard.models.grouped_linear import fit_linear_by
 from modelyard.models.grouped_logistic import fit_logistic_by
 from modelyard.models.store import ModelStore
 from modelyard.models.wide_linear import fit_wide_linear
-from modelyard.operators.labels import REQUEST_KEY, attach_labels, distinct_requests, judged_predictions
+from modelyard.models.wide_logistic import fit_wide_logistic
+from modelyard.operators.labels import (
+    REQUEST_KEY,
+    attach_labels,
+    distinct_requests,
+    has_valid_score,
+    judged_predictions,
+)
 from modelyard.operators.metrics import binary_quality
 from modelyard.plans.parallel import side_by_side
 from modelyard.plans.workspace import output_folder
@@ -22,6 +30,12 @@ CUTOFF = datetime(2025, 3, 24, tzinfo=UTC)
 TRAFFIC_IDENTIFIERS = ("caller_id", "source_ip", "variant")
 # Pulls a level's weight towards 0 as hard as ten requests that need no correction would.
 TRAFFIC_PENALTY = 10.0
+# Expects a level to shift the log-odds by about a half.
+RECALIBRATION_PENALTY = 2.0
+# Halves the slope of a caller whose scores have this variance.
+CALLER_PENALTY = 0.05
+# Probabilities are held this far from 0 and 1 before their logarithms are taken.
+LEAST_CHANCE = 1e-6
 
 
 def retrain_from_capture(
@@ -72,3 +86,58 @@ def traffic_effects(spark: SparkSession, data_dir: str, output_dir: str | None =
     model = saved_and_reloaded(fitted, output)
     output.write_json("fit.json", asdict(model.solution) | {"n_levels": model.levels.n_levels, "mse": model.mse})
     return model.term_table(spark).select("term", "n_rows", "coefficient")
+
+
+@inputs.empty_without_rows("request_id bigint, label int, score double, recalibrated double")
+def recalibrate_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Correct the live score's log-odds by a weight per caller, address and variant, and try that after the cutoff.
+
+    One logistic regression is fitted on what was known at the cutoff. The result has the labelled later requests with
+    both probabilities, and ``fit.json`` their mean log losses. Without earlier labels the result is empty.
+    """
+    output = output_folder(spark, output_dir, "recalibration")
+    captured, truth = inputs.captured(spark, data_dir), inputs.truth(spark, data_dir)
+    log_odds = _log_chance(F.col("score")) - _log_chance(1 - F.col("score"))
+    earlier = _judged_before(captured, truth, cutoff, *TRAFFIC_IDENTIFIERS).withColumn("log_odds", log_odds)
+    later = judged_predictions(captured.where(F.col("ts") >= cutoff), truth, *TRAFFIC_IDENTIFIERS)
+
+    fitted = fit_wide_logistic(earlier, "label", ["log_odds"], TRAFFIC_IDENTIFIERS, RECALIBRATION_PENALTY)
+    model = saved_and_reloaded(fitted, output)
+    recalibrated = (F.col("prediction") if "1" in model.classes else F.lit(0.0)).alias("recalibrated")
+    scored = model.transform(later.withColumn("log_odds", log_odds))
+    scores = output.write_table("scores", scored.select(REQUEST_KEY, "label", "score", recalibrated))
+    losses = [_log_loss(F.col(name)).alias(f"{name}_log_loss") for name in ("score", "recalibrated")]
+    report = {"converged": model.converged, "passes": model.passes, "n_levels": model.levels.n_levels}
+    output.write_json("fit.json", report | scores.agg(*losses).first().asDict())
+    return scores
+
+
+def caller_corrections(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Fit a line per caller from the live score to its error, store them all, and route later requests to theirs.
+
+    ``correction`` is what to add to the score. It is null for a caller of whom no outcome was known at the cutoff.
+    """
+    output, captured = output_folder(spark, output_dir, "caller-corrections"), inputs.captured(spark, data_dir)
+    earlier = _judged_before(captured, inputs.truth(spark, data_dir), cutoff, "caller_id")
+    errors = earlier.withColumn("error", F.col("label") - F.col("score"))
+    fits = fit_linear_by(errors, "caller_id", "error", ["score"], CALLER_PENALTY)
+    later = distinct_requests(captured.where((F.col("ts") >= cutoff) & has_valid_score()), "caller_id", "score")
+    scored = ModelStore(output / "models").write({}, fits).score(later, "caller_id", REQUEST_KEY)
+    return scored.select(*later.columns, F.col("prediction").alias("correction"))
+
+
+def _judged_before(captured: DataFrame, truth: DataFrame, cutoff: datetime, *columns: str) -> DataFrame:
+    known = captured.where((F.col("ts") < cutoff) & (F.col("logged_at") < cutoff))
+    return judged_predictions(known, truth.where(F.col("label_ts") < cutoff), *columns)
+
+
+def _log_chance(chance: Column) -> Column:
+    return F.log(F.greatest(chance, F.lit(LEAST_CHANCE)))
+
+
+def _log_loss(chance: Column) -> Column:
+    return -F.avg(_log_chance(F.when(F.col("label") == 1, chance).otherwise(1 - chance)))
