@@ -66,6 +66,7 @@ class Layout:
     def __post_init__(self) -> None:
         if self.fan_out < 2 or not self.columns:
             raise ValueError("a node needs at least two children, and a leaf at least one column")
+        object.__setattr__(self, "columns", tuple(self.columns))
 
     def leaf(self) -> Column:
         """A row's digest in hex. Each value enters as ``-`` if null, and else as its byte count, ``:`` and its text."""
@@ -112,6 +113,32 @@ class Manifest:
         new = self.layout.leaves(docs).distinct().join(recorded, "digest", "left_anti")
         return new.select("source", "doc_id", _hex("digest").alias("leaf"))
 
+    def changes_since(self, earlier: Manifest) -> DataFrame:
+        """``source, doc_id, change, n_gained, n_lost`` for each source and id whose rows differ; null matches null.
+
+        ``change`` is 'added', 'removed' or 'changed', and the counts are of rows, so a further copy is a change too.
+        A row that moves is removed from one source and added to the other. No text is read, and the leaves of a source
+        with the same subroot in both manifests are not compared. Either manifest may be empty.
+        """
+        if self.layout != earlier.layout:
+            raise ValueError("only manifests of the same layout can be compared")
+
+        def differing(own: Manifest, other: Manifest, is_new: bool) -> DataFrame:
+            state = F.struct("source", "subroot").alias("state")
+            sources = as_table(own.sources.select("*", state).join(other.sources.select(state), "state", "left_anti"))
+            leaves = lookup(own.nodes.where("children IS NULL"), sources, ["tree"], ["node"], "inner")
+            return leaves.select("source", "doc_id", "digest", F.lit(is_new).alias("is_new"))
+
+        both = differing(self, earlier, True).union(differing(earlier, self, False))
+        now, before = F.count_if("is_new").alias("now"), F.count_if(~F.col("is_new")).alias("before")
+        copies = both.groupBy("source", "doc_id", "digest").agg(now, before)
+        changes = copies.groupBy("source", "doc_id").agg(
+            F.when(F.sum("before") == 0, "added").when(F.sum("now") == 0, "removed").otherwise("changed"),
+            F.expr("sum(greatest(now - before, 0))"),
+            F.expr("sum(greatest(before - now, 0))"),
+        )
+        return changes.toDF("source", "doc_id", "change", "n_gained", "n_lost").where("n_gained + n_lost > 0")
+
     def prove(self, claims: DataFrame | None = None) -> DataFrame:
         """For every leaf ``doc_id, source, leaf, subroot, root, proof, steps, folded_root, verified``, all in hex.
 

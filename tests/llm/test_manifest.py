@@ -1,6 +1,8 @@
+from dataclasses import replace
 from hashlib import sha256
 from itertools import batched, groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from modelyard.llm import jobs
@@ -101,3 +103,23 @@ def test_a_later_audit_finds_changed_lost_and_new_rows(spark, table, tmp_path):
     assert len(audited) == 20 and {row.root for row in audited} == {manifest.root}
     assert {row.doc_id: row.folded_root is None for row in audited if not row.verified} == {0: False, 7: True}
     assert sorted(row.doc_id for row in manifest.unrecorded(table(SCHEMA, *now)).collect()) == [0, 99]
+
+
+def test_two_manifests_tell_what_changed_between_them(table, nothing_broadcast):
+    def row(doc_id, source, text="text"):
+        return doc_id, source, "en", 4, text
+
+    same = [row(1, "still"), row(2, "still"), row(3, "web"), row(4, "web"), row(4, "web"), row(5, "web")]
+    before = build_manifest(table(SCHEMA, *same, row(None, None, None), row(6, "web"), row(7, "closed")))
+    after = build_manifest(table(SCHEMA, *same, row(None, None, ""), row(6, "opened"), row(5, "web")))
+    assert set(after.changes_since(before).collect()) == {
+        (None, None, "changed", 1, 1),
+        ("web", 5, "changed", 1, 0),
+        ("web", 6, "removed", 0, 1),
+        ("opened", 6, "added", 1, 0),
+        ("closed", 7, "removed", 0, 1),
+    }
+    assert after.changes_since(after).collect() == []
+    assert after.changes_since(build_manifest(table(SCHEMA))).groupBy("change").count().collect() == [("added", 7)]
+    with pytest.raises(ValueError, match="same layout"):
+        after.changes_since(replace(before, layout=Layout(fan_out=2)))
