@@ -89,6 +89,24 @@ def near_duplicate_vectors(
     )
 
 
+def drop_near_duplicate_vectors(
+    embeddings: DataFrame,
+    rules: LinkRules = LinkRules(),
+    id_column: str = "vec_id",
+    vector_column: str = "embedding",
+    label_column: str | None = "label",
+) -> DataFrame:
+    """The table with all its columns, less the ids of which ``near_duplicate_vectors`` keeps no row.
+
+    Rows with one id, or with a null id, stay or go together. Wide rows are not moved while the dropped ids are few.
+    """
+    judged = near_duplicate_vectors(embeddings, rules, id_column, vector_column, label_column)
+    by_id = judged.groupBy(F.struct("vec_id").alias("key")).agg(F.max("kept").alias("kept"))
+    dropped = as_table(by_id.where("NOT kept"))
+    rows = embeddings.select(F.struct(col(id_column).alias("vec_id")).alias("key"), F.struct("*").alias("row"))
+    return lookup(rows, dropped, ["key"], [F.col("row")[vector_column]], "left_anti").select("row.*")
+
+
 def _has_direction(vector: Column) -> Column:
     """Null sorts before all numbers and NaN after them, so the two ends tell everything."""
 

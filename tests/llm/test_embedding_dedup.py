@@ -90,3 +90,12 @@ def test_pairs_at_the_threshold_are_missed_no_more_often_than_promised(n_vectors
 
 def test_edges_are_reduced_to_stars():
     assert lowest_connected(7, np.array([5, 3, 4, 1]), np.array([3, 4, 0, 6])).tolist() == [0, 1, 2, 0, 0, 0, 1]
+
+
+def test_dropping_near_duplicates_keeps_whole_rows(table, nothing_broadcast):
+    kept = [(1, 0, [1.0, 0.0]), (1, 0, [1.0, 0.0]), (3, 1, [1.0, 0.0]), (4, 0, None), (5, None, [1.0, 0.0])]
+    copies = [(2, 0, [1.0, 0.01]), (None, 0, [2.0, 0.0])]
+    rows = table(SCHEMA, *kept, *copies).withColumns({name: F.lit(name) for name in ("key", "row", "kept", "a.b")})
+    left = embedding_dedup.drop_near_duplicate_vectors(rows)
+    assert left.columns == rows.columns and sorted(row[:3] for row in left.collect()) == kept
+    assert embedding_dedup.drop_near_duplicate_vectors(rows.limit(0)).collect() == []
