@@ -17,12 +17,14 @@ class LineRules:
 
     Lines end at LF and are compared without the white space around them; blank ones always stay. They are ordered
     by ``document_key`` and then by position, and the earlier line counts even if it goes itself.
-    ``max_bucket_lines`` changes only how the work is divided.
+    ``max_bucket_lines`` changes only how the work is divided. A document that loses more than ``max_lost_share`` of
+    its characters is mostly a copy, and ``drop_duplicate_lines`` drops what is left of it.
     """
 
     max_edits: int = 2
     min_chars: int = 20
     max_bucket_lines: int = MAX_BUCKET_LINES
+    max_lost_share: float = 1.0
 
 
 def duplicate_lines(
@@ -42,9 +44,16 @@ def duplicate_lines(
 def drop_duplicate_lines(
     docs: DataFrame, rules: LineRules = LineRules(), id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
-    """The table with the texts of ``duplicate_lines``, less the documents that have lost their last word."""
-    emptied = F.expr("size(copied_lines) + size(similar_lines) > 0") & ~F.col("remaining").rlike(WORD)
-    left = _with_removals(docs, rules, id_column, text_column).where(~emptied)
+    """The table with the texts of ``duplicate_lines``, less the documents that have lost too much or their last word.
+
+    A document that loses exactly ``max_lost_share`` stays, and so does one that loses no line, even if it is empty.
+    """
+    changed, n_chars = F.expr("size(copied_lines) + size(similar_lines) > 0"), F.length(F.col("row")[text_column])
+
+    def is_remnant(text: Column) -> Column:
+        return ~text.rlike(WORD) | (n_chars - F.length(text) > rules.max_lost_share * n_chars)
+
+    left = _with_removals(docs, rules, id_column, text_column).where(~(changed & bind(F.col("remaining"), is_remnant)))
     return left.select(
         *[(F.col("remaining") if name == text_column else F.col("row")[name]).alias(name) for name in docs.columns]
     )

@@ -125,6 +125,12 @@ def test_only_emptied_documents_are_dropped(documents):
     assert line_dedup.drop_duplicate_lines(documents([])).count() == 0
 
 
+def test_documents_that_lose_more_than_the_allowed_share_are_dropped(documents):
+    rows = [(1, "één"), (2, "één\nfour"), (3, "één\nsix"), (4, None), (5, ""), (None, "één\na long rest")]
+    left = line_dedup.drop_duplicate_lines(documents(rows), line_dedup.LineRules(max_lost_share=0.5))
+    assert dict(left.select("doc_id", "text").collect()) == {1: "één", 2: "four", 4: None, 5: "", None: "a long rest"}
+
+
 def test_the_job_equals_a_comparison_of_all_lines(spark, small_data):
     docs = read_pandas(small_data, "documents").sort_values("doc_id")
     numbered = [(doc.doc_id, *line) for doc in docs.itertuples() for line in enumerate(doc.text.split("\n"))]
