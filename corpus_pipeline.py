@@ -26,8 +26,11 @@ def keep_good_documents(
 
 
 def drop_duplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines within two edits of an earlier one, and documents that had no others. Null text stays."""
-    return _recounted(line_dedup.drop_duplicate_lines(docs))
+    """Remove lines within two edits of an earlier one, and documents that lose most of their text. Null text stays.
+
+    What is left of such a document no longer resembles its original, so the next stage could not tell it for a copy.
+    """
+    return _recounted(line_dedup.drop_duplicate_lines(docs, line_dedup.LineRules(max_lost_share=0.5)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
