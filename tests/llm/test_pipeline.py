@@ -23,6 +23,7 @@ def test_every_stage_takes_effect(spark, documents, small_data, tmp_path):
         (1, f"{first}\n{notice}"),
         (2, f"{second}\n{notice[:-1]}!"),
         (3, f"{first} {notice}".replace(" ", "\t")),
+        (4, f"{first}\nOnly this closing line differs from the first document."),
         # The password is made up for the test.
         (None, f"{third} password=correct-horse"),
         *enumerate(ODD_TEXTS, start=10),
