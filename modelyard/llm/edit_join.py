@@ -73,7 +73,7 @@ def match_lines(
 
     counted = signatures.groupBy(*digest).agg(F.min("place").alias("first"), F.count("*").alias("n_copies"))
     marked = lookup(signatures, as_table(counted.where("n_copies > 1").drop("n_copies")), list(digest), ["place"])
-    hits = _shared_buckets(marked.where("first IS NULL OR place = first"), max_edits)
+    hits = _shared_buckets(signatures, marked.where("first IS NULL OR place = first"), max_edits)
     hot = partial(hot_hashes, signatures, ["line_hash"])
     likely = _perhaps_among(hashed.select("line_hash", "line", "place"), hits)
     fetched = lookup(likely, hits, ["line_hash"], ["place"], "inner", hot)
@@ -215,13 +215,16 @@ def _partitioned(rows: DataFrame, max_edits: int) -> DataFrame:
     )
 
 
-def _shared_buckets(signatures: DataFrame, max_edits: int) -> DataFrame:
-    """``line_hash`` of the lines that share a bucket with another, and as ``hits`` the bits of the probes that do."""
+def _shared_buckets(signatures: DataFrame, first_copies: DataFrame, max_edits: int) -> DataFrame:
+    """``line_hash`` of the lines that share a bucket with another, and as ``hits`` the bits of the probes that do.
+
+    Copies change nothing in the index, so it is built without the join that picks the ``first_copies``.
+    """
     segments = signatures.select("line_hash", F.explode(F.slice("buckets", 1, max_edits + 1)).alias("bucket"))
     only_line = F.when(F.min("line_hash") == F.max("line_hash"), F.min("line_hash")).alias("only_line")
     index = as_table(segments.groupBy("bucket").agg(only_line))
 
-    probes = signatures.select("line_hash", F.posexplode("buckets").alias("number", "bucket"))
+    probes = first_copies.select("line_hash", F.posexplode("buckets").alias("number", "bucket"))
     met = probes.join(index, "bucket").where("NOT line_hash <=> only_line")
     both_sides = met.withColumn("probe", constant(_probes(max_edits), PROBES)[F.col("number")]).selectExpr(
         "stack(2, line_hash, probe.bit, only_line, shiftleft(1L, probe.segment)) AS (line_hash, bit)"
