@@ -238,3 +238,13 @@ def test_two_callers_with_opposite_outcomes_are_shrunk_alike(run):
         ("score", 20, 0.0),
         ("variant_a", 20, 0.0),
     ]
+
+
+def test_each_caller_is_corrected_by_its_own_line(run):
+    earlier = [(1, 0.2, 0), (1, 0.8, 1), (2, 0.25, 1), (None, 0.5, 1)]
+    requests = [request(number, score) | {"caller_id": caller} for number, (caller, score, _) in enumerate(earlier)]
+    labels = [outcome(number, label) for number, (*_, label) in enumerate(earlier)]
+    at_cutoff = {"ts": MONDAY + timedelta(weeks=3)}
+    requests += [request(10 + place, 0.6) | at_cutoff | {"caller_id": who} for place, who in enumerate([1, 2, 3, None])]
+    corrections = run("retraining.caller_corrections", captured_predictions=requests * 2, ground_truth=labels)
+    assert [row[-1] for row in corrections] == [round(0.1 * 0.06 / (0.09 + 0.05), 6), 0.75, None, None]
