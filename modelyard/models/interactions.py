@@ -197,6 +197,6 @@ def _derivatives(objective: str, shared: np.ndarray, block: Block, by_level: np.
     of_shared[:, 1:] -= shared[:, 1:] * (errors.astype(inputs.dtype) @ inputs**2)[:, None]
     of_levels = block.sums("ids", pulls.T[:, :, None])
     of_levels[:, 1:] -= by_level[:, 1:] * of_levels[:, :1]
-    # The column of ones interacts with nothing.
-    of_shared[0, 1:] = 0
+    # The column of ones interacts with nothing. Its errors nearly cancel, so they are summed in double precision.
+    of_shared[0, 0], of_shared[0, 1:] = errors.sum(), 0
     return of_levels, [LOSS_FACTORS[objective] * loss.sums(margins, labels)[1], of_shared]
