@@ -12,8 +12,10 @@ from modelyard.jobs import inputs
 from modelyard.jobs.preparation import profile_table
 from modelyard.models.base import NoRowsError, saved_and_reloaded
 from modelyard.models.boosting import BoostedTrees, BoostingData, BoostingSettings
+from modelyard.models.chain import Chain
 from modelyard.models.custom import CustomEstimator
-from modelyard.models.features import DummyCoder, FeatureSpace, fit_dummy_coder
+from modelyard.models.elastic_net import Folds, simplest_good
+from modelyard.models.features import DummyCoder, FeatureSpace, fit_dummy_coder, fit_imputer
 from modelyard.models.group_rates import predict_group_rates, train_group_rates
 from modelyard.models.logistic import LogisticModel, fit_logistic
 from modelyard.models.wide_logistic import WideLogisticModel, fit_wide_logistic
@@ -45,6 +47,13 @@ EARLY_STOPPING = {"metric": "binned_auc", "patience": 5}
 HISTORY_SCHEMA = "round_no int, n_train bigint, n_validation bigint, train_auc double, validation_auc double"
 LOGISTIC_FEATURES = ("age", "campaign", "previous", "no_previous_contact", *inputs.CONTACT_TEXTS)
 LOGISTIC_PENALTY = 0.0005
+ECONOMIC_COLUMNS = ("emp_var_rate", "cons_price_idx", "cons_conf_idx", "euribor3m", "nr_employed")
+# A little weight on squares lets columns that move together share their effect.
+SELECTION_L1_SHARE = 0.9
+SELECTION_SCHEMA = (
+    "penalty double, n_rows bigint, terms string, train_mse double, cv_mse double, cv_standard_error double, "
+    "is_chosen boolean"
+)
 
 
 def _split_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -187,6 +196,27 @@ def _acceptance_model(contacts: DataFrame) -> LogisticModel | WideLogisticModel:
         return fit_wide_logistic(contacts, "label", numeric, text, LOGISTIC_PENALTY, per_row=True, tolerance=1e-13)
 
 
+@inputs.empty_without_rows(SELECTION_SCHEMA)
+def select_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Find which numbers about a contact and the economy tell about acceptance, by a cross-validated elastic net.
+
+    There is a row for each of 20 penalties. The chosen model, which is saved, is the most penalised one within a
+    standard error of the best. Missing numbers are filled in first; one more pass serves all folds and penalties.
+    """
+    contacts = inputs.with_contact_flags(inputs.labelled_contacts(spark, data_dir))
+    features = [*inputs.CONTACT_NUMBERS, *inputs.CONTACT_FLAGS, *ECONOMIC_COLUMNS]
+    imputer = fit_imputer(contacts, features)
+    folds = Folds.of(imputer.transform(contacts), "label", features, F.col("contact_id"))
+    candidates = folds.candidates(folds.penalties(SELECTION_L1_SHARE), SELECTION_L1_SHARE)
+    chosen = simplest_good(candidates)
+    output_folder(spark, output_dir, "feature-selection").save_model("model", Chain([imputer, chosen.model]))
+    rows = [
+        (fit.penalty, fit.model.n_rows, ",".join(fit.terms), fit.model.mse, fit.mse, fit.standard_error, fit is chosen)
+        for fit in candidates
+    ]
+    return small_table(spark, rows, SELECTION_SCHEMA)
+
+
 def custom_estimator(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run a hand-written algorithm, the acceptance rate of similar contacts, through fit, save, reload and score."""
     contacts = _split_contacts(spark, data_dir)

@@ -17,11 +17,13 @@ from modelyard.models.boosting import BoostingSettings, fit_boosted_trees
 from modelyard.models.chain import Chain, fit_chain
 from modelyard.models.components import fit_principal_axes
 from modelyard.models.cut_forest import fit_cut_forest
+from modelyard.models.elastic_net import Folds
 from modelyard.models.features import find_levels, fit_imputer, fit_standardizer
 from modelyard.models.inferred import infer_channel
 from modelyard.models.linear import fit_linear
 from modelyard.models.logistic import fit_logistic
 from modelyard.models.neighbors import predict_by_neighbors
+from modelyard.models.robust_linear import Quantile, fit_robust_linear
 from modelyard.models.splines import fit_splines
 from modelyard.models.store import ModelStore
 from modelyard.operators import metrics
@@ -40,6 +42,9 @@ SEGMENT_PENALTY = 0.001
 SEGMENTS_AT_A_TIME = 6
 INFERRED_TERM_SCHEMA = "term string, inferred_type string, coefficient double, n_rows bigint"
 GCV_SCHEMA = "n_rows bigint, mse double, gcv double"
+FOLD_SCHEMA = "fold int, n_train bigint, n_test bigint, mse double"
+# The ends and the middle of an 80% interval, each smoothed over a tenth of a millimetre.
+INTERVAL = {"lower": Quantile(0.1, 0.01), "median": Quantile(0.5, 0.01), "upper": Quantile(0.9, 0.01)}
 
 
 def _identified_plants(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,6 +118,31 @@ def model_gcv(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_table(spark, [(model.n_rows, model.mse, gcv)], GCV_SCHEMA)
 
 
+@inputs.empty_without_rows(FOLD_SCHEMA)
+def cross_validated_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each of five folds' error under the least-squares model of the other four, from one pass over the rows."""
+    folds = Folds.of(inputs.measured_plants(spark, data_dir), PLANT_TARGET, PLANT_NUMBERS, F.col(KEY))
+    (least_squares,) = folds.candidates([0.0])
+    return small_table(spark, least_squares.errors, FOLD_SCHEMA)
+
+
+@inputs.empty_without_rows("specimen_id bigint, split string, actual double, lower double, median double, upper double")
+def prediction_intervals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Predict each specimen's median sepal length, and a range that holds four in five, by quantile regression.
+
+    The three models are fitted in the same passes. Where their lines cross, the values are put in order.
+    """
+    output, rows = output_folder(spark, output_dir, "plant-intervals"), _identified_plants(spark, data_dir)
+    found = fit_robust_linear(rows.where(in_split("train")), PLANT_TARGET, PLANT_FEATURES, list(INTERVAL.values()))
+    fits = dict(zip(INTERVAL, found))
+    report = {name: {"converged": fit.converged, "passes": fit.passes} for name, fit in fits.items()}
+    output.write_json("fit.json", report)
+    values = F.array(*[saved_and_reloaded(fit.model, output, name).form.value() for name, fit in fits.items()])
+    ends = [F.col("ordered")[place].alias(name) for place, name in enumerate(INTERVAL)]
+    scored = rows.withColumn("ordered", F.sort_array(values))
+    return scored.select(KEY, "split", F.col(PLANT_TARGET).alias("actual"), *ends)
+
+
 def multiclass_logistic(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Classify every measured specimen into a species, also those whose species is missing."""
     rows = weighted_split(inputs.measured_plants(spark, data_dir), KEY, TRAIN_TEST)

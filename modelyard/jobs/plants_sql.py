@@ -12,21 +12,35 @@ _COVARIANCES = ", ".join(
     f"array_value(covar_pop({x}, a), covar_pop({x}, b), covar_pop({x}, c)) AS with_{x}" for x in "abcy"
 )
 
+_MOMENTS = f"avg(y) AS mean_y, avg(a) AS mean_a, avg(b) AS mean_b, avg(c) AS mean_c, {_COVARIANCES}"
+
 # Least squares on three features, by Cramer's rule on their covariances.
+_PREDICTION = """
+    mean_y + ((a - mean_a) * array_dot_product(with_y, array_cross_product(with_b, with_c))
+              + (b - mean_b) * array_dot_product(with_y, array_cross_product(with_c, with_a))
+              + (c - mean_c) * array_dot_product(with_y, array_cross_product(with_a, with_b)))
+             / array_dot_product(with_a, array_cross_product(with_b, with_c))"""
+
 _SCORED = f"""{_IDENTIFIED},
-moments AS (
-    SELECT avg(y) AS mean_y, avg(a) AS mean_a, avg(b) AS mean_b, avg(c) AS mean_c,
-           {_COVARIANCES}
-    FROM identified WHERE trains HAVING count(*) > 0),
+moments AS (SELECT {_MOMENTS} FROM identified WHERE trains HAVING count(*) > 0),
 scored AS (
-    SELECT specimen_id, species, trains, y AS actual,
-           mean_y + ((a - mean_a) * array_dot_product(with_y, array_cross_product(with_b, with_c))
-                     + (b - mean_b) * array_dot_product(with_y, array_cross_product(with_c, with_a))
-                     + (c - mean_c) * array_dot_product(with_y, array_cross_product(with_a, with_b)))
-                    / array_dot_product(with_a, array_cross_product(with_b, with_c)) AS prediction,
+    SELECT specimen_id, species, trains, y AS actual, {_PREDICTION} AS prediction,
            (actual - prediction) ** 2 AS squared_error
     FROM identified, moments)"""
 
+CROSS_VALIDATED_ERRORS = f"""
+WITH {MEASURED},
+dealt AS (
+    SELECT sepal_length AS y, sepal_width AS a, petal_length AS b, petal_width AS c,
+           floor(5 * ({draw("folds", "specimen_id")}))::INT AS fold
+    FROM measured),
+moments AS (
+    SELECT held.fold, count(*) AS n_train, {_MOMENTS}
+    FROM (SELECT DISTINCT fold FROM dealt) held JOIN dealt ON dealt.fold != held.fold GROUP BY held.fold)
+SELECT fold, n_train, count(*) AS n_test, avg((y - ({_PREDICTION})) ** 2) AS mse
+FROM dealt JOIN moments USING (fold) GROUP BY fold, n_train
+"""
+
 HOLDOUT_ERRORS = f"WITH {_SCORED} SELECT * EXCLUDE (trains) FROM scored WHERE NOT trains"
 
 REGRESSION_REPORT = f"""
