@@ -99,7 +99,8 @@ def train_and_evaluate(spark: SparkSession, data_dir: str, output_dir: str | Non
     def fit_and_score() -> DataFrame:
         rows = prepare_channels(spark, data_dir, output.path_of("channels"))
         with _boosting_data(output / "channels") as data:
-            model = saved_and_reloaded(data.fit(replace(BOOSTING, **EARLY_STOPPING)), output)
+            fitted = data.fit(replace(BOOSTING, **EARLY_STOPPING), output / "rounds" if output_dir else None)
+        model = saved_and_reloaded(fitted, output)
         output.write_json("progress.json", [asdict(progress) for progress in model.history])
         score = F.col("prediction")
         scored = model.transform(parse_label_first(rows))
@@ -165,7 +166,8 @@ def auc_history(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         space = FeatureSpace.of(train, [*inputs.CONTACT_FEATURES, *inputs.CONTACT_FLAGS])
         data = BoostingData(train, validation, F.col("label"), F.col("contact_id"), space)
         with data, recorded_log(output, "training.log"):
-            model = saved_and_reloaded(data.fit(replace(BOOSTING, metric="auc")), output)
+            fitted = data.fit(replace(BOOSTING, metric="auc"), output / "rounds" if output_dir else None)
+        model = saved_and_reloaded(fitted, output)
         figures = [(after.train.auc, after.validation and after.validation.auc) for after in model.history[1:]]
         best = len(model.trees)
     history = small_table(spark, [(number, *sizes, *aucs) for number, aucs in enumerate(figures, 1)], HISTORY_SCHEMA)

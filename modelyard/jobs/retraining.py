@@ -1,7 +1,7 @@
 """Closing the loop: new models from the traffic that the live ones answered."""
 
 from dataclasses import asdict
-from datetime import UTC, datetime
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +10,8 @@ from modelyard.functions.flags import flag_equals
 from modelyard.jobs import inputs
 from modelyard.jobs.marketing import LOGISTIC_FEATURES, LOGISTIC_PENALTY
 from modelyard.models.base import saved_and_reloaded
+from modelyard.models.boosting import BoostingData, BoostingSettings
+from modelyard.models.features import FeatureSpace
 from modelyard.models.grouped_linear import fit_linear_by
 from modelyard.models.grouped_logistic import fit_logistic_by
 from modelyard.models.store import ModelStore
@@ -36,6 +38,9 @@ RECALIBRATION_PENALTY = 2.0
 CALLER_PENALTY = 0.05
 # Probabilities are held this far from 0 and 1 before their logarithms are taken.
 LEAST_CHANCE = 1e-6
+WEEK = timedelta(weeks=1)
+DEMAND_FEATURES = ("last_week", "week_before", "idle_hours", "endpoint")
+DEMAND_BOOSTING = BoostingSettings("tweedie", num_round=60, max_depth=4, eta=0.4, min_improvement=0.002)
 
 
 def retrain_from_capture(
@@ -130,6 +135,43 @@ def caller_corrections(
     return scored.select(*later.columns, F.col("prediction").alias("correction"))
 
 
+@inputs.empty_without_rows("caller_id bigint, endpoint string, last_week bigint, forecast double, next_week bigint")
+def forecast_demand(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: datetime = CUTOFF
+) -> DataFrame:
+    """Forecast how many requests each recent caller sends to each endpoint in the week from the cutoff.
+
+    Boosted trees with a loss for counts learn this from the same question asked a week earlier, on the requests logged
+    by the cutoff. ``next_week`` is what the caller then really sent. Requests without a caller count as one caller's.
+    """
+    output, keys = output_folder(spark, output_dir, "demand"), ["caller_id", "endpoint"]
+    recent = inputs.captured(spark, data_dir).where(F.col("ts").between(cutoff - 3 * WEEK, cutoff + WEEK))
+    requests = output.write_table("requests", distinct_requests(recent, *keys, "ts", "logged_at"))
+    known = requests.where(F.col("logged_at") < cutoff)
+    train = output.write_table("train", _weekly_counts(known, keys, cutoff - WEEK))
+    space = FeatureSpace.of(train, DEMAND_FEATURES)
+    with BoostingData(train, None, F.col("next_week"), F.struct(*keys), space) as data:
+        fitted = data.fit(DEMAND_BOOSTING, output / "rounds" if output_dir else None)
+    scored = saved_and_reloaded(fitted, output).transform(_weekly_counts(requests, keys, cutoff))
+    return scored.select(*keys, "last_week", F.col("prediction").alias("forecast"), "next_week")
+
+
+def _weekly_counts(requests: DataFrame, keys: list[str], moment: datetime) -> DataFrame:
+    """For each key that was known at the moment to have called in the last two weeks: those weeks, and the next."""
+    ts, is_known = F.col("ts"), F.greatest("ts", "logged_at") < moment
+
+    def in_week(number: int) -> Column:
+        return (ts >= moment + number * WEEK) & (ts < moment + (number + 1) * WEEK)
+
+    counts = requests.groupBy(*keys).agg(
+        F.count_if(is_known & in_week(-1)).alias("last_week"),
+        F.count_if(is_known & in_week(-2)).alias("week_before"),
+        ((moment.timestamp() - F.unix_seconds(F.max(F.when(is_known, ts)))) / 3600).alias("idle_hours"),
+        F.count_if(in_week(0)).alias("next_week"),
+    )
+    return counts.where("last_week + week_before > 0")
+
+
 def _judged_before(captured: DataFrame, truth: DataFrame, cutoff: datetime, *columns: str) -> DataFrame:
     known = captured.where((F.col("ts") < cutoff) & (F.col("logged_at") < cutoff))
     return judged_predictions(known, truth.where(F.col("label_ts") < cutoff), *columns)

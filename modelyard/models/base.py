@@ -80,12 +80,12 @@ def imported(name: str) -> Any:
     return getattr(importlib.import_module(module), attribute)
 
 
-def as_document(model: FittedModel) -> str:
-    """A model whose state is all plain values, as JSON. Neither this nor ``from_document`` needs a Spark session."""
-    return json.dumps(_encode(model, None, ""))
+def as_document(value: Any) -> str:
+    """Plain values, or models and other dataclasses of them, as JSON. Neither direction needs a Spark session."""
+    return json.dumps(_encode(value, None, ""))
 
 
-def from_document(document: str) -> FittedModel:
+def from_document(document: str) -> Any:
     return _decode(json.loads(document), None)
 
 
