@@ -33,7 +33,11 @@ class LevelTable:
         values = F.array(*[col(name).cast("string") for name in columns]).cast("array<string>")
         cells = frame.select(F.posexplode(values), F.lit(1) if weight is None else weight).toDF("field", "level", "n")
         counted = cells.dropna().groupBy("field", "level").agg(F.sum("n").alias("n_rows"))
-        table = row_numbers(counted, ["field", "level"], "id").withColumn("id", F.col("id") - 1)
+        return cls.sized(columns, row_numbers(counted, ["field", "level"], "id").withColumn("id", F.col("id") - 1))
+
+    @classmethod
+    def sized(cls, columns: Sequence[str], table: DataFrame) -> LevelTable:
+        """Measure the fields of a stored table that has one row per ``field`` and ``level``."""
         counts, text_bytes = [0] * len(columns), [0] * len(columns)
         for field, *sizes in table.groupBy("field").agg(F.count("*"), F.sum(F.octet_length("level"))).collect():
             counts[field], text_bytes[field] = sizes
@@ -43,6 +47,10 @@ class LevelTable:
     def n_levels(self) -> int:
         return sum(self.counts)
 
+    def counted_ids(self, name: str) -> list[tuple[Column, int]]:
+        """Each field's entry in an attached array of ids, with its number of levels."""
+        return [(F.col(name)[field], count) for field, count in enumerate(self.counts)]
+
     def with_values(self, values: DataFrame) -> LevelTable:
         """The same levels, stored together with what a table of ``id`` and ``values`` holds for each."""
         return replace(self, table=as_table(self.table.join(values, "id")))

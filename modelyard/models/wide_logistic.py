@@ -87,7 +87,8 @@ def fit_wide_logistic(
     inputs = F.array(F.lit(1.0), *[number - mean for number, mean in zip(numbers, means.tolist())])
     coded = levels.attach(rows, "id", "_ids").select("_ids", inputs, level_number(label, classes) - 1)
     sizes = {"ids": levels.n_levels}, len(weights) + len(classes) * (1 + len(identifiers)), shared.shape[1]
-    with Exchange.over(coded.toDF("ids", "inputs", "class"), n_rows, *sizes) as exchange:
+    near = {"ids": levels.counted_ids("ids")}
+    with Exchange.over(coded.toDF("ids", "inputs", "class"), n_rows, *sizes, near=near) as exchange:
         exchange.start("ids", lambda ids: np.zeros((len(ids), len(priors))))
         exchange.sweep({}, lambda block: (block.sums("ids", [curvature]), []), "ids", partial(_start_levels, ridge))
         derivatives = partial(_derivatives, len(classes))

@@ -4,8 +4,9 @@ The rows are dealt into blocks once. In a sweep every block receives the numbers
 answers with one row of sums per id, so an id that occurs in most rows costs no more than a rare one.
 
 While all numbers fit into a broadcast, the application holds them. Beyond that they lie in slices on the executors,
-each with a routing table that says which block needs which of its rows, as in MLlib's alternating least squares. A
-sweep then shuffles only numbers and sums, and its result is checkpointed. Both ways compute the same.
+each with a routing table that says which pack of blocks needs which of its rows, as in MLlib's alternating least
+squares. A sweep then shuffles only numbers and sums, once per pack and id. Its result is checkpointed, and what the
+sweep before it left on disk is freed. Both ways compute the same.
 """
 
 from __future__ import annotations
@@ -16,22 +17,32 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import chain
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from modelyard.plans.passes import PACKED, Blocks, add_up, matrix_lists, merge_all, pickled, unpickled
+from modelyard.plans.passes import PACKED, Blocks, add_up, list_matrix, matrix_lists, merge_all, pickled, unpickled
 from modelyard.plans.sizing import ROWS_PER_TASK, core_count, fits_in_memory, small_table
-from modelyard.plans.tasks import map_batches
+from modelyard.plans.tasks import freeze_loaded_modules, map_batches
+from modelyard.plans.workspace import shared_folder
 
 NUMBERS_PER_BLOCK = 2**23
 NUMBERS_PER_SLICE = 2**22
+# A task works through a pack one block at a time. An id travels once per pack, so packs are large and few.
+NUMBERS_PER_PACK = 2**25
+BLOCKS_PER_PACK = 32
+MIN_PACKS = 4
 VALUES = "id bigint, values array<double>"
 ALL = slice(None)
 
 type Summary = Sequence[float | np.ndarray]
+type Read = slice | Callable[[np.ndarray], np.ndarray]
+type CountedIds = Sequence[tuple[Column, int]]
 type Work = Callable[..., tuple[np.ndarray, Summary]]
 type Settle = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, Summary]]
 
@@ -77,10 +88,6 @@ class Exchange(ABC):
     a context manager to free the cache afterwards.
     """
 
-    def __init__(self, dealt: DataFrame, n_ids: Mapping[str, int], numbers_per_id: int, prepare: Mapping):
-        self._spark, self._n_ids, self._numbers_per_id = dealt.sparkSession, dict(n_ids), numbers_per_id
-        self._blocks = Blocks.of(dealt, partial(Block.of, list(n_ids), prepare), min_rows=sys.maxsize)
-
     @staticmethod
     def over(
         rows: DataFrame,
@@ -90,33 +97,51 @@ class Exchange(ABC):
         numbers_per_id: int,
         keys: Sequence[Column | str] = (),
         prepare: Mapping[str, Callable[[np.ndarray], np.ndarray]] | None = None,
+        near: Mapping[str, CountedIds] | None = None,
     ) -> Exchange:
         """Deal out numeric rows, evenly or by ``keys``. A column in ``n_ids`` holds ids, or arrays of them.
 
         Ids count from 0, and each occurs at least once. The two counts of numbers say how much a sweep works with,
         and size the blocks and the slices. ``prepare`` changes columns once, before they are cached.
+
+        ``near`` names, for each column that sweeps write, single ids and how many there are of each. If numbers have to
+        be routed, rows that share those ids are kept together, so that each id travels to few tasks.
         """
         n_numbers = sum(n_ids.values()) * numbers_per_id
         for_memory = max(n_rows * numbers_per_row / NUMBERS_PER_BLOCK, n_numbers / NUMBERS_PER_SLICE)
         for_speed = min(n_rows * max(1, numbers_per_row / 32) / ROWS_PER_TASK, core_count(rows))
-        kind = _Held if fits_in_memory(8 * n_numbers) else _Routed
-        dealt = rows.repartition(math.ceil(max(2, for_memory, for_speed)), *keys)
-        return kind(dealt, n_ids, numbers_per_id, prepare or {})
+        n_tasks, to_block = math.ceil(max(2, for_memory, for_speed)), partial(Block.of, list(n_ids), prepare or {})
+        if fits_in_memory(8 * n_numbers):
+            return _Held(rows.repartition(n_tasks, *keys), to_block, n_ids, numbers_per_id)
+
+        if near:
+            full_packs = n_rows * numbers_per_row / NUMBERS_PER_PACK
+            n_packs = max(math.ceil(full_packs), min(n_tasks, MIN_PACKS))
+            per_pack = max(1, math.ceil(BLOCKS_PER_PACK * full_packs / n_packs))
+            dealt = {(name,): _in_grid(rows, ids, n_packs, per_pack) for name, ids in near.items()}
+        else:
+            n_packs, per_pack, dealt = n_tasks, 1, {tuple(n_ids): rows.repartition(n_tasks, *keys)}
+        return _Routed(dealt, to_block, n_ids, per_pack, max(n_packs, math.ceil(n_numbers / NUMBERS_PER_SLICE)))
 
     @abstractmethod
     def start(self, name: str, initial: Callable[[np.ndarray], np.ndarray]) -> None:
         """Set a state to what ``initial`` gives for its ids."""
 
+    @abstractmethod
+    def extend(self, name: str, values: DataFrame, width: int) -> None:
+        """Append ``width`` columns to a state, from rows of ``VALUES``. An id without a row gets zeros."""
+
     @abstractmethod
     def update(self, name: str, change: Callable[[np.ndarray], np.ndarray]) -> None:
         """Replace a state by a function of itself. This starts no job."""
 
     @abstractmethod
-    def sweep(self, reads: Mapping[str, slice], work: Work, writes: str, settle: Settle) -> tuple[Summary, Summary]:
+    def sweep(self, reads: Mapping[str, Read], work: Work, writes: str, settle: Settle) -> tuple[Summary, Summary]:
         """One pass over the blocks. Returns the summaries of ``work`` and of ``settle``, each added up.
 
         ``work(block, *numbers)`` gets the given columns of each state in ``reads``, with a row per place, and returns
         ``block.sums`` for the id column ``writes``. ``settle(state, sums)`` returns that column's next state.
+        In place of columns, ``reads`` may give a function of the state.
         """
 
     @abstractmethod
@@ -126,23 +151,30 @@ class Exchange(ABC):
     def __enter__(self) -> Exchange:
         return self
 
+    @abstractmethod
     def __exit__(self, *_) -> None:
-        self._blocks.release()
+        """Free the rows. Tables of states can still be read."""
 
 
 class _Held(Exchange):
-    def __init__(self, *layout):
-        super().__init__(*layout)
+    def __init__(self, dealt: DataFrame, to_block: Callable, n_ids: Mapping[str, int], numbers_per_id: int):
+        self._spark, self._n_ids, self._numbers_per_id = dealt.sparkSession, dict(n_ids), numbers_per_id
+        self._blocks = Blocks.of(dealt, to_block, min_rows=sys.maxsize)
         self._states: dict[str, np.ndarray] = {}
 
     def start(self, name: str, initial: Callable[[np.ndarray], np.ndarray]) -> None:
         self._states[name] = initial(np.arange(self._n_ids[name]))
 
+    def extend(self, name: str, values: DataFrame, width: int) -> None:
+        batches = filter(len, values.toArrow().to_batches())
+        parts = ((batch["id"].to_numpy(), list_matrix(batch["values"])) for batch in batches)
+        self._states[name] = _extended(self._states[name], width, parts)
+
     def update(self, name: str, change: Callable[[np.ndarray], np.ndarray]) -> None:
         self._states[name] = change(self._states[name])
 
-    def sweep(self, reads: Mapping[str, slice], work: Work, writes: str, settle: Settle) -> tuple[Summary, Summary]:
-        sent, n_ids = {name: self._states[name][:, columns] for name, columns in reads.items()}, self._n_ids[writes]
+    def sweep(self, reads: Mapping[str, Read], work: Work, writes: str, settle: Settle) -> tuple[Summary, Summary]:
+        sent, n_ids = {name: _read(self._states[name], read) for name, read in reads.items()}, self._n_ids[writes]
 
         def run(block: Block) -> list:
             sums, summary = work(block, *[_with_null_row(numbers[block.ids[name]]) for name, numbers in sent.items()])
@@ -158,74 +190,126 @@ class _Held(Exchange):
         rows = _value_rows(np.arange(self._n_ids[name]), self._states[name][:, columns])
         return self._spark.createDataFrame(pa.table(rows)) if len(rows) else small_table(self._spark, [], VALUES)
 
+    def __exit__(self, *_) -> None:
+        self._blocks.release()
+
+
+class _Layout(NamedTuple):
+    """A pack is its ``_Heading`` and then its blocks. ``routes`` has, for each slice, the rows that each pack needs."""
+
+    packs: Blocks
+    routes: Blocks
+
+
+class _Heading(NamedTuple):
+    """By id column and slice, how many ids a pack mentions. The pack orders its ids by slice."""
+
+    sizes: dict[str, dict[int, int]]
+
 
 class _Routed(Exchange):
-    """There are as many slices as blocks. Slice s holds the ids that leave the remainder s, which spreads busy ones.
+    """Slice s holds the ids that leave the remainder s, which spreads busy ones. There are no more packs than slices.
 
-    Every RDD here has exactly one element per partition, so that those of one kind can be zipped without a shuffle.
-    The state of a slice without ids becomes None.
+    All RDDs here share one partitioner, so a union joins their partitions in order and without a shuffle. A task thus
+    streams all of its inputs through one Python worker, where zipping would start a worker for each of them. A stored
+    slice is a tuple that begins with its state. The state of a slice without ids becomes None.
     """
 
-    def __init__(self, *layout):
-        super().__init__(*layout)
-        self._n_slices = self._blocks.rdd.getNumPartitions()
-        self._routes = {name: Blocks(self._routing_tables(name)) for name in self._n_ids}
-        self._states: dict[str, RDD] = {}
+    def __init__(self, dealt: Mapping, to_block: Callable, n_ids: Mapping[str, int], per_pack: int, n_slices: int):
+        self._spark, self._n_ids, self._n_slices = next(iter(dealt.values())).sparkSession, dict(n_ids), n_slices
+        self._layouts: dict[str, _Layout] = {}
         self._stored: dict[str, Blocks] = {}
+        self._changes: dict[str, tuple[Callable, ...]] = {}
+        shared_folder(self._spark)
+        for names, rows in dealt.items():
+            self._layouts |= dict.fromkeys(names, self._lay_out(rows, to_block, per_pack))
 
     def start(self, name: str, initial: Callable[[np.ndarray], np.ndarray]) -> None:
         n_ids, n_slices = self._n_ids[name], self._n_slices
-        numbers = self._spark.sparkContext.parallelize(range(n_slices), n_slices)
-        self._states[name] = numbers.map(lambda number: initial(np.arange(number, n_ids, n_slices)))
+        numbers = self._delivered(self._spark.sparkContext.parallelize(enumerate(range(n_slices)), 1))
+        self._store(name, lambda _, own: [(initial(np.arange(first, n_ids, n_slices)),) for _, first in own], numbers)
+
+    def extend(self, name: str, values: DataFrame, width: int) -> None:
+        batches = map_batches(values, lambda batch: [pa.record_batch({"packed": [pickled(batch)]})], PACKED)
+        parts = self._delivered(batches.rdd.flatMap(partial(_values_by_slice, self._n_slices)))
+        self._store(name, partial(_extend_slice, self._changes[name], width), self._stored[name].rdd, parts)
 
     def update(self, name: str, change: Callable[[np.ndarray], np.ndarray]) -> None:
-        self._states[name] = self._states[name].map(lambda state: None if state is None else change(state))
-
-    def sweep(self, reads: Mapping[str, slice], work: Work, writes: str, settle: Settle) -> tuple[Summary, Summary]:
-        def routed(name: str) -> RDD:
-            return self._states[name].zip(self._routes[name].rdd)
-
-        sent = [routed(name).mapPartitionsWithIndex(partial(_send, name, columns)) for name, columns in reads.items()]
-        blocks = self._blocks.rdd.glom()
-        supplied = blocks.zip(self._delivered(reduce(RDD.union, sent))) if sent else blocks.map(lambda own: (own, []))
-        sums = supplied.mapPartitionsWithIndex(partial(_work_and_reply, list(reads), work, writes, self._n_slices))
-        settled = Blocks(routed(writes).zip(self._delivered(sums)).map(partial(_settle_slice, settle)))
-        summaries = merge_all(settled.rdd.map(lambda result: result[1:]), _add_present)
-        if writes in self._stored:
-            self._stored[writes].release()
-        self._stored[writes], self._states[writes] = settled, settled.rdd.map(lambda result: result[0])
-        return tuple(summaries)
+        self._changes[name] += (change,)
+
+    def sweep(self, reads: Mapping[str, Read], work: Work, writes: str, settle: Settle) -> tuple[Summary, Summary]:
+        def sent(name: str) -> RDD:
+            send = partial(_send, name, self._changes[name], reads[name])
+            return self._delivered(_by_partition(send, self._stored[name].rdd, routes.rdd))
+
+        packs, routes = self._layouts[writes]
+        sums = _by_partition(partial(_work_and_reply, list(reads), work, writes), *map(sent, reads), packs.rdd)
+        inputs = self._stored[writes].rdd, routes.rdd, self._delivered(sums)
+        self._store(writes, partial(_settle_slice, writes, self._changes[writes], settle), *inputs)
+        return tuple(merge_all(self._stored[writes].rdd.map(lambda result: result[1:]), _add_present))
 
     def table(self, name: str, columns: slice = ALL) -> DataFrame:
-        n_slices = self._n_slices
+        n_slices, changes = self._n_slices, self._changes[name]
 
-        def pack(number: int, states: Iterator[np.ndarray]) -> Iterator[tuple[bytes]]:
-            for state in (state for state in states if state is not None):
+        def pack(number: int, stored: Iterator[tuple]) -> Iterator[tuple[bytes]]:
+            if (state := _state(changes, *stored)) is not None:
                 yield (pickled(_value_rows(number + n_slices * np.arange(len(state)), state[:, columns])),)
 
-        slices = self._spark.createDataFrame(self._states[name].mapPartitionsWithIndex(pack), PACKED)
+        slices = self._spark.createDataFrame(self._stored[name].rdd.mapPartitionsWithIndex(pack), PACKED)
         return map_batches(slices, lambda batch: map(unpickled, batch[0].to_pylist()), VALUES)
 
     def __exit__(self, *_) -> None:
-        for stored in (self._blocks, *self._routes.values(), *self._stored.values()):
+        for rows in set(chain(*self._layouts.values())):
+            rows.discard()
+        for stored in self._stored.values():
             stored.release()
 
-    def _routing_tables(self, name: str) -> RDD:
-        """For each slice, the rows of it that each block needs."""
-        n_slices = self._n_slices
+    def _lay_out(self, dealt: DataFrame, to_block: Callable, per_pack: int) -> _Layout:
+        def packed(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
+            return [pa.record_batch({"packed": [pickled(to_block(batch))]})]
 
-        def ask(number: int, blocks: Iterator[Block]) -> Iterator[tuple]:
-            for block in blocks:
-                for slice_no, places in enumerate(_places_by_slice(block.ids[name], n_slices)):
-                    # A block always hears from the slice of its own number, and so learns how wide the rows are.
-                    if len(places) or slice_no == number:
-                        yield slice_no, (number, (block.ids[name][places] // n_slices).astype(np.int32))
+        def address(number: int, rows: Iterator) -> Iterator[tuple]:
+            return ((number // per_pack, row.packed) for row in rows)
 
-        return self._delivered(self._blocks.rdd.mapPartitionsWithIndex(ask)).map(dict)
+        blocks = self._delivered(map_batches(dealt, packed, PACKED, sys.maxsize).rdd.mapPartitionsWithIndex(address))
+        with Blocks(_by_partition(partial(_wanted_rows, self._n_slices), blocks), checkpoint=False) as wanted:
+            packs = Blocks(_by_partition(partial(_pack, self._n_slices), wanted.rdd, blocks))
+            routes = Blocks(_by_partition(_routing_table, self._delivered(_by_partition(_ask, wanted.rdd))))
+        blocks.cleanShuffleDependencies()
+        return _Layout(packs, routes)
+
+    def _store(self, name: str, make: Callable, *inputs: RDD) -> None:
+        """Checkpoint a state's next slices. Then free the earlier ones, and the shuffles behind the last input."""
+        outdated = self._stored.get(name)
+        self._stored[name], self._changes[name] = Blocks(_by_partition(make, *inputs)), ()
+        inputs[-1].cleanShuffleDependencies()
+        if outdated:
+            outdated.discard()
 
     def _delivered(self, messages: RDD) -> RDD:
-        """For each partition, the list of the values whose key is its number."""
-        return messages.partitionBy(self._n_slices, int).values().glom()
+        """Each pair of a number and a value in the partition of that number."""
+        # Messages must give up the partitioner of their senders, or Spark would leave them where they are.
+        shuffled = messages.mapPartitions(iter).partitionBy(self._n_slices, int)
+        # Shuffled batches have the default format. Saying so spares a union the worker that would recode them.
+        return RDD(shuffled._jrdd, messages.context, messages.context.serializer)
+
+
+def _by_partition(run: Callable[[int, Iterator], Iterable], *inputs: RDD) -> RDD:
+    def task(number: int, supplied: Iterable) -> Iterator:
+        freeze_loaded_modules()
+        return iter(run(number, iter(supplied)))
+
+    return reduce(RDD.union, inputs).mapPartitionsWithIndex(task, preservesPartitioning=True)
+
+
+def _in_grid(rows: DataFrame, ids: CountedIds, n_packs: int, per_pack: int) -> DataFrame:
+    """Blocks in an order in which packs form a grid over the two ids with the most values.
+
+    An id then lies in one row or column of packs. Blocks are ranges that end in a hash, so a busy id fills several.
+    """
+    (first, n_first), (second, n_second), *_ = sorted([*ids, *[(F.lit(0), 1)] * 2], key=lambda counted: -counted[1])
+    band = F.pmod(second, F.lit(max(1, round(math.sqrt(n_packs * n_second / n_first)))))
+    return rows.repartitionByRange(n_packs * per_pack, band, first, F.xxhash64(*rows.columns))
 
 
 def _with_null_row(numbers: np.ndarray) -> np.ndarray:
@@ -236,45 +320,127 @@ def _value_rows(ids: np.ndarray, numbers: np.ndarray) -> pa.RecordBatch:
     return pa.record_batch({"id": ids, "values": matrix_lists(numbers)})
 
 
-def _places_by_slice(ids: np.ndarray, n_slices: int) -> list[np.ndarray]:
+def _read(state: np.ndarray, read: Read) -> np.ndarray:
+    return read(state) if callable(read) else state[:, read]
+
+
+def _extended(state: np.ndarray, width: int, parts: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    wider = np.hstack([state, np.zeros((len(state), width))])
+    for rows, values in parts:
+        wider[rows, state.shape[1] :] = values
+    return wider
+
+
+def _state(changes: Sequence[Callable], stored: tuple) -> np.ndarray | None:
+    return None if stored[0] is None else reduce(lambda state, change: change(state), changes, stored[0])
+
+
+def _places_by_slice(ids: np.ndarray, n_slices: int) -> dict[int, np.ndarray]:
+    """Without any ids the first slice is listed all the same, so that a pack learns how wide the rows are."""
     order = np.argsort(ids % n_slices, kind="stable")
-    return np.split(order, (ids[order] % n_slices).searchsorted(np.arange(1, n_slices)))
-
-
-def _send(name: str, columns: slice, number: int, slices: Iterator[tuple]) -> Iterator[tuple]:
-    for state, routes in slices:
-        for block_no, rows in routes.items():
-            yield block_no, (name, number, state[rows, columns])
-
-
-def _work_and_reply(
-    reads: Sequence[str], work: Work, writes: str, n_slices: int, number: int, supplied: Iterator[tuple]
-) -> Iterator[tuple]:
-    """Run ``work`` and address its sums to their slices. The summary travels with those for the block's own number."""
-    ((blocks, messages),) = supplied
-    for block in blocks:
-        places, numbers = {name: _places_by_slice(ids, n_slices) for name, ids in block.ids.items()}, {}
-        for name, slice_no, rows in messages:
-            if name not in numbers:
-                numbers[name] = np.zeros((len(block.ids[name]) + 1, rows.shape[1]))
-            numbers[name][places[name][slice_no]] = rows
-        sums, summary = work(block, *[numbers[name] for name in reads])
-        for slice_no, own in enumerate(places[writes]):
-            if len(own) or slice_no == number:
-                yield slice_no, (number, sums[own], summary if slice_no == number else None)
-
-
-def _settle_slice(settle: Settle, supplied: tuple) -> tuple:
-    """A slice's next state, the summary of the block of its number, and its own summary."""
-    (state, routes), messages = supplied
+    parts = np.split(order, (ids[order] % n_slices).searchsorted(np.arange(1, n_slices)))
+    return {slice_no: places for slice_no, places in enumerate(parts) if len(places)} or {0: order}
+
+
+def _values_by_slice(n_slices: int, row: tuple[bytes]) -> Iterator[tuple]:
+    batch = unpickled(row[0])
+    ids, values = batch["id"].to_numpy(), list_matrix(batch["values"])
+    for slice_no, places in _places_by_slice(ids, n_slices).items():
+        yield slice_no, (ids[places] // n_slices, values[places])
+
+
+def _extend_slice(changes: Sequence[Callable], width: int, _: int, supplied: Iterator) -> Iterator[tuple]:
+    state = _state(changes, next(supplied))
+    yield (None if state is None else _extended(state, width, (part for _, part in supplied)),)
+
+
+def _wanted_rows(n_slices: int, _: int, blocks: Iterator[tuple]) -> Iterator[dict]:
+    """By id column and slice, the rows that a pack mentions. Nothing for a partition without blocks."""
+
+    def by_slice(ids: np.ndarray) -> dict[int, np.ndarray]:
+        rows = (ids // n_slices).astype(np.int32)
+        return {slice_no: rows[places] for slice_no, places in _places_by_slice(ids, n_slices).items()}
+
+    found: dict[str, np.ndarray] = {}
+    for _, block in blocks:
+        for name, ids in unpickled(block).ids.items():
+            both = np.sort(np.append(found.get(name, ids[:0]), ids), kind="stable")
+            found[name] = both[np.diff(both, prepend=-1) > 0]
+    if found:
+        yield {name: by_slice(ids) for name, ids in found.items()}
+
+
+def _pack(n_slices: int, _: int, supplied: Iterator) -> Iterator[tuple]:
+    """The heading, and then each block with the places of its ids among those of the pack."""
+    if (wanted := next(supplied, None)) is None:
+        return
+    yield _Heading({name: {slice_no: len(rows) for slice_no, rows in own.items()} for name, own in wanted.items()})
+    keys = {
+        name: np.concatenate([slice_no << 32 | rows.astype(np.int64) for slice_no, rows in own.items()])
+        for name, own in wanted.items()
+    }
+    for block in (unpickled(content) for _, content in supplied):
+        own_keys = {name: ids % n_slices << 32 | ids // n_slices for name, ids in block.ids.items()}
+        yield block, {name: keys[name].searchsorted(own).astype(np.int32) for name, own in own_keys.items()}
+
+
+def _ask(number: int, wanted: Iterator[dict]) -> Iterator[tuple]:
+    for name, own in chain.from_iterable(map(dict.items, wanted)):
+        for slice_no, rows in own.items():
+            yield slice_no, (name, number, rows)
+
+
+def _routing_table(_: int, requests: Iterator[tuple]) -> Iterator[dict]:
+    routes: dict[str, dict[int, np.ndarray]] = {}
+    for _, (name, pack_no, rows) in requests:
+        routes.setdefault(name, {})[pack_no] = rows
+    yield routes
+
+
+def _send(name: str, changes: Sequence[Callable], read: Read, number: int, supplied: Iterator) -> Iterator[tuple]:
+    stored, routes = supplied
+    if name in routes:
+        numbers = _read(_state(changes, stored), read)
+        for pack_no, rows in routes[name].items():
+            yield pack_no, (name, number, numbers[rows])
+
+
+def _work_and_reply(reads: Sequence[str], work: Work, writes: str, number: int, supplied: Iterator) -> Iterator[tuple]:
+    """Run ``work`` on each block of a pack and address the sums to their slices. The summary goes to one of those."""
+    received: dict[str, dict[int, np.ndarray]] = {name: {} for name in reads}
+    for item in supplied:
+        if isinstance(item, _Heading):
+            sizes = item.sizes[writes]
+            break
+        _, (name, slice_no, rows) = item
+        received[name][slice_no] = rows
+    else:
+        return
+    numbers = {name: np.concatenate([rows for _, rows in sorted(received.pop(name).items())]) for name in reads}
+
+    sums = summary = None
+    for block, places in supplied:
+        own_sums, own_summary = work(block, *[_with_null_row(numbers[name][places[name]]) for name in reads])
+        if sums is None:
+            sums = np.zeros((sum(sizes.values()), own_sums.shape[1]))
+        sums[places[writes]] += own_sums[:-1]
+        summary = own_summary if summary is None else add_up(summary, own_summary)
+    for place, (slice_no, own) in enumerate(zip(sizes, np.split(sums, np.cumsum(list(sizes.values()))))):
+        yield slice_no, (number, own, summary if place == number % len(sizes) else None)
+
+
+def _settle_slice(name: str, changes: Sequence[Callable], settle: Settle, _: int, supplied: Iterator) -> list[tuple]:
+    """A slice's next state, the summaries that packs sent to it, and its own summary."""
+    stored, routes, *messages = supplied
     if not messages:
-        return None, None, None
-    sums, of_work = np.zeros((len(state), messages[0][1].shape[1])), None
-    for block_no, rows, summary in sorted(messages, key=lambda message: message[0]):
-        sums[routes[block_no]] += rows
-        of_work = of_work if summary is None else summary
+        return [(None, None, None)]
+    state, replies = _state(changes, stored), sorted((reply for _, reply in messages), key=lambda reply: reply[0])
+    sums, of_work = np.zeros((len(state), replies[0][1].shape[1])), [None]
+    for pack_no, rows, summary in replies:
+        sums[routes[name][pack_no]] += rows
+        of_work = _add_present(of_work, [summary])
     state, of_settle = settle(state, sums)
-    return state, of_work, of_settle
+    return [(state, *of_work, of_settle)]
 
 
 def _add_present(left: Sequence[Summary | None], right: Sequence[Summary | None]) -> list[Summary | None]:
