@@ -16,13 +16,13 @@ from modelyard.models.pairs import fit_factorization_machine, fit_pair_anomaly,
 from modelyard.operators.labels import distinct_requests
 from modelyard.operators.metrics import regression_report
 from modelyard.operators.splits import TRAIN_TEST, in_split, weighted_split
-from modelyard.plans.sizing import lookup, spread
+from modelyard.plans.sizing import spread
 from modelyard.plans.workspace import as_table, output_folder
 from modelyard.sources.tables import read_table
 
 # From this rating upwards, two words count as alike.
 ALIKE_RATING = 5
-SIDE_VECTORS = {"word_a": "vector_a", "word_b": "vector_b"}
+RATED_WORDS = ("word_a", "word_b")
 # The share of all words whose ratings may be learned from, when a model is judged on words that it never saw.
 KNOWN_WORDS = 0.85
 
@@ -48,16 +48,14 @@ def rate_unseen_words(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The test split holds every rating of some held-out words. A word without a complete vector counts as all zeros.
     """
-    is_known = all_of(keyed_uniform(42, F.col(word)) < KNOWN_WORDS for word in SIDE_VECTORS)
+    is_known = all_of(keyed_uniform(42, F.col(word)) < KNOWN_WORDS for word in RATED_WORDS)
     rows = spread(_ratings(spark, data_dir), "rating_id")
     rows = rows.withColumn("split", F.when(is_known, "train").otherwise("test"))
     vectors = as_table(inputs.complete_vectors(spark, data_dir).select("word", "vector"))
-    for word, vector in SIDE_VECTORS.items():
-        rows = lookup(rows, vectors.toDF(word, vector), [word], ["rating_id"])
-
-    features, output = [*SIDE_VECTORS, *SIDE_VECTORS.values()], output_folder(spark, output_dir, "rating-model")
+    sides, output = dict.fromkeys(RATED_WORDS, vectors), output_folder(spark, output_dir, "rating-model")
+    train = rows.where(in_split("train"))
     try:
-        fitted = fit_interactions(rows.where(in_split("train")), "rating", features, InteractionSettings("squared"))
+        fitted = fit_interactions(train, "rating", RATED_WORDS, InteractionSettings("squared"), sides)
         output.write_json("fit.json", asdict(fitted.minimum))
         scored = saved_and_reloaded(fitted, output).transform(rows)
     except NoRowsError:

@@ -3,13 +3,17 @@
 Every input has a weight and a few factors, and every two inputs interact by the dot product of their factors. MLlib's
 learner sends all of those to every task. Here the levels' parameters are a table, and only those of the numbers are
 shared. The rows are dealt into blocks once, and each step of the search is one pass over them.
+
+Numbers that describe a level, such as a word's vector, are copied to its rows only while the copies are few.
+Otherwise they stay with the level and are folded into its weight and factors (Rendle, "Scaling Factorization Machines
+to Relational Data", 2013).
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +27,15 @@ from modelyard.functions.numbers import is_finite
 from modelyard.models.base import FittedModel, NoRowsError
 from modelyard.models.gradients import LOSSES
 from modelyard.models.levels import LevelTable
-from modelyard.models.quasi_newton import Minimum, minimize, search_state
+from modelyard.models.quasi_newton import Folding, Minimum, minimize, search_state
 from modelyard.plans.exchange import Block, Exchange
-from modelyard.plans.passes import fold_batches, list_matrix
+from modelyard.plans.passes import fold_batches, list_matrix, matrix_lists
+from modelyard.plans.sizing import lookup
 from modelyard.plans.tasks import ship_package
 from modelyard.plans.workspace import as_table, discard
 
 INITIAL_SPREAD = 0.1
+MAX_COPIED_NUMBERS = 2**24
 # The loss's largest second derivative, and the factor that makes its first derivative the error of the prediction.
 CURVATURES = {"squared": 1.0, "logistic": 0.25}
 LOSS_FACTORS = {"squared": 0.5, "logistic": 1.0}
@@ -64,12 +70,15 @@ class Scaling:
     scales: np.ndarray
 
     @classmethod
-    def of(cls, rows: DataFrame, lengths: dict[str, int]) -> Scaling:
+    def of(cls, rows: DataFrame, lengths: dict[str, int], weight: Column | None = None) -> Scaling:
+        """A row counts ``weight`` times."""
+
         def powers(batch: pa.RecordBatch) -> list:
-            numbers = _finite_or_zero(list_matrix(batch[0]))
-            return [len(numbers), numbers.sum(axis=0), (numbers**2).sum(axis=0)]
+            numbers, weights = _finite_or_zero(list_matrix(batch[0])), batch[1].to_numpy()[:, None]
+            return [weights.sum(), (weights * numbers).sum(axis=0), (weights * numbers**2).sum(axis=0)]
 
-        n_rows, sums, squares = fold_batches(rows.select(_numbers(rows, lengths).alias("numbers")), powers)
+        weighted = rows.select(_numbers(rows, lengths), F.lit(1) if weight is None else weight).toDF("numbers", "n")
+        n_rows, sums, squares = fold_batches(weighted, powers) or [1, *np.zeros((2, sum(lengths.values())))]
         means, variances = sums / n_rows, squares / n_rows - (sums / n_rows) ** 2
         varies = variances > 1e-12 * means**2
         return cls(means, varies * np.sqrt(_shares(lengths) / np.where(varies, variances, 1)))
@@ -79,6 +88,80 @@ class Scaling:
         return np.column_stack([np.ones(len(numbers)), (_finite_or_zero(numbers) - self.means) * self.scales])
 
 
+@dataclass(frozen=True)
+class SideFeatures(Folding):
+    """The ``scalings`` of the vectors that describe levels, by field. Their parameters end the shared ones.
+
+    A level's fixed numbers are its field, counted from 1, and its raw vector.
+    """
+
+    scalings: list[Scaling]
+
+    @classmethod
+    def of(cls, described: DataFrame, n_fields: int) -> SideFeatures:
+        """From the ``field``, ``n_rows`` and ``vector`` of the training levels."""
+        longest = dict(described.groupBy("field").agg(F.max(F.array_size("vector"))).collect())
+
+        def scaling(field: int) -> Scaling:
+            own = described.where(F.col("field") == field)
+            return Scaling.of(own, {"vector": longest.get(field) or 0}, F.col("n_rows"))
+
+        return cls([scaling(field) for field in range(n_fields)])
+
+    @property
+    def lengths(self) -> dict[int, int]:
+        return {field: len(scaling.means) for field, scaling in enumerate(self.scalings) if len(scaling.means)}
+
+    @property
+    def width(self) -> int:
+        return 1 + max(self.lengths.values(), default=0)
+
+    def fixed_numbers(self, described: DataFrame) -> Column:
+        return F.concat(F.array(F.col("field") + 1.0), _numbers(described, {"vector": self.width - 1}))
+
+    def folded(self, shared: np.ndarray, weights: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        """A level acts as one input with the summed factors, whose weight includes the interactions within it."""
+        folded = weights.copy()
+        for levels, own, inputs in self._by_field(shared, fixed):
+            margins, sums = _margins(inputs, shared[own], weights[levels, None])
+            folded[levels] = np.column_stack([margins, sums[:, 1:]])
+        return folded
+
+    def gradients(self, shared: np.ndarray, weights: np.ndarray, fixed: np.ndarray, of_folded: np.ndarray) -> tuple:
+        of_levels, of_shared = of_folded.copy(), np.zeros_like(shared)
+        for levels, own, inputs in self._by_field(shared, fixed):
+            pulls, errors = of_folded[levels], of_folded[levels, :1]
+            pulls[:, 1:] += errors * (inputs @ shared[own, 1:] + weights[levels, 1:])
+            of_shared[own] = inputs.T @ pulls
+            of_shared[own, 1:] -= shared[own, 1:] * ((inputs**2).T @ errors)
+            of_levels[levels, 1:] = pulls[:, 1:] - errors * weights[levels, 1:]
+        return of_levels, of_shared
+
+    def fold_into(self, levels: LevelTable, vectors: DataFrame, shared: np.ndarray) -> LevelTable:
+        """The folded ``values`` of every level that was trained or has a vector."""
+
+        @F.arrow_udf("array<double>")
+        def folded(weights: pa.Array, fixed: pa.Array) -> pa.Array:
+            return matrix_lists(self.folded(shared, list_matrix(weights), list_matrix(fixed)))
+
+        both = levels.table.join(vectors, ["field", "level"], "full")
+        weights = F.coalesce("values", F.array_repeat(F.lit(0.0), shared.shape[1]))
+        table = both.withColumn("values", folded(weights, self.fixed_numbers(both))).drop("vector")
+        return LevelTable.sized(levels.columns, as_table(table))
+
+    def unlisted(self, shared: np.ndarray, field: int) -> list[float]:
+        """The folded values of a level that was not trained and has no vector."""
+        return self.folded(shared, np.zeros((1, shared.shape[1])), (field + 1) * np.eye(1, self.width))[0].tolist()
+
+    def _by_field(self, shared: np.ndarray, fixed: np.ndarray) -> Iterator[tuple[np.ndarray, slice, np.ndarray]]:
+        """The field's rows of ``fixed`` and of ``shared``, and its levels' scaled vectors."""
+        start = len(shared) - sum(self.lengths.values())
+        for field, length in self.lengths.items():
+            levels, scaling = np.flatnonzero(fixed[:, 0] == field + 1), self.scalings[field]
+            inputs = (_finite_or_zero(fixed[levels, 1 : 1 + length]) - scaling.means) * scaling.scales
+            yield levels, slice(start, start := start + length), inputs
+
+
 @dataclass(eq=False)
 class FactorizationMachine(FittedModel):
     """Adds ``prediction``: a number, or the probability of label 1.
@@ -97,6 +180,7 @@ class FactorizationMachine(FittedModel):
     label_mean: float
     label_scale: float
     minimum: Minimum
+    sides: SideFeatures | None = None
 
     def _transform(self, frame: DataFrame) -> DataFrame:
         scaling, shared, loss = self.scaling, self.shared, LOSSES[self.objective]
@@ -104,25 +188,43 @@ class FactorizationMachine(FittedModel):
         @F.arrow_udf("double")
         def predict(numbers: pa.Array, by_level: pa.Array) -> pa.Array:
             own = list_matrix(by_level).reshape(len(numbers), -1, shared.shape[1])
+            inputs = scaling.apply(list_matrix(numbers))
             # Unlike a matrix product, einsum adds in the same order for every row, so equal rows get equal outputs.
-            margins, _ = _margins(scaling.apply(list_matrix(numbers)), shared, own, partial(np.einsum, "ij,jk->ik"))
+            margins, _ = _margins(inputs, shared[: inputs.shape[1]], own, partial(np.einsum, "ij,jk->ik"))
             return pa.array(loss.predict(margins))
 
         ship_package(frame.sparkSession)
         zeros = F.array_repeat(F.lit(0.0), shared.shape[1])
-        by_level = F.flatten(F.transform("_parameters", lambda values: F.coalesce(values, zeros)))
+        by_level = F.array().cast("array<double>")
+        for field, name in enumerate(self.levels.columns):
+            unlisted = F.lit(self.sides.unlisted(shared, field)) if self.sides else zeros
+            fallback = F.when(col(name).isNotNull(), unlisted).otherwise(zeros)
+            by_level = F.concat(by_level, F.coalesce(F.col("_parameters")[field], fallback))
         prediction = self.label_mean + self.label_scale * predict(_numbers(frame, self.lengths), by_level)
         supplied = self.levels.attach(frame, "values", "_parameters", shared.shape[1])
         return supplied.withColumn("prediction", prediction).drop("_parameters")
 
 
 def fit_interactions(
-    frame: DataFrame, label: str, features: Sequence[str], settings: InteractionSettings
+    frame: DataFrame,
+    label: str,
+    features: Sequence[str],
+    settings: InteractionSettings,
+    side_vectors: Mapping[str, DataFrame] | None = None,
 ) -> FactorizationMachine:
-    """Fit on the rows with a finite label. Numbers and arrays of them are inputs; all other columns are identifiers."""
+    """Fit on the rows with a finite label. Numbers and arrays of them are inputs; all other columns are identifiers.
+
+    ``side_vectors`` has, for some identifiers, a table of two columns: a level, listed once, and its vector. The model
+    is the one that joining those vectors to the rows would give, and it scores rows without them. A level that is not
+    listed has zeros, and a null identifier the mean vector.
+    """
     numeric, others = numeric_and_text(frame, features)
     vectors = [name for name in others if isinstance(frame.schema[name].dataType, ArrayType)]
     identifiers, target = [name for name in others if name not in vectors], col(label).cast("double")
+    if unknown := set(side_vectors or ()) - set(identifiers):
+        raise ValueError(f"only identifiers among the features can have side vectors, not {sorted(unknown)}")
+    if side_vectors and _can_copy(frame, side_vectors):
+        return _fit_on_copies(frame, label, features, settings, side_vectors)
     rows = as_table(frame.where(is_finite(target)).select(*map(col, features), target.alias("_label")))
     longest = [F.coalesce(F.max(F.array_size(col(name))), F.lit(0)) for name in vectors]
     n_rows, mean, deviation, *sizes = rows.agg(F.count("*"), F.avg("_label"), F.stddev_pop("_label"), *longest).first()
@@ -131,20 +233,67 @@ def fit_interactions(
     lengths, levels = dict.fromkeys(numeric, 1) | dict(zip(vectors, sizes)), LevelTable.of(rows, identifiers)
     centre, scale = (mean, deviation or 1.0) if settings.objective == "squared" else (0.0, 1.0)
 
+    sides, by_field = SideFeatures([]), {identifiers.index(name): own for name, own in (side_vectors or {}).items()}
+    if by_field:
+        listed = reduce(DataFrame.union, (_level_vectors(*item) for item in by_field.items()))
+        described = as_table(levels.table.join(listed, ["field", "level"], "left"))
+        sides = SideFeatures.of(described, len(identifiers))
+
     standardised, scaling = ((F.col("_label") - centre) / scale).alias("label"), Scaling.of(rows, lengths)
     columns = F.col("_ids").alias("ids"), _numbers(rows, lengths).alias("inputs"), standardised
-    squares = n_rows * np.append(1, _shares(lengths))
+    squares = n_rows * np.concatenate([[1], _shares(lengths), _shares(sides.lengths)])
     shared = _start(settings, -1 - np.arange(len(squares)), squares, is_penalised=np.arange(len(squares)) > 0)
     width, prepare = 1 + settings.factors, {"inputs": lambda numbers: scaling.apply(numbers).astype(np.float32)}
-    sizes = n_rows, {"ids": levels.n_levels}, len(squares) + width * len(identifiers), shared.shape[1]
-    with Exchange.over(levels.attach(rows, "id", "_ids").select(*columns), *sizes, prepare=prepare) as exchange:
+    per_row, near = 1 + sum(lengths.values()) + width * len(identifiers), {"ids": levels.counted_ids("ids")}
+    sizes = n_rows, {"ids": levels.n_levels}, per_row, shared.shape[1] + sides.width
+    coded, derivatives = levels.attach(rows, "id", "_ids").select(*columns), partial(_derivatives, settings.objective)
+    with Exchange.over(coded, *sizes, prepare=prepare, near=near) as exchange:
         exchange.start("ids", lambda ids: ids[:, None])
         exchange.sweep({}, lambda block: (block.sums("ids", [1.0]), []), "ids", partial(_start_levels, settings))
-        derivatives = partial(_derivatives, settings.objective)
-        weights, minimum = minimize(exchange, "ids", shared, derivatives, settings.tolerance, settings.max_passes)
+        if by_field:
+            exchange.extend("ids", described.select("id", sides.fixed_numbers(described).alias("values")), sides.width)
+            discard(described)
+        weights, found = minimize(exchange, "ids", shared, derivatives, settings.tolerance, settings.max_passes, sides)
         levels = levels.with_values(exchange.table("ids", slice(width)))
     discard(rows)
-    return FactorizationMachine(settings.objective, lengths, scaling, weights, levels, centre, scale, minimum)
+    if by_field:
+        trained, levels = levels, sides.fold_into(levels, listed, weights)
+        discard(trained.table)
+    return FactorizationMachine(settings.objective, lengths, scaling, weights, levels, centre, scale, found, sides)
+
+
+def _can_copy(frame: DataFrame, side_vectors: Mapping[str, DataFrame]) -> bool:
+    """Whether joining the vectors to the rows is cheap. A join cannot tell null identifiers from unlisted ones."""
+    n_rows, *n_present = frame.agg(F.count("*"), *[F.count(col(name)) for name in side_vectors]).first()
+    longest = (own.agg(F.max(F.array_size(col(own.columns[1])))).first()[0] or 0 for own in side_vectors.values())
+    return min(n_present) == n_rows and n_rows * sum(longest) <= MAX_COPIED_NUMBERS
+
+
+def _fit_on_copies(
+    frame: DataFrame, label: str, features: Sequence[str], settings: InteractionSettings, side_vectors: Mapping
+) -> FactorizationMachine:
+    """Fit with the side vectors as the last columns of the rows, and fold them into the levels afterwards."""
+    copies = {name: f"_side_{place}" for place, name in enumerate(features) if name in side_vectors}
+    for name, copy in copies.items():
+        own = _level_vectors(0, side_vectors[name]).drop("field").toDF("_level", copy)
+        keyed = frame.withColumn("_level", col(name).cast("string"))
+        frame = lookup(keyed, own, ["_level"], list(map(col, features))).drop("_level")
+    model = fit_interactions(frame, label, [*features, *copies.values()], settings)
+
+    identifiers = model.levels.columns
+    lengths = {name: length for name, length in model.lengths.items() if name in features}
+    starts = np.cumsum([sum(lengths.values()), *[model.lengths.get(copies.get(name), 0) for name in identifiers[:-1]]])
+    scaling, *of_sides = map(Scaling, np.split(model.scaling.means, starts), np.split(model.scaling.scales, starts))
+    listed = reduce(DataFrame.union, (_level_vectors(identifiers.index(name), side_vectors[name]) for name in copies))
+    levels = (sides := SideFeatures(of_sides)).fold_into(model.levels, listed, model.shared)
+    discard(model.levels.table)
+    return replace(model, lengths=lengths, scaling=scaling, levels=levels, sides=sides)
+
+
+def _level_vectors(field: int, vectors: DataFrame) -> DataFrame:
+    level, vector = map(col, vectors.columns)
+    listed = vectors.where(level.isNotNull()).select(F.lit(field), level.cast("string"), vector)
+    return listed.toDF("field", "level", "vector")
 
 
 def _numbers(frame: DataFrame, lengths: dict[str, int]) -> Column:
@@ -160,7 +309,7 @@ def _finite_or_zero(numbers: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(numbers), numbers, 0.0)
 
 
-def _shares(lengths: dict[str, int]) -> np.ndarray:
+def _shares(lengths: Mapping[str | int, int]) -> np.ndarray:
     """Each number's share of its column's variance."""
     return np.array([1 / length for length in lengths.values() for _ in range(length)])
 
@@ -189,6 +338,7 @@ def _margins(inputs: np.ndarray, shared: np.ndarray, own: np.ndarray, product=np
 
 def _derivatives(objective: str, shared: np.ndarray, block: Block, by_level: np.ndarray) -> tuple[np.ndarray, list]:
     inputs, labels, loss = block["inputs"], block["label"], LOSSES[objective]
+    shared, of_sides = shared[: inputs.shape[1]], np.zeros_like(shared[inputs.shape[1] :])
     margins, sums = _margins(inputs, shared.astype(inputs.dtype), by_level[block["ids"]])
     errors = loss.predict(margins) - labels
     sums[:, 0] = 1
@@ -199,4 +349,4 @@ def _derivatives(objective: str, shared: np.ndarray, block: Block, by_level: np.
     of_levels[:, 1:] -= by_level[:, 1:] * of_levels[:, :1]
     # The column of ones interacts with nothing. Its errors nearly cancel, so they are summed in double precision.
     of_shared[0, 0], of_shared[0, 1:] = errors.sum(), 0
-    return of_levels, [LOSS_FACTORS[objective] * loss.sums(margins, labels)[1], of_shared]
+    return of_levels, [LOSS_FACTORS[objective] * loss.sums(margins, labels)[1], np.vstack([of_shared, of_sides])]

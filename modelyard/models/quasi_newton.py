@@ -35,6 +35,17 @@ class Minimum:
     objective: float
 
 
+class Folding:
+    """What blocks see of an id: here its weights. A subclass mixes in its ``fixed`` numbers and shared weights."""
+
+    def folded(self, shared: np.ndarray, weights: np.ndarray, fixed: np.ndarray) -> np.ndarray:
+        return weights
+
+    def gradients(self, shared: np.ndarray, weights: np.ndarray, fixed: np.ndarray, of_folded: np.ndarray) -> tuple:
+        """Those of the ids' weights and of the shared ones, by the chain rule."""
+        return of_folded, 0.0
+
+
 def search_state(weights: np.ndarray, curvature: np.ndarray, penalty: float | np.ndarray) -> np.ndarray:
     """For each row of starting weights: the weights to try next, their unit and penalty, and the stored vectors."""
     total = curvature + penalty
@@ -46,20 +57,29 @@ def search_state(weights: np.ndarray, curvature: np.ndarray, penalty: float | np
 
 
 def minimize(
-    exchange: Exchange, name: str, shared: np.ndarray, derivatives: Derivatives, tolerance: float, max_passes: int
+    exchange: Exchange,
+    name: str,
+    shared: np.ndarray,
+    derivatives: Derivatives,
+    tolerance: float,
+    max_passes: int,
+    folding: Folding = Folding(),
 ) -> tuple[np.ndarray, Minimum]:
     """Minimise a loss plus half of each weight's square times its penalty. Returns the shared weights.
 
     Both ``shared`` and the exchange's state ``name`` come from ``search_state``, and that state then begins with its
     best weights. ``derivatives(shared weights, block, weights by place)`` returns the block's gradient as sums by id,
     and a list of its loss and its gradient for the shared weights. The search has converged when the latest steps
-    lowered the objective by less than the share ``tolerance`` each.
+    lowered the objective by less than the share ``tolerance`` each. Further columns of the state are the fixed numbers
+    of ``folding``.
     """
-    weights, objectives, n_stored, converged = slice(_width(shared)), [], 0, False
+    width = (shared.shape[1] - 2) // (N_VECTORS + 1)
+    weights, objectives, n_stored, converged = slice(width), [], 0, False
     for passes in range(1, max_passes + 1):
         work = partial(derivatives, shared[:, weights])
-        (loss, gradient), of_ids = exchange.sweep({name: weights}, work, name, _measure)
-        shared, of_shared = _measure(shared, gradient)
+        read, settle = (partial(step, folding, shared[:, weights]) for step in (_folded, _measure_ids))
+        (loss, gradient), of_ids = exchange.sweep({name: read}, work, name, settle)
+        shared, of_shared = _measure(shared, gradient + of_ids[2])
         objective, dots = float(loss + of_ids[0] + of_shared[0]), of_ids[1] + of_shared[1]
 
         mixing = np.eye(N_VECTORS)
@@ -73,8 +93,8 @@ def minimize(
         converged = bool(is_slow or promised <= np.finfo(float).eps * recent[-1])
         if converged or passes == max_passes:
             mixing[STEP] = 0
-        exchange.update(name, partial(_mixed, mixing))
-        shared = _mixed(mixing, shared)
+        exchange.update(name, partial(_mixed, mixing, width))
+        shared = _mixed(mixing, width, shared)
         if converged:
             break
     else:
@@ -101,25 +121,32 @@ def _accept(mixing: np.ndarray, dots: np.ndarray, n_stored: int) -> int:
     return n_stored
 
 
-def _width(state: np.ndarray) -> int:
-    return (state.shape[1] - 2) // (N_VECTORS + 1)
+def _parts(state: np.ndarray, width: int) -> list[np.ndarray]:
+    """Views of the weights, the unit, the penalty, the stored vectors and the fixed numbers."""
+    *head, vectors, fixed = np.hsplit(state, [width, width + 1, width + 2, (N_VECTORS + 1) * width + 2])
+    return [*head, vectors.reshape(len(state), N_VECTORS, width, copy=False), fixed]
+
+
+def _folded(folding: Folding, shared: np.ndarray, state: np.ndarray) -> np.ndarray:
+    weights, *_, fixed = _parts(state, shared.shape[1])
+    return folding.folded(shared, weights, fixed)
 
 
-def _parts(state: np.ndarray) -> list[np.ndarray]:
-    """Views of the weights, the unit, the penalty and the stored vectors."""
-    width = _width(state)
-    *head, vectors = np.hsplit(state, [width, width + 1, width + 2])
-    return [*head, vectors.reshape(len(state), N_VECTORS, width, copy=False)]
+def _measure_ids(folding: Folding, shared: np.ndarray, state: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, list]:
+    weights, *_, fixed = _parts(state, shared.shape[1])
+    gradient, of_shared = folding.gradients(shared, weights, fixed, sums)
+    state, summary = _measure(state, gradient)
+    return state, [*summary, of_shared]
 
 
 def _measure(state: np.ndarray, gradient: np.ndarray) -> tuple[np.ndarray, list]:
-    weights, unit, penalty, vectors = _parts(state := state.copy())
+    weights, unit, penalty, vectors, _ = _parts(state := state.copy(), gradient.shape[1])
     vectors[:, TRIAL_GRADIENT] = unit * (gradient + penalty * weights)
     return state, [(penalty * weights**2).sum() / 2, np.tensordot(vectors, vectors, axes=([0, 2], [0, 2]))]
 
 
-def _mixed(mixing: np.ndarray, state: np.ndarray) -> np.ndarray:
-    weights, unit, _, vectors = _parts(state := state.copy())
+def _mixed(mixing: np.ndarray, width: int, state: np.ndarray) -> np.ndarray:
+    weights, unit, _, vectors, _ = _parts(state := state.copy(), width)
     vectors[:] = mixing @ vectors
     weights[:] = unit * (vectors[:, POINT] + vectors[:, STEP])
     return state
