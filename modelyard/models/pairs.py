@@ -1,8 +1,9 @@
 """Models of pairs of names, such as rated word pairs or callers and their addresses.
 
 There is one vector per name, so the parameters grow with the data and are kept as tables. A fit alternates between
-the two sides. The distinct pairs are dealt into blocks once; a half-sweep sends each block the vectors of its names
-and gets one set of sums back per name, so a name that occurs in most pairs is no burden on any one task.
+the two sides. A half-sweep sends each block of distinct pairs the vectors of its names and gets one set of sums back
+per name, so a name that occurs in most pairs is no burden on any one task. Sums are much wider than vectors, so with
+many names the pairs are dealt once by each side, and nearly every name's sums come from a single task.
 """
 
 import logging
@@ -210,7 +211,8 @@ def _alternate(
     ids = [(F.col("ids")[field] - first_ids[side]).alias(side) for field, side in enumerate(OTHER_SIDE)]
     coded = names.attach(pairs.table, "id", "ids").select(*ids, "n_rows", "total")
     width = starts["a"](np.arange(1)).size
-    with Exchange.over(coded, pairs.table.count(), counts, 4 * width, width**2) as exchange:
+    near = {side: [(F.col(side), count)] for side, count in counts.items()}
+    with Exchange.over(coded, pairs.table.count(), counts, 4 * width, width**2, near=near) as exchange:
         for side, start in starts.items():
             exchange.start(side, start)
         convergence = _sweep(exchange, terms, solve, stopping) if names.n_levels else Convergence(True, 0, 0.0)
