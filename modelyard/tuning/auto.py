@@ -31,6 +31,8 @@ TREES = {
     "decision tree, depth 8": (DecisionTreeRegressor, DecisionTreeClassifier, dict(maxDepth=8, minInstancesPerNode=5)),
     "random forest, 20 trees, depth 7": (RandomForestRegressor, RandomForestClassifier, dict(maxDepth=7, numTrees=20)),
 }
+# A forest caches several hundred bytes for each training row, so a task gets at most this many times the usual rows.
+TASK_GROWTH = 10
 RANKING_SCHEMA = """
     target string, candidate_rank int, task string, metric string, n_validation bigint,
     candidate string, objective double
@@ -72,7 +74,7 @@ def auto_ml(frame: DataFrame, key: str, target: str, features: Sequence[str], fo
     n_train, n_validation, n_classes = rows.agg(*sizes, n_classes).first()
     task = "regression" if is_regression else "binary" if n_classes == 2 else "multiclass"
 
-    rows = materialize(in_fixed_layout(rows, n_train, key))
+    rows = materialize(in_fixed_layout(rows, n_train, key, growth=TASK_GROWTH))
     train, validation = rows.where(in_split("train")), rows.where(in_split("test"))
     imputer = fit_imputer(train, numeric)
     levels = find_levels(train, text if is_regression else [target, *text])
