@@ -2,7 +2,8 @@
 
 Points lie in leaves of about a thousand around a centre, and leaves in branches. A query meets the centres of its
 group's branches, then those of the leaves in its closest branches, and then the points of its closest leaves. Every
-meeting is a cogroup in bounded pieces, so neither points nor centres are collected or broadcast.
+meeting is a cogroup in bounded pieces, so neither points nor centres are collected or broadcast. Leaves that lie close
+together form a district, to which a query travels once, however many of those leaves it visits.
 
 How many cells to visit is measured rather than guessed: one pass finds the true neighbours of a fixed number of random
 queries, and the search goes as wide as it takes to reach the wanted recall on those.
@@ -25,18 +26,23 @@ from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 from modelyard.functions.columns import col
 from modelyard.functions.vectors import fingerprint
 from modelyard.models.distances import Distance, closest, smallest, squared_distances
-from modelyard.plans.cells import search_cells
+from modelyard.plans.cells import CellTree, search_cells
 from modelyard.plans.copies import drop_copies
 from modelyard.plans.groups import apply_with_group
 from modelyard.plans.parallel import side_by_side
 from modelyard.plans.parameters import sum_rows
-from modelyard.plans.passes import equal_lists, fold_batches, list_matrix, matrix_lists
+from modelyard.plans.passes import fold_batches, list_matrix, matrix_lists
 from modelyard.plans.sizing import lookup, small_table
 from modelyard.plans.tasks import ship_package
 from modelyard.plans.workspace import as_table, discard
 
 POINTS_PER_LEAF = 1024
 MIN_LEAVES_PER_BRANCH = 1024
+# Each leaf of a district is one bit of a 64-bit number.
+LEAVES_PER_DISTRICT = 62
+# While a group's centres have no more numbers than this, one task chooses both a query's branches and its leaves.
+NUMBERS_PER_CHOICE = 2**22
+QUERIES_PER_CENTRE = 4
 # Rounding keeps floating-point noise from breaking ties between equal vectors.
 DISTANCE_DECIMALS = 13
 # The share of the allowed misses that the choice of branches may use up.
@@ -95,8 +101,7 @@ def approximate_neighbors(
     index = _Index.of(points, distance)
     reach = index.reach_for(trials, k, recall)
     schema = StructType([targets.schema["copies"]]).add("found", ArrayType(entry)).toNullable()
-    leaves = index.points.select("cell", "vector", "row")
-    found = search_cells(leaves, index.probes(targets, reach, k), partial(_search, distance, k), schema)
+    found = search_cells(index.by_district(), index.probes(targets, reach, k), partial(_search, distance, k), schema)
     best = F.slice(F.sort_array(F.flatten(F.collect_list("found"))), 1, k).alias("neighbors")
     answers = as_table(found.groupBy(F.col("copies").alias("_copies")).agg(best))
     for table in (points, targets, *index.tables):
@@ -109,7 +114,8 @@ def approximate_neighbors(
 class _Index:
     """``points`` have their ``branch`` and their leaf as ``cell``. A centre lies in a ``cell`` and names its ``child``.
 
-    While no group needs more than one branch, each group is its own branch and ``branches`` is None.
+    While no group needs more than one branch, each group is its own branch and ``branches`` is None. A leaf also has
+    its ``district`` and its ``bit`` there.
     """
 
     distance: Distance
@@ -131,23 +137,47 @@ class _Index:
         placed, leaves = _divide(branched.withColumn("branch", F.col("cell")), distance, n_leaves)
         if branches is not None:
             discard(branched)
-        return cls(distance, placed, branches, leaves)
+        schema = StructType([*leaves.schema, *StructType.fromDDL("district bigint, bit bigint")])
+        divide = partial(_with_districts, LEAVES_PER_DISTRICT)
+        in_districts = as_table(leaves.groupBy("cell").applyInArrow(lambda of_branch: divide(of_branch), schema))
+        discard(leaves)
+        return cls(distance, placed, branches, in_districts)
 
     @property
     def tables(self) -> list[DataFrame]:
         return [table for table in (self.points, self.branches, self.leaves) if table is not None]
 
+    def by_district(self) -> DataFrame:
+        """``vector, row`` of the points, with their district as ``cell`` and their leaf's ``bit``."""
+        return self._in_districts(self.points.select("cell", "vector", "row"), "row")
+
     def probes(self, targets: DataFrame, reach: Reach, k: int) -> DataFrame:
-        """``copies, vector, cell`` for each leaf that a query visits. Together those hold at least ``k`` points."""
+        """``copies, vector, cell, bits`` for each district and the leaves in it that a query visits.
+
+        Together those leaves hold at least ``k`` points.
+        """
+        by_scope = self.leaves.groupBy("scope").agg(F.count("*").alias("n"), F.sum(F.size("centre")).alias("numbers"))
+        n_centres, n_numbers = by_scope.agg(F.max("n"), F.max("numbers")).first()
+        if self.branches is None or n_numbers <= NUMBERS_PER_CHOICE:
+            centres = self.leaves
+            if self.branches is not None:
+                centres = centres.unionByName(self.branches, allowMissingColumns=True)
+            schema = StructType([*targets.drop("scope").schema, *StructType.fromDDL("cell bigint, bits bigint")])
+            choose, piece_rows = partial(_visits, self.distance, reach, k), QUERIES_PER_CENTRE * n_centres
+            return apply_with_group(targets, centres, "scope", ["vector"], choose, schema, piece_rows)
+
         rows = targets.withColumnRenamed("scope", "cell")
-        if self.branches is None:
-            return _descend(rows, self.leaves, self.distance, reach.leaves, k).drop("gap", "size")
         rows = as_table(_descend(rows, self.branches, self.distance, reach.branches, k).drop("gap", "size"))
         offered = _descend(rows, self.leaves, self.distance, reach.leaves, k, without=["vector"])
         by_gap = Window.partitionBy("copies").orderBy("gap", "cell")
         is_needed = (F.row_number().over(by_gap) <= reach.leaves) | (F.sum("size").over(by_gap) - F.col("size") < k)
         chosen = offered.withColumn("is_needed", is_needed).where("is_needed")
-        return chosen.join(targets, "copies").select("copies", "vector", "cell")
+        visits = self._in_districts(chosen, "copies").groupBy("copies", "cell").agg(F.bit_or("bit").alias("bits"))
+        return visits.join(targets, "copies").select("copies", "vector", "cell", "bits")
+
+    def _in_districts(self, rows: DataFrame, spread_by: str) -> DataFrame:
+        places = self.leaves.select(F.col("child").alias("cell"), "district", "bit")
+        return lookup(rows, places, ["cell"], [spread_by], "inner").drop("cell").withColumnRenamed("district", "cell")
 
     def reach_for(self, trials: pa.Table, k: int, recall: float) -> Reach:
         """A leaf ranks no better among all of its group than among those offered, so this errs on the safe side."""
@@ -215,7 +245,7 @@ def _descend(
         located = distance.located(list_matrix(piece["vector"]))
         gaps, places = closest(squared_distances, located, list_matrix(own["centre"]), max(count, min_points))
         sizes = own["size"].to_numpy().astype(np.int64)[places]
-        taken = (np.arange(places.shape[1]) < count) | (sizes.cumsum(axis=1) - sizes < min_points)
+        taken = _is_needed(sizes, count, min_points)
         copied = piece.drop_columns(["cell", *without]).take(np.nonzero(taken)[0])
         return pa.table([*copied.columns, own["child"].take(places[taken]), gaps[taken], sizes[taken]], schema.names)
 
@@ -224,13 +254,78 @@ def _descend(
     return apply_with_group(rows, centres.select("cell", "child", "size", "centre"), "cell", ["vector"], choose, schema)
 
 
-def _search(distance: Distance, k: int, leaf: pa.Table, probes: pa.Table) -> pa.Table:
-    leaf = leaf.take(pc.sort_indices(pc.struct_field(leaf["row"], 0)))
-    distances, places = closest(distance.between, list_matrix(probes["vector"]), list_matrix(leaf["vector"]), k)
-    found = leaf["row"].take(places.ravel()).combine_chunks()
-    fields = distances.ravel().round(DISTANCE_DECIMALS), *found.flatten()
-    entries = pa.StructArray.from_arrays(fields, ["distance", *found.type.names])
-    return pa.table({"copies": probes["copies"], "found": equal_lists(entries, len(places))})
+def _is_needed(sizes: np.ndarray, count: int, min_points: int) -> np.ndarray:
+    """Of each row's cells by rising gap: the first ``count``, and more until they have ``min_points``."""
+    return (np.arange(sizes.shape[1]) < count) | (sizes.cumsum(axis=1) - sizes < min_points)
+
+
+def _with_districts(max_leaves: int, leaves: pa.Table) -> pa.Table:
+    """A district is named after its first leaf."""
+    centres = list_matrix((leaves := leaves.sort_by("child"))["centre"])
+    homes = CellTree.of(centres, max_leaves).home(centres)
+    leaves, homes = leaves.take(np.argsort(homes, kind="stable")), np.sort(homes)
+    places = (np.arange(len(homes)) - homes.searchsorted(homes)) % max_leaves
+    districts = leaves["child"].take(np.arange(len(homes)) - places)
+    return leaves.append_column("district", districts).append_column("bit", pa.array(1 << places))
+
+
+class _Nearest:
+    """The ``width`` smallest distances offered so far to each of some rows. Ties go to the lower place."""
+
+    def __init__(self, n_rows: int, width: int):
+        self.distances, self.places = np.full((n_rows, width), np.inf), np.zeros((n_rows, width), np.int32)
+
+    def offer(self, rows: np.ndarray, distances: np.ndarray, places: np.ndarray) -> None:
+        """Each row's offers come by rising distance."""
+        matters = distances[:, 0] <= self.distances[rows, -1]
+        rows = rows[matters]
+        distances = np.hstack([self.distances[rows], distances[matters]])
+        places = np.hstack([self.places[rows], places[matters]])
+        best = np.lexsort((places, distances))[:, : self.places.shape[1]]
+        self.distances[rows], self.places[rows] = (np.take_along_axis(both, best, 1) for both in (distances, places))
+
+
+def _visits(distance: Distance, reach: Reach, k: int, queries: pa.Table, centres: pa.Table) -> pa.Table:
+    """The probes of some queries, from all centres of their group. Those of branches have no district."""
+    if not len(centres := centres.sort_by("child")):
+        return pa.table({})
+    leaves, branches = centres.filter(centres["district"].is_valid()), centres.filter(centres["district"].is_null())
+    located, parents = distance.located(list_matrix(queries["vector"])), leaves["cell"].to_numpy()
+    asking = {parents[0]: np.arange(len(queries))}
+    if len(branches):
+        _, places = closest(squared_distances, located, list_matrix(branches["centre"]), max(reach.branches, k))
+        places[~_is_needed(branches["size"].to_numpy()[places], reach.branches, k)] = -1
+        asking = {branch: np.nonzero(places == place)[0] for place, branch in enumerate(branches["child"].to_numpy())}
+
+    count, leaf_centres = min(max(reach.leaves, k), len(leaves)), list_matrix(leaves["centre"])
+    nearest = _Nearest(len(queries), count)
+    for branch, rows in asking.items():
+        if len(rows) and len(own := np.flatnonzero(parents == branch)):
+            gaps, places = closest(squared_distances, located[rows], leaf_centres[own], count)
+            nearest.offer(rows, gaps, own[places])
+    taken = np.isfinite(nearest.distances) & _is_needed(leaves["size"].to_numpy()[nearest.places], reach.leaves, k)
+    chosen = leaves.select(["district", "bit"]).take(nearest.places[taken])
+    by_district = chosen.append_column("query", [np.nonzero(taken)[0]]).group_by(["query", "district"], False)
+    visits = by_district.aggregate([("bit", "sum")])
+    probes = queries.drop_columns("scope").take(visits["query"])
+    return probes.append_column("cell", visits["district"]).append_column("bits", visits["bit_sum"])
+
+
+def _search(distance: Distance, k: int, district: pa.Table, probes: pa.Table) -> pa.Table:
+    """Each probe's ``k`` nearest points in the leaves that it visits here."""
+    district = district.take(pc.sort_indices(pc.struct_field(district["row"], 0)))
+    points, queries = list_matrix(district["vector"]), list_matrix(probes["vector"])
+    nearest, leaf_bits, wanted = _Nearest(len(probes), k), district["bit"].to_numpy(), probes["bits"].to_numpy()
+    for bit in np.unique(leaf_bits):
+        if len(rows := np.flatnonzero(wanted & bit)):
+            own = np.flatnonzero(leaf_bits == bit)
+            distances, places = closest(distance.between, queries[rows], points[own], k)
+            nearest.offer(rows, distances.round(DISTANCE_DECIMALS), own[places])
+    exists = np.isfinite(nearest.distances)
+    found = district["row"].take(nearest.places[exists]).combine_chunks()
+    entries = pa.StructArray.from_arrays([nearest.distances[exists], *found.flatten()], ["distance", *found.type.names])
+    offsets = np.append(0, exists.sum(axis=1).cumsum())
+    return pa.table({"copies": probes["copies"], "found": pa.ListArray.from_arrays(offsets, entries)})
 
 
 def _true_homes(distance: Distance, scopes: np.ndarray, trials: np.ndarray, k: int, batch: pa.RecordBatch) -> list:

@@ -23,14 +23,15 @@ def apply_with_group(
     spread_by: Sequence[Column | str],
     work: Callable[[pa.Table, pa.Table], pa.Table],
     schema: StructType | str,
+    min_piece_rows: int = 0,
 ) -> DataFrame:
     """Stack the results of ``work(piece, shared rows)`` for each piece of the rows with one non-null ``key``.
 
     A large group is cut into pieces of about ``ROWS_PER_PIECE`` by the hash of ``spread_by``, and only its own shared
     rows are copied to each of them. Nothing that grows with the number of groups is broadcast unchecked. A piece is
-    never empty, but it may have no shared rows.
+    never empty, but it may have no shared rows. Where those are many, ``min_piece_rows`` asks for larger pieces.
     """
-    n_pieces = F.ceil(F.count("*") / ROWS_PER_PIECE).cast("int").alias("_pieces")
+    n_pieces = F.ceil(F.count("*") / max(ROWS_PER_PIECE, min_piece_rows)).cast("int").alias("_pieces")
     crowded, pieces = as_table(rows.groupBy(key).agg(n_pieces).where("_pieces > 1")), F.coalesce("_pieces", F.lit(1))
     dealt = lookup(rows, crowded, [key], spread_by).withColumn("_piece", F.pmod(F.hash(*spread_by), pieces))
     copied = shared.join(crowded, key, "left").withColumn("_piece", F.explode(F.sequence(F.lit(0), pieces - 1)))
