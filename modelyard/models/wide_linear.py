@@ -95,8 +95,8 @@ def fit_wide_linear(
     inputs = F.array(F.lit(1.0), *[col(name).cast("double") - means[name] for name in numeric]).alias("inputs")
     centred = (col(target).cast("double") - means[target]).alias("target")
     coded = levels.attach(rows, "id", "_ids").select(F.col("_ids").alias("ids"), inputs, centred)
-    n_numbers = 3 * len(used)
-    with Exchange.over(coded, n_rows, {"ids": levels.n_levels}, n_numbers, len(COLUMNS)) as exchange:
+    n_numbers, near = 3 * len(used), {"ids": levels.counted_ids("ids")}
+    with Exchange.over(coded, n_rows, {"ids": levels.n_levels}, n_numbers, len(COLUMNS), near=near) as exchange:
         exchange.start("ids", lambda ids: _unsolved(~np.isin(ids, fixed), penalty))
         shared = _unsolved(np.ones(1 + len(numeric)), penalty * (np.arange(1 + len(numeric)) > 0))
         (shift, *slopes), squared_error, solution = _solve(exchange, shared, tolerance, max_passes)
