@@ -17,6 +17,7 @@ from modelyard.plans.workspace import as_table
 CELL = StructField("cell", LongType())
 ROWS_PER_BLOCK = 100_000
 BYTES_PER_SEARCH_TASK = 32 * 2**20
+ROWS_PER_SEARCH_TASK = 200_000
 
 
 def search_cells(
@@ -34,12 +35,15 @@ def search_cells(
     sides = {"points": points, "probes": probes}
     tagged = [frame.select("cell", F.struct(*frame.drop("cell").columns).alias(name)) for name, frame in sides.items()]
     rows = as_table(tagged[0].unionByName(tagged[1], allowMissingColumns=True))
+    counts = [F.count(name).alias(f"n_{name}") for name in sides]
     block_counts = [F.ceil(F.count(name) / rows_per_block).cast("int").alias(f"n_{name}_blocks") for name in sides]
-    busy = rows.groupBy("cell").agg(*block_counts).where("n_points_blocks > 0 AND n_probes_blocks > 0")
-    sized = lookup(rows, as_table(busy), ["cell"], list(sides), "inner")
+    busy = as_table(rows.groupBy("cell").agg(*counts, *block_counts).where("n_points > 0 AND n_probes > 0"))
+    sized = lookup(rows, busy.drop("n_points", "n_probes"), ["cell"], list(sides), "inner")
 
     keys = ["cell", "points_block", "probes_block"]
-    tasks = max(core_count(rows), estimated_bytes(rows) // BYTES_PER_SEARCH_TASK)
+    # Copies of a probe compress to almost nothing, so the stored size alone says little about what a task reads.
+    (n_sent,) = busy.agg(F.expr("sum(n_points * n_probes_blocks + n_probes * n_points_blocks)")).first()
+    tasks = max(core_count(rows), estimated_bytes(rows) // BYTES_PER_SEARCH_TASK, (n_sent or 0) // ROWS_PER_SEARCH_TASK)
 
     def grouped(own: str, other: str) -> GroupedData:
         blocks = sized.where(F.col(own).isNotNull()).select(
