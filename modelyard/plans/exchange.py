@@ -7,6 +7,9 @@ While all numbers fit into a broadcast, the application holds them. Beyond that
 each with a routing table that says which pack of blocks needs which of its rows, as in MLlib's alternating least
 squares. A sweep then shuffles only numbers and sums, once per pack and id. Its result is checkpointed, and what the
 sweep before it left on disk is freed. Both ways compute the same.
+
+If a sweep reads the whole state that it writes, each pack settles the ids that only it mentions, and their sums never
+travel.
 """
 
 from __future__ import annotations
@@ -207,6 +210,16 @@ class _Heading(NamedTuple):
     sizes: dict[str, dict[int, int]]
 
 
+class _Reply(NamedTuple):
+    """From a pack to a slice: the next states of the rows that it has settled itself, and the others' sums."""
+
+    pack_no: int
+    is_settled: np.ndarray
+    settled: np.ndarray | None
+    sums: np.ndarray
+    summaries: tuple[Summary | None, Summary | None]
+
+
 class _Routed(Exchange):
     """Slice s holds the ids that leave the remainder s, which spreads busy ones. There are no more packs than slices.
 
@@ -239,11 +252,11 @@ class _Routed(Exchange):
 
     def sweep(self, reads: Mapping[str, Read], work: Work, writes: str, settle: Settle) -> tuple[Summary, Summary]:
         def sent(name: str) -> RDD:
-            send = partial(_send, name, self._changes[name], reads[name])
+            send = partial(_send, name, self._changes[name], reads[name], name == writes and reads[name] == ALL)
             return self._delivered(_by_partition(send, self._stored[name].rdd, routes.rdd))
 
         packs, routes = self._layouts[writes]
-        sums = _by_partition(partial(_work_and_reply, list(reads), work, writes), *map(sent, reads), packs.rdd)
+        sums = _by_partition(partial(_work_and_reply, list(reads), work, writes, settle), *map(sent, reads), packs.rdd)
         inputs = self._stored[writes].rdd, routes.rdd, self._delivered(sums)
         self._store(writes, partial(_settle_slice, writes, self._changes[writes], settle), *inputs)
         return tuple(merge_all(self._stored[writes].rdd.map(lambda result: result[1:]), _add_present))
@@ -397,23 +410,31 @@ def _routing_table(_: int, requests: Iterator[tuple]) -> Iterator[dict]:
     yield routes
 
 
-def _send(name: str, changes: Sequence[Callable], read: Read, number: int, supplied: Iterator) -> Iterator[tuple]:
+def _send(
+    name: str, changes: Sequence[Callable], read: Read, may_settle: bool, number: int, supplied: Iterator
+) -> Iterator[tuple]:
+    """Each pack's rows, and which of them it is to settle."""
     stored, routes = supplied
     if name in routes:
-        numbers = _read(_state(changes, stored), read)
+        numbers, n_packs = _read(_state(changes, stored), read), np.bincount(np.concatenate([*routes[name].values()]))
         for pack_no, rows in routes[name].items():
-            yield pack_no, (name, number, numbers[rows])
+            yield pack_no, (name, number, numbers[rows], n_packs[rows] == 1 if may_settle else None)
 
 
-def _work_and_reply(reads: Sequence[str], work: Work, writes: str, number: int, supplied: Iterator) -> Iterator[tuple]:
+def _work_and_reply(
+    reads: Sequence[str], work: Work, writes: str, settle: Settle, number: int, supplied: Iterator
+) -> Iterator[tuple]:
     """Run ``work`` on each block of a pack and address the sums to their slices. The summary goes to one of those."""
     received: dict[str, dict[int, np.ndarray]] = {name: {} for name in reads}
+    to_settle: dict[int, np.ndarray] = {}
     for item in supplied:
         if isinstance(item, _Heading):
             sizes = item.sizes[writes]
             break
-        _, (name, slice_no, rows) = item
+        _, (name, slice_no, rows, is_own) = item
         received[name][slice_no] = rows
+        if is_own is not None:
+            to_settle[slice_no] = is_own
     else:
         return
     numbers = {name: np.concatenate([rows for _, rows in sorted(received.pop(name).items())]) for name in reads}
@@ -425,22 +446,40 @@ def _work_and_reply(reads: Sequence[str], work: Work, writes: str, number: int,
             sums = np.zeros((sum(sizes.values()), own_sums.shape[1]))
         sums[places[writes]] += own_sums[:-1]
         summary = own_summary if summary is None else add_up(summary, own_summary)
-    for place, (slice_no, own) in enumerate(zip(sizes, np.split(sums, np.cumsum(list(sizes.values()))))):
-        yield slice_no, (number, own, summary if place == number % len(sizes) else None)
+
+    start = 0
+    for place, (slice_no, size) in enumerate(sizes.items()):
+        own, is_own = slice(start, start := start + size), to_settle.get(slice_no, np.zeros(size, bool))
+        settled, of_settle = settle(numbers[writes][own][is_own], sums[own][is_own]) if is_own.any() else (None, None)
+        of_work = summary if place == number % len(sizes) else None
+        yield slice_no, _Reply(number, is_own, settled, sums[own][~is_own], (of_work, of_settle))
 
 
 def _settle_slice(name: str, changes: Sequence[Callable], settle: Settle, _: int, supplied: Iterator) -> list[tuple]:
-    """A slice's next state, the summaries that packs sent to it, and its own summary."""
+    """A slice's next state, the summaries of ``work`` that packs sent to it, and that of ``settle``."""
     stored, routes, *messages = supplied
     if not messages:
         return [(None, None, None)]
-    state, replies = _state(changes, stored), sorted((reply for _, reply in messages), key=lambda reply: reply[0])
-    sums, of_work = np.zeros((len(state), replies[0][1].shape[1])), [None]
-    for pack_no, rows, summary in replies:
-        sums[routes[name][pack_no]] += rows
-        of_work = _add_present(of_work, [summary])
-    state, of_settle = settle(state, sums)
-    return [(state, *of_work, of_settle)]
+    state, replies = _state(changes, stored), sorted((reply for _, reply in messages), key=lambda reply: reply.pack_no)
+    sums, is_open, parts = np.zeros((len(state), replies[0].sums.shape[1])), np.ones(len(state), bool), []
+    for reply in replies:
+        rows = routes[name][reply.pack_no]
+        sums[rows[~reply.is_settled]] += reply.sums
+        if reply.settled is not None:
+            is_open[rows[reply.is_settled]] = False
+            parts.append((rows[reply.is_settled], reply.settled))
+
+    summaries, of_settle = reduce(_add_present, (reply.summaries for reply in replies)), None
+    if not parts:
+        state, of_settle = settle(state, sums)
+    else:
+        if is_open.any():
+            settled, of_settle = settle(state[is_open], sums[is_open])
+            parts.append((is_open, settled))
+        state = np.empty((len(state), parts[0][1].shape[1]))
+        for rows, settled in parts:
+            state[rows] = settled
+    return [(state, *_add_present(summaries, (None, of_settle)))]
 
 
 def _add_present(left: Sequence[Summary | None], right: Sequence[Summary | None]) -> list[Summary | None]:

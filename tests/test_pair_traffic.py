@@ -16,3 +16,9 @@ def test_half_a_sweep_of_a_factorization_machine_sends_under_five_vectors_a_name
     sizes = bytes_by_sweep(spark, monkeypatch)
     pairs.fit_factorization_machine(rated(spark), "a", "b", "y", stopping=pairs.Stopping(max_sweeps=1))
     assert len(sizes) == 2 and max(sizes) < 5 * N_NAMES * 9 * 8
+
+
+def test_half_a_sweep_of_embeddings_sends_under_five_vectors_a_name(spark, too_large_to_broadcast, monkeypatch):
+    sizes = bytes_by_sweep(spark, monkeypatch)
+    pairs.fit_pair_embeddings(rated(spark), "a", "b", "y", stopping=pairs.Stopping(max_sweeps=1))
+    assert len(sizes) == 2 and max(sizes) < 5 * N_NAMES * 8 * 8
