@@ -1,7 +1,9 @@
 """Column profiles. The exact ones start from one scan that counts each column's distinct values."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from modelyard.functions.columns import col, numeric_and_text, sum_where
 from modelyard.functions.numbers import comparable, finite_or_null, ratio
 from modelyard.plans.ordering import row_numbers, running_sum
 from modelyard.plans.sizing import small_table
+from modelyard.plans.tasks import map_batches
 from modelyard.plans.workspace import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
@@ -16,6 +19,7 @@ QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 DISTINCT_SKETCH_BITS = 14
 # Approximate quartiles are off by at most 1 / accuracy in rank.
 QUANTILE_ACCURACY = 1000
+VALUE_COUNTS = "column_name string, number double, text string, n_rows bigint"
 
 
 def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -37,6 +41,25 @@ def value_counts(frame: DataFrame, columns: Sequence[str], by: Sequence[str] = (
     )
 
 
+def _batched_value_counts(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``value_counts`` of a wide table. Each batch is counted by column first, which saves a row per cell."""
+    numeric, text = numeric_and_text(frame, columns)
+    cells = [finite_or_null(col(name).cast("double")) for name in numeric] + [col(name).cast("string") for name in text]
+    rows = frame.select(*[cell.alias(f"cell_{place}") for place, cell in enumerate(cells)])
+    by_batch = map_batches(rows, partial(_count_batch, numeric + text), VALUE_COUNTS)
+    return by_batch.groupBy("column_name", "number", "text").agg(F.sum("n_rows").alias("n_rows"))
+
+
+def _count_batch(names: Sequence[str], batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    def counted(name: str, cells: pa.Array) -> pa.RecordBatch:
+        values, counts = cells.value_counts().flatten()
+        found = {"number": pa.nulls(len(values), pa.float64()), "text": pa.nulls(len(values), pa.string())}
+        found |= {"number": values} if values.type == pa.float64() else {"text": values.cast(pa.string())}
+        return pa.record_batch({"column_name": pa.repeat(name, len(values)), **found, "n_rows": counts})
+
+    yield pa.concat_batches(list(map(counted, names, batch.columns)))
+
+
 def is_present() -> Column:
     return F.col("number").isNotNull() | F.col("text").isNotNull()
 
@@ -66,7 +89,7 @@ def profile(frame: DataFrame, columns: Sequence[str], bins: int = 5) -> DataFram
 
     Quartiles come from running counts over the sorted distinct values, so no task holds a whole column.
     """
-    counts = materialize(value_counts(frame, columns))
+    counts = materialize(_batched_value_counts(frame, columns))
     ranked = running_sum(
         with_column_totals(counts), [F.asc_nulls_last("number"), "text"], {"up_to": "n_rows"}, by=["column_name"]
     )
